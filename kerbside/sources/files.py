@@ -1,0 +1,100 @@
+"""The few file operations Spark has no API for, on any file system that Spark can reach."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on a Hadoop-compatible file system, in the manner of ``pathlib.Path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._hadoop.Path(str(path))
+        self._fs = self._path.getFileSystem(self._conf)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
+    def make_folder(self) -> None:
+        """Create this folder and any missing parents."""
+        self._fs.mkdirs(self._path)
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match ``pattern``; none if it is missing."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        entries = self._matches(pattern)
+        return entries[-1].getPath().getName() if entries else None
+
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._hadoop.Path(self._path, pattern)) or []
+
+    def read_text(self) -> str:
+        """The content of this small UTF-8 file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def copy_into(self, output: JavaObject) -> None:
+        """Stream this file's bytes to an open output."""
+        with closing(self._fs.open(self._path)) as stream:
+            stream.transferTo(output)
+
+    @contextmanager
+    def publish(self, replace: bool = False) -> Iterator[JavaObject]:
+        """Open an output whose content appears under this name only once it is complete."""
+        draft = self._hadoop.Path(self._path.getParent(), f".{uuid4().hex}")
+        try:
+            with closing(self._fs.create(draft, False)) as output:
+                yield output
+            self._take_name(draft, replace)
+        finally:
+            self._fs.delete(draft, False)
+
+    def _take_name(self, draft: JavaObject, replace: bool) -> None:
+        taken = self.exists()
+        if taken and not (replace and self.is_file()):
+            raise FileExistsError(str(self))
+        if not taken:
+            if not self._fs.rename(draft, self._path):
+                raise OSError(f"could not publish {self}")
+            return
+        options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
+        context.rename(draft, self._path, options)
+
+
+class OwnFolder(Location):
+    """A new, uniquely named folder. Only such a folder, made by this run, can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        """Remove the folder and what this run wrote into it."""
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and remove it when the application ends."""
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)

@@ -1,0 +1,63 @@
+"""Intermediate results that survive the loss of an executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbside.sources.files import OwnFolder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session, where all tasks share one disk, falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="kerbside-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder inside the shared one, which lasts until the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    folder.remove_at_exit()
+    return str(folder)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into a scratch Parquet table.
+
+    Unlike a checkpoint, which inherits the size estimate of its plan, the table has a true size.
+    Loops that join a result with itself need that, or the estimate grows without bound.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'stage')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached inside the block. Blocks lost with an executor are recomputed."""
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
