@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this would hold up the task that gets it.
+HOT_KEY_ROWS = 50_000
+
+_PROBE_FRACTION = 0.001
+_MAX_HOT_KEYS = 1000
+
 
 def highest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One whole row per ``key``: the highest in the columns ``by``, where null is lowest.
@@ -17,6 +23,25 @@ def highest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> D
     return best.select(*key, "best.*").select(*rows.columns)
 
 
+def hot_key_filter(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that picks out the rows of the largest hot keys, or ``None`` if there are none.
+
+    It is estimated from a probe of the key columns, and only chooses which of two exact plans a
+    row takes: a key that it misses is slower, never wrong.
+    """
+    digest = F.xxhash64(*key)
+    hottest = (
+        rows.select(digest.alias("digest"))
+        .sample(_PROBE_FRACTION, seed=0)
+        .groupBy("digest")
+        .count()
+        .where(F.col("count") > HOT_KEY_ROWS * _PROBE_FRACTION)
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_KEYS)
+    )
+    return digest.isin([row.digest for row in hottest]) if hottest else None
+
+
 def append_rows(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """All rows of both, repeats included, with columns matched by name."""
     return existing.unionByName(incoming)

@@ -18,6 +18,9 @@ from kerbside.sources.scratch import staged
 PARKING_CELLS_PER_DEGREE = 1000
 FLOW_CELLS_PER_DEGREE = 100
 
+# The side of a map tile, in flow cells: room for a whole city.
+_TILE_CELLS = 300
+
 # A cell's node is cell_y * _ROW + cell_x: one number that sorts by cell_y, then cell_x.
 _ROW = 2**32
 
@@ -120,13 +123,34 @@ def travel_time_reach(
 
 def cell_flow_rank(positions: DataFrame) -> DataFrame:
     """The PageRank of map cells in the flow of buses, which is highest at the network's hubs."""
-    moves = (
+    moves = staged(
         _cell_tracks(positions)
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    return page_rank(moves).select(*_cell_of(F.col("node")), "score")
+    return page_rank(moves, _map_tiles(moves)).select(*_cell_of(F.col("node")), "score")
+
+
+def _map_tiles(moves: DataFrame) -> DataFrame:
+    """Every cell's tile in three staggered tilings, in one of which it is far from any border.
+
+    A cell is filed under the nearest one it exchanges buses with. That changes little for most,
+    but keeps the far-off cell of a bad fix together with the place that the bus really was at.
+    """
+    (from_y, from_x), (to_y, to_x) = _cell_of(F.col("source")), _cell_of(F.col("target"))
+    length = F.abs(to_y - from_y) + F.abs(to_x - from_x)
+    other_end = F.col("source") + F.col("target") - F.col("node")
+    tiles = [
+        F.struct(*(F.floor((at + shift) / _TILE_CELLS) for at in _cell_of(F.col("nearest"))))
+        for shift in range(0, _TILE_CELLS, _TILE_CELLS // 3)
+    ]
+    return (
+        moves.withColumn("node", F.explode(F.array("source", "target")))
+        .groupBy("node")
+        .agg(F.min_by(other_end, length).alias("nearest"))
+        .select("node", F.array(*tiles).alias("regions"))
+    )
 
 
 def _cell_tracks(positions: DataFrame, *columns: str) -> DataFrame:

@@ -13,9 +13,9 @@ from kerbside.functions.geo import (
     grid_cell,
     has_valid_coordinates,
 )
+from kerbside.operators.keyed import highest_per_key
 from kerbside.operators.positions import is_in_service, is_moving
 from kerbside.operators.ranking import number_rows_within
-from kerbside.operators.tracks import tracks
 from kerbside.schemas import RECORD_KEY, STOPPED
 
 BUNCHING_KM = 0.2
@@ -36,14 +36,18 @@ def bus_bunching(positions: DataFrame, within_km: float = BUNCHING_KM) -> DataFr
     peers = ["snapshot_ts", "service_id", "direction"]
     chord = 2 * EARTH_RADIUS_KM * sin(within_km / (2 * EARTH_RADIUS_KM))
     running = positions.where(
-        has_valid_coordinates() & is_in_service() & (F.col("state") != STOPPED)
-    )
+        has_valid_coordinates()
+        & is_in_service()
+        & (F.col("plate") != "")
+        & (F.col("state") != STOPPED)
+    ).select(*peers, "plate", *RECORD_KEY, "lat", "lon")
     buses = (
-        tracks(running, "service_id", "direction", "lat", "lon")
+        highest_per_key(running, ["snapshot_ts", "plate"], by=RECORD_KEY)
         .withColumns(earth_centred())
         .select(*peers, *_AXES)
     )
-    cubes = buses.groupBy(*peers, *(F.floor(F.col(axis) / (chord / sqrt(3))) for axis in _AXES)).agg(
+    cube = [F.floor(F.col(axis) / (chord / sqrt(3))) for axis in _AXES]
+    cubes = buses.groupBy(*peers, *cube).agg(
         F.count("*").alias("observations"), *(F.max(axis).alias(f"lone_{axis}") for axis in _AXES)
     )
     crowded = F.when(F.col("observations") > 1, F.col("observations")).otherwise(0)

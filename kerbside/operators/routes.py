@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import CADENCE, minutes_between, seconds_between
 from kerbside.functions.geo import CELL, distance_km, earth_centred, grid_cell, has_valid_coordinates
 from kerbside.operators.positions import TOP_SPEED_KMH, is_in_service
-from kerbside.operators.sequences import MAX_GAP, carried_forward, day_number, with_next
+from kerbside.operators.sequences import MAX_GAP, with_next, with_start
 from kerbside.operators.tracks import ROUTE, tracks
 from kerbside.sources.scratch import staged
 
@@ -106,9 +106,9 @@ def _trip_fixes(positions: DataFrame) -> DataFrame:
     """The credible fixes of buses on a trip, with their cell and ``progress`` from 0 to 1."""
     time = F.col("snapshot_ts")
     rows = tracks(positions.where(has_valid_coordinates()), *ROUTE, "lat", "lon")
-    in_day = Window.partitionBy("plate", "block").orderBy(time)
-    in_trip = Window.partitionBy("plate", "block", "trip")
-    before = F.lag(F.struct(time, "lat", "lon", F.struct(*ROUTE).alias("route"))).over(in_day)
+    in_order = Window.partitionBy("plate").orderBy(time)
+    in_trip = Window.partitionBy("plate", "trip")
+    before = F.lag(F.struct(time, "lat", "lon", F.struct(*ROUTE).alias("route"))).over(in_order)
     km = distance_km(before["lat"], before["lon"], F.col("lat"), F.col("lon"))
     goes_on = (
         (before["route"] == F.struct(*ROUTE))
@@ -118,9 +118,7 @@ def _trip_fixes(positions: DataFrame) -> DataFrame:
     # On average a trip starts half a poll before its first fix and ends as long after its last.
     poll = CADENCE.total_seconds()
     return (
-        rows.withColumn("block", day_number(time))
-        .withColumn("trip", F.when(goes_on, None).otherwise(time))
-        .withColumn("trip", carried_forward("trip", in_day))
+        with_start(rows, goes_on, time, in_order, "trip")
         .where(is_in_service())
         .withColumn("elapsed", seconds_between(F.col("trip"), time))
         .withColumn("duration", F.max("elapsed").over(in_trip))

@@ -1,7 +1,8 @@
 """Neighbours and runs in time series that hold at most one row per key and time.
 
-Windows here are partitioned by key *and day*, so the longest series never lands in one task. Only
-the first and last row of each day are compared across days.
+The plain functions sort a key's series in one task. That suits the position store, whose
+retention limits a series to about a thousand polls. The history is kept for good, so for it there
+are ``_by_day`` variants, which compare only the rows at the edges of a day across days.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,22 +11,32 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbside.operators.keyed import highest_per_key, hot_key_filter
+
 # Rows further apart than this are not one stretch of observation: several polls are missing.
 MAX_GAP = timedelta(minutes=30)
 
 # An aggregate that can be applied to its own results (min, max or sum), and its input.
-Measure = tuple[Callable[[Column | str], Column], Column]
-
+Measures = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
 
-def day_number(time: Column) -> Column:
-    """The block that a time belongs to."""
-    return F.unix_date(time.cast("date"))
 
+def as_series(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per key and ``snapshot_ts``, the highest in ``by``, partitioned by key and sorted.
 
-def in_day_blocks(rows: DataFrame, time: Column, before: timedelta, after: timedelta) -> DataFrame:
-    """Add ``block``, repeating rows so that a day also holds those just before and after it."""
-    days = F.sequence(day_number(time - after), day_number(time + before))
-    return rows.withColumn("block", F.explode(days))
+    One shuffle thus serves both for choosing the rows and for all the windows and aggregations per
+    key that follow. A key that floods the table, such as a factory-default plate on many buses, is
+    first reduced to one row per poll by an aggregation that is spread over all tasks.
+    """
+    time = F.col("snapshot_ts")
+    if (is_hot := hot_key_filter(rows, key)) is not None:
+        reduced = highest_per_key(rows.where(is_hot), ["snapshot_ts", *key], by)
+        rows = rows.where(~is_hot).unionByName(reduced)
+    in_order = Window.partitionBy(*key).orderBy(time, *by)
+    return (
+        rows.withColumn("superseded", F.lead(time).over(in_order).eqNullSafe(time))
+        .where("NOT superseded")
+        .drop("superseded")
+    )
 
 
 def with_next(
@@ -39,90 +50,108 @@ def with_next(
 
     It is null for the last row, and for one whose successor comes later than ``within``.
     """
-    now = F.col(time)
-    following = F.lead(F.struct(time, *columns))
-    in_day = Window.partitionBy(*key, "block").orderBy(time)
-    if within is not None:
-        return (
-            in_day_blocks(rows, now, before=timedelta(0), after=within)
-            .withColumn("next", following.over(in_day))
-            .where(F.col("block") == day_number(now))
-            .withColumn("next", F.when(F.col("next")[time] <= now + within, F.col("next")))
-            .drop("block")
-        )
-    paired = (
-        rows.withColumn("block", day_number(now))
-        .withColumns({"next": following.over(in_day), "at_edge": F.lag(time).over(in_day).isNull()})
-        .withColumn("at_edge", F.col("at_edge") | F.isnull("next"))
+    in_order = Window.partitionBy(*key).orderBy(time)
+    paired = rows.withColumn("next", F.lead(F.struct(time, *columns)).over(in_order))
+    if within is None:
+        return paired
+    soon = F.col("next")[time] <= F.col(time) + within
+    return paired.withColumn("next", F.when(soon, F.col("next")))
+
+
+def with_next_by_day(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``with_next`` for series of any length."""
+    day = F.to_date("snapshot_ts")
+    in_day = Window.partitionBy(*key, day).orderBy("snapshot_ts")
+    paired = rows.withColumns(
+        {
+            "next_today": F.lead(F.struct("snapshot_ts")).over(in_day),
+            "opens_day": F.lag("snapshot_ts").over(in_day).isNull(),
+        }
+    )
+    at_edge = F.col("opens_day") | F.isnull("next_today")
+    return (
+        with_next(paired.where(at_edge), key)
+        .unionByName(paired.where(~at_edge), allowMissingColumns=True)
+        .withColumn("next", F.coalesce("next_today", "next"))
+        .drop("next_today", "opens_day")
     )
-    across_days = following.over(Window.partitionBy(*key).orderBy(time))
-    edges = paired.where("at_edge").withColumn("next", F.coalesce("next", across_days))
-    return paired.where("NOT at_edge").unionByName(edges).drop("block", "at_edge")
 
 
-def collapse_runs(
+def with_run_start(
     rows: DataFrame,
     key: Sequence[str],
     same: Sequence[str] = (),
     max_gap: timedelta | None = MAX_GAP,
-    measures: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
-    """One row per maximal run of a key's consecutive rows that agree in ``same``.
+    """Add ``start_ts``: when the row's run began.
 
-    A run also ends where the next row is more than ``max_gap`` away. The result holds the key,
-    ``same``, ``start_ts``, ``end_ts``, the number of ``snapshots`` and the ``measures``. Runs are
-    found day by day, and then the pieces that meet across a day boundary are joined.
+    A run is a maximal stretch of a key's consecutive rows that agree in ``same`` and follow each
+    other within ``max_gap``.
     """
     time = F.col("snapshot_ts")
-    measures = {
-        "start_ts": (F.min, time),
-        "end_ts": (F.max, time),
-        "snapshots": (F.sum, F.lit(1)),
-        **(measures or {}),
-    }
-    combined = [combine(name).alias(name) for name, (combine, _) in measures.items()]
-
-    def run_start(in_order: WindowSpec, may_join: Column) -> Column:
-        for column in same:
-            may_join &= F.lag(column).over(in_order).eqNullSafe(F.col(column))
-        if max_gap is not None:
-            may_join &= F.col("start_ts") <= F.lag("end_ts").over(in_order) + max_gap
-        return F.when(may_join, None).otherwise(F.col("start_ts"))
-
-    in_day = Window.partitionBy(*key, "block").orderBy("start_ts")
-    opens_day = F.lag("start_ts").over(in_day).isNull()
-    pieces = (
-        rows.select(
-            *key,
-            *same,
-            day_number(time).alias("block"),
-            *(value.alias(name) for name, (_, value) in measures.items()),
-        )
-        .withColumns(
-            {
-                "run": run_start(in_day, ~opens_day),
-                "at_edge": opens_day | F.lead("start_ts").over(in_day).isNull(),
-            }
+    in_order = Window.partitionBy(*key).orderBy(time)
+    goes_on = _follows(time, F.lag(time).over(in_order), same, max_gap, in_order)
+    return with_start(rows, goes_on, time, in_order, "start_ts")
+
+
+def collapse_runs(
+    rows: DataFrame,
+    key: Sequence[str],
+    same: Sequence[str] = (),
+    max_gap: timedelta | None = MAX_GAP,
+    measures: Measures | None = None,
+) -> DataFrame:
+    """One row per run, with its ``start_ts``, ``end_ts``, ``snapshots`` and ``measures``."""
+    return (
+        with_run_start(rows, key, same, max_gap)
+        .groupBy(*key, *same, "start_ts")
+        .agg(
+            F.max("snapshot_ts").alias("end_ts"),
+            F.count("*").alias("snapshots"),
+            *(combine(value).alias(name) for name, (combine, value) in (measures or {}).items()),
         )
-        .withColumn("run", carried_forward("run", in_day))
-        .groupBy(*key, "block", "run", *same)
-        .agg(F.bool_or("at_edge").alias("at_edge"), *combined)
     )
 
-    # A piece from the middle of a day is complete, so it gets a partition to itself.
-    across_days = Window.partitionBy(*key, "alone").orderBy("start_ts")
-    new_day = F.lag("block").over(across_days) < F.col("block")
+
+def collapse_runs_by_day(
+    rows: DataFrame, key: Sequence[str], same: Sequence[str], measures: Measures
+) -> DataFrame:
+    """``collapse_runs`` for series of any length: day by day, then joined across midnight."""
+    day, start = F.col("day"), F.col("start_ts")
+    daily = rows.withColumn("day", F.to_date("snapshot_ts"))
+    pieces = collapse_runs(daily, [*key, "day"], same, measures=measures)
+    # A piece far from midnight is complete already, so it gets a partition to itself.
+    complete = (F.to_date(start - MAX_GAP) == day) & (F.to_date(F.col("end_ts") + MAX_GAP) == day)
+    in_order = Window.partitionBy(*key, "alone").orderBy(start)
+    goes_on = (F.lag(day).over(in_order) < day) & _follows(
+        start, F.lag("end_ts").over(in_order), same, MAX_GAP, in_order
+    )
     return (
-        pieces.withColumn("alone", F.when(~F.col("at_edge"), F.col("run")))
-        .withColumn("run", run_start(across_days, new_day))
-        .withColumn("run", carried_forward("run", across_days))
-        .groupBy(*key, "alone", "run", *same)
-        .agg(*combined)
-        .drop("alone", "run")
+        pieces.withColumn("alone", F.when(complete, start))
+        .transform(with_start, goes_on, start, in_order, "run")
+        .groupBy(*key, "alone", *same, F.col("run").alias("start_ts"))
+        .agg(
+            F.max("end_ts").alias("end_ts"),
+            F.sum("snapshots").alias("snapshots"),
+            *(combine(name).alias(name) for name, (combine, _) in measures.items()),
+        )
+        .drop("alone")
     )
 
 
-def carried_forward(column: str, in_order: WindowSpec) -> Column:
-    """The last value of ``column`` that was not null, up to the current row."""
+def with_start(
+    rows: DataFrame, goes_on: Column, time: Column, in_order: WindowSpec, name: str
+) -> DataFrame:
+    """Add the column ``name``: the ``time`` of the last row so far where ``goes_on`` was untrue."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(column, ignorenulls=True).over(so_far)
+    marked = rows.withColumn(name, F.when(goes_on, None).otherwise(time))
+    return marked.withColumn(name, F.max(name).over(so_far))
+
+
+def _follows(
+    time: Column, before: Column, same: Sequence[str], gap: timedelta | None, in_order: WindowSpec
+) -> Column:
+    goes_on = before.isNotNull() if gap is None else time <= before + gap
+    for column in same:
+        goes_on &= F.lag(column).over(in_order).eqNullSafe(F.col(column))
+    return goes_on

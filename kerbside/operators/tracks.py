@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import hours_between, minutes_between
 from kerbside.functions.geo import distance_km, has_valid_coordinates
-from kerbside.operators.keyed import highest_per_key
 from kerbside.operators.positions import TOP_SPEED_KMH, is_in_service, is_moving
 from kerbside.operators.ranking import with_median
 from kerbside.operators.sequences import (
     MAX_GAP,
-    carried_forward,
+    as_series,
     collapse_runs,
-    day_number,
-    in_day_blocks,
     with_next,
+    with_run_start,
 )
 from kerbside.schemas import RECORD_KEY, STOPPED
 
@@ -27,14 +25,10 @@ ROUTE = ["operator_id", "service_id", "direction"]
 
 
 def tracks(positions: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` for every named bus and snapshot, from the record that arrived last.
-
-    However many records claim a plate, this leaves it one row per poll, which bounds every
-    window that follows.
-    """
-    key = ["plate", "snapshot_ts"]
-    rows = positions.where(F.col("plate") != "").select(*key, *RECORD_KEY, *columns)
-    return highest_per_key(rows, key, by=RECORD_KEY).drop(*RECORD_KEY)
+    """``columns`` for every named bus and snapshot, from the record that arrived last."""
+    named = positions.where(F.col("plate") != "")
+    rows = named.select("plate", "snapshot_ts", *RECORD_KEY, *columns)
+    return as_series(rows, ["plate"], by=RECORD_KEY).drop(*RECORD_KEY)
 
 
 def legs(positions: DataFrame, within: timedelta | None = None) -> DataFrame:
@@ -73,8 +67,8 @@ def gps_jumps(positions: DataFrame) -> DataFrame:
 def vehicle_shifts(positions: DataFrame) -> DataFrame:
     """Each bus's working sessions: stretches of movement without a long pause."""
     bus = ["operator_id", "plate"]
-    moving = positions.where(is_moving() & (F.col("plate") != ""))
-    shifts = collapse_runs(moving.select(*bus, "snapshot_ts").distinct(), bus)
+    moving = positions.where(is_moving() & (F.col("plate") != "")).select(*bus, "snapshot_ts")
+    shifts = collapse_runs(as_series(moving, bus), bus)
     return shifts.withColumn("duration_min", minutes_between(F.col("start_ts"), F.col("end_ts")))
 
 
@@ -157,22 +151,16 @@ def stall_alerts(positions: DataFrame, after: timedelta = LONG_STANDSTILL) -> Da
     """One alert per stall: when a bus in service has gone ``after`` without moving.
 
     Whether a stall starts at some time, and its alert, depend only on the rows from ``MAX_GAP``
-    before that time to ``after + MAX_GAP`` later. Days are therefore worked on independently.
+    before that time to ``after + MAX_GAP`` later.
     """
     time = F.col("snapshot_ts")
     flagged = positions.withColumn("stalled", ~is_moving() & is_in_service())
     rows = tracks(flagged, "stalled", "operator_id", "service_id")
-    in_day = Window.partitionBy("plate", "block").orderBy(time)
-    goes_on = F.lag("stalled").over(in_day) & (time <= F.lag(time).over(in_day) + MAX_GAP)
-    alert = F.struct(time.alias("alert_ts"), "operator_id", "service_id")
     return (
-        in_day_blocks(rows, time, before=MAX_GAP, after=after + MAX_GAP)
-        .withColumn("start_ts", F.when(goes_on, None).otherwise(time))
-        .withColumn("start_ts", carried_forward("start_ts", in_day))
+        with_run_start(rows, ["plate"], ["stalled"])
         .where(F.col("stalled") & (time >= F.col("start_ts") + after))
-        .where(F.col("block") == day_number(F.col("start_ts")))
-        .groupBy("plate", "block", "start_ts")
-        .agg(F.min(alert).alias("alert"))
+        .groupBy("plate", "start_ts")
+        .agg(F.min(F.struct(time.alias("alert_ts"), "operator_id", "service_id")).alias("alert"))
         .select("plate", "start_ts", "alert.*")
     )
 

@@ -19,7 +19,7 @@ from kerbside.functions.clock import (
 from kerbside.functions.rounding import percent
 from kerbside.operators.panels import LOOKBACK_HOURS, filter_level
 from kerbside.operators.ranking import with_median
-from kerbside.operators.sequences import collapse_runs, with_next
+from kerbside.operators.sequences import collapse_runs_by_day, with_next_by_day
 from kerbside.schemas import OPERATOR_LEVEL, SERVICE_LEVEL
 
 # A poll may normally be up to five minutes late.
@@ -71,7 +71,7 @@ def fleet_timeline(history: DataFrame, carry_hours: float = LOOKBACK_HOURS) -> D
         F.col("next.snapshot_ts") - INSTANT, time + timedelta(hours=carry_hours), last_tick
     )
     return (
-        with_next(rows, ["operator_id"])
+        with_next_by_day(rows, ["operator_id"])
         .withColumn("until", until)
         .withColumn("tick_ts", F.explode(ticks_between(time, F.col("until"), CADENCE)))
         .groupBy("tick_ts")
@@ -123,7 +123,7 @@ def reporting_gaps(history: DataFrame, longer_than: timedelta = LONGEST_NORMAL_P
     newest = history.agg(F.max("snapshot_ts")).scalar()
     reports = history.select("operator_id", "snapshot_ts").distinct()
     return (
-        with_next(reports, ["operator_id"])
+        with_next_by_day(reports, ["operator_id"])
         .withColumns(
             {"gap_start": F.col("snapshot_ts"), "gap_end": F.coalesce("next.snapshot_ts", newest)}
         )
@@ -142,7 +142,7 @@ def low_activity_episodes(history: DataFrame, below_pct: float = LOW_ACTIVITY_PC
     """The unbroken stretches in which less than ``below_pct`` of an operator's fleet moved."""
     rows = filter_level(history, OPERATOR_LEVEL).withColumn("low", F.col("moving_pct") < below_pct)
     measures = {"min_pct": (F.min, F.col("moving_pct")), "max_idle": (F.max, F.col("idle_buses"))}
-    return collapse_runs(rows, ["operator_id"], ["low"], measures=measures).where("low").drop("low")
+    return collapse_runs_by_day(rows, ["operator_id"], ["low"], measures).where("low").drop("low")
 
 
 def week_over_week(history: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from kerbside.operators.feed_health import rejected_records
 from kerbside.operators.metrics import fleet_metrics
 from kerbside.operators.responses import classify_responses, usable_captures
 from kerbside.schemas import RECORD_KEY
+from kerbside.session import side_by_side
 from kerbside.sources.feed import scan_responses, scan_snapshots
-from kerbside.sources.scratch import cached
+from kerbside.sources.scratch import staging
 from kerbside.sources.stores import (
     append_unseen,
     history_store,
@@ -58,11 +59,13 @@ def update_stores(
     not only from those new to the store. A run that stopped between the two is therefore finished
     by running it again. Without positions nothing is written.
     """
-    with cached(positions):
-        accepted = positions.count()
-        if accepted:
-            write_positions(positions, store, retention_hours)
-            write_metrics(fleet_metrics(positions), history)
+    with staging(positions) as decoded:
+        if accepted := decoded.count():
+            side_by_side(
+                store.spark,
+                lambda: write_positions(decoded, store, retention_hours),
+                lambda: write_metrics(fleet_metrics(decoded), history),
+            )
     log.info(
         "accepted %d records; the stores hold %d positions and %d history rows",
         accepted,
@@ -81,8 +84,8 @@ def ingest_positions(
 ) -> Table:
     """Apply the landed feed to the position store alone, and return the store."""
     store = position_store(spark, positions_path)
-    positions = decode_positions(scan_snapshots(spark, feed_path, layout))
-    log.info("the store holds %d positions", write_positions(positions, store, retention_hours))
+    with staging(decode_positions(scan_snapshots(spark, feed_path, layout))) as positions:
+        log.info("the store holds %d positions", write_positions(positions, store, retention_hours))
     return store
 
 
@@ -102,7 +105,7 @@ def backfill_history(
     """Recover an outage from raw responses. Returns the history and the files per status."""
     history = history_store(spark, history_path)
     responses = scan_responses(spark, responses_path, layout)
-    with cached(classify_responses(responses).drop("body")) as classified:
+    with staging(classify_responses(responses).drop("body")) as classified:
         files = dict(classified.groupBy("status").count().collect())
         write_metrics(fleet_metrics(decode_positions(usable_captures(classified))), history)
     log.info("files by status: %s; the history holds %d rows", files, history.row_count)
@@ -113,7 +116,7 @@ def quarantine_records(
     spark: SparkSession, feed_path: str, quarantine_path: str, layout: str = "captures"
 ) -> Table:
     """Add the feed's rejected records to the quarantine, once each, and return the quarantine."""
-    with cached(rejected_records(scan_snapshots(spark, feed_path, layout))) as rejected:
+    with staging(rejected_records(scan_snapshots(spark, feed_path, layout))) as rejected:
         quarantine = Table(spark, quarantine_path, rejected.schema)
         append_unseen(rejected, quarantine, RECORD_KEY)
     log.info("the quarantine holds %d records", quarantine.row_count)

@@ -1,15 +1,15 @@
 """The dashboard job: publish the dataset behind every panel."""
 
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from kerbside.operators import live_map, panels
+from kerbside.session import side_by_side
 from kerbside.sources.names import scan_operator_names
 from kerbside.sources.scratch import checkpointed
 from kerbside.sources.stores import scan_metrics, scan_positions
@@ -64,18 +64,12 @@ def refresh_dashboard(
         table.replace(builders[panel]())
         return table.row_count
 
-    row_counts = dict.fromkeys(builders, 0)
+    row_counts = [0] * len(builders)
     if not staleness.isEmpty():
-        # No single panel keeps a cluster busy, so their jobs run side by side.
-        with ThreadPoolExecutor(len(builders)) as pool:
-            jobs = {
-                panel: pool.submit(inheritable_thread_target(spark)(publish), panel)
-                for panel in builders
-            }
-        row_counts = {panel: job.result() for panel, job in jobs.items()}
+        row_counts = side_by_side(spark, *(partial(publish, panel) for panel in builders))
     summary = (
         F.struct(F.lit(panel).alias("panel"), F.lit(rows).cast("long").alias("row_count"))
-        for panel, rows in row_counts.items()
+        for panel, rows in zip(builders, row_counts)
     )
     return staleness.select(F.inline(F.array(*summary)), "last_update", "stale_minutes")
 

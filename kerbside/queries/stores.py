@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.operators import activity, keyed, metrics
 from kerbside.plans import capture, maintenance
 from kerbside.queries import feed
+from kerbside.session import side_by_side
 from kerbside.sources import stores
 from kerbside.sources.dataset import table_path
 from kerbside.sources.scratch import scratch_folder
@@ -13,9 +14,8 @@ from kerbside.sources.scratch import scratch_folder
 
 def capture_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting captures to both stores, and report on each operator."""
-    positions, history = copy_of_positions(spark, data_dir), copy_of_history(spark, data_dir)
     feed_path = table_path(data_dir, "feed_snapshots")
-    return capture.run_capture(spark, feed_path, positions, history).report
+    return capture.run_capture(spark, feed_path, *copy_of_stores(spark, data_dir)).report
 
 
 def ingest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,13 @@ def keep_last_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.keep_last_metrics(feed.fleet_metrics(spark, data_dir))
 
 
+def copy_of_stores(spark: SparkSession, data_dir: str) -> list[str]:
+    """The locations of scratch copies of the dataset's position store and history."""
+    return side_by_side(
+        spark, lambda: copy_of_positions(spark, data_dir), lambda: copy_of_history(spark, data_dir)
+    )
+
+
 def copy_of_positions(spark: SparkSession, data_dir: str) -> str:
     """The location of a scratch position store that starts as the dataset's."""
     source = table_path(data_dir, "stored_positions")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.queries.stores import copy_of_history, copy_of_positions
+from kerbside.queries.stores import copy_of_stores
 from kerbside.sources.dataset import load
 from kerbside.sources.scratch import scratch_folder
 from kerbside.sources.stores import history_store, position_store
@@ -21,8 +21,7 @@ def stream_capture_run(spark: SparkSession, data_dir: str) -> DataFrame:
     feed.stream_capture_run(
         spark,
         landing.path,
-        copy_of_positions(spark, data_dir),
-        copy_of_history(spark, data_dir),
+        *copy_of_stores(spark, data_dir),
         report,
         scratch_folder(spark, "checkpoint"),
         files_per_batch=landing.files_per_batch,

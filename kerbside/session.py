@@ -1,6 +1,10 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 # Results never depend on these settings; they only affect speed and housekeeping.
 RECOMMENDED_SETTINGS = {
@@ -21,3 +25,13 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     if master:
         builder = builder.master(master)
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's jobs use the cores that another leaves idle.
+
+    Returns their results in order. If one fails, the others still finish before it is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.sources.files import OwnFolder
@@ -45,19 +44,20 @@ def staged(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, which inherits the size estimate of its plan, the table has a true size.
     Loops that join a result with itself need that, or the estimate grows without bound.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. Blocks lost with an executor are recomputed."""
-    if rows.storageLevel != StorageLevel.NONE:
-        yield rows
-        return
+def staging(rows: DataFrame) -> Iterator[DataFrame]:
+    """``staged`` for the length of a block, so that a stream leaves nothing behind per batch."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "stage")
     try:
-        yield rows.persist()
+        yield _write_and_read(rows, str(folder))
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

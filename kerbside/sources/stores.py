@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from kerbside.functions.clock import wall_time
 from kerbside.operators.activity import RETENTION_HOURS
 from kerbside.operators.keyed import append_rows, upsert
 from kerbside.operators.metrics import keep_last_metrics
-from kerbside.sources.scratch import cached
+from kerbside.sources.scratch import staging
 from kerbside.sources.table import Span, Table, read_rows, time_spans
 
 
@@ -43,9 +44,11 @@ def _scan(spark: SparkSession, path: str, schema, since: datetime | None) -> Dat
 
 
 def write_positions(positions: DataFrame, store: Table, hours: float = RETENTION_HOURS) -> int:
-    """Append the records that are not stored yet, enforce retention and return the row count."""
-    with cached(positions):
-        append_unseen(positions, store, schemas.RECORD_KEY)
+    """Append the records that are not stored yet, enforce retention and return the row count.
+
+    ``positions`` is read twice, so stage it if it is costly to compute.
+    """
+    append_unseen(positions, store, schemas.RECORD_KEY)
     expire(store, hours)
     return store.row_count
 
@@ -85,20 +88,21 @@ def write_metrics(metrics: DataFrame, history: Table) -> int:
     The highest ``capture_id`` of a key wins, stored or incoming, so the order of writes and a
     repeated write make no difference.
     """
-    _merge(metrics, history, lambda stored: keep_last_metrics(append_rows(stored, metrics)))
+    _merge(metrics, history, lambda stored, new: keep_last_metrics(append_rows(stored, new)))
     return history.row_count
 
 
 def overrule_metrics(metrics: DataFrame, history: Table) -> int:
     """Like ``write_metrics``, but a stored row gives way whichever capture it came from."""
-    corrections = keep_last_metrics(metrics)
-    _merge(metrics, history, lambda stored: upsert(stored, corrections, schemas.METRIC_KEY))
+    _merge(keep_last_metrics(metrics), history, partial(upsert, key=schemas.METRIC_KEY))
     return history.row_count
 
 
-def _merge(metrics: DataFrame, history: Table, resolve: Callable[[DataFrame], DataFrame]) -> None:
+def _merge(
+    metrics: DataFrame, history: Table, resolve: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
     """Rewrite only the segments whose times ``metrics`` reach; a new snapshot reaches none."""
-    with cached(metrics):
-        if spans := time_spans(metrics, "snapshot_ts"):
+    with staging(metrics) as incoming:
+        if spans := time_spans(incoming, "snapshot_ts"):
             touched = history.overlapping(spans)
-            history.rewrite(touched, resolve(history.read(touched)))
+            history.rewrite(touched, resolve(history.read(touched), incoming))

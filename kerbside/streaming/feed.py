@@ -20,8 +20,9 @@ from kerbside.operators.keyed import append_rows
 from kerbside.operators.metrics import fleet_metrics
 from kerbside.operators.responses import USABLE, classify_responses
 from kerbside.plans.capture import update_stores
+from kerbside.session import side_by_side
 from kerbside.sources.feed import watch_snapshots
-from kerbside.sources.scratch import cached
+from kerbside.sources.scratch import staging
 from kerbside.sources.stores import (
     append_unseen,
     history_store,
@@ -67,8 +68,9 @@ def stream_positions(
     """Decode captures into the rolling position store."""
     store = position_store(captures.sparkSession, positions_path)
 
-    def write(positions: DataFrame) -> None:
-        write_positions(positions, store, retention_hours)
+    def write(batch: DataFrame) -> None:
+        with staging(batch) as positions:
+            write_positions(positions, store, retention_hours)
 
     return start(decode_positions(captures), write, checkpoint, every)
 
@@ -104,9 +106,8 @@ def stream_window_activity(
     summary = Table(spark, summary_path)
 
     def write(batch: DataFrame) -> None:
-        both = append_rows(sightings.read(), batch).groupBy(*sighting)
-        with cached(both.agg(F.max("snapshot_ts").alias("snapshot_ts"))) as latest:
-            sightings.replace(retain_recent(latest, hours))
+        both = append_rows(retain_recent(sightings.read(), hours), batch)
+        sightings.replace(both.groupBy(*sighting).agg(F.max("snapshot_ts").alias("snapshot_ts")))
         summary.replace(window_activity(sightings.read(), hours))
 
     return start(stream, write, checkpoint, every)
@@ -132,11 +133,14 @@ def stream_file_intake(
     quarantine = table("quarantine", *schemas.RESPONSES.names, "status")
     counts = Table(spark, f"{output_path}/counts")
 
-    def write(batch: DataFrame) -> None:
+    def write(classified: DataFrame) -> None:
         hour = floor_time(F.col("landed_ts"), HOUR).alias("hour_ts")
-        with cached(batch):
-            append_unseen(batch.where(usable), captures, ["capture_id"])
-            append_unseen(batch.where(~usable), quarantine, ["capture_id"])
+        with staging(classified) as batch:
+            side_by_side(
+                spark,
+                lambda: append_unseen(batch.where(usable), captures, ["capture_id"]),
+                lambda: append_unseen(batch.where(~usable), quarantine, ["capture_id"]),
+            )
             spans = [span.widened(HOUR) for span in time_spans(batch, "landed_ts")]
             recounted = (
                 captures.read(captures.overlapping(spans))
@@ -147,4 +151,5 @@ def stream_file_intake(
             )
             upsert_into(counts, recounted, ["hour_ts", "status"])
 
-    return start(stream.withColumn("body", F.when(~usable, F.col("body"))), write, checkpoint, every)
+    only_bad_bodies = stream.withColumn("body", F.when(~usable, F.col("body")))
+    return start(only_bad_bodies, write, checkpoint, every)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.clock import HOUR, floor_time
-from kerbside.operators.keyed import append_rows, upsert
-from kerbside.sources.scratch import cached
+from kerbside.operators.keyed import append_rows, highest_per_key
+from kerbside.sources.scratch import staging
 from kerbside.sources.table import Table
 
 
@@ -35,9 +35,13 @@ def start(
 
 
 def upsert_into(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Replace or add ``rows`` by ``key`` in a table of current values."""
-    with cached(rows):
-        table.replace(upsert(table.read(), rows, key) if table.segments else rows)
+    """Replace or add ``rows`` by ``key`` in a table of current values, reading them only once."""
+    if table.segments:
+        both = append_rows(
+            table.read().withColumn("is_new", F.lit(False)), rows.withColumn("is_new", F.lit(True))
+        )
+        rows = highest_per_key(both, key, by=["is_new"]).drop("is_new")
+    table.replace(rows)
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,7 @@ class HourlyRefresh:
         spans = [segment.span.widened((reach + 1) * HOUR) for segment in arrived]
         outdated = self.results.overlapping(spans)
         hour = floor_time(F.col(self.log.time_column), HOUR).alias("hour_ts")
-        with cached(self.log.read(arrived).select(self.key, hour).distinct()) as touched:
+        with staging(self.log.read(arrived).select(self.key, hour).distinct()) as touched:
             needed = self._widened(touched, -reach, reach)
             affected = self._widened(touched, -self.hours_after, self.hours_before)
             rows = self._match(self.log.read(self.log.overlapping(spans)), self.log, needed, "semi")
