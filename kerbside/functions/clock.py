@@ -44,11 +44,22 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("long")
 
 
+def step_number(time: Column, step: timedelta) -> Column:
+    """How many whole ``step``s of the calendar lie before ``time``.
+
+    Arithmetic on these numbers is much cheaper than on timestamps.
+    """
+    return F.floor(whole_seconds_between(wall_time(datetime.min), time) / step.total_seconds())
+
+
+def step_start(number: Column, step: timedelta) -> Column:
+    """The time at which the step with that ``step_number`` starts."""
+    return wall_time(datetime.min) + number * step
+
+
 def floor_time(time: Column, step: timedelta) -> Column:
     """The last multiple of ``step`` on the clock at or before ``time``. ``step`` divides a day."""
-    midnight = time.cast("date").cast("timestamp_ntz")
-    steps = F.floor(whole_seconds_between(midnight, time) / step.total_seconds())
-    return midnight + steps * step
+    return step_start(step_number(time, step), step)
 
 
 def ceil_time(time: Column, step: timedelta) -> Column:

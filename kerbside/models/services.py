@@ -45,7 +45,7 @@ def cluster_service_profiles(history: DataFrame, clusters: int = 4, seed: int =
     """Group services by the shape of their day, such as peak-only or all-night, with k-means."""
     # Sorted, so that the seeded start does not depend on the order in which rows were shuffled.
     profiles = checkpointed(service_profiles(history).sortWithinPartitions("service_id"))
-    if profiles.isEmpty():
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(points)

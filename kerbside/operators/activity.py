@@ -3,16 +3,16 @@
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import (
     CADENCE,
     HOUR,
     INSTANT,
-    floor_time,
     hours_between,
-    ticks_between,
+    step_number,
+    step_start,
 )
 from kerbside.operators.positions import is_moving
 from kerbside.schemas import OPERATOR_LEVEL
@@ -21,6 +21,9 @@ from kerbside.schemas import OPERATOR_LEVEL
 RETENTION_HOURS = 168
 WINDOW_HOURS = 1
 
+# The sliding windows that share one bit mask.
+_MASK_BITS = 48
+
 
 def retain_recent(rows: DataFrame, hours: float) -> DataFrame:
     """The rows at most ``hours`` older than the newest. The wall clock plays no part.
@@ -33,21 +36,52 @@ def retain_recent(rows: DataFrame, hours: float) -> DataFrame:
 
 def vehicle_activity(positions: DataFrame, hours: float = WINDOW_HOURS) -> DataFrame:
     """Per operator and plate in the trailing window: whether it moved, and its number of rows."""
-    return _per_vehicle(retain_recent(positions, hours))
+    return (
+        retain_recent(positions, hours)
+        .groupBy("operator_id", "plate")
+        .agg(F.bool_or(is_moving()).alias("active"), F.count("*").alias("observations"))
+    )
 
 
 def window_activity(positions: DataFrame, hours: float = WINDOW_HOURS) -> DataFrame:
     """Per operator: the distinct buses in the trailing window, and how many of them moved."""
-    return _per_operator(vehicle_activity(positions, hours))
+    return (
+        vehicle_activity(positions, hours)
+        .groupBy("operator_id")
+        .agg(F.count("*").alias("unique_buses"), F.count_if("active").alias("active_buses"))
+    )
 
 
 def sliding_activity(positions: DataFrame) -> DataFrame:
-    """``window_activity`` for the hour up to every multiple of ten minutes on the clock."""
-    time = F.col("snapshot_ts")
-    windows = positions.withColumn(
-        "window_end", F.explode(ticks_between(time, time + HOUR, CADENCE))
+    """``window_activity`` for the hour up to every multiple of ten minutes on the clock.
+
+    A position lies in six or seven windows. Rather than being copied into each, it sets their
+    bits in a mask, so that a bus crosses the shuffle as one row per eight hours.
+    """
+    time, block, bit = F.col("snapshot_ts"), F.col("block"), F.col("bit")
+    low = F.greatest(F.col("first") - block * _MASK_BITS, F.lit(0))
+    high = F.least(F.col("last") - block * _MASK_BITS + 1, F.lit(_MASK_BITS))
+    blocks = F.sequence(*(F.floor(F.col(end) / _MASK_BITS) for end in ("first", "last")))
+    return (
+        positions.withColumns(
+            {
+                "first": step_number(time - INSTANT, CADENCE) + 1,
+                "last": step_number(time, CADENCE) + HOUR // CADENCE,
+            }
+        )
+        .withColumn("block", F.explode(blocks))
+        .withColumn("windows", (2**high - 2**low).cast("long"))
+        .groupBy("operator_id", "plate", block)
+        .agg(
+            F.bit_or("windows").alias("seen"),
+            F.bit_or(F.when(is_moving(), F.col("windows")).otherwise(0)).alias("moved"),
+        )
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+        .where(F.bit_get("seen", bit) == 1)
+        .groupBy((block * _MASK_BITS + bit).alias("window_end"), "operator_id")
+        .agg(F.count("*").alias("unique_buses"), F.sum(F.bit_get("moved", bit)).alias("active_buses"))
+        .withColumn("window_end", step_start(F.col("window_end"), CADENCE))
     )
-    return _per_operator(_per_vehicle(windows, "window_end"), "window_end")
 
 
 def rolling_hour_activity(positions: DataFrame) -> DataFrame:
@@ -58,12 +92,12 @@ def rolling_hour_activity(positions: DataFrame) -> DataFrame:
     and leaves the window, and a running sum per operator and hour is read off at the poll times.
     """
     changes = _window_changes(positions)
-    block = ["operator_id", "hour_ts"]
+    block = ["operator_id", "hour"]
     polls = positions.select(F.col("snapshot_ts").alias("at")).distinct()
     readings = (
         changes.select(*block)
         .distinct()
-        .join(polls.withColumn("hour_ts", floor_time(F.col("at"), HOUR)), "hour_ts")
+        .join(polls.withColumn("hour", step_number(F.col("at"), HOUR)), "hour")
         .withColumn("is_reading", F.lit(True))
     )
     so_far = Window.partitionBy(*block).orderBy("at")
@@ -81,30 +115,32 @@ def _window_changes(positions: DataFrame) -> DataFrame:
     A window that ends in some clock hour holds a bus until an hour after its last row of the hour
     before, and again since its first row of the hour itself.
     """
-    time, hour = F.col("snapshot_ts"), F.col("hour_ts")
+    time, hour = F.col("snapshot_ts"), F.col("hour")
     counted = {"unique_buses": F.lit(True), "active_buses": is_moving()}
     bounds, steps = [], []
     for name, counts in counted.items():
+        last_before = F.max(F.when(counts & (F.col("hours_ago") == 1), time))
         bounds += [
-            F.max(F.when(counts & (time < hour), time)).alias(f"{name}_before"),
-            F.min(F.when(counts & (time >= hour), time)).alias(f"{name}_since"),
+            (last_before + (HOUR + INSTANT)).alias(f"{name}_leaves"),
+            F.min(F.when(counts & (F.col("hours_ago") == 0), time)).alias(f"{name}_since"),
         ]
-        leaves, since = F.col(f"{name}_before") + (HOUR + INSTANT), F.col(f"{name}_since")
+        leaves, since = F.col(f"{name}_leaves"), F.col(f"{name}_since")
         for at, step in (
-            (F.when(leaves.isNotNull(), hour), 1),
+            (F.when(leaves.isNotNull(), step_start(hour, HOUR)), 1),
             (leaves, -1),
             (F.when(since.isNotNull(), F.greatest(since, leaves)), 1),
         ):
             amounts = (F.lit(step if other == name else 0).alias(other) for other in counted)
             steps.append(F.struct(at.alias("at"), *amounts))
     return (
-        positions.withColumn("hour_ts", floor_time(time, HOUR))
-        .withColumn("hour_ts", F.explode(F.array(hour, hour + HOUR)))
-        .groupBy("operator_id", "plate", "hour_ts")
+        positions.withColumn("hour", step_number(time, HOUR))
+        .withColumn("hours_ago", F.explode(F.lit([0, 1])))
+        .withColumn("hour", hour + F.col("hours_ago"))
+        .groupBy("operator_id", "plate", "hour")
         .agg(*bounds)
-        .select("operator_id", "hour_ts", F.inline(F.array(*steps)))
+        .select("operator_id", "hour", F.inline(F.array(*steps)))
         .where(F.col("at").isNotNull())
-        .groupBy("operator_id", "hour_ts", "at")
+        .groupBy("operator_id", "hour", "at")
         .agg(*(F.sum(name).alias(name) for name in counted))
     )
 
@@ -149,15 +185,3 @@ def operator_report(positions: DataFrame, history: DataFrame) -> DataFrame:
         .agg(*(F.max(name).alias(name) for name in tallies + current))
         .fillna(0, tallies)
     )
-
-
-def _per_vehicle(positions: DataFrame, *window: str) -> DataFrame:
-    return positions.groupBy(*window, "operator_id", "plate").agg(
-        F.bool_or(is_moving()).alias("active"), F.count("*").alias("observations")
-    )
-
-
-def _per_operator(vehicles: DataFrame, *window: str) -> DataFrame:
-    return vehicles.groupBy(*window, "operator_id").agg(
-        F.count("*").alias("unique_buses"), F.count_if("active").alias("active_buses")
-    )

@@ -93,7 +93,7 @@ def gps_trace(captures: DataFrame) -> DataFrame:
     values = ["operator_id", "service_id", "direction", "lat", "lon", "speed"]
     last = F.max(F.struct(*RECORD_KEY, -F.col("index"), *values))
     return (
-        fixes.groupBy("plate", "gps_ts")
+        fixes.groupBy("gps_ts", "plate")
         .agg(last.alias("last"), F.count("*").alias("copies"))
         .select("plate", "gps_ts", *(f"last.{name}" for name in values), "copies")
     )

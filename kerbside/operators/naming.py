@@ -52,20 +52,13 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
 def operator_service_pairs(positions: DataFrame) -> DataFrame:
     """Each operator and verbatim service, with its first record by arrival and its ``records``.
 
-    This is the only pass over the positions that naming needs. It goes through one row per
-    capture so that the large aggregation keeps plain numbers and can hash instead of sort.
+    This is the only pass over the positions that naming needs.
     """
-    pair = ["operator_id", "service_id"]
     first = F.min(F.struct(*RECORD_KEY))
-    return (
-        positions.groupBy(*pair, "capture_id")
-        .agg(F.min("record_pos").alias("record_pos"), F.count("*").alias("records"))
-        .groupBy(*pair)
-        .agg(
-            first["capture_id"].alias("first_capture_id"),
-            first["record_pos"].alias("first_record_pos"),
-            F.sum("records").alias("records"),
-        )
+    return positions.groupBy("operator_id", "service_id").agg(
+        first["capture_id"].alias("first_capture_id"),
+        first["record_pos"].alias("first_record_pos"),
+        F.count("*").alias("records"),
     )
 
 

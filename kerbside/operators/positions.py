@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.schemas import MOVING, RECORD_KEY
+from kerbside.sources.scratch import checkpointed, staged
 
 # No bus goes faster; a higher reading or implied speed is a fault.
 TOP_SPEED_KMH = 120
 
+# The longest list of capture ids that is sent to every executor: about 32 MB.
+MAX_BROADCAST_CAPTURES = 2_000_000
+
 
 def is_moving() -> Column:
     """Whether a position is in the moving state. Creeping at a stop is not enough."""
@@ -25,31 +29,64 @@ def is_plausible_speed(column: str) -> Column:
 
 
 def distinct_records(positions: DataFrame, *columns: str | Column) -> DataFrame:
-    """The record key and ``columns``, once per record however often a retried write stored it."""
-    return positions.select(*RECORD_KEY, *columns).distinct()
+    """The record key and ``columns``, once per record however often a retried write stored it.
+
+    Copies are rare, so it pays to find the captures that have any: there, 64 neighbouring records
+    have more rows than they set bits in a mask. If the list is short enough to broadcast, only
+    those captures are shuffled. Otherwise everything is.
+    """
+    rows = positions.select(*RECORD_KEY, *columns)
+    bit = F.expr("shiftleft(1L, record_pos & 63)")
+    with_copies = checkpointed(
+        rows.groupBy("capture_id", F.shiftright("record_pos", 6))
+        .agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("has_copies"))
+        .where("has_copies")
+        .select("capture_id")
+    )
+    if with_copies.count() > MAX_BROADCAST_CAPTURES:
+        return rows.dropDuplicates(RECORD_KEY)
+    clean, doubled = (
+        rows.join(F.broadcast(with_copies), "capture_id", how) for how in ("anti", "semi")
+    )
+    return clean.unionByName(doubled.dropDuplicates(RECORD_KEY))
 
 
-def last_captures(rows: DataFrame) -> DataFrame:
-    """Where an operator's snapshot was captured again, keep only the rows of the last capture."""
+def superseded_captures(positions: DataFrame) -> DataFrame:
+    """The captures of an operator's snapshot that a later capture of it has replaced."""
     group = ["snapshot_ts", "operator_id"]
-    last = rows.groupBy(*group).agg(F.max("capture_id").alias("capture_id"))
-    return rows.join(last, [*group, "capture_id"], "left_semi").select(*rows.columns)
+    captures = positions.select("capture_id", *group).distinct()
+    recaptured = (
+        captures.groupBy(*group)
+        .agg(F.max("capture_id").alias("last"), F.count("*").alias("captures"))
+        .where(F.col("captures") > 1)
+    )
+    earlier = captures.join(recaptured, group).where(F.col("capture_id") < F.col("last"))
+    # Staged, so that Spark knows their true size and can spare the positions a shuffle.
+    return staged(earlier.select(*captures.columns))
 
 
 def without_repeats(positions: DataFrame) -> DataFrame:
     """Positions without superseded captures and without copies."""
-    return last_captures(positions).dropDuplicates(RECORD_KEY)
+    superseded = superseded_captures(positions)
+    current = positions.join(superseded, superseded.columns, "anti")
+    return distinct_records(current, *positions.drop(*RECORD_KEY).columns)
 
 
 def plate_conflicts(positions: DataFrame) -> DataFrame:
     """Buses that one snapshot counts more than once, with the operators that claim them."""
-    named = last_captures(positions).where(F.col("plate") != "")
-    claims = (
-        distinct_records(named, "snapshot_ts", "plate", "operator_id")
-        .groupBy("snapshot_ts", "plate")
+    sighting = ["snapshot_ts", "plate"]
+    named = positions.where(F.col("plate") != "").select(*sighting, *RECORD_KEY, "operator_id")
+    # A plain count rules out nearly all rows before the costlier steps.
+    suspects = staged(named.groupBy(*sighting).count().where(F.col("count") > 1))
+    superseded = superseded_captures(positions)
+    return (
+        named.join(suspects, sighting, "semi")
+        .join(superseded, superseded.columns, "anti")
+        .distinct()
+        .groupBy(*sighting)
         .agg(
             F.count("*").alias("records"),
             F.sort_array(F.collect_set("operator_id")).alias("operator_ids"),
         )
+        .where(F.col("records") > 1)
     )
-    return claims.where(F.col("records") > 1)

@@ -9,6 +9,7 @@ from kerbside.functions.geo import (
     CELL,
     EARTH_RADIUS_KM,
     cells_around,
+    distance_km,
     earth_centred,
     grid_cell,
     has_valid_coordinates,
@@ -17,14 +18,13 @@ from kerbside.operators.keyed import highest_per_key
 from kerbside.operators.positions import is_in_service, is_moving
 from kerbside.operators.ranking import number_rows_within
 from kerbside.schemas import RECORD_KEY, STOPPED
+from kerbside.sources.scratch import staged
 
 BUNCHING_KM = 0.2
 
 # Cells of about 500 metres: wider than GPS noise, narrower than the spacing of routes.
 ROUTE_CELLS_PER_DEGREE = 200
 
-_AXES = ["x", "y", "z"]
-
 
 def bus_bunching(positions: DataFrame, within_km: float = BUNCHING_KM) -> DataFrame:
     """Per service, direction and day: how often a bus had another of its kind ``within_km``.
@@ -41,44 +41,43 @@ def bus_bunching(positions: DataFrame, within_km: float = BUNCHING_KM) -> DataFr
         & (F.col("plate") != "")
         & (F.col("state") != STOPPED)
     ).select(*peers, "plate", *RECORD_KEY, "lat", "lon")
-    buses = (
-        highest_per_key(running, ["snapshot_ts", "plate"], by=RECORD_KEY)
-        .withColumns(earth_centred())
-        .select(*peers, *_AXES)
-    )
-    cube = [F.floor(F.col(axis) / (chord / sqrt(3))) for axis in _AXES]
-    cubes = buses.groupBy(*peers, *cube).agg(
-        F.count("*").alias("observations"), *(F.max(axis).alias(f"lone_{axis}") for axis in _AXES)
+    kept = highest_per_key(running, ["snapshot_ts", "plate"], by=RECORD_KEY)
+    buses = staged(kept.select(*peers, "lat", "lon"))
+    cube = [F.floor(at / (chord / sqrt(3))) for at in earth_centred().values()]
+    cubes = staged(
+        buses.groupBy(*peers, *cube)
+        .agg(F.count("*").alias("buses"), F.max("lat").alias("lat"), F.max("lon").alias("lon"))
+        .select(*peers, "buses", "lat", "lon")
     )
-    crowded = F.when(F.col("observations") > 1, F.col("observations")).otherwise(0)
-    lone = cubes.where(F.col("observations") == 1)
-    accompanied = _with_company(lone, buses, peers, chord).select(*peers, F.lit(1).alias("bunched"))
+    is_lone = F.col("buses") == 1
+    accompanied = _with_company(cubes.where(is_lone), buses, peers, within_km)
     return (
-        cubes.select(*peers, "observations", crowded.alias("bunched"))
-        .unionByName(accompanied, allowMissingColumns=True)
+        cubes.withColumn("bunched", F.when(is_lone, 0).otherwise(F.col("buses")))
+        .unionByName(accompanied.withColumn("bunched", F.lit(1)), allowMissingColumns=True)
         .groupBy("service_id", "direction", F.to_date("snapshot_ts").alias("snapshot_date"))
-        .agg(F.sum("observations").alias("observations"), F.sum("bunched").alias("bunched"))
+        .agg(F.sum("buses").alias("observations"), F.sum("bunched").alias("bunched"))
         .withColumn("bunched_share", F.col("bunched") / F.col("observations"))
     )
 
 
-def _with_company(lone: DataFrame, buses: DataFrame, peers: list[str], chord: float) -> DataFrame:
-    """The ``lone`` buses that have a peer within the straight-line distance ``chord``."""
-    # Wide boxes mean that most buses search just one or two.
-    side = 8 * chord
-    boxes = {f"box_{axis}": F.floor(F.col(axis) / side) for axis in _AXES}
-    searches = lone.select(*peers, *(f"lone_{axis}" for axis in _AXES))
-    found = searches.columns
-    for axis in _AXES:
-        at = F.col(f"lone_{axis}")
-        reached = F.sequence(F.floor((at - chord) / side), F.floor((at + chord) / side))
-        searches = searches.withColumn(f"box_{axis}", F.explode(reached))
-    apart = sum((F.col(axis) - F.col(f"lone_{axis}")) ** 2 for axis in _AXES)
+def _with_company(lone: DataFrame, buses: DataFrame, peers: list[str], km: float) -> DataFrame:
+    """The ``lone`` buses that have a peer within ``km``, each once."""
+    # Wide boxes mean that most buses search just one.
+    side = 16 * km
+    point = earth_centred()
+    boxes = {f"box_{axis}": F.floor(at / side) for axis, at in point.items()}
+    searches = lone.withColumns(point)
+    for axis in point:
+        ends = (F.floor((F.col(axis) + reach) / side) for reach in (-km, km))
+        searches = searches.withColumn(f"box_{axis}", F.explode(F.sequence(*ends)))
+    lat, lon, own_lat, own_lon = map(F.col, ("lat", "lon", "own_lat", "own_lon"))
     return (
-        searches.join(buses.withColumns(boxes), [*peers, *boxes])
-        # The only bus at no distance from a lone one is itself.
-        .where((apart > 0) & (apart <= chord**2))
-        .select(*found)
+        searches.withColumnsRenamed({"lat": "own_lat", "lon": "own_lon"})
+        .join(buses.withColumns(boxes), [*peers, *boxes])
+        # The only bus in the very place of a lone one is itself.
+        .where((lat != own_lat) | (lon != own_lon))
+        .where(distance_km(lat, lon, own_lat, own_lon) <= km)
+        .select(*peers, own_lat, own_lon)
         .distinct()
     )
 
@@ -145,25 +144,26 @@ def off_route_positions(positions: DataFrame, min_buses: int = 3) -> DataFrame:
     place = ["service_id", *CELL]
     rows = _route_cells(positions).where(F.col("plate") != "")
     visits = rows.select(*place, "plate").distinct()
+    own_cell = (F.col("near_y") == F.col("cell_y")) & (F.col("near_x") == F.col("cell_x"))
     established = (
         visits.groupBy("service_id")
         .agg(F.count_distinct("plate").alias("buses"))
         .where(F.col("buses") >= min_buses)
     )
-    solitary = (
+    solitary = staged(
         visits.groupBy(*place)
         .agg(F.min("plate").alias("lowest"), F.max("plate").alias("highest"))
-        .select("service_id", "lowest", "highest", cells_around())
-        .groupBy("service_id", F.col("near_y").alias("cell_y"), F.col("near_x").alias("cell_x"))
-        .agg((F.min("lowest") == F.max("highest")).alias("one_bus"))
+        .select("*", cells_around())
+        .groupBy("service_id", "near_y", "near_x")
+        .agg((F.bool_or(own_cell) & (F.min("lowest") == F.max("highest"))).alias("one_bus"))
         .where("one_bus")
+        .join(established, "service_id", "semi")
+        .withColumnsRenamed({"near_y": "cell_y", "near_x": "cell_x"})
     )
     return (
-        rows.join(solitary, place, "left_semi")
+        rows.join(solitary, place, "semi")
         .select(*RECORD_KEY, "snapshot_ts", "plate", "service_id", "lat", "lon")
         .dropDuplicates(RECORD_KEY)
-        .join(established, "service_id", "left_semi")
-        .select(*RECORD_KEY, "snapshot_ts", "plate", "service_id", "lat", "lon")
     )
 
 

@@ -1,7 +1,7 @@
 """The path of each route, recovered from noisy positions, and the headways along it.
 
 A bus reports only a handful of points per trip, but a week of trips fills in the line. Points are
-first reduced to cells of about 100 metres, so fitting costs the same for a busy route as for a
+first reduced to cells of about 200 metres, so fitting costs the same for a busy route as for a
 quiet one. The line is a principal curve (Hastie and Stuetzle, 1989): cells are ordered by how far
 into their trips buses are there, the middle of each stretch becomes a vertex, and the cells are
 then ordered again by where they fall on that line.
@@ -12,28 +12,35 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import CADENCE, minutes_between, seconds_between
-from kerbside.functions.geo import CELL, distance_km, earth_centred, grid_cell, has_valid_coordinates
+from kerbside.functions.clock import CADENCE, whole_seconds_between
+from kerbside.functions.geo import CELL, earth_centred, grid_cell, has_valid_coordinates
 from kerbside.operators.positions import TOP_SPEED_KMH, is_in_service
 from kerbside.operators.sequences import MAX_GAP, with_next, with_start
 from kerbside.operators.tracks import ROUTE, tracks
 from kerbside.sources.scratch import staged
 
-CELLS_PER_DEGREE = 1000
+CELLS_PER_DEGREE = 500
 
 # The number of stretches in each fit: a coarse line to get the order right, then finer ones.
 STRETCHES = (8, 16, 32)
 
-# A vertex needs this many fixes, and a cell further than this from the line is not on the route.
+# A vertex needs this many fixes. A cell is not on the route if it is further from the line than
+# the larger of this distance and the length of a stretch.
 MIN_FIXES = 3
-CORRIDOR_KM = 0.5
+CORRIDOR_KM = 0.3
 
-# Headways are measured this far apart. A longer pause than this is a break in service.
-CHECKPOINT_KM = 1.0
+# Headways are measured at every so many vertices. A longer pause than this is a break in service.
+CHECKPOINT_EVERY = 5
 LONGEST_HEADWAY = timedelta(hours=3)
 
+# Near a route's ends many buses lack a fix on one side of a checkpoint, and each one missed would
+# double a headway. A checkpoint counts if it saw this share of what the route's best one saw.
+MIN_COVERAGE = 0.97
+
 _AXES = ["x", "y", "z"]
 
+Point = list[Column]
+
 
 def route_shapes(positions: DataFrame) -> DataFrame:
     """The vertices of each route's line, numbered by ``point_no`` in the direction of travel.
@@ -42,10 +49,9 @@ def route_shapes(positions: DataFrame) -> DataFrame:
     Operators that run a service over the same ground share one line, under the busiest one's id.
     A service code that is used in several places gets a line in each.
     """
-    fixes = staged(_trip_fixes(positions))
-    vertices = _fit(_cells(_under_lead_operator(fixes)))
-    x, y, z = (F.col(axis) for axis in _AXES)
-    return vertices.select(
+    cells = _cells(_trip_fixes(positions))
+    x, y, z = _point()
+    return _fit(_under_lead(cells, _lead_operators(cells))).select(
         *ROUTE,
         "point_no",
         F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"),
@@ -56,27 +62,38 @@ def route_shapes(positions: DataFrame) -> DataFrame:
 
 
 def service_headways(positions: DataFrame) -> DataFrame:
-    """The minutes between successive buses of each route, per hour of day.
+    """The minutes between successive buses of each route of ``route_shapes``, per hour of day.
 
-    A bus's passing time at every kilometre mark is interpolated between its fixes, which resolves
-    headways far shorter than the polling interval. ``variation`` is their standard deviation over
-    their mean: 0 for an even service and about 1 for buses that come at random.
+    A bus's passing time at checkpoints along the line is interpolated between its fixes, which
+    resolves headways far shorter than the polling interval. ``variation`` is their standard
+    deviation over their mean: 0 for an even service and about 1 for buses that come at random.
     ``expected_wait_min`` is the mean wait of a passenger who turns up without a timetable.
     """
-    marks = [*ROUTE, "checkpoint"]
-    passings = _passings(positions).groupBy(*marks, "passed_ts").count()
-    gap = minutes_between(F.col("passed_ts"), F.col("next.passed_ts"))
+    checkpoint = [*ROUTE, "point_no"]
+    passings = _passings(positions).groupBy(*checkpoint, "passed_ts").count()
+    gap = whole_seconds_between(F.col("passed_ts"), F.col("next.passed_ts")) / 60
     # Buses that pass in the same second add headways of zero: to the count, but not to the sums.
-    headways, total, squares = F.sum("count"), F.sum("gap"), F.sum(F.col("gap") ** 2)
-    return (
-        with_next(passings, marks, within=LONGEST_HEADWAY, time="passed_ts")
+    hourly = (
+        with_next(passings, checkpoint, within=LONGEST_HEADWAY, time="passed_ts")
         .where(F.isnotnull("next"))
-        .withColumn("gap", gap)
-        .groupBy(*ROUTE, F.hour("passed_ts").alias("hour_of_day"))
+        .groupBy(*checkpoint, F.hour("passed_ts").alias("hour_of_day"))
+        .agg(
+            F.sum("count").alias("count"),
+            F.sum(gap).alias("total"),
+            F.sum(gap**2).alias("squares"),
+            F.max(gap).alias("longest"),
+        )
+        .withColumn("seen", F.sum("count").over(Window.partitionBy(*checkpoint)))
+    )
+    headways, total, squares = map(F.sum, ("count", "total", "squares"))
+    return (
+        hourly.withColumn("most_seen", F.max("seen").over(Window.partitionBy(*ROUTE)))
+        .where(F.col("seen") >= MIN_COVERAGE * F.col("most_seen"))
+        .groupBy(*ROUTE, "hour_of_day")
         .agg(
             headways.alias("headways"),
             (total / headways).alias("mean_min"),
-            F.max("gap").alias("longest_min"),
+            F.max("longest").alias("longest_min"),
             F.sqrt(F.greatest(headways * squares / total**2 - 1, F.lit(0.0))).alias("variation"),
             (squares / total / 2).alias("expected_wait_min"),
         )
@@ -85,141 +102,174 @@ def service_headways(positions: DataFrame) -> DataFrame:
 
 def _passings(positions: DataFrame) -> DataFrame:
     """When each bus passed each checkpoint of its route, to the second."""
-    fixes = staged(_under_lead_operator(staged(_trip_fixes(positions))))
+    paired = with_next(_trip_fixes(positions), ["plate", "trip"], _AXES)
+    seconds = whole_seconds_between(F.col("snapshot_ts"), F.col("next.snapshot_ts"))
+    fixes = staged(
+        paired.select(*ROUTE, *CELL, *_AXES, "progress", "snapshot_ts", "next", seconds.alias("s"))
+    )
     cells = _cells(fixes)
-    mileage = _project(cells, _fit(cells)).select(*ROUTE, *CELL, "along")
-    placed = fixes.join(mileage, [*ROUTE, *CELL]).select(
-        "plate", "snapshot_ts", "trip", *ROUTE, "along"
+    leads = _lead_operators(cells)
+    checkpoints = (
+        _segments(_fit(_under_lead(cells, leads)))
+        .where(F.col("point_no") % CHECKPOINT_EVERY == CHECKPOINT_EVERY // 2)
+        .select(*ROUTE, "point_no", "start", "heading")
     )
-    here, there = F.col("along") / CHECKPOINT_KM, F.col("next.along") / CHECKPOINT_KM
-    seconds = seconds_between(F.col("snapshot_ts"), F.col("next.snapshot_ts"))
-    elapsed = F.rint(seconds * (F.col("checkpoint") - here) / (there - here))
+    # A leg passes a checkpoint if it starts behind it, ends ahead of it, and goes by closely.
+    here, there, mark, heading = map(_point, (None, "next", "start", "heading"))
+    behind, ahead = _minus(here, mark), _minus(there, mark)
+    by_way_of_mark = _norm(behind) + _norm(ahead)
+    elapsed = F.rint(F.col("s") * _norm(behind) / by_way_of_mark)
     return (
-        with_next(placed, ["plate"], ["trip", "along"], MAX_GAP)
-        .where((F.col("next.trip") == F.col("trip")) & (F.floor(there) > F.floor(here)))
-        .withColumn("checkpoint", F.explode(F.sequence(F.floor(here) + 1, F.floor(there))))
+        _under_lead(fixes.where(F.isnotnull("next")), leads)
+        .join(staged(checkpoints), ROUTE)
+        .where((_dot(behind, heading) < 0) & (_dot(ahead, heading) >= 0))
+        .where(by_way_of_mark <= 1.5 * _norm(_minus(there, here)) + CORRIDOR_KM)
         .withColumn("passed_ts", F.col("snapshot_ts") + elapsed * timedelta(seconds=1))
     )
 
 
 def _trip_fixes(positions: DataFrame) -> DataFrame:
-    """The credible fixes of buses on a trip, with their cell and ``progress`` from 0 to 1."""
+    """The credible fixes of buses on a trip, with their cell and ``progress`` from 0 to 1.
+
+    An impossible jump ends a trip and a trip needs two fixes, which leaves out stray points.
+    """
     time = F.col("snapshot_ts")
-    rows = tracks(positions.where(has_valid_coordinates()), *ROUTE, "lat", "lon")
     in_order = Window.partitionBy("plate").orderBy(time)
-    in_trip = Window.partitionBy("plate", "trip")
-    before = F.lag(F.struct(time, "lat", "lon", F.struct(*ROUTE).alias("route"))).over(in_order)
-    km = distance_km(before["lat"], before["lon"], F.col("lat"), F.col("lon"))
-    goes_on = (
-        (before["route"] == F.struct(*ROUTE))
-        & (time <= before["snapshot_ts"] + MAX_GAP)
-        & (km * 3600 <= TOP_SPEED_KMH * seconds_between(before["snapshot_ts"], time))
+    in_trip = Window.partitionBy("plate", "trip").orderBy(time)
+    whole_trip = in_trip.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seconds = whole_seconds_between(F.col("before.snapshot_ts"), time)
+    goes_on = (seconds <= MAX_GAP.total_seconds()) & (
+        _norm(_minus(_point(), _point("before"))) * 3600 <= TOP_SPEED_KMH * seconds
     )
+    for column in ROUTE:
+        goes_on &= F.col("before")[column] == F.col(column)
     # On average a trip starts half a poll before its first fix and ends as long after its last.
     poll = CADENCE.total_seconds()
     return (
-        with_start(rows, goes_on, time, in_order, "trip")
-        .where(is_in_service())
-        .withColumn("elapsed", seconds_between(F.col("trip"), time))
-        .withColumn("duration", F.max("elapsed").over(in_trip))
+        tracks(positions.where(has_valid_coordinates() & is_in_service()), *ROUTE, "lat", "lon")
+        .withColumns(earth_centred() | grid_cell(CELLS_PER_DEGREE))
+        .withColumn("before", F.lag(F.struct(time, *ROUTE, *_AXES)).over(in_order))
+        .transform(with_start, goes_on, time, in_order, "trip")
+        .withColumn("elapsed", whole_seconds_between(F.col("trip"), time))
+        .withColumn("duration", F.max("elapsed").over(whole_trip))
         .where(F.col("duration") > 0)
         .withColumn("progress", (F.col("elapsed") + poll / 2) / (F.col("duration") + poll))
-        .withColumns(grid_cell(CELLS_PER_DEGREE))
-        .select("plate", time, "trip", *ROUTE, *CELL, "lat", "lon", "progress")
     )
 
 
-def _under_lead_operator(fixes: DataFrame) -> DataFrame:
-    """File each fix under the busiest operator of its service on that stretch of ground."""
-    line = ["service_id", "operator_id"]
-    patch = [F.floor(F.col(name) / 5).alias(name) for name in CELL]
-    visits = fixes.groupBy(*line, *patch).count()
-    sizes = visits.groupBy(*line).agg(F.sum("count").alias("size"))
-    owners = (
-        visits.join(sizes, line)
-        .groupBy("service_id", *CELL)
+def _cells(fixes: DataFrame) -> DataFrame:
+    means = (F.avg(name).alias(name) for name in (*_AXES, "progress"))
+    return staged(fixes.groupBy(*ROUTE, *CELL).agg(F.count("*").alias("fixes"), *means))
+
+
+def _lead_operators(cells: DataFrame) -> DataFrame:
+    """For each operator of a service, the ``lead``: the busiest one on most of its ground."""
+    line, place = ["service_id", "operator_id"], ["service_id", *CELL]
+    sizes = cells.groupBy(*line).agg(F.sum("fixes").alias("size"))
+    busiest = (
+        cells.join(sizes, line)
+        .groupBy(*place)
         .agg(F.max_by("operator_id", F.struct("size", "operator_id")).alias("lead"))
     )
-    leads = (
-        visits.join(owners, ["service_id", *CELL])
+    return staged(
+        cells.join(busiest, place)
         .groupBy(*line, "lead")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("fixes").alias("fixes"))
         .groupBy(*line)
-        .agg(F.max_by("lead", F.struct("count", "lead")).alias("lead"))
+        .agg(F.max_by("lead", F.struct("fixes", "lead")).alias("lead"))
     )
-    return fixes.join(leads, line).withColumn("operator_id", F.col("lead")).drop("lead")
 
 
-def _cells(fixes: DataFrame) -> DataFrame:
-    return staged(
-        fixes.groupBy(*ROUTE, *CELL)
-        .agg(
-            F.count("*").alias("fixes"),
-            *(F.avg(name).alias(name) for name in ("lat", "lon", "progress")),
-        )
-        .withColumns(earth_centred())
-        .drop("lat", "lon")
-    )
+def _under_lead(rows: DataFrame, leads: DataFrame) -> DataFrame:
+    led = rows.join(leads, ["service_id", "operator_id"])
+    return led.withColumnsRenamed({"operator_id": "own_operator", "lead": "operator_id"})
 
 
 def _fit(cells: DataFrame) -> DataFrame:
-    vertices = _vertices(cells, STRETCHES[0])
+    # The first line follows medians, which detours cannot pull aside. Later ones see only the
+    # cells near the line before, so they can use the more precise means.
+    fixes = F.col("fixes")
+    medians = [F.percentile(F.rint(at * 20) / 20, 0.5, fixes) for at in _point()]
+    means = [F.sum(at * fixes) / F.sum(fixes) for at in _point()]
+    vertices = _vertices(cells, STRETCHES[0], medians)
     for stretches in STRETCHES[1:]:
-        placed = _project(cells, vertices).withColumn("progress", F.col("along") / F.col("length"))
-        vertices = _vertices(placed, stretches)
+        vertices = _vertices(_project(cells, vertices, stretches), stretches, means)
     return vertices
 
 
-def _vertices(cells: DataFrame, stretches: int) -> DataFrame:
-    """The median point of each stretch of ``progress``, which detours cannot pull aside."""
+def _vertices(cells: DataFrame, stretches: int, middle: Point) -> DataFrame:
+    """The ``middle`` of each stretch of ``progress``, in order, with the ``km`` along the line."""
     in_order = Window.partitionBy(*ROUTE).orderBy("stretch")
-    step = _norm([F.col(axis) - F.lag(axis).over(in_order) for axis in _AXES])
-    # Coordinates to ten metres leave few distinct values, which is all that the median holds.
-    medians = [F.percentile(F.round(axis, 2), 0.5, F.col("fixes")).alias(axis) for axis in _AXES]
+    step = _norm(_minus(_point(), _point("before")))
     return (
         cells.groupBy(*ROUTE, F.floor(F.col("progress") * stretches).alias("stretch"))
-        .agg(F.sum("fixes").alias("fixes"), *medians)
+        .agg(F.sum("fixes").alias("fixes"), *_named(middle))
         .where(F.col("fixes") >= MIN_FIXES)
-        .withColumns({"point_no": F.row_number().over(in_order), "km": F.coalesce(step, F.lit(0))})
-        .withColumn("km", F.sum("km").over(in_order))
+        .withColumn("before", F.lag(F.struct(*_AXES)).over(in_order))
+        .withColumn("point_no", F.row_number().over(in_order))
+        .withColumn("km", F.sum(F.zeroifnull(step)).over(in_order))
         .withColumn("length", F.max("km").over(Window.partitionBy(*ROUTE)))
         .where(F.col("length") > 0)
     )
 
 
-def _project(cells: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The cells near their route's line, with the kilometres ``along`` it at which they lie."""
-    in_order = Window.partitionBy(*ROUTE).orderBy("point_no")
-    span = F.lead("km").over(in_order) - F.col("km")
-    # The first and last vertex lie inside the route's ends, so the line runs on beyond them.
-    overrun = F.col("length") / 8
-    segment = F.struct(
-        "km",
-        *_AXES,
-        *(F.try_divide(F.lead(a).over(in_order) - F.col(a), span).alias(f"d{a}") for a in _AXES),
-        F.when(F.col("km") == 0, -overrun).otherwise(0).alias("low"),
-        F.when(F.lead("km", 2).over(in_order).isNull(), span + overrun).otherwise(span).alias("high"),
-    )
-    lines = (
-        vertices.withColumn("segment", F.when(span > 0, segment))
-        .groupBy(*ROUTE, "length")
-        .agg(F.collect_list("segment").alias("segments"))
+def _segments(vertices: DataFrame) -> DataFrame:
+    """From each vertex to the next: its ``start``, its ``span`` and the unit vector ``heading``."""
+    way = _minus(_point("next"), _point())
+    return (
+        with_next(vertices, ROUTE, [*_AXES, "km"], time="point_no")
+        .withColumn("span", _norm(way))
+        .where(F.col("span") > 0)
+        .select(
+            *ROUTE,
+            "point_no",
+            "km",
+            "length",
+            "span",
+            (F.col("next.km") == F.col("length")).alias("is_last"),
+            F.struct(*_AXES).alias("start"),
+            F.struct(*_named([part / F.col("span") for part in way])).alias("heading"),
+        )
     )
 
-    def foot(on: Column) -> Column:
-        offsets = {axis: F.col(axis) - on[axis] for axis in _AXES}
-        ahead = sum(offset * on[f"d{axis}"] for axis, offset in offsets.items())
-        ahead = F.least(F.greatest(ahead, on["low"]), on["high"])
-        aside = _norm([offset - ahead * on[f"d{axis}"] for axis, offset in offsets.items()])
-        return F.struct(aside.alias("aside"), (on["km"] + ahead).alias("along"))
 
+def _project(cells: DataFrame, vertices: DataFrame, stretches: int) -> DataFrame:
+    """The cells near their route's line, with the ``progress`` of the nearest point on it."""
+    length = F.col("length")
+    offset, heading = _minus(_point(), _point("start")), _point("heading")
+    # The first and last vertex lie inside the route's ends, so the line runs on beyond them.
+    lowest = F.when(F.col("km") == 0, -length / 8).otherwise(0)
+    highest = F.col("span") + F.when(F.col("is_last"), length / 8).otherwise(0)
+    ahead = F.least(F.greatest(_dot(offset, heading), lowest), highest)
+    aside = _norm(_minus(offset, [F.col("ahead") * part for part in heading]))
     return (
-        cells.join(lines, ROUTE)
-        .select("*", F.inline(F.array(F.array_min(F.transform("segments", foot)))))
-        .where(F.col("aside") <= CORRIDOR_KM)
-        .drop("segments", "aside")
+        cells.join(staged(_segments(vertices)), ROUTE)
+        .withColumn("ahead", ahead)
+        .withColumns({"aside": aside, "progress": (F.col("km") + F.col("ahead")) / length})
+        .groupBy(*ROUTE, "own_operator", *CELL)
+        .agg(
+            F.min_by("progress", "aside").alias("progress"),
+            *(F.min(name).alias(name) for name in ("aside", "length", "fixes", *_AXES)),
+        )
+        .where(F.col("aside") <= F.greatest(F.lit(CORRIDOR_KM), length / stretches))
     )
 
 
-def _norm(components: list[Column]) -> Column:
-    return F.sqrt(sum(component**2 for component in components))
+def _point(struct: str | None = None) -> Point:
+    return [F.col(struct)[axis] if struct else F.col(axis) for axis in _AXES]
+
+
+def _named(point: Point) -> Point:
+    return [part.alias(axis) for part, axis in zip(point, _AXES)]
+
+
+def _minus(one: Point, other: Point) -> Point:
+    return [a - b for a, b in zip(one, other)]
+
+
+def _dot(one: Point, other: Point) -> Column:
+    return sum(a * b for a, b in zip(one, other))
+
+
+def _norm(vector: Point) -> Column:
+    return F.sqrt(_dot(vector, vector))

@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbside.functions.parsing import evaluate_once
 from kerbside.operators.keyed import highest_per_key, hot_key_filter
 
 # Rows further apart than this are not one stretch of observation: several polls are missing.
@@ -51,11 +52,11 @@ def with_next(
     It is null for the last row, and for one whose successor comes later than ``within``.
     """
     in_order = Window.partitionBy(*key).orderBy(time)
-    paired = rows.withColumn("next", F.lead(F.struct(time, *columns)).over(in_order))
+    following = F.lead(F.struct(time, *columns)).over(in_order)
     if within is None:
-        return paired
-    soon = F.col("next")[time] <= F.col(time) + within
-    return paired.withColumn("next", F.when(soon, F.col("next")))
+        return rows.withColumn("next", following)
+    soon = F.when(F.col("following")[time] <= F.col(time) + within, F.col("following"))
+    return rows.withColumn("following", following).select(*rows.columns, evaluate_once(next=soon))
 
 
 def with_next_by_day(rows: DataFrame, key: Sequence[str]) -> DataFrame:

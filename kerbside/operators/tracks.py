@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import hours_between, minutes_between
 from kerbside.functions.geo import distance_km, has_valid_coordinates
+from kerbside.functions.parsing import evaluate_once
 from kerbside.operators.positions import TOP_SPEED_KMH, is_in_service, is_moving
 from kerbside.operators.ranking import with_median
 from kerbside.operators.sequences import (
@@ -35,16 +36,16 @@ def legs(positions: DataFrame, within: timedelta | None = None) -> DataFrame:
     """The straight legs between each bus's successive valid fixes, with ``km`` and ``hours``."""
     fixes = tracks(positions.where(has_valid_coordinates()), "lat", "lon")
     km = distance_km(F.col("lat"), F.col("lon"), F.col("next.lat"), F.col("next.lon"))
+    start, end = F.col("snapshot_ts"), F.col("next.snapshot_ts")
     return (
         with_next(fixes, ["plate"], ["lat", "lon"], within)
         .where(F.isnotnull("next"))
         .select(
             "plate",
-            F.col("snapshot_ts").alias("from_ts"),
-            F.col("next.snapshot_ts").alias("to_ts"),
-            km.alias("km"),
+            start.alias("from_ts"),
+            end.alias("to_ts"),
+            evaluate_once(km=km, hours=hours_between(start, end)),
         )
-        .withColumn("hours", hours_between(F.col("from_ts"), F.col("to_ts")))
         .withColumn("implied_kmh", F.col("km") / F.col("hours"))
     )
 

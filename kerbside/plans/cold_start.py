@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.operators import panels
 from kerbside.plans.capture import run_capture
 from kerbside.plans.dashboard import View, read_panel, refresh_dashboard
+from kerbside.plans.home import Home
 from kerbside.plans.naming import name_operators
 from kerbside.sources.names import scan_operator_names
 from kerbside.sources.stores import scan_metrics
@@ -13,7 +14,7 @@ from kerbside.sources.stores import scan_metrics
 def feed_to_dashboard(
     spark: SparkSession,
     feed_path: str,
-    home: str,
+    home: Home,
     view: View,
     catalog_path: str | None = None,
     layout: str = "captures",
@@ -21,14 +22,12 @@ def feed_to_dashboard(
 ) -> DataFrame:
     """Run capture, naming and dashboard in turn, and return the labelled operator table.
 
-    Each stage reads what the one before it wrote under ``home``: ``positions``, ``history``,
-    ``names.json`` and ``dashboard``.
+    Each stage reads what the one before it wrote.
     """
-    positions, history = f"{home}/positions", f"{home}/history"
-    names, dashboard = f"{home}/names.json", f"{home}/dashboard"
-    run_capture(spark, feed_path, positions, history, layout)
-    name_operators(spark, positions, names, catalog_path, catalog_format)
-    if refresh_dashboard(spark, positions, history, names, dashboard, view).isEmpty():
-        nothing = scan_metrics(spark, history).limit(0)
-        return panels.operator_board(nothing, scan_operator_names(spark, names))
-    return read_panel(spark, dashboard, "operator_table").drop("rank_no", "chart_no")
+    run_capture(spark, feed_path, home.positions, home.history, layout)
+    name_operators(spark, home.positions, home.names, catalog_path, catalog_format)
+    inputs = home.positions, home.history, home.names
+    if refresh_dashboard(spark, *inputs, home.dashboard, view).isEmpty():
+        nothing = scan_metrics(spark, home.history).limit(0)
+        return panels.operator_board(nothing, scan_operator_names(spark, home.names))
+    return read_panel(spark, home.dashboard, "operator_table").drop("rank_no", "chart_no")

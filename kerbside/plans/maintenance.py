@@ -17,23 +17,24 @@ from kerbside.sources.stores import (
     position_store,
     scan_positions,
 )
-from kerbside.sources.table import Table, read_rows
+from kerbside.sources.table import Table, by_day, read_rows
 
 
 def import_positions(spark: SparkSession, source_path: str, positions_path: str) -> Table:
     """Start a position store as an exact copy of existing Parquet positions."""
-    return _import(source_path, position_store(spark, positions_path))
+    return _import(scan_positions(spark, source_path), position_store(spark, positions_path))
 
 
 def import_history(spark: SparkSession, source_path: str, history_path: str) -> Table:
     """Start a metrics history as an exact copy of existing Parquet metrics."""
-    return _import(source_path, history_store(spark, history_path))
+    rows = read_rows(spark, source_path, schemas.STORED_METRICS)
+    return _import(by_day(rows), history_store(spark, history_path))
 
 
-def _import(source_path: str, store: Table) -> Table:
+def _import(rows: DataFrame, store: Table) -> Table:
     if store.segments:
         raise ValueError(f"{store.path} holds rows already")
-    store.append(read_rows(store.spark, source_path, store.schema))
+    store.append(rows)
     return store
 
 
@@ -71,7 +72,7 @@ def consolidate_history(spark: SparkSession, history_path: str) -> Table:
     per_day = Counter(segment.span.first.date() for segment in history.segments)
     scattered = [segment for segment in history.segments if per_day[segment.span.first.date()] > 1]
     if scattered:
-        history.rewrite(scattered, history.read(scattered))
+        history.rewrite(scattered, by_day(history.read(scattered)))
     return history
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.operators import live_map, naming, panels
 from kerbside.plans import cold_start
 from kerbside.plans.dashboard import View, refresh_dashboard
+from kerbside.plans.home import Home
 from kerbside.schemas import OPERATOR_LEVEL
 from kerbside.sources.dataset import load, table_path
 from kerbside.sources.scratch import scratch_folder
@@ -34,7 +35,7 @@ def feed_to_dashboard(
     return cold_start.feed_to_dashboard(
         spark,
         table_path(data_dir, "feed_snapshots"),
-        scratch_folder(spark, "cold-start"),
+        Home.under(scratch_folder(spark, "cold-start")),
         View(as_of),
         table_path(data_dir, "service_catalog"),
     )
@@ -130,6 +131,11 @@ def live_map_sample(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return live_map.sample_positions(live_positions(spark, data_dir, as_of))
 
 
+def sample_positions(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """A repeatable random sample of 1,000 rows of the whole position store, for spot checks."""
+    return live_map.sample_positions(load(spark, data_dir, "stored_positions"), seed=seed)
+
+
 def mean_moving(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The mean number of moving buses per operator over the last 24 hours."""
     return panels.mean_moving(_history(spark, data_dir), as_of)

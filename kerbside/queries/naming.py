@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import naming
 from kerbside.plans.naming import name_operators, refresh_operator_names
+from kerbside.sources import catalog
 from kerbside.sources.dataset import load, table_path
 from kerbside.sources.names import scan_operator_names, write_operator_names
 from kerbside.sources.scratch import scratch_folder
@@ -45,9 +46,18 @@ def operator_names_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_operator_names(spark, names)
 
 
+def scan_service_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official route sheet as it stands, with its codes as text."""
+    path = table_path(data_dir, "service_catalog")
+    sheet = catalog.scan_service_catalog(spark, path)
+    if sheet is None:
+        raise FileNotFoundError(path)
+    return sheet
+
+
 def clean_service_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route sheet reduced to one company per stripped service code."""
-    return naming.clean_catalog(_catalog(spark, data_dir))
+    return naming.clean_catalog(scan_service_catalog(spark, data_dir))
 
 
 def operator_service_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +72,8 @@ def fleet_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single votes: each operator's services with the company the catalog lists for them."""
-    return naming.match_catalog(operator_service_pairs(spark, data_dir), _catalog(spark, data_dir))
+    pairs = operator_service_pairs(spark, data_dir)
+    return naming.match_catalog(pairs, scan_service_catalog(spark, data_dir))
 
 
 def vote_operator_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,16 +94,13 @@ def records_per_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed services against the catalog: unlisted, never run, or shared by operators."""
-    return naming.catalog_coverage(_positions(spark, data_dir), _catalog(spark, data_dir))
+    sheet = scan_service_catalog(spark, data_dir)
+    return naming.catalog_coverage(_positions(spark, data_dir), sheet)
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "stored_positions")
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "service_catalog")
-
-
 def _new_names_file(spark: SparkSession) -> str:
     return f"{scratch_folder(spark, 'naming')}/names.json"

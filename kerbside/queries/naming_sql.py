@@ -2,6 +2,8 @@
 
 _CODE = r"regexp_replace(service_id, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
 
+SCAN_SERVICE_CATALOG = "SELECT row_no, service_id, operator_name FROM service_catalog"
+
 CLEAN_SERVICE_CATALOG = f"""
 SELECT code AS service_id, operator_name, row_no, count(*) OVER (PARTITION BY code) AS versions
 FROM (SELECT {_CODE} AS code, operator_name, row_no FROM service_catalog)

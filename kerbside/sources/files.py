@@ -17,6 +17,7 @@ class Location:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._hadoop.Path(str(path))
         self._fs = self._path.getFileSystem(self._conf)
+        self._is_local = self._fs.getUri().getScheme() == "file"
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -61,22 +62,24 @@ class Location:
     @contextmanager
     def publish(self, replace: bool = False) -> Iterator[JavaObject]:
         """Open an output whose content appears under this name only once it is complete."""
+        # Locally Hadoop would add a checksum file, which makes reads fail after an edit by hand.
+        files = self._fs.getRawFileSystem() if self._is_local else self._fs
         draft = self._hadoop.Path(self._path.getParent(), f".{uuid4().hex}")
         try:
-            with closing(self._fs.create(draft, False)) as output:
+            with closing(files.create(draft, False)) as output:
                 yield output
-            self._take_name(draft, replace)
-        finally:
-            self._fs.delete(draft, False)
-
-    def _take_name(self, draft: JavaObject, replace: bool) -> None:
-        taken = self.exists()
-        if taken and not (replace and self.is_file()):
-            raise FileExistsError(str(self))
-        if not taken:
-            if not self._fs.rename(draft, self._path):
+            taken = self.exists()
+            if taken and not (replace and self.is_file()):
+                raise FileExistsError(str(self))
+            if taken and not self._is_local:
+                self._take_over_from(draft)
+            elif not files.rename(draft, self._path):
                 raise OSError(f"could not publish {self}")
-            return
+        finally:
+            files.delete(draft, False)
+
+    def _take_over_from(self, draft: JavaObject) -> None:
+        """Rename onto an existing name, which only the local file system does unasked."""
         options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)

@@ -71,12 +71,13 @@ class Table:
         self.schema = schema
         self.time_column = time_column
         self.segments: list[Segment] = []
-        self._manifests = Location(spark, f"{path}/manifests")
+        root = Location(spark, path)
+        self._manifests = root / "manifests"
         self._version = 0
         self._last_needed: dict[OwnFolder, float] = {}
         if newest := self._manifests.last_name("*.json"):
             self._load(newest)
-        elif not self._manifests.exists() and Location(spark, path).names():
+        elif not self._manifests.exists() and (root.is_file() or root.names()):
             raise ValueError(f"{path} holds other files; import them into a new location")
 
     @property
@@ -134,15 +135,8 @@ class Table:
         if self.time_column is None:
             rows.write.parquet(str(folder))
             return [Segment(folder.name, reader.parquet(str(folder)).count(), None)]
-        # Rebalancing splits a large day over many tasks and merges small ones; sorting keeps each
-        # Parquet row group to a short stretch of time, so that time filters skip most of them.
-        (
-            rows.withColumn("day", F.to_date(self.time_column))
-            .hint("rebalance", "day")
-            .sortWithinPartitions("day", self.time_column)
-            .write.partitionBy("day")
-            .parquet(str(folder))
-        )
+        daily = rows.withColumn("day", F.to_date(self.time_column))
+        daily.write.partitionBy("day").parquet(str(folder))
         return [
             Segment(f"{folder.name}/day={day.day}", day.rows, Span(day.first, day.last))
             for day in _days(reader.parquet(str(folder)), self.time_column)
@@ -203,6 +197,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*columns).limit(0)
 
 
+def by_day(rows: DataFrame, time_column: str = "snapshot_ts") -> DataFrame:
+    """Bring each day's rows together before writing rows that are scattered over many days.
+
+    A task writes one file per day that it holds. Rebalancing splits a large day over many tasks.
+    """
+    return rows.withColumn("day", F.to_date(time_column)).hint("rebalance", "day").drop("day")
+
+
 def time_spans(rows: DataFrame, time_column: str) -> list[Span]:
     """The times that ``rows`` cover, as one span per day."""
     return [Span(day.first, day.last) for day in _days(rows, time_column)]

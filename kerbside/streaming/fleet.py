@@ -5,13 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.clock import HOUR
 from kerbside.operators.activity import sliding_activity
 from kerbside.operators.naming import label_operators
 from kerbside.operators.panels import latest_by_operator
-from kerbside.operators.tracks import ROUTE, stall_alerts, vehicle_state
+from kerbside.operators.sequences import MAX_GAP
+from kerbside.operators.tracks import LONG_STANDSTILL, ROUTE, stall_alerts, vehicle_state
 from kerbside.schemas import RECORD_KEY
 from kerbside.sources.table import Table
-from kerbside.streaming.sinks import HourlyRefresh, start, upsert_into
+from kerbside.streaming.sinks import LocalRefresh, start, upsert_into
 
 
 def stream_vehicle_state(
@@ -51,9 +53,7 @@ def stream_sliding_activity(
     stream = positions.select("snapshot_ts", "operator_id", "plate", "state")
     log = Table(spark, f"{checkpoint}/positions", stream.schema, "snapshot_ts")
     windows = Table(spark, windows_path, sliding_activity(log.read([])).schema, "window_end")
-    refresh = HourlyRefresh(
-        log, windows, sliding_activity, key="operator_id", hours_before=1, hours_after=0
-    )
+    refresh = LocalRefresh(log, windows, sliding_activity, "operator_id", HOUR, timedelta(0))
     return start(stream, refresh, checkpoint, every)
 
 
@@ -65,5 +65,5 @@ def stream_stall_alerts(
     stream = positions.select(*RECORD_KEY, "snapshot_ts", "plate", *ROUTE, "state")
     log = Table(spark, f"{checkpoint}/positions", stream.schema, "snapshot_ts")
     alerts = Table(spark, alerts_path, stall_alerts(log.read([])).schema, "start_ts")
-    refresh = HourlyRefresh(log, alerts, stall_alerts, key="plate", hours_before=1, hours_after=1)
+    refresh = LocalRefresh(log, alerts, stall_alerts, "plate", MAX_GAP, LONG_STANDSTILL + MAX_GAP)
     return start(stream, refresh, checkpoint, every)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.clock import HOUR, floor_time
 from kerbside.operators.keyed import append_rows, highest_per_key
 from kerbside.sources.scratch import staging
 from kerbside.sources.table import Table
@@ -45,40 +44,41 @@ def upsert_into(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 
 
 @dataclass(frozen=True)
-class HourlyRefresh:
+class LocalRefresh:
     """Keeps ``results`` equal to ``compute`` over all rows so far, however late they come.
 
-    This suits a result that depends only on the rows of its own ``key`` from ``hours_before`` its
-    time to ``hours_after`` it. Rows are kept in ``log``, and a batch recomputes only the hours it
-    can affect, for only its keys. Spark's state store could do this only by never letting a key
-    go, whereas old segments of the log cost nothing until a late row calls for them.
+    This suits a result that depends only on the rows of its own ``key`` from ``before`` its time
+    to ``after`` it. Rows are kept in ``log``, and a batch recomputes only the times it can affect,
+    for only its keys. Spark's state store could do this only by never letting anything go, whereas
+    old segments of the log cost nothing until a late row calls for them.
     """
 
     log: Table
     results: Table
     compute: Callable[[DataFrame], DataFrame]
     key: str
-    hours_before: int
-    hours_after: int
+    before: timedelta
+    after: timedelta
 
     def __call__(self, batch: DataFrame) -> None:
-        arrived = self.log.append(batch)
-        reach = self.hours_before + self.hours_after
-        spans = [segment.span.widened((reach + 1) * HOUR) for segment in arrived]
-        outdated = self.results.overlapping(spans)
-        hour = floor_time(F.col(self.log.time_column), HOUR).alias("hour_ts")
-        with staging(self.log.read(arrived).select(self.key, hour).distinct()) as touched:
-            needed = self._widened(touched, -reach, reach)
-            affected = self._widened(touched, -self.hours_after, self.hours_before)
-            rows = self._match(self.log.read(self.log.overlapping(spans)), self.log, needed, "semi")
-            fresh = self._match(self.compute(rows), self.results, affected, "semi")
-            kept = self._match(self.results.read(outdated), self.results, affected, "anti")
-            self.results.rewrite(outdated, append_rows(kept, fresh))
-
-    def _widened(self, hours: DataFrame, first: int, last: int) -> DataFrame:
-        shifted = (F.col("hour_ts") + shift * HOUR for shift in range(first, last + 1))
-        return hours.withColumn("hour_ts", F.explode(F.array(*shifted)))
-
-    def _match(self, rows: DataFrame, table: Table, hours: DataFrame, how: str) -> DataFrame:
-        rows = rows.withColumn("hour_ts", floor_time(F.col(table.time_column), HOUR))
-        return rows.join(hours, [self.key, "hour_ts"], how).drop("hour_ts")
+        log, results = self.log, self.results
+        arrived = log.append(batch)
+        reach = self.before + self.after
+        spans = [segment.span.widened(reach) for segment in arrived]
+        time = F.col(log.time_column)
+        affected = (
+            log.read(arrived)
+            .groupBy(F.col(self.key).alias("affected"), F.to_date(time).alias("day"))
+            .agg((F.min(time) - self.after).alias("from"), (F.max(time) + self.before).alias("to"))
+            .withColumns(
+                {"needs_from": F.col("from") - self.before, "needs_to": F.col("to") + self.after}
+            )
+        )
+        same_key = F.col(self.key) == F.col("affected")
+        is_needed = same_key & time.between(F.col("needs_from"), F.col("needs_to"))
+        is_affected = same_key & F.col(results.time_column).between(F.col("from"), F.col("to"))
+        outdated = results.overlapping(spans)
+        with staging(affected) as ranges:
+            fresh = self.compute(log.read(log.overlapping(spans)).join(ranges, is_needed, "semi"))
+            kept = results.read(outdated).join(ranges, is_affected, "anti")
+            results.rewrite(outdated, append_rows(kept, fresh.join(ranges, is_affected, "semi")))
