@@ -29,8 +29,8 @@ STRETCHES = (8, 16, 32)
 MIN_FIXES = 3
 CORRIDOR_KM = 0.3
 
-# Headways are measured at every so many vertices. A longer pause than this is a break in service.
-CHECKPOINT_EVERY = 5
+# Checkpoints cut a route into this many parts. A longer pause at one is a break in service.
+ROUTE_PARTS = 6
 LONGEST_HEADWAY = timedelta(hours=3)
 
 # Near a route's ends many buses lack a fix on one side of a checkpoint, and each one missed would
@@ -49,9 +49,8 @@ def route_shapes(positions: DataFrame) -> DataFrame:
     Operators that run a service over the same ground share one line, under the busiest one's id.
     A service code that is used in several places gets a line in each.
     """
-    cells = _cells(_trip_fixes(positions))
     x, y, z = _point()
-    return _fit(_under_lead(cells, _lead_operators(cells))).select(
+    return _fit(_route_cells(_trip_fixes(positions))).select(
         *ROUTE,
         "point_no",
         F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"),
@@ -69,7 +68,7 @@ def service_headways(positions: DataFrame) -> DataFrame:
     deviation over their mean: 0 for an even service and about 1 for buses that come at random.
     ``expected_wait_min`` is the mean wait of a passenger who turns up without a timetable.
     """
-    checkpoint = [*ROUTE, "point_no"]
+    checkpoint = [*ROUTE, "checkpoint"]
     passings = _passings(positions).groupBy(*checkpoint, "passed_ts").count()
     gap = whole_seconds_between(F.col("passed_ts"), F.col("next.passed_ts")) / 60
     # Buses that pass in the same second add headways of zero: to the count, but not to the sums.
@@ -101,35 +100,31 @@ def service_headways(positions: DataFrame) -> DataFrame:
 
 
 def _passings(positions: DataFrame) -> DataFrame:
-    """When each bus passed each checkpoint of its route, to the second."""
-    paired = with_next(_trip_fixes(positions), ["plate", "trip"], _AXES)
-    seconds = whole_seconds_between(F.col("snapshot_ts"), F.col("next.snapshot_ts"))
-    fixes = staged(
-        paired.select(*ROUTE, *CELL, *_AXES, "progress", "snapshot_ts", "next", seconds.alias("s"))
+    """When each bus passed each checkpoint of its route, bridging fixes that are off the line."""
+    time = F.col("snapshot_ts")
+    fixes = staged(_trip_fixes(positions).select("plate", time, *ROUTE, "lat", "lon", "progress"))
+    cells = _route_cells(fixes)
+    mileage = _project(cells, _fit(cells), STRETCHES[-1]).select(
+        "own_operator", *ROUTE, *CELL, (F.col("progress") * ROUTE_PARTS).alias("parts")
     )
-    cells = _cells(fixes)
-    leads = _lead_operators(cells)
-    checkpoints = (
-        _segments(_fit(_under_lead(cells, leads)))
-        .where(F.col("point_no") % CHECKPOINT_EVERY == CHECKPOINT_EVERY // 2)
-        .select(*ROUTE, "point_no", "start", "heading")
+    placed = (
+        fixes.withColumns(grid_cell(CELLS_PER_DEGREE))
+        .withColumnRenamed("operator_id", "own_operator")
+        .join(staged(mileage), ["own_operator", "service_id", "direction", *CELL])
     )
-    # A leg passes a checkpoint if it starts behind it, ends ahead of it, and goes by closely.
-    here, there, mark, heading = map(_point, (None, "next", "start", "heading"))
-    behind, ahead = _minus(here, mark), _minus(there, mark)
-    by_way_of_mark = _norm(behind) + _norm(ahead)
-    elapsed = F.rint(F.col("s") * _norm(behind) / by_way_of_mark)
+    here, there = F.col("parts"), F.col("next.parts")
+    seconds = whole_seconds_between(time, F.col("next.snapshot_ts"))
+    elapsed = F.rint(seconds * (F.col("checkpoint") - here) / (there - here))
     return (
-        _under_lead(fixes.where(F.isnotnull("next")), leads)
-        .join(staged(checkpoints), ROUTE)
-        .where((_dot(behind, heading) < 0) & (_dot(ahead, heading) >= 0))
-        .where(by_way_of_mark <= 1.5 * _norm(_minus(there, here)) + CORRIDOR_KM)
-        .withColumn("passed_ts", F.col("snapshot_ts") + elapsed * timedelta(seconds=1))
+        with_next(placed, ["plate", *ROUTE], ["parts"], MAX_GAP)
+        .where(F.floor(there) > F.floor(here))
+        .withColumn("checkpoint", F.explode(F.sequence(F.floor(here) + 1, F.floor(there))))
+        .withColumn("passed_ts", time + elapsed * timedelta(seconds=1))
     )
 
 
 def _trip_fixes(positions: DataFrame) -> DataFrame:
-    """The credible fixes of buses on a trip, with their cell and ``progress`` from 0 to 1.
+    """The credible fixes of buses on a trip, with their ``progress`` from 0 to 1.
 
     An impossible jump ends a trip and a trip needs two fixes, which leaves out stray points.
     """
@@ -147,7 +142,7 @@ def _trip_fixes(positions: DataFrame) -> DataFrame:
     poll = CADENCE.total_seconds()
     return (
         tracks(positions.where(has_valid_coordinates() & is_in_service()), *ROUTE, "lat", "lon")
-        .withColumns(earth_centred() | grid_cell(CELLS_PER_DEGREE))
+        .withColumns(earth_centred())
         .withColumn("before", F.lag(F.struct(time, *ROUTE, *_AXES)).over(in_order))
         .transform(with_start, goes_on, time, in_order, "trip")
         .withColumn("elapsed", whole_seconds_between(F.col("trip"), time))
@@ -157,9 +152,17 @@ def _trip_fixes(positions: DataFrame) -> DataFrame:
     )
 
 
-def _cells(fixes: DataFrame) -> DataFrame:
-    means = (F.avg(name).alias(name) for name in (*_AXES, "progress"))
-    return staged(fixes.groupBy(*ROUTE, *CELL).agg(F.count("*").alias("fixes"), *means))
+def _route_cells(fixes: DataFrame) -> DataFrame:
+    """The mean place and progress of each cell of a route, filed under the lead operator."""
+    means = (F.avg(name).alias(name) for name in ("lat", "lon", "progress"))
+    cells = staged(
+        fixes.withColumns(grid_cell(CELLS_PER_DEGREE))
+        .groupBy(*ROUTE, *CELL)
+        .agg(F.count("*").alias("fixes"), *means)
+        .withColumns(earth_centred())
+    )
+    led = cells.join(_lead_operators(cells), ["service_id", "operator_id"])
+    return led.withColumnsRenamed({"operator_id": "own_operator", "lead": "operator_id"})
 
 
 def _lead_operators(cells: DataFrame) -> DataFrame:
@@ -180,11 +183,6 @@ def _lead_operators(cells: DataFrame) -> DataFrame:
     )
 
 
-def _under_lead(rows: DataFrame, leads: DataFrame) -> DataFrame:
-    led = rows.join(leads, ["service_id", "operator_id"])
-    return led.withColumnsRenamed({"operator_id": "own_operator", "lead": "operator_id"})
-
-
 def _fit(cells: DataFrame) -> DataFrame:
     # The first line follows medians, which detours cannot pull aside. Later ones see only the
     # cells near the line before, so they can use the more precise means.
