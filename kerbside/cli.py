@@ -16,6 +16,7 @@ from kerbside.plans.home import Home
 from kerbside.queries.index import all_queries
 from kerbside.session import get_session
 from kerbside.sources.feed import LAYOUTS
+from kerbside.sources.legacy import scan_legacy_metrics, scan_legacy_positions
 from kerbside.sources.table import Table
 from kerbside.streaming.feed import stream_capture_run
 
@@ -36,6 +37,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int},
     "--positions": {"help": "Parquet positions to start the store from"},
     "--history": {"help": "Parquet metrics to start the history from"},
+    "--legacy": {"action": "store_true", "help": "they are single files with Spanish columns"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "task": {"choices": ("expire", "compact", "consolidate", "rebuild", "repair")},
     "table": {"help": "location of a store or of an output table"},
@@ -75,7 +77,7 @@ def _parser() -> ArgumentParser:
     add("names", _names, "--home", *_CATALOG, "--keep-known")
     add("dashboard", _dashboard, "--home", *_VIEW)
     add("cold-start", _cold_start, "--home", *_FEED, *_CATALOG, *_VIEW)
-    add("import", _import, "--home", "--positions", "--history")
+    add("import", _import, "--home", "--positions", "--history", "--legacy")
     add("maintain", _maintain, "task", "--home", "--retention-hours")
     add("read", _read, "table", "--output")
     add("unused", _unused, "table")
@@ -151,10 +153,15 @@ def _cold_start(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Start the stores from existing Parquet data."""
+
+    def read(path: str, scan_legacy: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        return scan_legacy(spark, path) if options.legacy else spark.read.parquet(path)
+
+    home = options.home
     if options.positions:
-        maintenance.import_positions(spark, options.positions, options.home.positions)
+        maintenance.import_positions(read(options.positions, scan_legacy_positions), home.positions)
     if options.history:
-        maintenance.import_history(spark, options.history, options.home.history)
+        maintenance.import_history(read(options.history, scan_legacy_metrics), home.history)
 
 
 def _maintain(spark: SparkSession, options: Namespace) -> DataFrame:

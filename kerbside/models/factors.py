@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.skew import Lookup
 from kerbside.sources.scratch import staged
 
 
@@ -26,7 +27,7 @@ class FactorModel:
     """Predicts a quantity that is not negative. Combinations it has not seen have factor 1."""
 
     mean: float
-    tables: dict[Factor, DataFrame]
+    tables: list[Lookup]
 
     @classmethod
     def fit(cls, examples: DataFrame, target: str, factors: Sequence[Factor]) -> "FactorModel":
@@ -41,20 +42,20 @@ class FactorModel:
             )
         )
         rows, observed = F.sum("rows"), F.sum("observed")
-        model = cls(totals.agg(F.try_divide(observed, rows)).first()[0] or 0.0, {})
+        model = cls(totals.agg(F.try_divide(observed, rows)).first()[0] or 0.0, [])
         ratio = F.try_divide(observed, F.sum(F.col("rows") * F.col("expected")))
         for factor in factors:
             shrunk = (rows * ratio + factor.prior_rows) / (rows + factor.prior_rows)
             table = model.predict(totals, "expected").groupBy(*factor.features)
-            model.tables[factor] = staged(table.agg(shrunk.alias("factor")))
+            model.tables.append(Lookup(table.agg(shrunk.alias("factor")), factor.features))
         return model
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as the column ``name``."""
         rows = rows.withColumn(name, F.lit(self.mean))
-        for factor, table in self.tables.items():
+        for table in self.tables:
             rows = (
-                rows.join(table, list(factor.features), "left")
+                table.join(rows, "left")
                 .withColumn(name, F.col(name) * F.coalesce("factor", F.lit(1.0)))
                 .drop("factor")
             )

@@ -12,6 +12,7 @@ from kerbside.functions.geo import CELL, grid_cell, has_valid_coordinates
 from kerbside.operators.panels import filter_level
 from kerbside.operators.positions import is_moving
 from kerbside.operators.proximity import ROUTE_CELLS_PER_DEGREE
+from kerbside.operators.skew import Lookup, with_group_totals
 from kerbside.schemas import SERVICE_LEVEL
 from kerbside.sources.scratch import checkpointed, staged
 
@@ -77,14 +78,14 @@ def infer_missing_service(positions: DataFrame, split: datetime) -> DataFrame:
         .agg(F.count("*").alias("score"))
     )
     evidence = (
-        traffic.join(traffic.groupBy(*place).agg(F.sum("score").alias("all_traffic")), place)
+        with_group_totals(traffic, place, F.sum("score").alias("all_traffic"))
         .withColumn("score", F.log(F.col("score") / F.col("all_traffic") / SHARE_FLOOR))
         .where(F.col("score") > 0)
         # Decimals add up exactly, so the winner does not depend on the order of the rows.
         .select(*place, "service_id", F.col("score").cast("decimal(8, 6)"))
     )
     later = rows.where(~before)
-    scores = later.select(*day, *CELL).join(evidence, place)
+    scores = Lookup(evidence, place).join(later.select(*day, *CELL))
     only_service = F.when(F.min("service_id") == F.max("service_id"), F.min("service_id"))
     return (
         later.groupBy(*day)

@@ -79,7 +79,10 @@ def sliding_activity(positions: DataFrame) -> DataFrame:
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
         .where(F.bit_get("seen", bit) == 1)
         .groupBy((block * _MASK_BITS + bit).alias("window_end"), "operator_id")
-        .agg(F.count("*").alias("unique_buses"), F.sum(F.bit_get("moved", bit)).alias("active_buses"))
+        .agg(
+            F.count("*").alias("unique_buses"),
+            F.sum(F.bit_get("moved", bit)).alias("active_buses"),
+        )
         .withColumn("window_end", step_start(F.col("window_end"), CADENCE))
     )
 

@@ -6,7 +6,7 @@ that of the newest; the speeds of all four decide whether the bus is moving.
 
 from enum import IntEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside import schemas
@@ -27,9 +27,13 @@ TRANSMISSION_FIELDS = 12
 MAX_AGE_MIN = 10
 MOVING_KMH = 5
 
-# How many neighbouring records stay together when a capture is shared among tasks.
+# A capture with more records than this is shared among tasks, in slices of the second size.
+OUTSIZED_CAPTURE = 20_000
 _RECORDS_PER_SLICE = 512
 
+# With this many tasks per core, no single row is large enough to hold up the job.
+_MANY_WAVES = 4
+
 
 class Field(IntEnum):
     """Where each value stands within a transmission. The other fields are not used."""
@@ -45,12 +49,23 @@ class Field(IntEnum):
 
 
 def decode_positions(
-    captures: DataFrame, max_age_min: float = MAX_AGE_MIN, moving_kmh: float = MOVING_KMH
+    captures: DataFrame,
+    max_age_min: float = MAX_AGE_MIN,
+    moving_kmh: float = MOVING_KMH,
+    skipped: Observation | None = None,
 ) -> DataFrame:
-    """One position per record that is well-formed and fresh. Repeated records stay repeated."""
+    """One position per record that is well-formed and fresh. Repeated records stay repeated.
+
+    ``skipped`` receives the numbers of ``stale`` and ``malformed`` records from the same pass.
+    """
+    parsed = parse_records(captures)
+    if skipped is not None:
+        is_stale = rejection_reason(max_age_min) == "stale"
+        parsed = parsed.observe(
+            skipped, F.count_if(is_stale).alias("stale"), F.count_if(~is_stale).alias("malformed")
+        )
     return (
-        parse_records(captures)
-        .transform(drop_malformed)
+        parsed.transform(drop_malformed)
         .transform(drop_stale, max_age_min)
         .transform(speed_stats)
         .transform(classify_motion, moving_kmh)
@@ -68,19 +83,27 @@ def parse_records(captures: DataFrame) -> DataFrame:
 def explode_records(captures: DataFrame) -> DataFrame:
     """One row per element of a capture, with its index, its text and its ``fields``.
 
-    Decoding needs no shuffle. Only when the captures fill fewer tasks than there are cores, as
-    a single poll or one outsized capture does, are the records shared out first.
+    A large feed is decoded without any shuffle. In a smaller one, outsized captures are shared
+    out among the tasks first, and so are all captures if there would otherwise be idle cores.
     """
-    records = captures.withColumn(
-        "snapshot_ts", parse_snapshot_time(F.col("fecha_consulta"))
-    ).select("capture_id", "snapshot_ts", F.posexplode("posiciones").alias("record_pos", "record"))
     cores = captures.sparkSession.sparkContext.defaultParallelism
-    if not captures.isStreaming and captures.rdd.getNumPartitions() < cores:
+    waves = 1 if captures.isStreaming else captures.rdd.getNumPartitions() / cores
+    if waves >= _MANY_WAVES:
+        records = _records(captures)
+    else:
+        shared = (F.array_size("posiciones") > OUTSIZED_CAPTURE) | (waves < 1)
         part = F.floor(F.col("record_pos") / _RECORDS_PER_SLICE)
-        records = records.repartition(cores, "capture_id", part)
+        spread = _records(captures.where(shared)).repartition(cores, "capture_id", part)
+        records = _records(captures.where(~shared)).unionByName(spread)
     return records.withColumn("fields", F.split("record", ";"))
 
 
+def _records(captures: DataFrame) -> DataFrame:
+    timed = captures.withColumn("snapshot_ts", parse_snapshot_time(F.col("fecha_consulta")))
+    elements = F.posexplode("posiciones").alias("record_pos", "record")
+    return timed.select("capture_id", "snapshot_ts", elements)
+
+
 def extract_speeds(records: DataFrame) -> DataFrame:
     """Add ``speeds``: one per transmission, newest first, null where missing or unreadable."""
     speeds = [

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.skew import with_group_totals
 from kerbside.sources.scratch import checkpointed, staged
 
 # The edges that one task settles in memory during PageRank: about 16 MB.
@@ -115,8 +116,7 @@ def page_rank(
     pass. ``nodes`` lists every node with an array of ``regions``, which passes take in turn to
     keep neighbours in one block. Good regions save passes; the result does not depend on them.
     """
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    shares = edges.join(leaving, "source").select(
+    shares = with_group_totals(edges, ["source"], F.sum("weight").alias("leaving")).select(
         "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
     )
     # A loop that carries nothing puts every node in a block, even one that no edge leads to.

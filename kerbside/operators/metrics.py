@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.rounding import rounded_percent
 from kerbside.operators.keyed import highest_per_key
 from kerbside.operators.positions import distinct_records, is_moving
+from kerbside.operators.skew import Lookup
 from kerbside.schemas import METRIC_KEY, METRICS, OPERATOR_LEVEL, SERVICE_LEVEL
-from kerbside.sources.scratch import staged
 
 # Counting per capture keeps two captures of one snapshot from being summed.
 _PER_OPERATOR = ["capture_id", "snapshot_ts", "operator_id"]
@@ -66,12 +66,12 @@ def missing_metrics(stored_positions: DataFrame, history: DataFrame) -> DataFram
     group = ["snapshot_ts", "operator_id"]
     oldest = stored_positions.agg(F.min("snapshot_ts")).scalar()
     recorded = history.where(F.col("snapshot_ts") >= oldest).select(*group).distinct()
-    gaps = staged(
+    gaps = (
         stored_positions.groupBy(*group)
         .agg(F.max("capture_id").alias("capture_id"))
         .join(recorded, group, "left_anti")
     )
-    return recount_metrics(stored_positions.join(gaps, [*group, "capture_id"], "left_semi"))
+    return recount_metrics(Lookup(gaps, gaps.columns).join(stored_positions, "semi"))
 
 
 def _bus_counts() -> list[Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import strip_space
 from kerbside.operators.ranking import number_rows_within
+from kerbside.operators.skew import with_group_totals
 from kerbside.schemas import RECORD_KEY
 
 
@@ -97,8 +98,7 @@ def operator_name_votes(matches: DataFrame) -> DataFrame:
     """The full tally behind ``vote_operator_name``, to review close or contested results."""
     order = [F.desc("votes"), "first_vote"]
     ranked = number_rows_within(_tally(matches), ["operator_id"], order, "rank_no")
-    turnout = ranked.groupBy("operator_id").agg(F.sum("votes").alias("turnout"))
-    return ranked.join(turnout, "operator_id").select(
+    return with_group_totals(ranked, ["operator_id"], F.sum("votes").alias("turnout")).select(
         "operator_id",
         "operator_name",
         "votes",

@@ -10,6 +10,7 @@ from kerbside.functions.geo import grid_cell, has_valid_coordinates
 from kerbside.operators.graphs import page_rank, shortest_paths, with_component
 from kerbside.operators.positions import is_moving
 from kerbside.operators.sequences import MAX_GAP, with_next
+from kerbside.operators.skew import Lookup, with_group_totals
 from kerbside.operators.tracks import tracks
 from kerbside.schemas import STOPPED
 from kerbside.sources.scratch import staged
@@ -48,7 +49,8 @@ def parking_areas(positions: DataFrame, min_buses: int = 3) -> DataFrame:
         dense.toDF("target"), "target"
     )
     return (
-        stays.join(with_component(dense, touching), "node")
+        Lookup(with_component(dense, touching), ["node"])
+        .join(stays)
         .groupBy("component")
         .agg(
             *_cell_of(F.min("node")),
@@ -69,19 +71,20 @@ def interlining_groups(positions: DataFrame) -> DataFrame:
         .select("plate", F.struct("operator_id", "service_id").alias("node"))
     )
     # Linking a bus's lines to its first one connects them all without forming their pairs.
-    with_first = duties.join(duties.groupBy("plate").agg(F.min("node").alias("first")), "plate")
+    with_first = with_group_totals(duties, ["plate"], F.min("node").alias("first"))
     links = with_first.select(F.col("first").alias("source"), F.col("node").alias("target"))
     lines = with_first.groupBy("node").agg(
         F.count_if(F.col("node") == F.col("first")).alias("buses")
     )
+    pool = {
+        "group_operator_id": F.min("node")["operator_id"],
+        "group_service_id": F.min("node")["service_id"],
+        "group_lines": F.count("*"),
+        "group_vehicles": F.sum("buses"),
+    }
     members = staged(with_component(lines, links))
-    groups = members.groupBy("component").agg(
-        F.min("node")["operator_id"].alias("group_operator_id"),
-        F.min("node")["service_id"].alias("group_service_id"),
-        F.count("*").alias("group_lines"),
-        F.sum("buses").alias("group_vehicles"),
-    )
-    return members.select("node.*", "component").join(groups, "component").drop("component")
+    totals = (total.alias(name) for name, total in pool.items())
+    return with_group_totals(members, ["component"], *totals).select("node.*", *pool)
 
 
 def travel_time_reach(

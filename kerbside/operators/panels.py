@@ -26,7 +26,9 @@ _COUNTS = ["total_buses", "moving_buses", "idle_buses"]
 _MEASUREMENT = [*_COUNTS, "moving_pct", "snapshot_ts"]
 
 
-def filter_lookback(metrics: DataFrame, as_of: datetime, hours: float = LOOKBACK_HOURS) -> DataFrame:
+def filter_lookback(
+    metrics: DataFrame, as_of: datetime, hours: float = LOOKBACK_HOURS
+) -> DataFrame:
     """The rows from ``hours`` before ``as_of`` on. Rows newer than ``as_of`` stay."""
     return metrics.where(F.col("snapshot_ts") >= wall_time(as_of - timedelta(hours=hours)))
 
@@ -184,16 +186,14 @@ def saved_view_kpis(views: DataFrame, history: DataFrame) -> DataFrame:
         F.col("snapshot_ts") >= views.agg(F.min(start)).scalar()
     )
     points = seen.select("operator_id", "snapshot_ts", F.lit(1).alias("series_points"))
-    amounts = (
-        latest_by_operator(seen)
-        .withColumn("operators", F.lit(1))
-        .unionByName(points, allowMissingColumns=True)
-        .groupingSets([["snapshot_ts"], ["snapshot_ts", "operator_id"]], "snapshot_ts", "operator_id")
-        .agg(*(F.sum(name).alias(name) for name in figures))
-    )
+    newest = latest_by_operator(seen).withColumn("operators", F.lit(1))
+    amounts = newest.unionByName(points, allowMissingColumns=True)
+    fleet = amounts.groupBy("snapshot_ts").agg(*(F.sum(name).alias(name) for name in figures))
     onward = Window.partitionBy("operator_id").orderBy(F.desc("snapshot_ts"))
     return (
-        amounts.unionByName(readings, allowMissingColumns=True)
+        amounts.join(readings, "operator_id", "semi")
+        .unionByName(fleet, allowMissingColumns=True)
+        .unionByName(readings, allowMissingColumns=True)
         .withColumns({name: F.sum(name).over(onward) for name in figures})
         .where(F.col("view_id").isNotNull() & (F.col("series_points") > 0))
         .groupBy("view_id")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.skew import Lookup
 from kerbside.schemas import MOVING, RECORD_KEY
-from kerbside.sources.scratch import checkpointed, staged
+from kerbside.sources.scratch import checkpointed
 
 # No bus goes faster; a higher reading or implied speed is a fault.
 TOP_SPEED_KMH = 120
@@ -51,7 +52,7 @@ def distinct_records(positions: DataFrame, *columns: str | Column) -> DataFrame:
     return clean.unionByName(doubled.dropDuplicates(RECORD_KEY))
 
 
-def superseded_captures(positions: DataFrame) -> DataFrame:
+def superseded_captures(positions: DataFrame) -> Lookup:
     """The captures of an operator's snapshot that a later capture of it has replaced."""
     group = ["snapshot_ts", "operator_id"]
     captures = positions.select("capture_id", *group).distinct()
@@ -61,14 +62,12 @@ def superseded_captures(positions: DataFrame) -> DataFrame:
         .where(F.col("captures") > 1)
     )
     earlier = captures.join(recaptured, group).where(F.col("capture_id") < F.col("last"))
-    # Staged, so that Spark knows their true size and can spare the positions a shuffle.
-    return staged(earlier.select(*captures.columns))
+    return Lookup(earlier.select(*captures.columns), captures.columns)
 
 
 def without_repeats(positions: DataFrame) -> DataFrame:
     """Positions without superseded captures and without copies."""
-    superseded = superseded_captures(positions)
-    current = positions.join(superseded, superseded.columns, "anti")
+    current = superseded_captures(positions).join(positions, "anti")
     return distinct_records(current, *positions.drop(*RECORD_KEY).columns)
 
 
@@ -77,11 +76,10 @@ def plate_conflicts(positions: DataFrame) -> DataFrame:
     sighting = ["snapshot_ts", "plate"]
     named = positions.where(F.col("plate") != "").select(*sighting, *RECORD_KEY, "operator_id")
     # A plain count rules out nearly all rows before the costlier steps.
-    suspects = staged(named.groupBy(*sighting).count().where(F.col("count") > 1))
-    superseded = superseded_captures(positions)
+    repeated = Lookup(named.groupBy(*sighting).count().where(F.col("count") > 1), sighting)
     return (
-        named.join(suspects, sighting, "semi")
-        .join(superseded, superseded.columns, "anti")
+        superseded_captures(positions)
+        .join(repeated.join(named, "semi"), "anti")
         .distinct()
         .groupBy(*sighting)
         .agg(

@@ -17,6 +17,7 @@ from kerbside.functions.geo import (
 from kerbside.operators.keyed import highest_per_key
 from kerbside.operators.positions import is_in_service, is_moving
 from kerbside.operators.ranking import number_rows_within
+from kerbside.operators.skew import Lookup, with_group_totals
 from kerbside.schemas import RECORD_KEY, STOPPED
 from kerbside.sources.scratch import staged
 
@@ -92,9 +93,8 @@ def service_overlap(positions: DataFrame, min_jaccard: float = 0.25) -> DataFram
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
     visits = _route_cells(positions).select("service_id", *CELL).distinct()
-    ordered = number_rows_within(
-        visits.join(visits.groupBy(*CELL).count(), CELL), ["service_id"], ["count", *CELL], "place"
-    )
+    visits = with_group_totals(staged(visits), CELL, F.count("*").alias("services"))
+    ordered = number_rows_within(visits, ["service_id"], ["services", *CELL], "place")
 
     def side(name: str) -> DataFrame:
         return ordered.select(
@@ -150,7 +150,7 @@ def off_route_positions(positions: DataFrame, min_buses: int = 3) -> DataFrame:
         .agg(F.count_distinct("plate").alias("buses"))
         .where(F.col("buses") >= min_buses)
     )
-    solitary = staged(
+    solitary = (
         visits.groupBy(*place)
         .agg(F.min("plate").alias("lowest"), F.max("plate").alias("highest"))
         .select("*", cells_around())
@@ -161,7 +161,8 @@ def off_route_positions(positions: DataFrame, min_buses: int = 3) -> DataFrame:
         .withColumnsRenamed({"near_y": "cell_y", "near_x": "cell_x"})
     )
     return (
-        rows.join(solitary, place, "semi")
+        Lookup(solitary, place)
+        .join(rows, "semi")
         .select(*RECORD_KEY, "snapshot_ts", "plate", "service_id", "lat", "lon")
         .dropDuplicates(RECORD_KEY)
     )

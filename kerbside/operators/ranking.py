@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.operators.skew import with_group_totals
 from kerbside.sources.scratch import checkpointed
 
 # monotonically_increasing_id() puts the partition above this many bits of row number.
@@ -32,11 +33,9 @@ def number_rows_within(
 ) -> DataFrame:
     """``number_rows`` from 1 in every non-null ``group``, however large. Adds ``group_rows``."""
     numbered = number_rows(rows, [*group, *order], name)
-    groups = numbered.groupBy(*group).agg(
-        F.min(name).alias("group_start"), F.count("*").alias("group_rows")
-    )
+    totals = F.min(name).alias("group_start"), F.count("*").alias("group_rows")
     return (
-        numbered.join(groups, list(group))
+        with_group_totals(numbered, group, *totals)
         .withColumn(name, F.col(name) - F.col("group_start") + 1)
         .drop("group_start")
     )

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import evaluate_once
-from kerbside.operators.keyed import highest_per_key, hot_key_filter
+from kerbside.operators.keyed import highest_per_key
+from kerbside.operators.skew import hot_key_filter
 
 # Rows further apart than this are not one stretch of observation: several polls are missing.
 MAX_GAP = timedelta(minutes=30)

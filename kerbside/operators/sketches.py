@@ -30,9 +30,10 @@ def vehicle_sketches(positions: DataFrame) -> DataFrame:
 def distinct_vehicles(sketches: DataFrame) -> DataFrame:
     """Estimated distinct buses per service and day, per service, per day and overall."""
     scope = F.get(F.lit(["service_day", "service", "day", "all"]), F.grouping_id().cast("int"))
+    vehicles = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.cube("service_id", "snapshot_date")
-        .agg(scope.alias("scope"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vehicles"))
+        .agg(scope.alias("scope"), vehicles.alias("vehicles"))
         .select("scope", "service_id", "snapshot_date", "vehicles")
     )
 

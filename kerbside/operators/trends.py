@@ -20,6 +20,7 @@ from kerbside.functions.rounding import percent
 from kerbside.operators.panels import LOOKBACK_HOURS, filter_level
 from kerbside.operators.ranking import with_median
 from kerbside.operators.sequences import collapse_runs_by_day, with_next_by_day
+from kerbside.operators.skew import Lookup
 from kerbside.schemas import OPERATOR_LEVEL, SERVICE_LEVEL
 
 # A poll may normally be up to five minutes late.
@@ -182,6 +183,5 @@ def activity_anomalies(history: DataFrame, min_score: float = ANOMALY_SCORE) ->
         .withColumn("score", (moving - usual) / F.col("spread"))
         .where(F.abs("score") >= min_score)
     )
-    return rows.join(unusual_values, [*peers, "moving_buses"]).select(
-        "operator_id", "snapshot_ts", "moving_buses", "usual", "spread", "score"
-    )
+    anomalies = Lookup(unusual_values, [*peers, "moving_buses"]).join(rows)
+    return anomalies.select("operator_id", "snapshot_ts", moving, usual, "spread", "score")

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from kerbside.operators.activity import RETENTION_HOURS, operator_report, store_coverage
 from kerbside.operators.decode import decode_positions
@@ -27,9 +27,10 @@ log = logging.getLogger(__name__)
 
 
 class CaptureRun(NamedTuple):
-    """What a capture run found: accepted records, a row per operator and one on the stores."""
+    """What a capture run found: counts of records, a row per operator and one on the stores."""
 
     accepted: int
+    skipped: dict[str, int]
     report: DataFrame
     coverage: DataFrame
 
@@ -44,10 +45,13 @@ def run_capture(
 ) -> CaptureRun:
     """Apply the landed feed to both stores, and report on them as written."""
     store, history = position_store(spark, positions_path), history_store(spark, history_path)
-    positions = decode_positions(scan_snapshots(spark, feed_path, layout))
+    skipped = Observation()
+    positions = decode_positions(scan_snapshots(spark, feed_path, layout), skipped=skipped)
     accepted = update_stores(positions, store, history, retention_hours)
     stored = store.read(), history.read()
-    return CaptureRun(accepted, operator_report(*stored), store_coverage(*stored, retention_hours))
+    log.info("skipped records: %s", skipped.get)
+    coverage = store_coverage(*stored, retention_hours)
+    return CaptureRun(accepted, skipped.get, operator_report(*stored), coverage)
 
 
 def update_stores(
@@ -67,9 +71,10 @@ def update_stores(
                 lambda: write_metrics(fleet_metrics(decoded), history),
             )
     log.info(
-        "accepted %d records; the stores hold %d positions and %d history rows",
+        "accepted %d records; the stores hold %d positions over %s and %d history rows",
         accepted,
         store.row_count,
+        store.span.last - store.span.first if store.span else "no time",
         history.row_count,
     )
     return accepted

@@ -17,18 +17,18 @@ from kerbside.sources.stores import (
     position_store,
     scan_positions,
 )
-from kerbside.sources.table import Table, by_day, read_rows
+from kerbside.sources.table import Table, by_day
 
 
-def import_positions(spark: SparkSession, source_path: str, positions_path: str) -> Table:
-    """Start a position store as an exact copy of existing Parquet positions."""
-    return _import(scan_positions(spark, source_path), position_store(spark, positions_path))
+def import_positions(positions: DataFrame, positions_path: str) -> Table:
+    """Start a position store as an exact copy of ``positions``."""
+    return _import(positions, position_store(positions.sparkSession, positions_path))
 
 
-def import_history(spark: SparkSession, source_path: str, history_path: str) -> Table:
-    """Start a metrics history as an exact copy of existing Parquet metrics."""
-    rows = read_rows(spark, source_path, schemas.STORED_METRICS)
-    return _import(by_day(rows), history_store(spark, history_path))
+def import_history(metrics: DataFrame, history_path: str) -> Table:
+    """Start a history as an exact copy of ``metrics``. Any capture may replace these rows."""
+    rows = by_day(metrics.withColumn("capture_id", F.lit(None)))
+    return _import(rows, history_store(metrics.sparkSession, history_path))
 
 
 def _import(rows: DataFrame, store: Table) -> Table:

@@ -4,7 +4,7 @@
 def _number(text: str) -> str:
     decimal = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{decimal}') AND isfinite({value}), {value}, NULL)"
 
 
 def _id(text: str) -> str:

@@ -142,7 +142,8 @@ WITH RECURSIVE links AS MATERIALIZED (
     HAVING count(*) >= 2
 ), origins AS (
     SELECT operator_id, cell_y, cell_x
-    FROM (SELECT operator_id, {_cell(100)} FROM ({tracks(VALID_COORDINATES)}) WHERE state = 'moving')
+    FROM (SELECT operator_id, state, {_cell(100)} FROM ({tracks(VALID_COORDINATES)}))
+    WHERE state = 'moving'
     GROUP BY operator_id, cell_y, cell_x
     QUALIFY row_number() OVER (PARTITION BY operator_id ORDER BY count(*) DESC, cell_y, cell_x) = 1
 ), walks AS (

@@ -103,11 +103,11 @@ def copy_of_stores(spark: SparkSession, data_dir: str) -> list[str]:
 
 def copy_of_positions(spark: SparkSession, data_dir: str) -> str:
     """The location of a scratch position store that starts as the dataset's."""
-    source = table_path(data_dir, "stored_positions")
-    return maintenance.import_positions(spark, source, scratch_folder(spark, "positions")).path
+    rows = scan_positions(spark, data_dir)
+    return maintenance.import_positions(rows, scratch_folder(spark, "positions")).path
 
 
 def copy_of_history(spark: SparkSession, data_dir: str) -> str:
     """The location of a scratch metrics history that starts as the dataset's."""
-    source = table_path(data_dir, "metrics_history")
-    return maintenance.import_history(spark, source, scratch_folder(spark, "history")).path
+    rows = scan_metrics(spark, data_dir)
+    return maintenance.import_history(rows, scratch_folder(spark, "history")).path

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
-# Results never depend on these settings; they only affect speed and housekeeping.
+# No result depends on these settings, so the library also runs in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint every step; let Spark drop the steps nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets Spark import Parquet files that pandas wrote.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,28 +1,33 @@
 """The official sheet of routes and the companies that run them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.sources.files import Location
 
 # A spreadsheet export: a header row, quotes doubled, and line breaks allowed inside quotes.
-CSV_OPTIONS = {
-    "header": "true",
-    "enforceSchema": "false",
-    "escape": '"',
-    "multiLine": "true",
-    "mode": "FAILFAST",
-}
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+
+# The headings of the official sheet, and what they are called here.
+SHEET_COLUMNS = {"SERVICIO_DECO": "service_id", "CLI_DSC": "operator_name"}
 
 
 def scan_service_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """Load the sheet from ``parquet`` or ``csv``, or give ``None`` if there is none at ``path``.
 
-    Codes are read as text, so leading zeros survive.
+    Codes are read as text, so leading zeros survive. A CSV export may keep the official headings
+    and have further columns. Without a ``row_no`` it must be one file, whose order then counts.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"the catalog is 'parquet' or 'csv', not {fmt!r}")
     if not Location(spark, path).exists():
         return None
-    options = CSV_OPTIONS if fmt == "csv" else {}
-    return spark.read.load(str(path), fmt, schemas.SERVICE_CATALOG, **options)
+    if fmt == "parquet":
+        return spark.read.schema(schemas.SERVICE_CATALOG).parquet(str(path))
+    sheet = spark.read.csv(str(path), **CSV_OPTIONS).withColumnsRenamed(SHEET_COLUMNS)
+    if "row_no" not in sheet.columns:
+        if len(sheet.inputFiles()) > 1:
+            raise ValueError("a catalog in several files needs a row_no column")
+        sheet = sheet.withColumn("row_no", F.monotonically_increasing_id() + 1)
+    return sheet.select(F.col("row_no").cast("long"), "service_id", "operator_name")

@@ -72,7 +72,7 @@ def expire(store: Table, hours: float = RETENTION_HOURS) -> None:
     if not store.segments:
         return
     retention = timedelta(hours=hours)
-    newest = max(segment.span.last for segment in store.segments)
+    newest = store.span.last
     overdue = [segment for segment in store.segments if newest - segment.span.first > retention]
     partly = [segment for segment in overdue if newest - segment.span.last <= retention]
     if partly:

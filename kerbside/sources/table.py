@@ -85,6 +85,12 @@ class Table:
         """The number of rows, as counted from the files after each write."""
         return sum(segment.rows for segment in self.segments)
 
+    @property
+    def span(self) -> Span | None:
+        """From the oldest row's time to the newest's; ``None`` without rows or a time column."""
+        spans = [segment.span for segment in self.segments if segment.span]
+        return Span(min(spans).first, max(span.last for span in spans)) if spans else None
+
     def overlapping(self, spans: Sequence[Span]) -> list[Segment]:
         """The segments that may hold a row within any of ``spans``."""
         return [segment for segment in self.segments if any(map(segment.span.overlaps, spans))]
@@ -116,7 +122,7 @@ class Table:
         return written
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier runs that the table no longer uses, for the storage owner to purge."""
+        """The folders that the table no longer uses, to be purged while no job is writing."""
         data = Location(self.spark, f"{self.path}/data")
         used = {segment.folder for segment in self.segments}
         writes = _writes(self.segments)

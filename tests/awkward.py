@@ -14,7 +14,7 @@ SKIPPED_HOUR = datetime(2026, 3, 8, 2, 30)
 REPEATED_HOUR = datetime(2025, 11, 2, 1, 30)
 
 OPERATORS = [-3, 2, 10, 99, 2**53]
-SERVICES = ["101", "101", "101", "101 ", " 101", "0101", "b2", "B2", "", " ", "～", "🚌"]
+SERVICES = ["101", "101", "101", "101 ", "\u00a0101", "0101", "b2", "B2", "", " ", "～", "🚌"]
 PLATES = ["A", "B", "C", "D", "E", "F", "G", "a", " A", ""]
 NUMBERS = ["0", "5", "5.1", "0.15", "-1", "+8", ".5", "6.", " 17 ", "2.5e1", "007", "1e308"]
 NOT_NUMBERS = ["", " ", "12,5", "5d", "nan", "-inf", "1e999", "0x1p3", "1_0", "٣", "1e", "."]
@@ -150,7 +150,7 @@ def _responses(random: Random) -> list[tuple]:
 
 
 def _catalog(random: Random) -> list[tuple]:
-    codes = [*SERVICES, "\t101　", "never run", None]
+    codes = [*SERVICES, "\t101\u3000", "never run", None]
     names = ["North", "NORTH", "South, Ltd.", "", None]
     return [(row * 3, random.choice(codes), random.choice(names)) for row in range(25)]
 

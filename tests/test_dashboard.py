@@ -51,7 +51,10 @@ def test_every_panel_is_published(refresh, panel):
         (2, "2 - Alpha", 2),
         (3, "99 - Unknown", 1),
     ]
-    assert panel("service_table", "service_id", "operator_name") == [("101", "Op 99"), ("201", "Beta")]
+    assert panel("service_table", "service_id", "operator_name") == [
+        ("101", "Op 99"),
+        ("201", "Beta"),
+    ]
     assert panel("top_services_by_fleet", "rank_no", "service_id") == [(1, "201"), (2, "101")]
     assert panel("top_services_by_activity", "rank_no", "moving_pct") == [(1, 90.0), (2, 50.0)]
     assert panel("hourly_heatmap", "operator_id", "h11", "h12") == [
@@ -59,7 +62,9 @@ def test_every_panel_is_published(refresh, panel):
         (4, 50.0, None),
         (99, None, 100.0),
     ]
-    assert panel("live_map_sample", "plate", "operator_name", "color") == [("edge", "Alpha", "#2ecc71")]
+    assert panel("live_map_sample", "plate", "operator_name", "color") == [
+        ("edge", "Alpha", "#2ecc71")
+    ]
 
 
 def test_a_selection_replaces_the_panels_but_spares_the_list_and_the_map(refresh, panel):

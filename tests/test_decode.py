@@ -87,7 +87,9 @@ def test_fleet_is_counted_at_both_levels(captures):
 
 def test_levels_counted_apart_equal_levels_counted_together(captures):
     decoded = decode_positions(captures)
-    apart = metrics.union_levels(metrics.operator_metrics(decoded), metrics.service_metrics(decoded))
+    apart = metrics.union_levels(
+        metrics.operator_metrics(decoded), metrics.service_metrics(decoded)
+    )
     assert rows_of(metrics.derive_rates(apart)) == rows_of(metrics.fleet_metrics(decoded))
 
 
@@ -143,7 +145,8 @@ def test_a_folder_of_json_files_keeps_each_files_identity(spark, tmp_path):
     (tmp_path / "notes.json").write_text(GOOD_BODY)
     (tmp_path / "14.partial").write_text(GOOD_BODY)
 
-    statuses = rows_of(classify_responses(scan_responses(spark, tmp_path, "json")), "capture_id", "status")
+    classified = classify_responses(scan_responses(spark, tmp_path, "json"))
+    statuses = rows_of(classified, "capture_id", "status")
     assert statuses == [(11, "ok"), (12, "bad_json"), (13, "bad_json")]
     decoded = decode_positions(scan_snapshots(spark, tmp_path, "json"))
     assert rows_of(decoded, "capture_id", "plate") == [(11, "BUS1")]

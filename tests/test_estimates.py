@@ -28,7 +28,8 @@ SPLIT = f"TIMESTAMP '{estimates.SPLIT}'"
 def data(request, samples, tmp_path_factory):
     """A dataset, a function that runs SQL on it, and whether it has patterns to be learned."""
     is_sample = request.param == "sample"
-    folder = samples / "sf0.01" if is_sample else awkward.write_dataset(tmp_path_factory.mktemp("d"))
+    scratch = tmp_path_factory.mktemp("awkward")
+    folder = samples / "sf0.01" if is_sample else awkward.write_dataset(scratch)
     connection = database(folder)
     return folder, lambda sql: connection.execute(sql).fetchall(), is_sample
 
@@ -77,7 +78,8 @@ def test_busy_services_stand_out_from_more_codes_than_the_sketch_holds(spark):
     """)
     found = rows_of(sketches.busy_services(rows))
     assert {row[2] for row in found} == {300_000}
-    assert dict(row[:2] for row in found) == pytest.approx({"": 99_900, "one percent": 3000}, abs=300)
+    counts = dict(row[:2] for row in found)
+    assert counts == pytest.approx({"": 99_900, "one percent": 3000}, abs=300)
 
 
 def test_the_fleet_forecast_beats_each_operators_mean(spark, data):
@@ -148,11 +150,12 @@ def test_inferred_services_beat_the_operators_busiest(spark, data):
 
 def test_clusters_explain_the_service_profiles(spark, data):
     folder, sql, learnable = data
-    shares = ", ".join(
-        f"coalesce(sum(moving_buses) FILTER ({band}) / nullif(sum(total_buses) FILTER ({band}), 0), 0)"
-        for band in (f"hour(snapshot_ts) // 3 = {index}" for index in range(8))
-    )
-    exact = sql(f"SELECT service_id, [{shares}] FROM metrics_history WHERE service_id <> '' GROUP BY 1")
+    share = "sum(moving_buses) FILTER (b = {0}) / nullif(sum(total_buses) FILTER (b = {0}), 0)"
+    exact = sql(f"""
+        SELECT service_id, [{", ".join(f"coalesce({share.format(band)}, 0)" for band in range(8))}]
+        FROM (SELECT *, hour(snapshot_ts) // 3 AS b FROM metrics_history WHERE service_id <> '')
+        GROUP BY service_id
+    """)
     found = rows_of(estimates.cluster_service_profiles(spark, folder))
     assert_same_rows([row[:2] for row in found], exact)
 
@@ -172,8 +175,8 @@ def test_forecasts_ignore_what_happened_after_the_split(spark):
 
     def forecast(actual):
         later = [metric(at(hours=h), operator, 50, actual) for operator in (2, 9) for h in (0, 10)]
-        result = predictions.forecast_moving_buses(frame(spark, past + later, schemas.METRICS), NOON)
-        return [row[-1] for row in rows_of(result)]
+        history = frame(spark, past + later, schemas.METRICS)
+        return [row[-1] for row in rows_of(predictions.forecast_moving_buses(history, NOON))]
 
     noon, night, new_at_noon, new_at_night = forecast(0)
     assert (noon, night) == pytest.approx((40, 10), abs=2.5)

@@ -59,7 +59,7 @@ def test_gps_times_put_the_day_first_and_need_no_padding(evaluate):
 
 
 def test_stripping_knows_unicode_space(evaluate):
-    texts = ["\t 101 ", "　a b \n", "  ", "​x"]
+    texts = ["\t 101\u00a0", "\u3000a b\u2028\n", "  ", "\u200bx"]
     assert evaluate(parsing.strip_space, texts) == [text.strip() for text in texts]
 
 

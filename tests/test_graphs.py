@@ -48,13 +48,16 @@ def test_an_area_follows_corners_across_the_equator(spark):
     ]
     # Two buses are too few to bridge the gap to the last cell.
     rows += [position(plate=bus, state="stopped", lat=0.0215, lon=-0.0205) for bus in "ABB"]
-    assert rows_of(parking_areas(positions(spark, rows))) == [(-20, 20, 41, 3, 1), (22, -22, 1, 3, 1)]
+    areas = parking_areas(positions(spark, rows))
+    assert rows_of(areas) == [(-20, 20, 41, 3, 1), (22, -22, 1, 3, 1)]
 
 
 def test_shortest_paths_take_any_number_of_hops(spark):
     random = Random(1)
     edges = [(node, node + 1, random.choice([0, 1])) for node in range(18)]
-    edges += [(random.randrange(30), random.randrange(30), random.randint(5, 15)) for _ in range(60)]
+    edges += [
+        (random.randrange(30), random.randrange(30), random.randint(5, 15)) for _ in range(60)
+    ]
     totals = np.where(np.eye(30), 0, np.inf)
     for source, target, cost in edges:
         totals[source, target] = min(totals[source, target], cost)

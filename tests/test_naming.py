@@ -22,7 +22,7 @@ CATALOG = [
     (8, "0301", 'Says "hi",\nLtd.'),
 ]
 
-ODD_NAMES = {-4: "Ñandú 🚍", 2: 'a"b\\c', 10: "", 11: None, 12: " x,}\n{", 2**63 - 1: " "}
+ODD_NAMES = {-4: "Ñandú 🚍", 2: 'a"b\\c', 10: "", 11: None, 12: " x,}\n{", 2**63 - 1: "\u2028"}
 
 
 @pytest.fixture
@@ -50,8 +50,8 @@ def published(path) -> dict:
 
 
 def test_each_spelling_of_a_service_votes_once_and_ties_go_to_the_first(spark, inputs):
-    names = name_operators(spark, *inputs)
-    assert rows_of(names) == [(2, "Beta", 5), (4, "Zeta", 2), (5, "Alpha", 3), (99, "Operator 99", 1)]
+    names = rows_of(name_operators(spark, *inputs))
+    assert names == [(2, "Beta", 5), (4, "Zeta", 2), (5, "Alpha", 3), (99, "Operator 99", 1)]
     assert published(inputs[1]) == {"2": "Beta", "4": "Zeta", "5": "Alpha", "99": "Operator 99"}
 
 
@@ -99,7 +99,8 @@ def test_a_mapping_written_by_many_tasks_is_one_object(spark, tmp_path):
 @pytest.mark.parametrize("indent", [None, 0, 2])
 def test_files_from_other_writers_load(spark, tmp_path, indent):
     (tmp_path / "names.json").write_text(json.dumps(ODD_NAMES, indent=indent))
-    assert rows_of(scan_operator_names(spark, tmp_path / "names.json")) == in_order(ODD_NAMES.items())
+    names = scan_operator_names(spark, tmp_path / "names.json")
+    assert rows_of(names) == in_order(ODD_NAMES.items())
 
 
 def test_a_missing_file_has_no_rows_and_a_broken_one_fails(spark, tmp_path):
@@ -119,3 +120,9 @@ def test_a_spreadsheet_export_keeps_codes_and_names_verbatim(spark, tmp_path):
     with open(tmp_path / "routes.csv", "w", newline="") as sheet:
         csv.writer(sheet).writerows([schemas.SERVICE_CATALOG.names, *CATALOG])
     assert rows_of(scan_service_catalog(spark, tmp_path / "routes.csv", "csv")) == CATALOG
+
+
+def test_the_official_sheet_needs_no_row_numbers(spark, tmp_path):
+    (tmp_path / "routes.csv").write_text("CLI_DSC,NOTE,SERVICIO_DECO\nOld,x,007\nNew,,007\n,,8\n")
+    sheet = scan_service_catalog(spark, tmp_path / "routes.csv", "csv")
+    assert rows_of(sheet) == [(1, "007", "Old"), (2, "007", "New"), (3, "8", None)]

@@ -13,6 +13,14 @@ KM_PER_DEGREE = 111.195
 RADIUS_KM = 3
 TRIP_MINUTES = 55
 
+ROUTES = {
+    (2, "even", "I"),
+    (2, "even", "R"),
+    (7, "even", "I"),
+    (2, "bunched", "I"),
+    (3, "shared", "I"),
+}
+
 
 def horseshoe(progress):
     """Kilometres east and north on a route that bends back, so that no axis gives its order."""
@@ -58,9 +66,6 @@ def network(spark):
     return positions(spark, rows + rows[:50] + odd)
 
 
-ROUTES = {(2, "even", "I"), (2, "even", "R"), (7, "even", "I"), (2, "bunched", "I"), (3, "shared", "I")}
-
-
 def test_lines_follow_the_true_path_from_end_to_end(network):
     lines = defaultdict(list)
     for point in route_shapes(network).orderBy("point_no").collect():

@@ -6,13 +6,14 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.operators import keyed, proximity, ranking, tracks
+from kerbside import schemas
+from kerbside.operators import decode, proximity, ranking, skew, tracks
 from kerbside.operators import positions as stored
 from kerbside.queries import dashboard, feed, vehicles
 from kerbside.sources import scratch
 from kerbside.sources.dataset import load
 from tests import awkward
-from tests.support import NOON, position, positions, rows_of
+from tests.support import NOON, capture, frame, position, positions, record, rows_of
 
 
 def final_plan(result) -> str:
@@ -70,15 +71,41 @@ def test_a_flooding_plate_is_noticed(spark):
     rows = spark.range(600_000).select(
         F.when(F.col("id") % 3 == 0, "DEFAULT").otherwise(F.col("id").cast("string")).alias("plate")
     )
-    is_hot = keyed.hot_key_filter(rows, ["plate"])
+    is_hot = skew.hot_key_filter(rows, ["plate"])
     assert rows_of(rows.where(is_hot).distinct()) == [("DEFAULT",)]
-    assert keyed.hot_key_filter(rows.where(~is_hot), ["plate"]) is None
+    assert skew.hot_key_filter(rows.where(~is_hot), ["plate"]) is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("hot_rows", [0, 300_000])
+def test_a_large_lookup_broadcasts_only_its_hot_keys(spark, monkeypatch, how, hot_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    key = F.when(F.col("id") < 0, F.col("id") % 2).otherwise(F.nullif("id", F.lit(7)))
+    rows = spark.range(-hot_rows, 1000).select(key.alias("key"))
+    table = spark.range(0, 1000, 2).selectExpr("id AS key", "id * 10 AS value")
+
+    found = skew.Lookup(table, ["key"]).join(rows, how)
+
+    expected = rows.join(table, "key", how).groupBy(*found.columns).count()
+    counted = found.groupBy(*found.columns).count()
+    assert rows_of(counted) == rows_of(expected)
+    assert ("Broadcast" in final_plan(counted)) == bool(hot_rows)
+
+
+def test_an_outsized_capture_is_decoded_by_several_tasks(spark):
+    size = decode.OUTSIZED_CAPTURE + 1
+    cores = spark.sparkContext.defaultParallelism
+    rows = [capture(0, [record()] * size), *(capture(n + 1, [record()]) for n in range(cores))]
+    decoded = decode.decode_positions(frame(spark, rows, schemas.CAPTURES))
+    per_task = [row[1] for row in decoded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == size + cores
+    assert max(per_task) < size or cores == 1
 
 
 def test_tracks_are_the_same_when_plates_count_as_hot(odd_positions, monkeypatch):
     usual = rows_of(tracks.tracks(odd_positions, "state", "lat"))
-    monkeypatch.setattr(keyed, "_PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(keyed, "HOT_KEY_ROWS", 105)
+    monkeypatch.setattr(skew, "_PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 105)
     reduced_first = tracks.tracks(odd_positions, "state", "lat")
     assert "partial_max" in final_plan(reduced_first)
     assert rows_of(reduced_first) == usual
@@ -95,10 +122,13 @@ def test_copies_go_with_and_without_the_broadcast(odd_positions, monkeypatch, se
 
 def test_a_crowd_of_buses_is_settled_without_pairs(spark):
     # Comparing these with each other would take ten billion distances.
-    crowd = positions(spark, [position(NOON)]).select("*", F.explode(F.sequence(F.lit(1), F.lit(10**5))))
-    crowd = crowd.withColumns({"plate": F.col("col").cast("string"), "lat": 10 + F.col("col") / 1e9})
+    crowd = (
+        positions(spark, [position(NOON)])
+        .withColumn("bus", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+        .withColumns({"plate": F.col("bus").cast("string"), "lat": 10 + F.col("bus") / 1e9})
+    )
     others = [position(NOON, "near", lat=10.0018), position(NOON, "far", lat=9.9982)]
-    buses = crowd.drop("col").unionByName(positions(spark, others))
+    buses = crowd.drop("bus").unionByName(positions(spark, others))
     assert rows_of(proximity.bus_bunching(buses), "observations", "bunched") == [(100_002, 100_001)]
 
 

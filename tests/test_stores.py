@@ -3,12 +3,13 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from kerbside import schemas
 from kerbside.plans import capture, maintenance
 from kerbside.plans.home import Home
-from kerbside.sources import stores, table
+from kerbside.sources import legacy, stores, table
 from kerbside.sources.table import Table
 from tests import support
 from tests.support import NOON, at, frame, metric, poll, position, positions, rows_of, write_parquet
@@ -84,14 +85,18 @@ def test_running_the_capture_again_changes_nothing(spark, home, feed):
     for _ in range(2):
         run = capture.run_capture(spark, feed, home.positions, home.history)
         assert rows_of(run.report) == [(2, 3, 4, 2, 1, 1, 0, 0.0)]
-        assert rows_of(run.coverage, "position_rows", "history_rows", "oldest_ts") == [(3, 4, at(-10))]
+        assert run.coverage.first()[:4] == (3, 4, at(-10), NOON)
 
 
 def test_a_feed_without_accepted_records_writes_nothing(spark, home, tmp_path):
-    captures = [support.capture(1, ["", None]), support.capture(2, None)]
+    stale = support.record(gps=at(-11))
+    captures = [support.capture(1, ["", None, stale]), support.capture(2, None)]
     feed = write_parquet(tmp_path / "feed.parquet", captures, schemas.CAPTURES)
     run = capture.run_capture(spark, feed, home.positions, home.history)
     assert run.accepted == 0 and run.report.isEmpty()
+    assert run.skipped == {"stale": 1, "malformed": 2}
+    idle = capture.run_capture(spark, tmp_path / "nothing landed", home.positions, home.history)
+    assert idle.accepted == 0 and not any(idle.skipped.values())
     assert not (tmp_path / "home").exists()
 
 
@@ -182,9 +187,34 @@ def test_foreign_files_are_not_taken_for_an_empty_store(spark, home, tmp_path):
         with pytest.raises(ValueError, match="import"):
             stores.position_store(spark, location)
 
-    assert maintenance.import_positions(spark, plain, home.positions).row_count == 1
+    rows = stores.scan_positions(spark, plain)
+    assert maintenance.import_positions(rows, home.positions).row_count == 1
     with pytest.raises(ValueError, match="already"):
-        maintenance.import_positions(spark, plain, home.positions)
+        maintenance.import_positions(rows, home.positions)
+
+
+@pytest.mark.parametrize("unit", ["ns", "us"])
+def test_legacy_files_import_unchanged(spark, home, tmp_path, unit):
+    def as_legacy(rows, name):
+        words = {new: old for old, new in (legacy.COLUMNS | legacy.STATES).items()}
+        words |= {new: old for old, new in legacy.LEVELS.items()}
+        written = pd.DataFrame(rows).astype({"snapshot_ts": f"datetime64[{unit}]"})
+        written = written.drop(columns=schemas.RECORD_KEY, errors="ignore")
+        written.replace(words).rename(columns=words).to_parquet(tmp_path / name)
+        return tmp_path / name
+
+    points = [position(at(-10), state="at_stop"), position(NOON), position(NOON, state="stopped")]
+    counts = [metric(NOON, 2, 16, 1), metric(NOON, 2, 16, 1, "101")]
+
+    imported = legacy.scan_legacy_positions(spark, as_legacy(points, "points"))
+    store = maintenance.import_positions(imported, home.positions).read()
+    imported = legacy.scan_legacy_metrics(spark, as_legacy(counts, "counts"))
+    history = maintenance.import_history(imported, home.history).read()
+
+    assert [row[2:] for row in rows_of(store)] == [tuple(row.values())[2:] for row in points]
+    earlier, first, second = rows_of(store, *schemas.RECORD_KEY)
+    assert earlier[0] < first[0] == second[0] < 0 and first != second
+    assert rows_of(history.drop("capture_id")) == [tuple(row.values()) for row in counts]
 
 
 def test_consolidation_merges_segments_and_keeps_rows(spark, home):
@@ -200,7 +230,8 @@ def test_consolidation_merges_segments_and_keeps_rows(spark, home):
 
 
 def test_quarantining_again_adds_nothing(spark, home, tmp_path):
-    feed = write_parquet(tmp_path / "feed.parquet", [support.capture(1, ["", ""])], schemas.CAPTURES)
+    captures = [support.capture(1, ["", ""])]
+    feed = write_parquet(tmp_path / "feed.parquet", captures, schemas.CAPTURES)
     for _ in range(2):
         quarantine = capture.quarantine_records(spark, feed, home.quarantine)
         assert rows_of(quarantine.read()) == [(1, 0, "too_short", ""), (1, 1, "too_short", "")]

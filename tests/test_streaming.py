@@ -126,10 +126,15 @@ def test_an_older_row_never_replaces_a_vehicles_current_one(stream):
 
 def test_the_board_keeps_each_operators_newest_row(spark, stream):
     names = frame(spark, [(2, "Alpha")], schemas.OPERATOR_NAMES)
-    rows = stream(lambda source, *to: fleet.stream_operator_board(source, names, *to), schemas.METRICS)
+
+    def job(source, *locations):
+        return fleet.stream_operator_board(source, names, *locations)
+
+    rows = stream(job, schemas.METRICS)
     rows.deliver(metric(NOON, 2, 10, 5), metric(NOON, 3, 4, 4))
     board = rows.deliver(metric(at(-10), 2, 99, 9), metric(at(10), 3, 6, 0))
-    assert rows_of(board, "operator_label", "total_buses") == [("2 - Alpha", 10), ("3 - Unknown", 6)]
+    shown = rows_of(board, "operator_label", "total_buses")
+    assert shown == [("2 - Alpha", 10), ("3 - Unknown", 6)]
 
 
 def test_intake_counts_a_file_once_and_passes_captures_on(spark, tmp_path, stream):
