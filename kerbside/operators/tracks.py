@@ -32,9 +32,12 @@ def tracks(positions: DataFrame, *columns: str) -> DataFrame:
     return as_series(rows, ["plate"], by=RECORD_KEY).drop(*RECORD_KEY)
 
 
-def legs(positions: DataFrame, within: timedelta | None = None) -> DataFrame:
-    """The straight legs between each bus's successive valid fixes, with ``km`` and ``hours``."""
-    fixes = tracks(positions.where(has_valid_coordinates()), "lat", "lon")
+def legs(positions: DataFrame, *columns: str, within: timedelta | None = None) -> DataFrame:
+    """The straight legs between each bus's successive valid fixes, with ``km`` and ``hours``.
+
+    Further ``columns`` are taken from the earlier fix.
+    """
+    fixes = tracks(positions.where(has_valid_coordinates()), "lat", "lon", *columns)
     km = distance_km(F.col("lat"), F.col("lon"), F.col("next.lat"), F.col("next.lon"))
     start, end = F.col("snapshot_ts"), F.col("next.snapshot_ts")
     return (
@@ -42,6 +45,7 @@ def legs(positions: DataFrame, within: timedelta | None = None) -> DataFrame:
         .where(F.isnotnull("next"))
         .select(
             "plate",
+            *columns,
             start.alias("from_ts"),
             end.alias("to_ts"),
             evaluate_once(km=km, hours=hours_between(start, end)),
@@ -50,11 +54,15 @@ def legs(positions: DataFrame, within: timedelta | None = None) -> DataFrame:
     )
 
 
+def credible_legs(positions: DataFrame, *columns: str) -> DataFrame:
+    """The ``legs`` that span neither a gap in reporting nor a GPS jump."""
+    return legs(positions, *columns, within=MAX_GAP).where(F.col("implied_kmh") <= TOP_SPEED_KMH)
+
+
 def vehicle_daily_distance(positions: DataFrame) -> DataFrame:
     """The kilometres each bus covered per day, leaving out gaps in reporting and GPS jumps."""
     return (
-        legs(positions, within=MAX_GAP)
-        .where(F.col("implied_kmh") <= TOP_SPEED_KMH)
+        credible_legs(positions)
         .groupBy("plate", F.to_date("to_ts").alias("snapshot_date"))
         .agg(F.count("*").alias("legs"), F.sum("km").alias("km"), F.sum("hours").alias("hours"))
     )

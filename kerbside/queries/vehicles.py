@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import activity, positions, tracks
+from kerbside.operators import activity, operations, positions, tracks
 from kerbside.sources.dataset import load
 
 
@@ -61,5 +61,20 @@ def plate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.plate_conflicts(_positions(spark, data_dir))
 
 
+def fleet_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's daily kilometres in and out of service, and its commercial speed."""
+    return operations.fleet_utilisation(_positions(spark, data_dir))
+
+
+def fleet_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buses each operator put into and took out of use from one day to the next."""
+    return operations.fleet_turnover(_positions(spark, data_dir))
+
+
+def service_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last bus of each service and direction per day, and the longest break."""
+    return operations.service_span(_positions(spark, data_dir))
+
+
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "stored_positions")

@@ -104,7 +104,9 @@ _LEGS = f"""
 SELECT a.plate AS plate, a.snapshot_ts AS from_ts, b.snapshot_ts AS to_ts,
        {KM_APART} AS km,
        seconds / 3600 AS hours,
-       km / hours AS implied_kmh
+       km / hours AS implied_kmh,
+       a.operator_id AS operator_id,
+       a.service_id <> '' AND a.direction <> '' AS in_service
 FROM ({steps(VALID_COORDINATES)})
 """
 
@@ -115,7 +117,7 @@ WHERE hours <= 0.5 AND implied_kmh <= 120
 GROUP BY ALL
 """
 
-GPS_JUMPS = f"SELECT * EXCLUDE (hours) FROM ({_LEGS}) WHERE implied_kmh > 120"
+GPS_JUMPS = f"SELECT plate, from_ts, to_ts, km, implied_kmh FROM ({_LEGS}) WHERE implied_kmh > 120"
 
 STATE_TRANSITIONS = f"""
 SELECT *, transitions / sum(transitions) OVER (PARTITION BY operator_id, from_state) AS share
@@ -162,3 +164,47 @@ WHERE plate <> ''
 GROUP BY snapshot_ts, plate
 HAVING count(*) > 1
 """
+
+FLEET_UTILISATION = f"""
+SELECT operator_id, to_ts::DATE AS snapshot_date,
+       count(DISTINCT plate) AS buses,
+       coalesce(sum(km) FILTER (in_service), 0) AS service_km,
+       coalesce(sum(km) FILTER (NOT in_service), 0) AS dead_km,
+       coalesce(sum(hours) FILTER (in_service), 0) AS service_hours,
+       service_km / nullif(service_hours, 0) AS commercial_kmh
+FROM ({_LEGS})
+WHERE hours <= 0.5 AND implied_kmh <= 120
+GROUP BY operator_id, snapshot_date
+"""
+
+FLEET_TURNOVER = f"""
+WITH used AS (
+    SELECT DISTINCT operator_id, plate, snapshot_ts::DATE AS snapshot_date, true AS seen
+    FROM ({_MOVING_TIMES})
+), yesterday AS (
+    SELECT * REPLACE (snapshot_date + 1 AS snapshot_date) FROM used
+)
+SELECT operator_id, snapshot_date,
+       count(used.seen) AS buses,
+       count(*) - count(yesterday.seen) AS joined,
+       count(*) - count(used.seen) AS withdrawn
+FROM used FULL JOIN yesterday USING (operator_id, plate, snapshot_date)
+WHERE snapshot_date > (SELECT min(snapshot_date) FROM used)
+  AND snapshot_date <= (SELECT max(snapshot_date) FROM used)
+GROUP BY ALL
+"""
+
+SERVICE_SPAN = """
+SELECT service_id, direction, snapshot_ts::DATE AS snapshot_date,
+       min(snapshot_ts) AS first_ts,
+       max(snapshot_ts) AS last_ts,
+       count(DISTINCT snapshot_ts) AS snapshots,
+       nullif(max(epoch(snapshot_ts - before)), 0) / 60 AS longest_break_min
+FROM (
+    SELECT *,
+           lag(snapshot_ts) OVER (
+               PARTITION BY service_id, direction, snapshot_ts::DATE ORDER BY snapshot_ts) AS before
+    FROM stored_positions
+    WHERE state = 'moving' AND service_id <> '' AND direction <> '')
+GROUP BY ALL
+"""
