@@ -10,8 +10,8 @@ USABLE = "ok"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Variants keep the JSON type, which tells a time given as a number from one given as text.
-_ENVELOPE = "array<struct<fecha_consulta: variant, posiciones: variant, body_hash: string>>"
+# A variant keeps the JSON type, which tells a time given as a number from one given as text.
+_CONTENT = "fecha_consulta variant, posiciones array<string>"
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     ``snapshot_ts``, ``posiciones`` and its length ``records`` are filled as far as the checks got.
     """
     fetched = F.coalesce((F.col("http_status") < 400) & F.col("body").isNotNull(), F.lit(False))
-    time, records = F.col("content.fecha_consulta"), F.col("content.posiciones")
+    content = F.when(fetched & _is_one_object(F.col("body")), F.from_json("body", _CONTENT))
+    time = F.col("content.fecha_consulta")
     time_text = F.when(F.schema_of_variant(time) == "STRING", time.try_cast("string"))
     has_time = F.col("snapshot_ts").isNotNull()
     status = (
@@ -45,10 +46,10 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .otherwise(USABLE)
     )
     return (
-        _with_json_object(responses, F.when(fetched, F.col("body")))
+        responses.select("*", evaluate_once(content=content))
         .withColumn("fecha_consulta", time_text)
         .withColumn("snapshot_ts", parse_snapshot_time(F.col("fecha_consulta")))
-        .select("*", evaluate_once(posiciones=F.when(has_time, records.try_cast("array<string>"))))
+        .withColumn("posiciones", F.when(has_time, F.col("content.posiciones")))
         .withColumn("records", F.array_size("posiciones").cast("long"))
         .withColumn("status", status)
         .drop("content")
@@ -63,18 +64,15 @@ def usable_captures(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == USABLE).select(*schemas.CAPTURES.names)
 
 
-def _with_json_object(rows: DataFrame, body: Column) -> DataFrame:
-    """Add ``content``: the feed's keys if ``body`` is exactly one JSON object, else null.
+def _is_one_object(body: Column) -> Column:
+    """Whether ``body`` is exactly one well-formed JSON object.
 
-    Spark's parsers stop after the first value and overlook whatever trails it. So the body is
-    parsed as the first element of an array whose second is the body's own hash: that arrives in
-    second place only if nothing else stood between.
+    A successful ``from_json`` does not show that: it overlooks whatever trails the first value,
+    and recovers from errors inside the fields it extracts. So the body is skipped over, as the
+    first element of an array whose second is the body's own hash. That hash arrives in second
+    place only if all before it was in order.
     """
     seal = F.xxhash64(body).cast("string")
     sealed = F.concat(F.lit("["), body, F.lit(',{"body_hash":"'), seal, F.lit('"}]'))
-    whole = F.get("envelope", 1)["body_hash"] == seal
-    return (
-        rows.select("*", evaluate_once(envelope=F.from_json(sealed, _ENVELOPE, _STRICT_JSON)))
-        .withColumn("content", F.when(whole, F.get("envelope", 0)))
-        .drop("envelope")
-    )
+    elements = F.from_json(sealed, "array<struct<body_hash: string>>", _STRICT_JSON)
+    return body.rlike(r"\A\s*\{") & (F.get(elements, 1)["body_hash"] == seal)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import CADENCE, whole_seconds_between
 from kerbside.functions.geo import CELL, earth_centred, grid_cell, has_valid_coordinates
+from kerbside.functions.parsing import strip_space
 from kerbside.operators.positions import TOP_SPEED_KMH, is_in_service
 from kerbside.operators.sequences import MAX_GAP, with_next, with_start
+from kerbside.operators.skew import Lookup, with_group_totals
 from kerbside.operators.tracks import ROUTE, tracks
 from kerbside.sources.scratch import staged
 
@@ -39,6 +41,9 @@ MIN_COVERAGE = 0.97
 
 _AXES = ["x", "y", "z"]
 
+# What a bus itself reports, once its route is filed under another operator or spelling.
+_REPORTED = {"operator_id": "reported_operator", "service_id": "reported_service"}
+
 Point = list[Column]
 
 
@@ -46,8 +51,8 @@ def route_shapes(positions: DataFrame) -> DataFrame:
     """The vertices of each route's line, numbered by ``point_no`` in the direction of travel.
 
     ``km`` is the distance from the first vertex and ``fixes`` the number of positions behind it.
-    Operators that run a service over the same ground share one line, under the busiest one's id.
-    A service code that is used in several places gets a line in each.
+    Operators that run a service over the same ground share one line under the busiest one's id, and
+    so do padded or differently cased spellings. A code used in several places gets a line in each.
     """
     x, y, z = _point()
     return _fit(_route_cells(_trip_fixes(positions))).select(
@@ -105,13 +110,10 @@ def _passings(positions: DataFrame) -> DataFrame:
     fixes = staged(_trip_fixes(positions).select("plate", time, *ROUTE, "lat", "lon", "progress"))
     cells = _route_cells(fixes)
     mileage = _project(cells, _fit(cells), STRETCHES[-1]).select(
-        "own_operator", *ROUTE, *CELL, (F.col("progress") * ROUTE_PARTS).alias("parts")
-    )
-    placed = (
-        fixes.withColumns(grid_cell(CELLS_PER_DEGREE))
-        .withColumnRenamed("operator_id", "own_operator")
-        .join(staged(mileage), ["own_operator", "service_id", "direction", *CELL])
+        *_REPORTED.values(), *ROUTE, *CELL, (F.col("progress") * ROUTE_PARTS).alias("parts")
     )
+    reported = fixes.withColumns(grid_cell(CELLS_PER_DEGREE)).withColumnsRenamed(_REPORTED)
+    placed = Lookup(mileage, [*_REPORTED.values(), "direction", *CELL]).join(reported)
     here, there = F.col("parts"), F.col("next.parts")
     seconds = whole_seconds_between(time, F.col("next.snapshot_ts"))
     elapsed = F.rint(seconds * (F.col("checkpoint") - here) / (there - here))
@@ -153,7 +155,7 @@ def _trip_fixes(positions: DataFrame) -> DataFrame:
 
 
 def _route_cells(fixes: DataFrame) -> DataFrame:
-    """The mean place and progress of each cell of a route, filed under the lead operator."""
+    """The mean place and progress of each cell of a route, filed under its lead."""
     means = (F.avg(name).alias(name) for name in ("lat", "lon", "progress"))
     cells = staged(
         fixes.withColumns(grid_cell(CELLS_PER_DEGREE))
@@ -161,21 +163,18 @@ def _route_cells(fixes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("fixes"), *means)
         .withColumns(earth_centred())
     )
-    led = cells.join(_lead_operators(cells), ["service_id", "operator_id"])
-    return led.withColumnsRenamed({"operator_id": "own_operator", "lead": "operator_id"})
-
-
-def _lead_operators(cells: DataFrame) -> DataFrame:
-    """For each operator of a service, the ``lead``: the busiest one on most of its ground."""
-    line, place = ["service_id", "operator_id"], ["service_id", *CELL]
-    sizes = cells.groupBy(*line).agg(F.sum("fixes").alias("size"))
-    busiest = (
-        cells.join(sizes, line)
-        .groupBy(*place)
-        .agg(F.max_by("operator_id", F.struct("size", "operator_id")).alias("lead"))
-    )
-    return staged(
-        cells.join(busiest, place)
+    leads = Lookup(_leads(cells), list(_REPORTED))
+    return leads.join(cells).withColumnsRenamed(_REPORTED).select("*", "lead.*").drop("lead")
+
+
+def _leads(cells: DataFrame) -> DataFrame:
+    """For each operator and spelling of a service, the ``lead``: the busiest on its ground."""
+    line = list(_REPORTED)
+    busiest = F.max_by(F.struct(*line), F.struct("size", *line)).alias("lead")
+    return (
+        cells.withColumn("code", F.upper(strip_space(F.col("service_id"))))
+        .transform(with_group_totals, line, F.sum("fixes").alias("size"))
+        .transform(with_group_totals, ["code", *CELL], busiest)
         .groupBy(*line, "lead")
         .agg(F.sum("fixes").alias("fixes"))
         .groupBy(*line)
@@ -244,7 +243,7 @@ def _project(cells: DataFrame, vertices: DataFrame, stretches: int) -> DataFrame
         cells.join(staged(_segments(vertices)), ROUTE)
         .withColumn("ahead", ahead)
         .withColumns({"aside": aside, "progress": (F.col("km") + F.col("ahead")) / length})
-        .groupBy(*ROUTE, "own_operator", *CELL)
+        .groupBy(*ROUTE, *_REPORTED.values(), *CELL)
         .agg(
             F.min_by("progress", "aside").alias("progress"),
             *(F.min(name).alias(name) for name in ("aside", "length", "fixes", *_AXES)),

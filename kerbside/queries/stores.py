@@ -9,7 +9,9 @@ from kerbside.queries import feed
 from kerbside.session import side_by_side
 from kerbside.sources import stores
 from kerbside.sources.dataset import table_path
+from kerbside.sources.files import Location
 from kerbside.sources.scratch import scratch_folder
+from kerbside.sources.table import Table
 
 
 def capture_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +105,17 @@ def copy_of_stores(spark: SparkSession, data_dir: str) -> list[str]:
 
 def copy_of_positions(spark: SparkSession, data_dir: str) -> str:
     """The location of a scratch position store that starts as the dataset's."""
-    rows = scan_positions(spark, data_dir)
-    return maintenance.import_positions(rows, scratch_folder(spark, "positions")).path
+    store = stores.position_store(spark, scratch_folder(spark, "positions"))
+    return _started_from(table_path(data_dir, "stored_positions"), store)
 
 
 def copy_of_history(spark: SparkSession, data_dir: str) -> str:
     """The location of a scratch metrics history that starts as the dataset's."""
-    rows = scan_metrics(spark, data_dir)
-    return maintenance.import_history(rows, scratch_folder(spark, "history")).path
+    history = stores.history_store(spark, scratch_folder(spark, "history"))
+    return _started_from(table_path(data_dir, "metrics_history"), history)
+
+
+def _started_from(source: str, store: Table) -> str:
+    if Location(store.spark, source).exists():
+        store.adopt(source)
+    return store.path

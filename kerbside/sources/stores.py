@@ -13,7 +13,7 @@ from kerbside.operators.activity import RETENTION_HOURS
 from kerbside.operators.keyed import append_rows, upsert
 from kerbside.operators.metrics import keep_last_metrics
 from kerbside.sources.scratch import staging
-from kerbside.sources.table import Span, Table, by_day, read_rows, time_spans
+from kerbside.sources.table import Span, Table, by_day, read_rows, time_spans, within
 
 
 def position_store(spark: SparkSession, path: str) -> Table:
@@ -105,4 +105,6 @@ def _merge(
     with staging(metrics) as incoming:
         if spans := time_spans(incoming, "snapshot_ts"):
             touched = history.overlapping(spans)
-            history.rewrite(touched, by_day(resolve(history.read(touched), incoming)))
+            stored, contested = history.read(touched), within(spans, "snapshot_ts")
+            resolved = by_day(resolve(stored.where(contested), incoming))
+            history.rewrite(touched, append_rows(stored.where(~contested), resolved))

@@ -10,12 +10,12 @@ table. Until that manifest appears, nothing has changed.
 """
 
 import json
-import time
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from time import monotonic
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,7 +44,10 @@ class Span(NamedTuple):
 
 
 class Segment(NamedTuple):
-    """The rows of one write that fall on one day, or all of them if the table has no time."""
+    """The rows of one write that fall on one day, or all of them if the table has no time.
+
+    ``folder`` lies under the table's ``data``, unless it is the full address of adopted files.
+    """
 
     folder: str
     rows: int
@@ -100,10 +103,23 @@ class Table:
         if self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         chosen = self.segments if segments is None else segments
-        folders = [f"{self.path}/data/{segment.folder}" for segment in chosen]
+        folders = [
+            folder if ":" in folder else f"{self.path}/data/{folder}" for folder, _, _ in chosen
+        ]
         if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def adopt(self, path: str) -> None:
+        """Add the rows of existing Parquet without copying them.
+
+        The files are never changed, and must stay until a rewrite has taken their place.
+        """
+        files = Segment(Location(self.spark, path).address(), 0, None)
+        time = self.time_column
+        rows, first, last = self.read([files]).agg(F.count("*"), F.min(time), F.max(time)).first()
+        if rows:
+            self._commit([*self.segments, files._replace(rows=rows, span=Span(first, last))])
 
     def append(self, rows: DataFrame) -> list[Segment]:
         """Add ``rows``, and return their segments."""
@@ -125,9 +141,9 @@ class Table:
         """The folders that the table no longer uses, to be purged while no job is writing."""
         data = Location(self.spark, f"{self.path}/data")
         used = {segment.folder for segment in self.segments}
-        writes = _writes(self.segments)
-        unused = [write for write in data.names() if write not in writes]
-        for write in writes - used:
+        writes = set(data.names())
+        unused = list(writes - _writes(self.segments))
+        for write in writes - {*unused, *used}:
             days = (f"{write}/{name}" for name in (data / write).names("day=*"))
             unused += [day for day in days if day not in used]
         return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
@@ -136,7 +152,7 @@ class Table:
         self.schema = self.schema or rows.schema
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         folder = OwnFolder(self.spark, f"{self.path}/data", "write")
-        self._last_needed[folder] = time.monotonic()
+        self._last_needed[folder] = monotonic()
         reader = self.spark.read.schema(self.schema)
         if self.time_column is None:
             rows.write.parquet(str(folder))
@@ -173,7 +189,7 @@ class Table:
 
     def _remove_own_leftovers(self, readable: set[str]) -> None:
         """Let a long-running writer free the space of its own superseded writes."""
-        now = time.monotonic()
+        now = monotonic()
         for folder, needed in list(self._last_needed.items()):
             if folder.name in readable:
                 self._last_needed[folder] = now
@@ -216,6 +232,15 @@ def time_spans(rows: DataFrame, time_column: str) -> list[Span]:
     return [Span(day.first, day.last) for day in _days(rows, time_column)]
 
 
+def within(spans: Sequence[Span], time_column: str) -> Column:
+    """Whether a row's time lies in one of ``spans``, as a filter that Parquet can evaluate."""
+    ranges = (
+        f"{time_column} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+        for first, last in spans
+    )
+    return F.expr(" OR ".join(ranges))
+
+
 def _days(rows: DataFrame, time_column: str) -> list:
     per_day = rows.groupBy(F.to_date(time_column).alias("day")).agg(
         F.count("*").alias("rows"),

@@ -1,6 +1,7 @@
 """Decoding, fleet counts and response checks on examples worked out by hand."""
 
 import json
+from random import Random
 
 import pytest
 
@@ -130,6 +131,34 @@ def test_responses_get_the_first_status_that_applies(spark):
     assert [row[1:] for row in found] == cases
 
 
+def test_corrupted_bodies_are_judged_like_a_strict_parser(spark):
+    # Made-up bodies with one or two characters dropped, added or changed at random.
+    random = Random(0)
+    body = '{"fecha_consulta": "20260508120000", "posiciones": ["a", 1.5, {"k": 1, "k": [true]}]}'
+    bodies = []
+    for _ in range(5000):
+        text = body
+        for _ in range(random.randint(1, 2)):
+            cut = random.randrange(len(text))
+            extra = random.choice(["", *'{}[],:" 1e.\\\t\x00/'])
+            text = text[:cut] + extra + text[cut + random.randint(0, 1) :]
+        bodies.append(text)
+
+    def expected(text):
+        try:
+            content = json.loads(text)
+        except ValueError:
+            return True, None
+        records = content.get("posiciones")
+        return False, len(records) if isinstance(records, list) else None
+
+    rows = [(index, NOON, 200, text) for index, text in enumerate(bodies)]
+    for row in classify_responses(frame(spark, rows, schemas.RESPONSES)).collect():
+        is_broken, records = expected(row.body)
+        assert (row.status == "bad_json") == is_broken, row.body
+        assert row.records == records or row.status == "bad_time", row.body
+
+
 def test_elements_that_are_not_strings_count_but_are_rejected(spark):
     elements = [[record()], {"a": record()}, 5, True, None, record()]
     body = json.dumps({"fecha_consulta": "20260508120000", "posiciones": elements})

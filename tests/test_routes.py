@@ -62,8 +62,9 @@ def network(spark):
         *drive("bunched", in_pairs),
         *drive("shared", every_eight, operators=[3, 3, 4]),
     ]
+    misspelt = [row | {"service_id": " EVEN"} for row in rows[:50]]
     odd = [position(lat=None), position(lat=0.0, lon=0.0), position(service_id="once")]
-    return positions(spark, rows + rows[:50] + odd)
+    return positions(spark, misspelt + rows[50:] + rows[-50:] + odd)
 
 
 def test_lines_follow_the_true_path_from_end_to_end(network):

@@ -193,6 +193,20 @@ def test_foreign_files_are_not_taken_for_an_empty_store(spark, home, tmp_path):
         maintenance.import_positions(rows, home.positions)
 
 
+def test_adopted_files_are_read_in_place_and_left_alone(spark, home, feed, tmp_path):
+    rows = [metric(NOON, 2, 77, 7), metric(at(days=-3), 2, 5, 5)]
+    source = Path(write_parquet(tmp_path / "old" / "rows.parquet", rows, schemas.METRICS))
+    content = source.read_bytes()
+    stores.history_store(spark, home.history).adopt(source.parent)
+    assert stores.scan_metrics(spark, home.history).inputFiles() == [source.as_uri()]
+
+    history = capture.ingest_metrics(spark, feed, home.history)
+
+    assert rows_of(history.read(), "total_buses") == [(1,), (1,), (2,), (2,), (5,)]
+    assert source.read_bytes() == content
+    assert history.unused_folders() == []
+
+
 @pytest.mark.parametrize("unit", ["ns", "us"])
 def test_legacy_files_import_unchanged(spark, home, tmp_path, unit):
     def as_legacy(rows, name):
