@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import Lookup
-from kerbside.sources.scratch import staged
+from kerbside.scratch import staged
 
 
 @dataclass(frozen=True)

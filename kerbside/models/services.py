@@ -14,7 +14,7 @@ from kerbside.operators.positions import is_moving
 from kerbside.operators.proximity import ROUTE_CELLS_PER_DEGREE
 from kerbside.operators.skew import Lookup, with_group_totals
 from kerbside.schemas import SERVICE_LEVEL
-from kerbside.sources.scratch import checkpointed, staged
+from kerbside.scratch import checkpointed, staged
 
 BAND_HOURS = 3
 

@@ -10,14 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside import schemas
+from kerbside.functions.barrier import evaluate_once
 from kerbside.functions.clock import whole_seconds_between
-from kerbside.functions.parsing import (
-    evaluate_once,
-    parse_gps_time,
-    parse_id,
-    parse_number,
-    parse_snapshot_time,
-)
+from kerbside.functions.parsing import parse_gps_time, parse_id, parse_number, parse_snapshot_time
 from kerbside.functions.rounding import round_to_tenth
 
 TRANSMISSIONS = 4

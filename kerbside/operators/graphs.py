@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import with_group_totals
-from kerbside.sources.scratch import checkpointed, staged
+from kerbside.scratch import checkpointed, staged
 
 # The edges that one task settles in memory during PageRank: about 16 MB.
 BLOCK_EDGES = 500_000

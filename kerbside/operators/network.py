@@ -13,7 +13,7 @@ from kerbside.operators.sequences import MAX_GAP, with_next
 from kerbside.operators.skew import Lookup, with_group_totals
 from kerbside.operators.tracks import tracks
 from kerbside.schemas import STOPPED
-from kerbside.sources.scratch import staged
+from kerbside.scratch import staged
 
 # Cells of about 100 metres for parked buses, and of about a kilometre for their movements.
 PARKING_CELLS_PER_DEGREE = 1000

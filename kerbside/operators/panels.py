@@ -169,9 +169,9 @@ def saved_view_kpis(views: DataFrame, history: DataFrame) -> DataFrame:
     """The headline figures of every saved view, each with its own clock, lookback and operators.
 
     A view has no upper time limit, so it sees an operator's very newest row or none, and all its
-    figures are sums from its start time onward. Views are therefore sorted in among the history,
-    once per chosen operator or once for the whole fleet, and read off a running sum. They are
-    never joined with the rows they see.
+    figures are sums from its start time onward. The history is therefore summed up between the
+    views' start times, and each view is read off a running sum: once per chosen operator, or once
+    for the whole fleet. Views are never joined with the rows they see.
     """
     figures = [*_COUNTS, "operators", "series_points"]
     start = F.col("as_of") - F.coalesce("lookback_hours", F.lit(LOOKBACK_HOURS)) * HOUR
@@ -187,13 +187,21 @@ def saved_view_kpis(views: DataFrame, history: DataFrame) -> DataFrame:
     )
     points = seen.select("operator_id", "snapshot_ts", F.lit(1).alias("series_points"))
     newest = latest_by_operator(seen).withColumn("operators", F.lit(1))
-    amounts = newest.unionByName(points, allowMissingColumns=True)
-    fleet = amounts.groupBy("snapshot_ts").agg(*(F.sum(name).alias(name) for name in figures))
-    onward = Window.partitionBy("operator_id").orderBy(F.desc("snapshot_ts"))
+    # Moving a row back to the last start or midnight before it changes nothing that a view sees.
+    time, day = F.col("snapshot_ts"), F.to_date("snapshot_ts").alias("day")
+    starts = readings.groupBy(day).agg(F.collect_set(time).alias("starts"))
+    last_start = F.array_max(F.filter("starts", lambda candidate: candidate <= time))
+    amounts = (
+        newest.unionByName(points, allowMissingColumns=True)
+        .select("*", day)
+        .join(starts, "day", "left")
+        .withColumn("snapshot_ts", F.coalesce(last_start, F.col("day").cast("timestamp_ntz")))
+        .groupingSets([[time], [time, "operator_id"]], time, "operator_id")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+    )
+    onward = Window.partitionBy("operator_id").orderBy(time.desc())
     return (
-        amounts.join(readings, "operator_id", "semi")
-        .unionByName(fleet, allowMissingColumns=True)
-        .unionByName(readings, allowMissingColumns=True)
+        amounts.unionByName(readings, allowMissingColumns=True)
         .withColumns({name: F.sum(name).over(onward) for name in figures})
         .where(F.col("view_id").isNotNull() & (F.col("series_points") > 0))
         .groupBy("view_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.skew import Lookup
 from kerbside.schemas import MOVING, RECORD_KEY
-from kerbside.sources.scratch import checkpointed
+from kerbside.scratch import checkpointed
 
 # No bus goes faster; a higher reading or implied speed is a fault.
 TOP_SPEED_KMH = 120

@@ -17,9 +17,9 @@ from kerbside.functions.geo import (
 from kerbside.operators.keyed import highest_per_key
 from kerbside.operators.positions import is_in_service, is_moving
 from kerbside.operators.ranking import number_rows_within
-from kerbside.operators.skew import Lookup, with_group_totals
+from kerbside.operators.skew import Lookup, join_around_hot_keys, with_group_totals
 from kerbside.schemas import RECORD_KEY, STOPPED
-from kerbside.sources.scratch import staged
+from kerbside.scratch import staged
 
 BUNCHING_KM = 0.2
 
@@ -63,18 +63,17 @@ def bus_bunching(positions: DataFrame, within_km: float = BUNCHING_KM) -> DataFr
 
 def _with_company(lone: DataFrame, buses: DataFrame, peers: list[str], km: float) -> DataFrame:
     """The ``lone`` buses that have a peer within ``km``, each once."""
-    # Wide boxes mean that most buses search just one.
-    side = 16 * km
+    # Most buses search just one box this wide, and a box has room for a few hundred lone buses.
+    side = 10 * km
     point = earth_centred()
     boxes = {f"box_{axis}": F.floor(at / side) for axis, at in point.items()}
-    searches = lone.withColumns(point)
+    searches = lone.withColumns(point).withColumnsRenamed({"lat": "own_lat", "lon": "own_lon"})
     for axis in point:
         ends = (F.floor((F.col(axis) + reach) / side) for reach in (-km, km))
         searches = searches.withColumn(f"box_{axis}", F.explode(F.sequence(*ends)))
     lat, lon, own_lat, own_lon = map(F.col, ("lat", "lon", "own_lat", "own_lon"))
     return (
-        searches.withColumnsRenamed({"lat": "own_lat", "lon": "own_lon"})
-        .join(buses.withColumns(boxes), [*peers, *boxes])
+        join_around_hot_keys(buses.withColumns(boxes), searches, [*peers, *boxes])
         # The only bus in the very place of a lone one is itself.
         .where((lat != own_lat) | (lon != own_lon))
         .where(distance_km(lat, lon, own_lat, own_lon) <= km)

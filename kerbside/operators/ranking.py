@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import with_group_totals
-from kerbside.sources.scratch import checkpointed
+from kerbside.scratch import checkpointed
 
 # monotonically_increasing_id() puts the partition above this many bits of row number.
 _ROW_BITS = 33

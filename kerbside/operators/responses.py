@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.functions.parsing import evaluate_once, parse_snapshot_time
+from kerbside.functions.barrier import evaluate_once
+from kerbside.functions.parsing import parse_snapshot_time
 
 USABLE = "ok"
 

@@ -19,7 +19,7 @@ from kerbside.operators.positions import TOP_SPEED_KMH, is_in_service
 from kerbside.operators.sequences import MAX_GAP, with_next, with_start
 from kerbside.operators.skew import Lookup, with_group_totals
 from kerbside.operators.tracks import ROUTE, tracks
-from kerbside.sources.scratch import staged
+from kerbside.scratch import staged
 
 CELLS_PER_DEGREE = 500
 

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbside.functions.parsing import evaluate_once
+from kerbside.functions.barrier import evaluate_once
 from kerbside.operators.keyed import highest_per_key
 from kerbside.operators.skew import hot_key_filter
 

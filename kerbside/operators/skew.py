@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.sources.scratch import checkpointed
+from kerbside.scratch import checkpointed
 
 # A key with more rows than this would hold up the task that gets it.
 HOT_KEY_ROWS = 50_000
@@ -36,13 +36,26 @@ def hot_key_filter(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return digest.isin([row.digest for row in hottest]) if hottest else None
 
 
+def join_around_hot_keys(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join two large inputs, of which ``table`` has a bounded number of rows per ``key``.
+
+    The rows of hot keys stay where they are, and their few partners are broadcast to them. What
+    is left is an ordinary shuffle join without skew.
+    """
+    if (is_hot := hot_key_filter(rows, key)) is None:
+        return rows.join(table.hint("merge"), key, how)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
+    return rows.where(~is_hot).join(table.hint("merge"), key, how).unionByName(hot)
+
+
 class Lookup:
     """A derived table with a few rows per ``key``, computed once, to be joined to large inputs.
 
     Spark cannot tell the size of such a table in advance, so it would shuffle the large side even
     for a handful of rows. Nor can it split a hot key in a join that an aggregation feeds directly.
-    Here the table is counted first. A small one is broadcast. Of a large one only the rows of hot
-    keys are, and the rest is an ordinary shuffle join without skew.
+    Here the table is counted first, and broadcast whole only if it is small.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
@@ -52,13 +65,9 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined with the table as ``inner``, ``left``, ``semi`` or ``anti``."""
-        table, key = self._table, self._key
         if self._is_small:
-            return rows.join(F.broadcast(table), key, how)
-        if (is_hot := hot_key_filter(rows, key)) is None:
-            return rows.join(table.hint("merge"), key, how)
-        hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
-        return rows.where(~is_hot).join(table.hint("merge"), key, how).unionByName(hot)
+            return rows.join(F.broadcast(self._table), self._key, how)
+        return join_around_hot_keys(rows, self._table, self._key, how)
 
 
 def with_group_totals(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:

@@ -10,7 +10,10 @@ from kerbside.schemas import STOPPED
 
 
 def service_speed_profile(positions: DataFrame) -> DataFrame:
-    """Mean and exact median running speed per service, direction and hour of day."""
+    """Mean and exact median running speed per service, direction and hour of day.
+
+    Speeds are stored to one decimal, so even the busiest group has only 1,201 distinct values.
+    """
     group = ["service_id", "direction", "hour_of_day"]
     speed, count = F.col("speed_avg"), F.col("count")
     running = positions.where(

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.barrier import evaluate_once
 from kerbside.functions.clock import hours_between, minutes_between
 from kerbside.functions.geo import distance_km, has_valid_coordinates
-from kerbside.functions.parsing import evaluate_once
 from kerbside.operators.positions import TOP_SPEED_KMH, is_in_service, is_moving
 from kerbside.operators.ranking import with_median
 from kerbside.operators.sequences import (

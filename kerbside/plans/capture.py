@@ -11,9 +11,9 @@ from kerbside.operators.feed_health import rejected_records
 from kerbside.operators.metrics import fleet_metrics
 from kerbside.operators.responses import classify_responses, usable_captures
 from kerbside.schemas import RECORD_KEY
+from kerbside.scratch import staging
 from kerbside.session import side_by_side
 from kerbside.sources.feed import scan_responses, scan_snapshots
-from kerbside.sources.scratch import staging
 from kerbside.sources.stores import (
     append_unseen,
     history_store,

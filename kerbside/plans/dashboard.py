@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import live_map, panels
+from kerbside.scratch import checkpointed
 from kerbside.session import side_by_side
 from kerbside.sources.names import scan_operator_names
-from kerbside.sources.scratch import checkpointed
 from kerbside.sources.stores import scan_metrics, scan_positions
 from kerbside.sources.table import Table
 

@@ -9,7 +9,7 @@ from kerbside import schemas
 from kerbside.operators.activity import RETENTION_HOURS
 from kerbside.operators.metrics import missing_metrics, recount_metrics
 from kerbside.operators.positions import without_repeats
-from kerbside.sources.scratch import checkpointed
+from kerbside.scratch import checkpointed
 from kerbside.sources.stores import (
     expire,
     history_store,

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import naming
+from kerbside.scratch import checkpointed
 from kerbside.sources.catalog import scan_service_catalog
 from kerbside.sources.names import scan_operator_names, write_operator_names
-from kerbside.sources.scratch import checkpointed
 from kerbside.sources.stores import scan_positions
 
 log = logging.getLogger(__name__)

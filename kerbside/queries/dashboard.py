@@ -9,8 +9,8 @@ from kerbside.plans import cold_start
 from kerbside.plans.dashboard import View, refresh_dashboard
 from kerbside.plans.home import Home
 from kerbside.schemas import OPERATOR_LEVEL
+from kerbside.scratch import scratch_folder
 from kerbside.sources.dataset import load, table_path
-from kerbside.sources.scratch import scratch_folder
 
 # The viewer's clock unless one is passed. A fixed default makes results repeatable.
 AS_OF = datetime(2026, 6, 16, 12, 5)

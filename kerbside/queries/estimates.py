@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.models import predictions, services
 from kerbside.operators import sketches
+from kerbside.scratch import scratch_folder
 from kerbside.sources.dataset import load
-from kerbside.sources.scratch import scratch_folder
 from kerbside.sources.table import Table
 
 # Models train on the time before the split and are applied from it on, unless another is passed.

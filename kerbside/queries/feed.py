@@ -7,9 +7,9 @@ from kerbside.operators import decode, feed_health, metrics
 from kerbside.operators.responses import classify_responses
 from kerbside.plans import capture
 from kerbside.schemas import METRICS, RECORD_KEY
+from kerbside.scratch import scratch_folder
 from kerbside.sources import feed
 from kerbside.sources.dataset import load, table_path
-from kerbside.sources.scratch import scratch_folder
 
 
 def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

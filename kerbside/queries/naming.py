@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import naming
 from kerbside.plans.naming import name_operators, refresh_operator_names
+from kerbside.scratch import scratch_folder
 from kerbside.sources import catalog
 from kerbside.sources.dataset import load, table_path
 from kerbside.sources.names import scan_operator_names, write_operator_names
-from kerbside.sources.scratch import scratch_folder
 
 
 def infer_operator_names(spark: SparkSession, data_dir: str) -> DataFrame:

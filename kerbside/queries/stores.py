@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.files import Location
 from kerbside.operators import activity, keyed, metrics
 from kerbside.plans import capture, maintenance
 from kerbside.queries import feed
+from kerbside.scratch import scratch_folder
 from kerbside.session import side_by_side
 from kerbside.sources import stores
 from kerbside.sources.dataset import table_path
-from kerbside.sources.files import Location
-from kerbside.sources.scratch import scratch_folder
 from kerbside.sources.table import Table
 
 

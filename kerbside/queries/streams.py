@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.queries.stores import copy_of_stores
+from kerbside.scratch import scratch_folder
 from kerbside.sources.dataset import load
-from kerbside.sources.scratch import scratch_folder
 from kerbside.sources.stores import history_store, position_store
 from kerbside.sources.table import Table
 from kerbside.streaming import feed, fleet

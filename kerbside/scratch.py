@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.sources.files import OwnFolder
+from kerbside.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:

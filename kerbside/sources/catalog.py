@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.sources.files import Location
+from kerbside.files import Location
 
 # A spreadsheet export: a header row, quotes doubled, and line breaks allowed inside quotes.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}

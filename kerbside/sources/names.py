@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.sources.files import Location
-from kerbside.sources.scratch import scratch_folder
+from kerbside.files import Location
+from kerbside.scratch import scratch_folder
 from kerbside.sources.table import no_rows, read_rows
 
 # The brace or comma before and after the members on one line of a JSON object.

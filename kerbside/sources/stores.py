@@ -12,7 +12,7 @@ from kerbside.functions.clock import wall_time
 from kerbside.operators.activity import RETENTION_HOURS
 from kerbside.operators.keyed import append_rows, upsert
 from kerbside.operators.metrics import keep_last_metrics
-from kerbside.sources.scratch import staging
+from kerbside.scratch import staging
 from kerbside.sources.table import Span, Table, by_day, read_rows, time_spans, within
 
 

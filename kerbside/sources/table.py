@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.sources.files import Location, OwnFolder
+from kerbside.files import Location, OwnFolder
 
 # How long a writer leaves its own superseded files in place for queries that still read them.
 READER_GRACE = timedelta(hours=1)

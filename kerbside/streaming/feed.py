@@ -20,9 +20,9 @@ from kerbside.operators.keyed import append_rows
 from kerbside.operators.metrics import fleet_metrics
 from kerbside.operators.responses import USABLE, classify_responses
 from kerbside.plans.capture import update_stores
+from kerbside.scratch import staging
 from kerbside.session import side_by_side
 from kerbside.sources.feed import watch_snapshots
-from kerbside.sources.scratch import staging
 from kerbside.sources.stores import (
     append_unseen,
     history_store,

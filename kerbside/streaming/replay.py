@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from kerbside.scratch import scratch_folder
 from kerbside.sources.feed import watcher
-from kerbside.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -25,7 +25,8 @@ def land(rows: DataFrame, batches: int = REPLAY_BATCHES) -> Landing:
     """Lay ``rows`` out, unchanged and without a shuffle, as files for about so many batches."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'landing')}/rows"
-    rows_per_file = ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
+    tasks = max(_MIN_FILES_PER_BATCH, rows.rdd.getNumPartitions())
+    rows_per_file = ceil(rows.count() / (batches * tasks))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     return Landing(path, ceil(files / batches))

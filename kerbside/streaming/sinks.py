@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.keyed import append_rows, highest_per_key
-from kerbside.sources.scratch import staging
+from kerbside.scratch import staging
 from kerbside.sources.table import Table
 
 

@@ -6,11 +6,10 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside import schemas
+from kerbside import schemas, scratch
 from kerbside.operators import decode, proximity, ranking, skew, tracks
 from kerbside.operators import positions as stored
 from kerbside.queries import dashboard, feed, vehicles
-from kerbside.sources import scratch
 from kerbside.sources.dataset import load
 from tests import awkward
 from tests.support import NOON, capture, frame, position, positions, record, rows_of

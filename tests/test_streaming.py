@@ -27,8 +27,9 @@ class Stream:
         self.numbers = count()
 
     def deliver(self, *rows, table=""):
-        """Kill the job just after its first write of ``rows``, restart it, and read its output."""
-        write_parquet(self.folder / "in" / f"{next(self.numbers)}.parquet", rows, self.schema)
+        """Kill the job after its first write, restart it, repeat the batch and read the output."""
+        batch = next(self.numbers)
+        write_parquet(self.folder / "in" / f"{batch}.parquet", rows, self.schema)
         commit = Table._commit
 
         def commit_and_die(*arguments):
@@ -40,11 +41,17 @@ class Stream:
             with pytest.raises(StreamingQueryException, match="killed"):
                 self._run()
         self._run()
+        # Without this marker Spark takes the finished batch for unfinished and delivers it again.
+        for marker in (str(batch), f".{batch}.crc"):
+            (self.folder / "checkpoint" / "commits" / marker).unlink()
+        assert self._run().lastProgress["numInputRows"] > 0
         return Table(self.spark, self.folder / "out" / table).read()
 
     def _run(self):
         source = self.spark.readStream.schema(self.schema).parquet(str(self.folder / "in"))
-        self.job(source, self.folder / "out", self.folder / "checkpoint").awaitTermination()
+        query = self.job(source, self.folder / "out", self.folder / "checkpoint")
+        query.awaitTermination()
+        return query
 
 
 @pytest.fixture
