@@ -39,7 +39,7 @@ _OPTIONS = {
     "--history": {"help": "Parquet metrics to start the history from"},
     "--legacy": {"action": "store_true", "help": "they are single files with Spanish columns"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
-    "task": {"choices": ("expire", "compact", "consolidate", "rebuild", "repair")},
+    "task": {"choices": ("expire", "compact", "rebuild", "repair")},
     "table": {"help": "location of a store or of an output table"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder with the input tables"},
@@ -165,12 +165,11 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Expire or compact the positions; consolidate, rebuild or repair the history."""
+    """Expire or compact the positions; rebuild or repair the history."""
     positions, history = options.home.positions, options.home.history
     tasks = {
         "expire": lambda: maintenance.expire_positions(spark, positions, options.retention_hours),
         "compact": lambda: maintenance.compact_positions(spark, positions).read(),
-        "consolidate": lambda: maintenance.consolidate_history(spark, history).read(),
         "rebuild": lambda: maintenance.rebuild_history(spark, positions, history).read(),
         "repair": lambda: maintenance.repair_history_gaps(spark, positions, history),
     }

@@ -1,7 +1,5 @@
 """Upkeep of the two stores: import, expiry, compaction and repair."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,16 +64,6 @@ def compact_positions(spark: SparkSession, positions_path: str) -> Table:
     return store
 
 
-def consolidate_history(spark: SparkSession, history_path: str) -> Table:
-    """Merge the many small segments that frequent runs leave into one per day. No row changes."""
-    history = history_store(spark, history_path)
-    per_day = Counter(segment.span.first.date() for segment in history.segments)
-    scattered = [segment for segment in history.segments if per_day[segment.span.first.date()] > 1]
-    if scattered:
-        history.rewrite(scattered, by_day(history.read(scattered)))
-    return history
-
-
 def rebuild_history(spark: SparkSession, positions_path: str, history_path: str) -> Table:
     """Recount every stored snapshot and write that over the history, as after a rule change."""
     history = history_store(spark, history_path)

@@ -14,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint every step; let Spark drop the steps nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The live vehicle table holds state for every bus, which need not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Lets Spark import Parquet files that pandas wrote.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.

@@ -1,5 +1,6 @@
 """The two stores: a rolling week of positions, and the metrics history that is kept for good."""
 
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
@@ -15,6 +16,9 @@ from kerbside.operators.metrics import keep_last_metrics
 from kerbside.scratch import staging
 from kerbside.sources.table import Span, Table, by_day, read_rows, time_spans, within
 
+# A past day of the history that lies in more segments than this is merged into one.
+MAX_SEGMENTS_PER_DAY = 4
+
 
 def position_store(spark: SparkSession, path: str) -> Table:
     """Open the position store for writing."""
@@ -89,6 +93,7 @@ def write_metrics(metrics: DataFrame, history: Table) -> int:
     repeated write make no difference.
     """
     _merge(metrics, history, lambda stored, new: keep_last_metrics(append_rows(stored, new)))
+    consolidate(history)
     return history.row_count
 
 
@@ -98,6 +103,20 @@ def overrule_metrics(metrics: DataFrame, history: Table) -> int:
     return history.row_count
 
 
+def consolidate(history: Table) -> None:
+    """Merge the small segments that frequent runs leave, once their day is over. No row changes."""
+    days = [segment.span.first.date() for segment in history.segments]
+    per_day = Counter(days)
+    per_day.pop(max(days, default=None), None)
+    scattered = [
+        segment
+        for segment, day in zip(history.segments, days)
+        if per_day[day] > MAX_SEGMENTS_PER_DAY
+    ]
+    if scattered:
+        history.rewrite(scattered, by_day(history.read(scattered)))
+
+
 def _merge(
     metrics: DataFrame, history: Table, resolve: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:

@@ -46,24 +46,34 @@ def stream_operator_board(
 
 
 def stream_sliding_activity(
-    positions: DataFrame, windows_path: str, checkpoint: str, every: timedelta | None = None
+    positions: DataFrame,
+    windows_path: str,
+    checkpoint: str,
+    every: timedelta | None = None,
+    retention_hours: float | None = None,
 ) -> StreamingQuery:
     """Keep exact seen and active buses per operator for hours that end every ten minutes."""
     spark = positions.sparkSession
     stream = positions.select("snapshot_ts", "operator_id", "plate", "state")
     log = Table(spark, f"{checkpoint}/positions", stream.schema, "snapshot_ts")
     windows = Table(spark, windows_path, sliding_activity(log.read([])).schema, "window_end")
-    refresh = LocalRefresh(log, windows, sliding_activity, "operator_id", HOUR, timedelta(0))
+    reach = HOUR, timedelta(0)
+    refresh = LocalRefresh(log, windows, sliding_activity, "operator_id", *reach, retention_hours)
     return start(stream, refresh, checkpoint, every)
 
 
 def stream_stall_alerts(
-    positions: DataFrame, alerts_path: str, checkpoint: str, every: timedelta | None = None
+    positions: DataFrame,
+    alerts_path: str,
+    checkpoint: str,
+    every: timedelta | None = None,
+    retention_hours: float | None = None,
 ) -> StreamingQuery:
     """Keep one alert per stall. A late row can move an alert, or withdraw it if the bus moved."""
     spark = positions.sparkSession
     stream = positions.select(*RECORD_KEY, "snapshot_ts", "plate", *ROUTE, "state")
     log = Table(spark, f"{checkpoint}/positions", stream.schema, "snapshot_ts")
     alerts = Table(spark, alerts_path, stall_alerts(log.read([])).schema, "start_ts")
-    refresh = LocalRefresh(log, alerts, stall_alerts, "plate", MAX_GAP, LONG_STANDSTILL + MAX_GAP)
+    reach = MAX_GAP, LONG_STANDSTILL + MAX_GAP
+    refresh = LocalRefresh(log, alerts, stall_alerts, "plate", *reach, retention_hours)
     return start(stream, refresh, checkpoint, every)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.clock import HOUR, wall_time
 from kerbside.operators.keyed import append_rows, highest_per_key
 from kerbside.scratch import staging
-from kerbside.sources.table import Table
+from kerbside.sources.stores import expire
+from kerbside.sources.table import Span, Table
 
 
 def start(
@@ -51,6 +53,8 @@ class LocalRefresh:
     to ``after`` it. Rows are kept in ``log``, and a batch recomputes only the times it can affect,
     for only its keys. Spark's state store could do this only by never letting anything go, whereas
     old segments of the log cost nothing until a late row calls for them.
+
+    ``retention_hours`` bounds the log. Rows that are older than that on arrival are then ignored.
     """
 
     log: Table
@@ -59,16 +63,24 @@ class LocalRefresh:
     key: str
     before: timedelta
     after: timedelta
+    retention_hours: float | None = None
 
     def __call__(self, batch: DataFrame) -> None:
-        log, results = self.log, self.results
+        log, reach = self.log, self.before + self.after
         arrived = log.append(batch)
-        reach = self.before + self.after
-        spans = [segment.span.widened(reach) for segment in arrived]
+        rows, spans = log.read(arrived), [segment.span.widened(reach) for segment in arrived]
+        if self.retention_hours is None or not arrived:
+            self._refresh(rows, spans)
+            return
+        oldest = wall_time(log.span.last) - self.retention_hours * HOUR
+        self._refresh(rows.where(F.col(log.time_column) >= oldest), spans)
+        expire(log, self.retention_hours + reach / HOUR)
+
+    def _refresh(self, arrived: DataFrame, spans: list[Span]) -> None:
+        log, results = self.log, self.results
         time = F.col(log.time_column)
         affected = (
-            log.read(arrived)
-            .groupBy(F.col(self.key).alias("affected"), F.to_date(time).alias("day"))
+            arrived.groupBy(F.col(self.key).alias("affected"), F.to_date(time).alias("day"))
             .agg((F.min(time) - self.after).alias("from"), (F.max(time) + self.before).alias("to"))
             .withColumns(
                 {"needs_from": F.col("from") - self.before, "needs_to": F.col("to") + self.after}

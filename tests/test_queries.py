@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,8 @@ from tests.support import assert_same_rows, database, write_parquet
 
 QUERIES = all_queries()
 
+GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
+
 # These sample, estimate, learn or iterate to convergence. Each has tests of its own.
 WITHOUT_SQL = {
     "approx_busy_services",
@@ -72,6 +75,8 @@ def outcomes(spark, datasets, request):
 def test_query(name, dataset, datasets, outcomes):
     columns, rows, plan = outcomes.pop((name, dataset)).result()
 
+    entry = next(line for line in GUIDE if line.startswith(f"| `{name}` |"))
+    assert entry.endswith(f"| {', '.join(columns)} |")
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
     assert rows or dataset == "empty"

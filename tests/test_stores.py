@@ -9,7 +9,9 @@ import pytest
 from kerbside import schemas
 from kerbside.plans import capture, maintenance
 from kerbside.plans.home import Home
+from kerbside.plans.naming import name_operators
 from kerbside.sources import legacy, stores, table
+from kerbside.sources.names import scan_operator_names
 from kerbside.sources.table import Table
 from tests import support
 from tests.support import NOON, at, frame, metric, poll, position, positions, rows_of, write_parquet
@@ -231,16 +233,30 @@ def test_legacy_files_import_unchanged(spark, home, tmp_path, unit):
     assert rows_of(history.drop("capture_id")) == [tuple(row.values()) for row in counts]
 
 
-def test_consolidation_merges_segments_and_keeps_rows(spark, home):
+def test_a_finished_day_is_merged_into_one_segment(spark, home, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_SEGMENTS_PER_DAY", 1)
     history = stores.history_store(spark, home.history)
-    for time in (at(days=-1), NOON, at(10)):
-        history.append(frame(spark, [metric(time, 2, 4, 1)], schemas.STORED_METRICS))
+    times, segments = [NOON, at(10), at(20), at(days=1)], []
+    for time in times:
+        stores.write_metrics(frame(spark, [metric(time, 2, 4, 1)], schemas.STORED_METRICS), history)
+        segments.append(len(history.segments))
 
-    merged = maintenance.consolidate_history(spark, home.history)
+    assert segments == [1, 2, 3, 2]
+    assert rows_of(history.read(), "snapshot_ts") == [(time,) for time in times]
+    assert len(stores.scan_metrics(spark, home.history, since=at(21)).inputFiles()) == 1
 
-    assert merged.segments[0] == history.segments[0] and len(merged.segments) == 2
-    assert rows_of(merged.read()) == rows_of(history.read())
-    assert len(stores.scan_metrics(spark, home.history, since=NOON).inputFiles()) == 1
+
+def test_jobs_run_on_a_file_system_other_than_the_local_one(spark, feed, tmp_path):
+    # Hadoop's client-side mount table stands in for a cluster's storage.
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.elsewhere.link./fleet", tmp_path.as_uri())
+    home = Home.under("viewfs://elsewhere/fleet/home")
+    for _ in range(2):
+        capture.run_capture(spark, feed, home.positions, home.history)
+        name_operators(spark, home.positions, home.names)
+
+    assert stores.scan_positions(spark, home.positions).count() == 3
+    assert rows_of(scan_operator_names(spark, home.names)) == [(2, "Operator 2")]
 
 
 def test_quarantining_again_adds_nothing(spark, home, tmp_path):

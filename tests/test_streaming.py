@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 import pytest
@@ -110,6 +111,17 @@ def test_late_rows_revise_only_their_windows(stream):
     ]
 
 
+def test_retention_bounds_the_log_but_not_the_results(spark, stream, tmp_path):
+    rows = stream(partial(fleet.stream_sliding_activity, retention_hours=24), schemas.POSITIONS)
+    rows.deliver(position(at(-600), "OLD"), position(at(-60), "CONTEXT"))
+    windows = rows.deliver(position(at(days=1)), position(NOON, "EDGE"), position(at(-600), "LATE"))
+
+    seen = dict(rows_of(windows, "window_end", "unique_buses"))
+    assert (seen[at(-600)], seen[NOON], seen[at(10)], seen[at(days=1)]) == (1, 2, 1, 1)
+    log = Table(spark, tmp_path / "checkpoint" / "positions").read()
+    assert set(rows_of(log, "plate")) == {("CONTEXT",), ("EDGE",), ("BUS1",)}
+
+
 def test_late_rows_move_and_withdraw_alerts(stream):
     rows = stream(fleet.stream_stall_alerts, schemas.POSITIONS)
     standing = [position(at(minute), bus, "stopped") for bus in "ABC" for minute in (0, 20, 40)]
