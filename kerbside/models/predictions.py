@@ -1,7 +1,7 @@
 """Predictions of fleet size, motion and speed.
 
-Each trains on the time before ``split`` and returns the later rows with both the prediction and
-what happened, so that its accuracy can be checked on data it has not seen.
+Those that take a ``split`` train on the time before it and return the later rows with both the
+prediction and what happened, so that their accuracy can be checked on data they have not seen.
 """
 
 from datetime import datetime
@@ -9,9 +9,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import is_weekend, minute_of_day, wall_time
-from kerbside.functions.geo import grid_cell, has_valid_coordinates
+from kerbside.functions.clock import (
+    DAY,
+    HOUR,
+    INSTANT,
+    is_weekend,
+    minute_of_day,
+    ticks_between,
+    wall_time,
+)
+from kerbside.functions.geo import CELL, grid_cell, has_valid_coordinates
 from kerbside.models.factors import Factor, FactorModel
+from kerbside.operators.activity import retain_recent
 from kerbside.operators.panels import filter_level
 from kerbside.operators.positions import (
     TOP_SPEED_KMH,
@@ -58,6 +67,28 @@ def forecast_moving_buses(history: DataFrame, split: datetime) -> DataFrame:
     )
 
 
+def next_day_forecast(history: DataFrame) -> DataFrame:
+    """The moving fleet to expect at every half hour of the 24 hours after the history ends.
+
+    It learns from the whole history, and covers the operators that reported in its last day.
+    """
+    time = F.col("snapshot_ts")
+    rows = filter_level(history, OPERATOR_LEVEL)
+    model = FactorModel.fit(rows.withColumns(_calendar()), "moving_buses", FLEET_FACTORS)
+    ahead = rows.agg(ticks_between(F.max(time) + INSTANT, F.max(time) + DAY, HOUR / 2)).scalar()
+    future = (
+        retain_recent(rows, hours=24)
+        .select("operator_id")
+        .distinct()
+        .withColumn("ticks", ahead)
+        .withColumn("snapshot_ts", F.explode("ticks"))
+        .withColumns(_calendar())
+    )
+    return model.predict(future, "predicted").select(
+        "operator_id", time.alias("tick_ts"), "predicted"
+    )
+
+
 def predict_next_motion(positions: DataFrame, split: datetime) -> DataFrame:
     """The probability that a bus is moving at its next snapshot, given its present row."""
     training = _motion_examples(positions.where(_before(split)))
@@ -70,12 +101,7 @@ def predict_next_motion(positions: DataFrame, split: datetime) -> DataFrame:
 
 def predict_road_speed(positions: DataFrame, split: datetime) -> DataFrame:
     """The speed to expect of a running bus at its place and time: a yardstick for congestion."""
-    running = positions.where(
-        is_moving() & has_valid_coordinates() & is_plausible_speed("speed_avg")
-    ).withColumns(grid_cell(SPEED_CELLS_PER_DEGREE))
-    rows = distinct_records(
-        running, "snapshot_ts", "operator_id", "service_id", "cell_y", "cell_x", "speed_avg"
-    ).withColumns(_calendar())
+    rows = _speed_examples(positions)
     model = FactorModel.fit(rows.where(_before(split)), "speed_avg", SPEED_FACTORS)
     return model.predict(rows.where(~_before(split)), "kmh").select(
         *RECORD_KEY,
@@ -84,6 +110,35 @@ def predict_road_speed(positions: DataFrame, split: datetime) -> DataFrame:
     )
 
 
+def live_congestion(positions: DataFrame) -> DataFrame:
+    """Per map cell: how fast buses ran in the store's last hour, against what is usual there then.
+
+    The usual speed is learned from all earlier positions. A ``speed_ratio`` well under 1 over
+    several observations is a jam that the rush hour alone does not explain.
+    """
+    rows = _speed_examples(positions)
+    is_recent = F.col("snapshot_ts") >= positions.agg(F.max("snapshot_ts") - HOUR).scalar()
+    model = FactorModel.fit(rows.where(~is_recent), "speed_avg", SPEED_FACTORS)
+    return (
+        model.predict(rows.where(is_recent), "kmh")
+        .groupBy(*CELL)
+        .agg(
+            F.count("*").alias("observations"),
+            F.avg("speed_avg").alias("mean_kmh"),
+            F.avg("kmh").alias("usual_kmh"),
+        )
+        .withColumn("speed_ratio", F.try_divide("mean_kmh", "usual_kmh"))
+    )
+
+
+def _speed_examples(positions: DataFrame) -> DataFrame:
+    running = positions.where(
+        is_moving() & has_valid_coordinates() & is_plausible_speed("speed_avg")
+    ).withColumns(grid_cell(SPEED_CELLS_PER_DEGREE))
+    columns = ["snapshot_ts", "operator_id", "service_id", *CELL, "speed_avg"]
+    return distinct_records(running, *columns).withColumns(_calendar())
+
+
 def _motion_examples(positions: DataFrame) -> DataFrame:
     band = F.when(is_plausible_speed("speed_avg"), F.ceil(F.col("speed_avg") / 10)).otherwise(-1)
     described = positions.withColumns({"in_service": is_in_service(), "speed_band": band})

@@ -1,5 +1,6 @@
 """The dashboard job: publish the dataset behind every panel."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -15,6 +16,8 @@ from kerbside.sources.names import scan_operator_names
 from kerbside.sources.stores import scan_metrics, scan_positions
 from kerbside.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class View:
@@ -64,8 +67,10 @@ def refresh_dashboard(
         table.replace(builders[panel]())
         return table.row_count
 
-    row_counts = [0] * len(builders)
-    if not staleness.isEmpty():
+    if staleness.isEmpty():
+        log.warning("no metrics in the %g hours before %s", view.lookback_hours, as_of)
+        row_counts = [0] * len(builders)
+    else:
         row_counts = side_by_side(spark, *(partial(publish, panel) for panel in builders))
     summary = (
         F.struct(F.lit(panel).alias("panel"), F.lit(rows).cast("long").alias("row_count"))

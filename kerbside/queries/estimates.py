@@ -37,6 +37,11 @@ def forecast_moving_buses(spark: SparkSession, data_dir: str, split: datetime =
     return predictions.forecast_moving_buses(load(spark, data_dir, "metrics_history"), split)
 
 
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active operator's expected moving fleet for every half hour of the coming day."""
+    return predictions.next_day_forecast(load(spark, data_dir, "metrics_history"))
+
+
 def predict_next_motion(spark: SparkSession, data_dir: str, split: datetime = SPLIT) -> DataFrame:
     """The probability that each bus is moving at its next snapshot."""
     return predictions.predict_next_motion(_positions(spark, data_dir), split)
@@ -47,6 +52,11 @@ def predict_road_speed(spark: SparkSession, data_dir: str, split: datetime = SPL
     return predictions.predict_road_speed(_positions(spark, data_dir), split)
 
 
+def live_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last hour's speed in each map cell against the usual one for that place and time."""
+    return predictions.live_congestion(_positions(spark, data_dir))
+
+
 def cluster_service_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services in four groups by the shape of their day."""
     return services.cluster_service_profiles(load(spark, data_dir, "metrics_history"))

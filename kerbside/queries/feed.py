@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.operators import decode, feed_health, metrics
 from kerbside.operators.responses import classify_responses
 from kerbside.plans import capture
-from kerbside.schemas import METRICS, RECORD_KEY
+from kerbside.schemas import RECORD_KEY
 from kerbside.scratch import scratch_folder
 from kerbside.sources import feed
 from kerbside.sources.dataset import load, table_path
@@ -92,8 +92,7 @@ def union_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with its idle counts and percentages worked out afresh from the counts."""
-    counts = load(spark, data_dir, "metrics_history").drop("idle_buses", "moving_pct")
-    return metrics.derive_rates(counts).select(*METRICS.names)
+    return metrics.derive_rates(load(spark, data_dir, "metrics_history"))
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from kerbside import schemas
+from kerbside.files import Location
 from kerbside.operators.responses import classify_responses, usable_captures
 from kerbside.sources.table import read_rows
 
@@ -23,6 +24,8 @@ LAYOUTS = ("captures", "responses", "json")
 
 def scan_snapshots(spark: SparkSession, path: str, layout: str = "captures") -> DataFrame:
     """The captures in a landing folder. Raw responses that are not usable are left out."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"no landing folder at {path}")
     if layout == "captures":
         return read_rows(spark, path, schemas.CAPTURES)
     return usable_captures(classify_responses(scan_responses(spark, path, layout)))

@@ -60,12 +60,14 @@ def write_positions(positions: DataFrame, store: Table, hours: float = RETENTION
 def append_unseen(rows: DataFrame, table: Table, key: list[str]) -> None:
     """Append the rows whose ``key``, which includes ``capture_id``, the table does not hold.
 
-    Ids grow with arrival, so Parquet statistics rule out nearly all of the table unread.
+    Ids grow with arrival, so Parquet statistics rule out nearly all of the table unread, and only
+    a run that repeats or interleaves captures needs a join.
     """
     lowest, highest = rows.agg(F.min("capture_id"), F.max("capture_id")).first()
-    if lowest is not None:
-        seen = table.read().where(F.col("capture_id").between(lowest, highest))
-        table.append(rows.join(seen.select(key).distinct(), key, "left_anti"))
+    if lowest is None:
+        return
+    seen = table.read().where(F.col("capture_id").between(lowest, highest)).select(key)
+    table.append(rows if seen.isEmpty() else rows.join(seen.distinct(), key, "anti"))
 
 
 def expire(store: Table, hours: float = RETENTION_HOURS) -> None:

@@ -184,6 +184,34 @@ def test_forecasts_ignore_what_happened_after_the_split(spark):
     assert forecast(50) == pytest.approx([noon, night, new_at_noon, new_at_night])
 
 
+def test_the_coming_day_follows_the_rhythm_of_active_operators(spark):
+    def rhythm(time):
+        return 40 if 6 <= time.hour < 20 else 4
+
+    past = [at(-30 * step) for step in range(14 * 48)]
+    rows = [metric(time, 2, 50, rhythm(time)) for time in past]
+    rows += [metric(at(days=-2), 3, 50, 0), metric(NOON, 4, 9, 9, "101")]
+
+    forecast = rows_of(predictions.next_day_forecast(frame(spark, rows, schemas.METRICS)))
+
+    assert [row[:2] for row in forecast] == [(2, at(30 * step)) for step in range(1, 49)]
+    assert all(buses == pytest.approx(rhythm(time), abs=1.5) for _, time, buses in forecast)
+
+
+def test_a_jam_stands_out_from_a_street_that_is_always_slow(spark):
+    usual, now = {1.0: 10.0, 2.0: 40.0}, {1.0: 10.0, 2.0: 10.0, None: 10.0, 3.0: 255.0}
+    rows = [
+        position(at(days=-day), lat=lat, speed_avg=kmh)
+        for day in range(100)
+        for lat, kmh in (usual if day else now).items()
+    ]
+    cells = predictions.live_congestion(positions(spark, rows + rows[:2]))
+    assert rows_of(cells, "cell_y", "observations", "speed_ratio") == [
+        (200, 1, pytest.approx(1, abs=0.1)),
+        (400, 1, pytest.approx(0.25, abs=0.02)),
+    ]
+
+
 def test_models_answer_without_any_training_rows(spark):
     rows = positions(spark, [position(NOON, speed_avg=None, lat=None), position(at(10))])
     assert rows_of(predictions.predict_next_motion(rows, NOON), "probability") == [(0.0,)]

@@ -25,7 +25,9 @@ WITHOUT_SQL = {
     "cluster_service_profiles",
     "forecast_moving_buses",
     "infer_missing_service",
+    "live_congestion",
     "live_map_sample",
+    "next_day_forecast",
     "predict_next_motion",
     "predict_road_speed",
     "route_shapes",

@@ -97,7 +97,10 @@ def test_a_feed_without_accepted_records_writes_nothing(spark, home, tmp_path):
     run = capture.run_capture(spark, feed, home.positions, home.history)
     assert run.accepted == 0 and run.report.isEmpty()
     assert run.skipped == {"stale": 1, "malformed": 2}
-    idle = capture.run_capture(spark, tmp_path / "nothing landed", home.positions, home.history)
+    with pytest.raises(FileNotFoundError):
+        capture.run_capture(spark, tmp_path / "landing", home.positions, home.history)
+    (tmp_path / "landing").mkdir()
+    idle = capture.run_capture(spark, tmp_path / "landing", home.positions, home.history)
     assert idle.accepted == 0 and not any(idle.skipped.values())
     assert not (tmp_path / "home").exists()
 
