@@ -104,16 +104,23 @@ def daily_fleet_rollup(history: DataFrame) -> DataFrame:
         .otherwise("service")
     )
     day = F.to_date("snapshot_ts").alias("snapshot_date")
-    highest_then_earliest = F.struct(-F.col("total_buses"), "snapshot_ts")
+    snapshots, moving = F.sum("snapshots"), F.sum("moving_buses")
+    # With one row per fleet size, the peak's time has no ties and both steps can hash, not sort.
     return (
         services.unionByName(wider, allowMissingColumns=True)
-        .groupBy(day, scope.alias("scope"), "operator_id", "service_id")
+        .groupBy(day, "operator_id", "service_id", "total_buses")
         .agg(
             F.count("*").alias("snapshots"),
+            F.min("snapshot_ts").alias("first_ts"),
+            moving.alias("moving_buses"),
+        )
+        .groupBy("snapshot_date", scope.alias("scope"), "operator_id", "service_id")
+        .agg(
+            snapshots.alias("snapshots"),
             F.max("total_buses").alias("peak_buses"),
-            F.min_by("snapshot_ts", highest_then_earliest).alias("peak_ts"),
-            F.avg("moving_buses").alias("mean_moving"),
-            percent(F.sum("moving_buses"), F.sum("total_buses")).alias("moving_pct"),
+            F.max_by("first_ts", "total_buses").alias("peak_ts"),
+            (moving / snapshots).alias("mean_moving"),
+            percent(moving, F.sum(F.col("total_buses") * F.col("snapshots"))).alias("moving_pct"),
         )
     )
 

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Lets Spark import Parquet files that pandas wrote.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # A micro-batch runs more generated classes than the default 100, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
