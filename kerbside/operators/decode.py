@@ -79,14 +79,14 @@ def explode_records(captures: DataFrame) -> DataFrame:
     """One row per element of a capture, with its index, its text and its ``fields``.
 
     A large feed is decoded without any shuffle. In a smaller one, outsized captures are shared
-    out among the tasks first, and so are all captures if there would otherwise be idle cores.
+    out among the tasks first, and so are all captures if half the cores would otherwise idle.
     """
     cores = captures.sparkSession.sparkContext.defaultParallelism
     waves = 1 if captures.isStreaming else captures.rdd.getNumPartitions() / cores
     if waves >= _MANY_WAVES:
         records = _records(captures)
     else:
-        shared = (F.array_size("posiciones") > OUTSIZED_CAPTURE) | (waves < 1)
+        shared = (F.array_size("posiciones") > OUTSIZED_CAPTURE) | (waves <= 0.5)
         part = F.floor(F.col("record_pos") / _RECORDS_PER_SLICE)
         spread = _records(captures.where(shared)).repartition(cores, "capture_id", part)
         records = _records(captures.where(~shared)).unionByName(spread)

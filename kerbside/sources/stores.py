@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside import schemas
 from kerbside.functions.clock import wall_time
@@ -40,7 +41,7 @@ def scan_metrics(spark: SparkSession, path: str, since: datetime | None = None)
     return _scan(spark, path, schemas.METRICS, since)
 
 
-def _scan(spark: SparkSession, path: str, schema, since: datetime | None) -> DataFrame:
+def _scan(spark: SparkSession, path: str, schema: StructType, since: datetime | None) -> DataFrame:
     if since is None:
         return read_rows(spark, path, schema)
     rows = read_rows(spark, path, schema, Span(since, datetime.max))
