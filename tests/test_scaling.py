@@ -2,6 +2,7 @@
 
 from random import Random
 from statistics import median
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside import schemas, scratch
 from kerbside.operators import decode, proximity, ranking, skew, tracks
 from kerbside.operators import positions as stored
-from kerbside.queries import dashboard, feed, vehicles
+from kerbside.queries import dashboard, feed, network, vehicles
 from kerbside.sources.dataset import load
 from tests import awkward
 from tests.support import NOON, capture, frame, position, positions, record, rows_of
@@ -163,6 +164,25 @@ def test_time_limits_reach_the_parquet_scan(spark, samples, setting, query):
     assert "GreaterThanOrEqual(snapshot_ts" in final_plan(query(spark, samples / "sf0.001"))
 
 
+@pytest.mark.parametrize("query", [dashboard.snapshot_leaderboard, network.travel_time_reach])
+def test_results_outlive_all_that_an_executor_held(spark, samples, query):
+    result = query(spark, samples / "sf0.001")
+    before = rows_of(result)
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+        cached.unpersist(True)
+
+    assert before and rows_of(result) == before
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_leave_with_their_block(spark):
     with scratch.staging(spark.range(3)) as rows:
         assert all(scratch.shared_folder(spark).split(":")[-1] in f for f in rows.inputFiles())
