@@ -1,5 +1,6 @@
 """Run the fleet telemetry jobs and queries."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -29,7 +30,8 @@ _OPTIONS = {
     "--retention-hours": {"type": float, "default": RETENTION_HOURS},
     "--catalog": {"help": "official route sheet; without one, names are placeholders"},
     "--catalog-format": {"choices": ("parquet", "csv"), "default": "parquet"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "the viewer's clock; now by default"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "the viewer's clock"},
+    "--split": {"type": datetime.fromisoformat, "help": "when a model's training period ends"},
     "--lookback-hours": {"type": float, "default": LOOKBACK_HOURS},
     "--operators": {"type": int, "nargs": "*", "default": (), "help": "ids; all by default"},
     "--keep-known": {"action": "store_true", "help": "merge into the names instead of replacing"},
@@ -81,7 +83,7 @@ def _parser() -> ArgumentParser:
     add("maintain", _maintain, "task", "--home", "--retention-hours")
     add("read", _read, "table", "--output")
     add("unused", _unused, "table")
-    add("query", _query, "name", "data_dir", "--output")
+    add("query", _query, "name", "data_dir", "--output", "--as-of", "--split")
     return parser
 
 
@@ -133,7 +135,7 @@ def _names(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Publish the dataset behind every dashboard panel."""
+    """Publish the dataset behind every dashboard panel, as of now unless told otherwise."""
     home, view = options.home, _view(options)
     return refresh_dashboard(spark, home.positions, home.history, home.names, home.dashboard, view)
 
@@ -189,7 +191,11 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Run a named query on a folder of input tables."""
-    return _deliver(all_queries()[options.name](spark, options.data_dir), options.output)
+    query = all_queries()[options.name]
+    times = {name: time for name in ("as_of", "split") if (time := getattr(options, name))}
+    if unused := times.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} takes no {' and no '.join(sorted(unused))}")
+    return _deliver(query(spark, options.data_dir, **times), options.output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> DataFrame | None:

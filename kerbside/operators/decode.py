@@ -6,7 +6,7 @@ that of the newest; the speeds of all four decide whether the bus is moving.
 
 from enum import IntEnum
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside import schemas
@@ -44,23 +44,12 @@ class Field(IntEnum):
 
 
 def decode_positions(
-    captures: DataFrame,
-    max_age_min: float = MAX_AGE_MIN,
-    moving_kmh: float = MOVING_KMH,
-    skipped: Observation | None = None,
+    captures: DataFrame, max_age_min: float = MAX_AGE_MIN, moving_kmh: float = MOVING_KMH
 ) -> DataFrame:
-    """One position per record that is well-formed and fresh. Repeated records stay repeated.
-
-    ``skipped`` receives the numbers of ``stale`` and ``malformed`` records from the same pass.
-    """
-    parsed = parse_records(captures)
-    if skipped is not None:
-        is_stale = rejection_reason(max_age_min) == "stale"
-        parsed = parsed.observe(
-            skipped, F.count_if(is_stale).alias("stale"), F.count_if(~is_stale).alias("malformed")
-        )
+    """One position per record that is well-formed and fresh. Repeated records stay repeated."""
     return (
-        parsed.transform(drop_malformed)
+        parse_records(captures)
+        .transform(drop_malformed)
         .transform(drop_stale, max_age_min)
         .transform(speed_stats)
         .transform(classify_motion, moving_kmh)
@@ -68,6 +57,18 @@ def decode_positions(
     )
 
 
+def decode_records(
+    captures: DataFrame, max_age_min: float = MAX_AGE_MIN, moving_kmh: float = MOVING_KMH
+) -> DataFrame:
+    """``decode_positions``, but rejected records stay too, told apart by a non-null ``reason``."""
+    return (
+        parse_records(captures)
+        .transform(speed_stats)
+        .transform(classify_motion, moving_kmh)
+        .select(*schemas.POSITIONS.names, rejection_reason(max_age_min).alias("reason"))
+    )
+
+
 def parse_records(captures: DataFrame) -> DataFrame:
     """One row per record with whatever could be read from it; the rest is null."""
     parsed = captures.transform(explode_records).transform(extract_speeds).transform(type_fields)

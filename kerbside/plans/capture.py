@@ -3,10 +3,10 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.activity import RETENTION_HOURS, operator_report, store_coverage
-from kerbside.operators.decode import decode_positions
+from kerbside.operators.decode import decode_positions, decode_records
 from kerbside.operators.feed_health import rejected_records
 from kerbside.operators.metrics import fleet_metrics
 from kerbside.operators.responses import classify_responses, usable_captures
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 
 class CaptureRun(NamedTuple):
-    """What a capture run found: counts of records, a row per operator and one on the stores."""
+    """What a capture run found: records by outcome, a row per operator and one on the stores."""
 
     accepted: int
     skipped: dict[str, int]
@@ -45,39 +45,39 @@ def run_capture(
 ) -> CaptureRun:
     """Apply the landed feed to both stores, and report on them as written."""
     store, history = position_store(spark, positions_path), history_store(spark, history_path)
-    skipped = Observation()
-    positions = decode_positions(scan_snapshots(spark, feed_path, layout), skipped=skipped)
-    accepted = update_stores(positions, store, history, retention_hours)
+    records = decode_records(scan_snapshots(spark, feed_path, layout))
+    accepted, skipped = update_stores(records, store, history, retention_hours)
     stored = store.read(), history.read()
-    log.info("skipped records: %s", skipped.get)
     coverage = store_coverage(*stored, retention_hours)
-    return CaptureRun(accepted, skipped.get, operator_report(*stored), coverage)
+    return CaptureRun(accepted, skipped, operator_report(*stored), coverage)
 
 
 def update_stores(
-    positions: DataFrame, store: Table, history: Table, retention_hours: float = RETENTION_HOURS
-) -> int:
-    """Write decoded positions and their metrics, and return how many there were.
+    records: DataFrame, store: Table, history: Table, retention_hours: float = RETENTION_HOURS
+) -> tuple[int, dict[str, int]]:
+    """Write the accepted records and their metrics. Returns their number, and the rest by reason.
 
-    Both writes can be repeated without effect, and the metrics come from all the positions given,
+    Both writes can be repeated without effect, and the metrics come from all accepted records,
     not only from those new to the store. A run that stopped between the two is therefore finished
-    by running it again. Without positions nothing is written.
+    by running it again. If no record is accepted, nothing is written.
     """
-    with staging(positions) as decoded:
-        if accepted := decoded.count():
+    with staging(records) as decoded:
+        skipped = dict(decoded.groupBy("reason").count().collect())
+        if accepted := skipped.pop(None, 0):
+            positions = decoded.where("reason IS NULL")
             side_by_side(
                 store.spark,
-                lambda: write_positions(decoded, store, retention_hours),
-                lambda: write_metrics(fleet_metrics(decoded), history),
+                lambda: write_positions(positions, store, retention_hours),
+                lambda: write_metrics(fleet_metrics(positions), history),
             )
+    log.info("accepted %d records and skipped %s", accepted, skipped or "none")
     log.info(
-        "accepted %d records; the stores hold %d positions over %s and %d history rows",
-        accepted,
+        "the stores hold %d positions over %s and %d history rows",
         store.row_count,
         store.span.last - store.span.first if store.span else "no time",
         history.row_count,
     )
-    return accepted
+    return accepted, skipped
 
 
 def ingest_positions(

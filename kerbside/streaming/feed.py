@@ -15,7 +15,7 @@ from kerbside.operators.activity import (
     retain_recent,
     window_activity,
 )
-from kerbside.operators.decode import decode_positions
+from kerbside.operators.decode import decode_positions, decode_records
 from kerbside.operators.keyed import append_rows
 from kerbside.operators.metrics import fleet_metrics
 from kerbside.operators.responses import USABLE, classify_responses
@@ -50,12 +50,13 @@ def stream_capture_run(
     store, history = position_store(spark, positions_path), history_store(spark, history_path)
     report = Table(spark, report_path)
 
-    def write(positions: DataFrame) -> None:
-        if update_stores(positions, store, history, retention_hours) or not report.segments:
+    def write(records: DataFrame) -> None:
+        accepted, _ = update_stores(records, store, history, retention_hours)
+        if accepted or not report.segments:
             report.replace(operator_report(store.read(), history.read()))
 
     captures = watch_snapshots(spark, landing_path, layout, files_per_batch)
-    return start(decode_positions(captures), write, checkpoint, every)
+    return start(decode_records(captures), write, checkpoint, every)
 
 
 def stream_positions(

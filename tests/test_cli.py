@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from kerbside.cli import main
 from tests.support import record
 
@@ -43,3 +45,10 @@ def test_imported_stores_take_captures_and_queries_run_by_name(spark, samples, t
     main(f"query capture_run {data}".split())
 
     assert set(capsys.readouterr().out.splitlines()) < job
+
+
+def test_a_query_takes_the_viewers_clock_if_it_has_one(spark, samples, capsys):
+    main(f"query data_staleness {samples}/sf0.001 --as-of 2026-06-16T11:00".split())
+    assert " -60|" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no as_of"):
+        main(f"query gps_jumps {samples}/sf0.001 --as-of 2026-06-16T11:00".split())

@@ -96,12 +96,12 @@ def test_a_feed_without_accepted_records_writes_nothing(spark, home, tmp_path):
     feed = write_parquet(tmp_path / "feed.parquet", captures, schemas.CAPTURES)
     run = capture.run_capture(spark, feed, home.positions, home.history)
     assert run.accepted == 0 and run.report.isEmpty()
-    assert run.skipped == {"stale": 1, "malformed": 2}
+    assert run.skipped == {"stale": 1, "too_short": 2}
     with pytest.raises(FileNotFoundError):
         capture.run_capture(spark, tmp_path / "landing", home.positions, home.history)
     (tmp_path / "landing").mkdir()
     idle = capture.run_capture(spark, tmp_path / "landing", home.positions, home.history)
-    assert idle.accepted == 0 and not any(idle.skipped.values())
+    assert idle.accepted == 0 and idle.skipped == {}
     assert not (tmp_path / "home").exists()
 
 
