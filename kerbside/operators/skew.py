@@ -1,6 +1,7 @@
 """Keeping a hot key, which may hold a third of all rows, from landing in one task."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,19 +38,38 @@ def hot_key_filter(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
 
 def join_around_hot_keys(
-    rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: list[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join two large inputs, of which ``table`` has a bounded number of rows per ``key``.
+    """Join two large inputs, of which ``rows`` may have hot keys and ``table`` has fewer per key.
 
-    The rows of hot keys stay where they are, and their few partners are broadcast to them. What
-    is left is an ordinary shuffle join without skew.
+    The partners of the hot keys are counted. If they are few, they are broadcast and the hot rows
+    stay where they are. Otherwise the hot rows are dealt over many tasks, each with a copy of the
+    partners. What is left is an ordinary shuffle join without skew. ``probe`` has the same keys as
+    ``rows``, for when those are costly to compute.
     """
-    if (is_hot := hot_key_filter(rows, key)) is None:
+    if (is_hot := hot_key_filter(rows if probe is None else probe, key)) is None:
         return rows.join(table.hint("merge"), key, how)
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
+    partners = checkpointed(table.where(is_hot))
+    if partners.count() <= MAX_BROADCAST_ROWS:
+        hot = rows.where(is_hot).join(F.broadcast(partners), key, how)
+    else:
+        hot = _salted_join(rows.where(is_hot), partners, key, how)
     return rows.where(~is_hot).join(table.hint("merge"), key, how).unionByName(hot)
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = f"salt_{uuid4().hex}"
+    # Even equal rows must part, so the salt counts rows. The checkpoint keeps it through retries.
+    dealt = checkpointed(rows.withColumn(salt, F.monotonically_increasing_id() % tasks))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1))))
+    return dealt.join(copies.hint("merge"), [*key, salt], how).drop(salt)
+
+
 class Lookup:
     """A derived table with a few rows per ``key``, computed once, to be joined to large inputs.
 
