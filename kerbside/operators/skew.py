@@ -75,13 +75,15 @@ class Lookup:
 
     Spark cannot tell the size of such a table in advance, so it would shuffle the large side even
     for a handful of rows. Nor can it split a hot key in a join that an aggregation feeds directly.
-    Here the table is counted first, and broadcast whole only if it is small.
+    Here the table is counted first, and broadcast whole only if it is small. A row that holds a
+    list counts as its number of ``entries``.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str]):
+    def __init__(self, table: DataFrame, key: Sequence[str], entries: Column | None = None):
         self._table = checkpointed(table)
         self._key = list(key)
-        self._is_small = self._table.count() <= MAX_BROADCAST_ROWS
+        size = F.count("*") if entries is None else F.sum(entries)
+        self._is_small = (self._table.agg(size).first()[0] or 0) <= MAX_BROADCAST_ROWS
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined with the table as ``inner``, ``left``, ``semi`` or ``anti``."""
