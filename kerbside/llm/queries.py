@@ -1,21 +1,64 @@
 """Each operator with its production settings, applied to the whole of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.classifier import score_quality, train_quality_model, with_labels
 from kerbside.llm.columns import SPACE
+from kerbside.llm.decontamination import find_leaks
 from kerbside.llm.jaccard import JaccardJoin
+from kerbside.llm.language import identify_languages, train_language_model
 from kerbside.llm.mixing import SourceMix, repeating_weights
 from kerbside.llm.passages import remove_repeated_passages
+from kerbside.llm.pii import replace_personal_data
+from kerbside.llm.rules import apply_rules
 from kerbside.llm.sharding import assign_shards
 from kerbside.llm.tables import load
 
+# The session setting that holds the key for surrogates. Spark hides "secret" settings in its logs.
+SURROGATE_KEY_SETTING = "spark.kerbside.surrogates.secret"
+
 
 def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies: those linked by 85% of their four-word shingles."""
     return JaccardJoin(load(spark, data_dir, "documents"), width=4, threshold=0.85).components()
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts and whether it passes the standard rules.
+
+    ``base_failed`` marks those that have under 50 words or are more than half repetition.
+    """
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = apply_rules(load(spark, data_dir, "documents"), report=counts)
+    base_failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
+    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where they stand.
+
+    Set ``SURROGATE_KEY_SETTING`` for real data. The default key is public, so it hides nothing.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "for trials only")
+    replaced = replace_personal_data(load(spark, data_dir, "documents"), key.encode())
+    return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages, learnt from the labels of those that are not held out."""
+    documents = load(spark, data_dir, "documents").withColumn("held_out", _is_held_out())
+    model = train_language_model(documents.where(~F.col("held_out")))
+    identified = identify_languages(documents, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "languages")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document has passages of the benchmark, and of which items."""
+    found = find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that an earlier one has."""
     cleaned = remove_repeated_passages(load(spark, data_dir, "documents"), window=13)
@@ -24,6 +67,14 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, learnt from the labels that are not held out."""
+    documents = load(spark, data_dir, "documents")
+    labels = load(spark, data_dir, "labels").where(~_is_held_out())
+    scored = score_quality(documents, train_quality_model(with_labels(documents, labels)))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one of 64 shards that it belongs in."""
     return assign_shards(load(spark, data_dir, "documents"))
@@ -37,3 +88,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mix(documents: DataFrame) -> SourceMix:
     """One and a half times the corpus, from sources weighted 5, 2, 1 in turn, in two epochs."""
     return SourceMix(documents, repeating_weights([5, 2, 1]), budget=1.5, max_epochs=2)
+
+
+def _is_held_out() -> Column:
+    """A fixed quarter of the documents, which models do not learn from and can be judged on."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))

@@ -1,6 +1,7 @@
 """DuckDB statements of what the corpus queries return, written without their methods."""
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_GAP = r"[\x20\x09-\x0D]*"
 _LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 SIMILARITY_COMPONENTS = f"""
@@ -27,6 +28,39 @@ SELECT doc_id, size AS n_shingles, min(reached) AS component_id
 FROM reach JOIN sizes USING (doc_id) GROUP BY ALL
 """
 
+QUALITY_RULES = f"""
+WITH worded AS (
+    SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format("text")} AS words FROM documents),
+runs AS (
+    SELECT doc_id, i, count(*) OVER (PARTITION BY doc_id, words[i:i + 2]) AS uses
+    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS i FROM worded)),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place) AS repeat_words
+    FROM (SELECT doc_id, unnest([i, i + 1, i + 2]) AS place FROM runs WHERE uses > 1) GROUP BY ALL),
+lined AS (
+    SELECT doc_id, count(*) AS lines, count(*) - count(DISTINCT line) AS dup_lines,
+        avg(regexp_matches(line, '^{_GAP}[-*•‣◦]')::INT) AS bullets,
+        avg(regexp_matches(line, '([.][.][.]|…){_GAP}$')::INT) AS teasers
+    FROM (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM worded)
+    WHERE len({_WORDS.format("line")}) > 0 GROUP BY ALL),
+measured AS (
+    SELECT *, len(words) AS n_words,
+        length(regexp_replace(text, '{_GAP}', '', 'g')) AS word_chars,
+        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+        len(regexp_extract_all(text, '[0-9[:punct:]]')) AS signs,
+        len(regexp_extract_all(text, '[A-Z]')) AS capitals,
+        len(regexp_extract_all(text, '[a-z]')) AS small_letters,
+        coalesce(dup_lines, 0) AS n_dup_lines, coalesce(repeat_words, 0) AS n_repeat_words
+    FROM worded LEFT JOIN repeats USING (doc_id) LEFT JOIN lined USING (doc_id))
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+    NOT base_failed AND 2 * n_dup_lines <= lines AND word_chars BETWEEN 3 * n_words AND 10 * n_words
+        AND 10 * n_symbols <= n_words AND 2 * signs <= word_chars
+        AND capitals <= greatest(small_letters, length(text) / 4)
+        AND bullets <= 0.9 AND teasers <= 0.3 AS kept
+FROM measured
+"""
+
 SUBSTRING_DEDUP = f"""
 WITH worded AS (SELECT doc_id, {_WORDS.format("text")} AS words FROM documents),
 placed AS (
