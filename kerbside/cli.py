@@ -8,11 +8,17 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside import schemas
 from kerbside.operators.activity import RETENTION_HOURS
 from kerbside.operators.panels import LOOKBACK_HOURS
 from kerbside.plans import capture, maintenance, naming
 from kerbside.plans.cold_start import feed_to_dashboard
-from kerbside.plans.dashboard import View, refresh_dashboard
+from kerbside.plans.dashboard import (
+    View,
+    publish_plain_parquet,
+    refresh_dashboard,
+    refresh_saved_views,
+)
 from kerbside.plans.home import Home
 from kerbside.queries.index import all_queries
 from kerbside.session import get_session
@@ -34,6 +40,7 @@ _OPTIONS = {
     "--split": {"type": datetime.fromisoformat, "help": "when a model's training period ends"},
     "--lookback-hours": {"type": float, "default": LOOKBACK_HOURS},
     "--operators": {"type": int, "nargs": "*", "default": (), "help": "ids; all by default"},
+    "--views": {"required": True, "help": "Parquet table of saved views"},
     "--keep-known": {"action": "store_true", "help": "merge into the names instead of replacing"},
     "--every-seconds": {"type": float, "help": "keep running; by default stop when caught up"},
     "--files-per-batch": {"type": int},
@@ -59,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("kerbside").setLevel(logging.INFO)
     result = options.run(get_session(), options)
     if result is not None:
-        result.show(_SHOWN_ROWS, truncate=60)
+        result.show(_SHOWN_ROWS, truncate=0 if "folder" in result.columns else 60)
 
 
 def _parser() -> ArgumentParser:
@@ -78,6 +85,8 @@ def _parser() -> ArgumentParser:
     add("quarantine", _quarantine, "--home", *_FEED)
     add("names", _names, "--home", *_CATALOG, "--keep-known")
     add("dashboard", _dashboard, "--home", *_VIEW)
+    add("views", _views, "--home", "--views")
+    add("publish", _publish, "--home", *_VIEW)
     add("cold-start", _cold_start, "--home", *_FEED, *_CATALOG, *_VIEW)
     add("import", _import, "--home", "--positions", "--history", "--legacy")
     add("maintain", _maintain, "task", "--home", "--retention-hours")
@@ -140,6 +149,22 @@ def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     return refresh_dashboard(spark, home.positions, home.history, home.names, home.dashboard, view)
 
 
+def _views(spark: SparkSession, options: Namespace) -> None:
+    """Publish the filtered panels of every saved view."""
+    home = options.home
+    views = spark.read.schema(schemas.DASHBOARD_VIEWS).parquet(options.views)
+    for panel, table in refresh_saved_views(views, home.history, home.names, home.views).items():
+        print(panel, *map(table.location, table.segments))
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Publish both stores and all panels as plain Parquet, and tell where each one is."""
+    home = options.home
+    locations = home.positions, home.history, home.names, home.published
+    for dataset, folder in publish_plain_parquet(spark, *locations, _view(options)).items():
+        print(dataset, folder)
+
+
 def _cold_start(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run capture, names and dashboard in turn."""
     return feed_to_dashboard(

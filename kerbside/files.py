@@ -97,9 +97,9 @@ class OwnFolder(Location):
         self.name = f"{prefix}-{uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self) -> None:
-        """Remove the folder and what this run wrote into it."""
-        self._fs.delete(self._path, True)
+    def remove(self, part: str = ".") -> None:
+        """Remove the folder and what this run wrote into it, or only its subfolder ``part``."""
+        self._fs.delete(self._hadoop.Path(self._path, part), True)
 
     def remove_at_exit(self) -> None:
         """Create the folder, and remove it when the application ends."""

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from kerbside.llm.blocks import BLOCK_BYTES, LAST_ID, Frequencies, TextBlocks
 from kerbside.llm.words import Words
 from kerbside.operators.graphs import connected_components
-from kerbside.operators.skew import Lookup, join_around_hot_keys
+from kerbside.operators.skew import Lookup, join_around_hot_keys, with_group_totals
 from kerbside.scratch import staged
 
 # The holders of one shingle are compared in tiles of about this many on each side.
 TILE_TEXTS = 256
 
+# With no more unconnected partners than this for a holder on average, all of them are compared.
+FEW_OUTSIDERS = 32
+
 # The suffix filter cuts a suffix into this many parts.
 SUFFIX_PARTS = 16
 
@@ -102,7 +105,8 @@ class JaccardJoin:
             ).first()
             if not holders:
                 break
-            is_last = pairs <= 2 * holders or pairs > 0.75 * pairs_before
+            few_are_left = turn > 0 and pairs <= FEW_OUTSIDERS * holders
+            is_last = few_are_left or pairs > 0.75 * pairs_before
             search = self._all_candidates if is_last else self._anchor_candidates
             candidates = search(postings, shingles)
             if tried is not None:
@@ -110,8 +114,7 @@ class JaccardJoin:
             candidates = staged(candidates)
             found = staged(self._verify(candidates).drop("similarity"))
             if not found.isEmpty():
-                links = links.union(found)
-                labels = _lowest_reachable(links)
+                labels = _lowest_reachable(found if labels is None else labels.union(found))
             if is_last:
                 break
             tried, pairs_before = candidates if tried is None else tried.union(candidates), pairs
@@ -241,8 +244,7 @@ def _links_within_ids(members: DataFrame) -> DataFrame:
 def _lowest_reachable(links: DataFrame) -> DataFrame:
     """The ``id`` of every linked text, and as its ``label`` the lowest id that it can reach."""
     nodes = staged(connected_components(links.toDF("source", "target")))
-    lowest = nodes.groupBy("component").agg(F.min("node").alias("label"))
-    labelled = join_around_hot_keys(nodes, lowest, ["component"])
+    labelled = with_group_totals(nodes, ["component"], F.min("node").alias("label"))
     return staged(labelled.select(F.col("node").alias("id"), "label"))
 
 

@@ -1,5 +1,6 @@
 """Which buses were seen, and which moved, over a trailing window."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -53,16 +54,21 @@ def window_activity(positions: DataFrame, hours: float = WINDOW_HOURS) -> DataFr
 
 
 def sliding_activity(positions: DataFrame) -> DataFrame:
-    """``window_activity`` for the hour up to every multiple of ten minutes on the clock.
+    """``window_activity`` for the hour up to every multiple of ten minutes on the clock."""
+    return count_windows(window_masks(positions))
+
+
+def window_masks(positions: DataFrame) -> DataFrame:
+    """The sliding windows from ``first_window`` on in which each bus was ``seen``, and ``moved``.
 
     A position lies in six or seven windows. Rather than being copied into each, it sets their
     bits in a mask, so that a bus crosses the shuffle as one row per eight hours.
     """
-    time, block, bit = F.col("snapshot_ts"), F.col("block"), F.col("bit")
+    time, block = F.col("snapshot_ts"), F.col("block")
     low = F.greatest(F.col("first") - block * _MASK_BITS, F.lit(0))
     high = F.least(F.col("last") - block * _MASK_BITS + 1, F.lit(_MASK_BITS))
     blocks = F.sequence(*(F.floor(F.col(end) / _MASK_BITS) for end in ("first", "last")))
-    return (
+    return merge_masks(
         positions.withColumns(
             {
                 "first": step_number(time - INSTANT, CADENCE) + 1,
@@ -70,23 +76,34 @@ def sliding_activity(positions: DataFrame) -> DataFrame:
             }
         )
         .withColumn("block", F.explode(blocks))
-        .withColumn("windows", (2**high - 2**low).cast("long"))
-        .groupBy("operator_id", "plate", block)
-        .agg(
-            F.bit_or("windows").alias("seen"),
-            F.bit_or(F.when(is_moving(), F.col("windows")).otherwise(0)).alias("moved"),
-        )
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-        .where(F.bit_get("seen", bit) == 1)
-        .groupBy((block * _MASK_BITS + bit).alias("window_end"), "operator_id")
-        .agg(
-            F.count("*").alias("unique_buses"),
-            F.sum(F.bit_get("moved", bit)).alias("active_buses"),
-        )
-        .withColumn("window_end", step_start(F.col("window_end"), CADENCE))
+        .withColumn("seen", (2**high - 2**low).cast("long"))
+        .withColumn("moved", F.when(is_moving(), F.col("seen")).otherwise(0))
+        .withColumn("first_window", step_start(block * _MASK_BITS, CADENCE))
+    )
+
+
+def merge_masks(masks: DataFrame) -> DataFrame:
+    """One row of ``window_masks`` for each bus and eight hours. Repeats make no difference."""
+    merged = (F.bit_or(name).alias(name) for name in ("seen", "moved"))
+    return masks.groupBy("operator_id", "plate", "first_window").agg(*merged)
+
+
+def each_window(masks: DataFrame) -> DataFrame:
+    """A row for each ``bit`` that is set in ``seen``, with its ``window_end``."""
+    return (
+        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+        .where(F.bit_get("seen", "bit") == 1)
+        .withColumn("window_end", F.col("first_window") + F.col("bit") * CADENCE)
     )
 
 
+def count_windows(masks: DataFrame) -> DataFrame:
+    """The seen and active buses per window and operator, from merged masks."""
+    buses = F.count("*").alias("unique_buses")
+    active = F.sum(F.bit_get("moved", "bit")).alias("active_buses")
+    return each_window(masks).groupBy("window_end", "operator_id").agg(buses, active)
+
+
 def rolling_hour_activity(positions: DataFrame) -> DataFrame:
     """``window_activity`` as it stood at every stored snapshot time.
 
@@ -168,17 +185,20 @@ def store_coverage(
     )
 
 
-def operator_report(positions: DataFrame, history: DataFrame) -> DataFrame:
+def operator_report(
+    positions: DataFrame, history: DataFrame, counts: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Per operator in either store: its rows there, its trailing hour and its current fleet.
 
     The current fleet is null for an operator that is absent from the history's newest snapshot.
+    Given the ``counts`` per operator of both stores, only their newest rows need to be passed.
     """
+    counts = counts or [store.groupBy("operator_id").count() for store in (positions, history)]
     tallies = ["position_rows", "history_rows", "unique_buses", "active_buses"]
     current = ["total_buses", "moving_buses", "moving_pct"]
     newest = retain_recent(history, hours=0).where(F.col("level") == OPERATOR_LEVEL)
     parts = [
-        positions.groupBy("operator_id").agg(F.count("*").alias("position_rows")),
-        history.groupBy("operator_id").agg(F.count("*").alias("history_rows")),
+        *(rows.withColumnRenamed("count", name) for rows, name in zip(counts, tallies)),
         window_activity(positions),
         newest.select("operator_id", *current),
     ]

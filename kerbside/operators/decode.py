@@ -22,8 +22,7 @@ TRANSMISSION_FIELDS = 12
 MAX_AGE_MIN = 10
 MOVING_KMH = 5
 
-# A capture with more records than this is shared among tasks, in slices of the second size.
-OUTSIZED_CAPTURE = 20_000
+# Where captures are shared out among the tasks, it is in slices of this size.
 _RECORDS_PER_SLICE = 512
 
 # With this many tasks per core, no single row is large enough to hold up the job.
@@ -79,25 +78,17 @@ def parse_records(captures: DataFrame) -> DataFrame:
 def explode_records(captures: DataFrame) -> DataFrame:
     """One row per element of a capture, with its index, its text and its ``fields``.
 
-    A large feed is decoded without any shuffle. In a smaller one, outsized captures are shared
-    out among the tasks first, and so are all captures if half the cores would otherwise idle.
+    The feed is scanned once. Its captures are cut into slices and shared out among the tasks,
+    unless it has so many partitions that no capture can be a large part of a core's work.
     """
     cores = captures.sparkSession.sparkContext.defaultParallelism
-    waves = 1 if captures.isStreaming else captures.rdd.getNumPartitions() / cores
-    if waves >= _MANY_WAVES:
-        records = _records(captures)
-    else:
-        shared = (F.array_size("posiciones") > OUTSIZED_CAPTURE) | (waves <= 0.5)
-        part = F.floor(F.col("record_pos") / _RECORDS_PER_SLICE)
-        spread = _records(captures.where(shared)).repartition(cores, "capture_id", part)
-        records = _records(captures.where(~shared)).unionByName(spread)
-    return records.withColumn("fields", F.split("record", ";"))
-
-
-def _records(captures: DataFrame) -> DataFrame:
     timed = captures.withColumn("snapshot_ts", parse_snapshot_time(F.col("fecha_consulta")))
     elements = F.posexplode("posiciones").alias("record_pos", "record")
-    return timed.select("capture_id", "snapshot_ts", elements)
+    records = timed.select("capture_id", "snapshot_ts", elements)
+    if captures.isStreaming or captures.rdd.getNumPartitions() < _MANY_WAVES * cores:
+        part = F.floor(F.col("record_pos") / _RECORDS_PER_SLICE)
+        records = records.repartition(cores, "capture_id", part)
+    return records.withColumn("fields", F.split("record", ";"))
 
 
 def extract_speeds(records: DataFrame) -> DataFrame:

@@ -24,11 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz et al., 2020). At each step every node merges into
     whichever of itself and its neighbours hashes lowest. That removes a fixed share of the nodes
     on average, so even a long chain takes a logarithmic number of steps on ever smaller tables.
+    At every other step a node may not choose itself, which merges all the leaves of a star at once.
     """
     links = staged(_undirected(edges))
     merges = []
     while not links.isEmpty():
-        merged = staged(_lowest_neighbours(links, salt=len(merges)))
+        merged = staged(_lowest_neighbours(links, step=len(merges)))
         merges.append(merged)
         for end in ("source", "target"):
             renamed = merged.withColumnRenamed("node", end)
@@ -58,17 +59,16 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_neighbours(links: DataFrame, salt: int) -> DataFrame:
-    lower_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(salt), end).alias("draw"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
+def _lowest_neighbours(links: DataFrame, step: int) -> DataFrame:
+    source, target = (
+        F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("node"))
+        for end in ("source", "target")
     )
+    other_end = F.when(F.col("node") == F.col("source"), target).otherwise(source)
     return (
-        links.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("end"))
+        links.withColumn("node", F.explode(F.array("source", "target")))
         .groupBy("node")
-        .agg(F.min("end")["node"].alias("component"))
+        .agg(F.min(F.least(source, target) if step % 2 else other_end)["node"].alias("component"))
     )
 
 

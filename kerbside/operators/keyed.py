@@ -23,7 +23,11 @@ def append_rows(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert(existing: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``incoming``, plus the existing rows whose key it lacks. A null matches a null."""
-    replaced = incoming.select(*(F.col(name).alias(f"new_{name}") for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in key]
-    return append_rows(existing.join(replaced, same_key, "left_anti"), incoming)
+    """``incoming``, plus the existing rows whose key it lacks."""
+    return append_rows(without_keys_of(existing, incoming, key), incoming)
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key none of the ``others`` has. A null matches a null."""
+    taken = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
+    return rows.join(taken, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], "anti")

@@ -42,16 +42,27 @@ def sample_positions(positions: DataFrame, count: int = MAP_POINTS, seed: int =
     hash, so neither row order nor a retried task changes the draw. Copies of a record must draw
     separately although they hash alike: they are counted, and their earliest times are generated
     directly, the j-th of n following the one before by an exponential of rate n - j + 1 (Renyi).
+
+    Only the record keys take part in the draw. The winners, at most ``count``, are then fetched.
     """
     copy = F.col("copy")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *RECORD_KEY, copy), 12) + 0.5) / 2**52
-    wait = -F.log(uniform) / (F.col("copies") - copy + 1)
-    return (
+    wait = -F.log(uniform) / (F.col("count") - copy + 1)
+    # No later copy of a record can win unless its first does.
+    leaders = (
         positions.groupBy(*RECORD_KEY)
-        .agg(F.count("*").alias("copies"), F.first(F.struct(*positions.columns)).alias("row"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(count)))))
+        .count()
+        .withColumn("copy", F.lit(1))
+        .orderBy(wait, *RECORD_KEY)
+        .limit(count)
+    )
+    winners = (
+        leaders.withColumn("copy", F.explode(F.sequence(copy, F.least("count", F.lit(count)))))
         .withColumn("drawn_at", F.sum(wait).over(Window.partitionBy(*RECORD_KEY).orderBy(copy)))
         .orderBy("drawn_at", *RECORD_KEY)
         .limit(count)
-        .select("row.*")
+        .groupBy(*RECORD_KEY)
+        .agg(F.count("*").cast("int").alias("wins"))
     )
+    fetched = positions.join(F.broadcast(winners), RECORD_KEY).dropDuplicates(RECORD_KEY)
+    return fetched.select(F.inline(F.array_repeat(F.struct(*positions.columns), "wins")))

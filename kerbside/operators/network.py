@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, whole_seconds_between
 from kerbside.functions.geo import grid_cell, has_valid_coordinates
-from kerbside.operators.graphs import page_rank, shortest_paths, with_component
+from kerbside.operators.graphs import shortest_paths, with_component
+from kerbside.operators.page_rank import page_rank
 from kerbside.operators.positions import is_moving
 from kerbside.operators.sequences import MAX_GAP, with_next
 from kerbside.operators.skew import Lookup, with_group_totals
@@ -136,7 +137,7 @@ def cell_flow_rank(positions: DataFrame) -> DataFrame:
 
 
 def _map_tiles(moves: DataFrame) -> DataFrame:
-    """Every cell's tile in three staggered tilings, in one of which it is far from any border.
+    """Every cell's place in an order that goes through the map tile by tile.
 
     A cell is filed under the nearest one it exchanges buses with. That changes little for most,
     but keeps the far-off cell of a bad fix together with the place that the bus really was at.
@@ -144,15 +145,12 @@ def _map_tiles(moves: DataFrame) -> DataFrame:
     (from_y, from_x), (to_y, to_x) = _cell_of(F.col("source")), _cell_of(F.col("target"))
     length = F.abs(to_y - from_y) + F.abs(to_x - from_x)
     other_end = F.col("source") + F.col("target") - F.col("node")
-    tiles = [
-        F.struct(*(F.floor((at + shift) / _TILE_CELLS) for at in _cell_of(F.col("nearest"))))
-        for shift in range(0, _TILE_CELLS, _TILE_CELLS // 3)
-    ]
+    tile = (F.floor(at / _TILE_CELLS) for at in _cell_of(F.col("nearest")))
     return (
         moves.withColumn("node", F.explode(F.array("source", "target")))
         .groupBy("node")
         .agg(F.min_by(other_end, length).alias("nearest"))
-        .select("node", F.array(*tiles).alias("regions"))
+        .select("node", F.struct(*tile, "nearest").alias("region"))
     )
 
 

@@ -1,9 +1,10 @@
 """The dashboard's filters, and the dataset behind each of its panels.
 
-Panels take metrics that are filtered already, so one filtered frame can feed them all.
+Panels take metrics that are filtered already, so one filtered frame can feed them all. Those that
+take ``per`` are worked out separately for each value of those columns, such as each saved view.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,8 @@ from kerbside.functions.rounding import percent
 from kerbside.operators.keyed import highest_per_key
 from kerbside.operators.naming import label_operators
 from kerbside.operators.ranking import number_rows, number_rows_within, top_rows
-from kerbside.schemas import OPERATOR_LEVEL, SERVICE_LEVEL
+from kerbside.operators.skew import Lookup
+from kerbside.schemas import METRIC_KEY, OPERATOR_LEVEL, SERVICE_LEVEL
 
 LOOKBACK_HOURS = 24
 
@@ -25,6 +27,9 @@ MIN_RANKED_BUSES = 5
 _COUNTS = ["total_buses", "moving_buses", "idle_buses"]
 _MEASUREMENT = [*_COUNTS, "moving_pct", "snapshot_ts"]
 
+# Rows meet the views that choose all operators in this many lanes, so that many tasks share them.
+_LANES = 1024
+
 
 def filter_lookback(
     metrics: DataFrame, as_of: datetime, hours: float = LOOKBACK_HOURS
@@ -40,44 +45,85 @@ def filter_operators(metrics: DataFrame, operator_ids: Collection[int]) -> DataF
     return metrics.where(F.col("operator_id").isin(list(operator_ids)))
 
 
+class SavedViews:
+    """The filters of many views at once, each with its ``as_of``, lookback and operators.
+
+    A null or empty list of operators chooses all. Null and unknown ids match nothing, and a
+    repeated one counts once.
+    """
+
+    def __init__(self, views: DataFrame):
+        self._views = views
+        self.earliest_start: datetime | None = views.agg(F.min(_view_start())).first()[0]
+        periods = views.select("view_id", _view_start().alias("start"), "operator_ids")
+        some = periods.withColumn("operator_id", F.explode(F.array_distinct("operator_ids")))
+        lanes = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
+        every = periods.where(~_view_chooses()).withColumn("lane", lanes)
+        self._choices = [
+            Lookup(rows.drop("operator_ids"), [key])
+            for rows, key in ((some, "operator_id"), (every, "lane"))
+        ]
+
+    def filter_operators(self, metrics: DataFrame) -> DataFrame:
+        """A copy of each row for every view that sees it, with that ``view_id``."""
+        laned = metrics.withColumn("lane", F.pmod(F.hash(*METRIC_KEY), F.lit(_LANES)))
+        some, every = (choice.join(laned) for choice in self._choices)
+        seen = some.unionByName(every).where(F.col("snapshot_ts") >= F.col("start"))
+        return seen.select("view_id", *metrics.columns)
+
+    def staleness(self, history: DataFrame) -> DataFrame:
+        """Each view's ``stale_minutes``, by its own clock."""
+        last_update = history.agg(F.max("snapshot_ts")).scalar()
+        return self._views.select("view_id", _stale_minutes(last_update, F.col("as_of")))
+
+
 def filter_level(metrics: DataFrame, level: str) -> DataFrame:
     """The rows of one aggregation level."""
     return metrics.where(F.col("level") == level)
 
 
-def latest_by_operator(metrics: DataFrame) -> DataFrame:
+def newest_measurements(metrics: DataFrame) -> DataFrame:
+    """All that any panel but the series and the heatmap needs of ``metrics``, under any filter.
+
+    That is the newest row of each operator and of each of its services, and the newest that is
+    large enough to be ranked by activity.
+    """
+    sized = metrics.withColumn("is_ranked", F.col("total_buses") >= MIN_RANKED_BUSES)
+    series = ["operator_id", "level", "service_id", "is_ranked"]
+    return highest_per_key(sized, series, by=["snapshot_ts"]).drop("is_ranked")
+
+
+def latest_by_operator(metrics: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each operator's newest row, so one that fell silent still counts."""
-    rows = filter_level(metrics, OPERATOR_LEVEL).select("operator_id", *_MEASUREMENT)
-    return highest_per_key(rows, ["operator_id"], by=["snapshot_ts"])
+    rows = filter_level(metrics, OPERATOR_LEVEL).select(*per, "operator_id", *_MEASUREMENT)
+    return highest_per_key(rows, [*per, "operator_id"], by=["snapshot_ts"])
 
 
-def latest_by_service(metrics: DataFrame) -> DataFrame:
+def latest_by_service(metrics: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each service's newest row. Of operators that share a service, the highest id stands in."""
     rows = filter_level(metrics, SERVICE_LEVEL).where(F.col("service_id").isNotNull())
-    rows = rows.select("service_id", "operator_id", *_MEASUREMENT)
-    return highest_per_key(rows, ["service_id"], by=["snapshot_ts", "operator_id"])
+    rows = rows.select(*per, "service_id", "operator_id", *_MEASUREMENT)
+    return highest_per_key(rows, [*per, "service_id"], by=["snapshot_ts", "operator_id"])
 
 
 def data_staleness(history: DataFrame, as_of: datetime) -> DataFrame:
     """One row: the history's ``last_update``, and the whole minutes from then to ``as_of``."""
-    seconds = whole_seconds_between(F.col("last_update"), wall_time(as_of))
     newest = history.agg(F.max("snapshot_ts").alias("last_update"))
-    return newest.withColumn("stale_minutes", (seconds / 60).cast("long"))
+    return newest.select("*", _stale_minutes(F.col("last_update"), wall_time(as_of)))
 
 
-def fleet_kpis(metrics: DataFrame, staleness: DataFrame) -> DataFrame:
+def fleet_kpis(metrics: DataFrame, staleness: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The headline figures, summed over each operator's newest row. No row without metrics."""
-    return (
-        latest_by_operator(metrics)
+    figures = (
+        latest_by_operator(metrics, per)
+        .groupBy(*per)
         .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.count("*").alias("operators"))
         .where(F.col("operators") > 0)
-        .withColumns(
-            {
-                "moving_pct": percent(F.col("moving_buses"), F.col("total_buses")),
-                "stale_minutes": staleness.select("stale_minutes").scalar(),
-            }
-        )
+        .withColumn("moving_pct", percent(F.col("moving_buses"), F.col("total_buses")))
     )
+    if per:
+        return figures.join(staleness.select(*per, "stale_minutes"), list(per))
+    return figures.withColumn("stale_minutes", staleness.select("stale_minutes").scalar())
 
 
 def available_operators(metrics: DataFrame, names: DataFrame) -> DataFrame:
@@ -86,61 +132,68 @@ def available_operators(metrics: DataFrame, names: DataFrame) -> DataFrame:
     return _ranked(labelled, ["operator_id"])
 
 
-def operator_series(metrics: DataFrame, names: DataFrame) -> DataFrame:
+def operator_series(metrics: DataFrame, names: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Moving buses over time per labelled operator, without resampling or gap filling."""
     return label_operators(filter_level(metrics, OPERATOR_LEVEL), names).select(
-        "operator_id", "snapshot_ts", "operator_label", "moving_buses", "moving_pct"
+        *per, "operator_id", "snapshot_ts", "operator_label", "moving_buses", "moving_pct"
     )
 
 
-def hourly_heatmap(metrics: DataFrame, names: DataFrame) -> DataFrame:
+def hourly_heatmap(metrics: DataFrame, names: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The mean moving percentage per operator in columns ``h00`` to ``h23``, pooled over dates."""
     hours = [f"h{hour:02d}" for hour in range(24)]
     means = (
         filter_level(metrics, OPERATOR_LEVEL)
         .withColumn("hour", F.hour("snapshot_ts"))
-        .groupBy("operator_id")
+        .groupBy(*per, "operator_id")
         .pivot("hour", list(range(24)))
         .avg("moving_pct")
-        .toDF("operator_id", *hours)
+        .toDF(*per, "operator_id", *hours)
     )
-    return label_operators(means, names).select("operator_id", "operator_label", *hours)
+    return label_operators(means, names).select(*per, "operator_id", "operator_label", *hours)
 
 
-def operator_board(metrics: DataFrame, names: DataFrame) -> DataFrame:
+def operator_board(metrics: DataFrame, names: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each operator's newest measurement with its label."""
-    labelled = label_operators(latest_by_operator(metrics), names)
-    return labelled.select("operator_id", "operator_label", *_MEASUREMENT)
+    labelled = label_operators(latest_by_operator(metrics, per), names)
+    return labelled.select(*per, "operator_id", "operator_label", *_MEASUREMENT)
 
 
-def fleet_composition(metrics: DataFrame, names: DataFrame) -> DataFrame:
+def fleet_composition(metrics: DataFrame, names: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The board numbered by ``chart_no`` for the moving-versus-idle bars, smallest fleet first."""
-    return _ranked(operator_board(metrics, names), ["total_buses", "operator_id"], "chart_no")
+    board = operator_board(metrics, names, per)
+    return _ranked(board, ["total_buses", "operator_id"], per, "chart_no")
 
 
-def operator_table(metrics: DataFrame, names: DataFrame) -> DataFrame:
+def operator_table(metrics: DataFrame, names: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """``fleet_composition``, also numbered by ``rank_no`` with the largest fleet first."""
-    ranked = _ranked(fleet_composition(metrics, names), [F.desc("total_buses"), "operator_id"])
-    return ranked.select("operator_id", "operator_label", *_MEASUREMENT, "rank_no", "chart_no")
+    bars = fleet_composition(metrics, names, per)
+    ranked = _ranked(bars, [F.desc("total_buses"), "operator_id"], per)
+    return ranked.select(*bars.drop("chart_no").columns, "rank_no", "chart_no")
 
 
-def service_table(metrics: DataFrame, names: DataFrame) -> DataFrame:
+def service_table(metrics: DataFrame, names: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each service's newest measurement with its operator's name, largest fleet first."""
-    named = label_operators(latest_by_service(metrics), names, style="short")
-    table = named.select("service_id", "operator_id", "operator_name", *_MEASUREMENT)
-    return _ranked(table, [F.desc("total_buses"), "service_id"])
+    named = label_operators(latest_by_service(metrics, per), names, style="short")
+    table = named.select(*per, "service_id", "operator_id", "operator_name", *_MEASUREMENT)
+    return _ranked(table, [F.desc("total_buses"), "service_id"], per)
 
 
-def top_services_by_fleet(metrics: DataFrame, count: int = TOP_SERVICES) -> DataFrame:
+def top_services_by_fleet(
+    metrics: DataFrame, count: int = TOP_SERVICES, per: Sequence[str] = ()
+) -> DataFrame:
     """The services with the most buses in their newest measurement."""
-    return _top_services(metrics, "total_buses", count)
+    return _top_services(metrics, "total_buses", count, per)
 
 
 def top_services_by_activity(
-    metrics: DataFrame, count: int = TOP_SERVICES, min_buses: int = MIN_RANKED_BUSES
+    metrics: DataFrame,
+    count: int = TOP_SERVICES,
+    min_buses: int = MIN_RANKED_BUSES,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """The services with the highest moving share in their newest large enough measurement."""
-    return _top_services(metrics.where(F.col("total_buses") >= min_buses), "moving_pct", count)
+    return _top_services(metrics.where(F.col("total_buses") >= min_buses), "moving_pct", count, per)
 
 
 def snapshot_leaderboard(metrics: DataFrame, snapshot_ts: datetime | None = None) -> DataFrame:
@@ -174,8 +227,7 @@ def saved_view_kpis(views: DataFrame, history: DataFrame) -> DataFrame:
     for the whole fleet. Views are never joined with the rows they see.
     """
     figures = [*_COUNTS, "operators", "series_points"]
-    start = F.col("as_of") - F.coalesce("lookback_hours", F.lit(LOOKBACK_HOURS)) * HOUR
-    chooses = F.coalesce(F.array_size("operator_ids"), F.lit(0)) > 0
+    start, chooses = _view_start(), _view_chooses()
     # From here on a null operator stands for the whole fleet.
     readings = (
         views.withColumn("operator_id", F.explode_outer(F.array_distinct("operator_ids")))
@@ -211,12 +263,28 @@ def saved_view_kpis(views: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(rows: DataFrame, order: list[str | Column], name: str = "rank_no") -> DataFrame:
-    return number_rows(rows, order, name).withColumn(name, F.col(name).cast("int"))
+def _view_start() -> Column:
+    return F.col("as_of") - F.coalesce("lookback_hours", F.lit(LOOKBACK_HOURS)) * HOUR
+
+
+def _view_chooses() -> Column:
+    return F.coalesce(F.array_size("operator_ids"), F.lit(0)) > 0
+
+
+def _stale_minutes(last_update: Column, as_of: Column) -> Column:
+    return (whole_seconds_between(last_update, as_of) / 60).cast("long").alias("stale_minutes")
+
+
+def _ranked(
+    rows: DataFrame, order: list[str | Column], per: Sequence[str] = (), name: str = "rank_no"
+) -> DataFrame:
+    ranked = number_rows_within(rows, per, order, name) if per else number_rows(rows, order, name)
+    return ranked.select(*rows.columns, F.col(name).cast("int"))
 
 
-def _top_services(metrics: DataFrame, measure: str, count: int) -> DataFrame:
-    latest = latest_by_service(metrics).select(
-        "service_id", "operator_id", "snapshot_ts", "total_buses", "moving_pct"
+def _top_services(metrics: DataFrame, measure: str, count: int, per: Sequence[str]) -> DataFrame:
+    latest = latest_by_service(metrics, per).select(
+        *per, "service_id", "operator_id", "snapshot_ts", "total_buses", "moving_pct"
     )
-    return top_rows(latest, [F.desc(measure), "snapshot_ts", "operator_id", "service_id"], count)
+    order = [F.desc(measure), "snapshot_ts", "operator_id", "service_id"]
+    return top_rows(latest, order, count, per)

@@ -26,6 +26,9 @@ BUNCHING_KM = 0.2
 # Cells of about 500 metres: wider than GPS noise, narrower than the spacing of routes.
 ROUTE_CELLS_PER_DEGREE = 200
 
+# The services of a busy cell are paired up in several tasks, each of which takes about this many.
+SERVICES_PER_TASK = 128
+
 
 def bus_bunching(positions: DataFrame, within_km: float = BUNCHING_KM) -> DataFrame:
     """Per service, direction and day: how often a bus had another of its kind ``within_km``.
@@ -98,6 +101,7 @@ def service_overlap(positions: DataFrame, min_jaccard: float = 0.25) -> DataFram
     def side(name: str) -> DataFrame:
         return ordered.select(
             *CELL,
+            F.ceil(F.col("services") / SERVICES_PER_TASK).alias(f"{name}_salts"),
             F.col("service_id").alias(name),
             F.col("group_rows").alias(f"{name}_cells"),
             (F.col("group_rows") - F.col("place") + 1).alias(f"{name}_left"),
@@ -110,10 +114,12 @@ def service_overlap(positions: DataFrame, min_jaccard: float = 0.25) -> DataFram
     small_cells, large_cells = F.col("small_cells"), F.col("large_cells")
     small_left, large_left = F.col("small_left"), F.col("large_left")
     pair = ["small", "large", "small_cells", "large_cells"]
+    small = side("small").where(jaccard(small_left, small_cells, small_cells) >= min_jaccard)
+    large = side("large").where(large_left / large_cells >= min_jaccard)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("large_salts") - 1))
     candidates = (
-        side("small")
-        .where(jaccard(small_left, small_cells, small_cells) >= min_jaccard)
-        .join(side("large").where(large_left / large_cells >= min_jaccard), CELL)
+        small.withColumn("salt", F.pmod(F.xxhash64("small"), "small_salts"))
+        .join(large.withColumn("salt", every_salt), [*CELL, "salt"])
         .where(F.struct(small_cells, "small") < F.struct(large_cells, "large"))
         .where(jaccard(F.least(small_left, large_left), small_cells, large_cells) >= min_jaccard)
         .select(*pair)

@@ -41,13 +41,16 @@ def number_rows_within(
     )
 
 
-def top_rows(rows: DataFrame, order: Sequence[str | Column], count: int) -> DataFrame:
-    """The first ``count`` rows in ``order``, numbered by ``rank_no``.
+def top_rows(
+    rows: DataFrame, order: Sequence[str | Column], count: int, per: Sequence[str] = ()
+) -> DataFrame:
+    """The first ``count`` rows in ``order``, overall or ``per`` group, numbered by ``rank_no``.
 
-    Each task keeps only its own best ``count``, so the window sees no more rows than that.
+    Each task passes on only its own best ``count`` of a group, so no window sees all its rows.
     """
-    best = rows.orderBy(*order).limit(count)
-    return best.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+    best = rows if per else rows.orderBy(*order).limit(count)
+    rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+    return best.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
 def with_median(histogram: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:

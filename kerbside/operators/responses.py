@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.functions.barrier import evaluate_once
-from kerbside.functions.parsing import parse_snapshot_time
+from kerbside.functions.parsing import is_json_object, parse_snapshot_time
 
 USABLE = "ok"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # A variant keeps the JSON type, which tells a time given as a number from one given as text.
 _CONTENT = "fecha_consulta variant, posiciones array<string>"
 
@@ -28,13 +26,15 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         The records are missing or are not an array.
     ``empty``
         The array has no elements.
+    ``bad_name``
+        The file's name gives no capture id, so its place in the order of arrival is unknown.
     ``ok``
         The response is a usable capture.
 
     ``snapshot_ts``, ``posiciones`` and its length ``records`` are filled as far as the checks got.
     """
     fetched = F.coalesce((F.col("http_status") < 400) & F.col("body").isNotNull(), F.lit(False))
-    content = F.when(fetched & _is_one_object(F.col("body")), F.from_json("body", _CONTENT))
+    content = F.when(fetched & is_json_object(F.col("body")), F.from_json("body", _CONTENT))
     time = F.col("content.fecha_consulta")
     time_text = F.when(F.schema_of_variant(time) == "STRING", time.try_cast("string"))
     has_time = F.col("snapshot_ts").isNotNull()
@@ -44,6 +44,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(~has_time, "bad_time")
         .when(F.col("records").isNull(), "no_list")
         .when(F.col("records") == 0, "empty")
+        .when(F.col("capture_id").isNull(), "bad_name")
         .otherwise(USABLE)
     )
     return (
@@ -63,17 +64,3 @@ def usable_captures(classified: DataFrame) -> DataFrame:
     An element that is not a JSON string stays as its JSON text, which decoding always rejects.
     """
     return classified.where(F.col("status") == USABLE).select(*schemas.CAPTURES.names)
-
-
-def _is_one_object(body: Column) -> Column:
-    """Whether ``body`` is exactly one well-formed JSON object.
-
-    A successful ``from_json`` does not show that: it overlooks whatever trails the first value,
-    and recovers from errors inside the fields it extracts. So the body is skipped over, as the
-    first element of an array whose second is the body's own hash. That hash arrives in second
-    place only if all before it was in order.
-    """
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',{"body_hash":"'), seal, F.lit('"}]'))
-    elements = F.from_json(sealed, "array<struct<body_hash: string>>", _STRICT_JSON)
-    return body.rlike(r"\A\s*\{") & (F.get(elements, 1)["body_hash"] == seal)

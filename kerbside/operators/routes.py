@@ -23,39 +23,47 @@ from kerbside.scratch import staged
 
 CELLS_PER_DEGREE = 500
 
-# The number of stretches in each fit: a coarse line to get the order right, then finer ones.
-STRETCHES = (8, 16, 32)
-
-# A vertex needs this many fixes. A cell is not on the route if it is further from the line than
-# the larger of this distance and the length of a stretch.
+# The first, coarse line gets the order right. It has a stretch for every few minutes of a typical
+# trip. Each later fit cuts the line before it into shorter stretches, if the fixes suffice.
+FIRST_STRETCH = timedelta(minutes=7)
+MIN_STRETCHES = 8
+STRETCH_KM = (0.9, 0.45)
+
+# A stretch with fewer fixes than this shares its vertex with the next. A cell is not on the route
+# if it is further from the line than the larger of this distance and the length of a stretch.
 MIN_FIXES = 3
 CORRIDOR_KM = 0.3
 
-# Checkpoints cut a route into this many parts. A longer pause at one is a break in service.
+# Checkpoints cut a route into this many parts.
 ROUTE_PARTS = 6
-LONGEST_HEADWAY = timedelta(hours=3)
 
-# Near a route's ends many buses lack a fix on one side of a checkpoint, and each one missed would
-# double a headway. A checkpoint counts if it saw this share of what the route's best one saw.
-MIN_COVERAGE = 0.97
+# A gap is the night's break in service if it is at least this long and spans this time of day.
+SHORTEST_BREAK = timedelta(hours=2)
+DEAD_OF_NIGHT = timedelta(hours=3)
 
 _AXES = ["x", "y", "z"]
 
-# What a bus itself reports, once its route is filed under another operator or spelling.
-_REPORTED = {"operator_id": "reported_operator", "service_id": "reported_service"}
-
 Point = list[Column]
 
 
 def route_shapes(positions: DataFrame) -> DataFrame:
-    """The vertices of each route's line, numbered by ``point_no`` in the direction of travel.
-
-    ``km`` is the distance from the first vertex and ``fixes`` the number of positions behind it.
-    Operators that run a service over the same ground share one line under the busiest one's id, and
-    so do padded or differently cased spellings. A code used in several places gets a line in each.
+    """The line of every reported operator, service and direction, or the reason that it has none.
+
+    With ``status`` 'line' there is a row for each vertex, numbered by ``point_no`` in the direction
+    of travel. ``km`` is the distance from the first and ``fixes`` the positions behind the vertex.
+    Padded or differently cased spellings share a line, as do operators that run a service over the
+    same ground; ``line_operator_id`` and ``line_service_id`` name it. Otherwise there is one row:
+
+    ``not_in_service``
+        The service or the direction is blank.
+    ``no_trip``
+        No bus gave two credible fixes in a row on the route.
+    ``no_movement``
+        All its trips stayed within one cell.
     """
+    cells = _route_cells(_trip_fixes(positions))
     x, y, z = _point()
-    return _fit(_route_cells(_trip_fixes(positions))).select(
+    vertices = _fit(cells).select(
         *ROUTE,
         "point_no",
         F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"),
@@ -63,57 +71,90 @@ def route_shapes(positions: DataFrame) -> DataFrame:
         "km",
         "fixes",
     )
+    reporter = ["reporter", "service_id", "direction"]
+    status = (
+        F.when(~is_in_service(), "not_in_service")
+        .when(F.isnull("operator_id"), "no_trip")
+        .when(F.isnull("point_no"), "no_movement")
+        .otherwise("line")
+    )
+    has_line = F.isnotnull("point_no")
+    return (
+        positions.select(*ROUTE)
+        .distinct()
+        .toDF("reporter", "spelling", "direction")
+        .withColumn("service_id", _code(F.col("spelling")))
+        .join(cells.select(*reporter, "operator_id").distinct(), reporter, "left")
+        .join(vertices, ROUTE, "left")
+        .select(
+            F.col("reporter").alias("operator_id"),
+            F.col("spelling").alias("service_id"),
+            "direction",
+            status.alias("status"),
+            *(F.when(has_line, F.col(name)).alias(f"line_{name}") for name in ROUTE[:2]),
+            *vertices.drop(*ROUTE).columns,
+        )
+    )
 
 
 def service_headways(positions: DataFrame) -> DataFrame:
-    """The minutes between successive buses of each route of ``route_shapes``, per hour of day.
+    """The minutes between successive buses at checkpoints along each line, per hour of day.
 
-    A bus's passing time at checkpoints along the line is interpolated between its fixes, which
-    resolves headways far shorter than the polling interval. ``variation`` is their standard
+    Lines are those of ``route_shapes``. A bus's passing time is interpolated between its fixes,
+    which resolves headways far shorter than the polling interval. ``variation`` is their standard
     deviation over their mean: 0 for an even service and about 1 for buses that come at random.
     ``expected_wait_min`` is the mean wait of a passenger who turns up without a timetable.
+
+    Every gap counts in the hour in which it starts, however long it is: among the ``headways``, or
+    the ``night_breaks``. ``coverage`` is the checkpoint's passings over those of the line's best.
+    Near the ends of a line it is low, since many buses lack a fix on one side, and each bus that
+    is missed joins two headways into one.
     """
     checkpoint = [*ROUTE, "checkpoint"]
-    passings = _passings(positions).groupBy(*checkpoint, "passed_ts").count()
-    gap = whole_seconds_between(F.col("passed_ts"), F.col("next.passed_ts")) / 60
-    # Buses that pass in the same second add headways of zero: to the count, but not to the sums.
-    hourly = (
-        with_next(passings, checkpoint, within=LONGEST_HEADWAY, time="passed_ts")
-        .where(F.isnotnull("next"))
-        .groupBy(*checkpoint, F.hour("passed_ts").alias("hour_of_day"))
-        .agg(
-            F.sum("count").alias("count"),
-            F.sum(gap).alias("total"),
-            F.sum(gap**2).alias("squares"),
-            F.max(gap).alias("longest"),
-        )
-        .withColumn("seen", F.sum("count").over(Window.partitionBy(*checkpoint)))
+    start, end, gap = F.col("passed_ts"), F.col("next.passed_ts"), F.col("gap")
+    is_break = (end >= start + SHORTEST_BREAK) & (
+        F.to_date(start - DEAD_OF_NIGHT) < F.to_date(end - DEAD_OF_NIGHT)
     )
-    headways, total, squares = map(F.sum, ("count", "total", "squares"))
+    # Buses that pass in the same second add headways of zero: to the count, but not to the sums.
+    headway = F.when(~is_break, gap).when(F.col("count") > 1, 0.0)
+    headways = F.sum(F.col("count") - 1) + F.count_if(~is_break)
+    total, squares = F.sum(headway), F.sum(headway**2)
+    spread = F.try_divide(headways * squares, total**2) - 1
+    seen = F.col("seen")
     return (
-        hourly.withColumn("most_seen", F.max("seen").over(Window.partitionBy(*ROUTE)))
-        .where(F.col("seen") >= MIN_COVERAGE * F.col("most_seen"))
-        .groupBy(*ROUTE, "hour_of_day")
+        with_next(_passings(positions).groupBy(*checkpoint, start).count(), checkpoint, time="passed_ts")
+        .withColumn("gap", whole_seconds_between(start, end) / 60)
+        .groupBy(*checkpoint, F.hour(start).alias("hour_of_day"))
         .agg(
+            F.sum("count").alias("passings"),
             headways.alias("headways"),
-            (total / headways).alias("mean_min"),
-            F.max("longest").alias("longest_min"),
-            F.sqrt(F.greatest(headways * squares / total**2 - 1, F.lit(0.0))).alias("variation"),
-            (squares / total / 2).alias("expected_wait_min"),
+            F.try_divide(total, headways).alias("mean_min"),
+            F.max(headway).alias("longest_min"),
+            F.sqrt(F.abs(spread)).alias("variation"),
+            (F.try_divide(squares, total) / 2).alias("expected_wait_min"),
+            F.count_if(is_break).alias("night_breaks"),
+            F.max(F.when(is_break, gap)).alias("longest_break_min"),
         )
+        .withColumn("seen", F.sum("passings").over(Window.partitionBy(*checkpoint)))
+        .withColumn("coverage", seen / F.max(seen).over(Window.partitionBy(*ROUTE)))
+        .drop("seen")
     )
 
 
 def _passings(positions: DataFrame) -> DataFrame:
     """When each bus passed each checkpoint of its route, bridging fixes that are off the line."""
     time = F.col("snapshot_ts")
-    fixes = staged(_trip_fixes(positions).select("plate", time, *ROUTE, "lat", "lon", "progress"))
+    fixes = staged(
+        _trip_fixes(positions).select("plate", time, *ROUTE, "lat", "lon", "progress", "duration")
+    )
     cells = _route_cells(fixes)
-    mileage = _project(cells, _fit(cells), STRETCHES[-1]).select(
-        *_REPORTED.values(), *ROUTE, *CELL, (F.col("progress") * ROUTE_PARTS).alias("parts")
+    mileage = _project(cells, _fit(cells), STRETCH_KM[-1]).select(
+        "reporter", *ROUTE, *CELL, (F.col("progress") * ROUTE_PARTS).alias("parts")
+    )
+    reported = fixes.withColumns(grid_cell(CELLS_PER_DEGREE))
+    placed = Lookup(mileage, ["reporter", "service_id", "direction", *CELL]).join(
+        reported.withColumnRenamed("operator_id", "reporter")
     )
-    reported = fixes.withColumns(grid_cell(CELLS_PER_DEGREE)).withColumnsRenamed(_REPORTED)
-    placed = Lookup(mileage, [*_REPORTED.values(), "direction", *CELL]).join(reported)
     here, there = F.col("parts"), F.col("next.parts")
     seconds = whole_seconds_between(time, F.col("next.snapshot_ts"))
     elapsed = F.rint(seconds * (F.col("checkpoint") - here) / (there - here))
@@ -125,6 +166,10 @@ def _passings(positions: DataFrame) -> DataFrame:
     )
 
 
+def _code(spelling: Column) -> Column:
+    return F.upper(strip_space(spelling))
+
+
 def _trip_fixes(positions: DataFrame) -> DataFrame:
     """The credible fixes of buses on a trip, with their ``progress`` from 0 to 1.
 
@@ -142,8 +187,9 @@ def _trip_fixes(positions: DataFrame) -> DataFrame:
         goes_on &= F.col("before")[column] == F.col(column)
     # On average a trip starts half a poll before its first fix and ends as long after its last.
     poll = CADENCE.total_seconds()
+    coded = positions.withColumn("service_id", _code(F.col("service_id")))
     return (
-        tracks(positions.where(has_valid_coordinates() & is_in_service()), *ROUTE, "lat", "lon")
+        tracks(coded.where(has_valid_coordinates() & is_in_service()), *ROUTE, "lat", "lon")
         .withColumns(earth_centred())
         .withColumn("before", F.lag(F.struct(time, *ROUTE, *_AXES)).over(in_order))
         .transform(with_start, goes_on, time, in_order, "trip")
@@ -155,31 +201,30 @@ def _trip_fixes(positions: DataFrame) -> DataFrame:
 
 
 def _route_cells(fixes: DataFrame) -> DataFrame:
-    """The mean place and progress of each cell of a route, filed under its lead."""
-    means = (F.avg(name).alias(name) for name in ("lat", "lon", "progress"))
+    """The mean place and progress of each cell of a route.
+
+    The operator that gave the fixes is the ``reporter``. They are filed under the busiest operator
+    that runs the service over the same ground.
+    """
+    means = (F.avg(name).alias(name) for name in ("lat", "lon", "progress", "duration"))
     cells = staged(
         fixes.withColumns(grid_cell(CELLS_PER_DEGREE))
         .groupBy(*ROUTE, *CELL)
         .agg(F.count("*").alias("fixes"), *means)
         .withColumns(earth_centred())
+        .withColumnRenamed("operator_id", "reporter")
     )
-    leads = Lookup(_leads(cells), list(_REPORTED))
-    return leads.join(cells).withColumnsRenamed(_REPORTED).select("*", "lead.*").drop("lead")
-
-
-def _leads(cells: DataFrame) -> DataFrame:
-    """For each operator and spelling of a service, the ``lead``: the busiest on its ground."""
-    line = list(_REPORTED)
-    busiest = F.max_by(F.struct(*line), F.struct("size", *line)).alias("lead")
-    return (
-        cells.withColumn("code", F.upper(strip_space(F.col("service_id"))))
-        .transform(with_group_totals, line, F.sum("fixes").alias("size"))
-        .transform(with_group_totals, ["code", *CELL], busiest)
-        .groupBy(*line, "lead")
+    line = ["reporter", "service_id"]
+    busiest = F.max_by("reporter", F.struct("size", "reporter")).alias("operator_id")
+    leads = (
+        cells.transform(with_group_totals, line, F.sum("fixes").alias("size"))
+        .transform(with_group_totals, ["service_id", *CELL], busiest)
+        .groupBy(*line, "operator_id")
         .agg(F.sum("fixes").alias("fixes"))
         .groupBy(*line)
-        .agg(F.max_by("lead", F.struct("fixes", "lead")).alias("lead"))
+        .agg(F.max_by("operator_id", F.struct("fixes", "operator_id")).alias("operator_id"))
     )
+    return Lookup(leads, line).join(cells)
 
 
 def _fit(cells: DataFrame) -> DataFrame:
@@ -188,24 +233,36 @@ def _fit(cells: DataFrame) -> DataFrame:
     fixes = F.col("fixes")
     medians = [F.percentile(F.rint(at * 20) / 20, 0.5, fixes) for at in _point()]
     means = [F.sum(at * fixes) / F.sum(fixes) for at in _point()]
-    vertices = _vertices(cells, STRETCHES[0], medians)
-    for stretches in STRETCHES[1:]:
-        vertices = _vertices(_project(cells, vertices, stretches), stretches, means)
+    trip = F.percentile(F.rint(F.col("duration") / FIRST_STRETCH.total_seconds()), 0.5, fixes)
+    coarse = with_group_totals(cells, ROUTE, F.greatest(trip, F.lit(MIN_STRETCHES)).alias("stretches"))
+    vertices = staged(_vertices(coarse, medians))
+    for stretch_km in STRETCH_KM:
+        finer = staged(_vertices(_project(cells, vertices, stretch_km), means))
+        # A route whose finer fit collapses keeps the line that it had.
+        vertices = finer.union(vertices.join(finer, ROUTE, "anti"))
     return vertices
 
 
-def _vertices(cells: DataFrame, stretches: int, middle: Point) -> DataFrame:
-    """The ``middle`` of each stretch of ``progress``, in order, with the ``km`` along the line."""
-    in_order = Window.partitionBy(*ROUTE).orderBy("stretch")
+def _vertices(cells: DataFrame, middle: Point) -> DataFrame:
+    """The ``middle`` of each of so many ``stretches`` of ``progress``, and the ``km`` to it."""
+    route = Window.partitionBy(*ROUTE)
+    in_order = route.orderBy("stretch")
+    # Each stretch fills one vertex, or its part of one. A very thin route still gets two.
+    enough = F.least(F.lit(MIN_FIXES), F.ceil(F.sum("fixes").over(route) / MIN_STRETCHES))
+    filled = F.least(F.sum("fixes").over(in_order.rangeBetween(0, 0)), F.col("enough"))
+    opens_stretch = F.row_number().over(in_order) == F.rank().over(in_order)
+    filled_before = F.sum("filled").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     step = _norm(_minus(_point(), _point("before")))
     return (
-        cells.groupBy(*ROUTE, F.floor(F.col("progress") * stretches).alias("stretch"))
+        cells.withColumns({"stretch": F.floor(F.col("progress") * F.col("stretches")), "enough": enough})
+        .withColumn("filled", F.when(opens_stretch, filled))
+        .withColumn("stretch", F.floor(F.zeroifnull(filled_before) / F.col("enough")))
+        .groupBy(*ROUTE, "stretch")
         .agg(F.sum("fixes").alias("fixes"), *_named(middle))
-        .where(F.col("fixes") >= MIN_FIXES)
         .withColumn("before", F.lag(F.struct(*_AXES)).over(in_order))
         .withColumn("point_no", F.row_number().over(in_order))
         .withColumn("km", F.sum(F.zeroifnull(step)).over(in_order))
-        .withColumn("length", F.max("km").over(Window.partitionBy(*ROUTE)))
+        .withColumns({"length": F.max("km").over(route), "all_fixes": F.sum("fixes").over(route)})
         .where(F.col("length") > 0)
     )
 
@@ -222,6 +279,7 @@ def _segments(vertices: DataFrame) -> DataFrame:
             "point_no",
             "km",
             "length",
+            "all_fixes",
             "span",
             (F.col("next.km") == F.col("length")).alias("is_last"),
             F.struct(*_AXES).alias("start"),
@@ -230,9 +288,14 @@ def _segments(vertices: DataFrame) -> DataFrame:
     )
 
 
-def _project(cells: DataFrame, vertices: DataFrame, stretches: int) -> DataFrame:
-    """The cells near their route's line, with the ``progress`` of the nearest point on it."""
+def _project(cells: DataFrame, vertices: DataFrame, stretch_km: float) -> DataFrame:
+    """The cells near their route's line, with the ``progress`` of the nearest point on it.
+
+    ``stretches`` is how many of about ``stretch_km`` the line has, or its fixes can support.
+    """
     length = F.col("length")
+    wanted = F.greatest(F.ceil(length / stretch_km), F.lit(MIN_STRETCHES))
+    supported = F.greatest(F.floor(F.col("all_fixes") / MIN_FIXES), F.lit(MIN_STRETCHES))
     offset, heading = _minus(_point(), _point("start")), _point("heading")
     # The first and last vertex lie inside the route's ends, so the line runs on beyond them.
     lowest = F.when(F.col("km") == 0, -length / 8).otherwise(0)
@@ -247,8 +310,9 @@ def _project(cells: DataFrame, vertices: DataFrame, stretches: int) -> DataFrame
         .agg(
             F.min_by("progress", "aside").alias("progress"),
             *(F.min(name).alias(name) for name in ("aside", "length", "fixes", *_AXES)),
+            F.min(F.least(wanted, supported)).alias("stretches"),
         )
-        .where(F.col("aside") <= F.greatest(F.lit(CORRIDOR_KM), length / stretches))
+        .where(F.col("aside") <= F.greatest(F.lit(CORRIDOR_KM), length / F.col("stretches")))
     )
 
 

@@ -1,19 +1,25 @@
 """The capture job: from the landed feed into the position store and the metrics history."""
 
 import logging
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbside.files import Location
 from kerbside.operators.activity import RETENTION_HOURS, operator_report, store_coverage
 from kerbside.operators.decode import decode_positions, decode_records
 from kerbside.operators.feed_health import rejected_records
 from kerbside.operators.metrics import fleet_metrics
-from kerbside.operators.responses import classify_responses, usable_captures
+from kerbside.operators.responses import USABLE
 from kerbside.schemas import RECORD_KEY
 from kerbside.scratch import staging
 from kerbside.session import side_by_side
-from kerbside.sources.feed import scan_responses, scan_snapshots
+from kerbside.sources.feed import captures_of, scan_feed
+from kerbside.sources.periods import span_columns
 from kerbside.sources.stores import (
     append_unseen,
     history_store,
@@ -27,12 +33,37 @@ log = logging.getLogger(__name__)
 
 
 class CaptureRun(NamedTuple):
-    """What a capture run found: records by outcome, a row per operator and one on the stores."""
+    """What a capture run found: records by outcome, a row per operator and one on the stores.
+
+    ``files`` counts raw responses by status.
+    """
 
     accepted: int
     skipped: dict[str, int]
     report: DataFrame
     coverage: DataFrame
+    files: dict[str, int]
+
+
+class StoreSize(NamedTuple):
+    """A store's rows and their extreme times, and the rows in all files under its folder."""
+
+    live_rows: int
+    oldest_ts: datetime | None
+    newest_ts: datetime | None
+    disk_rows: int
+
+
+@contextmanager
+def taking_in(feed: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """The captures of a feed and, if it is raw, its files by status, which are logged too."""
+    if "status" not in feed.columns:
+        yield feed, {}
+        return
+    with staging(feed) as parsed:
+        files = dict(parsed.groupBy("status").count().collect())
+        log.log(logging.WARNING if files.keys() - {USABLE} else logging.INFO, "files: %s", files)
+        yield captures_of(parsed), files
 
 
 def run_capture(
@@ -45,11 +76,11 @@ def run_capture(
 ) -> CaptureRun:
     """Apply the landed feed to both stores, and report on them as written."""
     store, history = position_store(spark, positions_path), history_store(spark, history_path)
-    records = decode_records(scan_snapshots(spark, feed_path, layout))
-    accepted, skipped = update_stores(records, store, history, retention_hours)
+    with taking_in(scan_feed(spark, feed_path, layout)) as (captures, files):
+        accepted, skipped = update_stores(decode_records(captures), store, history, retention_hours)
     stored = store.read(), history.read()
     coverage = store_coverage(*stored, retention_hours)
-    return CaptureRun(accepted, skipped, operator_report(*stored), coverage)
+    return CaptureRun(accepted, skipped, operator_report(*stored), coverage, files)
 
 
 def update_stores(
@@ -89,19 +120,35 @@ def ingest_positions(
 ) -> Table:
     """Apply the landed feed to the position store alone, and return the store."""
     store = position_store(spark, positions_path)
-    with staging(decode_positions(scan_snapshots(spark, feed_path, layout))) as positions:
+    feed = scan_feed(spark, feed_path, layout)
+    with taking_in(feed) as (captures, _), staging(decode_positions(captures)) as positions:
         log.info("the store holds %d positions", write_positions(positions, store, retention_hours))
     return store
 
 
+def ingest_and_reclaim(
+    store: Table, runs: Iterable[DataFrame], retention_hours: float = RETENTION_HOURS
+) -> Iterator[StoreSize]:
+    """Apply each run's captures to the position store, and free the space it no longer needs.
+
+    Only files that were written through ``store`` are removed, and at once, so nothing else should
+    be reading it. A stream does the same by itself, after an hour's grace for readers.
+    """
+    for captures in runs:
+        with staging(decode_positions(captures)) as positions:
+            write_positions(positions, store, retention_hours)
+        store.free_space()
+        live = store.read().agg(F.count("*"), *span_columns("snapshot_ts")).first()
+        files = Location(store.spark, f"{store.path}/data")
+        reader = store.spark.read.schema(store.schema).option("recursiveFileLookup", True)
+        yield StoreSize(*live, reader.parquet(str(files)).count() if files.exists() else 0)
+
+
 def ingest_metrics(
     spark: SparkSession, feed_path: str, history_path: str, layout: str = "captures"
 ) -> Table:
     """Apply the landed feed to the metrics history alone, and return the history."""
-    history = history_store(spark, history_path)
-    metrics = fleet_metrics(decode_positions(scan_snapshots(spark, feed_path, layout)))
-    log.info("the history holds %d rows", write_metrics(metrics, history))
-    return history
+    return backfill_history(spark, feed_path, history_path, layout)[0]
 
 
 def backfill_history(
@@ -109,11 +156,9 @@ def backfill_history(
 ) -> tuple[Table, dict[str, int]]:
     """Recover an outage from raw responses. Returns the history and the files per status."""
     history = history_store(spark, history_path)
-    responses = scan_responses(spark, responses_path, layout)
-    with staging(classify_responses(responses).drop("body")) as classified:
-        files = dict(classified.groupBy("status").count().collect())
-        write_metrics(fleet_metrics(decode_positions(usable_captures(classified))), history)
-    log.info("files by status: %s; the history holds %d rows", files, history.row_count)
+    with taking_in(scan_feed(spark, responses_path, layout)) as (captures, files):
+        write_metrics(fleet_metrics(decode_positions(captures)), history)
+    log.info("the history holds %d rows", history.row_count)
     return history, files
 
 
@@ -121,7 +166,8 @@ def quarantine_records(
     spark: SparkSession, feed_path: str, quarantine_path: str, layout: str = "captures"
 ) -> Table:
     """Add the feed's rejected records to the quarantine, once each, and return the quarantine."""
-    with staging(rejected_records(scan_snapshots(spark, feed_path, layout))) as rejected:
+    feed = scan_feed(spark, feed_path, layout)
+    with taking_in(feed) as (captures, _), staging(rejected_records(captures)) as rejected:
         quarantine = Table(spark, quarantine_path, rejected.schema)
         append_unseen(rejected, quarantine, RECORD_KEY)
     log.info("the quarantine holds %d records", quarantine.row_count)

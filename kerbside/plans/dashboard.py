@@ -1,7 +1,8 @@
-"""The dashboard job: publish the dataset behind every panel."""
+"""The dashboard jobs: publish the dataset behind every panel, for one view or for many."""
 
+import json
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -9,6 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.files import Location
+from kerbside.functions.literals import literal_rows
 from kerbside.operators import live_map, panels
 from kerbside.scratch import checkpointed
 from kerbside.session import side_by_side
@@ -18,6 +21,9 @@ from kerbside.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# Datasets by name. Ranking runs jobs as soon as it is asked for, so each is built only when needed.
+Builders = Mapping[str, Callable[[], DataFrame]]
+
 
 @dataclass(frozen=True)
 class View:
@@ -27,6 +33,11 @@ class View:
     lookback_hours: float = panels.LOOKBACK_HOURS
     operator_ids: Collection[int] = ()
 
+    @property
+    def start(self) -> datetime:
+        """When the period begins."""
+        return self.as_of - timedelta(hours=self.lookback_hours)
+
 
 def refresh_dashboard(
     spark: SparkSession,
@@ -38,47 +49,117 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Replace the table ``<output_path>/<panel>`` of each panel, and return one row about each.
 
-    The operator selection applies to all panels but the operator list and the map. If the history
-    has nothing in the period, the previous panels stay and no rows are returned.
+    A row's ``folder`` holds that panel as plain Parquet. The operator selection applies to all
+    panels but the operator list and the map. If the history has nothing in the period, the
+    previous panels stay and no rows are returned.
     """
-    as_of = view.as_of
-    names = scan_operator_names(spark, names_path)
-    period = scan_metrics(spark, history_path, as_of - timedelta(hours=view.lookback_hours))
-    chosen = panels.filter_operators(period, view.operator_ids)
-    live = scan_positions(spark, positions_path, as_of - timedelta(minutes=live_map.LIVE_MINUTES))
-    # Whenever the period has rows, they include the newest of the whole history.
-    staleness = checkpointed(panels.data_staleness(period, as_of).dropna())
-    builders = {
-        "available_operators": lambda: panels.available_operators(period, names),
-        "fleet_kpis": lambda: panels.fleet_kpis(chosen, staleness),
-        "operator_series": lambda: panels.operator_series(chosen, names),
-        "hourly_heatmap": lambda: panels.hourly_heatmap(chosen, names),
-        "operator_table": lambda: panels.operator_table(chosen, names),
-        "service_table": lambda: panels.service_table(chosen, names),
-        "top_services_by_fleet": lambda: panels.top_services_by_fleet(chosen),
-        "top_services_by_activity": lambda: panels.top_services_by_activity(chosen),
-        "live_map_sample": lambda: live_map.sample_positions(
-            live_map.live_positions(live, names, as_of)
-        ),
-    }
+    builders, staleness = _all_panels(spark, positions_path, history_path, names_path, view)
+    if staleness.isEmpty():
+        log.warning("no metrics in the %g hours before %s", view.lookback_hours, view.as_of)
+        builders = {}
+    tables = _publish(spark, builders, output_path)
+    summary = [(panel, table.row_count, _folder(table)) for panel, table in tables.items()]
+    rows = staleness.select("*", literal_rows(summary, "panel string, row_count long, folder string"))
+    return rows.select("panel", "row_count", "last_update", "stale_minutes", "folder")
 
-    def publish(panel: str) -> int:
-        table = Table(spark, f"{output_path}/{panel}")
-        table.replace(builders[panel]())
-        return table.row_count
 
-    if staleness.isEmpty():
-        log.warning("no metrics in the %g hours before %s", view.lookback_hours, as_of)
-        row_counts = [0] * len(builders)
-    else:
-        row_counts = side_by_side(spark, *(partial(publish, panel) for panel in builders))
-    summary = (
-        F.struct(F.lit(panel).alias("panel"), F.lit(rows).cast("long").alias("row_count"))
-        for panel, rows in zip(builders, row_counts)
+def refresh_saved_views(
+    views: DataFrame, history_path: str, names_path: str, output_path: str
+) -> dict[str, Table]:
+    """Replace the seven panels that filters affect, each with a ``view_id`` for all ``views``."""
+    spark, saved = views.sparkSession, panels.SavedViews(views)
+    history = scan_metrics(spark, history_path, saved.earliest_start)
+    newest = checkpointed(panels.newest_measurements(history))
+    builders = _filtered_panels(
+        saved.filter_operators(history),
+        saved.filter_operators(newest),
+        scan_operator_names(spark, names_path),
+        saved.staleness(newest),
+        per=["view_id"],
     )
-    return staleness.select(F.inline(F.array(*summary)), "last_update", "stale_minutes")
+    return _publish(spark, builders, output_path)
+
+
+def publish_plain_parquet(
+    spark: SparkSession,
+    positions_path: str,
+    history_path: str,
+    names_path: str,
+    destination: str,
+    view: View,
+) -> dict[str, str]:
+    """Publish both stores and all panels for any Parquet reader, and return each one's folder.
+
+    Each run writes new folders that hold exactly the current rows, or just the columns if there
+    are none. ``<destination>/locations.json`` then names them, so readers switch all at once.
+    """
+    builders = {
+        "positions": partial(scan_positions, spark, positions_path),
+        "history": partial(scan_metrics, spark, history_path),
+        **_all_panels(spark, positions_path, history_path, names_path, view)[0],
+    }
+    tables = _publish(spark, builders, destination)
+    folders = {name: _folder(table) for name, table in tables.items()}
+    with Location(spark, f"{destination}/locations.json").publish(replace=True) as output:
+        output.write(json.dumps(folders, indent=2).encode())
+    return folders
 
 
 def read_panel(spark: SparkSession, output_path: str, panel: str) -> DataFrame:
     """The dataset that the last refresh published for ``panel``."""
     return Table(spark, f"{output_path}/{panel}").read()
+
+
+def _all_panels(
+    spark: SparkSession, positions_path: str, history_path: str, names_path: str, view: View
+) -> tuple[Builders, DataFrame]:
+    """The nine panels of a view and the data's age. All are empty if the period has no metrics."""
+    names = scan_operator_names(spark, names_path)
+    period = scan_metrics(spark, history_path, view.start)
+    newest = checkpointed(panels.newest_measurements(period))
+    # Whenever the period has rows, they include the newest of the whole history.
+    staleness = panels.data_staleness(newest, view.as_of)
+    chosen = (panels.filter_operators(rows, view.operator_ids) for rows in (period, newest))
+    map_start = view.as_of - timedelta(minutes=live_map.LIVE_MINUTES)
+    recent = scan_positions(spark, positions_path, map_start)
+    points = live_map.live_positions(recent, names, view.as_of)
+    if newest.isEmpty():
+        points, staleness = points.limit(0), staleness.limit(0)
+    builders = {
+        "available_operators": partial(panels.available_operators, newest, names),
+        **_filtered_panels(*chosen, names, staleness),
+        "live_map_sample": partial(live_map.sample_positions, points),
+    }
+    return builders, staleness
+
+
+def _filtered_panels(
+    period: DataFrame,
+    newest: DataFrame,
+    names: DataFrame,
+    staleness: DataFrame,
+    per: Sequence[str] = (),
+) -> Builders:
+    return {
+        "fleet_kpis": partial(panels.fleet_kpis, newest, staleness, per),
+        "operator_series": partial(panels.operator_series, period, names, per),
+        "hourly_heatmap": partial(panels.hourly_heatmap, period, names, per),
+        "operator_table": partial(panels.operator_table, newest, names, per),
+        "service_table": partial(panels.service_table, newest, names, per),
+        "top_services_by_fleet": partial(panels.top_services_by_fleet, newest, per=per),
+        "top_services_by_activity": partial(panels.top_services_by_activity, newest, per=per),
+    }
+
+
+def _publish(spark: SparkSession, builders: Builders, output_path: str) -> dict[str, Table]:
+    def publish(name: str) -> Table:
+        table = Table(spark, f"{output_path}/{name}")
+        table.replace(builders[name]())
+        return table
+
+    return dict(zip(builders, side_by_side(spark, *(partial(publish, name) for name in builders))))
+
+
+def _folder(table: Table) -> str:
+    [segment] = table.segments
+    return table.location(segment)

@@ -10,6 +10,8 @@ class Home(NamedTuple):
     history: str
     names: str
     dashboard: str
+    views: str
+    published: str
     report: str
     quarantine: str
     checkpoint: str

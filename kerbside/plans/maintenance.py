@@ -5,35 +5,68 @@ from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.operators.activity import RETENTION_HOURS
+from kerbside.operators.keyed import without_keys_of
 from kerbside.operators.metrics import missing_metrics, recount_metrics
-from kerbside.operators.positions import without_repeats
+from kerbside.operators.positions import is_moving, without_repeats
 from kerbside.scratch import checkpointed
+from kerbside.session import side_by_side
+from kerbside.sources.legacy import scan_legacy_metrics, scan_legacy_positions
+from kerbside.sources.periods import EVERY_HOUR, by_period
 from kerbside.sources.stores import (
     expire,
     history_store,
     overrule_metrics,
     position_store,
     scan_positions,
+    unseen,
 )
-from kerbside.sources.table import Table, by_day
+from kerbside.sources.table import Table
 
 
 def import_positions(positions: DataFrame, positions_path: str) -> Table:
-    """Start a position store as an exact copy of ``positions``."""
-    return _import(positions, position_store(positions.sparkSession, positions_path))
+    """Copy ``positions`` into a store, but for records that it holds already. Nothing expires."""
+    store = position_store(positions.sparkSession, positions_path)
+    if (new := unseen(positions, store, schemas.RECORD_KEY)) is not None:
+        store.append(by_period(new, EVERY_HOUR), EVERY_HOUR)
+    return store
 
 
 def import_history(metrics: DataFrame, history_path: str) -> Table:
-    """Start a history as an exact copy of ``metrics``. Any capture may replace these rows."""
-    rows = by_day(metrics.withColumn("capture_id", F.lit(None)))
-    return _import(rows, history_store(metrics.sparkSession, history_path))
+    """Copy ``metrics`` into a history, but for keys that it has. Any capture may replace them."""
+    history = history_store(metrics.sparkSession, history_path)
+    new = without_keys_of(metrics, history.read(), schemas.METRIC_KEY)
+    history.append(by_period(new.withColumn("capture_id", F.lit(None))))
+    return history
 
 
-def _import(rows: DataFrame, store: Table) -> Table:
-    if store.segments:
-        raise ValueError(f"{store.path} holds rows already")
-    store.append(rows)
-    return store
+def import_legacy_stores(
+    spark: SparkSession,
+    old_positions_path: str,
+    old_history_path: str,
+    positions_path: str,
+    history_path: str,
+) -> DataFrame:
+    """Move a pandas-based installation's two files into the stores. Doing so again adds nothing.
+
+    Returns what the stores then hold per snapshot and operator, to compare with the old files.
+    """
+    store, history = side_by_side(
+        spark,
+        lambda: import_positions(scan_legacy_positions(spark, old_positions_path), positions_path),
+        lambda: import_history(scan_legacy_metrics(spark, old_history_path), history_path),
+    )
+    level = F.col("level")
+    return (
+        store.read()
+        .unionByName(history.read(), allowMissingColumns=True)
+        .groupBy("snapshot_ts", "operator_id")
+        .agg(
+            F.count("record_pos").alias("position_rows"),
+            F.count_if(is_moving()).alias("moving_rows"),
+            F.count_if(level == schemas.SERVICE_LEVEL).alias("service_rows"),
+            F.max(F.when(level == schemas.OPERATOR_LEVEL, F.col("total_buses"))).alias("total_buses"),
+        )
+    )
 
 
 def expire_positions(
@@ -58,9 +91,9 @@ def expire_positions(
 
 
 def compact_positions(spark: SparkSession, positions_path: str) -> Table:
-    """Rewrite the store without recaptured snapshots and rows doubled by retried writes."""
+    """Rewrite the store hour by hour, without recaptured snapshots and doubled rows."""
     store = position_store(spark, positions_path)
-    store.replace(without_repeats(store.read()))
+    store.replace(by_period(without_repeats(store.read()), EVERY_HOUR), EVERY_HOUR)
     return store
 
 

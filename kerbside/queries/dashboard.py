@@ -1,13 +1,17 @@
 """Queries behind the dashboard. They look back 24 hours from ``as_of`` over all operators."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.operators import live_map, naming, panels
-from kerbside.plans import cold_start
-from kerbside.plans.dashboard import View, refresh_dashboard
+from kerbside.plans import cold_start, dashboard
+from kerbside.plans.capture import run_capture
+from kerbside.plans.dashboard import View
 from kerbside.plans.home import Home
+from kerbside.queries.stores import copy_of_stores
 from kerbside.schemas import OPERATOR_LEVEL
 from kerbside.scratch import scratch_folder
 from kerbside.sources.dataset import load, table_path
@@ -18,16 +22,51 @@ AS_OF = datetime(2026, 6, 16, 12, 5)
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the dataset behind every panel, and tell each one's size and the data's age."""
-    return refresh_dashboard(
+    return dashboard.refresh_dashboard(
         spark,
         table_path(data_dir, "stored_positions"),
         table_path(data_dir, "metrics_history"),
         table_path(data_dir, "operator_names"),
         scratch_folder(spark, "dashboard"),
         View(as_of),
+    ).drop("folder")
+
+
+def filter_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the panels of every saved view under its own filters, and return the ranked ones."""
+    tables = dashboard.refresh_saved_views(
+        load(spark, data_dir, "dashboard_views"),
+        table_path(data_dir, "metrics_history"),
+        table_path(data_dir, "operator_names"),
+        scratch_folder(spark, "views"),
+    )
+    ranked = (
+        table.read().withColumn("panel", F.lit(panel))
+        for panel, table in tables.items()
+        if "rank_no" in table.schema.names
+    )
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), ranked).select(
+        *("view_id", "panel", "rank_no", "operator_id", "service_id"),
+        F.coalesce("operator_label", "operator_name").alias("label"),
+        *("snapshot_ts", "total_buses", "moving_pct"),
     )
 
 
+def publish_plain_parquet(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Publish stores and panels as plain Parquet before and after a day's capture, and size them."""
+    stores, destination = copy_of_stores(spark, data_dir), scratch_folder(spark, "published")
+    locations = *stores, table_path(data_dir, "operator_names"), destination
+    before = dashboard.publish_plain_parquet(spark, *locations, View(as_of))
+    run_capture(spark, table_path(data_dir, "feed_snapshots"), *stores)
+    after = dashboard.publish_plain_parquet(spark, *locations, View(as_of + timedelta(days=1)))
+    sizes = (
+        _size_of(spark.read.parquet(folder), run_no, dataset)
+        for run_no, folders in enumerate((before, after), 1)
+        for dataset, folder in folders.items()
+    )
+    return reduce(DataFrame.union, sizes)
+
+
 def feed_to_dashboard(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF + timedelta(days=1)
 ) -> DataFrame:
@@ -152,6 +191,19 @@ def saved_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.saved_view_kpis(views, _history(spark, data_dir))
 
 
+def _size_of(rows: DataFrame, run_no: int, dataset: str) -> DataFrame:
+    buses = F.col("total_buses") if "total_buses" in rows.columns else F.lit(None).cast("long")
+    time = F.col("snapshot_ts") if dataset in ("positions", "history") else F.lit(None)
+    return rows.agg(
+        F.lit(run_no).alias("run_no"),
+        F.lit(dataset).alias("dataset"),
+        F.count("*").alias("row_count"),
+        F.sum(buses).alias("bus_sum"),
+        F.min(time.cast("timestamp_ntz")).alias("oldest_ts"),
+        F.max(time.cast("timestamp_ntz")).alias("newest_ts"),
+    )
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "metrics_history")
 

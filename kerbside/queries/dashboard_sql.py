@@ -2,7 +2,7 @@
 
 from kerbside.queries.feed_sql import DECODE_POSITIONS
 from kerbside.queries.naming_sql import names_of
-from kerbside.queries.stores_sql import KEEP_LAST_METRICS, recent
+from kerbside.queries.stores_sql import INGEST_METRICS, INGEST_POSITIONS, KEEP_LAST_METRICS, recent
 
 _AS_OF = "TIMESTAMP '2026-06-16 12:05:00'"
 _LABEL = "operator_id || ' - ' || coalesce(operator_name, 'Unknown') AS operator_label"
@@ -185,6 +185,76 @@ FROM (
 WHERE EXISTS {_PERIOD}
 """
 
+FILTER_OPERATORS = f"""
+WITH seen AS MATERIALIZED (
+    SELECT view_id, history.*, operator_name
+    FROM dashboard_views
+    JOIN metrics_history AS history ON snapshot_ts >= as_of - to_hours(coalesce(lookback_hours, 24))
+    LEFT JOIN operator_names USING (operator_id)
+    WHERE coalesce(len(operator_ids), 0) = 0 OR list_contains(operator_ids, operator_id)),
+latest AS (
+    SELECT * FROM seen
+    JOIN (VALUES ('operator_table', 'operator', false), ('service_table', 'service', false),
+                 ('top_services_by_fleet', 'service', true),
+                 ('top_services_by_activity', 'service', true)) AS panels(panel, level, is_top)
+    USING (level)
+    WHERE (level = 'operator' OR service_id IS NOT NULL)
+      AND (panel <> 'top_services_by_activity' OR total_buses >= 5)
+    QUALIFY row_number() OVER (
+        PARTITION BY view_id, panel, coalesce(service_id, operator_id::VARCHAR)
+        ORDER BY snapshot_ts DESC, operator_id DESC) = 1)
+SELECT view_id, panel,
+       row_number() OVER (
+           PARTITION BY view_id, panel
+           ORDER BY if(panel = 'top_services_by_activity', moving_pct, total_buses) DESC,
+                    if(is_top, (snapshot_ts, operator_id), NULL), service_id, operator_id
+       )::INTEGER AS rank_no,
+       operator_id, service_id,
+       CASE panel WHEN 'operator_table' THEN operator_label
+                  WHEN 'service_table' THEN coalesce(operator_name, 'Op ' || operator_id)
+       END AS label,
+       snapshot_ts, total_buses, moving_pct
+FROM (SELECT *, {_LABEL} FROM latest)
+QUALIFY NOT is_top OR rank_no <= 15
+"""
+
+
+def _published(run_no: int, positions: str, history: str) -> str:
+    """The sizes of all datasets, from the stores as these statements give them."""
+    fleet, none = "sum(total_buses)::BIGINT", "NULL::BIGINT"
+    panels = {
+        "available_operators": (AVAILABLE_OPERATORS, none),
+        "fleet_kpis": (FLEET_KPIS, fleet),
+        "operator_series": (OPERATOR_SERIES, none),
+        "hourly_heatmap": (HOURLY_HEATMAP, none),
+        "operator_table": (OPERATOR_TABLE, fleet),
+        "service_table": (SERVICE_TABLE, fleet),
+        "top_services_by_fleet": (TOP_SERVICES_BY_FLEET, fleet),
+        "top_services_by_activity": (TOP_SERVICES_BY_ACTIVITY, fleet),
+        "live_map_sample": (f"{LIVE_POSITIONS} AND EXISTS {_PERIOD} LIMIT 1000", none),
+    }
+    sizes = " ".join(
+        f"UNION ALL SELECT '{panel}', count(*), {buses}, NULL, NULL FROM ({rows})"
+        for panel, (rows, buses) in panels.items()
+    )
+    clock = f"({_AS_OF} + INTERVAL {run_no - 1} DAYS)"
+    sizes = sizes.replace("stored_positions", "points").replace("metrics_history", "counts")
+    return f"""(
+    WITH points AS MATERIALIZED ({positions}), counts AS MATERIALIZED ({history})
+    SELECT {run_no} AS run_no, * FROM (
+        SELECT 'positions' AS dataset, count(*) AS row_count, {none} AS bus_sum,
+               min(snapshot_ts) AS oldest_ts, max(snapshot_ts) AS newest_ts FROM points
+        UNION ALL
+        SELECT 'history', count(*), {fleet}, min(snapshot_ts), max(snapshot_ts) FROM counts
+        {sizes.replace(_AS_OF, clock)}))
+    """
+
+
+PUBLISH_PLAIN_PARQUET = f"""
+{_published(1, "FROM stored_positions", "FROM metrics_history")}
+UNION ALL {_published(2, INGEST_POSITIONS, INGEST_METRICS)}
+"""
+
 _NEW_POSITIONS = f"({recent(f'({DECODE_POSITIONS})', 168)})"
 
 FEED_TO_DASHBOARD = board_of(

@@ -83,8 +83,8 @@ def service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored positions counted at operator and at service level, as one table."""
-    positions = load(spark, data_dir, "stored_positions")
+    """The waiting captures counted at operator and at service level, as one table."""
+    positions = decode_positions(spark, data_dir)
     return metrics.union_levels(
         metrics.operator_metrics(positions), metrics.service_metrics(positions)
     )

@@ -164,7 +164,7 @@ OPERATOR_METRICS = _counts(f"({DECODE_POSITIONS})", "operator")
 
 SERVICE_METRICS = _counts(f"({DECODE_POSITIONS})", "service")
 
-UNION_LEVELS = _both_levels("stored_positions")
+UNION_LEVELS = _both_levels(f"({DECODE_POSITIONS})")
 
 DERIVE_RATES = f"SELECT * EXCLUDE (idle_buses, moving_pct), {_RATES} FROM metrics_history"
 

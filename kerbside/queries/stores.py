@@ -1,18 +1,26 @@
 """Queries that read, fill and maintain the position store and the metrics history."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.files import Location
+from kerbside.functions.clock import wall_time
+from kerbside.functions.literals import literal_rows
 from kerbside.operators import activity, keyed, metrics
 from kerbside.plans import capture, maintenance
 from kerbside.queries import feed
 from kerbside.scratch import scratch_folder
 from kerbside.session import side_by_side
 from kerbside.sources import stores
-from kerbside.sources.dataset import table_path
+from kerbside.sources.dataset import load, table_path
 from kerbside.sources.table import Table
 
+# The times of landing at which a day of waiting captures is cut into successive runs.
+RUN_CUTS = datetime(2026, 6, 16, 18), datetime(2026, 6, 17), datetime(2026, 6, 17, 6)
+
 
 def capture_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting captures to both stores, and report on each operator."""
@@ -46,6 +54,19 @@ def expire_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.expire_positions(spark, copy_of_positions(spark, data_dir))
 
 
+def reclaim_store_space(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = RUN_CUTS
+) -> DataFrame:
+    """Ingest the waiting captures in four runs that free space, and tell the live and disk rows."""
+    rows, captures = scan_positions(spark, data_dir), load(spark, data_dir, "feed_snapshots")
+    store = maintenance.import_positions(rows, scratch_folder(spark, "positions"))
+    passed = sum(((F.col("landed_ts") >= wall_time(cut)).cast("int") for cut in cuts), F.lit(0))
+    runs = (captures.where(passed == number) for number in range(len(cuts) + 1))
+    sizes = [(n, *size) for n, size in enumerate(capture.ingest_and_reclaim(store, runs), 1)]
+    columns = "run_no int, live_rows long, oldest_ts timestamp_ntz, newest_ts timestamp_ntz"
+    return spark.range(1).select(literal_rows(sizes, f"{columns}, disk_rows long"))
+
+
 def compact_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position store rewritten without recaptured snapshots and doubled rows."""
     return maintenance.compact_positions(spark, copy_of_positions(spark, data_dir)).read()

@@ -72,6 +72,24 @@ FROM (
 GROUP BY ALL
 """
 
+RECLAIM_STORE_SPACE = f"""
+WITH runs(run_no, cut) AS (
+    VALUES (1, TIMESTAMP '2026-06-16 18:00:00'), (2, TIMESTAMP '2026-06-17 00:00:00'),
+           (3, TIMESTAMP '2026-06-17 06:00:00'), (4, TIMESTAMP 'infinity')),
+arrivals AS (
+    SELECT snapshot_ts, TIMESTAMP '-infinity' AS landed_ts FROM stored_positions
+    UNION ALL
+    SELECT snapshot_ts, landed_ts FROM ({DECODE_POSITIONS}) AS decoded
+    ANTI JOIN stored_positions USING (capture_id, record_pos)
+    JOIN feed_snapshots USING (capture_id)),
+live AS (
+    SELECT run_no, snapshot_ts FROM runs JOIN arrivals ON landed_ts < cut
+    QUALIFY snapshot_ts >= max(snapshot_ts) OVER (PARTITION BY run_no) - INTERVAL 168 HOURS)
+SELECT run_no, count(snapshot_ts) AS live_rows, min(snapshot_ts) AS oldest_ts,
+       max(snapshot_ts) AS newest_ts, live_rows AS disk_rows
+FROM runs LEFT JOIN live USING (run_no) GROUP BY run_no
+"""
+
 COMPACT_POSITIONS = """
 SELECT DISTINCT * FROM stored_positions
 QUALIFY capture_id = max(capture_id) OVER (PARTITION BY snapshot_ts, operator_id)

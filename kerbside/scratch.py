@@ -58,6 +58,24 @@ def staging(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Steps:
+    """``staged`` for a loop in which each step needs only the one before, which is then removed."""
+
+    def __init__(self):
+        self._latest: OwnFolder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now. What was saved before can no longer be read."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, shared_folder(spark), "step")
+        folder.remove_at_exit()
+        saved = _write_and_read(rows, str(folder))
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return saved
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

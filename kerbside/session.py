@@ -41,6 +41,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Returns their results in order. If one fails, the others still finish before it is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

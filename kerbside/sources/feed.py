@@ -7,9 +7,11 @@ A landing folder holds one of three layouts:
 ``responses``
     Parquet rows of raw responses with their HTTP status (``schemas.RESPONSES``).
 ``json``
-    One file per raw response, named ``<capture_id>.json``.
+    One file per raw response, named ``<capture_id>.json``. Rows also have their ``file_name``, and
+    a null id if that is no such number. Files with other endings count as still being written.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,34 +19,50 @@ from pyspark.sql.streaming import DataStreamReader
 from kerbside import schemas
 from kerbside.files import Location
 from kerbside.operators.responses import classify_responses, usable_captures
-from kerbside.sources.table import read_rows
+from kerbside.sources.table import file_address, read_rows
 
 LAYOUTS = ("captures", "responses", "json")
 
 
 def scan_snapshots(spark: SparkSession, path: str, layout: str = "captures") -> DataFrame:
-    """The captures in a landing folder. Raw responses that are not usable are left out."""
+    """The captures in a landing folder. ``scan_feed`` also has the responses that are unusable."""
+    return captures_of(scan_feed(spark, path, layout))
+
+
+def scan_feed(spark: SparkSession, path: str, layout: str = "captures") -> DataFrame:
+    """All that has landed: captures, or parsed responses with their ``status``."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"no landing folder at {path}")
     if layout == "captures":
         return read_rows(spark, path, schemas.CAPTURES)
-    return usable_captures(classify_responses(scan_responses(spark, path, layout)))
+    return classify_responses(scan_responses(spark, path, layout)).drop("body")
+
+
+def captures_of(feed: DataFrame) -> DataFrame:
+    """The captures among what ``scan_feed`` or ``watch_feed`` gives."""
+    return usable_captures(feed) if "status" in feed.columns else feed
 
 
 def scan_responses(spark: SparkSession, path: str, layout: str = "responses") -> DataFrame:
     """The raw responses in a landing folder, one row per landed file."""
-    return _responses(spark.read, path, layout)
+    responses = _responses(spark.read, path, layout)
+    return responses.unionByName(_empty_files(spark, path)) if layout == "json" else responses
 
 
 def watch_snapshots(
     spark: SparkSession, path: str, layout: str = "captures", files_per_batch: int | None = None
 ) -> DataFrame:
     """``scan_snapshots`` as a stream of the files that land."""
+    return captures_of(watch_feed(spark, path, layout, files_per_batch))
+
+
+def watch_feed(
+    spark: SparkSession, path: str, layout: str = "captures", files_per_batch: int | None = None
+) -> DataFrame:
+    """``scan_feed`` as a stream of the files that land. Spark passes over those of zero bytes."""
     if layout == "captures":
         return watcher(spark, files_per_batch).schema(schemas.CAPTURES).parquet(str(path))
-    return usable_captures(
-        classify_responses(watch_responses(spark, path, layout, files_per_batch))
-    )
+    return classify_responses(watch_responses(spark, path, layout, files_per_batch)).drop("body")
 
 
 def watch_responses(
@@ -67,12 +85,28 @@ def _responses(reader: DataFrameReader | DataStreamReader, path: str, layout: st
     if layout != "json":
         raise ValueError(f"raw responses are laid out as 'responses' or 'json', not {layout!r}")
     files = reader.schema("body string").text(str(path), wholetext=True, pathGlobFilter="*.json")
-    name = F.col("_metadata.file_name")
-    capture_id = F.regexp_extract(name, r"\A(\d+)\.json\z", 1).try_cast("long")
+    return _as_responses(files.select("body", "_metadata.*"))
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of zero bytes, which Spark lists but never reads. They have no time of landing."""
+    files = spark.read.format("binaryFile").load(str(path), pathGlobFilter="*.json")
+    listed = pa.table({"file_path": pa.array(files.inputFiles(), pa.string())})
+
+    def names(rows: DataFrame) -> DataFrame:
+        return rows.select(F.substring_index("file_path", "/", -1).alias("file_name"))
+
+    empty = names(spark.createDataFrame(listed)).exceptAll(names(files.select("_metadata.*")))
+    unread = {"body": F.lit(""), "file_modification_time": F.lit(None)}
+    return _as_responses(empty.withColumns(unread))
+
+
+def _as_responses(files: DataFrame) -> DataFrame:
     return files.select(
-        capture_id.alias("capture_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_ts"),
+        F.regexp_extract("file_name", r"\A(\d+)\.json\z", 1).try_cast("long").alias("capture_id"),
+        F.col("file_modification_time").cast("timestamp_ntz").alias("landed_ts"),
         # The poller lands a file only for a request that succeeded.
         F.lit(200).alias("http_status"),
         "body",
-    ).where(F.col("capture_id").isNotNull())
+        file_address("file_name").alias("file_name"),
+    )

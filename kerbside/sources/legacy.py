@@ -6,11 +6,15 @@ They are read only to be imported. pandas writes times in nanoseconds, which Spa
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbside import schemas
-from kerbside.functions.clock import INSTANT, wall_time, whole_seconds_between
+from kerbside.files import Location
+from kerbside.functions.clock import INSTANT, wall_time
+from kerbside.operators.ranking import number_rows_within
+from kerbside.sources.table import no_rows
 
 # The column names and coded values of those files, and what they are called here.
 COLUMNS = {
@@ -37,29 +41,41 @@ LEVELS = {"operador": "operator", "servicio": "service"}
 
 
 def scan_legacy_positions(spark: SparkSession, path: str) -> DataFrame:
-    """The positions of one such file.
+    """The positions of such a file, or of a folder of them. A missing one has no rows.
 
-    It has no record keys. Each snapshot becomes one capture with a negative id, below that of any
-    capture that lands later, and a row's place in the file becomes its record position.
+    They have no record keys. Each snapshot becomes one capture, with a negative id that follows
+    from its time and lies below that of any capture that lands. Its rows keep the files' order.
     """
-    rows = spark.read.parquet(str(path))
-    numbered = rows.withColumn("record_pos", F.col("_metadata.row_index").cast("int"))
-    capture_id = whole_seconds_between(wall_time(datetime.max), F.col("snapshot_ts"))
-    renamed = _renamed(numbered).replace(STATES, subset=["state"])
-    return renamed.withColumn("capture_id", capture_id).select(*schemas.POSITIONS.names)
+    fields = [field for field in schemas.POSITIONS if field.name not in schemas.RECORD_KEY]
+    if not Location(spark, path).exists():
+        return no_rows(spark, schemas.POSITIONS)
+    rows = _read(spark, path, fields).replace(STATES, subset=["state"])
+    seconds_left = (F.col("snapshot_ts") - wall_time(datetime.max)).cast("decimal(18, 6)")
+    keys = {
+        "capture_id": (seconds_left * 1_000_000).cast("long"),
+        "record_pos": (F.col("number") - 1).cast("int"),
+    }
+    numbered = number_rows_within(rows, ["snapshot_ts"], ["file_path", "row_index"], "number")
+    return numbered.withColumns(keys).select(*schemas.POSITIONS.names)
 
 
 def scan_legacy_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """The metrics of one such file."""
-    rows = spark.read.parquet(str(path))
-    return _renamed(rows).replace(LEVELS, subset=["level"]).select(*schemas.METRICS.names)
+    """The metrics of such a file, or of a folder of them. A missing one has no rows."""
+    if not Location(spark, path).exists():
+        return no_rows(spark, schemas.METRICS)
+    rows = _read(spark, path, schemas.METRICS.fields)
+    return rows.replace(LEVELS, subset=["level"]).select(*schemas.METRICS.names)
 
 
-def _renamed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("timestamp", _time(rows)).withColumnsRenamed(COLUMNS)
-
-
-def _time(rows: DataFrame) -> Column:
-    if dict(rows.dtypes)["timestamp"] != "bigint":
-        return F.col("timestamp")
-    return wall_time(datetime(1970, 1, 1)) + F.expr("timestamp DIV 1000") * INSTANT
+def _read(spark: SparkSession, path: str, fields: list[StructField]) -> DataFrame:
+    """``fields`` by their old names and declared types, with ``file_path`` and ``row_index``."""
+    old_names = {new: old for old, new in COLUMNS.items()}
+    types = {old_names.get(field.name, field.name): field.dataType for field in fields}
+    time = F.col("timestamp")
+    if spark.read.parquet(str(path)).schema["timestamp"].dataType == LongType():
+        types["timestamp"] = LongType()
+        time = wall_time(datetime(1970, 1, 1)) + F.expr("timestamp DIV 1000") * INSTANT
+    declared = StructType([StructField(*column) for column in types.items()])
+    rows = spark.read.schema(declared).parquet(str(path))
+    placed = rows.select("*", "_metadata.file_path", "_metadata.row_index")
+    return placed.withColumn("timestamp", time).withColumnsRenamed(COLUMNS)

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.files import Location
+from kerbside.functions.parsing import is_json_object
+from kerbside.operators.keyed import highest_per_key
 from kerbside.scratch import scratch_folder
 from kerbside.sources.table import no_rows, read_rows
 
-# The brace or comma before and after the members on one line of a JSON object.
-_MEMBER_FRAME = r"\A\s*[{,]|[,}]\s*\z"
-
 
 def write_operator_names(names: DataFrame, path: str) -> None:
     """Replace the names file whole, with one member per line in the order of the ids.
@@ -21,9 +20,8 @@ def write_operator_names(names: DataFrame, path: str) -> None:
     spark = names.sparkSession
     pair = F.to_json(F.create_map(F.col("operator_id").cast("string"), "operator_name"))
     is_last = F.col("operator_id") == names.agg(F.max("operator_id")).scalar()
-    line = F.concat(
-        F.lit("  "), F.regexp_replace(pair, _MEMBER_FRAME, ""), F.when(is_last, "").otherwise(",")
-    )
+    member = F.substr(pair, F.lit(2), F.length(pair) - 2)
+    line = F.concat(F.lit("  "), member, F.when(is_last, "").otherwise(","))
     parts = Location(spark, f"{scratch_folder(spark, 'names')}/lines")
     names.orderBy("operator_id").select(line).write.text(str(parts), compression="none")
     with Location(spark, path).publish(replace=True) as output:
@@ -36,18 +34,18 @@ def write_operator_names(names: DataFrame, path: str) -> None:
 def scan_operator_names(spark: SparkSession, path: str) -> DataFrame:
     """Load the names file, or a ``.parquet`` table of names. A missing one has no rows.
 
-    Lines are parsed independently, so a large file is read in parallel. A line may hold any
-    number of whole members, which covers both indented and compact JSON; anything else fails the
-    read rather than lose a name.
+    The file is parsed as one JSON object, in any layout, and the last value of a repeated id wins.
+    Anything else, such as a file that was cut short, fails the read rather than lose a name.
     """
     if str(path).endswith(".parquet"):
         return read_rows(spark, path, schemas.OPERATOR_NAMES)
     if not Location(spark, path).exists():
         return no_rows(spark, schemas.OPERATOR_NAMES)
-    members = F.concat(F.lit("{"), F.regexp_replace("value", _MEMBER_FRAME, ""), F.lit("}"))
-    parsed = F.from_json(members, "map<string, string>", {"mode": "FAILFAST"})
-    return (
-        spark.read.text(str(path))
-        .select(F.explode(parsed).alias("operator_id", "operator_name"))
-        .withColumn("operator_id", F.col("operator_id").cast("long"))
-    )
+    content = spark.read.text(str(path), wholetext=True).agg(F.max("value").alias("value"))
+    members = F.when(
+        is_json_object(F.col("value")),
+        F.from_json("value", "map<string, string>", {"mode": "FAILFAST"}),
+    ).otherwise(F.raise_error(f"{path} is not one whole JSON object"))
+    named = content.select(F.posexplode(members).alias("place", "operator_id", "operator_name"))
+    typed = named.withColumn("operator_id", F.col("operator_id").cast("long"))
+    return highest_per_key(typed, ["operator_id"], by=["place"]).drop("place")

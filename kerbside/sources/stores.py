@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from kerbside.operators.activity import RETENTION_HOURS
 from kerbside.operators.keyed import append_rows, upsert
 from kerbside.operators.metrics import keep_last_metrics
 from kerbside.scratch import staging
-from kerbside.sources.table import Span, Table, by_day, read_rows, time_spans, within
+from kerbside.sources.periods import Span, by_period, time_spans, within
+from kerbside.sources.table import Table, read_rows
 
 # A past day of the history that lies in more segments than this is merged into one.
 MAX_SEGMENTS_PER_DAY = 4
@@ -48,43 +49,59 @@ def _scan(spark: SparkSession, path: str, schema: StructType, since: datetime |
     return rows.where(F.col("snapshot_ts") >= wall_time(since))
 
 
+def read_latest(store: Table, hours: float) -> DataFrame:
+    """The segments of a store that reach into the ``hours`` up to its newest row."""
+    return store.read(store.span and store.overlapping([store.span.trailing(hours)]))
+
+
 def write_positions(positions: DataFrame, store: Table, hours: float = RETENTION_HOURS) -> int:
-    """Append the records that are not stored yet, enforce retention and return the row count.
+    """Add the records that are not stored yet and enforce retention, as one change.
 
-    ``positions`` is read twice, so stage it if it is costly to compute.
+    Returns the row count. ``positions`` is read several times, so stage it if it is costly.
     """
-    append_unseen(positions, store, schemas.RECORD_KEY)
-    expire(store, hours)
+    expire(store, hours, unseen(positions, store, schemas.RECORD_KEY))
     return store.row_count
 
 
 def append_unseen(rows: DataFrame, table: Table, key: list[str]) -> None:
-    """Append the rows whose ``key``, which includes ``capture_id``, the table does not hold.
+    """Append the rows whose ``key``, which includes ``capture_id``, the table does not hold."""
+    if (new := unseen(rows, table, key)) is not None:
+        table.append(new)
+
 
-    Ids grow with arrival, so Parquet statistics rule out nearly all of the table unread, and only
-    a run that repeats or interleaves captures needs a join.
+def unseen(rows: DataFrame, table: Table, key: list[str]) -> DataFrame | None:
+    """The rows whose ``key`` the table does not hold, or ``None`` if no row has a ``capture_id``.
+
+    Ids grow with arrival, so a new capture is above all segments and none is opened. Only a run
+    that repeats or interleaves captures needs a join.
     """
     lowest, highest = rows.agg(F.min("capture_id"), F.max("capture_id")).first()
     if lowest is None:
-        return
-    seen = table.read().where(F.col("capture_id").between(lowest, highest)).select(key)
-    table.append(rows if seen.isEmpty() else rows.join(seen.distinct(), key, "anti"))
+        return None
+    reached = [s for s in table.segments if s.last_capture is None or s.last_capture >= lowest]
+    seen = table.read(reached).where(F.col("capture_id").between(lowest, highest)).select(key)
+    return rows if not reached or seen.isEmpty() else rows.join(seen.distinct(), key, "anti")
 
 
-def expire(store: Table, hours: float = RETENTION_HOURS) -> None:
-    """Remove the rows more than ``hours`` older than the newest one.
+def expire(store: Table, hours: float = RETENTION_HOURS, incoming: DataFrame | None = None) -> None:
+    """Keep the rows, stored or ``incoming``, that are at most ``hours`` older than the newest.
 
-    Segments that expired whole are dropped unread; only one that spans the limit is rewritten.
+    Segments that expired whole are dropped unread, and incoming rows that are too old are never
+    written. Only a segment that spans the limit is rewritten. If it is longer than an hour, the
+    rest of that day is cut into hours on the way, so that later runs rewrite no more than one.
     """
-    if not store.segments:
+    spans = [segment.span for segment in store.segments]
+    spans += [] if incoming is None else time_spans(incoming, "snapshot_ts")
+    if not spans:
         return
-    retention = timedelta(hours=hours)
-    newest = store.span.last
-    overdue = [segment for segment in store.segments if newest - segment.span.first > retention]
-    partly = [segment for segment in overdue if newest - segment.span.last <= retention]
-    if partly:
-        recent = F.col(store.time_column) >= wall_time(newest - retention)
-        store.rewrite(overdue, store.read(partly).where(recent))
+    limit = max(span.trailing(hours).first for span in spans)
+    overdue = [segment for segment in store.segments if segment.span.first < limit]
+    partly = [segment for segment in overdue if segment.span.last >= limit]
+    if partly or incoming is not None:
+        rows = store.read(partly)
+        rows = rows if incoming is None else append_rows(rows, incoming.select(*rows.columns))
+        recent = rows.where(F.col("snapshot_ts") >= wall_time(limit))
+        store.rewrite(overdue, recent, hourly_until=datetime.combine(limit, time.max))
     elif overdue:
         store.rewrite(overdue, None)
 
@@ -117,7 +134,7 @@ def consolidate(history: Table) -> None:
         if per_day[day] > MAX_SEGMENTS_PER_DAY
     ]
     if scattered:
-        history.rewrite(scattered, by_day(history.read(scattered)))
+        history.rewrite(scattered, by_period(history.read(scattered)))
 
 
 def _merge(
@@ -128,5 +145,5 @@ def _merge(
         if spans := time_spans(incoming, "snapshot_ts"):
             touched = history.overlapping(spans)
             stored, contested = history.read(touched), within(spans, "snapshot_ts")
-            resolved = by_day(resolve(stored.where(contested), incoming))
+            resolved = by_period(resolve(stored.where(contested), incoming))
             history.rewrite(touched, append_rows(stored.where(~contested), resolved))

@@ -6,7 +6,7 @@ write goes to a new folder, and a small numbered manifest then lists the folders
 table. Until that manifest appears, nothing has changed.
 
     <path>/manifests/0000000007.json
-    <path>/data/write-<id>/day=2026-06-16/part-*.parquet
+    <path>/data/write-<id>/period=2026-06-16/part-*.parquet
 """
 
 import json
@@ -20,31 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.files import Location, OwnFolder
+from kerbside.sources.periods import Span, period_of, span_columns
 
 # How long a writer leaves its own superseded files in place for queries that still read them.
 READER_GRACE = timedelta(hours=1)
 
-
-class Span(NamedTuple):
-    """A stretch of time, both ends included."""
-
-    first: datetime
-    last: datetime
-
-    def overlaps(self, other: "Span") -> bool:
-        """Whether the two spans share a moment."""
-        return self.first <= other.last and other.first <= self.last
-
-    def widened(self, margin: timedelta) -> "Span":
-        """The span with ``margin`` more at each end, as far as the calendar goes."""
-        return Span(
-            max(self.first, datetime.min + margin) - margin,
-            min(self.last, datetime.max - margin) + margin,
-        )
+# Every so many manifests, a pointer to the newest is renewed, so that opening lists none of them.
+_POINTER_INTERVAL = 16
 
 
 class Segment(NamedTuple):
-    """The rows of one write that fall on one day, or all of them if the table has no time.
+    """The rows of one write that fall in one day or hour, or all of them without a time column.
 
     ``folder`` lies under the table's ``data``, unless it is the full address of adopted files.
     """
@@ -52,6 +38,12 @@ class Segment(NamedTuple):
     folder: str
     rows: int
     span: Span | None
+    last_capture: int | None = None
+
+    @property
+    def is_adopted(self) -> bool:
+        """Whether the files were there before the table."""
+        return ":" in self.folder
 
 
 class Table:
@@ -77,8 +69,8 @@ class Table:
         root = Location(spark, path)
         self._manifests = root / "manifests"
         self._version = 0
-        self._last_needed: dict[OwnFolder, float] = {}
-        if newest := self._manifests.last_name("*.json"):
+        self._own: dict[str, tuple[OwnFolder, float]] = {}
+        if newest := self._newest_version():
             self._load(newest)
         elif not self._manifests.exists() and (root.is_file() or root.names()):
             raise ValueError(f"{path} holds other files; import them into a new location")
@@ -98,80 +90,110 @@ class Table:
         """The segments that may hold a row within any of ``spans``."""
         return [segment for segment in self.segments if any(map(segment.span.overlaps, spans))]
 
+    def location(self, segment: Segment) -> str:
+        """Where a segment's files are. They are plain Parquet and hold nothing but its rows."""
+        return segment.folder if segment.is_adopted else f"{self.path}/data/{segment.folder}"
+
     def read(self, segments: Iterable[Segment] | None = None) -> DataFrame:
         """The rows of ``segments``; by default, of the whole table."""
         if self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        chosen = self.segments if segments is None else segments
-        folders = [
-            folder if ":" in folder else f"{self.path}/data/{folder}" for folder, _, _ in chosen
-        ]
+        folders = list(map(self.location, self.segments if segments is None else segments))
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def adopt(self, path: str) -> None:
-        """Add the rows of existing Parquet without copying them.
+        """Add the rows of existing Parquet without copying them, each file as a segment.
 
         The files are never changed, and must stay until a rewrite has taken their place.
         """
-        files = Segment(Location(self.spark, path).address(), 0, None)
-        time = self.time_column
-        rows, first, last = self.read([files]).agg(F.count("*"), F.min(time), F.max(time)).first()
-        if rows:
-            self._commit([*self.segments, files._replace(rows=rows, span=Span(first, last))])
+        files = self.read([Segment(Location(self.spark, path).address(), 0, None)])
+        if adopted := self._measure(files, "_metadata.file_path", file_address("file_path")):
+            self._commit(self.segments + adopted)
 
-    def append(self, rows: DataFrame) -> list[Segment]:
+    def append(self, rows: DataFrame, hourly_until: datetime | None = None) -> list[Segment]:
         """Add ``rows``, and return their segments."""
-        return self.rewrite([], rows)
+        return self.rewrite([], rows, hourly_until)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
-        self.rewrite(self.segments, rows)
+    def replace(self, rows: DataFrame, hourly_until: datetime | None = None) -> list[Segment]:
+        """Make ``rows`` the whole content, and return their segments."""
+        return self.rewrite(self.segments, rows, hourly_until)
 
-    def rewrite(self, segments: Iterable[Segment], rows: DataFrame | None) -> list[Segment]:
-        """Swap ``segments`` for ``rows``, which may derive from them. Returns the new segments."""
-        gone = set(segments)
+    def rewrite(
+        self, old: Iterable[Segment], rows: DataFrame | None, hourly_until: datetime | None = None
+    ) -> list[Segment]:
+        """Swap ``old`` segments for ``rows``, which may derive from them. Returns the new ones."""
+        gone = set(old)
         self._manifests.make_folder()
-        written = [] if rows is None else self._write(rows)
+        written = [] if rows is None else self._write(rows, hourly_until)
         self._commit([segment for segment in self.segments if segment not in gone] + written)
         return written
 
+    def free_space(self, grace: timedelta = timedelta(0)) -> None:
+        """Remove the segments that this object wrote and that have been unused for ``grace``."""
+        used = {segment.folder for segment in self.segments}
+        for name, (write, needed) in list(self._own.items()):
+            if name not in used and monotonic() - needed >= grace.total_seconds():
+                del self._own[name]
+                is_last = all(other is not write for other, _ in self._own.values())
+                write.remove("." if is_last else name.partition("/")[2])
+
     def unused_folders(self) -> list[str]:
         """The folders that the table no longer uses, to be purged while no job is writing."""
         data = Location(self.spark, f"{self.path}/data")
         used = {segment.folder for segment in self.segments}
         writes = set(data.names())
-        unused = list(writes - _writes(self.segments))
+        unused = list(writes - {folder.partition("/")[0] for folder in used})
         for write in writes - {*unused, *used}:
-            days = (f"{write}/{name}" for name in (data / write).names("day=*"))
-            unused += [day for day in days if day not in used]
+            periods = (f"{write}/{name}" for name in (data / write).names("*=*"))
+            unused += [period for period in periods if period not in used]
         return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
 
-    def _write(self, rows: DataFrame) -> list[Segment]:
+    def _write(self, rows: DataFrame, hourly_until: datetime | None) -> list[Segment]:
         self.schema = self.schema or rows.schema
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        folder = OwnFolder(self.spark, f"{self.path}/data", "write")
-        self._last_needed[folder] = monotonic()
-        reader = self.spark.read.schema(self.schema)
+        write = OwnFolder(self.spark, f"{self.path}/data", "write")
         if self.time_column is None:
-            rows.write.parquet(str(folder))
-            return [Segment(folder.name, reader.parquet(str(folder)).count(), None)]
-        daily = rows.withColumn("day", F.to_date(self.time_column))
-        daily.write.partitionBy("day").parquet(str(folder))
-        return [
-            Segment(f"{folder.name}/day={day.day}", day.rows, Span(day.first, day.last))
-            for day in _days(reader.parquet(str(folder)), self.time_column)
-        ]
+            rows.write.parquet(str(write))
+            whole = Segment(write.name, 0, None)
+            written = [whole._replace(rows=self.read([whole]).count())]
+        else:
+            rows = rows.withColumn("period", period_of(self.time_column, hourly_until))
+            rows.write.partitionBy("period").parquet(str(write))
+            files = self.spark.read.schema(rows.schema).parquet(str(write))
+            folder = F.concat(F.lit(f"{write.name}/period="), "period")
+            written = self._measure(files, "period", folder)
+        self._own |= {segment.folder: (write, monotonic()) for segment in written}
+        return written
+
+    def _measure(self, files: DataFrame, key: str, folder: Column) -> list[Segment]:
+        last_capture = F.max("capture_id" if "capture_id" in files.columns else F.lit(None))
+        found = files.groupBy(key).agg(F.count("*"), *span_columns(self.time_column), last_capture)
+        return sorted(
+            Segment(name, rows, Span(first, last), capture)
+            for name, _, rows, first, last, capture in found.select(folder, "*").collect()
+        )
+
+    def _manifest(self, version: int) -> Location:
+        return self._manifests / f"{version:010d}.json"
 
-    def _load(self, manifest: str) -> None:
-        content = json.loads((self._manifests / manifest).read_text())
-        self._version = int(manifest.removesuffix(".json"))
+    def _newest_version(self) -> int:
+        pointer = self._manifests / "newest"
+        if not (pointer.exists() and self._manifest(version := int(pointer.read_text())).exists()):
+            return int((self._manifests.last_name("*.json") or "0").removesuffix(".json"))
+        while self._manifest(version + 1).exists():
+            version += 1
+        return version
+
+    def _load(self, version: int) -> None:
+        content = json.loads(self._manifest(version).read_text())
+        self._version = version
         self.schema = self.schema or StructType.fromJson(content["schema"])
         self.time_column = content["time_column"]
         self.segments = [
-            Segment(folder, rows, span and Span(*map(datetime.fromisoformat, span)))
-            for folder, rows, span in content["segments"]
+            Segment(folder, rows, span and Span(*map(datetime.fromisoformat, span)), *rest)
+            for folder, rows, span, *rest in content["segments"]
         ]
 
     def _commit(self, segments: list[Segment]) -> None:
@@ -180,22 +202,16 @@ class Table:
             "time_column": self.time_column,
             "segments": segments,
         }
-        with (self._manifests / f"{self._version + 1:010d}.json").publish() as output:
+        with self._manifest(self._version + 1).publish() as output:
             output.write(json.dumps(content, default=datetime.isoformat).encode())
-        readable = _writes(self.segments + segments)
+        for name in self._own.keys() & {segment.folder for segment in self.segments}:
+            self._own[name] = self._own[name][0], monotonic()
         self._version += 1
         self.segments = segments
-        self._remove_own_leftovers(readable)
-
-    def _remove_own_leftovers(self, readable: set[str]) -> None:
-        """Let a long-running writer free the space of its own superseded writes."""
-        now = monotonic()
-        for folder, needed in list(self._last_needed.items()):
-            if folder.name in readable:
-                self._last_needed[folder] = now
-            elif now - needed >= READER_GRACE.total_seconds():
-                folder.remove()
-                del self._last_needed[folder]
+        if self._version % _POINTER_INTERVAL == 0:
+            with (self._manifests / "newest").publish(replace=True) as output:
+                output.write(str(self._version).encode())
+        self.free_space(READER_GRACE)
 
 
 def read_rows(
@@ -213,42 +229,12 @@ def read_rows(
     return no_rows(spark, schema)
 
 
+def file_address(file_path: str) -> Column:
+    """The address that opens a file, from a column with the URL that Spark reports for it."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it vanish."""
     columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
     return spark.range(1).selectExpr(*columns).limit(0)
-
-
-def by_day(rows: DataFrame, time_column: str = "snapshot_ts") -> DataFrame:
-    """Bring each day's rows together before writing rows that are scattered over many days.
-
-    A task writes one file per day that it holds. Rebalancing splits a large day over many tasks.
-    """
-    return rows.withColumn("day", F.to_date(time_column)).hint("rebalance", "day").drop("day")
-
-
-def time_spans(rows: DataFrame, time_column: str) -> list[Span]:
-    """The times that ``rows`` cover, as one span per day."""
-    return [Span(day.first, day.last) for day in _days(rows, time_column)]
-
-
-def within(spans: Sequence[Span], time_column: str) -> Column:
-    """Whether a row's time lies in one of ``spans``, as a filter that Parquet can evaluate."""
-    ranges = (
-        f"{time_column} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        for first, last in spans
-    )
-    return F.expr(" OR ".join(ranges))
-
-
-def _days(rows: DataFrame, time_column: str) -> list:
-    per_day = rows.groupBy(F.to_date(time_column).alias("day")).agg(
-        F.count("*").alias("rows"),
-        F.min(time_column).alias("first"),
-        F.max(time_column).alias("last"),
-    )
-    return sorted(per_day.collect())
-
-
-def _writes(segments: Iterable[Segment]) -> set[str]:
-    return {segment.folder.split("/")[0] for segment in segments}

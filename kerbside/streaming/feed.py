@@ -19,18 +19,21 @@ from kerbside.operators.decode import decode_positions, decode_records
 from kerbside.operators.keyed import append_rows
 from kerbside.operators.metrics import fleet_metrics
 from kerbside.operators.responses import USABLE, classify_responses
-from kerbside.plans.capture import update_stores
+from kerbside.plans.capture import taking_in, update_stores
 from kerbside.scratch import staging
 from kerbside.session import side_by_side
-from kerbside.sources.feed import watch_snapshots
+from kerbside.sources.counts import OperatorCounts
+from kerbside.sources.feed import watch_feed
+from kerbside.sources.periods import time_spans
 from kerbside.sources.stores import (
     append_unseen,
     history_store,
     position_store,
+    read_latest,
     write_metrics,
     write_positions,
 )
-from kerbside.sources.table import Table, time_spans
+from kerbside.sources.table import Table
 from kerbside.streaming.sinks import start, upsert_into
 
 
@@ -46,17 +49,25 @@ def stream_capture_run(
     every: timedelta | None = None,
     retention_hours: float = RETENTION_HOURS,
 ) -> StreamingQuery:
-    """The capture job as one stream that keeps both stores and the operator report current."""
+    """The capture job as one stream that keeps both stores and the operator report current.
+
+    For the report, a batch reads what it wrote, the last hour and the newest snapshot. The row
+    counts of all else are kept with the checkpoint.
+    """
     store, history = position_store(spark, positions_path), history_store(spark, history_path)
+    position_counts = OperatorCounts(store, f"{checkpoint}/position_counts")
+    history_counts = OperatorCounts(history, f"{checkpoint}/history_counts")
     report = Table(spark, report_path)
 
-    def write(records: DataFrame) -> None:
-        accepted, _ = update_stores(records, store, history, retention_hours)
+    def write(landed: DataFrame) -> None:
+        with taking_in(landed) as (captures, _):
+            accepted, _ = update_stores(decode_records(captures), store, history, retention_hours)
         if accepted or not report.segments:
-            report.replace(operator_report(store.read(), history.read()))
+            counts = side_by_side(spark, position_counts.current, history_counts.current)
+            latest = read_latest(store, WINDOW_HOURS), read_latest(history, hours=0)
+            report.replace(operator_report(*latest, counts))
 
-    captures = watch_snapshots(spark, landing_path, layout, files_per_batch)
-    return start(decode_records(captures), write, checkpoint, every)
+    return start(watch_feed(spark, landing_path, layout, files_per_batch), write, checkpoint, every)
 
 
 def stream_positions(
@@ -131,16 +142,22 @@ def stream_file_intake(
         return Table(spark, f"{output_path}/{name}", stream.select(*columns).schema, "landed_ts")
 
     captures = table("captures", *schemas.CAPTURES.names, "status", "records")
-    quarantine = table("quarantine", *schemas.RESPONSES.names, "status")
+    quarantine = table("quarantine", *responses.columns, "status")
     counts = Table(spark, f"{output_path}/counts")
 
+    def set_aside(unusable: DataFrame) -> None:
+        lacks_id = F.col("capture_id").isNull()
+        append_unseen(unusable.where(~lacks_id), quarantine, ["capture_id"])
+        if "file_name" in unusable.columns and not (misnamed := unusable.where(lacks_id)).isEmpty():
+            quarantine.append(misnamed.join(quarantine.read().where(lacks_id), "file_name", "anti"))
+
     def write(classified: DataFrame) -> None:
         hour = floor_time(F.col("landed_ts"), HOUR).alias("hour_ts")
         with staging(classified) as batch:
             side_by_side(
                 spark,
                 lambda: append_unseen(batch.where(usable), captures, ["capture_id"]),
-                lambda: append_unseen(batch.where(~usable), quarantine, ["capture_id"]),
+                lambda: set_aside(batch.where(~usable)),
             )
             spans = [span.widened(HOUR) for span in time_spans(batch, "landed_ts")]
             recounted = (

@@ -2,18 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.clock import HOUR
-from kerbside.operators.activity import sliding_activity
+from kerbside.functions.clock import HOUR, INSTANT, step_number, step_start
+from kerbside.operators.activity import count_windows, each_window, merge_masks, window_masks
+from kerbside.operators.keyed import append_rows, highest_per_key
 from kerbside.operators.naming import label_operators
 from kerbside.operators.panels import latest_by_operator
 from kerbside.operators.sequences import MAX_GAP
+from kerbside.operators.skew import Lookup
 from kerbside.operators.tracks import LONG_STANDSTILL, ROUTE, stall_alerts, vehicle_state
 from kerbside.schemas import RECORD_KEY
+from kerbside.scratch import staging
+from kerbside.sources.periods import time_spans, within
+from kerbside.sources.stores import consolidate
 from kerbside.sources.table import Table
-from kerbside.streaming.sinks import LocalRefresh, start, upsert_into
+from kerbside.streaming.sinks import revise, start, upsert_into
 
 
 def stream_vehicle_state(
@@ -46,34 +52,71 @@ def stream_operator_board(
 
 
 def stream_sliding_activity(
-    positions: DataFrame,
-    windows_path: str,
-    checkpoint: str,
-    every: timedelta | None = None,
-    retention_hours: float | None = None,
+    positions: DataFrame, windows_path: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep exact seen and active buses per operator for hours that end every ten minutes."""
+    """Keep exact seen and active buses per operator for hours that end every ten minutes.
+
+    Rows count however late they come. What is remembered for that, beside the checkpoint, is one
+    pair of bit masks per bus and eight hours. A batch recounts only the windows its rows are in.
+    """
     spark = positions.sparkSession
+    shape = window_masks(positions)
+    log = Table(spark, f"{checkpoint}/masks", shape.schema, "first_window")
+    windows = Table(spark, windows_path, count_windows(shape).schema, "window_end")
+    block, window = ["operator_id", "first_window"], ["window_end", "operator_id"]
+
+    def write(batch: DataFrame) -> None:
+        with staging(window_masks(batch)) as arrived:
+            if not (blocks := time_spans(arrived, "first_window")):
+                return
+            known = log.overlapping(blocks)
+            merged = log.rewrite(known, merge_masks(append_rows(log.read(known), arrived)))
+            touched = arrived.groupBy(*block).agg(F.bit_or("seen").alias("seen"))
+            masks = Lookup(touched.withColumnRenamed("seen", "touched"), block).join(log.read(merged))
+            fresh = count_windows(masks.withColumn("seen", F.expr("seen & touched")))
+            outdated = each_window(touched)
+            spans = time_spans(outdated, "window_end")
+            revise(windows, spans, lambda rows: rows.join(outdated, window, "anti"), fresh)
+
     stream = positions.select("snapshot_ts", "operator_id", "plate", "state")
-    log = Table(spark, f"{checkpoint}/positions", stream.schema, "snapshot_ts")
-    windows = Table(spark, windows_path, sliding_activity(log.read([])).schema, "window_end")
-    reach = HOUR, timedelta(0)
-    refresh = LocalRefresh(log, windows, sliding_activity, "operator_id", *reach, retention_hours)
-    return start(stream, refresh, checkpoint, every)
+    return start(stream, write, checkpoint, every)
 
 
 def stream_stall_alerts(
-    positions: DataFrame,
-    alerts_path: str,
-    checkpoint: str,
-    every: timedelta | None = None,
-    retention_hours: float | None = None,
+    positions: DataFrame, alerts_path: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep one alert per stall. A late row can move an alert, or withdraw it if the bus moved."""
-    spark = positions.sparkSession
-    stream = positions.select(*RECORD_KEY, "snapshot_ts", "plate", *ROUTE, "state")
+    """Keep one alert per stall. A late row can move an alert, or withdraw it if the bus moved.
+
+    Rows count however late they come, so a log beside the checkpoint has one per bus and poll. A
+    batch looks again only at the buses it has, and at the hours in which they can affect a start.
+    """
+    spark, time = positions.sparkSession, F.col("snapshot_ts")
+    stream = positions.where(F.col("plate") != "").select(*RECORD_KEY, time, "plate", *ROUTE, "state")
     log = Table(spark, f"{checkpoint}/positions", stream.schema, "snapshot_ts")
     alerts = Table(spark, alerts_path, stall_alerts(log.read([])).schema, "start_ts")
-    reach = MAX_GAP, LONG_STANDSTILL + MAX_GAP
-    refresh = LocalRefresh(log, alerts, stall_alerts, "plate", *reach, retention_hours)
-    return start(stream, refresh, checkpoint, every)
+    before, after = MAX_GAP, LONG_STANDSTILL + MAX_GAP
+    bus_hour = ["plate", "hour"]
+
+    def hours(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        numbers = F.sequence(step_number(first, HOUR), step_number(last, HOUR))
+        return rows.select("plate", F.explode(numbers).alias("hour")).distinct()
+
+    def among(chosen: Lookup, rows: DataFrame, moment: str, how: str) -> DataFrame:
+        hourly = rows.withColumn("hour", step_number(F.col(moment), HOUR))
+        return chosen.join(hourly, how).drop("hour")
+
+    def write(batch: DataFrame) -> None:
+        arrived = log.append(highest_per_key(batch, ["plate", "snapshot_ts"], by=RECORD_KEY))
+        if not (spans := [segment.span.widened(before + after + HOUR) for segment in arrived]):
+            return
+        starts = hours(log.read(arrived), time - after, time + before)
+        begin = step_start(F.col("hour"), HOUR)
+        needed = Lookup(hours(starts, begin - before, begin + (HOUR - INSTANT + after)), bus_hour)
+        affected = Lookup(starts, bus_hour)
+        nearby = log.read(log.overlapping(spans)).where(within(spans, "snapshot_ts"))
+        found = stall_alerts(among(needed, nearby, "snapshot_ts", "semi"))
+        fresh = among(affected, found, "start_ts", "semi")
+        revise(alerts, spans, lambda rows: among(affected, rows, "start_ts", "anti"), fresh)
+        consolidate(log)
+
+    return start(stream, write, checkpoint, every)

@@ -1,18 +1,15 @@
 """Ways of writing a stream into a table."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.clock import HOUR, wall_time
 from kerbside.operators.keyed import append_rows, highest_per_key
-from kerbside.scratch import staging
-from kerbside.sources.stores import expire
-from kerbside.sources.table import Span, Table
+from kerbside.sources.periods import Span
+from kerbside.sources.table import Table
 
 
 def start(
@@ -45,52 +42,9 @@ def upsert_into(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     table.replace(rows)
 
 
-@dataclass(frozen=True)
-class LocalRefresh:
-    """Keeps ``results`` equal to ``compute`` over all rows so far, however late they come.
-
-    This suits a result that depends only on the rows of its own ``key`` from ``before`` its time
-    to ``after`` it. Rows are kept in ``log``, and a batch recomputes only the times it can affect,
-    for only its keys. Spark's state store could do this only by never letting anything go, whereas
-    old segments of the log cost nothing until a late row calls for them.
-
-    ``retention_hours`` bounds the log. Rows that are older than that on arrival are then ignored.
-    """
-
-    log: Table
-    results: Table
-    compute: Callable[[DataFrame], DataFrame]
-    key: str
-    before: timedelta
-    after: timedelta
-    retention_hours: float | None = None
-
-    def __call__(self, batch: DataFrame) -> None:
-        log, reach = self.log, self.before + self.after
-        arrived = log.append(batch)
-        rows, spans = log.read(arrived), [segment.span.widened(reach) for segment in arrived]
-        if self.retention_hours is None or not arrived:
-            self._refresh(rows, spans)
-            return
-        oldest = wall_time(log.span.last) - self.retention_hours * HOUR
-        self._refresh(rows.where(F.col(log.time_column) >= oldest), spans)
-        expire(log, self.retention_hours + reach / HOUR)
-
-    def _refresh(self, arrived: DataFrame, spans: list[Span]) -> None:
-        log, results = self.log, self.results
-        time = F.col(log.time_column)
-        affected = (
-            arrived.groupBy(F.col(self.key).alias("affected"), F.to_date(time).alias("day"))
-            .agg((F.min(time) - self.after).alias("from"), (F.max(time) + self.before).alias("to"))
-            .withColumns(
-                {"needs_from": F.col("from") - self.before, "needs_to": F.col("to") + self.after}
-            )
-        )
-        same_key = F.col(self.key) == F.col("affected")
-        is_needed = same_key & time.between(F.col("needs_from"), F.col("needs_to"))
-        is_affected = same_key & F.col(results.time_column).between(F.col("from"), F.col("to"))
-        outdated = results.overlapping(spans)
-        with staging(affected) as ranges:
-            fresh = self.compute(log.read(log.overlapping(spans)).join(ranges, is_needed, "semi"))
-            kept = results.read(outdated).join(ranges, is_affected, "anti")
-            results.rewrite(outdated, append_rows(kept, fresh.join(ranges, is_affected, "semi")))
+def revise(
+    table: Table, spans: Sequence[Span], keep: Callable[[DataFrame], DataFrame], fresh: DataFrame
+) -> None:
+    """Within ``spans``, add ``fresh`` rows and drop those that ``keep`` does not pass on."""
+    outdated = table.overlapping(spans)
+    table.rewrite(outdated, append_rows(keep(table.read(outdated)), fresh))

@@ -27,4 +27,6 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return Path(folder)

@@ -45,6 +45,10 @@ def test_imported_stores_take_captures_and_queries_run_by_name(spark, samples, t
     main(f"query capture_run {data}".split())
 
     assert set(capsys.readouterr().out.splitlines()) < job
+    main(f"views --home {tmp_path} --views {data}/dashboard_views.parquet".split())
+    main(f"publish --home {tmp_path} --as-of 2026-06-17T12:05".split())
+    folders = [line.split()[1] for line in capsys.readouterr().out.splitlines()]
+    assert len(folders) == 7 + 11 and not spark.read.parquet(folders[0]).isEmpty()
 
 
 def test_a_query_takes_the_viewers_clock_if_it_has_one(spark, samples, capsys):

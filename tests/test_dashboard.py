@@ -1,14 +1,37 @@
 """The dashboard job on a history worked out by hand, and the map's sample."""
 
+import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbside import schemas
 from kerbside.operators.live_map import sample_positions
-from kerbside.plans.dashboard import View, read_panel, refresh_dashboard
+from kerbside.plans.capture import run_capture
+from kerbside.plans.dashboard import (
+    View,
+    publish_plain_parquet,
+    read_panel,
+    refresh_dashboard,
+    refresh_saved_views,
+)
+from kerbside.plans.home import Home
 from kerbside.queries import dashboard
-from tests.support import NOON, at, metric, position, positions, rows_of, write_parquet
+from kerbside.sources.stores import scan_metrics, scan_positions
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    at,
+    frame,
+    in_order,
+    metric,
+    poll,
+    position,
+    positions,
+    rows_of,
+    write_parquet,
+)
 
 AS_OF = at(5, seconds=30)
 
@@ -21,6 +44,11 @@ MEASUREMENTS = [
 ]
 
 
+def plainly(folder) -> list[tuple]:
+    """The rows that a reader finds who knows nothing but the folder."""
+    return in_order(tuple(row.values()) for row in pq.read_table(folder).to_pylist())
+
+
 @pytest.fixture
 def refresh(spark, tmp_path):
     history = [metric(*row[:size]) for row in MEASUREMENTS for size in (4, 5)]
@@ -45,6 +73,7 @@ def test_every_panel_is_published(refresh, panel):
 
     assert set(rows_of(summary, "last_update", "stale_minutes")) == {(NOON, 5)}
     assert all(len(panel(name)) == rows for name, rows in rows_of(summary, "panel", "row_count"))
+    assert all(plainly(path) == panel(name) for name, path in rows_of(summary, "panel", "folder"))
     assert panel("fleet_kpis") == [(12, 6, 6, 3, 50.0, 5)]
     assert panel("operator_table", "rank_no", "operator_label", "chart_no") == [
         (1, "4 - Beta", 3),
@@ -82,6 +111,41 @@ def test_an_empty_period_writes_nothing(refresh, tmp_path):
     assert not (tmp_path / "panels").exists()
 
 
+def test_each_saved_view_gets_the_panels_of_its_own_selection(spark, refresh, panel, tmp_path):
+    choices = {1: None, 2: [], 3: [2, None, 2, 77], 4: [77], 5: [None]}
+    views = [(number, AS_OF, None, ids) for number, ids in choices.items()] + [(6, at(60), 1, None)]
+    locations = (tmp_path / name for name in ("history.parquet", "names.json", "views"))
+
+    tables = refresh_saved_views(frame(spark, views, schemas.DASHBOARD_VIEWS), *locations)
+
+    written = {name: rows_of(table.read()) for name, table in tables.items()}
+    assert len(written) == 7 and {row[0] for rows in written.values() for row in rows} == {1, 2, 3, 6}
+    alike = {1: View(AS_OF), 2: View(AS_OF), 3: View(AS_OF, 24, [2]), 6: View(at(60), 1)}
+    for number, view in alike.items():
+        refresh(view)
+        for name, rows in written.items():
+            assert_same_rows([row[1:] for row in rows if row[0] == number], panel(name))
+
+
+def test_published_datasets_need_no_library_to_be_read(spark, tmp_path):
+    home = Home.under(tmp_path)
+    stores = home.positions, home.history
+    first = [poll(1, at(days=-8), {}), poll(2, at(days=-2), {}, {})]
+    for run, polls in enumerate([first, [poll(3, at(days=-2), {}), poll(4, NOON, {})]]):
+        run_capture(spark, write_parquet(tmp_path / str(run), polls, schemas.CAPTURES), *stores)
+
+        folders = publish_plain_parquet(spark, *stores, home.names, home.published, View(AS_OF))
+
+        assert json.loads((tmp_path / "published" / "locations.json").read_text()) == folders
+        assert plainly(folders.pop("positions")) == rows_of(scan_positions(spark, home.positions))
+        assert plainly(folders.pop("history")) == rows_of(scan_metrics(spark, home.history))
+        for name, folder in folders.items():
+            published = read_panel(spark, home.published, name)
+            assert pq.read_table(folder).column_names == published.columns
+            assert plainly(folder) == rows_of(published)
+        assert len(plainly(folders["operator_table"])) == run
+
+
 def test_a_small_population_is_returned_whole(spark):
     population = positions(spark, [position(lat=None)] * 3 + [position()])
     assert rows_of(sample_positions(population, count=4)) == rows_of(population)

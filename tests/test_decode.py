@@ -167,15 +167,23 @@ def test_elements_that_are_not_strings_count_but_are_rejected(spark):
     assert rows_of(decode_positions(usable_captures(classified)), "record_pos") == [(5,)]
 
 
-def test_a_folder_of_json_files_keeps_each_files_identity(spark, tmp_path):
+def test_every_json_file_gets_a_status_under_its_name(spark, tmp_path):
+    misnamed = ["2026-05-08T12-00.json", "zone 1+2%.json", f"{10**19}.json"]
+    for name in (*misnamed, "14.partial"):
+        (tmp_path / name).write_text(GOOD_BODY)
     (tmp_path / "11.json").write_text(json.dumps(json.loads(GOOD_BODY), indent=2))
     (tmp_path / "12.json").write_text(GOOD_BODY[:30])
     (tmp_path / "13.json").write_bytes(b"\xff\xfe")
-    (tmp_path / "notes.json").write_text(GOOD_BODY)
-    (tmp_path / "14.partial").write_text(GOOD_BODY)
+    (tmp_path / "15.json").touch()
+    (tmp_path / "no name ñ.json").touch()
 
     classified = classify_responses(scan_responses(spark, tmp_path, "json"))
-    statuses = rows_of(classified, "capture_id", "status")
-    assert statuses == [(11, "ok"), (12, "bad_json"), (13, "bad_json")]
+
+    assert rows_of(classified, "capture_id", "status", "file_name") == [
+        (None, "bad_json", "no name ñ.json"),
+        *((None, "bad_name", name) for name in sorted(misnamed)),
+        (11, "ok", "11.json"),
+        *((number, "bad_json", f"{number}.json") for number in (12, 13, 15)),
+    ]
     decoded = decode_positions(scan_snapshots(spark, tmp_path, "json"))
     assert rows_of(decoded, "capture_id", "plate") == [(11, "BUS1")]

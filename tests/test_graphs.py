@@ -6,8 +6,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from kerbside.operators import graphs
+from kerbside.operators import graphs, page_rank
 from kerbside.operators.network import parking_areas
 from kerbside.queries import network, network_sql
 from tests import awkward
@@ -78,21 +79,23 @@ def test_shortest_paths_take_any_number_of_hops(spark):
     ]
 
 
-@pytest.mark.parametrize("block_edges", [graphs.BLOCK_EDGES, 150])
+@pytest.mark.parametrize("block_edges", [page_rank.BLOCK_EDGES, 20])
 def test_page_rank_is_exact_however_the_edges_are_cut(spark, monkeypatch, block_edges):
-    monkeypatch.setattr(graphs, "BLOCK_EDGES", block_edges)
+    monkeypatch.setattr(page_rank, "BLOCK_EDGES", block_edges)
     random = Random(2)
     links = {(node, node + random.choice([-2, 1, 2, 3, 4])) for node in [*range(90)] * 3}
     edges = [(source, target, random.randint(1, 9)) for source, target in [*links, (500, 0)]]
     expected = exact_page_rank(edges)
-    regions = [(node, [node, (node + 25) % 100]) for node in expected]
+    regions = [(node, (node + 25) % 100) for node in expected]
 
-    scores = graphs.page_rank(
+    scores = page_rank.page_rank(
         spark.createDataFrame(edges, "source long, target long, weight long"),
-        spark.createDataFrame(regions, "node long, regions array<long>"),
+        spark.createDataFrame(regions, "node long, region long"),
     )
 
     assert dict(scores.collect()) == pytest.approx(expected, rel=1e-8)
+    per_task = scores.groupBy(F.input_file_name()).count().collect()
+    assert max(nodes for _, nodes in per_task) < 0.6 * len(expected)
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])

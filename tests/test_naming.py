@@ -103,12 +103,18 @@ def test_files_from_other_writers_load(spark, tmp_path, indent):
     assert rows_of(names) == in_order(ODD_NAMES.items())
 
 
-def test_a_missing_file_has_no_rows_and_a_broken_one_fails(spark, tmp_path):
+def test_any_layout_loads_and_the_last_value_of_an_id_wins(spark, tmp_path):
     path = tmp_path / "names.json"
     assert scan_operator_names(spark, path).isEmpty()
-    path.write_text('{"2": "cut sho')
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        scan_operator_names(spark, path).collect()
+    path.write_text('\n{"2":\n"old", "3"\n: "gone"\n,"2": "new", "3": null, "4": "a", "04": "b"}\n')
+    assert rows_of(scan_operator_names(spark, path)) == [(2, "new"), (3, None), (4, "b")]
+
+
+@pytest.mark.parametrize("content", ['{"2": "cut sho', '{\n"2": "a",\n', '{"2": "a"} {', "", "[]"])
+def test_a_broken_file_fails(spark, tmp_path, content):
+    (tmp_path / "names.json").write_text(content)
+    with pytest.raises(Exception, match="not one whole JSON object"):
+        scan_operator_names(spark, tmp_path / "names.json").collect()
 
 
 def test_a_folder_is_never_replaced_by_the_names_file(spark, tmp_path):

@@ -7,39 +7,41 @@ import numpy as np
 import pytest
 
 from kerbside.operators.routes import route_shapes, service_headways
-from tests.support import at, position, positions
+from kerbside.operators.tracks import ROUTE
+from kerbside.sources.dataset import load
+from tests.support import at, position, positions, rows_of
 
 KM_PER_DEGREE = 111.195
 RADIUS_KM = 3
-TRIP_MINUTES = 55
-
-ROUTES = {
-    (2, "even", "I"),
-    (2, "even", "R"),
-    (7, "even", "I"),
-    (2, "bunched", "I"),
-    (3, "shared", "I"),
+KM_PER_MINUTE = 1.5 * np.pi * RADIUS_KM / 55
+
+# Routes as points every 10 metres, east plus i times north. The horseshoe bends back, so that no
+# axis gives its order. The serpentine makes half turns to the left and the right for 60 km.
+HORSESHOE = RADIUS_KM * np.exp(1j * np.arange(0, 1.5 * np.pi, 0.01 / RADIUS_KM))
+SERPENTINE = np.cumsum(0.01 * np.exp(1j * np.arcsin(np.sin(np.arange(0, 60, 0.01) / RADIUS_KM))))
+
+BUSY_LINES = {
+    (2, "EVEN", "I"),
+    (2, "EVEN", "R"),
+    (7, "EVEN", "I"),
+    (2, "BUNCHED", "I"),
+    (3, "SHARED", "I"),
+    (2, "LONG", "I"),
 }
 
 
-def horseshoe(progress):
-    """Kilometres east and north on a route that bends back, so that no axis gives its order."""
-    angle = 1.5 * np.pi * progress
-    return RADIUS_KM * np.cos(angle), RADIUS_KM * np.sin(angle)
-
-
-def drive(service, departures, operators=(2,), direction="I", east_deg=20.0):
+def drive(service, departures, operators=(2,), direction="I", east_deg=20.0, path=HORSESHOE):
     """The noisy fixes of one bus per departure, polled about every ten minutes."""
-    random = Random(service + direction)
-    polls = [10 * step + Random(step).randrange(300) / 60 for step in range(160)]
+    random = Random(service.lower() + direction)
+    polls = [10 * step + Random(step).randrange(300) / 60 for step in range(300)]
     for number, departure in enumerate(departures):
         for minute in polls:
-            progress = (minute - departure) / TRIP_MINUTES
-            if not 0 <= progress <= 1:
+            step = round((minute - departure) * KM_PER_MINUTE * 100)
+            if not 0 <= step < len(path):
                 continue
-            km = horseshoe(progress if direction == "I" else 1 - progress)
+            km = path[step if direction == "I" else -1 - step]
             noise = random.choices([0.01, 1.5, 500], weights=[97, 2, 1])[0]
-            east, north = ((part + random.gauss(0, noise)) / KM_PER_DEGREE for part in km)
+            east, north = ((part + random.gauss(0, noise)) / KM_PER_DEGREE for part in (km.real, km.imag))
             yield position(
                 at(minute),
                 f"{service}{direction}{east_deg}-{number}",
@@ -51,46 +53,108 @@ def drive(service, departures, operators=(2,), direction="I", east_deg=20.0):
             )
 
 
+def grouped(rows, *columns):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[column] for column in columns)].append(row)
+    return groups
+
+
 @pytest.fixture(scope="module")
 def network(spark):
     every_eight = range(0, 1440, 8)
     in_pairs = [start + lag for start in range(0, 1440, 16) for lag in (0, 2)]
+    # Minutes count from noon: nothing leaves from 14:00 to 18:08, nor from 22:00 to 06:00.
+    interrupted = [start for start in every_eight if not (120 < start < 368 or 600 < start < 1080)]
     rows = [
-        *drive("even", every_eight),
-        *drive("even", every_eight, direction="R"),
-        *drive("even", every_eight, operators=[7], east_deg=180.0),
-        *drive("bunched", in_pairs),
-        *drive("shared", every_eight, operators=[3, 3, 4]),
+        *drive("EVEN", every_eight),
+        *drive("EVEN", every_eight, direction="R"),
+        *drive("EVEN", every_eight, operators=[7], east_deg=180.0),
+        *drive("BUNCHED", in_pairs),
+        *drive("LONG", every_eight, path=SERPENTINE),
+        *drive("OUTAGE", interrupted),
+        *drive("RARE", range(0, 2800, 200)),
+        *drive("ONE TRIP", [0]),
+        *drive("SHARED", every_eight, operators=[3, 3, 4]),
     ]
-    misspelt = [row | {"service_id": " EVEN"} for row in rows[:50]]
-    odd = [position(lat=None), position(lat=0.0, lon=0.0), position(service_id="once")]
+    misspelt = [row | {"service_id": " even"} for row in rows[:50]]
+    odd = [position(lat=None), position(lat=0.0, lon=0.0), position(plate="X", direction="")]
+    odd += [position(at(minute), "P", service_id="PARKED") for minute in (0, 10, 20)]
     return positions(spark, misspelt + rows[50:] + rows[-50:] + odd)
 
 
-def test_lines_follow_the_true_path_from_end_to_end(network):
-    lines = defaultdict(list)
-    for point in route_shapes(network).orderBy("point_no").collect():
-        lines[point[:3]].append(point)
-
-    assert set(lines) == ROUTES
-    for (operator, _, direction), points in lines.items():
-        lon = np.array([point.lon for point in points]) % 360 - (180 if operator == 7 else 20)
-        east, north = lon * KM_PER_DEGREE, np.array([p.lat for p in points]) * KM_PER_DEGREE
-        turn = np.diff(np.unwrap(np.arctan2(north, east)))
-        assert [point.point_no for point in points] == list(range(1, len(points) + 1))
-        assert np.abs(np.hypot(east, north) - RADIUS_KM).max() < 0.06
-        assert (turn > 0).all() if direction == "I" else (turn < 0).all()
-        assert points[-1].km == pytest.approx(1.5 * np.pi * RADIUS_KM, rel=0.05)
-
-
-def test_headways_shorter_than_the_polling_interval_are_resolved(network):
-    hours = defaultdict(list)
-    for row in service_headways(network).collect():
-        hours[row[:3]].append((row.mean_min, row.variation, row.expected_wait_min))
-
-    assert set(hours) == ROUTES
-    for (_, service, _), figures in hours.items():
-        mean, variation, wait = np.median(figures, axis=0)
-        assert mean == pytest.approx(8, rel=0.07)
-        assert variation == pytest.approx(0.75 if service == "bunched" else 0, abs=0.1)
-        assert wait == pytest.approx(6.25 if service == "bunched" else 4, rel=0.1)
+@pytest.fixture(scope="module")
+def shapes(network):
+    return grouped(route_shapes(network).orderBy("point_no").collect(), *ROUTE)
+
+
+@pytest.fixture(scope="module")
+def headways(network):
+    return grouped(service_headways(network).collect(), *ROUTE)
+
+
+@pytest.mark.parametrize("line", sorted(BUSY_LINES), ids=str)
+def test_lines_follow_the_true_path_from_end_to_end(shapes, line):
+    (operator, service, direction), points = line, shapes[line]
+    path = SERPENTINE if service == "LONG" else HORSESHOE
+    degrees = [complex(p.lon % 360 - (180 if operator == 7 else 20), p.lat) for p in points]
+    distances = np.abs(np.array(degrees)[:, None] * KM_PER_DEGREE - path)
+    advance = np.diff(distances.argmin(axis=1))
+
+    assert [point.point_no for point in points] == list(range(1, len(points) + 1))
+    assert distances.min(axis=1).max() < 0.06
+    assert (advance > 0).all() if direction == "I" else (advance < 0).all()
+    assert points[-1].km == pytest.approx(len(path) / 100, rel=0.05)
+
+
+def test_every_reported_route_has_a_line_or_a_reason(shapes):
+    outcomes = {route: points[0][3:6] for route, points in shapes.items()}
+    own_lines = BUSY_LINES | {(2, service, "I") for service in ("OUTAGE", "RARE", "ONE TRIP")}
+    assert outcomes == {route: ("line", *route[:2]) for route in own_lines} | {
+        (2, " even", "I"): ("line", 2, "EVEN"),
+        (4, "SHARED", "I"): ("line", 3, "SHARED"),
+        (2, "101", ""): ("not_in_service", None, None),
+        (2, "101", "I"): ("no_trip", None, None),
+        (2, "PARKED", "I"): ("no_movement", None, None),
+    }
+
+
+def test_no_route_of_the_sample_is_left_out(spark, samples):
+    stored = load(spark, samples / "sf0.01", "stored_positions")
+    found = grouped(route_shapes(stored).collect(), *ROUTE)
+
+    sizes = {row[:3]: row[3] for row in rows_of(stored.groupBy(*ROUTE).count())}
+    assert set(found) == set(sizes)
+    running = [route for route, size in sizes.items() if size >= 20 and all(route[1:])]
+    assert {found[route][0].status for route in running if route[1].strip()} == {"line"}
+
+
+@pytest.mark.parametrize("line", sorted(BUSY_LINES), ids=str)
+def test_headways_shorter_than_the_polling_interval_are_resolved(headways, line):
+    hours = [row for row in headways[line] if row.coverage > 0.97 and row.headways]
+    figures = [(row.mean_min, row.variation, row.expected_wait_min) for row in hours]
+    mean, variation, wait = np.median(figures, axis=0)
+
+    assert mean == pytest.approx(8, rel=0.07)
+    assert variation == pytest.approx(0.75 if "BUNCHED" in line else 0, abs=0.1)
+    assert wait == pytest.approx(6.25 if "BUNCHED" in line else 4, rel=0.1)
+
+
+def test_an_outage_is_a_headway_and_the_night_is_a_break(headways):
+    middle = {row.hour_of_day: row for row in headways[2, "OUTAGE", "I"] if row.checkpoint == 3}
+    assert middle[14].longest_min == pytest.approx(248, abs=9)
+    assert middle[14].expected_wait_min > 100
+    assert middle[22].longest_break_min == pytest.approx(480, abs=9)
+    assert [hour for hour, row in middle.items() if row.night_breaks] == [22]
+
+
+def test_a_rare_service_gets_rows(headways):
+    means = [row.mean_min for row in headways[2, "RARE", "I"] if row.headways]
+    assert np.median(means) == pytest.approx(200, abs=3)
+
+
+def test_every_gap_between_two_passings_is_accounted_for(headways):
+    for hours in headways.values():
+        for rows in grouped(hours, "checkpoint").values():
+            assert sum(row.passings - row.headways - row.night_breaks for row in rows) == 1
+        assert max(row.coverage for row in hours) == 1

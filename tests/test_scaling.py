@@ -92,8 +92,41 @@ def test_a_large_lookup_broadcasts_only_its_hot_keys(spark, monkeypatch, how, ho
     assert ("Broadcast" in final_plan(counted)) == bool(hot_rows)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_too_many_partners_of_hot_keys_are_salted_not_broadcast(spark, monkeypatch, how):
+    for name, value in {"MAX_BROADCAST_ROWS": 2, "_PROBE_FRACTION": 1.0, "HOT_KEY_ROWS": 9}.items():
+        monkeypatch.setattr(skew, name, value)
+    rows = spark.range(-200, 20).select(F.greatest("id", F.col("id") % 2).alias("key"))
+    table = spark.range(30).selectExpr("id DIV 3 AS key", "id AS value")
+
+    found = skew.join_around_hot_keys(rows, table, ["key"], how)
+
+    assert rows_of(found) == rows_of(rows.join(table, "key", how))
+    assert "salt" in final_plan(found) and "Broadcast" not in final_plan(found)
+
+
+def test_a_feed_of_any_size_is_scanned_once(spark, samples):
+    path = str(samples / "sf0.01" / "feed_snapshots.parquet")
+    for reader in (spark.read, spark.readStream):
+        captures = reader.schema(schemas.CAPTURES).parquet(path)
+        plan = decode.decode_positions(captures)._jdf.queryExecution().analyzed()
+        assert plan.collectLeaves().size() == 1
+
+
+def test_the_sample_shuffles_whole_rows_only_of_its_winners(spark, samples):
+    plan = final_plan(dashboard.sample_positions(spark, samples / "sf0.01"))
+    fetch, draw = plan[plan.index("BroadcastHashJoin") :].split("BroadcastQueryStage")
+    assert "Exchange" not in fetch and "plate" in fetch and "plate" not in draw
+
+
+def test_salting_busy_cells_changes_no_overlap(odd_positions, monkeypatch):
+    usual = rows_of(proximity.service_overlap(odd_positions))
+    monkeypatch.setattr(proximity, "SERVICES_PER_TASK", 1)
+    assert usual and rows_of(proximity.service_overlap(odd_positions)) == usual
+
+
 def test_an_outsized_capture_is_decoded_by_several_tasks(spark):
-    size = decode.OUTSIZED_CAPTURE + 1
+    size = 20_000
     cores = spark.sparkContext.defaultParallelism
     rows = [capture(0, [record()] * size), *(capture(n + 1, [record()]) for n in range(cores))]
     decoded = decode.decode_positions(frame(spark, rows, schemas.CAPTURES))

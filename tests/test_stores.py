@@ -1,16 +1,20 @@
 """The stores and the jobs that write them: retention, upserts, reruns and stops half way."""
 
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from kerbside import schemas
+from kerbside.operators.responses import classify_responses
 from kerbside.plans import capture, maintenance
 from kerbside.plans.home import Home
 from kerbside.plans.naming import name_operators
 from kerbside.sources import legacy, stores, table
+from kerbside.sources.dataset import load
 from kerbside.sources.names import scan_operator_names
 from kerbside.sources.table import Table
 from tests import support
@@ -72,6 +76,65 @@ def test_a_new_snapshot_rewrites_nothing(spark, home, feed, tmp_path):
     assert [Table(spark, path).segments[:-1] for path in (home.positions, home.history)] == before
 
 
+def test_a_poll_on_a_compacted_store_rewrites_at_most_an_hour(spark, home, monkeypatch):
+    day = [position(at(-10 * step), capture_id=-step) for step in range(145)]
+    stores.position_store(spark, home.positions).append(positions(spark, day))
+    store = maintenance.compact_positions(spark, home.positions)
+    read, opened = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda self, some: opened.extend(some) or read(self, some))
+
+    for step in range(1, 9):
+        before, manifests = set(store.segments), files_under(f"{home.positions}/manifests")
+        incoming = [position(time, capture_id=step) for time in (at(10 * step), at(days=-2))]
+        opened.clear()
+
+        assert stores.write_positions(positions(spark, incoming), store, hours=24) == 145
+
+        assert sum(segment.rows for segment in set(store.segments) - before) <= 6
+        assert sum(segment.rows for segment in opened) <= 6
+        assert len(files_under(f"{home.positions}/manifests") - manifests) == 1
+
+
+def test_freeing_space_leaves_only_live_rows_and_files_of_others(spark, home):
+    maintenance.import_positions(positions(spark, [position(at(days=-9))]), home.positions)
+    earlier = files_under(home.positions)
+    store = stores.position_store(spark, home.positions)
+    times = [(at(days=-7), at(20, days=-7), at(days=-6)), (at(10),), (), (at(days=2),)]
+    runs = [
+        frame(spark, [poll(10 * n + k, time, {}) for k, time in enumerate(run)], schemas.CAPTURES)
+        for n, run in enumerate(times, 1)
+    ]
+
+    sizes = list(capture.ingest_and_reclaim(store, runs))
+
+    assert [(size.live_rows, size.disk_rows) for size in sizes] == [(3, 4)] * 3 + [(2, 3)]
+    assert earlier <= files_under(home.positions)
+    assert sum(pq.read_metadata(f).num_rows for f in Path(home.positions).rglob("*.parquet")) == 3
+
+
+def test_opening_a_table_follows_the_pointer_to_the_newest_manifest(spark, home, monkeypatch):
+    monkeypatch.setattr(table, "_POINTER_INTERVAL", 2)
+    for size in range(1, 6):
+        Table(spark, home.report).replace(spark.range(size))
+    monkeypatch.setattr(table.Location, "last_name", stop)
+    assert Table(spark, home.report).row_count == 5
+
+
+def test_responses_landed_as_real_files_are_all_counted(spark, samples, home, tmp_path):
+    landed = load(spark, samples / "sf0.01", "feed_files").where("http_status < 400").dropna()
+    responses = classify_responses(landed).select("capture_id", "body", "status").collect()
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for capture_id, body, _ in responses:
+        (folder / f"{capture_id}.json").write_text(body)
+    (folder / "zone1_2.json").write_text(next(row.body for row in responses if row.status == "ok"))
+    (folder / "3.json").touch()
+    expected = Counter([row.status for row in responses] + ["bad_name", "bad_json"])
+
+    assert capture.backfill_history(spark, folder, home.history, "json")[1] == expected
+    assert capture.run_capture(spark, folder, home.positions, home.history, "json").files == expected
+
+
 def test_the_highest_capture_wins_each_key_in_any_order(spark, home):
     first = [metric(NOON, 2, 4, 1), metric(NOON, 2, 3, 1, "101"), metric(NOON, 2, 1, 0, "")]
     second = [metric(NOON, 2, 5, 2), metric(NOON, 2, 5, 2, "101")]
@@ -159,7 +222,7 @@ def test_files_of_earlier_runs_are_listed_but_never_removed(spark, home):
     assert rows_of(report, "kept_rows", "expired_rows") == [(0, 1), (1, 0)]
     assert earlier <= files_under(home.positions)
     unused = Table(spark, home.positions).unused_folders()
-    assert [Path(folder).name for folder in unused] == ["day=2026-04-29"]
+    assert [Path(folder).name for folder in unused] == ["period=2026-04-29"]
     assert rows_of(maintenance.expire_positions(spark, home.positions), "expired_rows") == [(0,)]
 
 
@@ -173,8 +236,7 @@ def test_a_long_running_writer_frees_only_its_own_old_files(spark, home, monkeyp
         report.replace(spark.range(size))
 
     assert earlier <= files_under(home.report)
-    # The earlier run's folder, and the one that the last write has only just replaced.
-    assert len(report.unused_folders()) == 2
+    assert [files_under(folder) <= earlier for folder in report.unused_folders()] == [True]
     assert Table(spark, home.report).read().count() == 6
 
 
@@ -193,14 +255,13 @@ def test_foreign_files_are_not_taken_for_an_empty_store(spark, home, tmp_path):
             stores.position_store(spark, location)
 
     rows = stores.scan_positions(spark, plain)
-    assert maintenance.import_positions(rows, home.positions).row_count == 1
-    with pytest.raises(ValueError, match="already"):
-        maintenance.import_positions(rows, home.positions)
+    for _ in range(2):
+        assert maintenance.import_positions(rows, home.positions).row_count == 1
 
 
 def test_adopted_files_are_read_in_place_and_left_alone(spark, home, feed, tmp_path):
     rows = [metric(NOON, 2, 77, 7), metric(at(days=-3), 2, 5, 5)]
-    source = Path(write_parquet(tmp_path / "old" / "rows.parquet", rows, schemas.METRICS))
+    source = Path(write_parquet(tmp_path / "old files" / "rows.parquet", rows, schemas.METRICS))
     content = source.read_bytes()
     stores.history_store(spark, home.history).adopt(source.parent)
     assert stores.scan_metrics(spark, home.history).inputFiles() == [source.as_uri()]
@@ -225,11 +286,12 @@ def test_legacy_files_import_unchanged(spark, home, tmp_path, unit):
     points = [position(at(-10), state="at_stop"), position(NOON), position(NOON, state="stopped")]
     counts = [metric(NOON, 2, 16, 1), metric(NOON, 2, 16, 1, "101")]
 
-    imported = legacy.scan_legacy_positions(spark, as_legacy(points, "points"))
-    store = maintenance.import_positions(imported, home.positions).read()
-    imported = legacy.scan_legacy_metrics(spark, as_legacy(counts, "counts"))
-    history = maintenance.import_history(imported, home.history).read()
+    old_files = as_legacy(points, "points"), as_legacy(counts, "counts")
+    for files in ([tmp_path / "missing"] * 2, old_files, old_files):
+        report = maintenance.import_legacy_stores(spark, *files, home.positions, home.history)
 
+    store, history = (Table(spark, path).read() for path in (home.positions, home.history))
+    assert rows_of(report) == [(at(-10), 2, 1, 0, 0, None), (NOON, 2, 2, 1, 1, 16)]
     assert [row[2:] for row in rows_of(store)] == [tuple(row.values())[2:] for row in points]
     earlier, first, second = rows_of(store, *schemas.RECORD_KEY)
     assert earlier[0] < first[0] == second[0] < 0 and first != second

@@ -2,7 +2,6 @@
 
 import json
 from datetime import timedelta
-from functools import partial
 from itertools import count
 
 import pytest
@@ -11,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from kerbside import schemas
 from kerbside.plans.capture import run_capture
 from kerbside.plans.home import Home
+from kerbside.plans.maintenance import import_history, import_positions
 from kerbside.sources.feed import watch_responses
 from kerbside.sources.table import Table
 from kerbside.streaming import feed, fleet
@@ -79,6 +79,26 @@ def test_the_capture_stream_equals_the_batch_job(spark, tmp_path, stream):
         assert rows_of(Table(spark, one).read()) == rows_of(Table(spark, other).read())
 
 
+def test_the_report_reads_no_untouched_day(spark, tmp_path):
+    home = Home.under(tmp_path)
+    times = [at(days=-3), at(days=-2), at(days=-1)]
+    import_positions(frame(spark, map(position, times), schemas.POSITIONS), home.positions)
+    import_history(frame(spark, [metric(t, 2, 1, 1) for t in times], schemas.METRICS), home.history)
+    old_files = list(tmp_path.rglob("*.parquet"))
+    locations = home.positions, home.history, home.report, home.checkpoint
+
+    for polls in (1, 2, 3):
+        landed = [poll(polls + 1, at(10 * polls), {})]
+        write_parquet(tmp_path / "in" / f"{polls}.parquet", landed, schemas.CAPTURES)
+        feed.stream_capture_run(spark, tmp_path / "in", *locations).awaitTermination()
+
+        report = rows_of(Table(spark, home.report).read())
+        assert report == [(2, 3 + polls, 3 + 2 * polls, 1, 1, 1, 1, 100.0)]
+        # Once they are counted, the old files are spoilt on purpose: reading one would fail.
+        for file in old_files:
+            file.write_text("no longer Parquet")
+
+
 def test_positions_expire_even_if_the_job_dies_right_after_appending(stream):
     captures = stream(feed.stream_positions, schemas.CAPTURES)
     captures.deliver(poll(1, at(days=-8), {}), poll(2, at(days=-7), {}))
@@ -111,15 +131,28 @@ def test_late_rows_revise_only_their_windows(stream):
     ]
 
 
-def test_retention_bounds_the_log_but_not_the_results(spark, stream, tmp_path):
-    rows = stream(partial(fleet.stream_sliding_activity, retention_hours=24), schemas.POSITIONS)
-    rows.deliver(position(at(-600), "OLD"), position(at(-60), "CONTEXT"))
-    windows = rows.deliver(position(at(days=1)), position(NOON, "EDGE"), position(at(-600), "LATE"))
+@pytest.mark.parametrize(
+    "job, time, revised",
+    [
+        (fleet.stream_sliding_activity, "window_end", [*range(10, 70, 10), *range(550, 610, 10)]),
+        (fleet.stream_stall_alerts, "start_ts", [10, 490, 550]),
+    ],
+)
+def test_late_rows_recompute_only_their_own_hours(stream, monkeypatch, job, time, revised):
+    rows = stream(job, schemas.POSITIONS)
+    states = ["moving", *["stopped"] * 5] * 11
+    buses = [{"plate": "A"}, {"plate": "B", "operator_id": 3}]
+    rows.deliver(*(position(at(10 * n), state=s, **b) for n, s in enumerate(states) for b in buses))
+    revise, recomputed = fleet.revise, set()
+
+    def spy(table, spans, keep, fresh):
+        recomputed.update(rows_of(fresh, "operator_id", time))
+        revise(table, spans, keep, fresh)
 
-    seen = dict(rows_of(windows, "window_end", "unique_buses"))
-    assert (seen[at(-600)], seen[NOON], seen[at(10)], seen[at(days=1)]) == (1, 2, 1, 1)
-    log = Table(spark, tmp_path / "checkpoint" / "positions").read()
-    assert set(rows_of(log, "plate")) == {("CONTEXT",), ("EDGE",), ("BUS1",)}
+    monkeypatch.setattr(fleet, "revise", spy)
+    rows.deliver(position(at(5), "A"), position(at(545), "A"))
+
+    assert recomputed == {(2, at(minute)) for minute in revised}
 
 
 def test_late_rows_move_and_withdraw_alerts(stream):
@@ -175,14 +208,19 @@ def test_a_running_stream_picks_up_json_files_as_they_land(spark, tmp_path):
     every = timedelta(milliseconds=200)
     query = feed.stream_file_intake(source, tmp_path / "out", tmp_path / "checkpoint", every)
     try:
-        for files in (1, 2):
-            (tmp_path / "draft").write_text("{}")
-            (tmp_path / "draft").rename(tmp_path / "in" / f"{files}.json")
+        good = json.dumps({"fecha_consulta": "20260508120000", "posiciones": [record()]})
+        for files, (name, body) in enumerate([("1", "{}"), ("north", good), ("south", good)], 1):
+            (tmp_path / "draft").write_text(body)
+            (tmp_path / "draft").rename(tmp_path / "in" / f"{name}.json")
             query.processAllAvailable()
             assert Table(spark, tmp_path / "out" / "quarantine").row_count == files
     finally:
         query.stop()
 
+    feed.stream_file_intake(source, tmp_path / "out", tmp_path / "anew").awaitTermination()
+    counts = Table(spark, tmp_path / "out" / "counts").read().groupBy("status").sum("files")
+    assert rows_of(counts) == [("bad_name", 2), ("bad_time", 1)]
+
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
     batches = []
