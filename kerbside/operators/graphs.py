@@ -3,20 +3,11 @@
 Every loop runs until its result is final, and saves each step to the shared checkpoint folder.
 """
 
-from collections.abc import Iterator
-from math import ceil, log
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.skew import with_group_totals
 from kerbside.scratch import checkpointed, staged
 
-# The edges that one task settles in memory during PageRank: about 16 MB.
-BLOCK_EDGES = 500_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of its members, for every node linked to another.
@@ -101,60 +92,3 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, budget: int) -> DataFra
             )
         )
     return best.drop("new")
-
-
-def page_rank(
-    edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
-) -> DataFrame:
-    """The ``score`` of every ``node`` for a walker who follows edges in proportion to ``weight``.
-
-    Jumps, including those out of dead ends, land uniformly and so only scale the result. It is
-    enough to solve ``visits = 1 + damping * P' visits`` and normalise.
-
-    Plain iteration would need some 170 shuffles for that. Instead the edges are cut into blocks of
-    bounded size, each task settles its own block, and only the flow between blocks takes another
-    pass. ``nodes`` lists every node with an array of ``regions``, which passes take in turn to
-    keep neighbours in one block. Good regions save passes; the result does not depend on them.
-    """
-    shares = with_group_totals(edges, ["source"], F.sum("weight").alias("leaving")).select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    # A loop that carries nothing puts every node in a block, even one that no edge leads to.
-    loops = nodes.select("node", "node", F.lit(0.0)).toDF(*shares.columns)
-    links = staged(shares.union(loops).join(nodes.withColumnRenamed("node", "target"), "target"))
-    blocks = max(1, ceil(links.count() / BLOCK_EDGES))
-    sweeps = ceil(log(tolerance / 10) / log(damping))
-    is_loop, visits = F.col("share") == 0, F.col("visits")
-    flows = links.withColumn("visits", F.lit(1.0))
-    for turn in range(sweeps):
-        region = F.get("regions", turn % F.array_size("regions"))
-        settled = staged(_settle(flows.repartitionByRange(blocks, region, "target"), sweeps))
-        flows = links.join(settled.withColumnRenamed("node", "source"), "source")
-        # Visits only rise toward the solution, so the sum of what they lack bounds their error.
-        total, lacking = flows.agg(
-            F.sum(F.when(is_loop, visits)),
-            F.sum(F.when(is_loop, 1 - visits).otherwise(F.col("share") * visits)),
-        ).first()
-        if total is None or lacking <= tolerance * total:
-            break
-    return settled.select("node", (visits / F.lit(total)).alias("score"))
-
-
-def _settle(flows: DataFrame, sweeps: int) -> DataFrame:
-    """Solve each partition for the visits of its targets, holding those of other nodes fixed."""
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        source, target, share, known = map(np.asarray, pa.Table.from_batches(batches).columns)
-        members, to = np.unique(target, return_inverse=True)
-        inside = np.isin(source, members)
-        inflow = 1 + np.bincount(to, np.where(inside, 0, share * known), len(members))
-        origin, to, share = np.searchsorted(members, source[inside]), to[inside], share[inside]
-        visits = inflow
-        for _ in range(sweeps):
-            visits = inflow + np.bincount(to, share * visits[origin], len(members))
-        yield pa.record_batch({"node": members, "visits": visits})
-
-    columns = flows.select("source", "target", "share", "visits")
-    return columns.mapInArrow(settle, "node long, visits double")

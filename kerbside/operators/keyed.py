@@ -30,4 +30,5 @@ def upsert(existing: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Data
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key none of the ``others`` has. A null matches a null."""
     taken = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
-    return rows.join(taken, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], "anti")
+    same_key = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key]
+    return rows.join(taken, same_key, "anti")

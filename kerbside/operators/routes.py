@@ -29,8 +29,8 @@ FIRST_STRETCH = timedelta(minutes=7)
 MIN_STRETCHES = 8
 STRETCH_KM = (0.9, 0.45)
 
-# A stretch with fewer fixes than this shares its vertex with the next. A cell is not on the route
-# if it is further from the line than the larger of this distance and the length of a stretch.
+# A stretch with fewer fixes than this shares a neighbour's vertex. A cell is not on the route if
+# it is further from the line than the larger of this distance and the length of a stretch.
 MIN_FIXES = 3
 CORRIDOR_KM = 0.3
 
@@ -121,8 +121,9 @@ def service_headways(positions: DataFrame) -> DataFrame:
     total, squares = F.sum(headway), F.sum(headway**2)
     spread = F.try_divide(headways * squares, total**2) - 1
     seen = F.col("seen")
+    passings = _passings(positions).groupBy(*checkpoint, start).count()
     return (
-        with_next(_passings(positions).groupBy(*checkpoint, start).count(), checkpoint, time="passed_ts")
+        with_next(passings, checkpoint, time="passed_ts")
         .withColumn("gap", whole_seconds_between(start, end) / 60)
         .groupBy(*checkpoint, F.hour(start).alias("hour_of_day"))
         .agg(
@@ -234,8 +235,8 @@ def _fit(cells: DataFrame) -> DataFrame:
     medians = [F.percentile(F.rint(at * 20) / 20, 0.5, fixes) for at in _point()]
     means = [F.sum(at * fixes) / F.sum(fixes) for at in _point()]
     trip = F.percentile(F.rint(F.col("duration") / FIRST_STRETCH.total_seconds()), 0.5, fixes)
-    coarse = with_group_totals(cells, ROUTE, F.greatest(trip, F.lit(MIN_STRETCHES)).alias("stretches"))
-    vertices = staged(_vertices(coarse, medians))
+    stretches = F.greatest(trip, F.lit(MIN_STRETCHES)).alias("stretches")
+    vertices = staged(_vertices(with_group_totals(cells, ROUTE, stretches), medians))
     for stretch_km in STRETCH_KM:
         finer = staged(_vertices(_project(cells, vertices, stretch_km), means))
         # A route whose finer fit collapses keeps the line that it had.
@@ -252,11 +253,14 @@ def _vertices(cells: DataFrame, middle: Point) -> DataFrame:
     filled = F.least(F.sum("fixes").over(in_order.rangeBetween(0, 0)), F.col("enough"))
     opens_stretch = F.row_number().over(in_order) == F.rank().over(in_order)
     filled_before = F.sum("filled").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    vertex = F.floor(F.zeroifnull(filled_before) / F.col("enough"))
+    last_full = F.greatest(F.floor(F.sum("filled").over(route) / F.col("enough")) - 1, F.lit(1))
     step = _norm(_minus(_point(), _point("before")))
     return (
-        cells.withColumns({"stretch": F.floor(F.col("progress") * F.col("stretches")), "enough": enough})
+        cells.withColumn("stretch", F.floor(F.col("progress") * F.col("stretches")))
+        .withColumn("enough", enough)
         .withColumn("filled", F.when(opens_stretch, filled))
-        .withColumn("stretch", F.floor(F.zeroifnull(filled_before) / F.col("enough")))
+        .withColumn("stretch", F.least(vertex, last_full))
         .groupBy(*ROUTE, "stretch")
         .agg(F.sum("fixes").alias("fixes"), *_named(middle))
         .withColumn("before", F.lag(F.struct(*_AXES)).over(in_order))
@@ -306,7 +310,7 @@ def _project(cells: DataFrame, vertices: DataFrame, stretch_km: float) -> DataFr
         cells.join(staged(_segments(vertices)), ROUTE)
         .withColumn("ahead", ahead)
         .withColumns({"aside": aside, "progress": (F.col("km") + F.col("ahead")) / length})
-        .groupBy(*ROUTE, *_REPORTED.values(), *CELL)
+        .groupBy(*ROUTE, "reporter", *CELL)
         .agg(
             F.min_by("progress", "aside").alias("progress"),
             *(F.min(name).alias(name) for name in ("aside", "length", "fixes", *_AXES)),

@@ -8,7 +8,6 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.files import Location
 from kerbside.functions.literals import literal_rows
@@ -59,7 +58,8 @@ def refresh_dashboard(
         builders = {}
     tables = _publish(spark, builders, output_path)
     summary = [(panel, table.row_count, _folder(table)) for panel, table in tables.items()]
-    rows = staleness.select("*", literal_rows(summary, "panel string, row_count long, folder string"))
+    columns = "panel string, row_count long, folder string"
+    rows = staleness.select("*", literal_rows(summary, columns))
     return rows.select("panel", "row_count", "last_update", "stale_minutes", "folder")
 
 

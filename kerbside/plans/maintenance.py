@@ -55,7 +55,7 @@ def import_legacy_stores(
         lambda: import_positions(scan_legacy_positions(spark, old_positions_path), positions_path),
         lambda: import_history(scan_legacy_metrics(spark, old_history_path), history_path),
     )
-    level = F.col("level")
+    level, buses = F.col("level"), F.col("total_buses")
     return (
         store.read()
         .unionByName(history.read(), allowMissingColumns=True)
@@ -64,7 +64,7 @@ def import_legacy_stores(
             F.count("record_pos").alias("position_rows"),
             F.count_if(is_moving()).alias("moving_rows"),
             F.count_if(level == schemas.SERVICE_LEVEL).alias("service_rows"),
-            F.max(F.when(level == schemas.OPERATOR_LEVEL, F.col("total_buses"))).alias("total_buses"),
+            F.max(F.when(level == schemas.OPERATOR_LEVEL, buses)).alias("total_buses"),
         )
     )
 

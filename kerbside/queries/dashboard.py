@@ -1,7 +1,7 @@
 """Queries behind the dashboard. They look back 24 hours from ``as_of`` over all operators."""
 
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def filter_operators(spark: SparkSession, data_dir: str) -> DataFrame:
         for panel, table in tables.items()
         if "rank_no" in table.schema.names
     )
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), ranked).select(
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked).select(
         *("view_id", "panel", "rank_no", "operator_id", "service_id"),
         F.coalesce("operator_label", "operator_name").alias("label"),
         *("snapshot_ts", "total_buses", "moving_pct"),
@@ -53,7 +53,7 @@ def filter_operators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_plain_parquet(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Publish stores and panels as plain Parquet before and after a day's capture, and size them."""
+    """Publish stores and panels as plain Parquet before and after a capture, and size them."""
     stores, destination = copy_of_stores(spark, data_dir), scratch_folder(spark, "published")
     locations = *stores, table_path(data_dir, "operator_names"), destination
     before = dashboard.publish_plain_parquet(spark, *locations, View(as_of))

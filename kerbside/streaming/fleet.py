@@ -72,7 +72,8 @@ def stream_sliding_activity(
             known = log.overlapping(blocks)
             merged = log.rewrite(known, merge_masks(append_rows(log.read(known), arrived)))
             touched = arrived.groupBy(*block).agg(F.bit_or("seen").alias("seen"))
-            masks = Lookup(touched.withColumnRenamed("seen", "touched"), block).join(log.read(merged))
+            changes = Lookup(touched.withColumnRenamed("seen", "touched"), block)
+            masks = changes.join(log.read(merged))
             fresh = count_windows(masks.withColumn("seen", F.expr("seen & touched")))
             outdated = each_window(touched)
             spans = time_spans(outdated, "window_end")
@@ -91,7 +92,8 @@ def stream_stall_alerts(
     batch looks again only at the buses it has, and at the hours in which they can affect a start.
     """
     spark, time = positions.sparkSession, F.col("snapshot_ts")
-    stream = positions.where(F.col("plate") != "").select(*RECORD_KEY, time, "plate", *ROUTE, "state")
+    identified = positions.where(F.col("plate") != "")
+    stream = identified.select(*RECORD_KEY, time, "plate", *ROUTE, "state")
     log = Table(spark, f"{checkpoint}/positions", stream.schema, "snapshot_ts")
     alerts = Table(spark, alerts_path, stall_alerts(log.read([])).schema, "start_ts")
     before, after = MAX_GAP, LONG_STANDSTILL + MAX_GAP

@@ -120,7 +120,8 @@ def test_the_leaderboard_breaks_ties_by_id(expect):
     rows = [metric(NOON, 3, 4, 1), metric(NOON, 1, 2, 2), metric(NOON, 2, 4, 0)]
     rows += [metric(at(seconds=1), 1, 2, 1), metric(NOON, 1, 9, 9, "a")]
     ranked = [(NOON, 2, 4, 0, 0.0, 1), (NOON, 3, 4, 1, 25.0, 2), (NOON, 1, 2, 2, 100.0, 3)]
-    expect("snapshot_leaderboard", [*ranked, (at(seconds=1), 1, 2, 1, 50.0, 1)], metrics_history=rows)
+    ranked += [(at(seconds=1), 1, 2, 1, 50.0, 1)]
+    expect("snapshot_leaderboard", ranked, metrics_history=rows)
 
 
 def test_saved_views_include_their_start(expect):
@@ -222,7 +223,7 @@ def test_a_bus_is_off_route_two_cells_from_any_other(expect):
 def test_lines_are_linked_through_chains_of_buses(expect):
     duties = [("A", 2, "b"), ("A", 2, "a"), ("B", 2, "a"), ("B", 1, "z"), ("C", 3, "a")]
     duties += [("", 3, "a"), ("", 2, "a"), ("C", 2, ""), ("A", 2, "")]
-    rows = [position(plate=bus, operator_id=number, service_id=code) for bus, number, code in duties]
+    rows = [position(plate=bus, operator_id=owner, service_id=code) for bus, owner, code in duties]
     groups = [(*line, 1, "z", 3, 2) for line in [(1, "z"), (2, "a"), (2, "b")]]
     expect("interlining_groups", [*groups, (3, "a", 3, "a", 1, 1)], stored_positions=rows)
 

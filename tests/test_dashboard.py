@@ -119,7 +119,8 @@ def test_each_saved_view_gets_the_panels_of_its_own_selection(spark, refresh, pa
     tables = refresh_saved_views(frame(spark, views, schemas.DASHBOARD_VIEWS), *locations)
 
     written = {name: rows_of(table.read()) for name, table in tables.items()}
-    assert len(written) == 7 and {row[0] for rows in written.values() for row in rows} == {1, 2, 3, 6}
+    assert len(written) == 7
+    assert {row[0] for rows in written.values() for row in rows} == {1, 2, 3, 6}
     alike = {1: View(AS_OF), 2: View(AS_OF), 3: View(AS_OF, 24, [2]), 6: View(at(60), 1)}
     for number, view in alike.items():
         refresh(view)

@@ -41,15 +41,15 @@ def drive(service, departures, operators=(2,), direction="I", east_deg=20.0, pat
                 continue
             km = path[step if direction == "I" else -1 - step]
             noise = random.choices([0.01, 1.5, 500], weights=[97, 2, 1])[0]
-            east, north = ((part + random.gauss(0, noise)) / KM_PER_DEGREE for part in (km.real, km.imag))
+            degrees = (km + complex(random.gauss(0, noise), random.gauss(0, noise))) / KM_PER_DEGREE
             yield position(
                 at(minute),
                 f"{service}{direction}{east_deg}-{number}",
                 operator_id=operators[number % len(operators)],
                 service_id=service,
                 direction=direction,
-                lat=north,
-                lon=(east_deg + east + 180) % 360 - 180,
+                lat=degrees.imag,
+                lon=(east_deg + degrees.real + 180) % 360 - 180,
             )
 
 

@@ -132,7 +132,8 @@ def test_responses_landed_as_real_files_are_all_counted(spark, samples, home, tm
     expected = Counter([row.status for row in responses] + ["bad_name", "bad_json"])
 
     assert capture.backfill_history(spark, folder, home.history, "json")[1] == expected
-    assert capture.run_capture(spark, folder, home.positions, home.history, "json").files == expected
+    run = capture.run_capture(spark, folder, home.positions, home.history, "json")
+    assert run.files == expected
 
 
 def test_the_highest_capture_wins_each_key_in_any_order(spark, home):
