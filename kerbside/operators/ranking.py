@@ -1,6 +1,6 @@
 """Ranks and medians that do not bring a whole group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +16,20 @@ _ROW_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add the column ``name``, which numbers all rows from 1 in ``order``.
 
-    ``row_number`` would sort them all in one task. Here a range sort spreads them out, and each
-    partition starts counting where the ones before it end. The checkpoint pins the range bounds,
-    which are sampled and might otherwise differ between the count and the numbering.
+    ``row_number`` would sort them all in one task. Here a range sort spreads them out.
     """
-    placed = checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return number_sorted(rows.orderBy(*order), name)
+
+
+def number_sorted(
+    rows: DataFrame, name: str, save: Callable[[DataFrame], DataFrame] = checkpointed
+) -> DataFrame:
+    """Number rows as they lie: each partition starts counting where the ones before it end.
+
+    ``save`` pins the bounds of a range sort, which are sampled and might otherwise differ between
+    the count and the numbering.
+    """
+    placed = save(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     counts = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

@@ -30,3 +30,17 @@ def samples() -> Path:
     if not (folder := os.environ.get("TEST_DATA_DIR")):
         pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(folder)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change session settings for the length of a test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -22,20 +22,6 @@ def final_plan(result) -> str:
     return (plan.executedPlan() if "Adaptive" in plan.nodeName() else plan).toString()
 
 
-@pytest.fixture
-def setting(spark):
-    """Change session settings for the length of a test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 @pytest.fixture
 def odd_positions(spark, tmp_path):
     return load(spark, awkward.write_dataset(tmp_path), "stored_positions")
