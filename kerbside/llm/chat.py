@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.columns import plain_text
+from kerbside.operators.ranking import number_sorted
 from kerbside.operators.skew import join_around_hot_keys
 from kerbside.scratch import staged
 
@@ -53,12 +54,15 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """Messages from a flat log of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Each row replies to the one before it, and a repeated row is a turn of its own. Rows without a
-    turn come last, and those with the same turn go by role and text.
+    turn come last, and those with the same turn go by role and text. Ids count on through all
+    conversations, in ranges that spread a long one over many tasks. A first turn has no parent in
+    its own conversation, which makes it the root.
     """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    return turns.select(
-        "conv_id", F.row_number().over(order).alias("message_id"), "role", "text"
-    ).withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    order = [F.asc_nulls_last(name) for name in ("conv_id", "turn", "role", "text")]
+    in_order = turns.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
+    numbered = number_sorted(in_order.select("conv_id", "role", "text"), "message_id", staged)
+    parent_id = F.nullif(F.col("message_id") - 1, F.lit(0))
+    return numbered.withColumns({"parent_id": parent_id, "score": F.lit(0.0)})
 
 
 def format_conversations(
@@ -69,31 +73,31 @@ def format_conversations(
     Paths rank by the mean score of their messages; ties go to the longer path and then to the
     lower leaf id. Returns ``conv_id``, ``branch_rank``, ``leaf_id``, ``branch_score``,
     ``n_turns``, ``formatted`` and ``loss_spans``: the ``start``, from 0, and ``length`` in code
-    points of each text of ``loss_roles``. Only a chosen path is ever gathered in one task.
+    points of each text of ``loss_roles``. Paths are found without the texts, and only a chosen
+    one, which becomes a single value, is ever gathered in one task.
 
     A message whose parent is null or missing is a root. A null role or text is empty, and a null
     score is 0. Of rows with the same ids the best scored counts. Messages without a ``conv_id`` or
     ``message_id``, and those whose ancestors form a cycle, are on no path. Texts and paths may
     have any length. No messages give no rows, and other columns play no part.
     """
-    nodes = staged(_distinct_messages(messages))
-    paths, jumps = _climb(_links(nodes))
+    paths, jumps = _climb(_links(_distinct_messages(messages)))
     best_first = Window.partitionBy("conv_id").orderBy(
         F.desc("branch_score"), F.desc("n_turns"), "leaf_id"
     )
     chosen = paths.withColumn("branch_rank", F.row_number().over(best_first)).where(
         F.col("branch_rank") <= branches
     )
-    turns = _messages_on(chosen, jumps).join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    return _render(turns, loss_roles)
+    said = _distinct_messages(messages, "role", "text").select(*_MESSAGE, "role", "text")
+    return _render(_messages_on(chosen, jumps).join(said, _MESSAGE), loss_roles)
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _distinct_messages(messages: DataFrame, *texts: str) -> DataFrame:
+    """The best scored row of each message, with its parent and the columns ``texts``."""
     content = F.struct(
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
         "parent_id",
-        plain_text("role").alias("role"),
-        plain_text().alias("text"),
+        *(plain_text(name).alias(name) for name in texts),
     )
     return (
         messages.dropna(subset=_MESSAGE)

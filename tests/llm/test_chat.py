@@ -29,9 +29,10 @@ def test_the_best_branches_of_every_tree_are_formatted(spark):
     for conv_id, size in enumerate([1, 2, 3, 4, 5, 8, 9, 17, 40, 70]):
         messages = []
         for number in range(size):
-            parent = number - random.choice([1, 1, 1, 2, 3])
+            above = number - random.choice([1, 1, 1, 2, 3])
+            parent = None if above < 0 else above
             role, score = random.choice(["user", "assistant"]), float(random.randrange(3))
-            messages.append((conv_id, number, None if parent < 0 else parent, role, f"é{number}", score))
+            messages.append((conv_id, number, parent, role, f"é{number}", score))
         paths = paths_below([], messages)
         paths.sort(key=lambda path: (-sum(m[5] for m in path) / len(path), -len(path), path[-1][1]))
         for rank, path in enumerate(paths[:3], 1):
@@ -64,7 +65,7 @@ def test_odd_messages_have_defined_results(spark):
         (1, 2, 1, "assistant", "<text>", 2.0),
         (2, 5, 99, None, None, 0.0),
         (2, 6, 5, "assistant", long, 0.0),
-        *((3, number, parent, "user", "circle", 9.0) for number, parent in [(1, 2), (2, 1), (3, 2)]),
+        *((3, *link, "user", "circle", 9.0) for link in [(1, 2), (2, 1), (3, 2)]),
         (None, 1, None, "user", "lost", 0.0),
         (4, None, None, "user", "lost", 0.0),
     ]
@@ -79,7 +80,24 @@ def test_odd_messages_have_defined_results(spark):
 
 
 def test_a_flat_log_keeps_repeated_tied_and_unnumbered_turns(spark):
-    rows = [(1, None, "user", "d"), (1, 5, "user", "c"), (1, 5, "user", "b"), *[(1, 0, None, "a")] * 2]
+    rows = [(1, None, "user", "d"), (1, 5, "user", "c"), (1, 5, "user", "b")]
+    rows += [(1, 0, None, "a")] * 2
     chained = chain_turns(with_clashes(table(spark, rows, TURNS)))
     expected = zip(range(1, 6), [None, 1, 2, 3, 4], "aabcd")
     assert rows_of(chained, "message_id", "parent_id", "text") == in_order(expected)
+
+
+def test_a_long_log_is_chained_by_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    long = [("assistant" if turn % 2 else "user", str(turn)) for turn in range(120)]
+    rows = [(2, turn, *said) for turn, said in enumerate(long)]
+    rows += [(1, 7, "user", "before"), (3, 0, "user", "after")]
+
+    chained = chain_turns(table(spark, rows[::-1], TURNS))
+
+    assert max(count for _, count in rows_of(chained.groupBy(F.input_file_name()).count())) < 40
+    assert [turns for _, _, turns, _ in read_back(format_conversations(chained))] == [
+        [("user", "before")],
+        long,
+        [("user", "after")],
+    ]
