@@ -163,11 +163,12 @@ def _with_running_total(rows: DataFrame, order: list[str], amount: str, name: st
     """
     ranges = staged(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
     totals = dict(ranges.groupBy("range_no").agg(F.sum(amount)).collect())
-    starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
-    start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), "range_no")
+    starts = [0, *accumulate(totals.get(n, 0) for n in range(max(totals, default=0)))]
+    start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), "range_no")
     so_far = (
         Window.partitionBy("range_no")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return ranges.withColumn(name, start + F.sum(amount).over(so_far)).drop("range_no")
+    one_per_task = ranges.repartitionById(len(starts), "range_no")
+    return one_per_task.withColumn(name, start + F.sum(amount).over(so_far)).drop("range_no")

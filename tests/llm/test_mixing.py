@@ -62,6 +62,7 @@ def test_documents_are_served_by_virtual_finish_time(mix):
     assert [row.finish_time for row in served] == sorted(row.finish_time for row in served)
     assert [row.mix_offset + row.size for row in served] == [*accumulate(r.size for r in served)]
     assert "Python" not in plan_of(schedule) and "SinglePartition" not in plan_of(schedule)
+    assert plan_of(schedule).count("Exchange") == 1
 
 
 def test_a_small_budget_takes_a_shuffled_part_whatever_the_layout(spark, rows):
