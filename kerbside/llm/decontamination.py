@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.batches import annotate
 from kerbside.llm.columns import plain_text, spare_name, text_digest
-from kerbside.llm.words import code_points, run_starts, window_hashes
+from kerbside.llm.words import code_points, distinct, window_hashes
 from kerbside.operators.skew import Lookup
 from kerbside.scratch import staged
 
 # A task searches this many characters, and holds this many shared q-grams or bands, at a time.
-_STRETCH_CHARS, _STRETCH_HITS, _BANDS_AT_ONCE = 1 << 17, 1 << 21, 4096
+_STRETCH_CHARS, _STRETCH_HITS, _BANDS_AT_ONCE = 1 << 17, 1 << 19, 4096
 
 # Not a character, so it matches none. It keeps the texts of a batch apart.
 _GAP = 0x110000
@@ -36,26 +36,29 @@ _MATCHES = "array<struct<item_id: long, coverage: double, edits: int, start: int
 class Tolerance:
     """What counts as a leak. Case is ignored, and each run of non-alphanumerics is one space.
 
-    An item is cut into passages of ``span`` characters that overlap by half, or is one passage if
-    it is no longer. A text has a passage if at most ``error_rate`` edits per character make it a
-    substring. An item under ``min_chars``, such as "yes", is evidence of nothing and never matches.
+    An item has a passage of ``span`` characters at every ``stride``, or is one passage if it is no
+    longer. A text has a passage if at most ``error_rate`` edits per character make it a substring.
+    The defaults thus find any quotation of 80 characters, about 13 words, wherever it begins. An
+    item under ``min_chars``, such as "yes", is evidence of nothing and never matches.
     """
 
     span: int = 80
     error_rate: float = 0.1
     min_chars: int = 24
+    stride: int = 16
 
     def __post_init__(self):
-        if not (0 <= self.error_rate <= 0.25 and 1 <= self.min_chars <= self.span <= 10_000):
-            raise ValueError("need error_rate from 0 to 0.25, and 1 <= min_chars <= span <= 10000")
-
-    def passages(self, item: str) -> list[str]:
-        """The normalised passages of an item."""
-        text = " ".join(_fold(code_points(item)).tobytes().decode("utf-32-le").split())
-        if len(text) < self.min_chars:
+        if not 0 <= self.error_rate <= 0.25:
+            raise ValueError("error_rate must be from 0 to 0.25")
+        if not all(1 <= chars <= self.span <= 10_000 for chars in (self.min_chars, self.stride)):
+            raise ValueError("min_chars and stride must be from 1 to span, and that at most 10000")
+
+    def passages(self, length: int) -> list[tuple[int, int]]:
+        """Where the passages of a normalised item of this length start and end."""
+        if length < self.min_chars:
             return []
-        last = max(len(text) - self.span, 0)
-        return [text[n : n + self.span] for n in (*range(0, last, ceil(self.span / 2)), last)]
+        last = max(length - self.span, 0)
+        return [(start, start + length - last) for start in (*range(0, last, self.stride), last)]
 
 
 def find_leaks(
@@ -64,30 +67,19 @@ def find_leaks(
     tolerance: Tolerance = Tolerance(),
     block_chars: int = 500_000,
 ) -> DataFrame:
-    """Add ``contaminated`` and the ``matches`` with the items (``item_id``, ``text``) of a benchmark.
+    """Add ``contaminated`` and the ``matches`` with a benchmark of ``item_id`` and ``text``.
 
     A match has the ``item_id``, the share of its passages found as ``coverage``, the ``edits`` of
     the closest one, and where they ``start`` and ``end`` in the text, to within the edits. The
     benchmark is indexed in blocks of about ``block_chars``, and the corpus scanned once for each.
+    With a single block nothing is shuffled.
 
     Every row is judged by its whole text alone, so repeated rows agree and ids may be null. Null
     and blank texts and items match nothing, and a repeated item counts once. Columns with the new
     names are replaced. An empty corpus stays empty, and an empty benchmark flags nothing.
     """
-    digest = spare_name(documents, "digest")
-    leaks = (
-        _matches(documents, benchmark, tolerance, block_chars)
-        .groupBy(F.col("digest").alias(digest))
-        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
-    )
-    keyed = documents.drop("matches").withColumn(digest, text_digest())
-    return (
-        Lookup(leaks, [digest], entries=F.size("matches"))
-        .join(keyed, "left")
-        .withColumn("contaminated", F.col("matches").isNotNull())
-        .withColumn("matches", F.coalesce("matches", F.array()))
-        .drop(digest)
-    )
+    found = _with_matches(documents, benchmark, tolerance, block_chars, "matches")
+    return found.withColumn("contaminated", F.size("matches") > 0)
 
 
 def drop_leaks(
@@ -97,50 +89,69 @@ def drop_leaks(
     block_chars: int = 500_000,
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their own columns."""
-    digest = spare_name(documents, "digest")
-    leaks = _matches(documents, benchmark, tolerance, block_chars).select("digest").distinct()
-    keyed = documents.withColumn(digest, text_digest())
-    return Lookup(leaks.toDF(digest), [digest]).join(keyed, "anti").drop(digest)
+    name = spare_name(documents, "matches")
+    found = _with_matches(documents, benchmark, tolerance, block_chars, name)
+    return found.where(F.size(name) == 0).drop(name)
 
 
-def _matches(
-    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int
+def _with_matches(
+    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int, name: str
 ) -> DataFrame:
-    """A row for each ``match``, with the ``digest`` of its text."""
+    """Add each row's matches as ``name``. Those with further blocks are saved and joined on."""
     items = benchmark.select(F.col("item_id").cast("long"), plain_text().alias("text")).distinct()
     blocks = ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / block_chars)
-    found = []
-    for block in range(blocks):
+
+    def search(rows: DataFrame, block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         matcher = Matcher([tuple(item) for item in own.collect()], tolerance)
-        matched = annotate(documents.select("text"), matcher.match, f"matches {_MATCHES}")
-        leaks = matched.select("text", F.explode("matches").alias("match"))
-        found.append(staged(leaks.select(text_digest().alias("digest"), "match")))
-    return reduce(DataFrame.union, found)
+        return annotate(rows, matcher.match, f"{name} {_MATCHES}")
+
+    found = search(documents, 0)
+    if blocks > 1:
+        digest, further = spare_name(found, "digest"), spare_name(found, "further")
+        leak = text_digest().alias(digest), F.explode(name).alias(further)
+        texts = documents.select("text")
+        leaks = (staged(search(texts, block).select(*leak)) for block in range(1, blocks))
+        gathered = F.collect_set(further).alias(further)
+        by_text = reduce(DataFrame.union, leaks).groupBy(digest).agg(gathered)
+        found = (
+            Lookup(by_text, [digest], entries=F.size(further))
+            .join(found.withColumn(digest, text_digest()), "left")
+            .withColumn(name, F.concat(name, F.coalesce(further, F.array())))
+            .drop(digest, further)
+        )
+    return found.withColumn(name, F.sort_array(F.array_distinct(name)))
 
 
 class Matcher:
-    """Searches texts for the passages of some items, each an id and a text."""
+    """Searches texts for the passages of some items, each an id and a text.
+
+    The items are laid end to end. A place counts along them, and a position along the texts.
+    """
 
     def __init__(self, items: Sequence[tuple[int | None, str]], tolerance: Tolerance):
-        cut = [tolerance.passages(text) for _, text in items]
-        passages = [passage for own in cut for passage in own]
+        texts = [normalised(text) for _, text in items]
+        cut = [tolerance.passages(len(text)) for text in texts]
         self._item_ids = [item_id for item_id, _ in items]
         self._item_passages = [len(own) for own in cut]
         self._items = np.repeat(np.arange(len(items)), self._item_passages)
         self._span = tolerance.span
-        self._lengths = np.array([len(passage) for passage in passages], int)
+        self._characters = code_points("".join(texts) + " " * self._span)
+        edges = np.array([passage for own in cut for passage in own], int).reshape(-1, 2)
+        self._starts, self._ends = edges.T + np.cumsum([0, *map(len, texts)])[self._items]
+        self._lengths = self._ends - self._starts
         self._budgets = (self._lengths * tolerance.error_rate + 1e-9).astype(int)
         self._reach = int(self._budgets.max(initial=1))
         # The longest q for which every passage is sure to keep a q-gram.
         self._q = int((self._lengths // (self._budgets + 1)).min(initial=16))
-        self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
-        padded = "".join(passage.ljust(self._span) for passage in passages)
-        self._characters = code_points(padded).reshape(-1, self._span)
+        # For each place where a passage has a q-gram, how many of them survive its edits.
+        self._needed = np.zeros(len(self._characters), np.int16)
+        for start, end, budget in zip(self._starts, self._ends, self._budgets):
+            self._needed[start : end - self._q + 1] = end - start + 1 - self._q * (budget + 1)
 
     def match(self, texts: pa.Array) -> Iterator[tuple]:
         """For each text, a tuple that holds the list of its matches."""
-        characters, owners, offsets = _normalise(texts.to_pylist(), gap=self._reach + 1)
+        characters, owners, offsets = _in_a_row(texts.to_pylist(), gap=self._reach + 1)
         passages, diagonals = self._bands(characters, 0, len(characters))
         found = defaultdict(lambda: defaultdict(list))
         for start in range(0, len(passages), _BANDS_AT_ONCE):
@@ -166,13 +177,13 @@ class Matcher:
 
     @property
     def _slot_bits(self) -> int:
-        return min(self._characters.size.bit_length() + 4, 23)
+        return min(self._characters.size.bit_length() + 5, 23)
 
     @cached_property
     def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which slots are in use, where each one's entries begin, and their places in passages."""
-        places = np.flatnonzero(np.arange(self._span) <= (self._lengths - self._q)[:, None])
-        slots = self._slots(self._characters.ravel())[places]
+        """Which slots are in use, where each one's entries begin, and the entries' places."""
+        places = np.flatnonzero(self._needed)
+        slots = self._slots(self._characters)[places]
         sizes = np.zeros((1 << self._slot_bits) + 1, np.int32)
         np.add.at(sizes, slots + 1, np.int32(1))
         return sizes[1:] > 0, np.cumsum(sizes, dtype=np.int32), places[np.argsort(slots)]
@@ -191,22 +202,26 @@ class Matcher:
             positions = np.flatnonzero(in_use[slots])
             first = firsts[slots[positions]]
             hits = firsts[slots[positions] + 1] - first
-            if (total := hits.sum()) <= _STRETCH_HITS or not can_halve:
-                entry = np.repeat(first - (np.cumsum(hits) - hits), hits) + np.arange(total)
-                passages, places = np.divmod(entries[entry], self._span)
-                return self._count(passages, np.repeat(positions + start, hits) - places)
+            if hits.sum() <= _STRETCH_HITS or not can_halve:
+                return self._count(np.repeat(positions + start, hits), entries[_runs(first, hits)])
         middle = (start + end) // 2
         halves = (start, middle + overlap), (middle, end)
         return np.hstack([self._bands(characters, *half) for half in halves])
 
-    def _count(self, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """``_bands``, given the passage and the diagonal of every shared q-gram."""
-        cells = np.sort(passages << 32 | (diagonals + self._span) // self._reach)
-        starts = run_starts(cells)
-        cells, counts = cells[starts], np.diff(starts, append=len(cells))
-        counts[:-1] += counts[1:] * (np.diff(cells) == 1)
-        cells = cells[counts >= self._needed[cells >> 32]]
-        return np.stack([cells >> 32, (cells & 0xFFFFFFFF) * self._reach - self._span])
+    def _count(self, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """``_bands``, given the position and the place of every shared q-gram."""
+        shift = len(self._characters) + self._reach
+        in_cell = (positions - places + shift) // self._reach << 32 | places
+        hits = np.sort(np.concatenate([in_cell, in_cell - (1 << 32)]))
+        # In a band's hits by place, the bound is met if a run of so many fits in one passage.
+        lasts = np.arange(len(hits)) + self._needed[hits & 0xFFFFFFFF] - 1
+        run_ends = np.append(hits, 1 << 62).take(lasts, mode="clip") + self._q
+        dense = np.flatnonzero(run_ends - hits <= self._span)
+        first = np.searchsorted(self._ends, run_ends[dense] & 0xFFFFFFFF)
+        holding = (np.searchsorted(self._starts, hits[dense] & 0xFFFFFFFF, "right") - first).clip(0)
+        met = distinct(np.repeat(hits[dense] >> 32, holding) << 32 | _runs(first, holding))
+        bands, passages = met >> 32, met & 0xFFFFFFFF
+        return np.stack([passages, bands * self._reach - shift + self._starts[passages]])
 
     def _align(
         self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
@@ -217,7 +232,8 @@ class Matcher:
         """
         width, lowest = 4 * self._reach, diagonals - self._reach
         text = characters.take(lowest + np.arange(self._span + width)[:, None], mode="clip")
-        wanted, lengths = self._characters[passages].T, self._lengths[passages]
+        wanted = self._characters[self._starts[passages] + np.arange(self._span)[:, None]]
+        lengths = self._lengths[passages]
         steps = np.arange(width, dtype=np.int16)[:, None]
         costs = np.zeros((width, len(passages)), np.int16)
         for row in range(lengths.max()):
@@ -230,6 +246,16 @@ class Matcher:
         return zip(passages[close].tolist(), edits[close].tolist(), ends[close].tolist())
 
 
+def normalised(text: str) -> str:
+    """A text as it is compared: its runs of letters and digits, in one case, between spaces."""
+    return " ".join(_fold(code_points(text)).tobytes().decode("utf-32-le").split())
+
+
+def _runs(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many successive numbers from each of ``firsts``, all in one array."""
+    return np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def _fold(characters: np.ndarray) -> np.ndarray:
     """Letters and digits in one case, and a space for anything else."""
     table = np.zeros(characters.max(initial=0) + 1, np.uint32)
@@ -239,8 +265,8 @@ def _fold(characters: np.ndarray) -> np.ndarray:
     return table[characters]
 
 
-def _normalise(texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in a row between gaps, with each character's text, or -1, and its offset there."""
+def _in_a_row(texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Normalised texts between gaps, with each character's text, or -1, and its offset there."""
     padding = " " * gap
     characters = _fold(code_points(padding.join(["", *texts, ""])))
     sizes = np.full(2 * len(texts) + 1, gap)

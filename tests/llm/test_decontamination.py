@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from kerbside.llm import decontamination, queries
-from kerbside.llm.decontamination import Matcher, Tolerance, drop_leaks, find_leaks
+from kerbside.llm.decontamination import Matcher, Tolerance, drop_leaks, find_leaks, normalised
 from kerbside.llm.tables import load
 from tests.llm.support import edited, prose, table, with_clashes
 from tests.support import rows_of
@@ -41,7 +41,8 @@ def test_the_filter_finds_what_a_full_alignment_does(monkeypatch, tolerance):
         texts.append(before + "".join(changed) + after)
     expected = []
     for number, text in enumerate(texts):
-        for item_id, passages in enumerate(map(tolerance.passages, items)):
+        for item_id, item in enumerate(map(normalised, items)):
+            passages = [item[start:end] for start, end in tolerance.passages(len(item))]
             edits = [least_edits(passage, text) for passage in passages]
             if close := [n for n in edits if n <= len(passages[0]) * tolerance.error_rate]:
                 expected.append((number, item_id, len(close) / len(passages), min(close)))
@@ -52,12 +53,21 @@ def test_the_filter_finds_what_a_full_alignment_does(monkeypatch, tolerance):
     assert 15 < len(expected) < len(texts)
 
 
+def test_any_quotation_of_one_span_is_found():
+    random = Random(0)
+    item = prose(random, 60)
+    quotations = [item[start : start + 80] for start in range(len(item) - 79)]
+    texts = [prose(random, 5, "east") + quoted + prose(random, 5, "east") for quoted in quotations]
+    assert all(hits for (hits,) in Matcher([(1, item)], Tolerance()).match(pa.array(texts)))
+
+
 def test_odd_rows_have_defined_results_in_any_number_of_blocks(spark):
     random = Random(0)
     first, second, long = prose(random, 30), prose(random, 30, "east"), prose(random, 200_000)
     items = table(spark, [(1, first), (1, first), (None, second), (3, None), (4, "yes")], ITEMS)
-    rows = [(None, second.upper().replace(" ", ",\n")), (1, None), (2, ""), (3, f"yes {first[:60]}")]
-    rows += [(4, first[60:120]), (5, f"{long} {first}"), (6, f"... {first}"), (6, f"... {first}")]
+    rows = [(None, second.upper().replace(" ", ",\n")), (1, None), (2, "")]
+    rows += [(3, f"yes {first[:60]}"), (4, first[60:120]), (5, f"{long} {first}")]
+    rows += [(6, f"... {first}")] * 2
     documents = with_clashes(table(spark, rows))
 
     found = find_leaks(documents, with_clashes(items), block_chars=200)
