@@ -30,7 +30,9 @@ GIVEN_NAMES = {
 }
 
 # Forms of address in English, Spanish, French and German.
-TITLES = "Mr Mrs Ms Miss Dr Prof Sr Sra Srta Señor Señora Mme Mlle Madame Monsieur Herr Frau".split()
+TITLES = """
+    Mr Mrs Ms Miss Dr Prof Sr Sra Srta Señor Señora Mme Mlle Madame Monsieur Herr Frau
+    """.split()
 
 NAME_POOLS = {name: pool for pool in GIVEN_NAMES.values() for name in pool}
 
@@ -50,7 +52,8 @@ _PATTERNS = (
     rf"|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})(?![\w:])",
     r"(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
     r"(?:\+1[ .-]?)?(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?!-?[0-9])",
-    r"\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})(?P<phone_abroad>(?:[ .()-]{0,2}[0-9]){7,12})(?![0-9])",
+    r"\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})"
+    r"(?P<phone_abroad>(?:[ .()-]{0,2}[0-9]){7,12})(?![0-9])",
     r"(?<![0-9][.,])(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
     r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
 )

@@ -22,7 +22,7 @@ from kerbside.scratch import staged
 
 
 def replace_personal_data(documents: DataFrame, key: bytes, draws: int = 4) -> DataFrame:
-    """Rewrite ``text``, and add ``entities``: the ``kind``, ``start`` and ``end`` of each surrogate.
+    """Rewrite ``text``, and add ``entities``: each surrogate's ``kind``, ``start`` and ``end``.
 
     An entity gets the same surrogate in every document, in the case and layout of each mention,
     and different entities get different ones. A surrogate that is itself a real value somewhere in

@@ -49,8 +49,8 @@ def surrogate(entity: Entity, key: bytes, draw: int = 0) -> str:
         case "given_name":
             return _next([value], [NAME_POOLS[value]], cycle)[0]
         case "name":
-            kept = max((len(end) for end in _GENDERED_ENDINGS if value[2:].endswith(end)), default=1)
-            return replace(0, len(value) - kept)
+            endings = filter(value[2:].endswith, _GENDERED_ENDINGS)
+            return replace(0, len(value) - max(map(len, endings), default=1))
         case "email":
             return replace(0, value.rindex("."))
         case "phone":
@@ -95,7 +95,8 @@ def _alphabet(character: str, classes: Sequence[str]) -> str:
     if not (own := script(character)):
         return character
     first = ord(character) // 128 * 128
-    return "".join(letter for letter in map(chr, range(first, first + 128)) if script(letter) == own)
+    neighbours = map(chr, range(first, first + 128))
+    return "".join(letter for letter in neighbours if script(letter) == own)
 
 
 def _next(symbols: Sequence[str], alphabets: Sequence[Sequence[str]], cycle: bytes) -> list[str]:

@@ -49,7 +49,8 @@ def test_the_solver_reaches_the_least_hinge_loss():
 
 def test_unseen_texts_are_told_apart_and_odd_rows_scored(spark):
     texts, labels = zip(*examples(1, 200))
-    documents = with_clashes(table(spark, [*enumerate(texts), (None, "x"), (900, None), (901, "y")]))
+    odd = (None, "x"), (900, None), (901, "y")
+    documents = with_clashes(table(spark, [*enumerate(texts), *odd]))
     marks = [*enumerate(labels), (0, 0), (None, 1), (900, 1), (901, None), (999, 0)]
     marks = with_clashes(table(spark, marks, "doc_id long, quality int"))
     model = train_quality_model(with_labels(documents, marks))

@@ -126,7 +126,8 @@ def test_collisions_are_drawn_again_and_never_merge_two_entities(spark):
 
 def test_odd_rows_have_defined_results(spark):
     long = prose(Random(1), 200_000)
-    rows = [(1, None), (2, ""), (3, HARMLESS), (None, "at 192.0.2.17"), *[(4, f"{long} a@b.org")] * 2]
+    rows = [(1, None), (2, ""), (3, HARMLESS), (None, "at 192.0.2.17")]
+    rows += [(4, f"{long} a@b.org")] * 2
 
     replaced = replace_personal_data(with_clashes(table(spark, rows)), KEY)
 

@@ -18,7 +18,7 @@ SPOILT = {
     "repeated_lines": "\n".join(f"menu\nhome\n{word} {word}s {word}o" for word in WORDS),
     "word_length": " ".join(word * 3 for word in WORDS),
     "symbols": " ".join(WORDS) + " <###|###>",
-    "few_letters": " ".join(f"{word}:0123456789" if n % 2 else str(n) for n, word in enumerate(WORDS)),
+    "few_letters": " ".join(f"{w}:0123456789" if n % 2 else str(n) for n, w in enumerate(WORDS)),
     "shouting": " ".join(WORDS).upper(),
     "bullets": "\n".join(f" • {line}" for line in LINES),
     "teasers": "\n".join(f"{line}…" for line in LINES),
