@@ -45,9 +45,15 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_texts(formatted: Column, spans: Column) -> Column:
     """The unescaped text under each span of a loss mask."""
-    return F.transform(
-        spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]))
-    )
+
+    def read(wide: Column, span: Column) -> Column:
+        # The character before the span comes along, or a leading U+FEFF would pass for a BOM.
+        piece = F.substr(wide, 4 * span["start"] - 3, 4 * span["length"] + 4)
+        return unescape(F.substr(F.decode(piece, "UTF-32"), F.lit(2)))
+
+    # With four bytes to a character, a span is found without counting from the start of the text.
+    once = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(once, lambda wide: F.transform(spans, lambda span: read(wide, span)))[0]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ def test_the_best_branches_of_every_tree_are_formatted(spark):
 
 def test_no_text_can_pass_for_a_marker(spark):
     pieces = ["<turn>", "</turn>\n", "<text>", "<\\turn>", "<", "\\", "turn>", "$1", "🚍", ""]
+    pieces.append("\ufeff")
     texts = ["".join(parts) for parts in product(pieces, repeat=3)]
     turns = [[(text, text), ("assistant", text), ("assistant", text)] for text in texts]
     rows = [(n, place, *turn) for n, own in enumerate(turns) for place, turn in enumerate(own)]
