@@ -103,7 +103,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
 
 def feature_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted features that each text has."""
-    words = Words.of(texts)
+    words = Words(texts)
     shapes = words.vocabulary
     for run, sign in _SHAPE_SIGNS.items():
         shapes = pc.replace_substring_regex(shapes, run, sign)

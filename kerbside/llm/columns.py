@@ -19,8 +19,8 @@ def word_count(text: str | Column = "text") -> Column:
 
 
 def text_digest(text: str | Column = "text") -> Column:
-    """Sixteen bytes that stand for the text in joins and groupings."""
-    return F.substring(F.unhex(F.sha2(plain_text(text), 256)), 1, 16)
+    """Sixteen bytes that stand for the text in joins and groupings. Null counts as empty."""
+    return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -256,7 +256,7 @@ def _with_label(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
-    words = Words.of(pc.ascii_lower(texts))
+    words = Words(pc.ascii_lower(texts))
     return words.sets(words.ngrams(width), words.has_room(width) | (words.positions == 0))
 
 

@@ -58,7 +58,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
         totals = defaultdict(lambda: np.zeros(1 << BUCKET_BITS))
         for batch in text_slices(batch.sort_by("lang") for batch in batches):
             for lang in batch["lang"].unique().to_pylist():
-                words = Words.of(batch["text"].filter(pc.equal(batch["lang"], lang)))
+                words = Words(batch["text"].filter(pc.equal(batch["lang"], lang)))
                 owners, buckets = _ngrams(words.vocabulary)
                 uses = np.bincount(words.codes)[owners]
                 totals[lang] += np.bincount(buckets, uses, 1 << BUCKET_BITS)
@@ -106,7 +106,7 @@ def identify_languages(
         if not model.languages:
             yield from [unknown] * len(texts)
             return
-        words = Words.of(texts)
+        words = Words(texts)
         likelihoods, has_letter = model.word_likelihoods(words.vocabulary)
         for codes in np.split(words.codes, np.cumsum(words.counts))[:-1]:
             codes, uses = np.unique(codes[has_letter[codes]], return_counts=True)

@@ -135,7 +135,7 @@ def _window_fingerprints(words: Words, window: int) -> np.ndarray:
 
 
 def _fingerprint_sets(texts: pa.ChunkedArray, window: int) -> list[np.ndarray]:
-    words = Words.of(texts)
+    words = Words(texts)
     return words.sets(_window_fingerprints(words, window), words.has_room(window))
 
 
@@ -146,7 +146,7 @@ def _suspect_windows(block: pa.Table, frequencies: Frequencies, window: int) ->
     passage within a phrase is therefore found wherever any of its windows is.
     """
     block = _in_order(block)
-    words = Words.of(block["text"])
+    words = Words(block["text"])
     may_recur = frequencies.of(_window_fingerprints(words, window)) > 1
     places = np.flatnonzero(may_recur & words.has_room(window))
     ids = block["first_id"].to_numpy()[words.owners[places]]

@@ -1,21 +1,25 @@
 """Words and hashed n-grams of a batch of texts, as flat arrays."""
 
-from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # The odd number nearest to 2**64 divided by the golden ratio, as in Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# For n from 0 to 8, the mask that keeps the first n of eight bytes.
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit values that spreads them evenly over the high and low bits."""
-    values = (values ^ (values >> 32)) * _MULTIPLIER
-    return values ^ (values >> 29)
+    values = values ^ (values >> 32)
+    for shift in (29, 32):
+        values *= _MULTIPLIER
+        values ^= values >> shift
+    return values
 
 
 def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
@@ -52,27 +56,25 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
-@dataclass
 class Words:
-    """The words of several texts, one text after another.
+    """The words of several non-null texts, which are split at ASCII white space.
 
-    ``codes`` holds each word's index in ``vocabulary``, and ``counts`` each text's number of words.
+    ``content`` has the texts one after another in UTF-8. ``starts`` and ``ends`` are where each
+    word lies in it, and ``counts`` is each text's number of words.
     """
 
-    vocabulary: pa.Array
-    codes: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray) -> "Words":
-        """Split non-null texts at ASCII white space."""
-        if isinstance(texts, pa.ChunkedArray):
-            texts = texts.combine_chunks()
-        trimmed = pc.ascii_trim_whitespace(texts)
-        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-        encoded = lists.flatten().dictionary_encode()
-        counts = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
+    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        self.content = b" ".join([b"", *encoded, b" " * 16])
+        self._octets = np.frombuffer(self.content, np.uint8)
+        is_space = (self._octets == 0x20) | ((self._octets >= 0x09) & (self._octets <= 0x0D))
+        self._edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+        self.starts, self.ends = self._edges[::2], self._edges[1::2]
+        text_ends = np.cumsum([len(text) + 1 for text in encoded])
+        self.counts = np.diff(np.searchsorted(self.starts, text_ends), prepend=0)
+
+    def __len__(self) -> int:
+        return len(self.starts)
 
     @cached_property
     def owners(self) -> np.ndarray:
@@ -83,12 +85,33 @@ class Words:
     def positions(self) -> np.ndarray:
         """Each word's place in its text, from 0."""
         firsts = np.cumsum(self.counts) - self.counts
-        return np.arange(len(self.codes)) - np.repeat(firsts, self.counts)
+        return np.arange(len(self)) - np.repeat(firsts, self.counts)
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return string_hashes(self.vocabulary)[self.codes]
+        """A 64-bit hash of each word. One of up to 16 bytes is read as two numbers for this."""
+        # Swapping the space with the zero byte leaves no word that a mask could shorten unnoticed.
+        eights = np.ndarray(len(self.content) - 7, "<u8", self._octets ^ 0x20, strides=1)
+        lengths = self.ends - self.starts
+        hashes = np.zeros(len(self), np.uint64)
+        for offset in (0, 8):
+            own_bytes = _FIRST_BYTES.take(lengths - offset, mode="clip")
+            hashes = scramble(hashes + (eights[self.starts + offset] & own_bytes))
+        longer = np.flatnonzero(lengths > 16)
+        hashes[longer] = string_hashes(self._spelt(longer))
+        return hashes
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        """Each word's index in ``vocabulary``."""
+        return pa.array(self.hashes).dictionary_encode().indices.to_numpy()
+
+    @cached_property
+    def vocabulary(self) -> pa.Array:
+        """The distinct words."""
+        examples = np.zeros(self.codes.max(initial=-1) + 1, np.int64)
+        examples[self.codes] = np.arange(len(self))
+        return self._spelt(examples)
 
     def has_room(self, width: int) -> np.ndarray:
         """For each word, whether ``width`` words of its text begin there."""
@@ -99,8 +122,8 @@ class Words:
 
         ``symbols``, one for each word, stand in for the words if they are given.
         """
-        places = np.arange(len(self.codes)) + self.owners * (width - 1)
-        spaced = np.zeros(len(self.codes) + len(self.counts) * (width - 1), np.uint64)
+        places = np.arange(len(self)) + self.owners * (width - 1)
+        spaced = np.zeros(len(self) + len(self.counts) * (width - 1), np.uint64)
         spaced[places] = self.hashes if symbols is None else symbols
         return scramble(window_hashes(spaced, width)[places])
 
@@ -110,3 +133,8 @@ class Words:
         if chosen is not None:
             values, counts = values[chosen], np.bincount(self.owners[chosen], minlength=len(counts))
         return [distinct(part.ravel()) for part in np.split(values, np.cumsum(counts))[:-1]]
+
+    def _spelt(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(np.append(0, self._edges)), pa.py_buffer(self.content)]
+        gaps_and_words = pa.Array.from_buffers(pa.large_string(), len(self._edges), buffers)
+        return gaps_and_words.take(2 * numbers + 1)
