@@ -1,21 +1,17 @@
-"""The distinct texts of a corpus in blocks of bounded size, with corpus-wide n-gram counts.
-
-Counting n-grams with a row for each would shuffle many times the size of the corpus. Here a block
-adds up its own n-grams first and sends them as packed four-byte fingerprints, and only those that
-occur in several texts are sent back. However common an n-gram is, it costs one entry per block.
-"""
+"""The texts of a corpus in blocks of bounded size, with corpus-wide n-gram frequencies."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.columns import plain_text, text_digest
-from kerbside.llm.words import run_starts
+from kerbside.llm.tally import PARCELS, Tally
 from kerbside.operators.skew import Lookup
 from kerbside.scratch import staged
 
@@ -25,70 +21,58 @@ BLOCK_BYTES = 4 << 20
 # Where ids are compared, a missing one counts as this: after all others.
 LAST_ID = 2**63 - 1
 
+# What a row takes up in a block besides its text.
+_ROW_BYTES = 64
 
-@dataclass
-class Frequencies:
-    """In how many distinct texts the n-grams of one block occur.
-
-    About one n-gram in several thousand shares its fingerprint with another and gets the sum of
-    both. So a frequency is never too low, and it is the same in every block.
-    """
-
-    buckets: int
-    fingerprints: np.ndarray
-    counts: np.ndarray
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        """The frequency of each hashed n-gram."""
-        if not len(self.counts):
-            return np.ones(len(hashes), np.uint32)
-        wanted = _fingerprints(hashes, self.buckets)
-        places = np.searchsorted(self.fingerprints, wanted).clip(max=len(self.counts) - 1)
-        return np.where(self.fingerprints[places] == wanted, self.counts[places], 1)
+# From the hashes of a block's n-grams to the number of distinct texts that have each.
+Frequencies = Callable[[np.ndarray], np.ndarray]
 
 
 class TextBlocks:
-    """One copy of each text of ``documents``, dealt at random into blocks of ``block_bytes``.
+    """The rows of ``documents``, dealt into blocks of about ``block_bytes`` so that copies meet.
 
-    ``texts`` has ``block``, ``digest``, ``text``, ``first_id``, the lowest id that has the text,
-    and ``first_rows``, the number of rows with that text and id. ``members`` has the ``doc_id``
-    and ``digest`` of every row. Passes over the blocks within one query share one shuffle.
+    ``texts`` has ``block``, ``digest``, ``text``, ``id`` and ``rows``, the number of rows that it
+    stands for. A crowd, a text whose copies would fill a quarter of a block, is there only once,
+    under its lowest id. ``members`` has the ``doc_id`` and ``digest`` of every row. All passes over
+    the blocks within one query share one shuffle.
     """
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self._rows = documents.select(
-            F.col("doc_id").cast("long"), plain_text().alias("text"), text_digest().alias("digest")
-        )
-        sizes = staged(self._rows.select("doc_id", "digest", F.octet_length("text").alias("bytes")))
+        doc_id, digest = F.col("doc_id").cast("long"), text_digest().alias("digest")
+        weight = F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
+        sizes = staged(documents.select(doc_id, digest, weight.alias("bytes")))
         self.members = sizes.drop("bytes")
         total = sizes.agg(F.sum("bytes")).first()[0] or 0
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._count = max(ceil(total / block_bytes), tasks)
 
-        self._id = F.coalesce("doc_id", F.lit(LAST_ID))
-        self._copied = Lookup(
-            self.members.groupBy("digest", self._id.alias("first_id"))
-            .agg(F.count("*").alias("first_rows"))
+        comparable_id = F.coalesce(doc_id, F.lit(LAST_ID)).alias("id")
+        crowds = Lookup(
+            sizes.groupBy("digest", comparable_id)
+            .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
             .groupBy("digest")
             .agg(
-                F.min(F.struct("first_id", "first_rows")).alias("first"),
-                F.sum("first_rows").alias("rows"),
+                F.min("id").alias("first_id"),
+                F.min_by("rows", "id").alias("rows"),
+                F.sum("bytes").alias("bytes"),
             )
-            .where(F.col("rows") > 1)
-            .select("digest", "first.*"),
+            .where(F.col("bytes") > block_bytes / 4)
+            .drop("bytes"),
             ["digest"],
         )
-        unique = self._copied.join(self._rows, "anti").select(
-            "digest", "text", self._id.alias("first_id"), F.lit(1).cast("long").alias("first_rows")
-        )
-        one_of_each = self._copied.join(self._rows).select(*unique.columns).distinct()
+        rows = documents.select(digest, plain_text().alias("text"), comparable_id)
+        self._crowded = crowds.join(rows)
+        is_first, is_repeated = F.col("id") == F.col("first_id"), F.col("rows") > 1
+        single = crowds.join(rows, "left").where(F.isnull("rows") | (is_first & ~is_repeated))
+        repeated = self._crowded.where(is_first & is_repeated).distinct()
         block = F.pmod(F.xxhash64("digest"), F.lit(self._count)).cast("int")
-        self.texts = unique.union(one_of_each).withColumn("block", block)
+        self.texts = (
+            single.fillna(1, ["rows"]).union(repeated).drop("first_id").withColumn("block", block)
+        )
 
-    def later_copies(self) -> DataFrame:
-        """``doc_id`` and ``text`` of the rows whose text also has a lower id."""
-        copies = self._copied.join(self._rows)
-        return copies.where(self._id > F.col("first_id")).select("doc_id", "text")
+    def left_out(self) -> DataFrame:
+        """``id`` and ``text`` of the rows of crowds that are in no block."""
+        return self._crowded.where(F.col("id") > F.col("first_id")).select("id", "text")
 
     def meet(
         self, rows: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -102,76 +86,25 @@ class TextBlocks:
         work: Callable[[pa.Table, Frequencies], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Count n-grams over all texts, then call ``work`` on each block and its frequencies.
+        """Count n-grams, then call ``work`` on each block's ``originals`` and their frequencies.
 
         ``ngram_sets`` returns the distinct 64-bit n-gram hashes of each of the texts it is given.
         """
-        buckets = self._count
+        tally = Tally(self._count)
 
         def count(block: pa.Table) -> pa.Table:
-            hashes = np.concatenate(ngram_sets(block["text"]))
-            fingerprints, counts = np.unique(_fingerprints(hashes, buckets), return_counts=True)
-            starts = run_starts(fingerprints >> 32)
-            senders = np.full(len(starts), block["block"][0].as_py())
-            return _parcels(senders, fingerprints[starts] >> 32, fingerprints, counts, starts)
-
-        def look_up(block: pa.Table, parcels: pa.Table) -> pa.Table:
-            parcels = parcels.sort_by("bucket")
-            parcel, tails, counts = _entries(parcels)
-            heads = parcels["bucket"].to_numpy().astype(np.uint64)[parcel] << 32
-            return work(block, Frequencies(buckets, heads | tails, counts))
-
-        counted = self.texts.groupBy("block").applyInArrow(count, _PARCELS)
-        return self.meet(counted.groupBy("bucket").applyInArrow(_add_up, _PARCELS), look_up, schema)
-
-
-# What passes between one block and one bucket of fingerprints, in either direction.
-_PARCELS = "block int, bucket int, tails binary, counts binary"
-
-
-def _fingerprints(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket above a tail of 32 bits. Buckets grow in number with the corpus, and not in size."""
-    return ((hashes >> 32) * np.uint64(buckets) >> 32 << 32) | (hashes & 0xFFFFFFFF)
-
-
-def _add_up(parcels: pa.Table) -> pa.Table:
-    """Answer each block with the totals of those of its fingerprints that several texts have."""
-    parcel, tails, counts = _entries(parcels)
-    _, same = np.unique(tails, return_inverse=True)
-    totals = np.bincount(same, counts)[same].clip(max=2**32 - 1)
-    shared = totals > 1
-    starts = run_starts(parcel[shared])
-    answered = parcel[shared][starts]
-    blocks, buckets = (parcels[name].to_numpy()[answered] for name in ("block", "bucket"))
-    return _parcels(blocks, buckets, tails[shared], totals[shared], starts)
-
-
-def _parcels(
-    blocks: np.ndarray,
-    buckets: np.ndarray,
-    tails: np.ndarray,
-    counts: np.ndarray,
-    starts: np.ndarray,
-) -> pa.Table:
-    """Pack entries into parcels, each of which begins at one of ``starts``."""
-    offsets = pa.py_buffer((4 * np.append(starts, len(tails))).astype(np.int32))
-
-    def pack(values: np.ndarray) -> pa.Array:
-        content = pa.py_buffer(values.astype(np.uint32))
-        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, content])
-
-    return pa.table(
-        {
-            "block": blocks.astype(np.int32),
-            "bucket": buckets.astype(np.int32),
-            "tails": pack(tails),
-            "counts": pack(counts),
-        }
-    )
-
-
-def _entries(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The parcel number, tail and count of every entry."""
-    tails, counts = parcels["tails"].to_pylist(), parcels["counts"].to_pylist()
-    parcel = np.repeat(np.arange(len(tails)), [len(packed) // 4 for packed in tails])
-    return parcel, *(np.frombuffer(b"".join(packed), np.uint32) for packed in (tails, counts))
+            hashes = np.concatenate(ngram_sets(originals(block)["text"]))
+            return tally.report(block["block"][0].as_py(), hashes)
+
+        def look_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+            return work(originals(block), partial(tally.frequencies, answers))
+
+        answers = tally.answers(self.texts.groupBy("block").applyInArrow(count, PARCELS))
+        return self.meet(answers.withColumn("block", F.col("sender")), look_up, schema)
+
+
+def originals(block: pa.Table) -> pa.Table:
+    """The row with the lowest id for each text of a block, in a fixed order: lowest id first."""
+    order = pc.sort_indices(block, [("id", "ascending"), ("digest", "ascending")]).to_numpy()
+    texts = block["digest"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return block.take(order[np.sort(np.unique(texts[order], return_index=True)[1])])

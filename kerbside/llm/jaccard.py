@@ -272,10 +272,10 @@ def _order_rare_first(
     sets = _shingle_sets(block["text"], width)
     sizes = np.array([len(shingles) for shingles in sets])
     hashes = np.concatenate(sets)
-    rarity = np.rint(3 * np.log2(frequencies.of(hashes))).astype(np.int64)
+    rarity = np.rint(3 * np.log2(frequencies(hashes))).astype(np.int64)
     all_keys = np.split(rarity << 56 | (hashes >> 8).astype(np.int64), np.cumsum(sizes))
     lonely, prefixes, kept = [], [], []
-    for text_id, size, keys in zip(block["first_id"].to_pylist(), sizes.tolist(), all_keys):
+    for text_id, size, keys in zip(block["id"].to_pylist(), sizes.tolist(), all_keys):
         shared = np.sort(keys[keys >= 1 << 56])
         in_prefix = len(shared) - ceil(threshold * size) + 1
         is_linkable = size > 0 and in_prefix > 0 and text_id != LAST_ID
@@ -285,7 +285,7 @@ def _order_rare_first(
     return pa.table(
         {
             "digest": block["digest"],
-            "id": block["first_id"],
+            "id": block["id"],
             "size": sizes,
             "lonely": lonely,
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),

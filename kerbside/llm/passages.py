@@ -21,13 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import slices
-from kerbside.llm.blocks import BLOCK_BYTES, LAST_ID, Frequencies, TextBlocks
+from kerbside.llm.blocks import BLOCK_BYTES, LAST_ID, Frequencies, TextBlocks, originals
 from kerbside.llm.columns import word_count
 from kerbside.llm.words import Words, scramble
 
 # An automaton takes some 70 bytes for each character. A shard with more compiles several in turn.
 AUTOMATON_CHARS = 1 << 20
 
+# A longer passage is looked for in overlapping pieces of at most this many windows.
+PASSAGE_WINDOWS = 2048
+
 # A window's fingerprint is the least of this many shorter n-grams in it. Neighbouring windows
 # mostly agree on it, which leaves a third as many fingerprints to count as there are windows.
 _WINNOWING = 5
@@ -55,16 +58,17 @@ def remove_repeated_passages(
     blocks = TextBlocks(documents, block_bytes)
     cleaned = blocks.meet(
         recurring_passages(blocks, window),
-        _remove_occurrences,
-        "first_id long, first_rows long, n_words long, n_removed long,"
+        partial(_remove_occurrences, window=window),
+        "id long, rows long, n_words long, n_removed long,"
         " removed_spans array<struct<start: long, end: long>>, text string",
     )
-    doc_id = F.nullif("first_id", F.lit(LAST_ID))
-    firsts = cleaned.select(
-        F.explode(F.array_repeat(doc_id, F.col("first_rows").cast("int"))).alias("doc_id"),
-        *cleaned.columns[2:],
+    return (
+        cleaned.withColumn("id", F.explode(F.array_repeat("id", F.col("rows").cast("int"))))
+        .drop("rows")
+        .unionByName(_emptied(blocks.left_out(), window))
+        .withColumn("id", F.nullif("id", F.lit(LAST_ID)))
+        .withColumnRenamed("id", "doc_id")
     )
-    return firsts.unionByName(_emptied(blocks.later_copies(), window))
 
 
 def recurring_passages(blocks: TextBlocks, window: int) -> DataFrame:
@@ -93,7 +97,7 @@ def recurring_passages(blocks: TextBlocks, window: int) -> DataFrame:
     run = F.col("place") - F.row_number().over(Window.partitionBy(*aligned).orderBy("place"))
     wanted = (
         confirmed.withColumn("run", run)
-        .groupBy(*aligned, "run")
+        .groupBy(*aligned, "run", F.floor(F.col("place") / PASSAGE_WINDOWS))
         .agg(F.min("place").alias("start"), (F.max("place") + window).alias("end"))
         .select("block", "origin", "start", "end")
     )
@@ -120,11 +124,6 @@ def _emptied(copies: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _in_order(block: pa.Table) -> pa.Table:
-    """The texts in the order by which the words of a block are numbered, lowest id first."""
-    return block.sort_by([("first_id", "ascending"), ("digest", "ascending")])
-
-
 def _window_fingerprints(words: Words, window: int) -> np.ndarray:
     choices = min(_WINNOWING, (window + 1) // 2)
     ngrams = words.ngrams(window - choices + 1)
@@ -145,11 +144,10 @@ def _suspect_windows(block: pa.Table, frequencies: Frequencies, window: int) ->
     They are numbered by ``phrase``: a run of windows that this block only ever has as a whole. A
     passage within a phrase is therefore found wherever any of its windows is.
     """
-    block = _in_order(block)
     words = Words(block["text"])
-    may_recur = frequencies.of(_window_fingerprints(words, window)) > 1
+    may_recur = frequencies(_window_fingerprints(words, window)) > 1
     places = np.flatnonzero(may_recur & words.has_room(window))
-    ids = block["first_id"].to_numpy()[words.owners[places]]
+    ids = block["id"].to_numpy()[words.owners[places]]
     hashes, first, same = np.unique(
         words.ngrams(window)[places], return_index=True, return_inverse=True
     )
@@ -160,7 +158,7 @@ def _suspect_windows(block: pa.Table, frequencies: Frequencies, window: int) ->
     sources = places[first][same]
     begins = words.positions[places] == 0
     begins |= (np.diff(places, prepend=-2) != 1) | (np.diff(sources, prepend=-2) != 1)
-    breaks = np.zeros(len(words.codes) + 1, bool)
+    breaks = np.zeros(len(words) + 1, bool)
     breaks[sources[begins]] = breaks[sources[np.roll(begins, -1)] + 1] = True
     return pa.table(
         {
@@ -176,33 +174,37 @@ def _suspect_windows(block: pa.Table, frequencies: Frequencies, window: int) ->
 
 def _cut_passages(block: pa.Table, requests: pa.Table) -> pa.Table:
     """The words of a block from each ``start`` up to its ``end``, joined by single spaces."""
-    block = _in_order(block)
-    words, ends = [], []
-    for text in block["text"].cast(pa.large_binary()).to_pylist():
-        words += text.split()
-        ends.append(len(words))
-    starts = requests["start"].to_numpy()
-    passages = [b" ".join(words[a:b]) for a, b in zip(starts, requests["end"].to_numpy())]
+    block = originals(block)
+    words, starts = Words(block["text"]), requests["start"].to_numpy()
+    edges = zip(words.starts[starts], words.ends[requests["end"].to_numpy() - 1])
+    passages = [b" ".join(words.content[start:end].split()) for start, end in edges]
     return pa.table(
         {
             "origin": requests["block"],
             "start": requests["start"],
             "end": requests["end"],
-            "first_id": block["first_id"].take(np.searchsorted(ends, starts, side="right")),
+            "first_id": block["id"].take(words.owners[starts]),
             "passage": pa.array(passages, pa.string()),
         }
     )
 
 
-def _remove_occurrences(block: pa.Table, passages: pa.Table) -> pa.Table:
-    """Stream the texts of a block through the automata of its passages, and cut what they find."""
+def _remove_occurrences(block: pa.Table, passages: pa.Table, window: int) -> pa.Table:
+    """Stream the texts of a block through the automata of its passages, and cut what they find.
+
+    A later copy of a text is one occurrence from end to end.
+    """
     texts = block["text"].cast(pa.large_binary()).to_pylist()
-    ids = block["first_id"].to_pylist()
+    ids = block["id"].to_pylist()
     # With a space around every word, a match begins and ends at the edges of words.
     spaced = [b" ".join([b"", *text.split(), b""]).decode() for text in texts]
     patterns = [f" {passage} " for passage in passages["passage"].to_pylist()]
     first_ids = passages["first_id"].to_pylist()
-    found = [[] for _ in texts]
+    lowest = {text: doc_id for doc_id, text in sorted(zip(ids, spaced), reverse=True)}
+    found = [
+        [(0, len(text) - 1)] if lowest[text] < doc_id and text.count(" ") > window else []
+        for doc_id, text in zip(ids, spaced)
+    ]
     for part in slices([len(pattern) for pattern in patterns], AUTOMATON_CHARS):
         automaton = ahocorasick.Automaton()
         for pattern, first_id in zip(patterns[part], first_ids[part]):
@@ -215,8 +217,8 @@ def _remove_occurrences(block: pa.Table, passages: pa.Table) -> pa.Table:
     spans = [_word_spans(text, matches) for text, matches in zip(spaced, found)]
     return pa.table(
         {
-            "first_id": block["first_id"],
-            "first_rows": block["first_rows"],
+            "id": block["id"],
+            "rows": block["rows"],
             "n_words": [text.count(" ") - 1 for text in spaced],
             "n_removed": [sum(end - start for start, end in removed) for removed in spans],
             "removed_spans": pa.array(spans, _SPANS),

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from kerbside.llm import passages
+from kerbside.llm.blocks import TextBlocks
 from kerbside.llm.passages import remove_repeated_passages
 from tests.llm.support import edited, invent, prose, table, with_clashes, words_of
 from tests.support import in_order, rows_of
@@ -39,6 +40,7 @@ def outcome(cleaned):
 @pytest.mark.parametrize("window", [1, 4, 13])
 def test_every_occurrence_is_removed_but_the_first(spark, monkeypatch, window):
     monkeypatch.setattr(passages, "AUTOMATON_CHARS", 500)
+    monkeypatch.setattr(passages, "PASSAGE_WINDOWS", 30)
     random = Random(window)
     shared = [invent(random, size) for size in (12, 13, 14, 40, 90)]
     texts = [random.choices(["a", "b", "ab"], k=60) for _ in range(30)]
@@ -67,6 +69,20 @@ def test_odd_rows_have_defined_results(spark):
     assert outcome(cleaned) == brute_force(rows, 3)
 
 
+def test_a_crowd_of_copies_stays_out_of_its_block_but_not_of_the_result(spark):
+    random = Random(1)
+    crowd, repeated, pair = (prose(random, 20) for _ in range(3))
+    rows = [(n, crowd) for n in (*range(5, 60), None)] + [(3, repeated), (4, repeated)] * 30
+    rows += [(n, "too short") for n in range(100, 200)] + [(1, pair), (2, pair), (70, f"a {crowd}")]
+    documents = table(spark, rows)
+
+    in_blocks = rows_of(TextBlocks(documents, 10_000).texts, "id", "rows")
+    cleaned = remove_repeated_passages(documents, window=4, block_bytes=10_000)
+
+    assert in_blocks == [(1, 1), (2, 1), (3, 30), (5, 1), (70, 1), (100, 1)]
+    assert outcome(cleaned) == brute_force(rows, 4)
+
+
 def test_the_rest_keeps_its_layout(spark):
     rows = [(1, "one two three"), (2, "Title\n\none two\nthree\nLast  line.")]
     cleaned = remove_repeated_passages(table(spark, rows), window=3)
