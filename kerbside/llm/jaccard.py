@@ -21,7 +21,7 @@ from kerbside.llm.blocks import BLOCK_BYTES, LAST_ID, Frequencies, TextBlocks
 from kerbside.llm.words import Words
 from kerbside.operators.graphs import connected_components
 from kerbside.operators.skew import Lookup, join_around_hot_keys, with_group_totals
-from kerbside.scratch import staged
+from kerbside.scratch import staged, staging
 
 # The holders of one shingle are compared in tiles of about this many on each side.
 TILE_TEXTS = 256
@@ -32,6 +32,8 @@ FEW_OUTSIDERS = 32
 # The suffix filter cuts a suffix into this many parts.
 SUFFIX_PARTS = 16
 
+_POSTING = ["shingle", "id", "size", "lonely", "largest_partner", "previous"]
+
 
 class JaccardJoin:
     """The links among ``documents`` whose shingle sets are at least ``threshold`` similar.
@@ -82,9 +84,20 @@ class JaccardJoin:
         The ids are the ``text_id`` of ``members``, the lower on the left. A group of near copies
         has a number of links that grows with its square; ``components`` does not list them.
         """
-        postings = self._postings(None)
-        candidates = self._all_candidates(postings, staged(_open_shingles(postings, 0)))
-        return self._verify(staged(candidates))
+        postings = _still_open(_with_label(self._postings(), None), turn=0)
+        return self._verify(staged(self._filtered(_with_all_others(postings))))
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``: the other rows with its ``text_id`` or a linked one."""
+        members = staged(self.members())
+        takes_part = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+        copies = staged(members.where(takes_part).groupBy("text_id").count())
+        links = staged(self.pairs().drop("similarity").distinct()).toDF("text_id", "other")
+        both_ways = links.union(links.select("other", "text_id"))
+        around = join_around_hot_keys(both_ways, copies, ["text_id"]).select("other", "count")
+        totals = copies.union(around).groupBy("text_id").agg((F.sum("count") - 1).alias("n_links"))
+        counted = Lookup(totals, ["text_id"]).join(members, "left")
+        return counted.withColumn("n_links", F.when(takes_part, F.col("n_links")).otherwise(0))
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id it can reach.
@@ -96,19 +109,15 @@ class JaccardJoin:
         members = staged(self.members())
         links, tried = staged(_links_within_ids(members)), None
         labels = None if links.isEmpty() else _lowest_reachable(links)
-        pairs_before = inf
+        postings, pairs_before = self._postings(), inf
         for turn in count():
-            postings = self._postings(labels)
-            shingles = staged(_open_shingles(postings, turn))
-            holders, pairs = shingles.agg(
-                F.sum("holders"), F.sum(F.col("holders").cast("double") * F.col("outsiders"))
-            ).first()
+            postings = _still_open(_with_label(postings.select(*_POSTING), labels), turn)
+            holders, outsiders = postings.agg(F.count("*"), F.avg("outsiders")).first()
             if not holders:
                 break
-            few_are_left = turn > 0 and pairs <= FEW_OUTSIDERS * holders
-            is_last = few_are_left or pairs > 0.75 * pairs_before
-            search = self._all_candidates if is_last else self._anchor_candidates
-            candidates = search(postings, shingles)
+            pairs = holders * outsiders
+            is_last = (turn > 0 and outsiders <= FEW_OUTSIDERS) or pairs > 0.75 * pairs_before
+            candidates = self._filtered((_with_all_others if is_last else _with_anchors)(postings))
             if tried is not None:
                 candidates = candidates.join(tried, candidates.columns, "anti")
             candidates = staged(candidates)
@@ -121,43 +130,21 @@ class JaccardJoin:
         labelled = _with_label(members.withColumnRenamed("text_id", "id"), labels)
         return labelled.select("doc_id", "n_shingles", F.col("label").alias("component_id"))
 
-    def _postings(self, labels: DataFrame | None) -> DataFrame:
-        """A row for each ``shingle`` in a prefix that another text may have too."""
-        prefixes = self._sets.where(F.size("prefix") > 0).select("id", "size", "lonely", "prefix")
-        position = (F.col("lonely") + F.col("place")).alias("position")
+    def _postings(self) -> DataFrame:
+        """A row for each ``shingle`` in a prefix that another text may have too.
+
+        If it is the first that two texts share, only the shingles from there on can match. They
+        suffice for a partner of up to ``largest_partner`` shingles.
+        """
+        part, whole = self._threshold.as_integer_ratio()
+        largest = F.expr(f"{part + whole} * (size - lonely - place) DIV {part} - size")
         return (
-            _with_label(prefixes, labels)
-            .select("*", F.posexplode("prefix").alias("place", "shingle"))
+            self._sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
+            .withColumn("largest_partner", largest)
             .withColumn("previous", F.get("prefix", F.col("place") - 1))
-            .select("shingle", "id", "label", "size", "lonely", position, "previous")
+            .select(*_POSTING)
         )
 
-    def _anchor_candidates(self, postings: DataFrame, shingles: DataFrame) -> DataFrame:
-        """The candidate pairs of each shingle's anchor with its other holders."""
-        anchors = shingles.select("shingle", F.col("anchor").alias("right"))
-        holders = postings.select("shingle", _posting().alias("left"))
-        return self._filtered(join_around_hot_keys(holders, anchors, ["shingle"]))
-
-    def _all_candidates(self, postings: DataFrame, shingles: DataFrame) -> DataFrame:
-        """All candidate pairs with different labels. One of the two is always an outsider."""
-        held = join_around_hot_keys(postings, shingles.drop("anchor"), ["shingle"])
-        tiles = {
-            "left": F.ceil(F.col("outsiders") / TILE_TEXTS),
-            "right": F.ceil(F.col("holders") / TILE_TEXTS),
-        }
-
-        def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-            return rows.select(
-                "shingle",
-                _posting().alias(own),
-                F.pmod(F.xxhash64("id"), tiles[own]).alias(f"{own}_tile"),
-                F.explode(F.sequence(F.lit(0), tiles[other] - 1)).alias(f"{other}_tile"),
-            )
-
-        left = tiled(held.where(F.col("label") != F.col("main_label")), "left", "right")
-        right = tiled(held, "right", "left")
-        return self._filtered(left.join(right, ["shingle", "left_tile", "right_tile"]))
-
     def _filtered(self, met: DataFrame) -> DataFrame:
         """The distinct pairs of ``left`` and ``right`` postings that may yet be similar.
 
@@ -165,17 +152,16 @@ class JaccardJoin:
         """
         part, whole = self._threshold.as_integer_ratio()
         left, right = F.col("left"), F.col("right")
-        sizes = left["size"], right["size"]
+        sizes = left.size, right.size
         fits_length = whole * F.least(*sizes) >= part * F.greatest(*sizes)
-        most_shared = F.least(left["size"] - left["position"], right["size"] - right["position"])
-        fits_position = (part + whole) * most_shared >= part * (left["size"] + right["size"])
-        may_be_first = F.coalesce(left["previous"] != right["previous"], F.lit(True))
+        fits_position = (left.size <= right.largest_partner) & (right.size <= left.largest_partner)
+        may_be_first = F.coalesce(left.previous != right.previous, F.lit(True))
         return (
-            met.where((left["label"] != right["label"]) & may_be_first)
+            met.where((left.label != right.label) & may_be_first)
             .where(fits_length & fits_position)
             .select(
-                F.least(left["id"], right["id"]).alias("left_id"),
-                F.greatest(left["id"], right["id"]).alias("right_id"),
+                F.least(left.id, right.id).alias("left_id"),
+                F.greatest(left.id, right.id).alias("right_id"),
             )
             .distinct()
         )
@@ -201,34 +187,68 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return Lookup(later, ["doc_id"]).join(documents, "anti").to(documents.schema)
 
 
-def _posting() -> Column:
-    return F.struct("id", "label", "size", "position", "previous")
+def _holder() -> Column:
+    return F.struct("id", "label", "size", "largest_partner", "previous")
 
 
-def _open_shingles(postings: DataFrame, turn: int) -> DataFrame:
-    """The shingles whose holders are not all connected yet.
+def _still_open(postings: DataFrame, turn: int) -> DataFrame:
+    """The postings that may yet link two labels, each with the figures of its shingle.
 
     ``outsiders`` counts the ``holders`` that lack the most common label, ``main_label``. The first
     ``anchor`` is the holder with the least text of its own, as the original of a group of edited
     copies would be. Later ones are drawn at random, so that no odd text can hold a group up.
+
+    The positional filter is applied here already, against the best that any holder offers. So the
+    many pages of one template never meet if each has too much text of its own.
     """
     rank = F.struct(
         (F.col("lonely") if turn == 0 else F.lit(0)).alias("lonely"),
         F.xxhash64(F.lit(turn), "id").alias("draw"),
-        _posting().alias("posting"),
+        _holder().alias("holder"),
     )
-    return (
-        postings.groupBy("shingle", "label")
-        .agg(F.count("*").alias("texts"), F.min(rank).alias("first"))
+    extremes = {"anchor": F.min, "smallest": F.min, "most_room": F.max}
+    best = [extreme(name).alias(name) for name, extreme in extremes.items()]
+    offers = {"anchor": rank, "smallest": F.col("size"), "most_room": F.col("largest_partner")}
+    shingles = (
+        postings.withColumns(offers)
+        .groupBy("shingle", "label")
+        .agg(F.count("*").alias("texts"), *best)
         .groupBy("shingle")
         .agg(
             F.sum("texts").alias("holders"),
             (F.sum("texts") - F.max("texts")).alias("outsiders"),
             F.max_by("label", "texts").alias("main_label"),
-            F.min("first")["posting"].alias("anchor"),
+            *best,
         )
         .where(F.col("outsiders") > 0)
     )
+    with staging(shingles) as shingles:
+        held = join_around_hot_keys(postings, shingles, ["shingle"])
+        return staged(held.where("smallest <= largest_partner AND size <= most_room"))
+
+
+def _with_anchors(postings: DataFrame) -> DataFrame:
+    """Each holder of a shingle, as ``left``, beside its anchor, as ``right``."""
+    return postings.select(_holder().alias("left"), F.col("anchor.holder").alias("right"))
+
+
+def _with_all_others(postings: DataFrame) -> DataFrame:
+    """Each outsider of a shingle, as ``left``, beside each of its holders, as ``right``."""
+    tiles = {
+        "left": F.ceil(F.col("outsiders") / TILE_TEXTS),
+        "right": F.ceil(F.col("holders") / TILE_TEXTS),
+    }
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            "shingle",
+            _holder().alias(own),
+            F.pmod(F.xxhash64("id"), tiles[own]).alias(f"{own}_tile"),
+            F.explode(F.sequence(F.lit(0), tiles[other] - 1)).alias(f"{other}_tile"),
+        )
+
+    left = tiled(postings.where(F.col("label") != F.col("main_label")), "left", "right")
+    return left.join(tiled(postings, "right", "left"), ["shingle", "left_tile", "right_tile"])
 
 
 def _links_within_ids(members: DataFrame) -> DataFrame:

@@ -21,18 +21,20 @@ def shingles(text, width):
 
 
 def brute_force(rows, width, threshold):
-    """The components, and the links between the lowest ids of different texts."""
+    """The components, the links between the lowest ids of different texts, and each id's links."""
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     lowest = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}.values()
-    component, links = {doc_id: {doc_id} for doc_id in sets}, []
+    component, links, ends = {doc_id: {doc_id} for doc_id in sets}, [], []
     for one, other in combinations(sorted(sets), 2):
         shared, either = len(sets[one] & sets[other]), len(sets[one] | sets[other])
         if shared and shared >= Fraction(str(threshold)) * either:
             merged = component[one] | component[other]
             component |= dict.fromkeys(merged, merged)
+            ends += one, other
             if one in lowest and other in lowest:
                 links.append((one, other, shared / either))
-    return [(n, len(sets[n]), min(component[n])) for n in sets], links
+    components = [(n, len(sets[n]), min(component[n])) for n in sets]
+    return components, links, [(n, ends.count(n)) for n in sets]
 
 
 def families(random):
@@ -51,12 +53,13 @@ def families(random):
 def test_links_and_components_are_exact(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard, "TILE_TEXTS", 5)
     rows = families(Random(width))
-    components, links = brute_force(rows, width, threshold)
+    components, links, link_counts = brute_force(rows, width, threshold)
 
     joined = JaccardJoin(table(spark, rows), width, threshold, block_bytes=4096)
 
     assert_same_rows(rows_of(joined.components()), components)
     assert_same_rows(rows_of(joined.pairs()), links)
+    assert_same_rows(rows_of(joined.link_counts(), "doc_id", "n_links"), link_counts)
 
 
 def test_odd_rows_have_defined_results(spark):
@@ -92,6 +95,18 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert len(verified) == len(set(verified)) < 4 * len(rows)
 
 
+def test_the_pages_of_one_template_are_not_paired_up(spark, monkeypatch):
+    # Every prefix reaches into the template, yet any two pages are only 75% similar.
+    random = Random(3)
+    template = prose(random, 94)
+    rows = [(n, " ".join([template, *(f"{n}-{own}" for own in range(15))])) for n in range(2000)]
+    monkeypatch.setattr(JaccardJoin, "_filtered", lambda *_: pytest.fail("pairs were formed"))
+
+    found = JaccardJoin(table(spark, rows)).components()
+
+    assert rows_of(found) == [(n, 105, n) for n in range(2000)]
+
+
 def test_no_documents_give_no_rows(spark):
     joined = JaccardJoin(table(spark, []))
     assert joined.components().isEmpty() and joined.pairs().isEmpty()
