@@ -12,7 +12,7 @@ from math import inf, tanh
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import annotate, text_slices
@@ -43,6 +43,19 @@ class QualityModel:
         """How far a text lies on the good side. After calibration these are its log-odds."""
         return float(self.weights[features] @ _indicators(features)) + self.bias
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table of ``feature`` and ``weight``, with the bias as feature -1."""
+        used = np.flatnonzero(self.weights)
+        rows = {"feature": np.append(used, -1), "weight": np.append(self.weights[used], self.bias)}
+        spark.createDataFrame(pa.table(rows)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read what ``save`` wrote."""
+        rows, weights = spark.read.parquet(path).toArrow(), np.zeros(FEATURES + 1)
+        weights[rows["feature"].to_numpy()] = rows["weight"].to_numpy()
+        return cls(weights[:-1].astype(np.float32), float(weights[-1]))
+
 
 def with_labels(documents: DataFrame, labels: DataFrame, column: str = "quality") -> DataFrame:
     """The ``text`` and ``label`` of every document whose ``doc_id`` has a value in ``column``."""

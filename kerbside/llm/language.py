@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import annotate, text_slices
@@ -50,6 +50,22 @@ class LanguageModel:
         relative = np.exp(logs - logs.max(axis=1, keepdims=True)) + _STRAY_WORD
         return relative, np.bincount(owners, minlength=len(vocabulary)) > 0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table with each language's ``rank``, ``lang`` and ``logs``."""
+        rows = {
+            "rank": np.arange(len(self.languages)),
+            "lang": pa.array(self.languages, pa.string()),
+            "logs": pa.array(list(self.log_likelihoods), pa.list_(pa.float32())),
+        }
+        spark.createDataFrame(pa.table(rows)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read what ``save`` wrote."""
+        rows = spark.read.parquet(path).toArrow().sort_by("rank")
+        logs = pc.list_flatten(rows["logs"]).to_numpy().reshape(-1, 1 << BUCKET_BITS)
+        return cls(rows["lang"].to_pylist(), logs)
+
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Learn from the whole ``text`` of every row that has a ``lang``, repeated rows included."""

@@ -8,6 +8,7 @@ import pytest
 
 from kerbside.llm import classifier, queries
 from kerbside.llm.classifier import (
+    QualityModel,
     dual_coordinate_descent,
     score_quality,
     train_quality_model,
@@ -65,6 +66,15 @@ def test_unseen_texts_are_told_apart_and_odd_rows_scored(spark):
     assert all(predicted == (score >= 0.7) for _, score, predicted in found)
 
 
+@pytest.mark.parametrize("bias", [-0.3, np.inf])
+def test_a_saved_model_loads_unchanged(spark, tmp_path, bias):
+    weights = np.zeros(classifier.FEATURES, np.float32)
+    weights[[0, 77, -1]] = 0.1, -2, 3
+    QualityModel(weights, bias).save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    assert np.array_equal(loaded.weights, weights) and loaded.bias == bias
+
+
 def test_the_sample_is_bounded_and_independent_of_the_layout(spark):
     rows = [(f"text {n:05}", n % 2) for n in range(500)] * 2
     by_rows, _ = classifier._sample(table(spark, rows, LABELLED), 30, 10_000)

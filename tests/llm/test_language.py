@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from kerbside.llm import queries
-from kerbside.llm.language import fit_proportions, identify_languages, train_language_model
+from kerbside.llm.language import (
+    LanguageModel,
+    fit_proportions,
+    identify_languages,
+    train_language_model,
+)
 from kerbside.llm.tables import load
 from tests.llm.support import SYLLABLES, prose, table, with_clashes
 from tests.support import rows_of
@@ -59,6 +64,13 @@ def test_odd_rows_have_defined_results(spark, model):
     assert sorted(model.languages) == sorted(SYLLABLES)
 
 
+def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = LanguageModel.load(spark, str(tmp_path / "model"))
+    assert loaded.languages == model.languages
+    assert np.array_equal(loaded.log_likelihoods, model.log_likelihoods)
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(table(spark, []), model).isEmpty()
     ignorant = train_language_model(table(spark, [], LABELLED))
