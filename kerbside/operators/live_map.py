@@ -52,7 +52,7 @@ def sample_positions(positions: DataFrame, count: int = MAP_POINTS, seed: int =
     leaders = (
         positions.groupBy(*RECORD_KEY)
         .count()
-        .withColumn("copy", F.lit(1))
+        .withColumn("copy", F.lit(1).cast("long"))
         .orderBy(wait, *RECORD_KEY)
         .limit(count)
     )
