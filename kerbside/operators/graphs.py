@@ -6,7 +6,7 @@ Every loop runs until its result is final, and saves each step to the shared che
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.scratch import checkpointed, staged
+from kerbside.scratch import Steps, checkpointed, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,15 +17,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     on average, so even a long chain takes a logarithmic number of steps on ever smaller tables.
     At every other step a node may not choose itself, which merges all the leaves of a star at once.
     """
-    links = staged(_undirected(edges))
-    merges = []
+    steps, merges = Steps(), []
+    links = steps.save(_undirected(edges))
     while not links.isEmpty():
         merged = staged(_lowest_neighbours(links, step=len(merges)))
         merges.append(merged)
         for end in ("source", "target"):
             renamed = merged.withColumnRenamed("node", end)
             links = links.join(renamed, end).withColumn(end, F.col("component")).drop("component")
-        links = staged(_undirected(links))
+        links = steps.save(_undirected(links))
     labels = merges.pop() if merges else links.toDF("node", "component")
     for merged in reversed(merges):
         later = labels.toDF("component", "final")
