@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import strip_space
 from kerbside.operators.ranking import number_rows_within
-from kerbside.operators.skew import with_group_totals
+from kerbside.operators.skew import join_stored, with_group_totals
 from kerbside.schemas import RECORD_KEY
 
 
@@ -24,10 +24,10 @@ def label_operators(rows: DataFrame, names: DataFrame, style: str = "id_name") -
     ``id_name`` adds ``operator_label``, as in ``7 - Northline`` or ``7 - Unknown``. ``short`` and
     ``long`` add ``operator_name`` and fall back on ``Op 7`` and ``Operator 7``.
 
-    The names grow with the network, so there is no broadcast hint: Spark broadcasts them while
-    they are under its size threshold and shuffles them beyond it.
+    The names grow with the network. Once they are too many to broadcast, the rows are shuffled,
+    but for those of the largest operators.
     """
-    named = rows.join(names.select("operator_id", "operator_name"), "operator_id", "left")
+    named = join_stored(rows, names.select("operator_id", "operator_name"), ["operator_id"], "left")
     if style == "id_name":
         label = F.concat_ws(" - ", "operator_id", F.coalesce("operator_name", F.lit("Unknown")))
         return named.withColumn("operator_label", label).drop("operator_name")

@@ -96,7 +96,7 @@ def service_overlap(positions: DataFrame, min_jaccard: float = 0.25) -> DataFram
         raise ValueError("min_jaccard must be above 0 and at most 1")
     visits = _route_cells(positions).select("service_id", *CELL).distinct()
     visits = with_group_totals(staged(visits), CELL, F.count("*").alias("services"))
-    ordered = number_rows_within(visits, ["service_id"], ["services", *CELL], "place")
+    ordered = staged(number_rows_within(visits, ["service_id"], ["services", *CELL], "place"))
 
     def side(name: str) -> DataFrame:
         return ordered.select(

@@ -1,12 +1,12 @@
 """Ranks and medians that do not bring a whole group to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.skew import with_group_totals
+from kerbside.operators.skew import hot_key_filter, with_group_totals
 from kerbside.scratch import checkpointed
 
 # monotonically_increasing_id() puts the partition above this many bits of row number.
@@ -16,20 +16,11 @@ _ROW_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add the column ``name``, which numbers all rows from 1 in ``order``.
 
-    ``row_number`` would sort them all in one task. Here a range sort spreads them out.
+    ``row_number`` would sort them all in one task. Here a range sort spreads them out, and each
+    partition starts counting where the ones before it end. The checkpoint pins the range bounds,
+    which are sampled and might otherwise differ between the count and the numbering.
     """
-    return number_sorted(rows.orderBy(*order), name)
-
-
-def number_sorted(
-    rows: DataFrame, name: str, save: Callable[[DataFrame], DataFrame] = checkpointed
-) -> DataFrame:
-    """Number rows as they lie: each partition starts counting where the ones before it end.
-
-    ``save`` pins the bounds of a range sort, which are sampled and might otherwise differ between
-    the count and the numbering.
-    """
-    placed = save(rows.withColumn(name, F.monotonically_increasing_id()))
+    placed = checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     counts = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
@@ -40,14 +31,25 @@ def number_sorted(
 def number_rows_within(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:
-    """``number_rows`` from 1 in every non-null ``group``, however large. Adds ``group_rows``."""
-    numbered = number_rows(rows, [*group, *order], name)
+    """``number_rows`` from 1 in every non-null ``group``, however large. Adds ``group_rows``.
+
+    Only hot groups need the range sort. A window numbers each of the others in one task.
+    """
+    whole = Window.partitionBy(*group)
+    numbers = {
+        name: F.row_number().over(whole.orderBy(*order)).cast("long"),
+        "group_rows": F.count("*").over(whole),
+    }
+    if (is_hot := hot_key_filter(rows, group)) is None:
+        return rows.withColumns(numbers)
+    numbered = number_rows(rows.where(is_hot), [*group, *order], name)
     totals = F.min(name).alias("group_start"), F.count("*").alias("group_rows")
-    return (
+    hot = (
         with_group_totals(numbered, group, *totals)
         .withColumn(name, F.col(name) - F.col("group_start") + 1)
         .drop("group_start")
     )
+    return rows.where(~is_hot).withColumns(numbers).unionByName(hot)
 
 
 def top_rows(

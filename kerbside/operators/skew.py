@@ -14,6 +14,9 @@ HOT_KEY_ROWS = 50_000
 # The largest table of keys and numbers that is sent to every executor: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# The same for a stored table, by the size of its files.
+MAX_BROADCAST_BYTES = 8 << 20
+
 _PROBE_FRACTION = 0.001
 _MAX_HOT_KEYS = 1000
 
@@ -61,6 +64,13 @@ def join_around_hot_keys(
     return rows.where(~is_hot).join(table.hint("merge"), key, how).unionByName(hot)
 
 
+def join_stored(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Join a ``table`` whose size Spark knows without reading it. Only a small one is broadcast."""
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    return Lookup(table, key).join(rows, how)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = f"salt_{uuid4().hex}"

@@ -7,7 +7,7 @@ from kerbside import schemas
 from kerbside.files import Location
 from kerbside.functions.parsing import is_json_object
 from kerbside.operators.keyed import highest_per_key
-from kerbside.scratch import scratch_folder
+from kerbside.scratch import scratch_folder, staged
 from kerbside.sources.table import no_rows, read_rows
 
 
@@ -48,4 +48,4 @@ def scan_operator_names(spark: SparkSession, path: str) -> DataFrame:
     ).otherwise(F.raise_error(f"{path} is not one whole JSON object"))
     named = content.select(F.posexplode(members).alias("place", "operator_id", "operator_name"))
     typed = named.withColumn("operator_id", F.col("operator_id").cast("long"))
-    return highest_per_key(typed, ["operator_id"], by=["place"]).drop("place")
+    return staged(highest_per_key(typed, ["operator_id"], by=["place"]).drop("place"))

@@ -27,7 +27,10 @@ def odd_positions(spark, tmp_path):
     return load(spark, awkward.write_dataset(tmp_path), "stored_positions")
 
 
-def test_numbering_continues_across_partitions(spark, setting):
+@pytest.mark.parametrize("hot_key_rows", [0, 1000, 3000])
+def test_numbering_continues_across_partitions(spark, setting, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(skew, "_PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(3000).withColumn("group", F.least(F.col("id") % 7, F.lit(2)))
 
@@ -91,6 +94,19 @@ def test_too_many_partners_of_hot_keys_are_salted_not_broadcast(spark, monkeypat
     assert "salt" in final_plan(found) and "Broadcast" not in final_plan(found)
 
 
+def test_many_names_are_broadcast_only_for_the_largest_operators(spark, samples, monkeypatch):
+    usual = dashboard.label_operators(spark, samples / "sf0.001")
+    largest = max(rows for _, rows in rows_of(usual.groupBy("operator_id").count()))
+    limits = {"MAX_BROADCAST_BYTES": 0, "MAX_BROADCAST_ROWS": 5, "HOT_KEY_ROWS": largest - 1}
+    for name, value in (limits | {"_PROBE_FRACTION": 1.0}).items():
+        monkeypatch.setattr(skew, name, value)
+
+    labelled = dashboard.label_operators(spark, samples / "sf0.001")
+
+    assert rows_of(labelled) == rows_of(usual) and "SortMergeJoin" not in final_plan(usual)
+    assert "BroadcastHashJoin" in final_plan(labelled) and "xxhash64" in final_plan(labelled)
+
+
 def test_a_feed_of_any_size_is_scanned_once(spark, samples):
     path = str(samples / "sf0.01" / "feed_snapshots.parquet")
     for reader in (spark.read, spark.readStream):
