@@ -97,7 +97,7 @@ def test_too_many_partners_of_hot_keys_are_salted_not_broadcast(spark, monkeypat
 def test_many_names_are_broadcast_only_for_the_largest_operators(spark, samples, monkeypatch):
     usual = dashboard.label_operators(spark, samples / "sf0.001")
     largest = max(rows for _, rows in rows_of(usual.groupBy("operator_id").count()))
-    limits = {"MAX_BROADCAST_BYTES": 0, "MAX_BROADCAST_ROWS": 5, "HOT_KEY_ROWS": largest - 1}
+    limits = {"MAX_BROADCAST_BYTES": 0, "MAX_BROADCAST_ROWS": 1, "HOT_KEY_ROWS": largest - 1}
     for name, value in (limits | {"_PROBE_FRACTION": 1.0}).items():
         monkeypatch.setattr(skew, name, value)
 

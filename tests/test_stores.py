@@ -107,7 +107,8 @@ def test_freeing_space_leaves_only_live_rows_and_files_of_others(spark, home):
 
     sizes = list(capture.ingest_and_reclaim(store, runs))
 
-    assert [(size.live_rows, size.disk_rows) for size in sizes] == [(3, 4)] * 3 + [(2, 3)]
+    # The imported row is within a week of the first run's newest, and expires in the second.
+    assert [(size.live_rows, size.disk_rows) for size in sizes] == [(4, 4), (3, 4), (3, 4), (2, 3)]
     assert earlier <= files_under(home.positions)
     assert sum(pq.read_metadata(f).num_rows for f in Path(home.positions).rglob("*.parquet")) == 3
 
