@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.queries.stores import copy_of_stores
 from kerbside.scratch import scratch_folder
-from kerbside.sources.dataset import load
+from kerbside.sources.dataset import TABLES, load, table_path
 from kerbside.sources.stores import history_store, position_store
 from kerbside.sources.table import Table
 from kerbside.streaming import feed, fleet
@@ -16,7 +16,7 @@ from kerbside.streaming.replay import land, replay
 
 def stream_capture_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator report after streaming the waiting captures into both stores."""
-    landing = land(load(spark, data_dir, "feed_snapshots"))
+    landing = land(spark, table_path(data_dir, "feed_snapshots"), TABLES["feed_snapshots"])
     report = scratch_folder(spark, "report")
     feed.stream_capture_run(
         spark,
@@ -31,55 +31,62 @@ def stream_capture_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seven-day position store, built from nothing as the captures land."""
-    output = _run(feed.stream_positions, load(spark, data_dir, "feed_snapshots"))
+    output = _run(feed.stream_positions, spark, data_dir, "feed_snapshots")
     return position_store(spark, output).read()
 
 
 def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A metrics history, built from nothing as the captures land."""
-    output = _run(feed.stream_metrics, load(spark, data_dir, "feed_snapshots"))
+    output = _run(feed.stream_metrics, spark, data_dir, "feed_snapshots")
     return history_store(spark, output).read()
 
 
 def stream_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing hour's seen and active buses per operator, refreshed as the captures land."""
-    output = _run(feed.stream_window_activity, load(spark, data_dir, "feed_snapshots"))
+    output = _run(feed.stream_window_activity, spark, data_dir, "feed_snapshots")
     return Table(spark, output).read()
 
 
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of usable and failed responses, kept while sorting them as they land."""
-    output = _run(feed.stream_file_intake, load(spark, data_dir, "feed_files"))
+    output = _run(feed.stream_file_intake, spark, data_dir, "feed_files")
     return Table(spark, f"{output}/counts").read()
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seen and active buses per operator for one-hour windows that slide every ten minutes."""
-    output = _run(fleet.stream_sliding_activity, load(spark, data_dir, "stored_positions"))
+    output = _run(fleet.stream_sliding_activity, spark, data_dir, "stored_positions")
     return Table(spark, output).read()
 
 
 def stream_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per bus, with its last position and when it last moved."""
-    output = _run(fleet.stream_vehicle_state, load(spark, data_dir, "stored_positions"))
+    output = _run(fleet.stream_vehicle_state, spark, data_dir, "stored_positions")
     return Table(spark, output).read()
 
 
 def stream_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time that a bus in service did not move for half an hour."""
-    output = _run(fleet.stream_stall_alerts, load(spark, data_dir, "stored_positions"))
+    output = _run(fleet.stream_stall_alerts, spark, data_dir, "stored_positions")
     return Table(spark, output).read()
 
 
 def stream_operator_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled operator table, kept current from the stream of metric rows."""
     names = load(spark, data_dir, "operator_names")
-    output = _run(fleet.stream_operator_board, load(spark, data_dir, "metrics_history"), names)
+    output = _run(fleet.stream_operator_board, spark, data_dir, "metrics_history", names)
     return Table(spark, output).read()
 
 
-def _run(job: Callable[..., StreamingQuery], rows: DataFrame, *static: DataFrame) -> str:
-    """Stream ``rows`` through ``job`` to the end, and return the location of its output."""
-    folder = scratch_folder(rows.sparkSession, "stream")
-    job(replay(rows), *static, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
+def _run(
+    job: Callable[..., StreamingQuery],
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    *static: DataFrame,
+) -> str:
+    """Stream ``table`` through ``job`` to the end, and return the location of its output."""
+    folder = scratch_folder(spark, "stream")
+    rows = replay(spark, table_path(data_dir, table), TABLES[table])
+    job(rows, *static, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
     return f"{folder}/output"

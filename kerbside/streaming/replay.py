@@ -3,7 +3,8 @@
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbside.scratch import scratch_folder
 from kerbside.sources.feed import watcher
@@ -21,19 +22,25 @@ class Landing(NamedTuple):
     files_per_batch: int
 
 
-def land(rows: DataFrame, batches: int = REPLAY_BATCHES) -> Landing:
-    """Lay ``rows`` out, unchanged and without a shuffle, as files for about so many batches."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'landing')}/rows"
-    tasks = max(_MIN_FILES_PER_BATCH, rows.rdd.getNumPartitions())
-    rows_per_file = ceil(rows.count() / (batches * tasks))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return Landing(path, ceil(files / batches))
-
-
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """``rows`` as a stream of about so many batches."""
-    landing = land(rows, batches)
-    reader = watcher(rows.sparkSession, landing.files_per_batch)
-    return reader.schema(rows.schema).parquet(landing.path)
+def land(
+    spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES
+) -> Landing:
+    """A Parquet table as files for about so many batches.
+
+    A table of several files is used where it lies. Any other is copied unchanged into more.
+    """
+    rows = spark.read.schema(schema).parquet(str(path))
+    if len(rows.inputFiles()) < batches:
+        path = f"{scratch_folder(spark, 'landing')}/rows"
+        tasks = max(_MIN_FILES_PER_BATCH, rows.rdd.getNumPartitions())
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / (batches * tasks))).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+    return Landing(str(path), ceil(len(rows.inputFiles()) / batches))
+
+
+def replay(
+    spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """A Parquet table as a stream of about so many batches."""
+    landing = land(spark, path, schema, batches)
+    return watcher(spark, landing.files_per_batch).schema(schema).parquet(landing.path)

@@ -14,7 +14,7 @@ from kerbside.plans.maintenance import import_history, import_positions
 from kerbside.sources.feed import watch_responses
 from kerbside.sources.table import Table
 from kerbside.streaming import feed, fleet
-from kerbside.streaming.replay import replay
+from kerbside.streaming.replay import land, replay
 from kerbside.streaming.sinks import start
 from tests.support import NOON, at, frame, metric, poll, position, record, rows_of, write_parquet
 
@@ -222,9 +222,15 @@ def test_a_running_stream_picks_up_json_files_as_they_land(spark, tmp_path):
     assert rows_of(counts) == [("bad_name", 2), ("bad_time", 1)]
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
     batches = []
-    rows = spark.range(100, numPartitions=1)
-    start(replay(rows), lambda batch: batches.append(rows_of(batch)), tmp_path).awaitTermination()
+    rows = spark.range(100, numPartitions=files)
+    rows.write.parquet(path := str(tmp_path / "table"))
+    stream = replay(spark, path, rows.schema)
+
+    start(stream, lambda batch: batches.append(rows_of(batch)), tmp_path / "log").awaitTermination()
+
     assert len(batches) == 3
     assert sorted(sum(batches, [])) == rows_of(rows)
+    assert (land(spark, path, rows.schema).path == path) == (files > 1)
