@@ -7,7 +7,7 @@ and suffix filters thin out the candidates, and each remaining pair is verified
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 from math import ceil, inf
 
@@ -20,19 +20,21 @@ from pyspark.sql import functions as F
 from kerbside.llm.blocks import BLOCK_BYTES, LAST_ID, Frequencies, TextBlocks
 from kerbside.llm.words import Words
 from kerbside.operators.graphs import connected_components
-from kerbside.operators.skew import Lookup, join_around_hot_keys, with_group_totals
+from kerbside.operators.skew import Lookup, join_around_hot_keys
 from kerbside.scratch import staged, staging
 
 # The holders of one shingle are compared in tiles of about this many on each side.
 TILE_TEXTS = 256
 
-# With no more unconnected partners than this for a holder on average, all of them are compared.
-FEW_OUTSIDERS = 32
+# Unconnected texts are all compared with each other once that is no more than linear work: so many
+# pairs to filter for each posting that there was at first, and so many to verify for each text.
+PAIRS_PER_POSTING, CANDIDATES_PER_TEXT = 256, 4
 
 # The suffix filter cuts a suffix into this many parts.
 SUFFIX_PARTS = 16
 
-_POSTING = ["shingle", "id", "size", "lonely", "largest_partner", "previous"]
+_PAIR = ["left_id", "right_id"]
+_POSTING = ["shingle", "id", "label", "size", "lonely", "largest_partner", "previous"]
 
 
 class JaccardJoin:
@@ -84,8 +86,8 @@ class JaccardJoin:
         The ids are the ``text_id`` of ``members``, the lower on the left. A group of near copies
         has a number of links that grows with its square; ``components`` does not list them.
         """
-        postings = _still_open(_with_label(self._postings(), None), turn=0)
-        return self._verify(staged(self._filtered(_with_all_others(postings))))
+        met = _with_all_others(_still_open(self._postings(), turn=0))
+        return self._verify(staged(self._candidates(met).select(*_PAIR)))
 
     def link_counts(self) -> DataFrame:
         """``members`` with ``n_links``: the other rows with its ``text_id`` or a linked one."""
@@ -100,35 +102,55 @@ class JaccardJoin:
         return counted.withColumn("n_links", F.when(takes_part, F.col("n_links")).otherwise(0))
 
     def components(self) -> DataFrame:
-        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id it can reach.
-
-        Two texts that are connected already need no comparison. So the holders of a shingle are
-        first compared with just one of them, which connects a group of near copies in linear time.
-        When that stops paying, all candidates that are still unconnected are compared.
+        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the lowest id in reach."""
+        members = self.members().withColumnRenamed("text_id", "label")
+        labelled = staged(reduce(_relabelled, self._mergers(), members))
+        extremes = F.min("label").alias("lowest"), F.max("label").alias("highest")
+        torn = labelled.groupBy("doc_id").agg(*extremes).where("lowest < highest")
+        if not torn.isEmpty():
+            ties = Lookup(torn, ["doc_id"]).join(labelled).select("label", "lowest")
+            labelled = staged(_relabelled(labelled, _merger_along(ties)))
+        lowest = labelled.where("doc_id < label").groupBy("label").agg(F.min("doc_id"))
+        component_id = F.col("label").alias("component_id")
+        return _relabelled(labelled, _merger(lowest)).select("doc_id", "n_shingles", component_id)
+
+    def _mergers(self) -> Iterator[Lookup]:
+        """Successive changes of label, from each text's id to one id for each component.
+
+        Two texts with one label need no comparison. So each text is first compared with only its
+        best anchor and takes its id, which connects a group of near copies in linear time. More
+        anchors follow while much is left and they still help. Then all the rest is compared.
         """
-        members = staged(self.members())
-        links, tried = staged(_links_within_ids(members)), None
-        labels = None if links.isEmpty() else _lowest_reachable(links)
-        postings, pairs_before = self._postings(), inf
-        for turn in count():
-            postings = _still_open(_with_label(postings.select(*_POSTING), labels), turn)
-            holders, outsiders = postings.agg(F.count("*"), F.avg("outsiders")).first()
-            if not holders:
-                break
-            pairs = holders * outsiders
-            is_last = (turn > 0 and outsiders <= FEW_OUTSIDERS) or pairs > 0.75 * pairs_before
-            candidates = self._filtered((_with_all_others if is_last else _with_anchors)(postings))
-            if tried is not None:
-                candidates = candidates.join(tried, candidates.columns, "anti")
-            candidates = staged(candidates)
-            found = staged(self._verify(candidates).drop("similarity"))
-            if not found.isEmpty():
-                labels = _lowest_reachable(found if labels is None else labels.union(found))
+        postings = _still_open(self._postings(), turn=0)
+        if not (few_pairs := PAIRS_PER_POSTING * postings.count()):
+            return
+        anchors = self._filtered(_with_anchors(postings)).groupBy("left.id")
+        tried = staged(anchors.agg(F.min("anchor").holder.id).toDF(*_PAIR))
+        stars = staged(self._verify(tried).select(*_PAIR))
+        yield (merger := _merger(stars))
+
+        # The centre of a star may have taken another's id in turn.
+        links = stars.join(stars.select("right_id").distinct().toDF("left_id"), "left_id", "semi")
+        few_candidates, pairs_before = CANDIDATES_PER_TEXT * tried.count(), inf
+        tried = tried.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR)
+
+        def untried(met: DataFrame) -> DataFrame:
+            return staged(self._candidates(met).join(tried, _PAIR, "anti"))
+
+        for turn in count(1):
+            postings = _still_open(_relabelled(postings.select(*_POSTING), merger), turn)
+            pairs = postings.agg(F.sum(F.col("outsiders").cast("double"))).first()[0] or 0
+            is_last = pairs > 0.75 * pairs_before
+            if is_last or pairs <= few_pairs:
+                candidates = untried(_with_all_others(postings))
+                is_last = is_last or candidates.count() <= few_candidates
+            if not is_last:
+                candidates = untried(_with_anchors(postings))
+            found = self._verify(candidates).select("lower_label", "higher_label")
+            yield (merger := _merger_along(links.union(found)))
             if is_last:
-                break
-            tried, pairs_before = candidates if tried is None else tried.union(candidates), pairs
-        labelled = _with_label(members.withColumnRenamed("text_id", "id"), labels)
-        return labelled.select("doc_id", "n_shingles", F.col("label").alias("component_id"))
+                return
+            tried, links, pairs_before = tried.union(candidates[_PAIR]), links.limit(0), pairs
 
     def _postings(self) -> DataFrame:
         """A row for each ``shingle`` in a prefix that another text may have too.
@@ -140,13 +162,13 @@ class JaccardJoin:
         largest = F.expr(f"{part + whole} * (size - lonely - place) DIV {part} - size")
         return (
             self._sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
-            .withColumn("largest_partner", largest)
+            .withColumns({"label": F.col("id"), "largest_partner": largest})
             .withColumn("previous", F.get("prefix", F.col("place") - 1))
             .select(*_POSTING)
         )
 
     def _filtered(self, met: DataFrame) -> DataFrame:
-        """The distinct pairs of ``left`` and ``right`` postings that may yet be similar.
+        """The rows whose ``left`` and ``right`` holders may yet be similar.
 
         A pair is judged at the first shingle that it shares: nothing before that can match.
         """
@@ -156,15 +178,14 @@ class JaccardJoin:
         fits_length = whole * F.least(*sizes) >= part * F.greatest(*sizes)
         fits_position = (left.size <= right.largest_partner) & (right.size <= left.largest_partner)
         may_be_first = F.coalesce(left.previous != right.previous, F.lit(True))
-        return (
-            met.where((left.label != right.label) & may_be_first)
-            .where(fits_length & fits_position)
-            .select(
-                F.least(left.id, right.id).alias("left_id"),
-                F.greatest(left.id, right.id).alias("right_id"),
-            )
-            .distinct()
-        )
+        return met.where((left.label != right.label) & may_be_first & fits_length & fits_position)
+
+    def _candidates(self, met: DataFrame) -> DataFrame:
+        """Each pair that passes the filters, once, with its ids and its labels in order."""
+        ids, labels = ("left.id", "right.id"), ("left.label", "right.label")
+        ordered = (extreme(*both) for both in (ids, labels) for extreme in (F.least, F.greatest))
+        pairs = self._filtered(met).select(*ordered).toDF(*_PAIR, "lower_label", "higher_label")
+        return pairs.dropDuplicates(_PAIR)
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """Fetch both sets of each candidate pair, and keep the pairs that are similar."""
@@ -175,8 +196,8 @@ class JaccardJoin:
             )
             fetched = join_around_hot_keys(fetched, sets, [f"{side}_id"], probe=candidates)
         return fetched.mapInArrow(
-            partial(_similar_pairs, threshold=self._threshold),
-            "left_id long, right_id long, similarity double",
+            partial(_similar_pairs, columns=candidates.columns, threshold=self._threshold),
+            ", ".join([*(f"{name} long" for name in candidates.columns), "similarity double"]),
         )
 
 
@@ -229,7 +250,7 @@ def _still_open(postings: DataFrame, turn: int) -> DataFrame:
 
 def _with_anchors(postings: DataFrame) -> DataFrame:
     """Each holder of a shingle, as ``left``, beside its anchor, as ``right``."""
-    return postings.select(_holder().alias("left"), F.col("anchor.holder").alias("right"))
+    return postings.withColumns({"left": _holder(), "right": F.col("anchor.holder")})
 
 
 def _with_all_others(postings: DataFrame) -> DataFrame:
@@ -251,28 +272,19 @@ def _with_all_others(postings: DataFrame) -> DataFrame:
     return left.join(tiled(postings, "right", "left"), ["shingle", "left_tile", "right_tile"])
 
 
-def _links_within_ids(members: DataFrame) -> DataFrame:
-    """Links that tie together the texts of each id that has several."""
-    several = (
-        members.groupBy("doc_id")
-        .agg((F.min("text_id") < F.max("text_id")).alias("differ"))
-        .where("differ")
-    )
-    return members.join(several, "doc_id", "semi").select("text_id", "doc_id")
+def _merger(changes: DataFrame) -> Lookup:
+    """From each label in the first column to the one in the second."""
+    return Lookup(changes.toDF("label", "new_label"), ["label"])
 
 
-def _lowest_reachable(links: DataFrame) -> DataFrame:
-    """The ``id`` of every linked text, and as its ``label`` the lowest id that it can reach."""
-    nodes = staged(connected_components(links.toDF("source", "target")))
-    labelled = with_group_totals(nodes, ["component"], F.min("node").alias("label"))
-    return staged(labelled.select(F.col("node").alias("id"), "label"))
+def _merger_along(links: DataFrame) -> Lookup:
+    """From all labels that are connected by ``links`` to one of them."""
+    return _merger(connected_components(links.toDF("source", "target")))
 
 
-def _with_label(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
-    if labels is None:
-        return rows.withColumn("label", F.col("id"))
-    labelled = join_around_hot_keys(rows, labels, ["id"], "left")
-    return labelled.withColumn("label", F.coalesce("label", "id"))
+def _relabelled(rows: DataFrame, merger: Lookup) -> DataFrame:
+    changed = merger.join(rows, "left")
+    return changed.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")
 
 
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
@@ -315,7 +327,7 @@ def _order_rare_first(
 
 
 def _similar_pairs(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction
+    batches: Iterator[pa.RecordBatch], columns: list[str], threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
     overlap_share = threshold / (1 + threshold)
     for batch in batches:
@@ -328,7 +340,7 @@ def _similar_pairs(
                 overlap = len(np.intersect1d(left, right, assume_unique=True))
                 if overlap >= needed:
                     similarity[row] = overlap / (totals[row] - overlap)
-        pairs = batch.select(["left_id", "right_id"])
+        pairs = batch.select(columns)
         yield pairs.append_column("similarity", pa.array(similarity)).filter(similarity > 0)
 
 

@@ -49,9 +49,10 @@ def families(random):
     return list(zip(random.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize("width, threshold", [(4, 0.85), (2, 0.6)])
-def test_links_and_components_are_exact(spark, monkeypatch, width, threshold):
+@pytest.mark.parametrize("width, threshold, few", [(4, 0.85, 4), (2, 0.6, 0)])
+def test_links_and_components_are_exact(spark, monkeypatch, width, threshold, few):
     monkeypatch.setattr(jaccard, "TILE_TEXTS", 5)
+    monkeypatch.setattr(jaccard, "CANDIDATES_PER_TEXT", few)
     rows = families(Random(width))
     components, links, link_counts = brute_force(rows, width, threshold)
 
@@ -83,7 +84,7 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     verify, verified = JaccardJoin._verify, []
 
     def spy(self, candidates):
-        verified.extend(rows_of(candidates))
+        verified.extend(map(frozenset, rows_of(candidates, "left_id", "right_id")))
         return verify(self, candidates)
 
     monkeypatch.setattr(JaccardJoin, "_verify", spy)
