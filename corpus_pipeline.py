@@ -5,17 +5,22 @@ All but the last return the columns of the documents table, and drop any others.
 whole texts, accepts nulls in any column and repeated rows, and turns no rows into no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.llm.classifier import score_quality, train_quality_model, with_labels
 from kerbside.llm.decontamination import drop_leaks
 from kerbside.llm.jaccard import drop_near_duplicates
 from kerbside.llm.queries import training_mix
-from kerbside.llm.sharding import assign_shards
+from kerbside.llm.sharding import assign_shards, write_shards
 from kerbside.llm.tables import load
-from kerbside.scratch import staged
+from kerbside.scratch import Steps
+from kerbside.session import get_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+SHARDS = 64
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add every row's ``slot`` and ``shard``. Rows with the same id, or none, share a shard."""
-    return assign_shards(docs.select(*COLUMNS))
+    return assign_shards(docs.select(*COLUMNS), SHARDS)
 
 
 STAGES = [
@@ -64,7 +69,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table. Each is written as Parquet and read by the next."""
-    docs = load(spark, sf_dir, "documents")
+    docs, steps = load(spark, sf_dir, "documents"), Steps()
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = steps.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, write the shards and show what each holds."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder, which gets a subfolder for each shard")
+    options = parser.parse_args(arguments)
+    shards = write_shards(run(get_session(), options.data_dir), options.output)
+    shards.orderBy("shard").show(SHARDS)
+
+
+if __name__ == "__main__":
+    main()
