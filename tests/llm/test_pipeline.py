@@ -47,3 +47,14 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_corpus(tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_line_writes_the_mix_in_shards(spark, tmp_path, capsys):
+    random = Random(1)
+    write_corpus(tmp_path, documents=[(n, prose(random, 20), "xx", "a", 0) for n in range(10)])
+
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "shards")])
+
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted(Counter(row.doc_id for row in written).values()) == [1] * 5 + [2] * 5
+    assert "n_documents" in capsys.readouterr().out
