@@ -19,7 +19,7 @@ from kerbside.scratch import staging
 from kerbside.sources.periods import time_spans, within
 from kerbside.sources.stores import consolidate
 from kerbside.sources.table import Table
-from kerbside.streaming.sinks import revise, start, upsert_into
+from kerbside.streaming.sinks import make_readable, revise, start, upsert_into
 
 
 def stream_vehicle_state(
@@ -68,6 +68,7 @@ def stream_sliding_activity(
     def write(batch: DataFrame) -> None:
         with staging(window_masks(batch)) as arrived:
             if not (blocks := time_spans(arrived, "first_window")):
+                make_readable(windows)
                 return
             known = log.overlapping(blocks)
             merged = log.rewrite(known, merge_masks(append_rows(log.read(known), arrived)))
@@ -110,6 +111,7 @@ def stream_stall_alerts(
     def write(batch: DataFrame) -> None:
         arrived = log.append(highest_per_key(batch, ["plate", "snapshot_ts"], by=RECORD_KEY))
         if not (spans := [segment.span.widened(before + after + HOUR) for segment in arrived]):
+            make_readable(alerts)
             return
         starts = hours(log.read(arrived), time - after, time + before)
         begin = step_start(F.col("hour"), HOUR)

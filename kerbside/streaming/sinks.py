@@ -32,6 +32,12 @@ def start(
     )
 
 
+def make_readable(table: Table) -> None:
+    """Record the columns of a table that has no rows yet, so that readers find it empty."""
+    if not table.segments:
+        table.rewrite([], None)
+
+
 def upsert_into(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Replace or add ``rows`` by ``key`` in a table of current values, reading them only once."""
     if table.segments:
