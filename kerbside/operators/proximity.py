@@ -101,7 +101,6 @@ def service_overlap(positions: DataFrame, min_jaccard: float = 0.25) -> DataFram
     def side(name: str) -> DataFrame:
         return ordered.select(
             *CELL,
-            F.ceil(F.col("services") / SERVICES_PER_TASK).alias(f"{name}_salts"),
             F.col("service_id").alias(name),
             F.col("group_rows").alias(f"{name}_cells"),
             (F.col("group_rows") - F.col("place") + 1).alias(f"{name}_left"),
@@ -116,10 +115,13 @@ def service_overlap(positions: DataFrame, min_jaccard: float = 0.25) -> DataFram
     pair = ["small", "large", "small_cells", "large_cells"]
     small = side("small").where(jaccard(small_left, small_cells, small_cells) >= min_jaccard)
     large = side("large").where(large_left / large_cells >= min_jaccard)
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("large_salts") - 1))
+    needed = F.ceil(F.count("*") / SERVICES_PER_TASK).alias("salts")
+    salts = Lookup(small.groupBy(*CELL).agg(needed), CELL)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     candidates = (
-        small.withColumn("salt", F.pmod(F.xxhash64("small"), "small_salts"))
-        .join(large.withColumn("salt", every_salt), [*CELL, "salt"])
+        salts.join(small)
+        .withColumn("salt", F.pmod(F.xxhash64("small"), "salts"))
+        .join(salts.join(large).withColumn("salt", every_salt), [*CELL, "salt"])
         .where(F.struct(small_cells, "small") < F.struct(large_cells, "large"))
         .where(jaccard(F.least(small_left, large_left), small_cells, large_cells) >= min_jaccard)
         .select(*pair)
