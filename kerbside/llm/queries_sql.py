@@ -3,14 +3,21 @@
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _GAP = r"[\x20\x09-\x0D]*"
 _LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_PLACED = "SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM worded"
+
+
+def _run_of(width: int) -> str:
+    """So many words from each placed one on; null where its text has fewer left."""
+    ahead = (f"lead(word, {n}) OVER (PARTITION BY doc_id ORDER BY i)" for n in range(width))
+    return " || ' ' || ".join(ahead)
+
 
 SIMILARITY_COMPONENTS = f"""
 WITH RECURSIVE
 worded AS (SELECT doc_id, {_WORDS.format(_LOWER)} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[i:i + 3], ' ') AS shingle
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 2, 2))) AS i FROM worded)
-    WHERE len(words) > 0),
+    FROM (SELECT doc_id, {_run_of(4)} AS shingle FROM ({_PLACED})) WHERE shingle IS NOT NULL
+    UNION SELECT doc_id, array_to_string(words, ' ') FROM worded WHERE len(words) BETWEEN 1 AND 3),
 sizes AS (
     SELECT doc_id, count(shingle) AS size
     FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -32,8 +39,8 @@ QUALITY_RULES = f"""
 WITH worded AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format("text")} AS words FROM documents),
 runs AS (
-    SELECT doc_id, i, count(*) OVER (PARTITION BY doc_id, words[i:i + 2]) AS uses
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS i FROM worded)),
+    SELECT doc_id, i, count(run) OVER (PARTITION BY doc_id, run) AS uses
+    FROM (SELECT doc_id, i, {_run_of(3)} AS run FROM ({_PLACED}))),
 repeats AS (
     SELECT doc_id, count(DISTINCT place) AS repeat_words
     FROM (SELECT doc_id, unnest([i, i + 1, i + 2]) AS place FROM runs WHERE uses > 1) GROUP BY ALL),
@@ -63,10 +70,7 @@ FROM measured
 
 SUBSTRING_DEDUP = f"""
 WITH worded AS (SELECT doc_id, {_WORDS.format("text")} AS words FROM documents),
-placed AS (
-    SELECT doc_id, i, words[i] AS word,
-        CASE WHEN i + 12 <= len(words) THEN array_to_string(words[i:i + 12], ' ') END AS passage
-    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS i FROM worded)),
+placed AS (SELECT *, {_run_of(13)} AS passage FROM ({_PLACED})),
 judged AS (
     SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS recurs
     FROM placed),
