@@ -1,5 +1,6 @@
 """PageRank to full precision in a few dozen shuffles at most, spread over all cores at any size."""
 
+from itertools import count
 from math import ceil, log
 
 import numpy as np
@@ -37,7 +38,7 @@ def page_rank(
     state = links.where("share = 0").select(F.col("target").alias("node"))
     state = state.withColumns({"visits": F.lit(1.0), "results": nothing, "changes": nothing})
     steps, products = Steps(), np.zeros((0, 0))
-    while True:
+    for turn in count():
         flows = links.join(state.withColumnRenamed("node", "source"), "source")
         state = steps.save(_settle(flows, blocks, sweeps))
         depth, change = min(len(products) + 1, _MEMORY), F.col("changes")[0]
@@ -50,7 +51,9 @@ def page_rank(
             return state.select("node", (F.col("results")[0] / F.lit(total)).alias("score"))
         products = np.pad(products[: depth - 1, : depth - 1], (1, 0))
         products[0] = products[:, 0] = newest
-        mix = (F.col("results")[n] * weight for n, weight in enumerate(_best_mix(products)))
+        # Mixing is far quicker, but only plain passes are sure to converge.
+        weights = _best_mix(products) if turn < sweeps else [1.0]
+        mix = (F.col("results")[n] * weight for n, weight in enumerate(weights))
         state = state.withColumn("visits", sum(mix))
 
 
