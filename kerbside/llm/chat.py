@@ -12,14 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.columns import plain_text
-from kerbside.operators.ranking import number_sorted
-from kerbside.operators.skew import join_around_hot_keys
+from kerbside.operators.keyed import highest_per_key
+from kerbside.operators.ranking import top_rows
+from kerbside.operators.skew import join_around_hot_keys, with_group_totals
 from kerbside.scratch import staged
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 
 _MARKER_TAIL = r"(\\*(?:turn|text|/turn)>)"
 _MESSAGE = ["conv_id", "message_id"]
+_PATH = ["conv_id", "branch_rank", "leaf_id", "branch_score"]
+
+# What a missing turn counts as: after all others.
+_UNNUMBERED = 2**63 - 1
 
 
 def escape(text: Column) -> Column:
@@ -56,61 +61,58 @@ def read_loss_texts(formatted: Column, spans: Column) -> Column:
     return F.transform(once, lambda wide: F.transform(spans, lambda span: read(wide, span)))[0]
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Messages from a flat log of ``conv_id``, ``turn``, ``role`` and ``text``.
+def format_conversations(
+    messages: DataFrame, branches: int = 1, loss_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
+    """The ``best_paths`` of each conversation, each as one formatted text.
+
+    Returns ``conv_id``, ``branch_rank``, ``leaf_id``, ``branch_score``, ``n_turns``, ``formatted``
+    and ``loss_spans``: the ``start``, from 0, and ``length`` in code points of each text of
+    ``loss_roles``. However large a tree is, only its chosen paths are ever gathered in one task.
 
-    Each row replies to the one before it, and a repeated row is a turn of its own. Rows without a
-    turn come last, and those with the same turn go by role and text. Ids count on through all
-    conversations, in ranges that spread a long one over many tasks. A first turn has no parent in
-    its own conversation, which makes it the root.
+    A null role or text is empty. Of rows with the same ids the best scored counts. Texts and paths
+    may have any length. No messages give no rows, and other columns play no part.
     """
-    order = [F.asc_nulls_last(name) for name in ("conv_id", "turn", "role", "text")]
-    in_order = turns.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
-    numbered = number_sorted(in_order.select("conv_id", "role", "text"), "message_id", staged)
-    parent_id = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.withColumns({"parent_id": parent_id, "score": F.lit(0.0)})
+    paths = staged(best_paths(messages, branches))
+    chosen = _distinct_messages(messages, "role", "text").join(paths, _MESSAGE, "semi")
+    return _render(paths, chosen, loss_roles)
 
 
-def format_conversations(
-    messages: DataFrame, branches: int = 1, loss_roles: Sequence[str] = ("assistant",)
-) -> DataFrame:
-    """The best ``branches`` root-to-leaf paths of each conversation, each as one formatted text.
+def format_log(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """``format_conversations`` for a flat log of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Each turn replies to the one before it. Every row with a ``conv_id`` is kept, repeated or not.
+    Those without a turn come last, and those with the same turn go by role and text, nulls last.
+    The texts are shuffled once.
+    """
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED))
+    said = turns.select("conv_id", number.alias("message_id"), "role", "text")
+    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    chain = said.select(*_MESSAGE).distinct().withColumns({"parent_id": before, "score": F.lit(0)})
+    return _render(best_paths(chain), said.dropna(subset="conv_id"), loss_roles)
+
+
+def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+    """A row for each message on the best ``branches`` root-to-leaf paths of each conversation.
 
     Paths rank by the mean score of their messages; ties go to the longer path and then to the
     lower leaf id. Returns ``conv_id``, ``branch_rank``, ``leaf_id``, ``branch_score``,
-    ``n_turns``, ``formatted`` and ``loss_spans``: the ``start``, from 0, and ``length`` in code
-    points of each text of ``loss_roles``. Paths are found without the texts, and only a chosen
-    one, which becomes a single value, is ever gathered in one task.
-
-    A message whose parent is null or missing is a root. A null role or text is empty, and a null
-    score is 0. Of rows with the same ids the best scored counts. Messages without a ``conv_id`` or
-    ``message_id``, and those whose ancestors form a cycle, are on no path. Texts and paths may
-    have any length. No messages give no rows, and other columns play no part.
+    ``message_id`` and ``depth``, which is 1 at the root. No text is read.
+
+    A message whose parent is null or missing is a root, and a null score is 0. Messages without a
+    ``conv_id`` or ``message_id``, and those whose ancestors form a cycle, are on no path.
     """
     paths, jumps = _climb(_links(_distinct_messages(messages)))
-    best_first = Window.partitionBy("conv_id").orderBy(
-        F.desc("branch_score"), F.desc("n_turns"), "leaf_id"
-    )
-    chosen = paths.withColumn("branch_rank", F.row_number().over(best_first)).where(
-        F.col("branch_rank") <= branches
-    )
-    said = _distinct_messages(messages, "role", "text").select(*_MESSAGE, "role", "text")
-    return _render(_messages_on(chosen, jumps).join(said, _MESSAGE), loss_roles)
+    best_first = [F.desc("branch_score"), F.desc("depth"), "leaf_id"]
+    chosen = top_rows(paths, best_first, branches, per=["conv_id"])
+    return _messages_on(chosen.withColumnRenamed("rank_no", "branch_rank"), jumps)
 
 
-def _distinct_messages(messages: DataFrame, *texts: str) -> DataFrame:
-    """The best scored row of each message, with its parent and the columns ``texts``."""
-    content = F.struct(
-        F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
-        "parent_id",
-        *(plain_text(name).alias(name) for name in texts),
-    )
-    return (
-        messages.dropna(subset=_MESSAGE)
-        .groupBy(*_MESSAGE)
-        .agg(F.max(content).alias("content"))
-        .select(*_MESSAGE, "content.*")
-    )
+def _distinct_messages(messages: DataFrame, *more: str) -> DataFrame:
+    """The best scored row of each message, with its parent and the columns ``more``."""
+    score = F.zeroifnull(F.col("score").cast("double")).alias("score")
+    known = messages.dropna(subset=_MESSAGE).select(*_MESSAGE, score, "parent_id", *more)
+    return highest_per_key(known, _MESSAGE, by=["score", "parent_id"])
 
 
 def _links(nodes: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def _links(nodes: DataFrame) -> DataFrame:
         *_MESSAGE,
         F.col("answered").isNull().alias("is_leaf"),
         F.col("parent_id").alias("above"),
-        F.lit(1).cast("long").alias("n_turns"),
+        F.lit(1).cast("long").alias("depth"),
         "score",
     )
 
@@ -129,66 +131,79 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Every root-to-leaf path, and for each k the ancestors that lie 2**k messages up.
 
     Each self-join extends an unfinished path by the one that ends just above it, which doubles its
-    length. A path still unfinished at the size of the largest conversation is going in circles.
+    length. A conversation takes part only until the paths outgrow its ``size``. Whatever is still
+    unfinished then is going in circles.
     """
-    paths = staged(links)
-    largest = paths.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    paths = staged(with_group_totals(staged(links), ["conv_id"], F.count("*").alias("size")))
     is_finished = F.col("above").isNull()
-    jumps = []
-    while 2 ** len(jumps) <= largest and not (unfinished := paths.where(~is_finished)).isEmpty():
+    finished, jumps = paths.where(is_finished), []
+    while True:
+        takes_part = F.col("size") >= 2 ** len(jumps)
+        if (unfinished := paths.where(takes_part & ~is_finished)).isEmpty():
+            break
         jumps.append(unfinished.select(*_MESSAGE, "above"))
-        upper = paths.select(
+        upper = unfinished.union(finished.where(takes_part)).select(
             "conv_id",
             F.col("message_id").alias("above"),
-            F.struct("above", "n_turns", "score").alias("upper"),
+            F.struct("above", "depth", "score").alias("upper"),
         )
-        extended = staged(
-            join_around_hot_keys(unfinished, upper, ["conv_id", "above"], "left").select(
-                *_MESSAGE,
-                "is_leaf",
-                "upper.above",
-                (F.col("n_turns") + F.zeroifnull("upper.n_turns")).alias("n_turns"),
-                (F.col("score") + F.zeroifnull("upper.score")).alias("score"),
-            )
+        longer = {name: F.col(name) + F.zeroifnull(f"upper.{name}") for name in ("depth", "score")}
+        paths = staged(
+            join_around_hot_keys(unfinished, upper, ["conv_id", "above"], "left")
+            .withColumns(longer | {"above": F.col("upper.above")})
+            .select(*paths.columns)
         )
-        paths = paths.where(is_finished).union(extended)
-    whole = paths.where(is_finished & F.col("is_leaf"))
-    mean_score = (F.col("score") / F.col("n_turns")).alias("branch_score")
+        finished = finished.union(paths.where(is_finished))
+    mean_score = (F.col("score") / F.col("depth")).alias("branch_score")
     leaf = F.col("message_id").alias("leaf_id")
-    return whole.select("conv_id", leaf, mean_score, "n_turns"), jumps
+    return finished.where("is_leaf").select("conv_id", leaf, mean_score, "depth"), jumps
 
 
 def _messages_on(paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """A row for each message of each path, with its ``turn_no`` from 1 at the root."""
-    rows = paths.withColumns({"message_id": F.col("leaf_id"), "turn_no": F.col("n_turns")})
+    """From each path's leaf, the longest jumps first, each doubling the messages that are known."""
+    rows = paths.select(*_PATH, F.col("leaf_id").alias("message_id"), "depth")
     for level, jump in reversed(list(enumerate(jumps))):
         ancestor = F.struct(
-            F.col("above").alias("message_id"), (F.col("turn_no") - 2**level).alias("turn_no")
+            F.col("above").alias("message_id"), (F.col("depth") - 2**level).alias("depth")
         )
         rows = (
             rows.join(jump, _MESSAGE, "left")
-            .select(*paths.columns, F.inline(F.array(F.struct("message_id", "turn_no"), ancestor)))
-            .where(F.col("turn_no") > 0)
+            .select(*_PATH, F.inline(F.array(F.struct("message_id", "depth"), ancestor)))
+            .where(F.col("depth") > 0)
         )
     return rows
 
 
-def _render(turns: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
-    path = ["conv_id", "branch_rank"]
-    body = escape(F.col("text"))
-    written = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(BODY), "body", F.lit(CLOSE))
-    end = F.sum(F.length("written")).over(Window.partitionBy(*path).orderBy("turn_no"))
+def _render(paths: DataFrame, said: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    """Format ``paths`` with what was ``said``. One shuffle serves to match, order and gather."""
+    place = F.struct(*paths.drop(*_MESSAGE).columns).alias("place")
+    turns = (
+        said.select(*_MESSAGE, "role", "text")
+        .unionByName(paths.select(*_MESSAGE, place), allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("places", F.collect_list("place").over(Window.partitionBy(*_MESSAGE)))
+        .where(F.isnull("place"))
+        .select("conv_id", "role", "text", F.inline("places"))
+    )
+    so_far = (
+        Window.partitionBy("conv_id", "branch_rank")
+        .orderBy("depth", F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    written = F.concat(F.lit(OPEN), escape(plain_text("role")), F.lit(BODY), "body", F.lit(CLOSE))
     span = F.struct(
-        (end - len(CLOSE) - F.length("body")).cast("int").alias("start"),
+        (F.col("end") - len(CLOSE) - F.length("body")).cast("int").alias("start"),
         F.length("body").alias("length"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("turn_no", "written")))
+    in_order = F.sort_array(F.collect_list(F.struct("end", "written")))
     return (
-        turns.withColumn("body", body)
+        turns.withColumn("body", escape(plain_text()))
         .withColumn("written", written)
+        .withColumn("end", F.sum(F.length("written")).over(so_far))
         .withColumn("span", F.when(F.col("role").isin(*loss_roles), span))
-        .groupBy(*path, "leaf_id", "branch_score", "n_turns")
+        .groupBy(*_PATH)
         .agg(
+            F.count("*").alias("n_turns"),
             F.array_join(in_order["written"], "").alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )

@@ -5,9 +5,9 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from kerbside.llm.chat import chain_turns, format_conversations, read_loss_texts, read_turns
+from kerbside.llm.chat import format_conversations, format_log, read_loss_texts, read_turns
 from tests.llm.support import plan_of, table, with_clashes
-from tests.support import in_order, rows_of
+from tests.support import rows_of
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -53,7 +53,7 @@ def test_no_text_can_pass_for_a_marker(spark):
     turns = [[(text, text), ("assistant", text), ("assistant", text)] for text in texts]
     rows = [(n, place, *turn) for n, own in enumerate(turns) for place, turn in enumerate(own)]
 
-    chats = format_conversations(chain_turns(table(spark, rows, TURNS)))
+    chats = format_log(table(spark, rows, TURNS))
 
     assert read_back(chats) == [(n, 1, turns[n], [text] * 2) for n, text in enumerate(texts)]
 
@@ -83,22 +83,21 @@ def test_odd_messages_have_defined_results(spark):
 def test_a_flat_log_keeps_repeated_tied_and_unnumbered_turns(spark):
     rows = [(1, None, "user", "d"), (1, 5, "user", "c"), (1, 5, "user", "b")]
     rows += [(1, 0, None, "a")] * 2
-    chained = chain_turns(with_clashes(table(spark, rows, TURNS)))
-    expected = zip(range(1, 6), [None, 1, 2, 3, 4], "aabcd")
-    assert rows_of(chained, "message_id", "parent_id", "text") == in_order(expected)
+    rows += [(1, 0, "user", None), (None, 0, "user", "lost")]
 
+    [(_, _, turns, _)] = read_back(format_log(with_clashes(table(spark, rows, TURNS))))
 
-def test_a_long_log_is_chained_by_many_tasks(spark, setting):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    long = [("assistant" if turn % 2 else "user", str(turn)) for turn in range(120)]
-    rows = [(2, turn, *said) for turn, said in enumerate(long)]
-    rows += [(1, 7, "user", "before"), (3, 0, "user", "after")]
+    assert turns == [("user", ""), ("", "a"), ("", "a"), *(("user", text) for text in "bcd")]
+    assert format_log(table(spark, [], TURNS)).isEmpty()
 
-    chained = chain_turns(table(spark, rows[::-1], TURNS))
 
-    assert max(count for _, count in rows_of(chained.groupBy(F.input_file_name()).count())) < 40
-    assert [turns for _, _, turns, _ in read_back(format_conversations(chained))] == [
-        [("user", "before")],
-        long,
-        [("user", "after")],
-    ]
+def test_a_long_log_among_short_ones_keeps_its_order_and_is_shuffled_once(spark):
+    long = [("assistant" if turn % 2 else "user", str(turn)) for turn in range(33)]
+    rows = [(2, 10 * turn, *said) for turn, said in enumerate(long)]
+    rows += [(1, 7, "user", "before"), (3, -1, "user", "after")]
+
+    chats = format_log(table(spark, rows[::-1], TURNS))
+
+    found = [turns for _, _, turns, _ in read_back(chats)]
+    assert found == [[("user", "before")], long, [("user", "after")]]
+    assert plan_of(chats).partition("Union")[0].count("Exchange") == 1
