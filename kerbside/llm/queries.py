@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.chat import format_log
 from kerbside.llm.classifier import score_quality, train_quality_model, with_labels
 from kerbside.llm.columns import SPACE
 from kerbside.llm.decontamination import find_leaks
@@ -59,6 +60,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one text, with the spans of the assistant's turns for the loss."""
+    return format_log(load(spark, data_dir, "conversations"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that an earlier one has."""
     cleaned = remove_repeated_passages(load(spark, data_dir, "documents"), window=13)

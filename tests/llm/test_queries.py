@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from kerbside.llm import queries, queries_sql
+from kerbside.llm.__main__ import main
 from tests.support import assert_same_rows, rows_of
 
 
@@ -17,3 +18,27 @@ def test_query(spark, samples, name):
 
     assert result.columns == [column[0] for column in expected.description]
     assert_same_rows(rows_of(result), expected.fetchall())
+
+
+@pytest.mark.parametrize("query", [queries.substring_dedup, queries.source_mix])
+def test_results_outlive_all_that_an_executor_held(spark, samples, query):
+    result = query(spark, samples / "sf0.001")
+    before = rows_of(result)
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert before and rows_of(result) == before
+
+
+def test_a_job_runs_from_the_command_line(spark, samples, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "85%" in capsys.readouterr().out
+
+    main(["formatted_chats", str(samples / "sf0.001"), str(tmp_path / "chats")])
+
+    turns = duckdb.sql(f"FROM '{samples}/sf0.001/conversations.parquet'")
+    expected = turns.aggregate("conv_id, count(*)").fetchall()
+    chats = spark.read.parquet(str(tmp_path / "chats"))
+    assert_same_rows(rows_of(chats, "conv_id", "n_turns"), expected)
