@@ -107,7 +107,9 @@ def recurring_passages(blocks: TextBlocks, window: int) -> DataFrame:
         _cut_passages,
         "origin int, start int, end int, first_id long, passage string",
     )
-    return wanted.join(cut, ["origin", "start", "end"]).select("block", "first_id", "passage")
+    # Every request is met. An inner join would add filters and so have ``wanted`` shuffled twice.
+    delivered = wanted.join(cut, ["origin", "start", "end"], "left")
+    return delivered.select("block", "first_id", "passage")
 
 
 def _emptied(copies: DataFrame, window: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Substring removal against a dictionary of all windows."""
 
+import re
 from math import inf
 from random import Random
 
@@ -8,7 +9,7 @@ import pytest
 from kerbside.llm import passages
 from kerbside.llm.blocks import TextBlocks
 from kerbside.llm.passages import remove_repeated_passages
-from tests.llm.support import edited, invent, prose, table, with_clashes, words_of
+from tests.llm.support import edited, invent, plan_of, prose, table, with_clashes, words_of
 from tests.support import in_order, rows_of
 
 
@@ -89,5 +90,14 @@ def test_the_rest_keeps_its_layout(spark):
     assert rows_of(cleaned, "doc_id", "text") == [rows[0], (2, "Title\n\nLast  line.")]
 
 
+def test_the_texts_and_their_windows_are_each_shuffled_once(spark):
+    cleaned = remove_repeated_passages(table(spark, [(1, "a b c d"), (2, "a b c e")]), window=3)
+    cleaned.collect()
+    final_plan = plan_of(cleaned).partition("Initial Plan")[0]
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*)\n(.*)", final_plan)
+    assert sum("phrase" in keys for keys, _ in shuffles) == 1
+    assert sum(keys.startswith("block") and "text#" in rows for keys, rows in shuffles) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(table(spark, [])).isEmpty()
