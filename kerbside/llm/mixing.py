@@ -98,14 +98,16 @@ class SourceMix:
 
         ``epoch`` and ``mix_offset`` are added, or replaced. Sort by the latter to read the mix.
         """
-        key = spare_name(self._documents, "document")
-        served = self._served().select(F.struct("draw", "doc_id").alias(key), "epoch", "mix_offset")
+        # With plain columns as the key, dropping repeats and joining share one shuffle.
+        draw, document = key = [spare_name(self._documents, name) for name in ("draw", "document")]
+        own_id = F.xxhash64("doc_id").alias(document)
+        served = self._served().select(F.col("draw").alias(draw), own_id, "epoch", "mix_offset")
         return (
             self._documents.drop("epoch", "mix_offset")
-            .withColumn(key, F.struct(self._draw.alias("draw"), "doc_id"))
-            .dropDuplicates([key])
+            .select("*", self._draw.alias(draw), own_id)
+            .dropDuplicates(key)
             .join(served, key)
-            .drop(key)
+            .drop(*key)
         )
 
     def _served(self) -> DataFrame:

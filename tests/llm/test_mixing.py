@@ -65,6 +65,12 @@ def test_documents_are_served_by_virtual_finish_time(mix):
     assert plan_of(schedule).count("Exchange") == 1
 
 
+def test_the_texts_of_the_mix_are_shuffled_once(mix, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # The other one is the schedule's.
+    assert plan_of(mix.rows()).count("Exchange hashpartitioning") == 2
+
+
 def test_a_small_budget_takes_a_shuffled_part_whatever_the_layout(spark, rows):
     def taken(documents, seed):
         weight = F.when(F.col("source") == "a", 3).when(F.col("source") == "B", 1)
