@@ -17,6 +17,9 @@ JOBS = (
     queries.formatted_chats,
     queries.source_mix,
     queries.shard_assignment,
+    queries.text_likelihoods,
+    queries.hard_negatives,
+    queries.spelling_variants,
 )
 
 

@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from kerbside.llm.chat import format_log
 from kerbside.llm.classifier import score_quality, train_quality_model, with_labels
 from kerbside.llm.columns import SPACE
+from kerbside.llm.context_tree import ContextTree
 from kerbside.llm.decontamination import find_leaks
 from kerbside.llm.jaccard import JaccardJoin
 from kerbside.llm.language import identify_languages, train_language_model
 from kerbside.llm.mixing import SourceMix, repeating_weights
+from kerbside.llm.negatives import mine_hard_negatives
 from kerbside.llm.passages import remove_repeated_passages
 from kerbside.llm.pii import replace_personal_data
 from kerbside.llm.rules import apply_rules
+from kerbside.llm.scoring import WordCounts, score_texts
 from kerbside.llm.sharding import assign_shards
+from kerbside.llm.spelling import count_words, group_variants, word_occurrences
 from kerbside.llm.tables import load
 
 # The session setting that holds the key for surrogates. Spark hides "secret" settings in its logs.
@@ -91,6 +95,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mix(load(spark, data_dir, "documents")).shares()
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a context tree, and under plain word counts.
+
+    Both learn from all documents but a fixed seventh, which is held out.
+    """
+    learn_from = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    models = WordCounts(), ContextTree()
+    scored = score_texts(load(spark, data_dir, "documents"), learn_from, models)
+    return scored.select(*scored.drop("n_bytes").columns, "n_bytes")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples of an anchor, a close row of its label, and an almost as close row of another."""
+    return training_triples(load(spark, data_dir, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recurring word of seven letters or more, with the common spelling that it belongs to."""
+    return group_variants(count_words(word_occurrences(load(spark, data_dir, "documents"))))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth row."""
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 50 == 0)
+
+
 def training_mix(documents: DataFrame) -> SourceMix:
     """One and a half times the corpus, from sources weighted 5, 2, 1 in turn, in two epochs."""
     return SourceMix(documents, repeating_weights([5, 2, 1]), budget=1.5, max_epochs=2)

@@ -81,3 +81,70 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
     sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+
+def training_triples(embeddings: str) -> str:
+    """The hard negatives in a table or subquery of ``embeddings``."""
+    return f"""
+WITH usable AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM {embeddings}
+    WHERE label IS NOT NULL
+        AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scored AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id AS id, a.label = b.label AS is_peer,
+        list_dot_product(a.vector, b.vector)::BIGINT AS score
+    FROM usable a JOIN usable b ON a.vec_id % 50 = 0 AND a.vec_id <> b.vec_id),
+positives AS (
+    FROM scored WHERE is_peer
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5)
+SELECT anchor_id, p.id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.id ORDER BY n.score DESC, n.id)::INT AS rank,
+    n.id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_peer AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+
+HARD_NEGATIVES = training_triples("embeddings")
+
+WORD_OCCURRENCES = f"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWER}, '[A-Za-zÀ-ÿ]+')) AS word FROM documents
+"""
+
+
+def variants_among(occurrences: str) -> str:
+    """The spelling variants among the words of a statement of ``occurrences``."""
+    return f"""
+WITH RECURSIVE
+words AS (
+    SELECT word, count(*) AS n FROM ({occurrences}) WHERE length(word) >= 7
+    GROUP BY word HAVING n >= 2),
+gapped AS (
+    SELECT word, i, word[:i - 1] || word[i + 1:] AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS i FROM words)),
+near AS (
+    SELECT a.word, b.word AS other
+    FROM gapped a JOIN gapped b USING (i, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM gapped
+    UNION SELECT rest, word FROM gapped),
+best AS (
+    SELECT near.word, count(*) AS n_near, max(n) AS top_n,
+        first(other ORDER BY n DESC, other) AS top
+    FROM near JOIN words ON words.word = other GROUP BY ALL),
+formed AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+        if(top_n >= 10 * n, top, NULL) AS form, if(top_n >= 10 * n, top_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)),
+chains AS (
+    SELECT word, word AS reached, 0 AS steps FROM formed
+    UNION ALL SELECT chains.word, form, steps + 1
+    FROM chains JOIN formed ON formed.word = reached WHERE form IS NOT NULL)
+SELECT word, form, root, n, n_near, form_n
+FROM formed
+JOIN (SELECT word, arg_max(reached, steps) AS root FROM chains GROUP BY word) USING (word)
+"""
+
+
+SPELLING_VARIANTS = variants_among(WORD_OCCURRENCES)

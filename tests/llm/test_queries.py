@@ -8,10 +8,20 @@ from kerbside.llm.__main__ import main
 from tests.support import assert_same_rows, rows_of
 
 
-@pytest.mark.parametrize("name", ["similarity_components", "quality_rules", "substring_dedup"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "similarity_components",
+        "quality_rules",
+        "substring_dedup",
+        "hard_negatives",
+        "spelling_variants",
+    ],
+)
 def test_query(spark, samples, name):
     database = duckdb.connect()
-    database.execute(f"CREATE VIEW documents AS FROM '{samples}/sf0.01/documents.parquet'")
+    for table in ("documents", "embeddings", "conversations"):
+        database.execute(f"CREATE VIEW {table} AS FROM '{samples}/sf0.01/{table}.parquet'")
     expected = database.execute(getattr(queries_sql, name.upper()))
 
     result = getattr(queries, name)(spark, samples / "sf0.01")
