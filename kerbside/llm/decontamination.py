@@ -1,84 +1,52 @@
 """Finding benchmark passages in documents, even after edits, with a q-gram filter.
 
-If a passage of m characters occurs with at most k edits, then at least m + 1 - q(k + 1) of its
-q-grams survive, on k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991). Shared q-grams are
-counted in overlapping diagonal bands (Rasmussen et al., 2006), and the few bands that reach the
-bound are verified by banded alignment. The filter loses no match.
+A benchmark of ordinary size is broadcast, and the corpus is searched where it lies in one scan. A
+larger one meets the corpus in a join on q-grams, which counts them by band in the same way. Both
+plans verify with ``quotations`` and give the same matches.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
-from math import ceil
+import logging
+from collections.abc import Iterator
+from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from kerbside.llm.batches import annotate
+from kerbside.llm.batches import annotate, text_slices
 from kerbside.llm.columns import plain_text, spare_name, text_digest
-from kerbside.llm.words import code_points, distinct, window_hashes
-from kerbside.operators.skew import Lookup
+from kerbside.llm.quotations import Matcher, Tolerance, normalised
+from kerbside.operators.skew import Lookup, join_around_hot_keys
 from kerbside.scratch import staged
 
-# A task searches this many characters, and holds this many shared q-grams or bands, at a time.
-_STRETCH_CHARS, _STRETCH_HITS, _BANDS_AT_ONCE = 1 << 17, 1 << 19, 4096
+log = logging.getLogger(__name__)
 
-# Not a character, so it matches none. It keeps the texts of a batch apart.
-_GAP = 0x110000
+# The most characters of benchmark that every task indexes, at ten bytes each.
+BROADCAST_CHARS = 16_000_000
 
-_MATCHES = "array<struct<item_id: long, coverage: double, edits: int, start: int, end: int>>"
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """What counts as a leak. Case is ignored, and each run of non-alphanumerics is one space.
-
-    An item has a passage of ``span`` characters at every ``stride``, or is one passage if it is no
-    longer. A text has a passage if at most ``error_rate`` edits per character make it a substring.
-    The defaults thus find any quotation of 80 characters, about 13 words, wherever it begins. An
-    item under ``min_chars``, such as "yes", is evidence of nothing and never matches.
-    """
-
-    span: int = 80
-    error_rate: float = 0.1
-    min_chars: int = 24
-    stride: int = 16
-
-    def __post_init__(self):
-        if not 0 <= self.error_rate <= 0.25:
-            raise ValueError("error_rate must be from 0 to 0.25")
-        if not all(1 <= chars <= self.span <= 10_000 for chars in (self.min_chars, self.stride)):
-            raise ValueError("min_chars and stride must be from 1 to span, and that at most 10000")
-
-    def passages(self, length: int) -> list[tuple[int, int]]:
-        """Where the passages of a normalised item of this length start and end."""
-        if length < self.min_chars:
-            return []
-        last = max(length - self.span, 0)
-        return [(start, start + length - last) for start in (*range(0, last, self.stride), last)]
+_MATCH = "struct<item_id: long, coverage: double, edits: int, start: int, end: int>"
 
 
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_chars: int = 500_000,
+    broadcast_chars: int = BROADCAST_CHARS,
 ) -> DataFrame:
     """Add ``contaminated`` and the ``matches`` with a benchmark of ``item_id`` and ``text``.
 
     A match has the ``item_id``, the share of its passages found as ``coverage``, the ``edits`` of
-    the closest one, and where they ``start`` and ``end`` in the text, to within the edits. The
-    benchmark is indexed in blocks of about ``block_chars``, and the corpus scanned once for each.
-    With a single block nothing is shuffled.
+    the closest one, and where they ``start`` and ``end`` in the text, to within the edits. Of a
+    passage's occurrences the closest counts, and of those the first.
 
     Every row is judged by its whole text alone, so repeated rows agree and ids may be null. Null
-    and blank texts and items match nothing, and a repeated item counts once. Columns with the new
-    names are replaced. An empty corpus stays empty, and an empty benchmark flags nothing.
+    and blank texts match nothing, and a repeated item counts once. A warning tells how many
+    ``unsearchable_items`` there are. Columns with the new names are replaced. An empty corpus stays
+    empty, and an empty benchmark flags nothing.
     """
-    found = _with_matches(documents, benchmark, tolerance, block_chars, "matches")
+    found = _with_matches(documents, benchmark, tolerance, broadcast_chars, "matches")
     return found.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -86,196 +54,108 @@ def drop_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_chars: int = 500_000,
+    broadcast_chars: int = BROADCAST_CHARS,
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their own columns."""
     name = spare_name(documents, "matches")
-    found = _with_matches(documents, benchmark, tolerance, block_chars, name)
+    found = _with_matches(documents, benchmark, tolerance, broadcast_chars, name)
     return found.where(F.size(name) == 0).drop(name)
 
 
+def unsearchable_items(benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """The ``item_id`` and ``text`` of items that are null or too short to be evidence of a leak."""
+    return _items(benchmark).where(F.length("item") < tolerance.min_chars).drop("item")
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return _with_normalised(benchmark.select(F.col("item_id").cast("long"), "text"), "item")
+
+
+def _with_normalised(rows: DataFrame, name: str) -> DataFrame:
+    return annotate(rows, lambda texts: zip(map(normalised, texts.to_pylist())), f"{name} string")
+
+
 def _with_matches(
-    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int, name: str
+    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance, limit: int, name: str
 ) -> DataFrame:
-    """Add each row's matches as ``name``. Those with further blocks are saved and joined on."""
-    items = benchmark.select(F.col("item_id").cast("long"), plain_text().alias("text")).distinct()
-    blocks = ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / block_chars)
-
-    def search(rows: DataFrame, block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        matcher = Matcher([tuple(item) for item in own.collect()], tolerance)
-        return annotate(rows, matcher.match, f"{name} {_MATCHES}")
-
-    found = search(documents, 0)
-    if blocks > 1:
-        digest, further = spare_name(found, "digest"), spare_name(found, "further")
-        leak = text_digest().alias(digest), F.explode(name).alias(further)
-        texts = documents.select("text")
-        leaks = (staged(search(texts, block).select(*leak)) for block in range(1, blocks))
-        gathered = F.collect_set(further).alias(further)
-        by_text = reduce(DataFrame.union, leaks).groupBy(digest).agg(gathered)
+    items = staged(_items(benchmark).drop("text").distinct())
+    is_searched = F.length("item") >= tolerance.min_chars
+    size, skipped = items.agg(F.sum(F.length("item")), F.count_if(~is_searched)).first()
+    if skipped:
+        log.warning("%d benchmark items are too short to search; see unsearchable_items", skipped)
+    if (size or 0) <= limit:
+        search = _BroadcastSearch(items.where(is_searched), tolerance)
+        found = annotate(documents, search, f"{name} array<{_MATCH}>")
+    else:
+        digest = spare_name(documents, "digest")
+        matches = _joined_search(documents, items.where(is_searched), tolerance)
+        by_text = matches.groupBy("digest").agg(F.collect_set("match")).toDF(digest, name)
         found = (
-            Lookup(by_text, [digest], entries=F.size(further))
-            .join(found.withColumn(digest, text_digest()), "left")
-            .withColumn(name, F.concat(name, F.coalesce(further, F.array())))
-            .drop(digest, further)
+            Lookup(by_text, [digest], entries=F.size(name))
+            .join(documents.drop(name).withColumn(digest, text_digest()), "left")
+            .withColumn(name, F.coalesce(name, F.array()))
+            .drop(digest)
         )
     return found.withColumn(name, F.sort_array(F.array_distinct(name)))
 
 
-class Matcher:
-    """Searches texts for the passages of some items, each an id and a text.
-
-    The items are laid end to end. A place counts along them, and a position along the texts.
-    """
+class _BroadcastSearch:
+    """Sends the items to every executor, where each task builds their index once."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], tolerance: Tolerance):
-        texts = [normalised(text) for _, text in items]
-        cut = [tolerance.passages(len(text)) for text in texts]
-        self._item_ids = [item_id for item_id, _ in items]
-        self._item_passages = [len(own) for own in cut]
-        self._items = np.repeat(np.arange(len(items)), self._item_passages)
-        self._span = tolerance.span
-        self._characters = code_points("".join(texts) + " " * self._span)
-        edges = np.array([passage for own in cut for passage in own], int).reshape(-1, 2)
-        self._starts, self._ends = edges.T + np.cumsum([0, *map(len, texts)])[self._items]
-        self._lengths = self._ends - self._starts
-        self._budgets = (self._lengths * tolerance.error_rate + 1e-9).astype(int)
-        self._reach = int(self._budgets.max(initial=1))
-        # The longest q for which every passage is sure to keep a q-gram.
-        self._q = int((self._lengths // (self._budgets + 1)).min(initial=16))
-        # For each place where a passage has a q-gram, how many of them survive its edits.
-        self._needed = np.zeros(len(self._characters), np.int16)
-        for start, end, budget in zip(self._starts, self._ends, self._budgets):
-            self._needed[start : end - self._q + 1] = end - start + 1 - self._q * (budget + 1)
-
-    def match(self, texts: pa.Array) -> Iterator[tuple]:
-        """For each text, a tuple that holds the list of its matches."""
-        characters, owners, offsets = _in_a_row(texts.to_pylist(), gap=self._reach + 1)
-        passages, diagonals = self._bands(characters, 0, len(characters))
-        found = defaultdict(lambda: defaultdict(list))
-        for start in range(0, len(passages), _BANDS_AT_ONCE):
-            part = slice(start, start + _BANDS_AT_ONCE)
-            for passage, edits, end in self._align(characters, passages[part], diagonals[part]):
-                length = self._lengths[passage]
-                owner = owners[end - 1 - length // 2]
-                covered = slice(max(end - length, 0), end)
-                places = offsets[covered][owners[covered] == owner]
-                found[owner][self._items[passage]].append((passage, edits, *places[[0, -1]]))
-        for owner in range(len(texts)):
-            yield ([self._summary(item, hits) for item, hits in found[owner].items()],)
-
-    def _summary(self, item: int, hits: list[tuple]) -> tuple:
-        passages, edits, firsts, lasts = zip(*hits)
-        coverage = len(set(passages)) / self._item_passages[item]
-        return self._item_ids[item], coverage, min(edits), min(firsts), max(lasts) + 1
-
-    def _slots(self, characters: np.ndarray) -> np.ndarray:
-        """The index slot of each q-gram. Sharing a slot only adds hits, so it loses no match."""
-        hashes = window_hashes(characters.astype(np.uint64), self._q)
-        return (hashes >> (64 - self._slot_bits)).view(np.int64)
-
-    @property
-    def _slot_bits(self) -> int:
-        return min(self._characters.size.bit_length() + 5, 23)
+    def __init__(self, items: DataFrame, tolerance: Tolerance):
+        self._items = items.sparkSession.sparkContext.broadcast(list(map(tuple, items.collect())))
+        self._tolerance = tolerance
 
     @cached_property
-    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which slots are in use, where each one's entries begin, and the entries' places."""
-        places = np.flatnonzero(self._needed)
-        slots = self._slots(self._characters)[places]
-        sizes = np.zeros((1 << self._slot_bits) + 1, np.int32)
-        np.add.at(sizes, slots + 1, np.int32(1))
-        return sizes[1:] > 0, np.cumsum(sizes, dtype=np.int32), places[np.argsort(slots)]
-
-    def _bands(self, characters: np.ndarray, start: int, end: int) -> np.ndarray:
-        """The passage and the lowest diagonal of each band that meets the q-gram bound.
-
-        A diagonal is where in the text the passage would begin. A band is two cells of ``reach``
-        diagonals and overlaps the next by one, so some band holds all the q-grams of any match.
-        """
-        overlap = self._span + self._reach
-        can_halve = end - start > 4 * overlap
-        if end - start <= _STRETCH_CHARS or not can_halve:
-            in_use, firsts, entries = self._index
-            slots = self._slots(characters[start:end])
-            positions = np.flatnonzero(in_use[slots])
-            first = firsts[slots[positions]]
-            hits = firsts[slots[positions] + 1] - first
-            if hits.sum() <= _STRETCH_HITS or not can_halve:
-                return self._count(np.repeat(positions + start, hits), entries[_runs(first, hits)])
-        middle = (start + end) // 2
-        halves = (start, middle + overlap), (middle, end)
-        return np.hstack([self._bands(characters, *half) for half in halves])
-
-    def _count(self, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """``_bands``, given the position and the place of every shared q-gram."""
-        shift = len(self._characters) + self._reach
-        in_cell = (positions - places + shift) // self._reach << 32 | places
-        hits = np.sort(np.concatenate([in_cell, in_cell - (1 << 32)]))
-        # In a band's hits by place, the bound is met if a run of so many fits in one passage.
-        lasts = np.arange(len(hits)) + self._needed[hits & 0xFFFFFFFF] - 1
-        run_ends = np.append(hits, 1 << 62).take(lasts, mode="clip") + self._q
-        dense = np.flatnonzero(run_ends - hits <= self._span)
-        first = np.searchsorted(self._ends, run_ends[dense] & 0xFFFFFFFF)
-        holding = (np.searchsorted(self._starts, hits[dense] & 0xFFFFFFFF, "right") - first).clip(0)
-        met = distinct(np.repeat(hits[dense] >> 32, holding) << 32 | _runs(first, holding))
-        bands, passages = met >> 32, met & 0xFFFFFFFF
-        return np.stack([passages, bands * self._reach - shift + self._starts[passages]])
-
-    def _align(
-        self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> Iterator[tuple[int, int, int]]:
-        """The passage, edits and end of the best alignment in each band, if it is within budget.
-
-        An alignment can stray ``reach`` diagonals from its q-grams, so the band is that much wider.
-        """
-        width, lowest = 4 * self._reach, diagonals - self._reach
-        text = characters.take(lowest + np.arange(self._span + width)[:, None], mode="clip")
-        wanted = self._characters[self._starts[passages] + np.arange(self._span)[:, None]]
-        lengths = self._lengths[passages]
-        steps = np.arange(width, dtype=np.int16)[:, None]
-        costs = np.zeros((width, len(passages)), np.int16)
-        for row in range(lengths.max()):
-            after = costs + (text[row : row + width] != wanted[row])
-            np.minimum(after[:-1], costs[1:] + 1, out=after[:-1])
-            after = np.minimum.accumulate(after - steps) + steps
-            costs = np.where(row < lengths, after, costs)
-        edits, ends = costs.min(axis=0), lowest + costs.argmin(axis=0) + lengths
-        close = edits <= self._budgets[passages]
-        return zip(passages[close].tolist(), edits[close].tolist(), ends[close].tolist())
-
-
-def normalised(text: str) -> str:
-    """A text as it is compared: its runs of letters and digits, in one case, between spaces."""
-    return " ".join(_fold(code_points(text)).tobytes().decode("utf-32-le").split())
-
-
-def _runs(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """So many successive numbers from each of ``firsts``, all in one array."""
-    return np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-
-
-def _fold(characters: np.ndarray) -> np.ndarray:
-    """Letters and digits in one case, and a space for anything else."""
-    table = np.zeros(characters.max(initial=0) + 1, np.uint32)
-    table[characters] = 1
-    present = np.flatnonzero(table)
-    table[present] = [ord(c.casefold()[0] if c.isalnum() else " ") for c in map(chr, present)]
-    return table[characters]
-
-
-def _in_a_row(texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Normalised texts between gaps, with each character's text, or -1, and its offset there."""
-    padding = " " * gap
-    characters = _fold(code_points(padding.join(["", *texts, ""])))
-    sizes = np.full(2 * len(texts) + 1, gap)
-    sizes[1::2] = [len(text) for text in texts]
-    numbers = np.full(len(sizes), -1, np.int32)
-    numbers[1::2] = np.arange(len(texts))
-    owners = np.repeat(numbers, sizes)
-    characters[owners < 0] = _GAP
-    is_space = characters == ord(" ")
-    kept = np.flatnonzero(~(is_space & np.roll(is_space, 1)))
-    owners = owners[kept]
-    return characters[kept], owners, kept - np.cumsum(sizes)[::2][owners]
+    def _matcher(self) -> Matcher:
+        return Matcher(self._items.value, self._tolerance)
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple]:
+        return zip(self._matcher.match(texts))
+
+
+def _joined_search(documents: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The ``digest`` of a text and its ``match``, for items that share enough q-grams in a band."""
+    texts = documents.select(text_digest().alias("digest"), plain_text().alias("text"))
+    texts = staged(_with_normalised(texts.dropDuplicates(["digest"]), "letters"))
+    items = staged(
+        annotate(
+            items.withColumnRenamed("item", "text"),
+            lambda own: map(tolerance.pattern, own.to_pylist()),
+            "letters string, length int, budget int, needed int",
+        ).withColumn("item_key", text_digest())
+    )
+
+    def grams(rows: DataFrame, offset: str, *kept: str) -> DataFrame:
+        all_grams = F.regexp_extract_all("letters", F.lit(f"(?=(.{{{tolerance.q}}}))."))
+        return rows.select(*kept, F.posexplode(all_grams).alias(offset, "gram"))
+
+    spaced = texts.withColumn("letters", F.concat(F.lit(" "), "letters", F.lit(" ")))
+    hits = join_around_hot_keys(
+        grams(spaced, "position", "digest"), grams(items, "place", "item_key", "needed"), ["gram"]
+    )
+    cell = F.floor((F.col("position") - F.col("place")) / tolerance.reach)
+    candidates = staged(
+        hits.withColumn("band", F.explode(F.array(cell, cell - 1)))
+        .groupBy("digest", "item_key", "band", "needed")
+        .count()
+        .where("count >= needed")
+        .select("digest", "item_key")
+        .distinct()
+    )
+    quoted = items.select("item_key", "item_id", F.col("text").alias("item"))
+    pairs = join_around_hot_keys(candidates, quoted, ["item_key"])
+    pairs = join_around_hot_keys(pairs, texts.drop("letters"), ["digest"], probe=candidates)
+    schema = StructType.fromDDL(f"digest binary, match {_MATCH}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            columns = batch.to_pydict()
+            matcher = Matcher(list(set(zip(columns["item_id"], columns["item"]))), tolerance)
+            own = dict(zip(columns["digest"], columns["text"]))
+            found = zip(own, matcher.match(pa.array(own.values())))
+            rows = [{"digest": key, "match": match} for key, matches in found for match in matches]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return pairs.mapInArrow(verify, schema)

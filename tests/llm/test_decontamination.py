@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbside.llm import decontamination, queries
-from kerbside.llm.decontamination import Matcher, Tolerance, drop_leaks, find_leaks, normalised
+from kerbside.llm import queries, quotations
+from kerbside.llm.decontamination import BROADCAST_CHARS, drop_leaks, find_leaks, unsearchable_items
+from kerbside.llm.quotations import Matcher, Tolerance
 from kerbside.llm.tables import load
 from tests.llm.support import edited, prose, table, with_clashes
 from tests.support import rows_of
@@ -16,61 +17,111 @@ from tests.support import rows_of
 ITEMS = "item_id long, text string"
 
 
-def least_edits(passage: str, text: str) -> int:
-    """The edit distance from a passage to the closest substring of a normalised text."""
-    characters = np.array(list(re.sub(r"[\W_]+", " ", text.lower())), "<U1")
-    steps = np.arange(len(characters) + 1)
-    costs = np.zeros_like(steps)
-    for wanted in passage:
+def least_edits(passages: list[str], text: str) -> np.ndarray:
+    """The edit distance from each of equally long passages to the closest substring of a text."""
+    characters, steps = np.array(list(text)), np.arange(len(text) + 1, dtype=np.int16)
+    costs = np.zeros((len(passages), len(steps)), np.int16)
+    for wanted in np.array([list(passage) for passage in passages]).T:
         after = costs + 1
-        after[1:] = np.minimum(after[1:], costs[:-1] + (characters != wanted))
-        costs = np.minimum.accumulate(after - steps) + steps
-    return costs.min()
-
-
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(30, 0.2, 10), Tolerance(40, 0, 5)])
-def test_the_filter_finds_what_a_full_alignment_does(monkeypatch, tolerance):
-    monkeypatch.setattr(decontamination, "_STRETCH_HITS", 2000)
-    monkeypatch.setattr(decontamination, "_BANDS_AT_ONCE", 100)
-    random = Random(tolerance.span)
-    items = [prose(random, size, "south") for size in (2, 4, 8, 12, 30)] + ["la " * 40]
+        after[:, 1:] = np.minimum(after[:, 1:], costs[:, :-1] + (characters != wanted[:, None]))
+        costs = np.minimum.accumulate(after - steps, axis=1) + steps
+    return costs.min(axis=1)
+
+
+def all_substrings(texts, items, span, error_rate, exact_below) -> list[tuple]:
+    matches = []
+    for number, text in enumerate(re.sub(r"[\W_]+", " ", f" {text} ".lower()) for text in texts):
+        for item_id, item in enumerate(items):
+            if len(item) < exact_below:
+                matches += [(number, item_id, 1.0, 0)] * (f" {item} " in text)
+                continue
+            passages = [item[n : n + span] for n in range(max(len(item) - span, 0) + 1)]
+            edits = least_edits(passages, text)
+            if (close := edits <= len(passages[0]) * error_rate).any():
+                matches.append((number, item_id, close.mean(), edits.min()))
+    return matches
+
+
+def quoting_corpus(seed: int, copies: int) -> tuple[list[str], list[str]]:
+    random = Random(seed)
+    items = [prose(random, size, "south") for size in (2, 4, 8, 12, 30)] + ["la " * 40 + "la"]
     texts = ["", "la", "la " * 300]
-    for item in items * 15:
-        changed = edited(random, item, random.randrange(len(item) // 4), "marilo ")
+    for item in items * copies:
+        changed = edited(random, item, random.randrange(len(item) // 4), "marilo 𝔞")
         before, after = (prose(random, random.choice([0, 9]), "south") for _ in range(2))
         texts.append(before + "".join(changed) + after)
-    expected = []
-    for number, text in enumerate(texts):
-        for item_id, item in enumerate(map(normalised, items)):
-            passages = [item[start:end] for start, end in tolerance.passages(len(item))]
-            edits = [least_edits(passage, text) for passage in passages]
-            if close := [n for n in edits if n <= len(passages[0]) * tolerance.error_rate]:
-                expected.append((number, item_id, len(close) / len(passages), min(close)))
+    return texts, items
+
+
+@pytest.mark.parametrize("limits", [(80, 0.1, 24), (30, 0.2, 10), (40, 0, 8), (128, 0.25, 40)])
+def test_the_filter_finds_what_a_full_alignment_of_every_substring_does(monkeypatch, limits):
+    monkeypatch.setattr(quotations, "_STRETCH_HITS", 2000)
+    texts, items = quoting_corpus(limits[0], copies=15)
+    expected = all_substrings(texts, items, *limits)
 
-    found = Matcher(list(enumerate(items)), tolerance).match(pa.array(texts))
+    found = Matcher(list(enumerate(items)), Tolerance(*limits)).match(pa.array(texts))
 
-    assert sorted((n, *hit[:3]) for n, (hits,) in enumerate(found) for hit in hits) == expected
+    assert sorted((n, *hit[:3]) for n, hits in enumerate(found) for hit in hits) == expected
     assert 15 < len(expected) < len(texts)
 
 
-def test_any_quotation_of_one_span_is_found():
-    random = Random(0)
+@pytest.mark.parametrize("edits", [0, 4, 8])
+def test_any_quotation_of_one_span_is_found_up_to_the_edit_budget(edits):
+    random = Random(edits)
     item = prose(random, 60)
-    quotations = [item[start : start + 80] for start in range(len(item) - 79)]
-    texts = [prose(random, 5, "east") + quoted + prose(random, 5, "east") for quoted in quotations]
-    assert all(hits for (hits,) in Matcher([(1, item)], Tolerance()).match(pa.array(texts)))
+    texts = []
+    for start in range(len(item) - 79):
+        quoted = list(item[start : start + 80])
+        for place in random.sample([n for n in range(80) if quoted[n] != " "], edits):
+            quoted[place] = random.choice(["", "x", f"x{quoted[place]}"])
+        texts.append(prose(random, 5, "east") + "".join(quoted) + prose(random, 5, "east"))
+    assert all(Matcher([(1, item)], Tolerance()).match(pa.array(texts)))
+
+
+def test_a_benchmark_ten_times_too_large_to_broadcast_gives_the_same_in_two_scans(spark):
+    texts, items = quoting_corpus(1, copies=8)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    documents = table(spark, list(enumerate(texts))).mapInArrow(counted, "doc_id long, text string")
+    benchmark = table(spark, list(enumerate(items)), ITEMS)
+    broadcast = rows_of(find_leaks(documents, benchmark))
+    assert rows_read.value == len(texts)
+
+    joined = find_leaks(documents, benchmark, broadcast_chars=sum(map(len, items)) // 10)
+
+    assert rows_of(joined) == broadcast and rows_read.value == 3 * len(texts)
+
+
+def test_a_short_item_matches_only_unchanged_and_a_trivial_one_is_reported(spark, caplog):
+    items = table(spark, [(1, "What is 17 times 243?"), (2, "Yes.")], ITEMS)
+    texts = ["what is 17 times 243", "Yes. So WHAT is 17 times 243, then?", "what is 17 times 2431"]
+
+    found = find_leaks(table(spark, list(enumerate([*texts, "what is 18 times 243"]))), items)
+
+    assert rows_of(found.where("contaminated"), "doc_id", "matches") == [
+        (0, [(1, 1.0, 0, 0, 20)]),
+        (1, [(1, 1.0, 0, 7, 29)]),
+    ]
+    assert rows_of(unsearchable_items(items)) == [(2, "Yes.")] and "1 benchmark item" in caplog.text
 
 
-def test_odd_rows_have_defined_results_in_any_number_of_blocks(spark):
+@pytest.mark.parametrize("broadcast_chars", [BROADCAST_CHARS, 200])
+def test_odd_rows_have_defined_results_in_both_plans(spark, broadcast_chars):
     random = Random(0)
-    first, second, long = prose(random, 30), prose(random, 30, "east"), prose(random, 200_000)
+    first, second = prose(random, 30), prose(random, 30, "east")
+    long = prose(random, 200_000, "south")
     items = table(spark, [(1, first), (1, first), (None, second), (3, None), (4, "yes")], ITEMS)
     rows = [(None, second.upper().replace(" ", ",\n")), (1, None), (2, "")]
     rows += [(3, f"yes {first[:60]}"), (4, first[60:120]), (5, f"{long} {first}")]
     rows += [(6, f"... {first}")] * 2
     documents = with_clashes(table(spark, rows))
 
-    found = find_leaks(documents, with_clashes(items), block_chars=200)
+    found = find_leaks(documents, with_clashes(items), broadcast_chars=broadcast_chars)
 
     whole = (1, 1.0, 0, 4, 4 + len(first))
     assert rows_of(found, "doc_id", "contaminated", "matches", "digest") == [
