@@ -5,67 +5,45 @@ from collections.abc import Iterator
 from string import hexdigits
 from typing import NamedTuple
 
-import regex
-
-# Common given names by script and gender. They mark a person's name and stand in for one another.
-GIVEN_NAMES = {
-    ("latin", "female"): """
-        alice amelia ana anna barbara camille carmen charlotte claire claudia elena elizabeth emily
-        emma fatima hannah helen isabel jane jennifer jessica julia karen laura linda lisa lucia
-        maria marie mary monika nicole olivia patricia petra priya sarah sofia sophie susan
-        """.split(),
-    ("latin", "male"): """
-        ahmed alexander andrew antonio carlos charles daniel david diego george hans henry jacques
-        james javier john jorge jose joseph juan klaus louis lucas luis manuel matthew michael
-        miguel mohammed nicolas oliver pablo paul pedro peter pierre richard robert thomas william
-        """.split(),
-    ("cyrillic", "female"): """
-        анастасия анна дарья екатерина елена ирина мария наталья ольга светлана татьяна юлия
-        """.split(),
-    ("cyrillic", "male"): """
-        александр алексей андрей владимир дмитрий иван игорь максим михаил николай павел сергей
-        """.split(),
-    ("greek", "female"): "άννα βασιλική γεωργία δήμητρα ειρήνη ελένη μαρία σοφία".split(),
-    ("greek", "male"): "ανδρέας βασίλης γιάννης γιώργος δημήτρης κώστας νίκος πέτρος".split(),
-}
-
-# Forms of address in English, Spanish, French and German.
-TITLES = """
-    Mr Mrs Ms Miss Dr Prof Sr Sra Srta Señor Señora Mme Mlle Madame Monsieur Herr Frau
-    """.split()
-
-NAME_POOLS = {name: pool for pool in GIVEN_NAMES.values() for name in pool}
+from kerbside.llm.name_lists import NAME_POOLS
+from kerbside.llm.names import Names, folded
+
+# Stands for each name in the rest of an e-mail address.
+BLANK = "*"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
 
 # Each group is named for its kind and holds the part that is replaced. The first to match wins.
 _PATTERNS = (
-    r"(?P<email>\w[\w.%+-]{0,63}@[\w-]{1,63}(?:\.[\w-]{1,63}){0,8}\.[^\W\d_]{2,24})",
-    r"(?i:(?:\w{1,30}_)?(?:token|secret|password|passwd|(?:api|access|secret)[_-]?key))"
-    r"""["']?[ \t]{0,4}[:=][ \t]{0,4}(?:["']|(?=[A-Za-z_+/.-]{0,64}[0-9]))"""
-    r"(?P<secret>[A-Za-z0-9_+/.!#$%&*@-]{7,4095}[A-Za-z0-9])",
-    r"(?:AKIA|gh[pousr]_|sk-|xox[abp]-)(?P<secret_prefixed>(?=[\w-]{0,64}[0-9A-Z])[\w-]{16,4096})",
+    r"(?<=://)[^\s:/@]*+:(?P<secret_in_url>[^\s/@]++)@",
+    r"(?<![.%+-])[.%+-]*+(?P<email>\w[\w.%+-]*+@[\w-]++(?:\.[\w-]++)*\.[^\W\d_]{2,})",
+    r"(?i:(?:\w*_)?(?:token|secret|password|passwd|(?:api|access|secret)[_-]?key))"
+    r"""["']?[ \t]*+[:=][ \t]*+(?:["']|(?=[A-Za-z_+/.-]*+[0-9]))"""
+    r"(?P<secret>[A-Za-z0-9_+/.!#$%&*@-]{7,}[A-Za-z0-9])",
+    r"(?:AKIA|gh[pousr]_|sk-|xox[abp]-)(?P<secret_token>[\w-]{16,})",
+    r"(?:[Bb]earer|Authorization: Basic) +(?P<secret_bearer>[\w.~+/-]{7,}[\w~+/-])",
     r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)",
     rf"(?<![0-9]\.)(?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?[0-9])",
     rf"(?<!:)(?=[A-Fa-f:]{{0,38}}[0-9])(?P<ipv6>{_HEXTET}(?::{_HEXTET}){{7}}"
     rf"|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})(?![\w:])",
     r"(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
-    r"(?:\+1[ .-]?)?(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?!-?[0-9])",
+    r"(?:\+1[ .-]?)?(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[.-]|(?<![0-9] )[2-9][0-9]{2} )"
+    r"[0-9]{3}[ .-][0-9]{4})(?!-?[0-9])",
     r"\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})"
     r"(?P<phone_abroad>(?:[ .()-]{0,2}[0-9]){7,12})(?![0-9])",
     r"(?<![0-9][.,])(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
     r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
 )
 _ANY_PATTERN = re.compile(rf"(?<!\w)(?:{'|'.join(_PATTERNS)})")
-_CLUES = re.compile(r"[0-9@=:_-]|AKIA")
+_CLUES = re.compile(r"[0-9@=:_-]|AKIA|earer ")
 
-_CAPITALISED = r"\p{Lu}[\p{L}'’-]{0,40}\p{Ll}\b"
-_CAPITALISED_RUN = regex.compile(
-    rf"\b(?=\p{{Lu}})(?:(?P<word>{'|'.join(TITLES)})\.|(?P<word>{_CAPITALISED}))"
-    rf"(?: (?:\p{{Lu}}\. )?(?P<word>{_CAPITALISED})){{1,3}}"
+# The only entity that spans lines. One that was cut off ends where its lines of base 64 do.
+_PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----\s*+"
+    r"((?:[^-]|-(?!----))++(?=-----END)|[A-Za-z0-9+/=]++(?:\s++[A-Za-z0-9+/=]{16,})*+)"
 )
-_NAME_LIKE = regex.compile(r"\b\p{Lu}\p{L}*(?:[-'’]\p{L}{2,})*\b")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 # The kinds whose separators are a matter of layout.
 _NUMBERS = {"phone", "card", "ssn", "iban"}
@@ -86,15 +64,32 @@ class Mention(NamedTuple):
     entity: Entity
 
 
-def find_mentions(text: str) -> list[Mention]:
-    """The mentions in a text, in order and without overlaps."""
-    mentions = []
-    for start, end, kind in sorted({*_patterned(text), *_names(text)}, key=_outermost_first):
+def find_mentions(text: str, names: Names | None = None) -> list[Mention]:
+    """The mentions in a text, in order and without overlaps. ``names`` saves finding them again."""
+    names, mentions = names or Names(text), []
+    spans = {(*found.span(1), "secret") for found in _PRIVATE_KEY.finditer(text)}
+    named = (word for word in names.words if word.value in names.genders)
+    spans |= {(start, end, name_entity(value).kind) for start, end, value in named}
+    for start, end, kind in sorted({*_patterned(text), *spans}, key=_outermost_first):
         if not mentions or start >= mentions[-1].end:
             mentions.append(Mention(start, end, Entity(kind, _value(kind, text[start:end]))))
     return mentions
 
 
+def name_entity(value: str) -> Entity:
+    """The entity for one word of a name."""
+    return Entity("given_name" if value in NAME_POOLS else "name", value)
+
+
+def parts_of(entity: Entity) -> list[Entity]:
+    """The entity itself; for an e-mail address, the rest of it and then the words before its @."""
+    if entity.kind != "email":
+        return [entity]
+    owner, domain = entity.value.split("@")
+    rest = Entity("email", f"{_LETTERS.sub(BLANK, owner)}@{domain}")
+    return [rest, *map(name_entity, _LETTERS.findall(owner))]
+
+
 def is_layout(kind: str, character: str) -> bool:
     """Whether a character of a mention is no part of the entity's value."""
     return kind in _NUMBERS and not character.isalnum()
@@ -118,8 +113,7 @@ def _outermost_first(span: tuple[int, int, str]) -> tuple:
 def _value(kind: str, written: str) -> str:
     if kind == "secret" and written.strip(hexdigits):
         return written
-    lowered = written.replace("İ", "I").lower()
-    return "".join(character for character in lowered if not is_layout(kind, character))
+    return "".join(character for character in folded(written) if not is_layout(kind, character))
 
 
 def _patterned(text: str) -> Iterator[tuple[int, int, str]]:
@@ -130,26 +124,15 @@ def _patterned(text: str) -> Iterator[tuple[int, int, str]]:
         end = text.find("\n", clue.end()) + 1 or len(text)
         for match in _ANY_PATTERN.finditer(text, start, end):
             kind = match.lastgroup.partition("_")[0]
-            if _checks_out(kind, _value(kind, match[match.lastgroup])):
+            if _checks_out(match.lastgroup, _value(kind, match[match.lastgroup])):
                 yield *match.span(match.lastgroup), kind
 
 
-def _checks_out(kind: str, value: str) -> bool:
-    """Sixteen digits count as a card even if mistyped. Other numbers need their check digits."""
-    if kind == "card":
+def _checks_out(pattern: str, value: str) -> bool:
+    """Numbers need their check digits, unless there are sixteen. A token is no plain word."""
+    if pattern == "card":
         return len(value) == 16 or luhn_remainder(value) == 0
-    return kind != "iban" or (iban_remainder(value) == 1 and "02" <= value[2:4] <= "98")
-
-
-def _names(text: str) -> Iterator[tuple[int, int, str]]:
-    """Names that a title or a known given name introduces, wherever the text has their parts."""
-    kinds = {}
-    for run in _CAPITALISED_RUN.finditer(text, overlapped=True):
-        first, *rest = run.captures("word")
-        if first in TITLES or (first.lower() in NAME_POOLS and rest[0] != first):
-            for word in [word for word in (first, *rest) if word not in TITLES][:3]:
-                kinds[word.lower()] = "given_name" if word.lower() in NAME_POOLS else "name"
-    if kinds:
-        for word in _NAME_LIKE.finditer(text):
-            if kind := kinds.get(word[0].lower()):
-                yield *word.span(), kind
+    if pattern == "iban":
+        return iban_remainder(value) == 1 and "02" <= value[2:4] <= "98"
+    is_plain = re.fullmatch(r"[A-Za-z][a-z]{,23}(?:[_-][a-z]{,23})*+", value)
+    return pattern not in ("secret_token", "secret_bearer") or not is_plain

@@ -1,8 +1,9 @@
 """Replacing personal data with surrogates that are consistent and distinct across a corpus.
 
-A first scan lists the entities and a few draws of a surrogate for each. Spark then checks those
-against each other and against all real values, and a second scan rewrites the texts. Only keyed
-digests are shuffled or staged for the check, never the personal data.
+A first scan lists the entities with a few draws of a surrogate for each, and the words that may be
+names. Spark then settles each name's gender, checks the draws against each other and against all
+real values, and carries the names that one text confirms to all others. A second scan rewrites the
+texts. Only keyed digests are shuffled or staged for this, never the personal data.
 """
 
 import hmac
@@ -15,99 +16,132 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.batches import annotate
 from kerbside.llm.columns import spare_name, text_digest
-from kerbside.llm.entities import Entity, find_mentions
-from kerbside.llm.surrogates import in_style_of, surrogate
+from kerbside.llm.entities import Entity, find_mentions, name_entity, parts_of
+from kerbside.llm.name_lists import UNKNOWN
+from kerbside.llm.names import Names
+from kerbside.llm.surrogates import in_style_of, put_together, surrogate
 from kerbside.operators.skew import Lookup
 from kerbside.scratch import staged
 
+_FINDINGS = (
+    "claims array<struct<values: array<binary>, gender: string, is_name: boolean>>,"
+    " unexplained array<binary>, ordinary array<binary>"
+)
+
 
 def replace_personal_data(documents: DataFrame, key: bytes, draws: int = 4) -> DataFrame:
     """Rewrite ``text``, and add ``entities``: each surrogate's ``kind``, ``start`` and ``end``.
 
     An entity gets the same surrogate in every document, in the case and layout of each mention,
-    and different entities get different ones. A surrogate that is itself a real value somewhere in
-    the corpus is drawn again. If all ``draws`` collide, as for given names when most are in use,
-    the first stands, which no other entity can have. Whoever has the ``key`` can undo all this.
-
-    Texts are read whole. Null and empty ones, and those without personal data, stay as they are.
-    Repeated rows agree, ids may be null, and two entities that draw the same are ordered by their
-    digests. A column ``entities`` is replaced, and an empty table stays empty.
+    and different entities get different ones. The names in an e-mail address get their own. A word
+    that one text shows to be a name is replaced wherever it is capitalised, unless that text, or
+    more texts than show it, also have it in lower case. A given name has the gender of most of its
+    titles. A surrogate that is itself a real value somewhere in the corpus is drawn again. If all
+    ``draws`` collide, as for common given names when most are in use, the first stands, which no
+    other entity can have. Whoever has the ``key`` can test guesses at the real values.
+
+    Texts are read whole, and entities of any length are replaced whole. Null and empty texts, and
+    those without personal data, stay as they are. Repeated rows agree, ids may be null, and two
+    entities that draw the same are ordered by their digests. A column ``entities`` is replaced, and
+    an empty table stays empty.
     """
-    if not key or draws < 1:
-        raise ValueError("give a key, and at least one draw")
-    digest, redrawn = spare_name(documents, "digest"), spare_name(documents, "redrawn")
-    redraws = _redraws(documents, key, draws).toDF(digest, redrawn)
-    informed = Lookup(redraws, [digest], entries=F.size(redrawn)).join(
-        documents.withColumn(digest, text_digest()), "left"
-    )
+    if not key or draws < 3:
+        raise ValueError("give a key, and at least three draws")
+    digest, decided = spare_name(documents, "digest"), spare_name(documents, "decided")
+    findings = annotate(documents.select("text"), partial(_find, key=key, draws=draws), _FINDINGS)
+    findings = staged(findings.withColumn("digest", text_digest()).drop("text"))
+    decisions = Lookup(_decide(findings).toDF(digest, decided), [digest], entries=F.size(decided))
     return annotate(
-        informed,
+        decisions.join(documents.withColumn(digest, text_digest()), "left"),
         partial(_rewrite, key=key),
         "text string, entities array<struct<kind: string, start: int, end: int>>",
-        F.col(redrawn),
+        F.col(decided),
         F.col("text").isNull(),
-    ).drop(digest, redrawn)
+    ).drop(digest, decided)
 
 
-def _redraws(documents: DataFrame, key: bytes, draws: int) -> DataFrame:
-    """For each text's digest, the entities whose first draw collides and the draw they take."""
-    listed = annotate(
-        documents.select("text"),
-        partial(_claims, key=key, draws=draws),
-        "entities array<array<binary>>",
+def _decide(findings: DataFrame) -> DataFrame:
+    """For each text's digest, the ``entity``, ``gender`` and ``draw`` that it cannot tell alone."""
+    entity = F.col("values")[0]
+    claims = findings.select("digest", F.inline("claims")).withColumn("entity", entity)
+    vote = F.struct(F.col("gender") != UNKNOWN, "texts", "gender", "values")
+    entities = staged(
+        claims.groupBy("entity", "gender", "values")
+        .agg(F.count("*").alias("texts"), F.count_if("is_name").alias("named"))
+        .groupBy("entity")
+        .agg(F.max(vote).alias("vote"), F.sum("named").alias("named"))
+        .select("entity", "named", "vote.gender", "vote.values")
     )
-    mentions = staged(
-        listed.where(F.size("entities") > 0)
-        .select(text_digest().alias("digest"), "entities")
-        .select("digest", F.explode("entities").alias("claims"))
-        .withColumn("entity", F.col("claims")[0])
+    settled = entities.join(_granted_draws(entities), "entity", "left").fillna(0, ["draw"])
+    settled = staged(settled.select("entity", "named", "gender", "draw"))
+
+    def listed(words: str) -> DataFrame:
+        return findings.select("digest", F.explode(words).alias("entity"))
+
+    names = settled.where("named > 0")
+    doubts = Lookup(names, ["entity"]).join(listed("ordinary"), "semi").groupBy("entity").count()
+    trusted = names.join(doubts, "entity", "left").where("named >= coalesce(count, 0)")
+    trusted = trusted.drop("count")
+    unusual = settled.where((F.col("draw") > 0) | (F.col("gender") != UNKNOWN))
+    return (
+        Lookup(unusual, ["entity"])
+        .join(claims.select("digest", "entity"))
+        .unionByName(Lookup(trusted, ["entity"]).join(listed("unexplained")))
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct("entity", "gender", "draw")))
     )
+
+
+def _granted_draws(entities: DataFrame) -> DataFrame:
+    """Each entity's first draw that collides with nothing, if it has one."""
     # Draw -1 is the real value, so it beats every surrogate, and a first draw beats all later ones.
-    granted = (
-        mentions.select("entity", F.posexplode("claims").alias("place", "value"))
+    return (
+        entities.select("entity", F.posexplode("values").alias("place", "value"))
         .groupBy("value")
         .agg(F.min(F.struct((F.col("place") - 1).alias("draw"), "entity")).alias("winner"))
         .select("winner.*")
-    )
-    moved = (
-        granted.where(F.col("draw") >= 0)
+        .where(F.col("draw") >= 0)
         .groupBy("entity")
         .agg(F.min("draw").alias("draw"))
-        .where(F.col("draw") > 0)
-    )
-    return (
-        Lookup(moved, ["entity"])
-        .join(mentions.select("digest", "entity"))
-        .groupBy("digest")
-        .agg(F.collect_set(F.struct("entity", "draw")))
     )
 
 
 def _tag(kind: str, value: str, key: bytes) -> bytes:
-    return hmac.digest(key, f"tag {kind} {value}".encode(), "sha256")[:16]
+    return hmac.digest(key, f"tag {kind.removeprefix('given_')} {value}".encode(), "sha256")[:16]
 
 
-def _claims(texts: pa.Array, key: bytes, draws: int) -> Iterator[tuple]:
-    """For each entity of each text, the digests of its value and of its draws."""
+def _find(texts: pa.Array, key: bytes, draws: int) -> Iterator[tuple]:
+    """The ``_FINDINGS`` of each text. A claim lists an entity's real value and then its draws."""
+    tag = cache(partial(_tag, key=key))
 
     @cache
-    def claims(entity: Entity) -> list[bytes]:
-        values = entity.value, *(surrogate(entity, key, draw) for draw in range(draws))
-        return [_tag(entity.kind, value, key) for value in values]
+    def claim(entity: Entity, gender: str | None) -> tuple:
+        drawn = (surrogate(entity, key, draw, gender) for draw in range(draws))
+        values = [tag(entity.kind, value) for value in (entity.value, *drawn)]
+        return values, gender or UNKNOWN, gender is not None
 
     for text in texts.to_pylist():
-        yield ([claims(entity) for entity in {found.entity for found in find_mentions(text)}],)
-
-
-def _rewrite(texts: pa.Array, redraws: pa.Array, nulls: pa.Array, key: bytes) -> Iterator[tuple]:
-    drawn = cache(surrogate)
-    for text, moved, is_null in zip(texts.to_pylist(), redraws.to_pylist(), nulls.to_pylist()):
-        draws = {redraw["entity"]: redraw["draw"] for redraw in moved or ()}
-        parts, entities, done, growth = [], [], 0, 0
-        for start, end, entity in find_mentions(text):
-            value = drawn(entity, key, draws.get(_tag(*entity, key), 0))
-            written = in_style_of(text[start:end], entity.kind, value)
-            parts += text[done:start], written
+        names = Names(text)
+        genders = {name_entity(value): gender for value, gender in names.genders.items()}
+        parts = {part for found in find_mentions(text, names) for part in parts_of(found.entity)}
+        others = [], []
+        for value in {word.value for word in names.words} - names.genders.keys():
+            others[names.is_ordinary(value)].append(tag("name", value))
+        yield [claim(part, genders.get(part)) for part in parts], *others
+
+
+def _rewrite(texts: pa.Array, decisions: pa.Array, nulls: pa.Array, key: bytes) -> Iterator[tuple]:
+    drawn, tag = cache(surrogate), cache(partial(_tag, key=key))
+    for text, decided, is_null in zip(texts.to_pylist(), decisions.to_pylist(), nulls.to_pylist()):
+        names = Names(text)
+        if choices := {own["entity"]: (own["draw"], own["gender"]) for own in decided or ()}:
+            carried = (word.value for word in names.words if tag("name", word.value) in choices)
+            names.genders |= {value: UNKNOWN for value in carried if not names.is_ordinary(value)}
+        pieces, entities, done, growth = [], [], 0, 0
+        for start, end, entity in find_mentions(text, names):
+            values = [drawn(part, key, *choices.get(tag(*part), ())) for part in parts_of(entity)]
+            written = in_style_of(text[start:end], entity.kind, put_together(values))
+            pieces += text[done:start], written
             entities.append((entity.kind, start + growth, start + growth + len(written)))
             done, growth = end, growth + len(written) - (end - start)
-        yield None if is_null else "".join(parts) + text[done:], entities
+        yield None if is_null else "".join(pieces) + text[done:], entities

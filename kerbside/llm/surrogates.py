@@ -2,7 +2,8 @@
 
 A value is a sequence of symbols, each from an alphabet of its like: digits, Greek vowels, women's
 names. The key picks one cycle through all sequences of that format, and the surrogate is the next
-on it. So no value stands for itself, and no two values share a surrogate in the same draw.
+on it. So no value stands for itself, and no two values share a surrogate in the same draw. Only a
+given name that is on no list may draw what another has, which the check for collisions settles.
 """
 
 import hmac
@@ -12,7 +13,8 @@ from hashlib import shake_256
 from math import prod
 from string import ascii_lowercase, ascii_uppercase, digits, hexdigits
 
-from kerbside.llm.entities import NAME_POOLS, Entity, iban_remainder, is_layout, luhn_remainder
+from kerbside.llm.entities import BLANK, Entity, iban_remainder, is_layout, luhn_remainder
+from kerbside.llm.name_lists import NAME_POOLS, SPARE_NAMES
 
 # Vowels and consonants by script. Keeping them apart leaves a name pronounceable.
 _SOUNDS = (
@@ -35,9 +37,16 @@ _GENDERED_ENDINGS = """
 _OCTETS = [[str(n) for n in range(256) if len(str(n)) == length] for length in (1, 2, 3)]
 _FEISTEL_ROUNDS = 10
 
+# A longer value is replaced in pieces of this many symbols, each keyed by all those before it.
+_PIECE = 128
 
-def surrogate(entity: Entity, key: bytes, draw: int = 0) -> str:
-    """The value that stands for an entity. Each ``draw`` is an independent choice."""
+
+def surrogate(entity: Entity, key: bytes, draw: int = 0, gender: str | None = None) -> str:
+    """The value that stands for an entity. Each ``draw`` is an independent choice.
+
+    A name with a ``gender`` first draws a spare given name, then two, and from then on one with a
+    made-up second part that is its alone.
+    """
     kind, value = entity
     cycle = hmac.digest(key, f"surrogate {kind} {draw}".encode(), "sha256")
 
@@ -48,9 +57,16 @@ def surrogate(entity: Entity, key: bytes, draw: int = 0) -> str:
     match kind:
         case "given_name":
             return _next([value], [NAME_POOLS[value]], cycle)[0]
+        case "name" if spare := SPARE_NAMES.get((_script(value[0]).lower(), gender)):
+            first, second = hmac.digest(cycle, value.encode(), "sha256")[:2]
+            further = [[], [spare[second % len(spare)]], [surrogate(entity, key, draw)]]
+            joint = "" if _script(value[0]) == "CJK" else "-"
+            return joint.join([spare[first % len(spare)], *further[min(draw, 2)]])
         case "name":
             endings = filter(value[2:].endswith, _GENDERED_ENDINGS)
-            return replace(0, len(value) - max(map(len, endings), default=1))
+            kept = max(map(len, endings), default=len(value) > 2 and value.islower())
+            made_up = replace(0, len(value) - kept)
+            return surrogate(Entity(kind, made_up), key, draw) if made_up in NAME_POOLS else made_up
         case "email":
             return replace(0, value.rindex("."))
         case "phone":
@@ -72,15 +88,28 @@ def surrogate(entity: Entity, key: bytes, draw: int = 0) -> str:
             return replace(0, len(value), (digits, *letters, ascii_uppercase[6:]))
 
 
+def put_together(values: Sequence[str]) -> str:
+    """The surrogate of an entity, from those of its ``parts_of``."""
+    whole, *names = values
+    pieces = whole.split(BLANK, len(names))
+    return "".join(piece + name for piece, name in zip(pieces, [*names, ""]))
+
+
 def in_style_of(written: str, kind: str, value: str) -> str:
     """A surrogate ``value`` with the separators and the capitals of the ``written`` mention."""
-    if kind == "given_name":
-        return value.upper() if written.isupper() else value.capitalize()
+    if kind.endswith("name") and (written.istitle() or len(value) != len(written)):
+        return value.upper() if written.isupper() else value.title()
+    if kind == "email" and len(value) != len(written):
+        return value.upper() if written.isupper() else value
     symbols = iter(value)
     styled = (old if is_layout(kind, old) else next(symbols) for old in written)
     return "".join(new.upper() if old.isupper() else new for old, new in zip(written, styled))
 
 
+def _script(letter: str) -> str:
+    return unicodedata.name(letter, "").partition(" ")[0]
+
+
 def _alphabet(character: str, classes: Sequence[str]) -> str:
     """Its class; for a letter without one, its neighbours in the same script; or else itself."""
     for members in classes:
@@ -90,7 +119,7 @@ def _alphabet(character: str, classes: Sequence[str]) -> str:
     def script(letter: str) -> str | None:
         is_plain = letter.isalpha() and letter.upper().lower() == letter
         is_free = is_plain and not any(letter in members for members in classes)
-        return unicodedata.name(letter, "").partition(" ")[0] if is_free else None
+        return _script(letter) if is_free else None
 
     if not (own := script(character)):
         return character
@@ -101,6 +130,15 @@ def _alphabet(character: str, classes: Sequence[str]) -> str:
 
 def _next(symbols: Sequence[str], alphabets: Sequence[Sequence[str]], cycle: bytes) -> list[str]:
     """The sequence after this one in a keyed order of all that the ``alphabets`` can spell."""
+    following = []
+    for start in range(0, len(symbols), _PIECE):
+        piece = slice(start, start + _PIECE)
+        following += _next_piece(symbols[piece], alphabets[piece], cycle)
+        cycle = hmac.digest(cycle, "".join(symbols[piece]).encode(), "sha256")
+    return following
+
+
+def _next_piece(symbols: Sequence[str], alphabets: Sequence[Sequence[str]], cycle: bytes) -> list:
     size, number = prod(map(len, alphabets)), 0
     for symbol, alphabet in zip(symbols, alphabets):
         number = number * len(alphabet) + alphabet.index(symbol)
