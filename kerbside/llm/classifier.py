@@ -5,6 +5,7 @@ indicator is scaled by the log-count ratio of the two classes, a hinge-loss mode
 coordinate descent (Hsieh et al., 2008), and Platt's method turns its margins into probabilities.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import inf, tanh
@@ -21,6 +22,8 @@ from kerbside.llm.words import Words, string_hashes
 from kerbside.operators.skew import Lookup
 from kerbside.scratch import staging
 
+log = logging.getLogger(__name__)
+
 # N-grams are hashed into a fixed number of features, so a model takes 4 MB on any corpus.
 WORD_FEATURES, SHAPE_FEATURES = 1 << 20, 1 << 16
 FEATURES = WORD_FEATURES + SHAPE_FEATURES
@@ -73,7 +76,9 @@ def train_quality_model(
     ``max_examples`` texts or with the one that reaches ``max_bytes``.
 
     Without both classes in the sample, every text scores the same: 0 if it has only bad texts, and
-    else 1, so that nothing is rejected without evidence.
+    else 1, so that nothing is rejected without evidence. Where the sample is too small to calibrate
+    on, because a class has under three texts or held-out margins do not rise with the label, the
+    model's own margins are scaled so that the mean bad text scores 0.12 and the mean good one 0.88.
     """
     label = F.col("label").cast("int")
     examples = labelled.where(label.isin(0, 1)).select(plain_text().alias("text"), label)
@@ -83,18 +88,15 @@ def train_quality_model(
     if len(set(labels)) < 2:
         return QualityModel(np.zeros(FEATURES, np.float32), inf if labels.all() else -inf)
 
-    # Margins on a model's own examples are too good, so those for calibration come from others.
-    folds = np.argsort(np.argsort(labels, kind="stable")) % _CALIBRATION_FOLDS
-    margins = np.zeros(len(labels))
-    for fold in range(_CALIBRATION_FOLDS):
-        held, used = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
-        unaware = counts.copy()
-        for n in held:
-            unaware[labels[n], features[n]] -= 1
-        partial = _fit(unaware, [features[n] for n in used], labels[used], cost)
-        margins[held] = [partial.margin(features[n]) for n in held]
-    slope, intercept = _calibrate(margins, labels)
-    model = _fit(counts, features, labels, cost)
+    model, slope, intercept = _fit(counts, features, labels, cost), 0.0, 0.0
+    if np.bincount(labels).min() >= _CALIBRATION_FOLDS:
+        slope, intercept = _calibrate(_held_out_margins(counts, features, labels, cost), labels)
+    if slope <= 0:
+        log.warning("the labelled texts do not suffice to calibrate the quality scores")
+        margins = np.array([model.margin(own) for own in features])
+        bad, good = (margins[labels == label].mean() for label in (0, 1))
+        slope = 4 / (good - bad) if good > bad else 1.0
+        intercept = -slope * (good + bad) / 2
     return QualityModel((slope * model.weights).astype(np.float32), slope * model.bias + intercept)
 
 
@@ -159,6 +161,8 @@ def dual_coordinate_descent(
                 multipliers[n], worst = best, max(worst, abs(gradient))
         if worst < tolerance:
             break
+    else:
+        log.warning("the solver stopped after %d passes with a gradient of %.3g", max_passes, worst)
     return weights, float(bias)
 
 
@@ -169,18 +173,39 @@ def _indicators(features: np.ndarray) -> np.ndarray:
     return np.repeat(np.maximum(sizes, 1) ** -0.5, sizes)
 
 
-def _fit(
-    counts: np.ndarray, features: Sequence[np.ndarray], labels: np.ndarray, cost: float
-) -> QualityModel:
+def log_count_ratios(counts: np.ndarray) -> np.ndarray:
+    """How much likelier each feature is in good texts, from its ``counts`` in bad and good ones."""
     # Smoothing in proportion to the classes' sizes gives a feature that neither has the ratio 0.
     sizes = counts.sum(axis=1, keepdims=True) + 1
     bad, good = counts / sizes + 1 / sizes.min()
-    ratios = np.log(good / bad)
+    return np.log(good / bad)
+
+
+def _fit(
+    counts: np.ndarray, features: Sequence[np.ndarray], labels: np.ndarray, cost: float
+) -> QualityModel:
+    ratios = log_count_ratios(counts)
     examples = [(own, ratios[own] * _indicators(own)) for own in features]
     weights, bias = dual_coordinate_descent(examples, 2 * labels - 1, FEATURES, cost)
     return QualityModel(weights * ratios, bias)
 
 
+def _held_out_margins(
+    counts: np.ndarray, features: Sequence[np.ndarray], labels: np.ndarray, cost: float
+) -> np.ndarray:
+    """Each example's margin in a model that has not seen it, since one that has is too sure."""
+    folds = np.argsort(np.argsort(labels, kind="stable")) % _CALIBRATION_FOLDS
+    margins = np.zeros(len(labels))
+    for fold in range(_CALIBRATION_FOLDS):
+        held, used = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
+        unaware = counts.copy()
+        for n in held:
+            unaware[labels[n], features[n]] -= 1
+        partial = _fit(unaware, [features[n] for n in used], labels[used], cost)
+        margins[held] = [partial.margin(features[n]) for n in held]
+    return margins
+
+
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and intercept from margins to log-odds, by Newton's method (Platt, 1999)."""
     good, bad = labels.sum(), (1 - labels).sum()

@@ -1,9 +1,12 @@
 """The solver against the optimum, and the classifier on made-up junk and held-out documents."""
 
+from itertools import product
+from math import log
 from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbside.llm import classifier, queries
@@ -98,3 +101,57 @@ def test_held_out_documents_are_classified(spark, samples):
     for label in (0, 1):
         held = [row for row in scored if row.held_out and truth.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in held]) >= 0.95
+
+
+def test_the_solver_equals_trying_every_set_of_support_vectors():
+    random = np.random.default_rng(1)
+    points, signs = random.normal(size=(7, 2)), np.array([1, 1, 1, 1, -1, -1, -1])
+    signed = signs[:, None] * np.column_stack([points, np.ones(7)])
+    lines = []
+    for roles in map(np.array, product(["beyond", "on", "inside"], repeat=7)):
+        on, pull = signed[roles == "on"], signed[roles == "inside"].sum(axis=0)
+        lines.append(pull + np.linalg.pinv(on) @ (1 - on @ pull))
+    best = min(lines, key=lambda line: line @ line / 2 + np.maximum(1 - signed @ line, 0).sum())
+
+    sparse = [(np.arange(2), point) for point in points]
+    found = dual_coordinate_descent(sparse, signs, 2, 1.0, 1e-10, max_passes=5000)
+
+    assert np.append(*found) == pytest.approx(best, abs=1e-6)
+
+
+def test_a_solver_that_runs_out_of_passes_says_so(caplog):
+    same = [(np.arange(1), np.ones(1))] * 2
+    dual_coordinate_descent(same, np.array([1, -1]), 1, 100.0, max_passes=2)
+    assert "stopped after 2 passes" in caplog.text
+
+
+def test_log_count_ratios_equal_counting_the_texts_of_each_class(spark):
+    rows = examples(4, 40) * 2
+    features = classifier.feature_sets(pa.array([text for text, _ in rows]))
+    sets = [[set(own) for own, row in zip(features, rows) if row[1] == label] for label in (0, 1)]
+    sizes = [1 + sum(map(len, texts)) for texts in sets]
+
+    def share(feature, label):
+        return sum(feature in text for text in sets[label]) / sizes[label] + 1 / min(sizes)
+
+    expected = np.zeros(classifier.FEATURES)
+    for feature in set().union(*sets[0], *sets[1]):
+        expected[feature] = log(share(feature, 1) / share(feature, 0))
+
+    counts = classifier._class_counts(table(spark, rows, LABELLED))
+    assert np.allclose(classifier.log_count_ratios(counts), expected)
+
+
+@pytest.mark.parametrize("good", [1, 40])
+def test_a_single_bad_text_still_scores_below_the_good_ones(spark, good):
+    random = Random(good)
+    rows = [(junk(random, 0), 0), *((prose(random, 40), 1) for _ in range(good))]
+    labelled = table(spark, rows, LABELLED)
+    scored = score_quality(labelled, train_quality_model(labelled))
+    assert rows_of(scored, "label", "predicted") == [(0, 0)] + [(1, 1)] * good
+
+
+def test_a_score_right_on_the_threshold_is_good(spark):
+    undecided = QualityModel(np.zeros(classifier.FEATURES, np.float32), 0.0)
+    scored = score_quality(table(spark, [(1, "any")]), undecided, threshold=0.5)
+    assert rows_of(scored, "score", "predicted") == [(0.5, 1)]
