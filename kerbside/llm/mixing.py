@@ -37,7 +37,7 @@ class SourceMix:
     A null source is a source, and one whose weight is null or not positive is left out. A document
     with a null or blank text has size 0 and is never taken. Repeated rows and rows without an id
     are documents like any other. Equal finish times go by source. An empty table gives an empty
-    mix, and other columns play no part.
+    mix. Other columns only order rows that agree in id, source and text.
     """
 
     def __init__(
@@ -53,11 +53,10 @@ class SourceMix:
         self._documents = documents
         self._max_epochs = max_epochs
         self._draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
-        sizes = staged(
-            documents.select(
-                "doc_id", "source", self._draw.alias("draw"), word_count().alias("size")
-            )
-        )
+        # Together with the draw, this tells apart any two rows that differ in some column.
+        self._rest = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
+        own = self._draw.alias("draw"), self._rest.alias("rest"), word_count().alias("size")
+        sizes = staged(documents.select("doc_id", "source", *own))
         sources = number_rows(
             sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
             [F.asc_nulls_last("source")],
@@ -99,12 +98,12 @@ class SourceMix:
         ``epoch`` and ``mix_offset`` are added, or replaced. Sort by the latter to read the mix.
         """
         # With plain columns as the key, dropping repeats and joining share one shuffle.
-        draw, document = key = [spare_name(self._documents, name) for name in ("draw", "document")]
-        own_id = F.xxhash64("doc_id").alias(document)
-        served = self._served().select(F.col("draw").alias(draw), own_id, "epoch", "mix_offset")
+        draw, rest = key = [spare_name(self._documents, name) for name in ("draw", "rest")]
+        added = ["epoch", "mix_offset"]
+        served = self._served().select("draw", "rest", *added).toDF(*key, *added)
         return (
-            self._documents.drop("epoch", "mix_offset")
-            .select("*", self._draw.alias(draw), own_id)
+            self._documents.select("*", self._draw.alias(draw), self._rest.alias(rest))
+            .drop(*added)
             .dropDuplicates(key)
             .join(served, key)
             .drop(*key)
@@ -151,7 +150,7 @@ def _queues(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     queued = Lookup(figures, ["source_key"]).join(sizes.select("*", source_key)).drop("source_key")
     earlier_sources = F.col("source_end") - F.col("source_size")
     return (
-        _with_running_total(queued, ["source_no", "draw", "doc_id"], "size", "sent")
+        _with_running_total(queued, ["source_no", "draw", "rest"], "size", "sent")
         .withColumn("sent", F.col("sent") - earlier_sources)
         .drop("source_end")
     )

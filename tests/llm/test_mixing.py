@@ -1,6 +1,7 @@
 """Targets worked out by hand, and the order and the end of the mix against their definitions."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import accumulate
 from random import Random
 
@@ -104,3 +105,38 @@ def test_odd_rows_have_defined_results(spark):
 def test_nothing_to_mix(spark, rows):
     mix = training_mix(table(spark, rows, DOCUMENTS))
     assert mix.rows().isEmpty() and mix.shares().count() == len(rows)
+
+
+def test_the_mix_equals_serving_the_queues_one_document_at_a_time(spark):
+    random, weights = Random(1), {"a": 4, "b": 2, "c": 1, None: 1}
+    sizes = [size for _ in range(64) for size in random.choice([(1, 3), (2, 2), (3, 1)])]
+    rows = [(n, list(weights)[n // 32], "w " * size) for n, size in enumerate(sizes)]
+    documents = table(spark, rows, DOCUMENTS)
+    shuffled = documents.orderBy(F.xxhash64(F.lit(0), "doc_id", "source", "text")).collect()
+    queues = {name: [row.doc_id for row in shuffled if row.source == name] * 3 for name in weights}
+    sent, expected = Counter(), []
+
+    def finish_time(name):
+        return Fraction(sent[name] + sizes[queues[name][0]], weights[name])
+
+    while True:
+        waiting = [name for name in weights if sent[name] < 32 * weights[name]]
+        name = min(waiting or weights, key=finish_time)
+        if sent.total() + sizes[doc_id := queues[name][0]] > 256:
+            break
+        expected.append((sent.total(), doc_id, float(8 * finish_time(name))))
+        sent[name] += sizes[queues[name].pop(0)]
+
+    weight = F.when(F.col("source") == "a", 4).when(F.col("source") == "b", 2).otherwise(1)
+    schedule = SourceMix(documents, weight, budget=1, max_epochs=3).schedule()
+
+    assert rows_of(schedule, "mix_offset", "doc_id", "finish_time") == expected
+    assert len({time for *_, time in expected}) < 0.9 * len(expected)
+
+
+def test_rows_that_differ_only_in_other_columns_both_come_out(spark):
+    rows = [(None, "s", "a b", "en", None), (None, "s", "a b", "fr", None)]
+    rows.append((None, "s", "a b", None, "en"))
+    documents = table(spark, rows, f"{DOCUMENTS}, lang string, rest string")
+    taken = SourceMix(documents, F.lit(1)).rows()
+    assert rows_of(taken, *documents.columns) == rows_of(documents)
