@@ -15,6 +15,7 @@ JOBS = (
     queries.benchmark_leaks,
     queries.pii_surrogates,
     queries.formatted_chats,
+    queries.chat_digests,
     queries.source_mix,
     queries.shard_assignment,
     queries.text_likelihoods,

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.columns import plain_text
 from kerbside.operators.keyed import highest_per_key
-from kerbside.operators.ranking import top_rows
-from kerbside.operators.skew import join_around_hot_keys, with_group_totals
+from kerbside.operators.ranking import number_rows, top_rows
+from kerbside.operators.skew import hot_key_filter, join_around_hot_keys, with_group_totals
 from kerbside.scratch import staged
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
@@ -26,6 +26,12 @@ _PATH = ["conv_id", "branch_rank", "leaf_id", "branch_score"]
 # What a missing turn counts as: after all others.
 _UNNUMBERED = 2**63 - 1
 
+# A conversation that would hold up a task is rendered in pieces of this many turns.
+PIECE_TURNS = 1024
+
+# A span is looked up among stretches of this many characters, not by counting from the start.
+_STRETCH = 256
+
 
 def escape(text: Column) -> Column:
     """The text with no marker left in it."""
@@ -51,14 +57,38 @@ def read_turns(formatted: Column) -> Column:
 def read_loss_texts(formatted: Column, spans: Column) -> Column:
     """The unescaped text under each span of a loss mask."""
 
-    def read(wide: Column, span: Column) -> Column:
-        # The character before the span comes along, or a leading U+FEFF would pass for a BOM.
-        piece = F.substr(wide, 4 * span["start"] - 3, 4 * span["length"] + 4)
-        return unescape(F.substr(F.decode(piece, "UTF-32"), F.lit(2)))
+    def read(stretches: Column, span: Column) -> Column:
+        first, skipped = F.floor(span["start"] / _STRETCH), span["start"] % _STRETCH
+        needed = F.ceil((skipped + span["length"]) / _STRETCH)
+        around = F.array_join(F.slice(stretches, (first + 1).cast("int"), needed.cast("int")), "")
+        return unescape(F.substr(around, skipped + 1, span["length"]))
+
+    once = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_STRETCH}}}+"), 0))
+    return F.transform(once, lambda cut: F.transform(spans, lambda span: read(cut, span)))[0]
+
 
-    # With four bytes to a character, a span is found without counting from the start of the text.
-    once = F.array(F.encode(formatted, "UTF-32"))
-    return F.transform(once, lambda wide: F.transform(spans, lambda span: read(wide, span)))[0]
+def digest_conversations(chats: DataFrame) -> DataFrame:
+    """Read formatted conversations back, and digest them to show that nothing was lost or added.
+
+    Returns ``conv_id``, ``n_turns``, ``turns_sha256`` over a line each for every role and text,
+    ``loss_chars`` and ``loss_sha256`` of all that the mask covers, and ``formatted_chars``.
+    """
+    formatted, line_break = F.col("formatted"), F.lit("\n")
+    read_back = chats.select(
+        "conv_id",
+        read_turns(formatted).alias("turns"),
+        F.array_join(read_loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], line_break, t["text"], line_break))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
 
 
 def format_conversations(
@@ -68,14 +98,15 @@ def format_conversations(
 
     Returns ``conv_id``, ``branch_rank``, ``leaf_id``, ``branch_score``, ``n_turns``, ``formatted``
     and ``loss_spans``: the ``start``, from 0, and ``length`` in code points of each text of
-    ``loss_roles``. However large a tree is, only its chosen paths are ever gathered in one task.
+    ``loss_roles``. However large a tree is, many tasks render it, and only the finished pieces of
+    a chosen path meet in one.
 
     A null role or text is empty. Of rows with the same ids the best scored counts. Texts and paths
     may have any length. No messages give no rows, and other columns play no part.
     """
     paths = staged(best_paths(messages, branches))
     chosen = _distinct_messages(messages, "role", "text").join(paths, _MESSAGE, "semi")
-    return _render(paths, chosen, loss_roles)
+    return _render(paths, chosen, loss_roles, hot_key_filter(paths, ["conv_id"]))
 
 
 def format_log(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
@@ -83,13 +114,28 @@ def format_log(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) ->
 
     Each turn replies to the one before it. Every row with a ``conv_id`` is kept, repeated or not.
     Those without a turn come last, and those with the same turn go by role and text, nulls last.
-    The texts are shuffled once.
+    The texts are shuffled once, but for those of a very long log, which a range sort numbers first.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED))
-    said = turns.select("conv_id", number.alias("message_id"), "role", "text")
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED)).alias("message_id")
+    said = turns.dropna(subset="conv_id").select("conv_id", number, "role", "text")
+    if (is_hot := hot_key_filter(said, ["conv_id"])) is None:
+        chain = _chained(said)
+    else:
+        short = said.where(~is_hot)
+        numbered = number_rows(said.where(is_hot), [*_MESSAGE, *_among_equals()], "place")
+        long = numbered.select("conv_id", F.col("place").alias("message_id"), "role", "text")
+        chain = _chained(short).union(long.select(*_MESSAGE, F.col("message_id") - 1))
+        said = short.union(long)
+    return _render(best_paths(chain.withColumn("score", F.lit(0))), said, loss_roles, is_hot)
+
+
+def _chained(said: DataFrame) -> DataFrame:
     before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
-    chain = said.select(*_MESSAGE).distinct().withColumns({"parent_id": before, "score": F.lit(0)})
-    return _render(best_paths(chain), said.dropna(subset="conv_id"), loss_roles)
+    return said.select(*_MESSAGE).distinct().withColumn("parent_id", before)
+
+
+def _among_equals() -> list[Column]:
+    return [F.asc_nulls_last("role"), F.asc_nulls_last("text")]
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -174,8 +220,20 @@ def _messages_on(paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return rows
 
 
-def _render(paths: DataFrame, said: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
-    """Format ``paths`` with what was ``said``. One shuffle serves to match, order and gather."""
+def _render(
+    paths: DataFrame, said: DataFrame, loss_roles: Sequence[str], is_hot: Column | None
+) -> DataFrame:
+    """Format ``paths`` with what was ``said``: hot conversations in pieces, and the rest whole."""
+    if is_hot is None:
+        return _render_whole(paths, said, loss_roles)
+    paths = staged(paths)
+    whole = _render_whole(paths.where(~is_hot), said.where(~is_hot), loss_roles)
+    pieces = _render_pieces(paths.where(is_hot), said.where(is_hot), loss_roles)
+    return whole.unionByName(_put_together(pieces))
+
+
+def _render_whole(paths: DataFrame, said: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    """One shuffle serves to match, order and gather."""
     place = F.struct(*paths.drop(*_MESSAGE).columns).alias("place")
     turns = (
         said.select(*_MESSAGE, "role", "text")
@@ -185,9 +243,40 @@ def _render(paths: DataFrame, said: DataFrame, loss_roles: Sequence[str]) -> Dat
         .where(F.isnull("place"))
         .select("conv_id", "role", "text", F.inline("places"))
     )
+    return _write_out(turns, _PATH, loss_roles)
+
+
+def _render_pieces(paths: DataFrame, said: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = (
+        paths.join(said.select(*_MESSAGE, "role", "text"), _MESSAGE)
+        .withColumn("piece", F.floor(F.col("depth") / PIECE_TURNS))
+        .repartition(tasks, "conv_id", "branch_rank", "piece")
+    )
+    return staged(_write_out(turns, [*_PATH, "piece"], loss_roles))
+
+
+def _put_together(pieces: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy(*_PATH).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    moved = F.transform("loss_spans", lambda s: s.withField("start", s["start"] + F.col("offset")))
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "formatted")))
+    offset = F.zeroifnull(F.sum(F.length("formatted")).over(earlier)).cast("int")
+    return (
+        pieces.withColumn("offset", offset)
+        .groupBy(*_PATH)
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            F.array_join(in_order["formatted"], "").alias("formatted"),
+            F.sort_array(F.flatten(F.collect_list(moved))).alias("loss_spans"),
+        )
+    )
+
+
+def _write_out(turns: DataFrame, key: list[str], loss_roles: Sequence[str]) -> DataFrame:
+    """The ``turns`` of each ``key`` as one text, in order of ``depth``."""
     so_far = (
-        Window.partitionBy("conv_id", "branch_rank")
-        .orderBy("depth", F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+        Window.partitionBy(*key)
+        .orderBy("depth", *_among_equals())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     written = F.concat(F.lit(OPEN), escape(plain_text("role")), F.lit(BODY), "body", F.lit(CLOSE))
@@ -201,7 +290,7 @@ def _render(paths: DataFrame, said: DataFrame, loss_roles: Sequence[str]) -> Dat
         .withColumn("written", written)
         .withColumn("end", F.sum(F.length("written")).over(so_far))
         .withColumn("span", F.when(F.col("role").isin(*loss_roles), span))
-        .groupBy(*_PATH)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(in_order["written"], "").alias("formatted"),

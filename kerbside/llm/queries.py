@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.chat import format_log
+from kerbside.llm.chat import digest_conversations, format_log
 from kerbside.llm.classifier import score_quality, train_quality_model, with_labels
 from kerbside.llm.columns import SPACE
 from kerbside.llm.context_tree import ContextTree
@@ -69,6 +69,11 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_log(load(spark, data_dir, "conversations"))
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each conversation's turns and loss mask, as read back from its formatted text."""
+    return digest_conversations(formatted_chats(spark, data_dir))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that an earlier one has."""
     cleaned = remove_repeated_passages(load(spark, data_dir, "documents"), window=13)

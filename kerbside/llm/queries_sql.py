@@ -83,6 +83,29 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
 
+def digests_of(conversations: str) -> str:
+    """The digests of a table or subquery of ``conversations``."""
+    return f"""
+WITH turns AS (
+    SELECT conv_id, coalesce(role, '') AS speaker, coalesce(text, '') AS said,
+        row_number() OVER (PARTITION BY conv_id ORDER BY turn, role, text) AS place
+    FROM {conversations}),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(speaker || chr(10) || said || chr(10), '' ORDER BY place) AS transcript,
+        string_agg(if(speaker = 'assistant', said, ''), '' ORDER BY place) AS loss
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256,
+    length(loss) AS loss_chars, sha256(loss) AS loss_sha256,
+    length(transcript) + 18 * n_turns
+        + len(regexp_extract_all(transcript, '<\\\\*(turn|text|/turn)>')) AS formatted_chars
+FROM joined
+"""
+
+
+CHAT_DIGESTS = digests_of("conversations")
+
+
 def training_triples(embeddings: str) -> str:
     """The hard negatives in a table or subquery of ``embeddings``."""
     return f"""

@@ -5,7 +5,9 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from kerbside.llm import chat
 from kerbside.llm.chat import format_conversations, format_log, read_loss_texts, read_turns
+from kerbside.operators import skew
 from tests.llm.support import plan_of, table, with_clashes
 from tests.support import rows_of
 
@@ -101,3 +103,26 @@ def test_a_long_log_among_short_ones_keeps_its_order_and_is_shuffled_once(spark)
     found = [turns for _, _, turns, _ in read_back(chats)]
     assert found == [[("user", "before")], long, [("user", "after")]]
     assert plan_of(chats).partition("Union")[0].count("Exchange") == 1
+
+
+def test_a_log_with_a_third_of_all_turns_is_ordered_and_rendered_by_many_tasks(spark, monkeypatch):
+    random, seen = Random(1), {}
+    roles, texts = ["user", "assistant", None], ["🚍" * 300, "<turn>", "", None, "x\n" * 90]
+    places = [(0, random.choice([None, 3, turn])) for turn in range(60)]
+    places += [(conv_id, turn) for conv_id in range(1, 41) for turn in range(3)]
+    rows = [(*place, random.choice(roles), random.choice(texts)) for place in places]
+    monkeypatch.setattr(skew, "_PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(chat, "PIECE_TURNS", 4)
+    for step in (chat._chained, chat._put_together):
+        monkeypatch.setattr(chat, step.__name__, lambda own, s=step: s(seen.setdefault(s, own)))
+
+    found = read_back(format_log(table(spark, rows, TURNS)))
+
+    rows.sort(key=lambda row: [(value is None, value) for value in row])
+    said = [[(row[2] or "", row[3] or "") for row in rows if row[0] == n] for n in range(41)]
+    answers = [[text for role, text in turns if role == "assistant"] for turns in said]
+    assert found == [(n, 1, said[n], answers[n]) for n in range(41)]
+    windowed, pieces = seen.values()
+    per_task = pieces.groupBy(F.input_file_name()).sum("n_turns").collect()
+    assert windowed.where("conv_id = 0").isEmpty() and max(turns for _, turns in per_task) < 30

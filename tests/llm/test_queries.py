@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, rows_of
         "similarity_components",
         "quality_rules",
         "substring_dedup",
+        "chat_digests",
         "hard_negatives",
         "spelling_variants",
     ],
