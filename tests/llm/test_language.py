@@ -1,5 +1,6 @@
 """Language mixtures on made-up languages, and accuracy on held-out sample documents."""
 
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ from kerbside.llm.language import (
     LanguageModel,
     fit_proportions,
     identify_languages,
+    select_mixture,
     train_language_model,
 )
 from kerbside.llm.tables import load
@@ -82,3 +84,28 @@ def test_held_out_documents_are_identified(spark, samples):
     truth = load(spark, samples / "sf0.01", "documents").select("doc_id", "lang")
     found = queries.language_id(spark, samples / "sf0.01").where("held_out").join(truth, "doc_id")
     assert np.mean([row.lang == row.lang_pred for row in found.collect()]) >= 0.98
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_the_chosen_languages_are_the_best_of_all_subsets(seed):
+    random, penalty = np.random.default_rng(seed), 15
+    spoken = random.choice(5, 120, p=random.dirichlet(np.full(5, 0.4)))
+    likelihoods = np.where(np.eye(5)[spoken], 1, 0.05 * random.random((120, 5)) ** 4 + 1e-4)
+
+    def penalised(subset):
+        own, shares = likelihoods[:, subset], np.ones(len(subset)) / len(subset)
+        for _ in range(300):
+            shares = np.mean(own * shares / (own @ shares)[:, None], axis=0)
+        return np.log(own @ shares).sum() - penalty * len(subset)
+
+    subsets = [list(subset) for size in range(1, 6) for subset in combinations(range(5), size)]
+    chosen, _ = select_mixture(likelihoods, np.ones(120), penalty)
+    assert sorted(chosen) == max(subsets, key=penalised)
+
+
+@pytest.mark.parametrize("common, rare", ["ab", "ba"])
+def test_a_tie_goes_to_the_more_common_language(spark, common, rare):
+    rows = [("same words", common), ("same words", common), ("same words", rare)]
+    model = train_language_model(table(spark, rows, LABELLED))
+    found = identify_languages(table(spark, [(1, "same words")]), model)
+    assert rows_of(found, "lang_pred", "score") == [(common, 0.5)]

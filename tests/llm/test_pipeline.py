@@ -58,3 +58,23 @@ def test_the_command_line_writes_the_mix_in_shards(spark, tmp_path, capsys):
     written = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert sorted(Counter(row.doc_id for row in written).values()) == [1] * 5 + [2] * 5
     assert "n_documents" in capsys.readouterr().out
+
+
+def test_values_right_on_a_threshold_count(spark, tmp_path):
+    item = "".join(Random(2).choices("abcdefghijklmnop", k=80))
+
+    def quoted(edits):
+        return "".join("z" if n % 8 == 4 and n < 8 * edits else c for n, c in enumerate(item))
+
+    def shingles(letter, count):
+        return " ".join(f"{letter}{n}" for n in range(count + 4))
+
+    texts = shingles("a", 100), shingles("a", 80), shingles("b", 100), shingles("b", 79)
+    rows = [(n, text, None, None, None) for n, text in enumerate([*texts, quoted(8), quoted(9)])]
+    write_corpus(tmp_path, documents=rows, benchmark=[(0, item)])
+    docs = load(spark, tmp_path, "documents")
+
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+
+    assert sorted(row.doc_id for row in docs.collect()) == [0, 2, 3, 5]

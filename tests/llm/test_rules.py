@@ -1,11 +1,12 @@
 """The quality rules on texts worked out by hand, and the order of their cascade."""
 
+import re
 from random import Random
 
 import pytest
 
 from kerbside.llm.rules import STANDARD_RULES, Measures, Rule, apply_rules, blocklist, plan_cascade
-from tests.llm.support import invent, plan_of, prose, table, with_clashes
+from tests.llm.support import invent, plan_of, prose, table, with_clashes, words_of
 from tests.support import rows_of
 
 WORDS = invent(Random(0), 60, "south")
@@ -79,3 +80,42 @@ def test_a_blocklist_matches_whole_words_in_any_case():
 
 def test_no_documents_give_no_rows(spark):
     assert apply_rules(table(spark, [])).isEmpty()
+
+
+def broken_rules(text: str) -> set[str]:
+    """Every standard rule tried on its own, straight from its description."""
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    letters, runs = len("".join(words)), [words[n : n + 3] for n in range(len(words) - 2)]
+    repeated = {n + k for n, run in enumerate(runs) if runs.count(run) > 1 for k in range(3)}
+    bullets = [line for line in lines if words_of(line)[0][0] in "-*•‣◦"]
+    teasers = [line for line in lines if words_of(line)[-1].endswith(("...", "…"))]
+
+    def count(characters):
+        return len(re.findall(f"[{characters}]", text))
+
+    verdicts = {
+        "too_few_words": len(words) < 50,
+        "repeated_phrases": len(repeated) > len(words) / 2,
+        "repeated_lines": sum(line in lines[:n] for n, line in enumerate(lines)) > len(lines) / 2,
+        "word_length": letters < 3 * len(words) or letters > 10 * len(words),
+        "symbols": count("#*$%&|<>") > len(words) / 10,
+        "few_letters": count(r"!-@\[-`{-~") > letters / 2,
+        "shouting": count("A-Z") > count("a-z") and count("A-Z") > len(text) / 4,
+        "bullets": 10 * len(bullets) > 9 * len(lines),
+        "teasers": 10 * len(teasers) > 3 * len(lines),
+    }
+    return {name for name, broken in verdicts.items() if broken}
+
+
+def test_the_cascade_equals_trying_every_rule_on_every_text(spark):
+    random, parts = Random(2), [*SPOILT.values(), *[" ".join(WORDS[::-1])] * 2]
+    texts = [
+        random.choice(" \n\t").join(part[random.randrange(99) :] for part in chosen)
+        for chosen in (random.sample(parts, random.randint(1, 3)) for _ in range(300))
+    ]
+
+    judged = rows_of(apply_rules(table(spark, list(enumerate(texts))), sample_rows=30))
+
+    for _, text, kept, blamed in judged:
+        assert blamed in (broken_rules(text) or {None}) and kept == (blamed is None)
+    assert len({blamed for *_, blamed in judged}) > 6

@@ -1,8 +1,10 @@
 """The lookup table's balance and stability, and the placement of documents by it."""
 
 from collections import Counter
+from hashlib import blake2b
 
 import pytest
+from xxhash import xxh64_digest
 
 from kerbside.llm import sharding
 from kerbside.llm.sharding import assign_shards, fill_table, write_shards
@@ -51,3 +53,23 @@ def test_written_shards_hold_what_was_placed(spark, tmp_path):
     assert rows_of(manifest, "shard", "n_documents") == rows_of(placed.groupBy("shard").count())
     assert sum(row.n_words for row in manifest.collect()) == 198
     assert write_shards(assign_shards(table(spark, [])), str(tmp_path / "none")).isEmpty()
+
+
+def test_placement_equals_shards_crossing_slots_off_their_whole_preference_lists(spark):
+    shards, slots, owners = [2, 3, 5, 8, 13], 101, {}
+
+    def preferences(shard):
+        start, step = (
+            int(blake2b(f"{purpose} {shard}".encode(), digest_size=8).hexdigest(), 16)
+            for purpose in ("start", "step")
+        )
+        return [(start + n * (step % (slots - 1) + 1)) % slots for n in range(slots)]
+
+    for shard in (shards * slots)[:slots]:
+        owners[next(slot for slot in preferences(shard) if slot not in owners)] = shard
+    hashes = {n: xxh64_digest(n.to_bytes(8, "little", signed=True), 42) for n in range(-500, 500)}
+    expected = [(n, owners[int.from_bytes(own, signed=True) % slots]) for n, own in hashes.items()]
+
+    placed = assign_shards(table(spark, [(n, "") for n in hashes]), shards, slots=slots)
+
+    assert rows_of(placed, "doc_id", "shard") == expected
