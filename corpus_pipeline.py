@@ -26,7 +26,8 @@ SHARDS = 64
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the labelled ones of these documents, scores under 0.7.
 
-    Without a document labelled as bad, all stay. Null and blank texts share one score.
+    Without a document labelled as bad, all stay. Null and blank texts share one score, and a score
+    of exactly 0.7 stays.
     """
     model = train_quality_model(with_labels(docs, load(spark, sf_dir, "labels")))
     return score_quality(docs, model).where("predicted = 1").select(*COLUMNS)
@@ -35,20 +36,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents that share 80% of their five-word shingles.
 
-    Documents without words or without an id are in no group, and stay.
+    Exactly 80% is enough. Documents without words or without an id are in no group, and stay.
     """
     return drop_near_duplicates(docs.select(*COLUMNS), width=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark. Null and blank texts stay."""
+    """Drop the documents that hold 80 characters of a benchmark item, or all of a shorter one.
+
+    Exactly one edit in ten characters is still a leak. Null and blank texts stay.
+    """
     return drop_leaks(docs.select(*COLUMNS), load(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document a row for each time the training mix takes it: none, one or two.
 
-    A null source is a source of its own. Documents without words are not taken.
+    A null source is a source of its own. Documents without words are not taken. The stage decides
+    which rows the shards hold, but not their order, for which the documents table has no column.
+    To read the mix in the order of the fair queue, sort ``SourceMix.rows`` by ``mix_offset``.
     """
     return training_mix(docs.select(*COLUMNS)).rows().select(*COLUMNS)
 
