@@ -15,6 +15,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+UNIX_EPOCH = datetime(1970, 1, 1)
+
 # How often the feed is polled.
 CADENCE = timedelta(minutes=10)
 
@@ -24,6 +26,11 @@ def wall_time(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
 
 
+def as_instant(time: Column) -> Column:
+    """The instant at which a clock in UTC shows ``time``, for operators that need a zoned type."""
+    return F.timestamp_seconds((time - wall_time(UNIX_EPOCH)).cast("decimal(18, 6)"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in fractional seconds."""
     return (end - start).cast("decimal(18, 6)").cast("double")
