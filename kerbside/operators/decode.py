@@ -22,12 +22,10 @@ TRANSMISSION_FIELDS = 12
 MAX_AGE_MIN = 10
 MOVING_KMH = 5
 
-# Where captures are shared out among the tasks, it is in slices of this size.
+# A capture with more records than this would hold up its task, and is shared out in slices.
+OUTSIZED_CAPTURE = 8192
 _RECORDS_PER_SLICE = 512
 
-# With this many tasks per core, no single row is large enough to hold up the job.
-_MANY_WAVES = 4
-
 
 class Field(IntEnum):
     """Where each value stands within a transmission. The other fields are not used."""
@@ -75,19 +73,22 @@ def parse_records(captures: DataFrame) -> DataFrame:
     return parsed.withColumn("age_min", age)
 
 
-def explode_records(captures: DataFrame) -> DataFrame:
-    """One row per element of a capture, with its index, its text and its ``fields``.
+def explode_records(captures: DataFrame, *columns: str) -> DataFrame:
+    """One row per element of a capture, with its index, its text, its ``fields`` and ``columns``.
 
-    The feed is scanned once. Its captures are cut into slices and shared out among the tasks,
-    unless it has so many partitions that no capture can be a large part of a core's work.
+    Ordinary captures stay in the task that read them, in batch and stream alike. Only the records
+    of outsized ones are shuffled. Finding those takes a second scan, which decodes nothing else.
     """
-    cores = captures.sparkSession.sparkContext.defaultParallelism
     timed = captures.withColumn("snapshot_ts", parse_snapshot_time(F.col("fecha_consulta")))
     elements = F.posexplode("posiciones").alias("record_pos", "record")
-    records = timed.select("capture_id", "snapshot_ts", elements)
-    if captures.isStreaming or captures.rdd.getNumPartitions() < _MANY_WAVES * cores:
-        part = F.floor(F.col("record_pos") / _RECORDS_PER_SLICE)
-        records = records.repartition(cores, "capture_id", part)
+    is_outsized = F.array_size("posiciones") > OUTSIZED_CAPTURE
+    ordinary, outsized = (
+        timed.where(chosen).select("capture_id", *columns, "snapshot_ts", elements)
+        for chosen in (~is_outsized, is_outsized)
+    )
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    part = F.floor(F.col("record_pos") / _RECORDS_PER_SLICE)
+    records = ordinary.union(outsized.repartition(cores, "capture_id", part))
     return records.withColumn("fields", F.split("record", ";"))
 
 

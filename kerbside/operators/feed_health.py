@@ -9,6 +9,8 @@ from kerbside.operators import decode
 from kerbside.operators.decode import MAX_AGE_MIN, TRANSMISSION_FIELDS, TRANSMISSIONS, Field
 from kerbside.schemas import RECORD_KEY
 
+FIX_VALUES = ["operator_id", "service_id", "direction", "lat", "lon", "speed"]
+
 
 def rejected_records(captures: DataFrame, max_age_min: float = MAX_AGE_MIN) -> DataFrame:
     """Every record that decoding drops, verbatim, with the reason."""
@@ -70,11 +72,10 @@ def gps_unit_health(captures: DataFrame, max_age_min: float = MAX_AGE_MIN) -> Da
     )
 
 
-def gps_trace(captures: DataFrame) -> DataFrame:
-    """One point per bus and GPS time from all four transmissions of every record.
+def usable_transmissions(captures: DataFrame, *columns: str) -> DataFrame:
+    """Every ``transmission``, from 0, with a plate and a readable time, place and operator.
 
-    Successive polls repeat transmissions. The copy that arrived last gives the values, and
-    ``copies`` tells how many there were.
+    Further ``columns`` are those of its capture.
     """
     transmissions = F.array(
         *(
@@ -82,18 +83,26 @@ def gps_trace(captures: DataFrame) -> DataFrame:
             for index in range(TRANSMISSIONS)
         )
     )
-    fixes = (
-        decode.explode_records(captures)
-        .select(*RECORD_KEY, F.posexplode(transmissions).alias("index", "fields"))
+    return (
+        decode.explode_records(captures, *columns)
+        .select(*RECORD_KEY, *columns, F.posexplode(transmissions).alias("transmission", "fields"))
         .transform(decode.type_fields)
         .where(F.col("complete") & (F.col("plate") != ""))
         .dropna(subset=["gps_ts", "operator_id", "lat", "lon"])
         .withColumn("speed", parse_number(F.get("fields", Field.SPEED.value)))
     )
-    values = ["operator_id", "service_id", "direction", "lat", "lon", "speed"]
-    last = F.max(F.struct(*RECORD_KEY, -F.col("index"), *values))
+
+
+def gps_trace(captures: DataFrame) -> DataFrame:
+    """One point per bus and GPS time from all four transmissions of every record.
+
+    Successive polls repeat transmissions. The copy that arrived last gives the values, and
+    ``copies`` tells how many there were.
+    """
+    last = F.max(F.struct(*RECORD_KEY, -F.col("transmission"), *FIX_VALUES))
     return (
-        fixes.groupBy("gps_ts", "plate")
+        usable_transmissions(captures)
+        .groupBy("gps_ts", "plate")
         .agg(last.alias("last"), F.count("*").alias("copies"))
-        .select("plate", "gps_ts", *(f"last.{name}" for name in values), "copies")
+        .select("plate", "gps_ts", *(f"last.{name}" for name in FIX_VALUES), "copies")
     )

@@ -12,8 +12,9 @@ from kerbside.operators import decode, proximity, ranking, skew, tracks
 from kerbside.operators import positions as stored
 from kerbside.queries import dashboard, feed, network, vehicles
 from kerbside.sources.dataset import load
+from kerbside.streaming.sinks import start
 from tests import awkward
-from tests.support import NOON, capture, frame, position, positions, record, rows_of
+from tests.support import NOON, capture, frame, position, positions, record, rows_of, write_parquet
 
 
 def final_plan(result) -> str:
@@ -107,12 +108,33 @@ def test_many_names_are_broadcast_only_for_the_largest_operators(spark, samples,
     assert "BroadcastHashJoin" in final_plan(labelled) and "xxhash64" in final_plan(labelled)
 
 
-def test_a_feed_of_any_size_is_scanned_once(spark, samples):
-    path = str(samples / "sf0.01" / "feed_snapshots.parquet")
-    for reader in (spark.read, spark.readStream):
-        captures = reader.schema(schemas.CAPTURES).parquet(path)
-        plan = decode.decode_positions(captures)._jdf.queryExecution().analyzed()
-        assert plan.collectLeaves().size() == 1
+@pytest.mark.parametrize("streaming", [False, True])
+def test_only_outsized_captures_leave_the_task_that_read_them(spark, tmp_path, setting, streaming):
+    cores, outsized = spark.sparkContext.defaultParallelism, 3 * decode.OUTSIZED_CAPTURE
+    sizes = [outsized] + [decode.OUTSIZED_CAPTURE] + [600] * 5 * cores
+    for number, size in enumerate(sizes):
+        captures = [capture(number, [record()] * size)]
+        write_parquet(tmp_path / "feed" / f"{number}.parquet", captures, schemas.CAPTURES)
+    setting("spark.sql.files.maxPartitionBytes", "1m")
+    batches = []
+
+    def spread(reader):
+        captures = reader.schema(schemas.CAPTURES).parquet(str(tmp_path / "feed"))
+        marked = captures.withColumn("home", F.spark_partition_id())
+        return decode.type_fields(decode.explode_records(marked, "home")).where("complete")
+
+    def count(records):
+        moved = records.withColumn("task", F.spark_partition_id()).where("task <> home")
+        batches.append(rows_of(moved.groupBy("capture_id", "task").count()))
+
+    if streaming:
+        start(spread(spark.readStream), count, tmp_path / "checkpoint").awaitTermination()
+    else:
+        count(spread(spark.read))
+
+    [(captures, _, records)] = (zip(*moved) for moved in batches)
+    assert set(captures) == {0} and sum(records) == outsized
+    assert max(records) < outsized or cores == 1
 
 
 def test_the_sample_shuffles_whole_rows_only_of_its_winners(spark, samples):
