@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import CADENCE, whole_seconds_between
+from kerbside.functions.clock import CADENCE, DAY, whole_seconds_between
 from kerbside.functions.geo import CELL, earth_centred, grid_cell, has_valid_coordinates
 from kerbside.functions.parsing import strip_space
 from kerbside.operators.positions import TOP_SPEED_KMH, is_in_service
@@ -37,9 +37,12 @@ CORRIDOR_KM = 0.3
 # Checkpoints cut a route into this many parts.
 ROUTE_PARTS = 6
 
-# A gap is the night's break in service if it is at least this long and spans this time of day.
-SHORTEST_BREAK = timedelta(hours=2)
+# A line rests at night if the gap that spans this time of day usually lasts so many minutes.
 DEAD_OF_NIGHT = timedelta(hours=3)
+LONG_GAP_MIN = 120
+
+# A long headway is an outage if it is more than this many times the usual one.
+OUTAGE_FACTOR = 3
 
 _AXES = ["x", "y", "z"]
 
@@ -105,16 +108,14 @@ def service_headways(positions: DataFrame) -> DataFrame:
     deviation over their mean: 0 for an even service and about 1 for buses that come at random.
     ``expected_wait_min`` is the mean wait of a passenger who turns up without a timetable.
 
-    Every gap counts in the hour in which it starts, however long it is: among the ``headways``, or
-    the ``night_breaks``. ``coverage`` is the checkpoint's passings over those of the line's best.
-    Near the ends of a line it is low, since many buses lack a fix on one side, and each bus that
-    is missed joins two headways into one.
+    Every gap counts in the hour in which it starts, however long it is: among the ``night_breaks``
+    if it is at most two hours longer than the checkpoint's usual one, and else among the
+    ``headways``, less the usual break of each night in it. Those of two hours or more, and three
+    times the usual, are also ``outages``. ``coverage`` is the checkpoint's passings over those of
+    the line's best; it is below 1 where buses turn short or go unseen for over half an hour.
     """
     checkpoint = [*ROUTE, "checkpoint"]
-    start, end, gap = F.col("passed_ts"), F.col("next.passed_ts"), F.col("gap")
-    is_break = (end >= start + SHORTEST_BREAK) & (
-        F.to_date(start - DEAD_OF_NIGHT) < F.to_date(end - DEAD_OF_NIGHT)
-    )
+    start, gap, is_break = F.col("passed_ts"), F.col("gap"), F.col("is_break")
     # Buses that pass in the same second add headways of zero: to the count, but not to the sums.
     headway = F.when(~is_break, gap).when(F.col("count") > 1, 0.0)
     headways = F.sum(F.col("count") - 1) + F.count_if(~is_break)
@@ -123,8 +124,7 @@ def service_headways(positions: DataFrame) -> DataFrame:
     seen = F.col("seen")
     passings = _passings(positions).groupBy(*checkpoint, start).count()
     return (
-        with_next(passings, checkpoint, time="passed_ts")
-        .withColumn("gap", whole_seconds_between(start, end) / 60)
+        _with_gaps(passings, checkpoint)
         .groupBy(*checkpoint, F.hour(start).alias("hour_of_day"))
         .agg(
             F.sum("count").alias("passings"),
@@ -135,6 +135,7 @@ def service_headways(positions: DataFrame) -> DataFrame:
             (F.try_divide(squares, total) / 2).alias("expected_wait_min"),
             F.count_if(is_break).alias("night_breaks"),
             F.max(F.when(is_break, gap)).alias("longest_break_min"),
+            F.count_if("is_outage").alias("outages"),
         )
         .withColumn("seen", F.sum("passings").over(Window.partitionBy(*checkpoint)))
         .withColumn("coverage", seen / F.max(seen).over(Window.partitionBy(*ROUTE)))
@@ -142,6 +143,27 @@ def service_headways(positions: DataFrame) -> DataFrame:
     )
 
 
+def _with_gaps(passings: DataFrame, checkpoint: list[str]) -> DataFrame:
+    """Add the ``gap`` to the next passing in minutes, and if it ``is_break`` or ``is_outage``."""
+    start, end, whole = F.col("passed_ts"), F.col("next.passed_ts"), Window.partitionBy(*checkpoint)
+    gap, nights, rest, day = F.col("gap"), F.col("nights"), F.col("rest"), DAY.total_seconds() / 60
+    is_overnight = (nights == 1) & (gap < day)
+    usual_night = F.percentile_approx(F.when(is_overnight, gap), 0.5).over(whole)
+    is_break = is_overnight & (rest > 0) & gap.between(LONG_GAP_MIN, rest + LONG_GAP_MIN)
+    unserved = F.greatest(gap - nights * rest, (nights - 1) * (day - rest))
+    is_long = (gap >= LONG_GAP_MIN) & (gap > OUTAGE_FACTOR * F.col("usual"))
+    return (
+        with_next(passings, checkpoint, time="passed_ts")
+        .withColumn("gap", whole_seconds_between(start, end) / 60)
+        .withColumn("nights", F.datediff(*(F.to_date(t - DEAD_OF_NIGHT) for t in (end, start))))
+        .withColumns({"rest": usual_night, "usual": F.percentile_approx(gap, 0.5).over(whole)})
+        .withColumn("rest", F.when(rest >= LONG_GAP_MIN, rest).otherwise(0))
+        .withColumn("is_break", F.when(gap.isNotNull(), is_break))
+        .withColumn("gap", F.when(~F.col("is_break") & (gap > rest), unserved).otherwise(gap))
+        .withColumn("is_outage", ~F.col("is_break") & is_long)
+    )
+
+
 def _passings(positions: DataFrame) -> DataFrame:
     """When each bus passed each checkpoint of its route, bridging fixes that are off the line."""
     time = F.col("snapshot_ts")
@@ -156,13 +178,49 @@ def _passings(positions: DataFrame) -> DataFrame:
     placed = Lookup(mileage, ["reporter", "service_id", "direction", *CELL]).join(
         reported.withColumnRenamed("operator_id", "reporter")
     )
-    here, there = F.col("parts"), F.col("next.parts")
-    seconds = whole_seconds_between(time, F.col("next.snapshot_ts"))
-    elapsed = F.rint(seconds * (F.col("checkpoint") - here) / (there - here))
+    return _crossings(_runs(placed.select("plate", *ROUTE, time, "parts")))
+
+
+def _runs(placed: DataFrame) -> DataFrame:
+    """Each bus's runs along a line, in which it never goes back, with their ``pace`` per part.
+
+    ``lead_in`` and ``lead_out`` are for how many seconds the bus may have been on its way before a
+    run's first fix and after its last: up to half an hour, but only half way to its other runs.
+    """
+    time, parts = F.col("snapshot_ts"), F.col("parts")
+    of_bus = Window.partitionBy("plate", *ROUTE).orderBy(time)
+    in_run = Window.partitionBy("plate", *ROUTE, "run").orderBy(time)
+    whole = in_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pauses = {
+        "lead_in": whole_seconds_between(F.lag(time).over(of_bus), time),
+        "lead_out": whole_seconds_between(time, F.lead(time).over(of_bus)),
+    }
+    longest = MAX_GAP.total_seconds()
+    goes_on = (pauses["lead_in"] <= longest) & (parts > F.lag(parts).over(of_bus) - ROUTE_PARTS / 3)
+    duration = whole_seconds_between(F.col("run"), F.max(time).over(whole))
+    return (
+        with_start(placed, goes_on, time, of_bus, "run")
+        .withColumns({name: F.least(pause / 2, F.lit(longest)) for name, pause in pauses.items()})
+        .withColumn("parts", F.max(parts).over(in_run))
+        .withColumn("next", F.lead(F.struct(time, parts)).over(in_run))
+        .withColumn("advance", F.max(parts).over(whole) - F.min(parts).over(whole))
+        .withColumn("pace", F.try_divide(duration, "advance"))
+    )
+
+
+def _crossings(runs: DataFrame) -> DataFrame:
+    """Interpolate each ``checkpoint``'s time between two fixes, or extrapolate it beyond a run."""
+    time, here, there, pace = map(F.col, ("snapshot_ts", "parts", "next.parts", "pace"))
+    earliest = F.when(time == F.col("run"), here - F.col("lead_in") / pace).otherwise(here)
+    latest = F.coalesce(there, here + F.col("lead_out") / pace)
+    first = F.greatest(F.floor(earliest) + 1, F.lit(0))
+    last = F.least(F.floor(latest), F.lit(ROUTE_PARTS))
+    ahead = F.col("checkpoint") - here
+    between = F.try_divide(whole_seconds_between(time, F.col("next.snapshot_ts")), there - here)
+    elapsed = F.rint(ahead * F.coalesce(F.when(ahead > 0, between), pace))
     return (
-        with_next(placed, ["plate", *ROUTE], ["parts"], MAX_GAP)
-        .where(F.floor(there) > F.floor(here))
-        .withColumn("checkpoint", F.explode(F.sequence(F.floor(here) + 1, F.floor(there))))
+        runs.where(pace.isNotNull())
+        .withColumn("checkpoint", F.explode(F.when(first <= last, F.sequence(first, last))))
         .withColumn("passed_ts", time + elapsed * timedelta(seconds=1))
     )
 

@@ -66,6 +66,8 @@ def network(spark):
     in_pairs = [start + lag for start in range(0, 1440, 16) for lag in (0, 2)]
     # Minutes count from noon: nothing leaves from 14:00 to 18:08, nor from 22:00 to 06:00.
     interrupted = [start for start in every_eight if not (120 < start < 368 or 600 < start < 1080)]
+    # The second night lasts four hours longer than the first.
+    overslept = [t for t in range(0, 2900, 8) if not (600 < t < 1080 or 2040 < t < 2760)]
     rows = [
         *drive("EVEN", every_eight),
         *drive("EVEN", every_eight, direction="R"),
@@ -73,6 +75,8 @@ def network(spark):
         *drive("BUNCHED", in_pairs),
         *drive("LONG", every_eight, path=SERPENTINE),
         *drive("OUTAGE", interrupted),
+        *drive("STRIKE", [start for start in range(0, 2880, 8) if not 360 < start < 2160]),
+        *drive("LATE START", overslept),
         *drive("RARE", range(0, 2800, 200)),
         *drive("ONE TRIP", [0]),
         *drive("SHARED", every_eight, operators=[3, 3, 4]),
@@ -109,7 +113,8 @@ def test_lines_follow_the_true_path_from_end_to_end(shapes, line):
 
 def test_every_reported_route_has_a_line_or_a_reason(shapes):
     outcomes = {route: points[0][3:6] for route, points in shapes.items()}
-    own_lines = BUSY_LINES | {(2, service, "I") for service in ("OUTAGE", "RARE", "ONE TRIP")}
+    irregular = "OUTAGE", "STRIKE", "LATE START", "RARE", "ONE TRIP"
+    own_lines = BUSY_LINES | {(2, service, "I") for service in irregular}
     assert outcomes == {route: ("line", *route[:2]) for route in own_lines} | {
         (2, " even", "I"): ("line", 2, "EVEN"),
         (4, "SHARED", "I"): ("line", 3, "SHARED"),
@@ -131,13 +136,23 @@ def test_no_route_of_the_sample_is_left_out(spark, samples):
 
 @pytest.mark.parametrize("line", sorted(BUSY_LINES), ids=str)
 def test_headways_shorter_than_the_polling_interval_are_resolved(headways, line):
-    hours = [row for row in headways[line] if row.coverage > 0.97 and row.headways]
-    figures = [(row.mean_min, row.variation, row.expected_wait_min) for row in hours]
-    mean, variation, wait = np.median(figures, axis=0)
-
-    assert mean == pytest.approx(8, rel=0.07)
-    assert variation == pytest.approx(0.75 if "BUNCHED" in line else 0, abs=0.1)
-    assert wait == pytest.approx(6.25 if "BUNCHED" in line else 4, rel=0.1)
+    checkpoints = grouped(headways[line], "checkpoint")
+    assert sorted(checkpoints) == [(number,) for number in range(7)]
+    for hours in checkpoints.values():
+        figures = [(row.mean_min, row.variation, row.expected_wait_min) for row in hours]
+        mean, variation, wait = np.average(figures, 0, [row.headways for row in hours])
+
+        assert mean == pytest.approx(8, rel=0.05)
+        assert variation == pytest.approx(0.75 if "BUNCHED" in line else 0, abs=0.1)
+        assert wait == pytest.approx(6.25 if "BUNCHED" in line else 4, rel=0.1)
+
+
+@pytest.mark.parametrize("service, minutes, breaks", [("STRIKE", 1800, 0), ("LATE START", 240, 1)])
+def test_only_the_usual_idle_hours_are_a_break(headways, service, minutes, breaks):
+    for hours in grouped(headways[2, service, "I"], "checkpoint").values():
+        assert max(row.longest_min or 0 for row in hours) == pytest.approx(minutes, abs=17)
+        assert sum(row.outages for row in hours) == 1
+        assert sum(row.night_breaks for row in hours) == breaks
 
 
 def test_an_outage_is_a_headway_and_the_night_is_a_break(headways):
