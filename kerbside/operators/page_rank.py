@@ -1,21 +1,44 @@
-"""PageRank to full precision in a few dozen shuffles at most, spread over all cores at any size."""
+"""PageRank to full precision, with the edges placed once and spread over all cores at any size."""
 
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.operators.skew import with_group_totals
-from kerbside.scratch import Steps, staged
+from kerbside.scratch import Steps, cached, staged
 
-# The most edges that one task should settle in memory: about 16 MB.
+# The functions that run in tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The edges that one task should settle in memory: about 16 MB.
 BLOCK_EDGES = 500_000
 
 # How many of the latest passes are combined into the next estimate.
-_MEMORY = 10
+_MEMORY = 16
+
+# A block as arrays. An edge runs from one of its ``nodes`` to another, or to an ``exit``: a node
+# that the block named beside it owns. Exits are numbered on from the nodes.
+_BLOCK = pa.schema(
+    {"block": pa.int32()}
+    | dict.fromkeys(["nodes", "origins", "ends", "shares", "exits", "owners"], pa.binary())
+)
+
+# The flow from one block into some nodes of another: its ``results`` in the latest passes, their
+# ``changes`` from what each pass had assumed, and the ``sums`` that steer the next.
+_BORDER = pa.schema(
+    dict.fromkeys(["sender", "receiver"], pa.int32())
+    | dict.fromkeys(["nodes", "results", "changes"], pa.binary())
+    | {"sums": pa.list_(pa.float64())}
+)
 
 
 def page_rank(
@@ -26,91 +49,126 @@ def page_rank(
     Jumps, including those out of dead ends, land uniformly and so only scale the result. It is
     enough to solve ``visits = 1 + damping * P' visits`` and normalise.
 
-    Plain iteration would need some 170 shuffles for that. Instead the edges are cut into blocks, at
-    least one per core. In a pass, a join brings each block the flow from the others, and a task
-    settles the flow within it. The next estimate is the mix of the latest passes that leaves the
-    least change (Anderson, 1965). ``nodes`` lists every node with a ``region`` that keeps
-    neighbours in one block. Good regions save passes; the result does not depend on them.
+    Plain iteration would shuffle all edges some 170 times for that. Instead they are cut into
+    blocks, at least one per core, which stay where they are. In a pass, a task settles the flow
+    within its block, and only the flow across the borders is exchanged. The next estimate of that
+    is the mix of the latest passes that leaves the least change (Anderson, 1965). ``nodes`` lists
+    every node with a ``region`` that keeps neighbours in one block. Good regions save passes; the
+    result does not depend on them.
     """
-    links, blocks = _in_blocks(edges, nodes, damping)
-    sweeps = ceil(log(tolerance / 10) / log(damping))
-    nothing = F.array().cast("array<double>")
-    state = links.where("share = 0").select(F.col("target").alias("node"))
-    state = state.withColumns({"visits": F.lit(1.0), "results": nothing, "changes": nothing})
-    steps, products = Steps(), np.zeros((0, 0))
-    for turn in count():
-        flows = links.join(state.withColumnRenamed("node", "source"), "source")
-        state = steps.save(_settle(flows, blocks, sweeps))
-        depth, change = min(len(products) + 1, _MEMORY), F.col("changes")[0]
-        total, unsettled, *newest = state.agg(
-            F.sum(F.col("results")[0]),
-            F.sum(F.abs(change)),
-            *(F.sum(change * F.col("changes")[n]) for n in range(depth)),
-        ).first()
-        if total is None or unsettled <= tolerance * total:
-            return state.select("node", (F.col("results")[0] / F.lit(total)).alias("score"))
-        products = np.pad(products[: depth - 1, : depth - 1], (1, 0))
-        products[0] = products[:, 0] = newest
-        # Mixing is far quicker, but only plain passes are sure to converge.
-        weights = _best_mix(products) if turn < sweeps else [1.0]
-        mix = (F.col("results")[n] * weight for n, weight in enumerate(weights))
-        state = state.withColumn("visits", sum(mix))
-
-
-def _in_blocks(edges: DataFrame, nodes: DataFrame, damping: float) -> tuple[DataFrame, int]:
-    """Each edge's ``share`` of its source's visits and its target's ``block``, and their number."""
-    shares = with_group_totals(edges, ["source"], F.sum("weight").alias("leaving")).select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    # A loop that carries nothing puts every node in a block, even one that no edge leads to.
-    loops = nodes.select("node", "node", F.lit(0.0)).toDF(*shares.columns)
-    links = staged(shares.union(loops).join(nodes.withColumnRenamed("node", "target"), "target"))
+    patience = ceil(log(tolerance / 10) / log(damping))
+    sums = [F.expr(f"sum(get(sums, {n})) AS sum_{n}") for n in range(_MEMORY + 2)]
+    steps, borders, weights, products = Steps(), None, [], np.zeros((0, 0))
+    with cached(_in_blocks(edges, nodes, damping)) as blocks:
+        for turn in count():
+            outcome = Observation()
+            settled = _in_each(blocks, borders, partial(_outflows, weights), _BORDER)
+            borders = steps.save(settled.observe(outcome, *sums))
+            total, unsettled, *newest = outcome.get.values()
+            if not unsettled or unsettled <= tolerance * total:
+                break
+            depth = min(len(products) + 1, _MEMORY)
+            products = np.pad(products[: depth - 1, : depth - 1], (1, 0))
+            products[0] = products[:, 0] = newest[:depth]
+            # Mixing is far quicker, but only plain passes are sure to converge.
+            weights = _best_mix(products) if turn < patience else np.eye(depth)[0]
+        schema = pa.schema({"node": pa.int64(), "visits": pa.float64()})
+        final = partial(_visits, np.eye(min(turn + 1, _MEMORY))[0])
+        visits = steps.save(_in_each(blocks, borders, final, schema))
+    score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
+    return visits.select("node", score.alias("score"))
+
+
+def _in_blocks(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """A ``_BLOCK`` for each range of regions, with the edges that leave its nodes."""
     cores = edges.sparkSession.sparkContext.defaultParallelism
-    blocks = max(2, cores, ceil(links.count() / BLOCK_EDGES))
-    ranges = links.repartitionByRange(blocks, "region", "target").drop("region")
-    return staged(ranges.withColumn("block", F.spark_partition_id())), blocks
+    blocks = max(2, cores, ceil(edges.count() / BLOCK_EDGES))
+    ranges = nodes.repartitionByRange(blocks, "region", "node")
+    homes = staged(ranges.select("node", F.spark_partition_id().alias("block")))
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    links = (
+        with_group_totals(edges, ["source"], F.sum("weight").alias("leaving"))
+        .join(homes.toDF("source", "block"), "source")
+        .join(homes.toDF("target", "owner"), "target")
+        .select("block", "source", "owner", "target", share)
+    )
+    grouped = homes.groupBy("block").cogroup(links.toDF(*links.columns).groupBy("block"))
+    return grouped.applyInArrow(_packed, from_arrow_schema(_BLOCK)).repartitionById(blocks, "block")
 
 
-def _settle(flows: DataFrame, blocks: int, sweeps: int) -> DataFrame:
-    """Solve each block for the visits of its targets, holding those of other nodes fixed.
+def _packed(members: pa.Table, links: pa.Table) -> pa.Table:
+    block, nodes = members["block"][0].as_py(), np.sort(members["node"].to_numpy())
+    source, owner, target, share = (column.to_numpy() for column in links.columns[1:])
+    leaves, ends = owner != block, np.searchsorted(nodes, target)
+    exits, first, numbers = np.unique(target[leaves], return_index=True, return_inverse=True)
+    ends[leaves] = len(nodes) + numbers
+    owners = owner[leaves][first].astype(np.int64)
+    arrays = nodes, np.searchsorted(nodes, source), ends, share, exits, owners
+    return pa.table([[block], *([values.tobytes()] for values in arrays)], schema=_BLOCK)
 
-    Each node's result, and its change from ``visits``, go in front of those of earlier passes.
-    """
 
-    def settle(block: pa.Table) -> pa.Table:
-        source, target, share, known = (
-            block[name].to_numpy() for name in ("source", "target", "share", "visits")
-        )
-        own = block.filter(share == 0).sort_by("target")
-        members = own["target"].to_numpy()
-        to, inside = np.searchsorted(members, target), np.isin(source, members)
-        inflow = 1 + np.bincount(to, np.where(inside, 0, share * known), len(members))
-        origin, to, share = np.searchsorted(members, source[inside]), to[inside], share[inside]
-        visits = inflow
-        for _ in range(sweeps):
-            visits = inflow + np.bincount(to, share * visits[origin], len(members))
-        kept = own.select(["visits", "results", "changes"])
-        return kept.append_column("node", [members]).append_column("result", [visits])
-
-    # Only a node's own loop brings its past along.
-    past = {name: F.when(F.col("share") == 0, F.col(name)) for name in ("results", "changes")}
-    newest = {"results": F.col("result"), "changes": F.col("result") - F.col("visits")}
-    return (
-        flows.withColumns(past)
-        .repartitionById(blocks, "block")
-        .groupBy("block")
-        .applyInArrow(
-            settle,
-            "visits double, results array<double>, changes array<double>, node long, result double",
+def _in_each(
+    blocks: DataFrame, borders: DataFrame | None, work: Callable[..., pa.Table], schema: pa.Schema
+) -> DataFrame:
+    """Call ``work`` on each block, with the borders that it is the sender or the receiver of."""
+    if borders is None:
+        met = blocks.withColumn("borders", F.lit(None).cast("array<int>"))
+    else:
+        sides = borders.selectExpr("explode(array(sender, receiver)) AS block", "struct(*) AS own")
+        beside = sides.repartitionById(blocks.rdd.getNumPartitions(), "block")
+        own = beside.groupBy("block").agg(F.collect_list("own").alias("borders"))
+        met = blocks.join(own.hint("shuffle_hash"), "block", "left")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            yield from work(block, block["borders"] or []).to_batches()
+
+    return met.mapInArrow(each, from_arrow_schema(schema))
+
+
+def _settle(weights: np.ndarray, block: dict, borders: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The visits to a block's nodes and the flow to its exits, given the mix of what flows in."""
+    nodes, origins, ends = (np.frombuffer(block[name], int) for name in _BLOCK.names[1:4])
+    shares, inflow = np.frombuffer(block["shares"]), np.ones(len(nodes))
+    for border in borders:
+        if border["receiver"] == block["block"]:
+            entered = np.searchsorted(nodes, np.frombuffer(border["nodes"], int))
+            inflow[entered] += weights @ np.frombuffer(border["results"]).reshape(len(weights), -1)
+    before, visits = 0, inflow
+    while np.abs(visits - before).sum() > 1e-15 * np.abs(visits).sum():
+        flow = np.bincount(ends, shares * visits[origins], len(nodes))
+        before, visits = visits, inflow + flow[: len(nodes)]
+    return visits, flow[len(nodes) :]
+
+
+def _visits(weights: np.ndarray, block: dict, borders: list[dict]) -> pa.Table:
+    visits, _ = _settle(weights, block, borders)
+    return pa.table({"node": np.frombuffer(block["nodes"], int), "visits": visits})
+
+
+def _outflows(weights: np.ndarray, block: dict, borders: list[dict]) -> pa.Table:
+    """The borders that a block sends, with this pass in front of the earlier ones."""
+    _, flow = _settle(weights, block, borders)
+    exits, owners = (np.frombuffer(block[name], int) for name in ("exits", "owners"))
+    sent = {border["receiver"]: border for border in borders if border["sender"] == block["block"]}
+    rows = []
+    for receiver in np.unique(owners).tolist():
+        result, past = flow[owners == receiver], sent.get(receiver, {})
+        results, changes = (
+            np.frombuffer(past.get(name, b"")).reshape(-1, len(result))
+            for name in ("results", "changes")
         )
-        .withColumns({k: F.slice(F.array_prepend(k, new), 1, _MEMORY) for k, new in newest.items()})
-        .select("node", *newest)
-    )
+        changes = np.vstack([result - weights @ results, changes])[:_MEMORY]
+        arrays = exits[owners == receiver], np.vstack([result, results])[:_MEMORY], changes
+        sums = [result.sum(), np.abs(changes[0]).sum(), *changes @ changes[0]]
+        row = block["block"], receiver, *(values.tobytes() for values in arrays), sums
+        rows.append(dict(zip(_BORDER.names, row)))
+    return pa.Table.from_pylist(rows, _BORDER)
 
 
-def _best_mix(products: np.ndarray) -> list[float]:
+def _best_mix(products: np.ndarray) -> np.ndarray:
     """Weights that add up to 1 and make the shortest mix of vectors with these inner products."""
     scale = np.diag(products) ** -0.5
     steadied = products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
     weights = scale * np.linalg.solve(steadied, scale)
-    return (weights / weights.sum()).tolist()
+    return weights / weights.sum()
