@@ -86,6 +86,7 @@ ORDINARY_WORDS = ARTICLES | set(
     al con de del en hola para pero por que se un una
     avec bonjour dans du elle et il mais nous par pour une
     aber auf für hallo ich ist mit nicht sie und von wir zu
+    colleague colleagues customer customers friend friends madam reader readers team user
     monday tuesday wednesday thursday friday saturday sunday
     january february march july september october november december
     """.split()

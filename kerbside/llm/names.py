@@ -21,6 +21,7 @@ _CHILD_OF = {"بن": MALE, "بنت": FEMALE}
 # A capitalised word, or any Arabic one, since that script has no capitals.
 _WORD = regex.compile(r"[\p{Lu}ء-ي](?<!\w.)(?:\p{L}\p{M}*+|\p{M}|[-'’](?=\p{L}{2}))++(?!\w)")
 _BETWEEN = regex.compile(rf" (?:\p{{Lu}}\. )*(?:(?:{'|'.join(lists.PARTICLES)}) )*")
+_ABBREVIATION = regex.compile(r"\b[B-DF-HJ-NP-TV-Z]{2,}\b")
 _WORD_BEFORE = regex.compile(r"(?r)(\w++) ")
 
 _HAS_EASTERN = regex.compile(r"[\u3040-\ud7a3]")
@@ -47,8 +48,8 @@ class Names:
     """The ``words`` of a text that may be names, and the ``genders`` of those that it shows to be.
 
     A run of capitalised words is a name, however long, after a title or an introduction, and from a
-    known given name on. Without those it takes two or more different words, none of which is common
-    or names an institution or occurs in lower case. A title tells the gender of the given name.
+    known given name on. Without those it takes two or more different words, none of them common,
+    an abbreviation, an institution's, or found in lower case. A title tells a given name's gender.
     Names in Arabic and East Asian scripts need a title, a well-known part or a patronymic.
     """
 
@@ -123,7 +124,7 @@ class Names:
             return False
         start, written = words[0].start, self._text[words[0].start : words[-1].end]
         before = _WORD_BEFORE.match(self._text, 0, start)
-        if before and before[1].lower() in lists.ARTICLES:
+        if (before and before[1].lower() in lists.ARTICLES) or _ABBREVIATION.search(written):
             return False
         if written.isupper() and len(self.words) > len(self._small_words) + _LONGEST_UNMARKED:
             return False

@@ -61,7 +61,8 @@ NAMED = {
 
 HARMLESS = """Licensed under the Apache License, Version 2.0. On 2026-05-08 at 12:30:45 the General
 Public paid 1,234,567.89 for order 1234567890123 of build 1.2.3.4.5; pi is 3.1415926535897932.
-The secret: patience. Anna wrote std::vector. Peter Peter. 300.1.2.3 +5 and 100 200 3000."""
+The secret: patience. Anna wrote std::vector. Peter Peter. 300.1.2.3 +5 and 100 200 3000.
+Dear Customer, this is under CC BY-NC 4.0, said the New York office."""
 
 
 def shape(text: str) -> list[str]:
