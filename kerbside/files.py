@@ -1,6 +1,7 @@
 """The few file operations Spark has no API for, on any file system that Spark can reach."""
 
-from collections.abc import Iterator, Sequence
+import os
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
@@ -63,6 +64,15 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             stream.transferTo(output)
 
+    def link_files(self, source: "Location", is_wanted: Callable[[str], bool]) -> None:
+        """Make the wanted files of a local folder appear in this one too, without copying them."""
+        there, here = source._local_path(), self._local_path()
+        for name in filter(is_wanted, os.listdir(there)):
+            os.link(f"{there}/{name}", f"{here}/{name}")
+
+    def _local_path(self) -> str:
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
     @contextmanager
     def publish(self, replace: bool = False) -> Iterator[JavaObject]:
         """Open an output whose content appears under this name only once it is complete."""
@@ -101,6 +111,23 @@ class OwnFolder(Location):
         """Remove the folder and what this run wrote into it, or only its subfolder ``part``."""
         self._fs.delete(self._hadoop.Path(self._path, part), True)
 
+    def supports_links(self) -> bool:
+        """Whether files here can have hard links, as on most disks and network mounts."""
+        if not self._is_local:
+            return False
+        with (self / "probe").publish():
+            pass
+        try:
+            os.link(f"{self._local_path()}/probe", f"{self._local_path()}/link")
+        except OSError:
+            return False
+        return True
+
+    def hand_over(self, part: str, target: Location) -> None:
+        """Move a file that this run has written here to its final place."""
+        if not self._fs.rename(self._hadoop.Path(self._path, part), target._path):
+            raise OSError(f"could not publish {target}")
+
     def remove_at_exit(self) -> None:
         """Create the folder, and remove it when the application ends."""
         self.make_folder()

@@ -8,15 +8,18 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from kerbside import schemas
 from kerbside.files import Location
 from kerbside.functions.literals import literal_rows
 from kerbside.operators import live_map, panels
 from kerbside.scratch import checkpointed
 from kerbside.session import side_by_side
 from kerbside.sources.names import scan_operator_names
+from kerbside.sources.plain import update_plain_copy
 from kerbside.sources.stores import scan_metrics, scan_positions
-from kerbside.sources.table import Table
+from kerbside.sources.table import Table, read_rows
 
 log = logging.getLogger(__name__)
 
@@ -90,16 +93,29 @@ def publish_plain_parquet(
 ) -> dict[str, str]:
     """Publish both stores and all panels for any Parquet reader, and return each one's folder.
 
-    Each run writes new folders that hold exactly the current rows, or just the columns if there
-    are none. ``<destination>/locations.json`` then names them, so readers switch all at once.
+    Every folder holds exactly the current rows, or just the columns if there are none, and
+    ``<destination>/locations.json`` names them. Panels are written afresh. A store costs only what
+    has changed in it since the last run; see ``update_plain_copy``.
     """
-    builders = {
-        "positions": partial(scan_positions, spark, positions_path),
-        "history": partial(scan_metrics, spark, history_path),
-        **_all_panels(spark, positions_path, history_path, names_path, view)[0],
-    }
-    tables = _publish(spark, builders, destination)
-    folders = {name: _folder(table) for name, table in tables.items()}
+
+    def publish_store(name: str, path: str, schema: StructType) -> dict[str, str]:
+        if not Location(spark, f"{path}/manifests").exists():
+            return publish_whole({name: partial(read_rows, spark, path, schema)})
+        copy = update_plain_copy(Table(spark, path, schema), f"{destination}/{name}", schema.names)
+        return {name: copy.folder}
+
+    def publish_whole(builders: Builders) -> dict[str, str]:
+        tables = _publish(spark, builders, destination)
+        return {name: _folder(table) for name, table in tables.items()}
+
+    sources = positions_path, history_path, names_path
+    positions, history, charts = side_by_side(
+        spark,
+        partial(publish_store, "positions", positions_path, schemas.POSITIONS),
+        partial(publish_store, "history", history_path, schemas.METRICS),
+        lambda: publish_whole(_all_panels(spark, *sources, view)[0]),
+    )
+    folders = positions | history | charts
     with Location(spark, f"{destination}/locations.json").publish(replace=True) as output:
         output.write(json.dumps(folders, indent=2).encode())
     return folders

@@ -13,6 +13,7 @@ from kerbside.session import side_by_side
 from kerbside.sources.legacy import scan_legacy_metrics, scan_legacy_positions
 from kerbside.sources.periods import EVERY_HOUR, by_period
 from kerbside.sources.stores import (
+    consolidate,
     expire,
     history_store,
     overrule_metrics,
@@ -97,6 +98,13 @@ def compact_positions(spark: SparkSession, positions_path: str) -> Table:
     return store
 
 
+def merge_history(spark: SparkSession, history_path: str) -> Table:
+    """Merge the small files that frequent updates have left in the history's finished days."""
+    history = history_store(spark, history_path)
+    consolidate(history)
+    return history
+
+
 def rebuild_history(spark: SparkSession, positions_path: str, history_path: str) -> Table:
     """Recount every stored snapshot and write that over the history, as after a rule change."""
     history = history_store(spark, history_path)

@@ -13,7 +13,7 @@ from kerbside.plans.dashboard import View
 from kerbside.plans.home import Home
 from kerbside.queries.stores import copy_of_stores
 from kerbside.schemas import OPERATOR_LEVEL
-from kerbside.scratch import scratch_folder
+from kerbside.scratch import scratch_folder, staged
 from kerbside.sources.dataset import load, table_path
 
 # The viewer's clock unless one is passed. A fixed default makes results repeatable.
@@ -56,15 +56,16 @@ def publish_plain_parquet(spark: SparkSession, data_dir: str, as_of: datetime =
     """Publish stores and panels as plain Parquet before and after a capture, and size them."""
     stores, destination = copy_of_stores(spark, data_dir), scratch_folder(spark, "published")
     locations = *stores, table_path(data_dir, "operator_names"), destination
-    before = dashboard.publish_plain_parquet(spark, *locations, View(as_of))
+
+    def publish(run_no: int) -> DataFrame:
+        view = View(as_of + timedelta(days=run_no - 1))
+        folders = dashboard.publish_plain_parquet(spark, *locations, view)
+        sizes = (_size_of(spark.read.parquet(folders[name]), run_no, name) for name in folders)
+        return reduce(DataFrame.union, sizes)
+
+    before = staged(publish(1))
     run_capture(spark, table_path(data_dir, "feed_snapshots"), *stores)
-    after = dashboard.publish_plain_parquet(spark, *locations, View(as_of + timedelta(days=1)))
-    sizes = (
-        _size_of(spark.read.parquet(folder), run_no, dataset)
-        for run_no, folders in enumerate((before, after), 1)
-        for dataset, folder in folders.items()
-    )
-    return reduce(DataFrame.union, sizes)
+    return before.union(publish(2))
 
 
 def feed_to_dashboard(

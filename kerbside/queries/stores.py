@@ -11,6 +11,7 @@ from kerbside.functions.clock import wall_time
 from kerbside.functions.literals import literal_rows
 from kerbside.operators import activity, keyed, metrics
 from kerbside.plans import capture, maintenance
+from kerbside.plans.history import publish_history, update_history
 from kerbside.queries import feed
 from kerbside.scratch import scratch_folder
 from kerbside.session import side_by_side
@@ -20,6 +21,7 @@ from kerbside.sources.table import Table
 
 # The times of landing at which a day of waiting captures is cut into successive runs.
 RUN_CUTS = datetime(2026, 6, 16, 18), datetime(2026, 6, 17), datetime(2026, 6, 17, 6)
+POLL_CUTS = datetime(2026, 6, 17), datetime(2026, 6, 17, 11, 50), datetime(2026, 6, 17, 12)
 
 
 def capture_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,25 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().drop("capture_id")
 
 
+def incremental_history_runs(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = POLL_CUTS
+) -> DataFrame:
+    """Update the history as the feed grows and replay it once more, and tell each run's cost."""
+    history = maintenance.import_history(
+        scan_metrics(spark, data_dir), scratch_folder(spark, "history")
+    )
+    publish_history(history)
+    captures, runs = load(spark, data_dir, "feed_snapshots"), []
+    for run_no, cut in enumerate([*cuts, datetime.max, datetime.max], 1):
+        landed = captures.where(F.col("landed_ts") < wall_time(cut))
+        folder, *work = update_history(landed, history.path)
+        size = spark.read.parquet(folder).agg(F.count("*"), F.zeroifnull(F.sum("total_buses")))
+        runs.append((run_no, *size.first(), *work))
+    columns = "history_rows", "bus_sum", "added_rows", "changed_rows", "written_rows"
+    schema = ", ".join(["run_no int", *(f"{name} long" for name in columns)])
+    return spark.range(1).select(literal_rows(runs, schema))
+
+
 def backfill_history_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after upserting the metrics of the raw responses kept from failed runs."""
     files = table_path(data_dir, "feed_files")

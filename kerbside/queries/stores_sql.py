@@ -123,3 +123,9 @@ RETAIN_RECENT = recent("stored_positions", 168)
 APPEND_ROWS = f"SELECT * FROM stored_positions UNION ALL {DECODE_POSITIONS}"
 
 KEEP_LAST_METRICS = _last_per_key(FLEET_METRICS)
+
+
+def history_after(cut: str) -> str:
+    """The statement of the history once the captures that landed before ``cut`` are applied."""
+    landed = f"SELECT capture_id FROM feed_snapshots WHERE landed_ts < TIMESTAMP '{cut}'"
+    return _history_with(f"FROM ({FLEET_METRICS}) WHERE capture_id IN ({landed})")

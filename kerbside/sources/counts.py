@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.sources.table import Table, file_address
+from kerbside.sources.segments import segment_folder
+from kerbside.sources.table import Table
 
 
 class OperatorCounts:
@@ -26,10 +27,7 @@ class OperatorCounts:
         new = [segment for segment in self._store.segments if segment.folder not in counted]
         if new:
             files = self._store.read(new).groupBy("_metadata.file_path", "operator_id").count()
-            address = file_address("file_path")
-            written = F.regexp_extract(address, r"/data/(write-\w+/[^/]+)/[^/]+\z", 1)
-            adopted = [segment.folder for segment in new if segment.is_adopted]
-            segment = F.when(address.isin(adopted), address).otherwise(written)
+            segment = segment_folder("file_path", new)
             counts = counts.union(files.groupBy(segment, "operator_id").sum("count"))
         if new or gone:
             self._counts.replace(counts.where(~F.col("segment").isin(gone)))

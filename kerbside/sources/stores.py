@@ -1,11 +1,10 @@
 """The two stores: a rolling week of positions, and the metrics history that is kept for good."""
 
 from collections import Counter
-from collections.abc import Callable
 from datetime import datetime, time
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,13 +13,24 @@ from kerbside.functions.clock import wall_time
 from kerbside.operators.activity import RETENTION_HOURS
 from kerbside.operators.keyed import append_rows, upsert
 from kerbside.operators.metrics import keep_last_metrics
-from kerbside.scratch import staging
+from kerbside.scratch import cached
 from kerbside.sources.periods import Span, by_period, time_spans, within
+from kerbside.sources.segments import segment_folder
 from kerbside.sources.table import Table, read_rows
 
 # A past day of the history that lies in more segments than this is merged into one.
 MAX_SEGMENTS_PER_DAY = 4
 
+_COUNTS = [name for name in schemas.METRICS.names if name not in schemas.METRIC_KEY]
+
+
+class Changes(NamedTuple):
+    """The keys that an upsert added, those whose counts it changed, and the rows that it wrote."""
+
+    added: int = 0
+    changed: int = 0
+    written: int = 0
+
 
 def position_store(spark: SparkSession, path: str) -> Table:
     """Open the position store for writing."""
@@ -110,16 +120,27 @@ def write_metrics(metrics: DataFrame, history: Table) -> int:
     """Upsert per-capture metrics and return the history's row count.
 
     The highest ``capture_id`` of a key wins, stored or incoming, so the order of writes and a
-    repeated write make no difference.
+    repeated write make no difference. A write that changes something also merges finished days.
     """
-    _merge(metrics, history, lambda stored, new: keep_last_metrics(append_rows(stored, new)))
-    consolidate(history)
+    if upsert_metrics(metrics, history).written:
+        consolidate(history)
     return history.row_count
 
 
+def upsert_metrics(metrics: DataFrame, history: Table, in_order: bool = False) -> Changes:
+    """Write the rows that are new or come from a later capture, and only the segments they affect.
+
+    ``in_order`` promises that no capture below these is still to come. A later capture then need
+    not be recorded where it only repeats the stored counts.
+    """
+    capture, stored = F.col("capture_id"), F.col("stored.capture_id")
+    is_later = F.coalesce(capture > stored, stored.isNull() & capture.isNotNull())
+    return _merge(metrics, history, is_later & F.col("differs") if in_order else is_later)
+
+
 def overrule_metrics(metrics: DataFrame, history: Table) -> int:
     """Like ``write_metrics``, but a stored row gives way whichever capture it came from."""
-    _merge(keep_last_metrics(metrics), history, partial(upsert, key=schemas.METRIC_KEY))
+    _merge(metrics, history, F.expr("differs OR capture_id IS DISTINCT FROM stored.capture_id"))
     return history.row_count
 
 
@@ -137,13 +158,37 @@ def consolidate(history: Table) -> None:
         history.rewrite(scattered, by_period(history.read(scattered)))
 
 
-def _merge(
-    metrics: DataFrame, history: Table, resolve: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Rewrite only the segments whose times ``metrics`` reach; a new snapshot reaches none."""
-    with staging(metrics) as incoming:
-        if spans := time_spans(incoming, "snapshot_ts"):
-            touched = history.overlapping(spans)
-            stored, contested = history.read(touched), within(spans, "snapshot_ts")
-            resolved = by_period(resolve(stored.where(contested), incoming))
-            history.rewrite(touched, append_rows(stored.where(~contested), resolved))
+def _merge(metrics: DataFrame, history: Table, replaces: Column) -> Changes:
+    """Write each key's last row if the key is new, or if the row ``replaces`` the ``stored`` one.
+
+    Only segments whose times ``metrics`` reach are read, and only those that lose a row rewritten.
+    """
+    with cached(keep_last_metrics(metrics)) as incoming:
+        if not (spans := time_spans(incoming, "snapshot_ts")):
+            return Changes()
+        if not (reached := history.overlapping(spans)):
+            added = sum(segment.rows for segment in history.append(by_period(incoming)))
+            return Changes(added, 0, added)
+        stored = history.read(reached).where(within(spans, "snapshot_ts"))
+        winners = _beside_stored(incoming, stored).where(F.isnull("stored") | replaces)
+        outcomes = (
+            winners.groupBy(segment_folder("stored.file_path", reached).alias("folder"))
+            .agg(F.count_if(F.isnull("stored")), F.count_if("differs"))
+            .collect()
+        )
+        if not outcomes:
+            return Changes()
+        folders, added, changed = zip(*outcomes)
+        outdated = [segment for segment in reached if segment.folder in folders]
+        rows = upsert(history.read(outdated), winners.select(*incoming.columns), schemas.METRIC_KEY)
+        written = history.rewrite(outdated, by_period(rows))
+        return Changes(sum(added), sum(changed), sum(segment.rows for segment in written))
+
+
+def _beside_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the ``stored`` row of each key with its file, if any, and whether a count ``differs``."""
+    rivals = stored.select(F.struct(*stored.columns, "_metadata.file_path").alias("stored"))
+    same_key = [F.col(name).eqNullSafe(F.col("stored")[name]) for name in schemas.METRIC_KEY]
+    differs = F.struct(*_COUNTS) != F.struct(*(f"stored.{name}" for name in _COUNTS))
+    both = incoming.join(rivals, same_key, "left")
+    return both.withColumn("differs", F.isnotnull("stored") & differs)
