@@ -1,6 +1,8 @@
 """Structured Streaming jobs that keep tables current as data lands.
 
-None has a watermark: a capture may be days late and still counts. Every sink gives the same table
-when a batch is delivered twice, so a restart from the checkpoint neither loses nor doubles rows.
-Each job runs ``every`` so often, or by default works off what has landed and stops.
+The jobs that fill the stores and their summaries have no watermark: a capture may be days late and
+still counts. Those in ``fixes``, ``silence`` and ``reconciliation`` follow live data in order of
+time, and forget what it has left behind. Every sink gives the same table when a batch is delivered
+twice, so a restart from the checkpoint neither loses nor doubles rows. Each job runs ``every`` so
+often, or by default works off what has landed and stops.
 """

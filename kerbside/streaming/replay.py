@@ -1,11 +1,14 @@
 """Feeding an existing table through a stream, to fill its outputs from history."""
 
+from collections.abc import Iterator
 from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.functions.clock import wall_time
 from kerbside.scratch import scratch_folder
 from kerbside.sources.feed import watcher
 
@@ -14,6 +17,15 @@ REPLAY_BATCHES = 3
 # Several files to a batch let even a small table be read by several tasks.
 _MIN_FILES_PER_BATCH = 4
 
+# A replay's checkpoint is thrown away, so it can do without the guards that slow every commit.
+_THROWAWAY_CHECKPOINT = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class Landing(NamedTuple):
     """A folder of landed files, and how many of them make a batch."""
@@ -44,3 +56,37 @@ def replay(
     """A Parquet table as a stream of about so many batches."""
     landing = land(spark, path, schema, batches)
     return watcher(spark, landing.files_per_batch).schema(schema).parquet(landing.path)
+
+
+class OrderedReplay:
+    """A table that lands in so many parts of about equal size, in the order of its ``time``.
+
+    ``stream`` has what has landed. Each step of iterating lands one part, for a job to work off,
+    and tells whether it is the last. File times are too coarse on some file systems to order them.
+    """
+
+    def __init__(self, rows: DataFrame, time: str, batches: int = REPLAY_BATCHES):
+        self._rows, self._batches = rows, batches
+        self._folder = scratch_folder(rows.sparkSession, "landing")
+        self._session = _session_with(rows.sparkSession, _THROWAWAY_CHECKPOINT)
+        self.stream = watcher(self._session).schema(rows.schema).parquet(self._folder)
+        shares = [(part + 1) / batches for part in range(batches)]
+        cuts, self.newest = rows.agg(F.percentile_approx(time, shares), F.max(time)).first()
+        passed = ((F.col(time) > wall_time(cut)).cast("int") for cut in (cuts or [])[:-1])
+        self._part = F.zeroifnull(sum(passed, F.lit(0)))
+
+    def __iter__(self) -> Iterator[bool]:
+        for part in range(self._batches):
+            self._rows.where(self._part == part).write.parquet(self._folder, mode="append")
+            # Until the last part, the next one's batch acts on the watermark soon enough.
+            is_last = part == self._batches - 1
+            self._session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", is_last)
+            yield is_last
+
+
+def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if name in settings or spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
