@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join of two streams then keeps one state store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Lets Spark import Parquet files that pandas wrote.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # A micro-batch runs more generated classes than the default 100, and would recompile them all.
