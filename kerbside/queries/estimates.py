@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.models import predictions, services
-from kerbside.operators import sketches
+from kerbside.operators import churn, sketches
 from kerbside.scratch import scratch_folder
 from kerbside.sources.dataset import load
 from kerbside.sources.table import Table
@@ -32,6 +32,16 @@ def approx_busy_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.busy_services(_positions(spark, data_dir))
 
 
+def service_fleet_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buses that each service kept, gained and lost from day to day, from stored sketches."""
+    return churn.fleet_churn(_stored_fleet_sketches(spark, data_dir))
+
+
+def service_core_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each service's buses ran it on every one of its days, from stored sketches."""
+    return churn.core_fleet(_stored_fleet_sketches(spark, data_dir))
+
+
 def forecast_moving_buses(spark: SparkSession, data_dir: str, split: datetime = SPLIT) -> DataFrame:
     """Each operator's moving fleet, forecast from its daily and weekly rhythm."""
     return predictions.forecast_moving_buses(load(spark, data_dir, "metrics_history"), split)
@@ -69,5 +79,11 @@ def infer_missing_service(
     return services.infer_missing_service(_positions(spark, data_dir), split)
 
 
+def _stored_fleet_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = Table(spark, scratch_folder(spark, "sketches"))
+    stored.replace(churn.daily_fleet_sketches(_positions(spark, data_dir)))
+    return stored.read()
+
+
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "stored_positions")

@@ -214,7 +214,7 @@ WHERE well_formed AND plate <> ''
 GROUP BY ALL
 """
 
-DECODE_GPS_TRACE = f"""
+USABLE_TRANSMISSIONS = f"""
 WITH transmissions AS (
     SELECT capture_id, record_pos, k, f[12 * k + 1 : 12 * k + 12] AS t
     FROM (SELECT *, unnest([0, 1, 2, 3]) AS k FROM ({_records()}))
@@ -231,10 +231,14 @@ WITH transmissions AS (
     FROM transmissions
     WHERE len(t) = 12
 )
-SELECT * EXCLUDE (capture_id, record_pos, k), count(*) OVER (PARTITION BY plate, gps_ts) AS copies
 FROM fixes
 WHERE plate <> '' AND gps_ts IS NOT NULL AND operator_id IS NOT NULL
   AND lat IS NOT NULL AND lon IS NOT NULL
+"""
+
+DECODE_GPS_TRACE = f"""
+SELECT * EXCLUDE (capture_id, record_pos, k), count(*) OVER (PARTITION BY plate, gps_ts) AS copies
+FROM ({USABLE_TRANSMISSIONS})
 QUALIFY row_number() OVER (
     PARTITION BY plate, gps_ts ORDER BY capture_id DESC, record_pos DESC, k) = 1
 """

@@ -10,8 +10,8 @@ from kerbside.scratch import scratch_folder
 from kerbside.sources.dataset import TABLES, load, table_path
 from kerbside.sources.stores import history_store, position_store
 from kerbside.sources.table import Table
-from kerbside.streaming import feed, fleet
-from kerbside.streaming.replay import land, replay
+from kerbside.streaming import feed, fixes, fleet, outages, reconciliation, silence
+from kerbside.streaming.replay import OrderedReplay, land, replay
 
 
 def stream_capture_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,48 @@ def stream_operator_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, output).read()
 
 
+def stream_gps_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every transmission while each live GPS fix was passed on exactly once."""
+    captures = OrderedReplay(load(spark, data_dir, "feed_snapshots"), "landed_ts")
+    return fixes.transmission_outcomes(spark, _run_in_order(fixes.stream_gps_dedup, captures))
+
+
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each time that a bus in service did not report for over half an hour."""
+    positions = OrderedReplay(load(spark, data_dir, "stored_positions"), "snapshot_ts")
+    return Table(spark, _run_in_order(silence.stream_silence_alerts, positions)).read()
+
+
+def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed responses merged into incidents: when each began and ended, or that it goes on."""
+    return Table(spark, _run(outages.stream_feed_outages, spark, data_dir, "feed_files")).read()
+
+
+def stream_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operators' snapshots that lack metrics or positions, or whose counts disagree."""
+    positions, history = (
+        OrderedReplay(load(spark, data_dir, table), "snapshot_ts")
+        for table in ("stored_positions", "metrics_history")
+    )
+    folder = scratch_folder(spark, "stream")
+    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
+    newest = max(filter(None, (positions.newest, history.newest)), default=None)
+    for is_last, _ in zip(positions, history):
+        if is_last and newest:
+            reconciliation.declare_complete(spark, checkpoint, newest)
+        job = reconciliation.stream_store_reconciliation
+        job(positions.stream, history.stream, output, checkpoint).awaitTermination()
+    return Table(spark, output).read()
+
+
+def _run_in_order(job: Callable[..., StreamingQuery], rows: OrderedReplay) -> str:
+    """Run ``job`` from its checkpoint after each part lands, and return where its output is."""
+    folder = scratch_folder(rows.stream.sparkSession, "stream")
+    for _ in rows:
+        job(rows.stream, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
+    return f"{folder}/output"
+
+
 def _run(
     job: Callable[..., StreamingQuery],
     spark: SparkSession,

@@ -1,8 +1,8 @@
 """DuckDB statements of the queries in ``streams``: what each has written after its last batch."""
 
 from kerbside.queries.dashboard_sql import board_of
-from kerbside.queries.feed_sql import DECODE_POSITIONS, SCAN_FEED_FILES
-from kerbside.queries.stores_sql import CAPTURE_RUN, KEEP_LAST_METRICS, recent
+from kerbside.queries.feed_sql import DECODE_POSITIONS, SCAN_FEED_FILES, USABLE_TRANSMISSIONS
+from kerbside.queries.stores_sql import CAPTURE_RUN, COMPACT_POSITIONS, KEEP_LAST_METRICS, recent
 from kerbside.queries.vehicles_sql import BUS_COUNTS, runs, tracks
 
 STREAM_CAPTURE_RUN = CAPTURE_RUN
@@ -59,3 +59,59 @@ QUALIFY row_number() OVER (PARTITION BY plate, run ORDER BY snapshot_ts) = 1
 """
 
 STREAM_OPERATOR_BOARD = board_of("metrics_history")
+
+STREAM_GPS_DEDUP = f"""
+SELECT capture_id, operator_id,
+       count(*) AS transmissions,
+       count(*) FILTER (NOT is_late AND copy_no = 1) AS passed,
+       count(*) FILTER (NOT is_late AND copy_no > 1) AS duplicates,
+       count(*) FILTER (is_late) AS late,
+       max(gps_ts) FILTER (NOT is_late AND copy_no = 1) AS newest_passed_ts
+FROM (
+    SELECT sent.*, gps_ts < landed_ts - INTERVAL 60 MINUTES AS is_late,
+           row_number() OVER (
+               PARTITION BY plate, gps_ts, is_late
+               ORDER BY landed_ts, capture_id, record_pos, k) AS copy_no
+    FROM ({USABLE_TRANSMISSIONS}) AS sent JOIN feed_snapshots USING (capture_id))
+GROUP BY ALL
+"""
+
+STREAM_SILENCE_ALERTS = f"""
+SELECT plate, snapshot_ts AS last_seen_ts, operator_id, service_id, lat, lon,
+       lead(snapshot_ts) OVER (PARTITION BY plate ORDER BY snapshot_ts) AS resumed_ts
+FROM ({tracks()})
+QUALIFY service_id <> '' AND direction <> ''
+    AND coalesce(resumed_ts, (SELECT max(snapshot_ts) FROM stored_positions))
+        > snapshot_ts + INTERVAL 30 MINUTES
+"""
+
+_FAILURES = f"""
+SELECT status, landed_ts AS snapshot_ts, count(*) AS files
+FROM ({SCAN_FEED_FILES}) AS scanned JOIN feed_files USING (capture_id)
+WHERE status <> 'ok'
+GROUP BY status, landed_ts
+"""
+
+STREAM_FEED_OUTAGES = f"""
+SELECT status, min(snapshot_ts) AS start_ts, max(snapshot_ts) AS end_ts,
+       sum(files)::BIGINT AS files,
+       end_ts >= (SELECT max(landed_ts) FROM feed_files) - INTERVAL 15 MINUTES AS ongoing
+FROM ({runs(_FAILURES, "true", "15 MINUTES", key="status")})
+GROUP BY status, run
+"""
+
+STREAM_STORE_RECONCILIATION = f"""
+WITH counted AS (
+    SELECT snapshot_ts, operator_id,
+           count(*) AS position_total, count(*) FILTER (state = 'moving') AS position_moving
+    FROM ({COMPACT_POSITIONS}) GROUP BY ALL),
+recorded AS (FROM metrics_history WHERE level = 'operator')
+SELECT snapshot_ts, operator_id,
+       CASE WHEN total_buses IS NULL THEN 'no_metrics'
+            WHEN position_total IS NULL THEN 'no_positions'
+            ELSE 'count_mismatch' END AS problem,
+       position_total, position_moving, total_buses AS history_total, moving_buses AS history_moving
+FROM counted FULL JOIN recorded USING (snapshot_ts, operator_id)
+WHERE (position_total IS DISTINCT FROM total_buses OR position_moving IS DISTINCT FROM moving_buses)
+  AND snapshot_ts >= (SELECT min(snapshot_ts) FROM stored_positions)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import trends
+from kerbside.operators import context, shifts, tracks, trends
 from kerbside.sources.dataset import load
 
 
@@ -41,5 +41,16 @@ def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.activity_anomalies(_history(spark, data_dir))
 
 
+def fleet_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each operator's fleet most clearly moved to a new, lasting level."""
+    return shifts.fleet_level_shifts(_history(spark, data_dir))
+
+
+def episode_stopped_buses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each low-activity episode with the operator's buses that stood still during it."""
+    spells = tracks.stopped_spells(load(spark, data_dir, "stored_positions"))
+    return context.episode_stopped_buses(low_activity_episodes(spark, data_dir), spells)
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "metrics_history")

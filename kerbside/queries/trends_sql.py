@@ -1,6 +1,7 @@
 """DuckDB statements of the queries in ``trends``."""
 
 from kerbside.queries.dashboard_sql import FILTER_LEVEL, MOVING_PCT
+from kerbside.queries.vehicles_sql import STOPPED_SPELLS
 
 HISTORY_AUDIT = """
 SELECT snapshot_ts, operator_id,
@@ -125,3 +126,36 @@ SELECT operator_id, snapshot_ts, moving_buses, usual,
 FROM (SELECT *, median(moving_buses::DOUBLE) OVER {_PEERS} AS usual FROM ({FILTER_LEVEL}))
 QUALIFY abs(score) >= 5
 """
+
+FLEET_LEVEL_SHIFTS = f"""
+WITH residuals AS (
+    SELECT operator_id, snapshot_ts::DATE AS day,
+           total_buses - avg(total_buses) OVER {_PEERS} AS r
+    FROM ({FILTER_LEVEL})),
+sides AS (
+    SELECT operator_id, shift_date, day >= shift_date AS is_after,
+           count(*) AS n, avg(r) AS mean, var_pop(r) * count(*) AS squares
+    FROM (SELECT DISTINCT operator_id, day AS shift_date FROM residuals)
+    JOIN residuals USING (operator_id)
+    GROUP BY ALL HAVING count(DISTINCT day) >= 2),
+splits AS (
+    SELECT operator_id, shift_date, a.n AS rows_before, b.n AS rows_after,
+           if(abs(b.mean - a.mean) < 1e-9, 0, b.mean - a.mean) AS shift,
+           greatest(sqrt((a.squares + b.squares) / (a.n + b.n)), 1) AS spread,
+           abs(shift) / spread * sqrt(a.n * b.n / (a.n + b.n)) AS score
+    FROM sides AS a JOIN sides AS b USING (operator_id, shift_date)
+    WHERE NOT a.is_after AND b.is_after)
+FROM (FROM splits QUALIFY score >= max(score) OVER (PARTITION BY operator_id) - 1e-9)
+QUALIFY shift_date = min(shift_date) OVER (PARTITION BY operator_id)
+"""
+
+EPISODE_STOPPED_BUSES = f"""
+SELECT e.operator_id, e.start_ts AS episode_start, e.end_ts AS episode_end, min_pct,
+       plate, s.start_ts AS spell_start, s.end_ts AS spell_end, lat, lon,
+       CASE WHEN plate IS NOT NULL
+            THEN epoch(least(e.end_ts, s.end_ts) - greatest(e.start_ts, s.start_ts)) / 60
+       END AS overlap_min
+FROM ({LOW_ACTIVITY_EPISODES}) AS e
+LEFT JOIN ({STOPPED_SPELLS}) AS s
+    ON e.operator_id = s.operator_id AND e.start_ts <= s.end_ts AND s.start_ts <= e.end_ts
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import activity, operations, positions, tracks
+from kerbside.operators import activity, context, operations, positions, tracks
 from kerbside.sources.dataset import load
 
 
@@ -76,5 +76,11 @@ def service_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.service_span(_positions(spark, data_dir))
 
 
+def positions_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position with the latest measurement of its service at that time."""
+    history = load(spark, data_dir, "metrics_history")
+    return context.positions_with_metrics(_positions(spark, data_dir), history)
+
+
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "stored_positions")

@@ -208,3 +208,13 @@ FROM (
     WHERE state = 'moving' AND service_id <> '' AND direction <> '')
 GROUP BY ALL
 """
+
+POSITIONS_WITH_METRICS = """
+SELECT capture_id, record_pos, p.snapshot_ts, plate, p.operator_id, p.service_id, state,
+       m.snapshot_ts AS metric_ts, total_buses, moving_buses, moving_pct,
+       epoch(p.snapshot_ts - m.snapshot_ts) / 60 AS metric_age_min
+FROM (SELECT DISTINCT * FROM stored_positions) AS p
+ASOF LEFT JOIN (FROM metrics_history WHERE level = 'service') AS m
+    ON p.operator_id = m.operator_id AND p.service_id = m.service_id
+    AND p.snapshot_ts >= m.snapshot_ts
+"""

@@ -16,7 +16,7 @@ QUERIES = all_queries()
 
 GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
 
-# These sample, estimate, learn or iterate to convergence. Each has tests of its own.
+# These sample, estimate, learn, iterate to convergence or measure files. Each has its own tests.
 WITHOUT_SQL = {
     "approx_busy_services",
     "approx_distinct_vehicles",
@@ -24,6 +24,7 @@ WITHOUT_SQL = {
     "cell_flow_rank",
     "cluster_service_profiles",
     "forecast_moving_buses",
+    "incremental_history_runs",
     "infer_missing_service",
     "live_congestion",
     "live_map_sample",
@@ -83,7 +84,8 @@ def test_query(name, dataset, datasets, outcomes):
         assert operator not in plan
     assert rows or dataset == "empty"
     if name in WITHOUT_SQL:
-        assert not rows or dataset != "empty"
+        nothing = [(run, 0, 0, 0, 0, 0) for run in range(1, 6)] if "run_no" in columns else []
+        assert rows == nothing or dataset != "empty"
         return
     expected = database(datasets[dataset]).execute(statement_of(name))
     assert columns == [column[0] for column in expected.description]
