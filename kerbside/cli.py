@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
 from kerbside.operators.activity import RETENTION_HOURS
+from kerbside.operators.decode import decode_positions
 from kerbside.operators.panels import LOOKBACK_HOURS
 from kerbside.plans import capture, maintenance, naming
 from kerbside.plans.cold_start import feed_to_dashboard
@@ -19,13 +20,19 @@ from kerbside.plans.dashboard import (
     refresh_dashboard,
     refresh_saved_views,
 )
+from kerbside.plans.history import update_history
 from kerbside.plans.home import Home
 from kerbside.queries.index import all_queries
 from kerbside.session import get_session
-from kerbside.sources.feed import LAYOUTS
+from kerbside.sources.feed import LAYOUTS, scan_snapshots, watch_responses, watch_snapshots
 from kerbside.sources.legacy import scan_legacy_metrics, scan_legacy_positions
+from kerbside.sources.plain import is_plain_copy, superseded_folders
 from kerbside.sources.table import Table
 from kerbside.streaming.feed import stream_capture_run
+from kerbside.streaming.fixes import stream_gps_dedup
+from kerbside.streaming.outages import stream_feed_outages
+from kerbside.streaming.reconciliation import declare_complete, stream_store_reconciliation
+from kerbside.streaming.silence import stream_silence_alerts
 
 _SHOWN_ROWS = 50
 
@@ -48,7 +55,11 @@ _OPTIONS = {
     "--history": {"help": "Parquet metrics to start the history from"},
     "--legacy": {"action": "store_true", "help": "they are single files with Spanish columns"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
-    "task": {"choices": ("expire", "compact", "rebuild", "repair")},
+    "--complete-through": {"type": datetime.fromisoformat, "help": "judge all up to this time"},
+    "task": {"choices": ("expire", "compact", "rebuild", "repair", "merge")},
+    "subject": {"choices": ("fixes", "silences", "outages")},
+    "positions_feed": {"help": "folder in which Parquet positions land"},
+    "history_feed": {"help": "folder in which Parquet metrics land"},
     "table": {"help": "location of a store or of an output table"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder with the input tables"},
@@ -81,6 +92,10 @@ def _parser() -> ArgumentParser:
 
     add("capture", _capture, "--home", *_FEED, "--retention-hours")
     add("stream", _stream, "--home", *_FEED, "--retention-hours", *_PACE)
+    add("history", _history, "--home", *_FEED)
+    add("watch", _watch, "subject", "--home", *_FEED, *_PACE)
+    stores = "positions_feed", "history_feed"
+    add("reconcile", _reconcile, *stores, "--home", "--every-seconds", "--complete-through")
     add("backfill", _backfill, "--home", *_FEED)
     add("quarantine", _quarantine, "--home", *_FEED)
     add("names", _names, "--home", *_CATALOG, "--keep-known")
@@ -118,11 +133,43 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         home.checkpoint,
         options.layout,
         options.files_per_batch,
-        None if options.every_seconds is None else timedelta(seconds=options.every_seconds),
+        _every(options),
         options.retention_hours,
     ).awaitTermination()
 
 
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Update only the history, at the cost of what changed, and tell its plain Parquet folder."""
+    captures = scan_snapshots(spark, options.feed, options.layout)
+    print(update_history(captures, options.home.history).folder)
+
+
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Follow the feed for its distinct GPS fixes, silent buses or outages, and tell the output."""
+    landing = spark, options.feed, options.layout, options.files_per_batch
+    job, source = {
+        "fixes": (stream_gps_dedup, watch_snapshots),
+        "silences": (stream_silence_alerts, lambda *feed: decode_positions(watch_snapshots(*feed))),
+        "outages": (stream_feed_outages, watch_responses),
+    }[options.subject]
+    output, checkpoint = options.home.of_monitor(options.subject)
+    print(output)
+    job(source(*landing), output, checkpoint, _every(options)).awaitTermination()
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Follow positions and metrics as they land, and report the snapshots on which they differ."""
+    output, checkpoint = options.home.of_monitor("findings")
+    if options.complete_through:
+        declare_complete(spark, checkpoint, options.complete_through)
+    streams = (
+        spark.readStream.schema(schemas.POSITIONS).parquet(options.positions_feed),
+        spark.readStream.schema(schemas.METRICS).parquet(options.history_feed),
+    )
+    stream_store_reconciliation(*streams, output, checkpoint, _every(options)).awaitTermination()
+    return Table(spark, output).read()
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Add the metrics of old responses to the history, leaving the positions alone."""
     job = capture.ingest_metrics if options.layout == "captures" else capture.backfill_history
@@ -192,13 +239,14 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Expire or compact the positions; rebuild or repair the history."""
+    """Expire or compact the positions; rebuild or repair the history, or merge its past days."""
     positions, history = options.home.positions, options.home.history
     tasks = {
         "expire": lambda: maintenance.expire_positions(spark, positions, options.retention_hours),
         "compact": lambda: maintenance.compact_positions(spark, positions).read(),
         "rebuild": lambda: maintenance.rebuild_history(spark, positions, history).read(),
         "repair": lambda: maintenance.repair_history_gaps(spark, positions, history),
+        "merge": lambda: maintenance.merge_history(spark, history).read(),
     }
     return tasks[options.task]()
 
@@ -209,8 +257,12 @@ def _read(spark: SparkSession, options: Namespace) -> DataFrame | None:
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that a table no longer uses. Nothing is removed."""
-    for folder in Table(spark, options.table).unused_folders():
+    """List the folders that a table or a published store no longer uses. Nothing is removed."""
+    if is_plain_copy(spark, options.table):
+        folders = superseded_folders(spark, options.table)
+    else:
+        folders = Table(spark, options.table).unused_folders()
+    for folder in folders:
         print(folder)
 
 
@@ -230,5 +282,9 @@ def _deliver(rows: DataFrame, output: str | None) -> DataFrame | None:
     return None
 
 
+def _every(options: Namespace) -> timedelta | None:
+    return None if options.every_seconds is None else timedelta(seconds=options.every_seconds)
+
+
 def _view(options: Namespace) -> View:
     return View(options.as_of or datetime.now(), options.lookback_hours, options.operators)

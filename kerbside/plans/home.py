@@ -15,9 +15,14 @@ class Home(NamedTuple):
     report: str
     quarantine: str
     checkpoint: str
+    monitors: str
 
     @classmethod
     def under(cls, folder: str) -> "Home":
         """The usual layout, with everything side by side in ``folder``."""
         locations = {name: f"{folder}/{name}" for name in cls._fields}
         return cls(**locations | {"names": f"{folder}/names.json"})
+
+    def of_monitor(self, name: str) -> tuple[str, str]:
+        """The output and the checkpoint of one of the streams that watch the feed or the stores."""
+        return f"{self.monitors}/{name}", f"{self.monitors}/checkpoints/{name}"

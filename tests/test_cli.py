@@ -4,8 +4,9 @@ import json
 
 import pytest
 
+from kerbside import schemas
 from kerbside.cli import main
-from tests.support import record
+from tests.support import NOON, at, poll, position, record, write_parquet
 
 
 def test_from_landed_files_to_an_exported_panel(spark, tmp_path, capsys):
@@ -56,3 +57,26 @@ def test_a_query_takes_the_viewers_clock_if_it_has_one(spark, samples, capsys):
     assert " -60|" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="takes no as_of"):
         main(f"query gps_jumps {samples}/sf0.001 --as-of 2026-06-16T11:00".split())
+
+
+def test_the_monitors_run_from_the_command_line(spark, tmp_path, capsys, setting):
+    setting("spark.sql.shuffle.partitions", 1)
+    landing, home = tmp_path / "landing", f"--home {tmp_path}/home"
+    landing.mkdir()
+    (landing / "1.json").write_text("no JSON")
+    for number, (time, plate) in enumerate([(NOON, "QUIET"), (at(40), "BUSY")], 2):
+        body = poll(number, time, {"plate": plate}) | {"landed_ts": None}
+        (landing / f"{number}.json").write_text(json.dumps(body))
+    write_parquet(tmp_path / "positions" / "1.parquet", [position(at(-10))], schemas.POSITIONS)
+
+    def run(line: str) -> str:
+        main(line.split())
+        return capsys.readouterr().out.strip()
+
+    feed = f"{home} --feed {landing} --layout json"
+    assert "bad_json" in run(f"read {run(f'watch outages {feed}')}")
+    assert "QUIET" in run(f"read {run(f'watch silences {feed}')}")
+    assert "transmissions" in run(f"read {run(f'watch fixes {feed}')}/counts")
+    stores = f"{tmp_path}/positions {run(f'history {feed}')}"
+    findings = run(f"reconcile {stores} {home} --complete-through 2026-05-08T12:00")
+    assert findings.count("no_metrics") == findings.count("no_positions") == 1
