@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.operators.skew import with_group_totals
 from kerbside.scratch import Steps, cached, staged
+from kerbside.sources.table import no_rows
 
 # The functions that run in tasks travel with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The edges that one task should settle in memory: about 16 MB.
 BLOCK_EDGES = 500_000
 
+# Up to so many exits in all, the flow across borders is broadcast, 27 MB at most, and not joined.
+MAX_BROADCAST_EXITS = 100_000
+
 # How many of the latest passes are combined into the next estimate.
 _MEMORY = 16
 
@@ -40,6 +44,9 @@ _BORDER = pa.schema(
     | {"sums": pa.list_(pa.float64())}
 )
 
+# From a block and some borders, among them its own, to rows.
+_Work = Callable[[dict, list[dict]], pa.Table]
+
 
 def page_rank(
     edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
@@ -57,14 +64,12 @@ def page_rank(
     result does not depend on them.
     """
     patience = ceil(log(tolerance / 10) / log(damping))
-    sums = [F.expr(f"sum(get(sums, {n})) AS sum_{n}") for n in range(_MEMORY + 2)]
-    steps, borders, weights, products = Steps(), None, [], np.zeros((0, 0))
+    weights, products = np.zeros(0), np.zeros((0, 0))
     with cached(_in_blocks(edges, nodes, damping)) as blocks:
+        exits = blocks.agg(F.sum(F.length("exits") / 8)).first()[0] or 0
+        borders = (_BroadcastBorders if exits <= MAX_BROADCAST_EXITS else _JoinedBorders)(blocks)
         for turn in count():
-            outcome = Observation()
-            settled = _in_each(blocks, borders, partial(_outflows, weights), _BORDER)
-            borders = steps.save(settled.observe(outcome, *sums))
-            total, unsettled, *newest = outcome.get.values()
+            total, unsettled, *newest = borders.exchange(weights)
             if not unsettled or unsettled <= tolerance * total:
                 break
             depth = min(len(products) + 1, _MEMORY)
@@ -74,7 +79,7 @@ def page_rank(
             weights = _best_mix(products) if turn < patience else np.eye(depth)[0]
         schema = pa.schema({"node": pa.int64(), "visits": pa.float64()})
         final = partial(_visits, np.eye(min(turn + 1, _MEMORY))[0])
-        visits = steps.save(_in_each(blocks, borders, final, schema))
+        visits = staged(borders.in_each_block(final, schema))
     score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
     return visits.select("node", score.alias("score"))
 
@@ -107,23 +112,56 @@ def _packed(members: pa.Table, links: pa.Table) -> pa.Table:
     return pa.table([[block], *([values.tobytes()] for values in arrays)], schema=_BLOCK)
 
 
-def _in_each(
-    blocks: DataFrame, borders: DataFrame | None, work: Callable[..., pa.Table], schema: pa.Schema
-) -> DataFrame:
-    """Call ``work`` on each block, with the borders that it is the sender or the receiver of."""
-    if borders is None:
-        met = blocks.withColumn("borders", F.lit(None).cast("array<int>"))
-    else:
-        sides = borders.selectExpr("explode(array(sender, receiver)) AS block", "struct(*) AS own")
-        beside = sides.repartitionById(blocks.rdd.getNumPartitions(), "block")
-        own = beside.groupBy("block").agg(F.collect_list("own").alias("borders"))
-        met = blocks.join(own.hint("shuffle_hash"), "block", "left")
+class _JoinedBorders:
+    """Borders as a table. Each is shuffled to its sender and its receiver, which stay in place."""
+
+    def __init__(self, blocks: DataFrame):
+        self._blocks, self._steps = blocks, Steps()
+        self._latest = no_rows(blocks.sparkSession, from_arrow_schema(_BORDER))
+
+    def exchange(self, weights: np.ndarray) -> list[float]:
+        """Make a pass, and return the ``sums`` of all borders."""
+        outcome = Observation()
+        sums = (F.expr(f"sum(get(sums, {n})) AS sum_{n}") for n in range(_MEMORY + 2))
+        sent = self.in_each_block(partial(_outflows, weights), _BORDER)
+        self._latest = self._steps.save(sent.observe(outcome, *sums))
+        return list(outcome.get.values())
+
+    def in_each_block(self, work: _Work, schema: pa.Schema) -> DataFrame:
+        """Call ``work`` on each block and its borders."""
+        own = (
+            self._latest.selectExpr("explode(array(sender, receiver)) AS block", "struct(*) AS own")
+            .repartitionById(self._blocks.rdd.getNumPartitions(), "block")
+            .groupBy("block")
+            .agg(F.collect_list("own").alias("borders"))
+        )
+        met = self._blocks.join(own.hint("shuffle_hash"), "block", "left")
+        return _each_row(met, lambda block: work(block, block["borders"] or []), schema)
+
+
+class _BroadcastBorders:
+    """Borders that are few enough to send to every task, which saves a shuffle in each pass."""
+
+    def __init__(self, blocks: DataFrame):
+        self._blocks, self._latest = blocks, []
+
+    def exchange(self, weights: np.ndarray) -> list[float]:
+        """Make a pass, and return the ``sums`` of all borders."""
+        self._latest = self.in_each_block(partial(_outflows, weights), _BORDER).collect()
+        return list(map(sum, zip(*(border.sums for border in self._latest)))) or [0, 0]
+
+    def in_each_block(self, work: _Work, schema: pa.Schema) -> DataFrame:
+        """Call ``work`` on each block and all borders."""
+        borders = [border.asDict() for border in self._latest]
+        return _each_row(self._blocks, lambda block: work(block, borders), schema)
+
 
+def _each_row(rows: DataFrame, work: Callable[[dict], pa.Table], schema: pa.Schema) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            yield from work(block, block["borders"] or []).to_batches()
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield from work(row).to_batches()
 
-    return met.mapInArrow(each, from_arrow_schema(schema))
+    return rows.mapInArrow(each, from_arrow_schema(schema))
 
 
 def _settle(weights: np.ndarray, block: dict, borders: list[dict]) -> tuple[np.ndarray, np.ndarray]:

@@ -79,9 +79,17 @@ def test_shortest_paths_take_any_number_of_hops(spark):
     ]
 
 
-@pytest.mark.parametrize("block_edges", [page_rank.BLOCK_EDGES, 20])
-def test_page_rank_is_exact_however_the_edges_are_cut(spark, monkeypatch, block_edges):
+@pytest.mark.parametrize("block_edges, exits", [(page_rank.BLOCK_EDGES, 0), (20, 1000)])
+def test_page_rank_is_exact_however_the_edges_are_cut(spark, monkeypatch, block_edges, exits):
     monkeypatch.setattr(page_rank, "BLOCK_EDGES", block_edges)
+    monkeypatch.setattr(page_rank, "MAX_BROADCAST_EXITS", exits)
+    each_row, plans = page_rank._each_row, []
+
+    def spy(rows, *work):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return each_row(rows, *work)
+
+    monkeypatch.setattr(page_rank, "_each_row", spy)
     random = Random(2)
     links = {(node, node + random.choice([-2, 1, 2, 3, 4])) for node in [*range(90)] * 3}
     edges = [(source, target, random.randint(1, 9)) for source, target in [*links, (500, 0)]]
@@ -96,6 +104,7 @@ def test_page_rank_is_exact_however_the_edges_are_cut(spark, monkeypatch, block_
     assert dict(scores.collect()) == pytest.approx(expected, rel=1e-8)
     per_task = scores.groupBy(F.input_file_name()).count().collect()
     assert max(nodes for _, nodes in per_task) < 0.6 * len(expected)
+    assert not any("Exchange" in plan[: plan.index("InMemoryTableScan")] for plan in plans)
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
