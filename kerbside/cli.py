@@ -55,6 +55,7 @@ _OPTIONS = {
     "--history": {"help": "Parquet metrics to start the history from"},
     "--legacy": {"action": "store_true", "help": "they are single files with Spanish columns"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
+    "--disorder-minutes": {"type": float, "default": 0, "help": "how far rows may lag the newest"},
     "--complete-through": {"type": datetime.fromisoformat, "help": "judge all up to this time"},
     "task": {"choices": ("expire", "compact", "rebuild", "repair", "merge")},
     "subject": {"choices": ("fixes", "silences", "outages")},
@@ -93,9 +94,9 @@ def _parser() -> ArgumentParser:
     add("capture", _capture, "--home", *_FEED, "--retention-hours")
     add("stream", _stream, "--home", *_FEED, "--retention-hours", *_PACE)
     add("history", _history, "--home", *_FEED)
-    add("watch", _watch, "subject", "--home", *_FEED, *_PACE)
-    stores = "positions_feed", "history_feed"
-    add("reconcile", _reconcile, *stores, "--home", "--every-seconds", "--complete-through")
+    add("watch", _watch, "subject", "--home", *_FEED, *_PACE, "--disorder-minutes")
+    timing = "--every-seconds", "--disorder-minutes", "--complete-through"
+    add("reconcile", _reconcile, "positions_feed", "history_feed", "--home", *timing)
     add("backfill", _backfill, "--home", *_FEED)
     add("quarantine", _quarantine, "--home", *_FEED)
     add("names", _names, "--home", *_CATALOG, "--keep-known")
@@ -147,14 +148,17 @@ def _history(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Follow the feed for its distinct GPS fixes, silent buses or outages, and tell the output."""
     landing = spark, options.feed, options.layout, options.files_per_batch
-    job, source = {
-        "fixes": (stream_gps_dedup, watch_snapshots),
-        "silences": (stream_silence_alerts, lambda *feed: decode_positions(watch_snapshots(*feed))),
-        "outages": (stream_feed_outages, watch_responses),
-    }[options.subject]
     output, checkpoint = options.home.of_monitor(options.subject)
+    where, disorder = (output, checkpoint, _every(options)), _disorder(options)
+    if options.subject == "fixes":
+        query = stream_gps_dedup(watch_snapshots(*landing), *where, disorder=disorder)
+    elif options.subject == "silences":
+        positions = decode_positions(watch_snapshots(*landing))
+        query = stream_silence_alerts(positions, *where, disorder=disorder)
+    else:
+        query = stream_feed_outages(watch_responses(*landing), *where)
     print(output)
-    job(source(*landing), output, checkpoint, _every(options)).awaitTermination()
+    query.awaitTermination()
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -166,7 +170,8 @@ def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
         spark.readStream.schema(schemas.POSITIONS).parquet(options.positions_feed),
         spark.readStream.schema(schemas.METRICS).parquet(options.history_feed),
     )
-    stream_store_reconciliation(*streams, output, checkpoint, _every(options)).awaitTermination()
+    timing = _every(options), _disorder(options)
+    stream_store_reconciliation(*streams, output, checkpoint, *timing).awaitTermination()
     return Table(spark, output).read()
 
 
@@ -286,5 +291,9 @@ def _every(options: Namespace) -> timedelta | None:
     return None if options.every_seconds is None else timedelta(seconds=options.every_seconds)
 
 
+def _disorder(options: Namespace) -> timedelta:
+    return timedelta(minutes=options.disorder_minutes)
+
+
 def _view(options: Namespace) -> View:
     return View(options.as_of or datetime.now(), options.lookback_hours, options.operators)

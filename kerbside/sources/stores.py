@@ -155,7 +155,8 @@ def consolidate(history: Table) -> None:
         if per_day[day] > MAX_SEGMENTS_PER_DAY
     ]
     if scattered:
-        history.rewrite(scattered, by_period(history.read(scattered)))
+        rows = by_period(history.read(scattered), time_column=history.time_column)
+        history.rewrite(scattered, rows)
 
 
 def _merge(metrics: DataFrame, history: Table, replaces: Column) -> Changes:

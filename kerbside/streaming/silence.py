@@ -1,9 +1,11 @@
 """Alerts for buses that stop reporting, raised by the passing of time rather than by a row."""
 
+import json
 import sys
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ from kerbside.operators.sequences import MAX_GAP
 from kerbside.schemas import RECORD_KEY
 from kerbside.scratch import cached
 from kerbside.sources.periods import time_spans
+from kerbside.sources.stores import consolidate
 from kerbside.sources.table import Table
 from kerbside.streaming.sinks import make_readable, revise, start
 from kerbside.streaming.watermarks import TICK, with_watermark
@@ -32,17 +35,18 @@ _ALERT = ["plate", "last_seen_ts"]
 _DETAILS = ["operator_id", "service_id", "lat", "lon"]
 
 
-class _Sighting(NamedTuple):
-    """A bus's row at a time in microseconds. Of two, the later time and record is the greater."""
+class _Run(NamedTuple):
+    """A bus's rows without a silence between them: the last one, and ``since`` when they go on.
+
+    Times are in microseconds. Of two runs, the one with the later last time and record is greater.
+    """
 
     time: int
     capture_id: int
     record_pos: int
     in_service: bool
     details: str
-
-
-_SIGHTING = "time long, capture_id long, record_pos int, in_service boolean, details string"
+    since: int
 
 
 def stream_silence_alerts(
@@ -51,27 +55,32 @@ def stream_silence_alerts(
     checkpoint: str,
     every: timedelta | None = None,
     limit: timedelta = MAX_GAP,
+    disorder: timedelta = timedelta(0),
 ) -> StreamingQuery:
     """Keep one alert for each time that a bus in service was silent for longer than ``limit``.
 
     The alert is written as soon as the stream's newest snapshot is that far past the bus's last
     row, to the millisecond, and gets its ``resumed_ts`` when the bus returns. The wall clock plays
-    no part. Positions must come in order of time, though a snapshot may span batches; a row that is
-    older than the stream's newest snapshot is passed over. The state is one row per bus.
+    no part, and a snapshot may span batches.
+
+    Positions must come in order of time, give or take ``disorder``, and one that is further behind
+    is passed over. Alerts wait that much longer, so that none has to be withdrawn. The state is a
+    bus's last row, and one more for each of its silences that a late row could still shorten.
     """
-    stream = _silences(positions, limit)
+    stream = _silences(positions, limit, disorder)
     alerts = Table(positions.sparkSession, alerts_path, stream.schema, "last_seen_ts")
 
     def write(changes: DataFrame) -> None:
         with cached(changes) as batch:
             if spans := time_spans(batch, "last_seen_ts"):
                 revise(alerts, spans, lambda rows: rows.join(batch, _ALERT, "anti"), batch)
+                consolidate(alerts)
         make_readable(alerts)
 
     return start(stream, write, checkpoint, every, "update")
 
 
-def _silences(positions: DataFrame, limit: timedelta) -> DataFrame:
+def _silences(positions: DataFrame, limit: timedelta, disorder: timedelta) -> DataFrame:
     """A row for each alert when it is raised, and again when it is closed."""
     time = F.unix_micros(as_instant(F.col("snapshot_ts")))
     times = {"snapshot_ts": F.col("snapshot_ts"), "since": time, "time": time}
@@ -85,13 +94,13 @@ def _silences(positions: DataFrame, limit: timedelta) -> DataFrame:
     runs = rows.mapInArrow(partial(_runs, limit=limit // INSTANT), rows.schema)
     # As text, the details pass through pandas and the state with their nulls and long ids intact.
     changes = (
-        with_watermark(runs, F.col("snapshot_ts"), disorder=timedelta(0))
+        with_watermark(runs, F.col("snapshot_ts"), disorder)
         .withColumn("details", F.to_json("details"))
         .groupBy("plate")
         .applyInPandasWithState(
-            partial(_watch, limit=limit // INSTANT),
+            partial(_watch, limit=limit // INSTANT, disorder=disorder // INSTANT),
             "plate string, last_seen long, details string, resumed long",
-            _SIGHTING,
+            "runs string",
             "update",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -119,25 +128,42 @@ def _runs(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBa
 
 
 def _watch(
-    key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState, limit: int
+    key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState, limit: int, disorder: int
 ) -> Iterator[pd.DataFrame]:
-    """Follow one bus through its new runs, or raise its alert if its time has run out."""
-    last, silences = _Sighting(*state.get) if state.exists else None, []
-    if state.hasTimedOut:
-        silences += [(last, None)] * last.in_service
-        if not last.in_service:
-            state.remove()
-    else:
-        names = "since", *_Sighting._fields
-        columns = ([frame[name].tolist() for name in names] for frame in frames)
-        for since, *sighting in sorted(run for frame in columns for run in zip(*frame)):
-            if last and last.in_service and since > last.time + limit:
-                silences.append((last, since))
-            last = max(last or (), _Sighting(*sighting))
-        state.update(tuple(last))
-        # The timeout fires below the watermark, which is itself a tick behind the newest snapshot.
-        due = (last.time + limit) * INSTANT // TICK - 1
-        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs()))
-    if silences:
-        rows = [(*key, seen.time, seen.details, resumed) for seen, resumed in silences]
-        yield pd.DataFrame(rows, columns=["plate", "last_seen", "details", "resumed"], dtype=object)
+    """Report a bus's silences that have become certain, through new runs or the passing of time."""
+    tick = TICK // INSTANT
+    # No row before this time is still to come.
+    settled = (state.getCurrentWatermarkMs() + 1) * tick
+    runs = [_Run(*run) for run in json.loads(*state.get)] if state.exists else []
+    for frame in () if state.hasTimedOut else frames:
+        arrived = map(_Run, *(frame[name].tolist() for name in _Run._fields))
+        runs = _joined([*runs, *(run for run in arrived if run.time >= settled)], limit)
+    settled = max([settled, *(run.time - disorder for run in runs)])
+
+    alerts, pending = [], []
+    for run, following in pairwise([*runs, None]):
+        is_over, resumed = run.time + limit < settled, following and following.since
+        if is_over and run.in_service:
+            alerts.append((*key, run.time, run.details, resumed))
+        if not is_over or (run.in_service and (resumed is None or resumed > settled)):
+            pending.append(run)
+    if pending:
+        state.update((json.dumps(pending),))
+    elif state.exists:
+        state.remove()
+    if deadlines := [run.time + limit for run in pending if run.time + limit >= settled]:
+        state.setTimeoutTimestamp(deadlines[0] // tick - 1)
+    if alerts:
+        names = ["plate", "last_seen", "details", "resumed"]
+        yield pd.DataFrame(alerts, columns=names, dtype=object)
+
+
+def _joined(runs: list[_Run], limit: int) -> list[_Run]:
+    """The runs in order, with those that overlap or follow each other within ``limit`` made one."""
+    joined = []
+    for run in sorted(runs, key=lambda run: run.since):
+        if joined and run.since <= joined[-1].time + limit:
+            joined[-1] = max(joined[-1], run)._replace(since=joined[-1].since)
+        else:
+            joined.append(run)
+    return joined

@@ -6,6 +6,7 @@ All buses, responses and counts are made up.
 from collections import Counter, defaultdict
 from contextlib import suppress
 from datetime import timedelta
+from functools import partial
 from itertools import count, pairwise
 from random import Random
 
@@ -147,6 +148,22 @@ def test_alerts_equal_a_replay_after_every_batch(live):
     assert {alert[-1] is None for alert in stream.rows()} == {True, False}
 
 
+def test_rows_within_the_allowed_disorder_never_cause_a_false_alert(live):
+    random = Random(5)
+    rows = [position(at(10 * n), bus) for n in range(60) for bus in random.sample("ABCDEF", 2)]
+    rows.sort(key=lambda row: row["snapshot_ts"] + timedelta(minutes=random.choice([0, 90])))
+    rows.append(position(at(days=1), plate=""))
+    expected = silences_of(rows)
+    stream = live(partial(stream_silence_alerts, disorder=timedelta(minutes=90)), schemas.POSITIONS)
+
+    for first, end in pairwise([0, 41, 80, len(rows)]):
+        stream.deliver(rows[first:end])
+        due = max(row["snapshot_ts"] for row in rows[:end]) - timedelta(minutes=90 + 30)
+        assert stream.rows("plate", "last_seen_ts") == [own[:2] for own in expected if own[1] < due]
+
+    assert stream.rows() == expected and not set(silences_of(rows[:41])) <= set(expected)
+
+
 def test_time_alone_raises_an_alert_and_the_return_closes_it(live):
     stream = live(stream_silence_alerts, schemas.POSITIONS)
     stream.deliver([position(NOON, "A"), position(NOON, "C", direction=""), position(at(30), "B")])
