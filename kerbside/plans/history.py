@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 class HistoryRun(NamedTuple):
     """The ``folder`` with the whole history as plain Parquet, and what the run did to get there.
 
-    ``written_rows`` is counted from all the files that it wrote, for the store and for that folder.
+    ``written_rows`` is counted from the files that it wrote, and again where it copied them there.
     """
 
     folder: str

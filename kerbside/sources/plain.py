@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from hashlib import md5
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.files import Location, OwnFolder
@@ -14,7 +14,7 @@ from kerbside.sources.table import Segment, Table
 
 
 class PlainCopy(NamedTuple):
-    """Where the rows are, and how many the files hold that were written to put them there."""
+    """Where the rows are, and how many were copied there, as counted from the store's files."""
 
     folder: str
     written_rows: int
@@ -44,24 +44,24 @@ def update_plain_copy(store: Table, path: str, columns: Sequence[str]) -> PlainC
         return PlainCopy(str(previous), 0)
     name = state["folder"] if only_grows else OwnFolder(spark, path, "rows").name
     folder, draft = Location(spark, f"{path}/{name}"), OwnFolder(spark, path, "draft")
+    if only_grows:
+        note(name, None)
+    else:
+        store.read([]).select(*columns).write.parquet(str(folder))
     try:
         can_link = draft.supports_links()
         reused = held & wanted.keys() if only_grows or can_link else set()
-        new = [segment for key, segment in wanted.items() if key not in reused]
-        written_rows = _export(store, new, columns, draft).count() if new else 0
-        if only_grows:
-            note(name, None)
-        else:
-            store.read([]).select(*columns).write.parquet(str(folder))
-            if reused:
-                folder.link_files(previous, lambda file: file.partition("-")[0] in reused)
-        for key in wanted.keys() - reused:
-            for file in (draft / f"parts/segment={key}").names("*.parquet"):
-                draft.hand_over(f"parts/segment={key}/{file}", folder / f"{key}-{file}")
+        new = {key: segment for key, segment in wanted.items() if key not in reused}
+        if reused and not only_grows:
+            folder.link_files(previous, lambda file: file.partition("-")[0] in reused)
+        if new and can_link:
+            _export_by_segment(store, new, columns, draft, folder)
+        elif new:
+            store.read(new.values()).select(*columns).write.parquet(str(folder), mode="append")
     finally:
         draft.remove()
     note(name, sorted(wanted))
-    return PlainCopy(str(folder), written_rows)
+    return PlainCopy(str(folder), sum(segment.rows for segment in new.values()))
 
 
 def is_plain_copy(spark: SparkSession, path: str) -> bool:
@@ -80,11 +80,14 @@ def _record(spark: SparkSession, path: str) -> Location:
     return Location(spark, f"{path}/current.json")
 
 
-def _export(
-    store: Table, segments: list[Segment], columns: Sequence[str], draft: OwnFolder
-) -> DataFrame:
-    """Write each segment's rows to files of their own, and read them back."""
-    key = F.md5(segment_folder("_metadata.file_path", segments)).alias("segment")
-    rows = store.read(segments).select(*columns, key)
-    rows.write.partitionBy("segment").parquet(f"{draft}/parts")
-    return store.spark.read.schema(rows.schema).parquet(f"{draft}/parts")
+def _export_by_segment(
+    store: Table, new: dict[str, Segment], columns: Sequence[str], draft: OwnFolder, to: Location
+) -> None:
+    """Write each segment's rows to files whose names begin with its key, all in one job."""
+    segments = list(new.values())
+    own_key = F.md5(segment_folder("_metadata.file_path", segments)).alias("key")
+    rows = store.read(segments).select(*columns, own_key)
+    rows.write.partitionBy("key").parquet(f"{draft}/parts")
+    for key in new:
+        for file in (draft / f"parts/key={key}").names("*.parquet"):
+            draft.hand_over(f"parts/key={key}/{file}", to / f"{key}-{file}")
