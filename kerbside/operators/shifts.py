@@ -9,6 +9,7 @@ from kerbside.functions.clock import is_weekend
 from kerbside.operators.moments import merge_moments, moments_of, pooled_mean, with_running_moments
 from kerbside.operators.panels import filter_level
 from kerbside.schemas import OPERATOR_LEVEL
+from kerbside.scratch import Steps
 
 # A level must hold on this many days to count as lasting.
 MIN_DAYS = 2
@@ -16,6 +17,9 @@ MIN_DAYS = 2
 # A smaller spread is raised to this, or one bus more in a constant fleet would score without limit.
 MIN_SPREAD = 1.0
 
+# Successive polls are far from independent, so a new level takes a shift of many standard errors.
+MIN_SCORE = 10
+
 # Shifts and differences of scores below this are rounding errors.
 _NEGLIGIBLE = 1e-9
 
@@ -26,6 +30,33 @@ def fleet_level_shifts(history: DataFrame, min_days: int = MIN_DAYS) -> DataFram
     return clearest_shift(residuals, ["operator_id"], min_days)
 
 
+def fleet_levels(
+    history: DataFrame, min_score: float = MIN_SCORE, min_days: int = MIN_DAYS
+) -> DataFrame:
+    """Each operator's history cut at all its shifts that score more than ``min_score``.
+
+    A level has its ``first_date``, ``last_date`` and number of ``snapshots``, the mean ``offset``
+    of the fleet from its usual rhythm, and the ``spread`` around that. This is binary segmentation
+    (Scott and Knott, 1974): each pass splits every level that is still open at its clearest shift.
+    """
+    level, date, cut = ["operator_id", "first_date"], F.col("date"), F.col("shift_date")
+    first = F.min(date).over(Window.partitionBy("operator_id"))
+    days, steps = daily_residuals(hourly_fleet_moments(history), ["operator_id"]), Steps()
+    days = steps.save(days.withColumns({"first_date": first, "is_open": F.lit(True)}))
+    while not (unsettled := days.where("is_open")).isEmpty():
+        shifts = clearest_shift(unsettled, level, min_days).where(F.col("score") > min_score)
+        first = F.when(date >= cut, cut).otherwise(F.col("first_date"))
+        days = steps.save(
+            days.join(shifts.select(*level, cut), level, "left")
+            .withColumns({"first_date": first, "is_open": cut.isNotNull()})
+            .drop(cut)
+        )
+    whole = Window.partitionBy(*level)
+    return merge_moments(
+        days.withColumn("last_date", F.max(date).over(whole)), [*level, "last_date"]
+    ).selectExpr(*level, "last_date", "n AS snapshots", "mean AS offset", "sqrt(m2 / n) AS spread")
+
+
 def hourly_fleet_moments(history: DataFrame) -> DataFrame:
     """The moments of each operator's fleet per ``date`` and ``hour``, from a single scan."""
     hour = F.to_date("snapshot_ts").alias("date"), F.hour("snapshot_ts").alias("hour")

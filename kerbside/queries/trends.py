@@ -46,6 +46,11 @@ def fleet_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.fleet_level_shifts(_history(spark, data_dir))
 
 
+def fleet_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's history as periods with a steady fleet, cut at every clear shift."""
+    return shifts.fleet_levels(_history(spark, data_dir))
+
+
 def episode_stopped_buses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each low-activity episode with the operator's buses that stood still during it."""
     spells = tracks.stopped_spells(load(spark, data_dir, "stored_positions"))

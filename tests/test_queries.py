@@ -23,6 +23,7 @@ WITHOUT_SQL = {
     "approx_speed_quantiles",
     "cell_flow_rank",
     "cluster_service_profiles",
+    "fleet_levels",
     "forecast_moving_buses",
     "incremental_history_runs",
     "infer_missing_service",

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from kerbside import schemas
 from kerbside.operators.moments import merge_moments, moments_of, with_running_moments
-from kerbside.operators.shifts import fleet_level_shifts
+from kerbside.operators.shifts import fleet_level_shifts, fleet_levels
 from tests.support import at, frame, metric, rows_of
 
 
@@ -56,3 +56,22 @@ def test_a_constant_fleet_splits_at_the_earliest_date_and_a_short_one_not_at_all
         (4, at(days=6).date(), 2, 2, 0, 1, 0),
         (9, at(days=6).date(), 2, 7, 0, 1, 0),
     ]
+
+
+def test_every_planted_level_is_found_and_a_steady_fleet_has_one(spark):
+    random, planted = Random(2), {range(0, 7): 50, range(7, 28): 70, range(28, 42): 40}
+    rows = [
+        metric(at(days=day, hours=hour), operator, buses + random.randint(-2, 2), 0)
+        for days, level in planted.items()
+        for day in days
+        for hour in range(-12, 12)
+        for operator, buses in ((1, level + hour), (2, 30))
+    ]
+
+    *levels, steady = rows_of(fleet_levels(frame(spark, rows, schemas.METRICS)))
+
+    assert [level[1:4] for level in levels] == [
+        (at(days=days[0]).date(), at(days=days[-1]).date(), 24 * len(days)) for days in planted
+    ]
+    assert np.diff([level[4] for level in levels]) == pytest.approx([20, -30], abs=0.5)
+    assert steady[3:] == pytest.approx((24 * 42, 0, 2**0.5), abs=0.1)
