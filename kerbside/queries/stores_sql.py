@@ -44,7 +44,8 @@ SELECT *, snapshot_ts::DATE AS snapshot_date FROM ({recent(_STORED_AND_NEW, 168)
 INGEST_METRICS = _history_with(FLEET_METRICS)
 
 CAPTURE_RUN = f"""
-WITH positions AS MATERIALIZED ({INGEST_POSITIONS}),
+WITH positions AS MATERIALIZED (
+    {recent(_STORED_AND_NEW, 168)} OR NOT EXISTS ({DECODE_POSITIONS})),
 history AS MATERIALIZED ({INGEST_METRICS}),
 last_hour AS MATERIALIZED ({recent("positions", 1)}),
 newest AS (SELECT * FROM ({recent("history", 0)}) WHERE level = 'operator'),
