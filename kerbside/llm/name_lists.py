@@ -73,16 +73,14 @@ INTRODUCTIONS = "my name is", "signed by", "me llamo", "je m'appelle", "ich hei
 # Small words within a name, which stay as they are.
 PARTICLES = "al bin da de del della den der di dos du el la le ten ter van von zu".split()
 
-# After these, capitalised words name a thing or a place.
-ARTICLES = set("a an the el la los las le les der die das dem den des ein eine einer im".split())
-
 # Words that are capitalised only because of where they stand, or are otherwise no person's name.
-ORDINARY_WORDS = ARTICLES | set(
+ORDINARY_WORDS = set(
     """
     about after all also and any are as ask at be before both but by call contact for from he hello
     her here hi his how however if in is it its meet my no not of on or our please see she so thanks
     that their then there these they this to today tomorrow was we what when where which while who
     why with without yes yesterday you your
+    an the el la los las le les der die das dem den des ein eine einer im
     al con de del en hola para pero por que se un una
     avec bonjour dans du elle et il mais nous par pour une
     aber auf für hallo ich ist mit nicht sie und von wir zu

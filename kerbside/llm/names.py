@@ -22,7 +22,6 @@ _CHILD_OF = {"بن": MALE, "بنت": FEMALE}
 _WORD = regex.compile(r"[\p{Lu}ء-ي](?<!\w.)(?:\p{L}\p{M}*+|\p{M}|[-'’](?=\p{L}{2}))++(?!\w)")
 _BETWEEN = regex.compile(rf" (?:\p{{Lu}}\. )*(?:(?:{'|'.join(lists.PARTICLES)}) )*")
 _ABBREVIATION = regex.compile(r"\b[B-DF-HJ-NP-TV-Z]{2,}\b")
-_WORD_BEFORE = regex.compile(r"(?r)(\w++) ")
 
 _HAS_EASTERN = regex.compile(r"[\u3040-\ud7a3]")
 _FAMILY, _HONORIFIC = "|".join(lists.EASTERN_FAMILY_NAMES), "|".join(_HONORIFICS)
@@ -122,9 +121,8 @@ class Names:
     def _has_the_shape(self, words: list[Word]) -> bool:
         if not 2 <= len({word.value for word in words}) == len(words) <= _LONGEST_UNMARKED:
             return False
-        start, written = words[0].start, self._text[words[0].start : words[-1].end]
-        before = _WORD_BEFORE.match(self._text, 0, start)
-        if (before and before[1].lower() in lists.ARTICLES) or _ABBREVIATION.search(written):
+        written = self._text[words[0].start : words[-1].end]
+        if _ABBREVIATION.search(written):
             return False
         if written.isupper() and len(self.words) > len(self._small_words) + _LONGEST_UNMARKED:
             return False

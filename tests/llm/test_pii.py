@@ -44,6 +44,7 @@ NAMED = {
     "Maria Fernanda Garcia Lopez de la Vega Ruiz": "Maria Fernanda Garcia Lopez Vega Ruiz",
     "JOHN SMITH": "JOHN SMITH",
     "sent by NGOZI ADEYEMI today": "NGOZI ADEYEMI",
+    "da kam der Emre Yilmaz": "Emre Yilmaz",
     "Smith, John": "Smith John",
     "Peter van der Berg": "Peter Berg",
     "Yesterday Sinéad K. O'Brien-McKay's dog ran. Later Tom Roe, later.": (
