@@ -31,15 +31,17 @@ def update_plain_copy(store: Table, path: str, columns: Sequence[str]) -> PlainC
     ``<path>/current.json`` names the folder. After a stop half way, the next update starts afresh.
     """
     spark, record = store.spark, _record(store.spark, path)
-    state = json.loads(record.read_text()) if record.exists() else {"segments": None}
+    state = json.loads(record.read_text()) if record.exists() else {}
+    previous = Location(spark, f"{path}/{state.get('folder')}")
+    is_intact = state.get("segments") is not None and previous.exists()
+    held = set(state["segments"] if is_intact else ())
     wanted = {md5(segment.folder.encode()).hexdigest(): segment for segment in store.segments}
-    held, previous = set(state["segments"] or ()), Location(spark, f"{path}/{state.get('folder')}")
 
     def note(name: str, segments: list[str] | None) -> None:
         with record.publish(replace=True) as output:
             output.write(json.dumps({"folder": name, "segments": segments}).encode())
 
-    only_grows = state["segments"] is not None and held <= wanted.keys()
+    only_grows = is_intact and held <= wanted.keys()
     if only_grows and len(held) == len(wanted):
         return PlainCopy(str(previous), 0)
     name = state["folder"] if only_grows else OwnFolder(spark, path, "rows").name
