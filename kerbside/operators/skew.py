@@ -17,6 +17,9 @@ MAX_BROADCAST_ROWS = 500_000
 # The same for a stored table, by the size of its files.
 MAX_BROADCAST_BYTES = 8 << 20
 
+# A row with texts or lists counts once more toward a broadcast for every so many bytes of them.
+_ROW_BYTES = 128
+
 _PROBE_FRACTION = 0.001
 _MAX_HOT_KEYS = 1000
 
@@ -49,7 +52,7 @@ def join_around_hot_keys(
 ) -> DataFrame:
     """Join two large inputs, of which ``rows`` may have hot keys and ``table`` has fewer per key.
 
-    The partners of the hot keys are counted. If they are few, they are broadcast and the hot rows
+    The partners of the hot keys are weighed. If they are small, they are broadcast and the hot rows
     stay where they are. Otherwise the hot rows are dealt over many tasks, each with a copy of the
     partners. What is left is an ordinary shuffle join without skew. ``probe`` has the same keys as
     ``rows``, for when those are costly to compute.
@@ -57,7 +60,7 @@ def join_around_hot_keys(
     if (is_hot := hot_key_filter(rows if probe is None else probe, key)) is None:
         return rows.join(table.hint("merge"), key, how)
     partners = checkpointed(table.where(is_hot))
-    if partners.count() <= MAX_BROADCAST_ROWS:
+    if (partners.agg(F.sum(_narrow_rows(partners))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
         hot = rows.where(is_hot).join(F.broadcast(partners), key, how)
     else:
         hot = _salted_join(rows.where(is_hot), partners, key, how)
@@ -71,6 +74,13 @@ def join_stored(rows: DataFrame, table: DataFrame, key: list[str], how: str) ->
     return Lookup(table, key).join(rows, how)
 
 
+def _narrow_rows(table: DataFrame) -> Column:
+    """How many rows of keys and numbers a row weighs as much as."""
+    sizes = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    sizes += [8 * F.array_size(name) for name, kind in table.dtypes if kind.startswith("array")]
+    return sum((F.floor(F.zeroifnull(size) / _ROW_BYTES) for size in sizes), F.lit(1))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = f"salt_{uuid4().hex}"

@@ -246,3 +246,15 @@ def test_staged_rows_lie_in_the_shared_folder_and_leave_with_their_block(spark):
         assert rows.count() == 3
     with pytest.raises(Exception, match="FILE_NOT_EXIST"):
         rows.collect()
+
+
+@pytest.mark.parametrize("length, is_broadcast", [(10, True), (100_000, False)])
+def test_only_small_partners_of_hot_keys_are_broadcast(spark, monkeypatch, length, is_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    rows = spark.range(200_000).selectExpr("id % 2 AS key")
+    texts = spark.range(2).selectExpr("id AS key", f"repeat('x', {length} + id) AS text")
+
+    joined = skew.join_around_hot_keys(rows, texts, ["key"]).agg(F.count("text"))
+
+    assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+    assert rows_of(joined) == [(200_000,)]
