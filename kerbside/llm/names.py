@@ -1,9 +1,9 @@
 """Finding the names of people in a text by their context and their shape."""
 
+import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby, takewhile
-from string import punctuation
+from itertools import groupby, pairwise, takewhile
 from typing import NamedTuple
 
 import regex
@@ -19,11 +19,15 @@ _HONORIFICS = {word: gender for gender, words in lists.HONORIFICS.items() for wo
 _CHILD_OF = {"بن": MALE, "بنت": FEMALE}
 
 # A capitalised word, or any Arabic one, since that script has no capitals.
-_WORD = regex.compile(r"[\p{Lu}ء-ي](?<!\w.)(?:\p{L}\p{M}*+|\p{M}|[-'’](?=\p{L}{2}))++(?!\w)")
-_BETWEEN = regex.compile(rf" (?:\p{{Lu}}\. )*(?:(?:{'|'.join(lists.PARTICLES)}) )*")
+_CAPITALS = "".join(filter(str.isupper, map(chr, range(0x2000))))
+_WORD = re.compile(
+    rf"[{_CAPITALS}\u0621-\u064a](?<!\w.)"
+    r"(?:[^\W\d_]++|[\u0300-\u036f\u064b-\u065f]|[-'’](?=[^\W\d_]{2}))++(?!\w)"
+)
+_BETWEEN = re.compile(rf" (?:[{_CAPITALS}]\. )*(?:(?:{'|'.join(lists.PARTICLES)}) )*")
 _ABBREVIATION = regex.compile(r"\b[B-DF-HJ-NP-TV-Z]{2,}\b")
 
-_HAS_EASTERN = regex.compile(r"[\u3040-\ud7a3]")
+_HAS_EASTERN = re.compile(r"[\u3040-\ud7a3]")
 _FAMILY, _HONORIFIC = "|".join(lists.EASTERN_FAMILY_NAMES), "|".join(_HONORIFICS)
 _EASTERN_NAME = regex.compile(
     rf"(?P<part>{_FAMILY})(?P<given>\p{{Han}}{{1,2}}?)??(?P<honorific>{_HONORIFIC})"
@@ -56,34 +60,42 @@ class Names:
         self._text = text
         self.words = [Word(*found.span(), folded(found[0])) for found in _WORD.finditer(text)]
         self.genders: dict[str, str] = {}
+        self._add_lone()
         for run in self._runs():
             self._judge(run)
-        if _HAS_EASTERN.search(text):
+        if not text.isascii() and _HAS_EASTERN.search(text):
             self._add_eastern()
 
     def is_ordinary(self, value: str) -> bool:
         """Whether a capitalised word is a common one, or one that the text has in lower case."""
-        return value in lists.ORDINARY_WORDS or value in self._small_words
+        is_written_so = not self._tokens.isdisjoint((value, value + ",", value + "."))
+        return (is_written_so and value.islower()) or value in lists.ORDINARY_WORDS
 
     @cached_property
-    def _small_words(self) -> set[str]:
-        return {word.strip(punctuation) for word in set(self._text.split()) if word.islower()}
+    def _tokens(self) -> set[str]:
+        return set(self._text.split())
+
+    def _add_lone(self) -> None:
+        """Single words after an introduction, and family names before a comma and a given name."""
+        for family, given in pairwise(self.words):
+            if given.value in NAME_POOLS and self._text[family.end : given.start] == ", ":
+                self._note([family, given] if self._looks_like_name([family]) else [])
+        if any(phrase[1:] in self._text for phrase in lists.INTRODUCTIONS):
+            lowered = folded(self._text)
+            for word in self.words:
+                if word.start and lowered.endswith(lists.INTRODUCTIONS, 0, word.start - 1):
+                    self._note([word])
 
     def _runs(self) -> Iterator[list[Word]]:
-        """The words that stand next to each other. Lone ones that are introduced are noted."""
+        """Every two or more words that stand next to each other."""
         run = []
-        for word in self.words:
-            gap = self._text[run[-1].end : word.start] if run else ""
-            if gap == ", " and word.value in NAME_POOLS and self._looks_like_name(run[-1:]):
-                self._note([run[-1], word])
-            if not (_BETWEEN.fullmatch(gap) or (gap == ". " and run[-1].value in _TITLES)):
-                if len(run) > 1:
-                    yield run
+        for word, following in pairwise(self.words):
+            is_abbreviated = word.value in _TITLES and self._text[word.end] == "."
+            if _BETWEEN.fullmatch(self._text, word.end + is_abbreviated, following.start):
+                run += [following] if run else [word, following]
+            elif run:
+                yield run
                 run = []
-                lead = self._text[max(word.start - 20, 0) : word.start].rstrip().lower()
-                if lead.endswith(lists.INTRODUCTIONS) and word.value not in _TITLES:
-                    self._note([word])
-            run.append(word)
         yield run
 
     def _judge(self, run: list[Word]) -> None:
@@ -124,7 +136,7 @@ class Names:
         written = self._text[words[0].start : words[-1].end]
         if _ABBREVIATION.search(written):
             return False
-        if written.isupper() and len(self.words) > len(self._small_words) + _LONGEST_UNMARKED:
+        if written.isupper() and 2 * len(self.words) > len(self._tokens) + _LONGEST_UNMARKED:
             return False
         return self._looks_like_name(words)
 

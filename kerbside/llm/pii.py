@@ -6,9 +6,9 @@ real values, and carries the names that one text confirms to all others. A secon
 texts. Only keyed digests are shuffled or staged for this, never the personal data.
 """
 
-import hmac
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -106,13 +106,21 @@ def _granted_draws(entities: DataFrame) -> DataFrame:
     )
 
 
-def _tag(kind: str, value: str, key: bytes) -> bytes:
-    return hmac.digest(key, f"tag {kind.removeprefix('given_')} {value}".encode(), "sha256")[:16]
+def _tagger(key: bytes) -> Callable[[str, str], bytes]:
+    """From an entity's kind and value to its keyed digest. All words of names are of one kind."""
+    keyed = blake2b(key=blake2b(key).digest(), digest_size=16)
+
+    def tag(kind: str, value: str) -> bytes:
+        digest = keyed.copy()
+        digest.update(f"{kind.removeprefix('given_')} {value}".encode())
+        return digest.digest()
+
+    return cache(tag)
 
 
 def _find(texts: pa.Array, key: bytes, draws: int) -> Iterator[tuple]:
     """The ``_FINDINGS`` of each text. A claim lists an entity's real value and then its draws."""
-    tag = cache(partial(_tag, key=key))
+    tag = _tagger(key)
 
     @cache
     def claim(entity: Entity, gender: str | None) -> tuple:
@@ -131,7 +139,7 @@ def _find(texts: pa.Array, key: bytes, draws: int) -> Iterator[tuple]:
 
 
 def _rewrite(texts: pa.Array, decisions: pa.Array, nulls: pa.Array, key: bytes) -> Iterator[tuple]:
-    drawn, tag = cache(surrogate), cache(partial(_tag, key=key))
+    drawn, tag = cache(surrogate), _tagger(key)
     for text, decided, is_null in zip(texts.to_pylist(), decisions.to_pylist(), nulls.to_pylist()):
         names = Names(text)
         if choices := {own["entity"]: (own["draw"], own["gender"]) for own in decided or ()}:
