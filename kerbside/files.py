@@ -64,11 +64,13 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             stream.transferTo(output)
 
-    def link_files(self, source: "Location", is_wanted: Callable[[str], bool]) -> None:
-        """Make the wanted files of a local folder appear in this one too, without copying them."""
+    def link_files(self, source: "Location", is_wanted: Callable[[str], bool]) -> list[str]:
+        """Give the wanted files of a local folder a hard link in this one, and name them."""
         there, here = source._local_path(), self._local_path()
-        for name in filter(is_wanted, os.listdir(there)):
+        names = list(filter(is_wanted, os.listdir(there)))
+        for name in names:
             os.link(f"{there}/{name}", f"{here}/{name}")
+        return names
 
     def _local_path(self) -> str:
         return self._fs.makeQualified(self._path).toUri().getPath()

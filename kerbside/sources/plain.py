@@ -51,11 +51,11 @@ def update_plain_copy(store: Table, path: str, columns: Sequence[str]) -> PlainC
     else:
         store.read([]).select(*columns).write.parquet(str(folder))
     try:
-        can_link = draft.supports_links()
-        reused = held & wanted.keys() if only_grows or can_link else set()
+        can_link, reused = draft.supports_links(), held if only_grows else set()
+        if can_link and held and not only_grows:
+            linked = folder.link_files(previous, lambda file: _key_of(file) in wanted)
+            reused = set(map(_key_of, linked))
         new = {key: segment for key, segment in wanted.items() if key not in reused}
-        if reused and not only_grows:
-            folder.link_files(previous, lambda file: file.partition("-")[0] in reused)
         if new and can_link:
             _export_by_segment(store, new, columns, draft, folder)
         elif new:
@@ -82,6 +82,10 @@ def _record(spark: SparkSession, path: str) -> Location:
     return Location(spark, f"{path}/current.json")
 
 
+def _key_of(file: str) -> str:
+    return file.partition("-")[0]
+
+
 def _export_by_segment(
     store: Table, new: dict[str, Segment], columns: Sequence[str], draft: OwnFolder, to: Location
 ) -> None:
