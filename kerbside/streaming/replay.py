@@ -26,6 +26,15 @@ _THROWAWAY_CHECKPOINT = {
     ),
 }
 
+# The state of a table up to this size fits on the heap, which restarts far quicker than RocksDB.
+_SMALL_TABLE_BYTES = 64 << 20
+_STATE_ON_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    ),
+    "spark.sql.streaming.join.stateFormatVersion": "2",
+}
+
 
 class Landing(NamedTuple):
     """A folder of landed files, and how many of them make a batch."""
@@ -68,7 +77,9 @@ class OrderedReplay:
     def __init__(self, rows: DataFrame, time: str, batches: int = REPLAY_BATCHES):
         self._rows, self._batches = rows, batches
         self._folder = scratch_folder(rows.sparkSession, "landing")
-        self._session = _session_with(rows.sparkSession, _THROWAWAY_CHECKPOINT)
+        size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        state = _STATE_ON_HEAP if size <= _SMALL_TABLE_BYTES else {}
+        self._session = _session_with(rows.sparkSession, _THROWAWAY_CHECKPOINT | state)
         self.stream = watcher(self._session).schema(rows.schema).parquet(self._folder)
         shares = [(part + 1) / batches for part in range(batches)]
         cuts, self.newest = rows.agg(F.percentile_approx(time, shares), F.max(time)).first()
