@@ -8,6 +8,7 @@ from kerbside.operators.panels import filter_level
 from kerbside.operators.positions import distinct_records
 from kerbside.operators.time_joins import as_of_join, interval_join
 from kerbside.schemas import SERVICE_LEVEL
+from kerbside.scratch import staged
 
 
 def positions_with_metrics(positions: DataFrame, history: DataFrame) -> DataFrame:
@@ -34,9 +35,10 @@ def episode_stopped_buses(episodes: DataFrame, spells: DataFrame) -> DataFrame:
         return {"start_ts": f"{name}_start", "end_ts": f"{name}_end"}
 
     during, standing = bounds("episode"), bounds("spell")
+    spells = staged(spells.select("operator_id", "plate", *standing, "lat", "lon"))
     pairs = interval_join(
         episodes.select("operator_id", *during, "min_pct").withColumnsRenamed(during),
-        spells.select("operator_id", "plate", *standing, "lat", "lon").withColumnsRenamed(standing),
+        spells.withColumnsRenamed(standing),
         ["operator_id"],
         tuple(during.values()),
         tuple(standing.values()),

@@ -2,17 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import DAY, HOUR, step_number
+from kerbside.functions.clock import DAY, HOUR, UNIX_EPOCH, step_number, wall_time
 from kerbside.operators.skew import Lookup
 from kerbside.scratch import staged
 
 # The names of an interval's first and last moment. Both belong to it.
 Bounds = tuple[str, str]
 
+# Looking forward is looking back with time reversed.
+_TIME_SIGNS = {"backward": [1], "forward": [-1], "nearest": [1, -1]}
+
+# The buckets of each level are 2 ** _LEVEL_BITS times as long as those of the level below.
+_LEVEL_BITS = 5
+
 
 def as_of_join(
     rows: DataFrame,
@@ -21,38 +29,66 @@ def as_of_join(
     time: str,
     table_time: str,
     bucket: timedelta = DAY,
+    direction: str = "backward",
+    tolerance: timedelta | None = None,
 ) -> DataFrame:
-    """Give each row the columns of its ``key``'s newest row in ``table`` at or before it.
+    """Give each row the columns of the row in ``table`` with its ``key`` that is closest in time.
 
-    There is no limit on its age. The columns are null for a row that has no such match, or a null
-    in its key or time. Of table rows with one key and time, the highest counts.
+    The ``direction`` is ``backward`` (at or before it), ``forward`` (at or after it) or ``nearest``
+    (either, and the earlier of two equally close). A match may be ``tolerance`` away, by default
+    any distance. The columns are null for a row that has no match, or a null in its key or time.
+    Of table rows with one key and time, the highest counts.
 
     Only the distinct keys and times of ``rows`` are matched, and the result is joined back. They
     are merged with the table one ``bucket`` of time at a time, each starting from the row carried
-    in from the buckets before it. So however many rows a key has, no task sorts more than a bucket
-    of its times, or one row for each of its buckets.
+    in from the other buckets. So however many rows a key has, no task sorts more than a bucket of
+    its times, or one row for each of its buckets.
     """
-    match = F.struct(table_time, *table.drop(*key, table_time).columns).alias("match")
-    asked = rows.select(*key, time).dropna().distinct()
-    asked = staged(asked.withColumn("bucket", step_number(F.col(time), bucket)))
+    if direction not in _TIME_SIGNS:
+        raise ValueError(f"direction must be one of {list(_TIME_SIGNS)}, not {direction!r}")
+    _require_own_names(rows, table, key)
+    parts = [f"key_{number}" for number in range(len(key))]
+    values = F.struct(table_time, *table.drop(*key, table_time).columns)
+    asked = staged(rows.select(*key, time).toDF(*parts, "time").dropna().distinct())
+    known = table.select(*key, table_time, values).toDF(*parts, "time", "values")
+    known = known.dropna(subset=[*parts, "time"])
+    sides = [_last_known(asked, known, parts, bucket, sign) for sign in _TIME_SIGNS[direction]]
+    found = reduce(DataFrame.union, sides)
+    if tolerance is not None:
+        found = found.where(F.col("distance") <= tolerance)
+    if len(sides) > 1:
+        closer = F.min(F.struct("distance", "values"))["values"]
+        found = found.groupBy(*parts, "time").agg(closer.alias("values"))
+    named = (F.col(own).alias(name) for own, name in zip([*parts, "time"], [*key, time]))
+    joined = Lookup(found.select(*named, "values.*"), [*key, time]).join(rows, "left")
+    return joined.select(*rows.columns, *table.drop(*key).columns)
+
+
+def _last_known(
+    asked: DataFrame, known: DataFrame, key: Sequence[str], bucket: timedelta, sign: int
+) -> DataFrame:
+    """The last ``values`` up to each asked ``time`` and their ``distance``, as ``sign`` runs."""
+    place = {
+        "moment": (F.col("time") - wall_time(UNIX_EPOCH)) * sign,
+        "bucket": step_number(F.col("time"), bucket) * sign,
+    }
+    asked = asked.withColumns(place)
     first, last = (edge or 0 for edge in asked.agg(F.min("bucket"), F.max("bucket")).first())
     # All that precedes the first row is one bucket, so a long past shrinks before the shuffle.
-    own_bucket = F.greatest(step_number(F.col(table_time), bucket), F.lit(first - 1))
+    own_bucket = F.greatest("bucket", F.lit(first - 1)).alias("bucket")
     known = (
-        table.dropna(subset=[*key, table_time])
-        .select(*key, own_bucket.alias("bucket"), match)
+        known.withColumns(place)
         .where(F.col("bucket") <= last)
+        .select(*key, own_bucket, F.struct("moment", "values").alias("match"))
     )
     offered = known.where(F.col("bucket") >= first).unionByName(_carried_in(asked, known, key))
-    so_far = Window.partitionBy(*key, "bucket").orderBy(F.coalesce(time, f"match.{table_time}"))
-    matches = (
+    so_far = Window.partitionBy(*key, "bucket").orderBy(F.coalesce("moment", "match.moment"))
+    return (
         asked.unionByName(offered, allowMissingColumns=True)
         .withColumn("match", F.max("match").over(so_far))
-        .where(F.isnotnull(time) & F.isnotnull("match"))
-        .select(*key, time, "match.*")
+        .where(F.isnotnull("time") & F.isnotnull("match"))
+        .select(*key, "time", F.expr("moment - match.moment AS distance"), "match.values")
     )
-    joined = Lookup(matches, [*key, time]).join(rows, "left")
-    return joined.select(*rows.columns, *table.drop(*key).columns)
 
 
 def _carried_in(asked: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -80,26 +116,28 @@ def interval_join(
     """Every two rows with the same ``key`` whose intervals share a moment, exactly once.
 
     With ``how`` as ``left``, a left row that overlaps nothing stays, with nulls. An interval with a
-    null in its key or bounds, or that ends before it starts, overlaps nothing.
+    null in its key or bounds, or that ends before it starts, overlaps nothing. Let one that is
+    still open end at ``datetime.max``.
+
+    Time is cut into ``bucket``s, and into levels of ever longer ones. An interval belongs to the
+    first level on which it touches no more than 33. Two meet on the higher of their levels, in the
+    bucket in which their overlap begins, so one of centuries costs no more than one of a day.
 
-    Each interval is listed in every ``bucket`` of time that it touches, and a pair is reported in
-    the one in which its overlap begins. Choose about the length of a typical interval, and put the
-    side with fewer rows per key and bucket on the left: it is counted, and broadcast if small.
+    Choose about the length of a short interval, and put the side with fewer rows per key and bucket
+    on the left: it is counted, and broadcast if small. The bounds of ``right`` are read an extra
+    time to learn its levels, so stage it if it is costly.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-
-    def in_buckets(rows: DataFrame, start: str, end: str) -> DataFrame:
-        touched = F.sequence(step_number(F.col(start), bucket), step_number(F.col(end), bucket))
-        return rows.where(F.col(start) <= F.col(end)).withColumn("bucket", F.explode(touched))
-
+    _require_own_names(left, right, key)
+    left, grid = staged(left), _Grid(bucket)
+    one, other = _Intervals(left, left_bounds, grid, 1), _Intervals(right, right_bounds, grid, 0)
     starts, ends = zip(left_bounds, right_bounds)
     start, end = F.greatest(*starts), F.least(*ends)
-    left = staged(left) if how == "left" else left
     pairs = (
-        Lookup(in_buckets(left, *left_bounds), [*key, "bucket"])
-        .join(in_buckets(right, *right_bounds))
-        .where((start <= end) & (step_number(start, bucket) == F.col("bucket")))
+        Lookup(one.listed_for(other), [*key, grid.lane, grid.place])
+        .join(other.listed_for(one))
+        .where((start <= end) & (grid.place_of(start) == F.col(grid.place)))
         .select(*left.columns, *right.drop(*key).columns)
     )
     if how == "inner":
@@ -107,3 +145,45 @@ def interval_join(
     pairs, interval = staged(pairs), [*key, *left_bounds]
     alone = left.join(pairs.select(interval).distinct(), interval, "anti")
     return pairs.unionByName(alone, allowMissingColumns=True)
+
+
+class _Grid:
+    """The buckets of all levels. The columns ``lane`` and ``place`` name one.
+
+    A level has two lanes, one for the intervals that each side has on it. So two short intervals
+    never meet just because both are looking for long ones.
+    """
+
+    def __init__(self, bucket: timedelta):
+        self.bucket = bucket
+        self.lane, self.place = (f"{name}_{uuid4().hex}" for name in ("lane", "place"))
+
+    def place_of(self, time: Column) -> Column:
+        """The number of the bucket that holds ``time``, on the level of the row's lane."""
+        bits = F.shiftright(self.lane, 1) * _LEVEL_BITS
+        return F.call_function("shiftright", step_number(time, self.bucket), bits)
+
+
+class _Intervals:
+    """The proper intervals of one ``side`` of a join, 0 or 1."""
+
+    def __init__(self, rows: DataFrame, bounds: Bounds, grid: _Grid, side: int):
+        start, end = self._bounds = tuple(map(F.col, bounds))
+        self._rows, self._grid = rows.where(start <= end), grid
+        digits = F.length(F.bin(step_number(end, grid.bucket) - step_number(start, grid.bucket)))
+        self._lane = 2 * ((digits - 1) / _LEVEL_BITS).cast("int") + side
+
+    def listed_for(self, others: "_Intervals") -> DataFrame:
+        """Each row in every bucket in which it may have to meet one of the ``others``."""
+        # There is a lane for each order of magnitude of the lengths, and so a dozen at most.
+        theirs = [lane for [lane] in others._rows.select(others._lane).distinct().collect()]
+        lanes = F.array(*(F.greatest(self._lane, F.lit(lane)) for lane in theirs or [0]))
+        touched = F.sequence(*map(self._grid.place_of, self._bounds))
+        in_lanes = self._rows.withColumn(self._grid.lane, F.explode(F.array_distinct(lanes)))
+        return in_lanes.withColumn(self._grid.place, F.explode(touched))
+
+
+def _require_own_names(left: DataFrame, right: DataFrame, key: Sequence[str]) -> None:
+    one, other = ({name.lower() for name in side.drop(*key).columns} for side in (left, right))
+    if shared := sorted(one & other):
+        raise ValueError(f"both sides have the columns {shared}; rename those of one")

@@ -1,6 +1,6 @@
 """The as-of and interval joins against comparing every pair of made-up rows."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from kerbside import schemas
 from kerbside.operators import skew
 from kerbside.operators.context import episode_stopped_buses, positions_with_metrics
-from kerbside.operators.time_joins import as_of_join, interval_join
+from kerbside.operators.time_joins import _Grid, _Intervals, as_of_join, interval_join
 from kerbside.operators.tracks import stopped_spells
 from kerbside.operators.trends import low_activity_episodes
 from tests.support import NOON, at, frame, in_order, metric, position, positions, rows_of
@@ -62,6 +62,48 @@ def test_each_row_gets_the_newest_earlier_one_however_many_buckets_back(spark, a
     assert_only_equi_joins(joined)
 
 
+@pytest.mark.parametrize(
+    "direction, tolerance",
+    [("forward", None), ("nearest", None), ("backward", timedelta(hours=6))],
+)
+def test_matches_are_the_closest_in_their_direction_and_tolerance(spark, direction, tolerance):
+    random = Random(2)
+
+    def moment():
+        return at(days=random.choice([-30_000, -9, 0, 0, 1, 30]), hours=6 * random.randrange(-4, 4))
+
+    rows = [(random.choice(KEYS), moment()) for _ in range(300)] + [("X100", None)]
+    known = [(random.choice(KEYS), moment(), random.randrange(3)) for _ in range(60)]
+
+    def closest(key, time):
+        own = [row[1:] for row in known if row[0] == key and None not in (key, time)]
+        own = [(t, n) for t, n in own if t >= time or direction != "forward"]
+        own = [(t, n) for t, n in own if t <= time or direction != "backward"]
+        own = [(t, n) for t, n in own if tolerance is None or abs(t - time) <= tolerance]
+        return min(own, key=lambda m: (abs(m[0] - time), m[0], -m[1]), default=(None, None))
+
+    # These columns have the names of the join's own.
+    joined = as_of_join(
+        table(spark, rows, "bucket string, moment timestamp_ntz"),
+        table(spark, known, "bucket string, match timestamp_ntz, distance long"),
+        ["bucket"],
+        "moment",
+        "match",
+        direction=direction,
+        tolerance=tolerance,
+    )
+
+    assert rows_of(joined) == in_order((*row, *closest(*row)) for row in rows)
+
+
+def test_a_column_on_both_sides_is_refused(spark):
+    rows = table(spark, [], "key string, a timestamp_ntz, b timestamp_ntz")
+    with pytest.raises(ValueError, match="both sides"):
+        as_of_join(rows, rows, ["key"], "a", "b")
+    with pytest.raises(ValueError, match="both sides"):
+        interval_join(rows, rows, ["key"], ("a", "b"), ("a", "b"))
+
+
 def test_a_measurement_of_the_same_moment_matches_and_a_later_one_does_not(spark):
     history = [metric(NOON, 2, 4, 1, "101"), metric(at(5), 2, 9, 9), metric(at(5), 2, 7, 7, "101 ")]
     rows = [position(at(microseconds=-1)), position(NOON), position(at(days=3, seconds=30))]
@@ -103,6 +145,30 @@ def test_every_overlap_is_reported_exactly_once(spark, any_plan, how):
     assert_only_equi_joins(joined)
 
 
+def test_intervals_from_an_instant_to_millennia_meet_in_few_buckets(spark):
+    random = Random(3)
+
+    def intervals():
+        for number in range(80):
+            start = at(hours=random.choice([-1, 1]) * random.randrange(32 ** random.randrange(4)))
+            hours = random.choice([0, 0.5, 31, 32, 33, 1023, 1024, 1025, 40_000, 2_000_000])
+            yield "X100", start, start + timedelta(hours=hours), number
+        yield from [("X100", NOON, datetime.max, -1), ("X100", datetime.min, datetime.max, -2)]
+
+    left, right = list(intervals()), list(intervals())
+    one = table(spark, left, "key string, a timestamp_ntz, b timestamp_ntz, bucket long")
+    other = table(spark, right, "key string, c timestamp_ntz, d timestamp_ntz, lane long")
+
+    joined = interval_join(one, other, ["key"], ("a", "b"), ("c", "d"))
+
+    assert rows_of(joined, "bucket", "lane") == sorted(
+        (m, n) for _, a, b, m in left for _, c, d, n in right if max(a, c) <= min(b, d)
+    )
+    grid = _Grid(timedelta(hours=1))
+    listed = _Intervals(one, ("a", "b"), grid, 1).listed_for(_Intervals(other, ("c", "d"), grid, 0))
+    assert max(copies for _, copies in listed.groupBy("bucket").count().collect()) <= 33 + 2 * 5
+
+
 def test_one_shared_instant_ties_a_spell_to_an_episode(spark):
     moving = {0: 1, 10: 1, 20: 9, 30: 2, 40: 9, 300: 3}
     history = frame(spark, [metric(at(t), 2, 10, n) for t, n in moving.items()], schemas.METRICS)
