@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import activity, context, operations, positions, tracks
+from kerbside.operators import activity, context, incidents, operations, positions, tracks
 from kerbside.sources.dataset import load
 
 
@@ -82,5 +82,15 @@ def positions_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.positions_with_metrics(_positions(spark, data_dir), history)
 
 
+def silence_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each silence of a bus in service, and whether missed polls or the bus itself caused it."""
+    return incidents.silence_causes(_positions(spark, data_dir))
+
+
+def stall_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stall with its bus's next trip: back on its service, reassigned or withdrawn."""
+    return incidents.stall_outcomes(_positions(spark, data_dir))
+
+
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "stored_positions")

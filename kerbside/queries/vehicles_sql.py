@@ -218,3 +218,59 @@ ASOF LEFT JOIN (FROM metrics_history WHERE level = 'service') AS m
     ON p.operator_id = m.operator_id AND p.service_id = m.service_id
     AND p.snapshot_ts >= m.snapshot_ts
 """
+
+_NEWEST = "(SELECT max(snapshot_ts) FROM stored_positions)"
+
+SILENCE_CAUSES = f"""
+WITH silences AS (
+    SELECT plate, snapshot_ts AS last_seen_ts, operator_id, service_id,
+           lead(snapshot_ts) OVER {_ALONG_TRACK} AS resumed_ts,
+           coalesce(resumed_ts, newest) AS end_ts
+    FROM (SELECT *, {_NEWEST} AS newest FROM ({tracks()}))
+    QUALIFY service_id <> '' AND direction <> '' AND end_ts > snapshot_ts + INTERVAL 30 MINUTES),
+gaps AS (
+    SELECT operator_id, snapshot_ts + INTERVAL 10 MINUTES AS due_ts,
+           lead(snapshot_ts, 1, newest)
+               OVER (PARTITION BY operator_id ORDER BY snapshot_ts) AS gap_end
+    FROM (SELECT DISTINCT operator_id, snapshot_ts, {_NEWEST} AS newest FROM stored_positions)
+    QUALIFY gap_end > snapshot_ts + INTERVAL 15 MINUTES),
+summed AS (
+    SELECT s.*, epoch_us(end_ts) - epoch_us(last_seen_ts) AS silent, count(due_ts) AS feed_gaps,
+           sum(if(due_ts IS NULL, 0,
+               epoch_us(least(gap_end, end_ts)) - epoch_us(greatest(due_ts, last_seen_ts)))
+           ) AS unpolled
+    FROM silences AS s
+    LEFT JOIN gaps AS g
+        ON g.operator_id = s.operator_id AND due_ts < end_ts AND last_seen_ts < gap_end
+    GROUP BY ALL)
+SELECT plate, last_seen_ts, operator_id, service_id, resumed_ts,
+       silent / 6e7 AS silent_min, feed_gaps, unpolled / 6e7 AS unpolled_min,
+       if(silent - unpolled > 30 * 6e7, 'bus', 'feed') AS cause
+FROM summed
+"""
+
+_STALLED = "(state <> 'moving' AND service_id <> '' AND direction <> '')"
+
+STALL_OUTCOMES = f"""
+WITH alerts AS (
+    SELECT plate, start_ts, snapshot_ts AS alert_ts, operator_id, service_id
+    FROM (
+        SELECT *, min(snapshot_ts) OVER (PARTITION BY plate, run) AS start_ts
+        FROM ({runs(tracks(), _STALLED)}) WHERE {_STALLED})
+    WHERE snapshot_ts >= start_ts + INTERVAL 30 MINUTES
+    QUALIFY row_number() OVER (PARTITION BY plate, run ORDER BY snapshot_ts) = 1),
+trips AS (
+    SELECT plate, min(snapshot_ts) AS trip_ts, service_id AS trip_service
+    FROM ({runs(tracks(), "(operator_id, service_id, direction)")})
+    WHERE service_id <> '' AND direction <> ''
+    GROUP BY plate, run, service_id HAVING count(*) > 1)
+SELECT a.*,
+       if(trip_ts <= alert_ts + INTERVAL 1 DAY, trip_ts, NULL) AS next_trip_ts,
+       if(next_trip_ts IS NULL, NULL, trip_service) AS next_service_id,
+       epoch(next_trip_ts - alert_ts) / 60 AS wait_min,
+       CASE WHEN next_service_id = service_id THEN 'same_service'
+            WHEN next_trip_ts IS NOT NULL THEN 'reassigned'
+            WHEN alert_ts + INTERVAL 1 DAY < {_NEWEST} THEN 'withdrawn'
+            ELSE 'pending' END AS outcome
+FROM alerts AS a ASOF LEFT JOIN trips AS t ON a.plate = t.plate AND alert_ts <= trip_ts
+"""
