@@ -1,7 +1,7 @@
 """Mining hard negatives: for an anchor and a positive, the rows that score almost as well.
 
-Anchors meet candidates in tiles of bounded size. A tile joins its anchors by a minimum spanning
-tree and scores only the root against every candidate. By the Cauchy-Schwarz inequality, a
+Anchors meet candidates in tiles of bounded size. A tile joins its anchors by minimum spanning
+trees and scores only their roots against every candidate. By the Cauchy-Schwarz inequality, a
 candidate's score moves along an edge by at most the edge's length times the candidate's norm. Each
 further anchor inherits such bounds from its parent, and rescores only the candidates whose bounds
 overlap one of its windows. The result is exact; the closer the anchors, the less is rescored.
@@ -22,8 +22,14 @@ from kerbside.operators.ranking import number_rows, top_rows
 from kerbside.operators.skew import Lookup
 from kerbside.scratch import staged
 
-# The anchors and the candidates that one task holds.
-TILE_ANCHORS, TILE_CANDIDATES = 2048, 16_384
+# The anchors and the candidates that one task holds. Square tiles copy the fewest vectors.
+TILE_ANCHORS, TILE_CANDIDATES = 16_384, 16_384
+
+# Each side of a tile has at most so many components, 32 MB, and thus fewer rows if they are long.
+TILE_COMPONENTS = 1 << 22
+
+# Building a tree takes the square of its anchors, so a tile has one for every so many.
+_TREE_ANCHORS = 2048
 
 # The tree is walked for this many candidates at a time. Each walk narrows the windows for the next.
 _WALK_CANDIDATES = 4096
@@ -63,11 +69,13 @@ def mine_hard_negatives(
         raise ValueError("counts must be positive, and the window two rising shares from 0 to 1")
     rows = staged(_usable(embeddings, is_anchor, scale))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(ceil(rows.count() / tile[1]), cores)
+    total, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    tile = tuple(min(side, ceil(TILE_COMPONENTS / (longest or 1))) for side in tile)
+    blocks = max(ceil(total / tile[1]), cores)
 
     own = _best_positives(rows, positives, blocks, tile).groupBy(F.col("anchor_id").alias("vec_id"))
     listed = own.agg(F.collect_list(F.struct(*_POSITIVES)).alias("positives"))
-    # Anchors of one label and orthant lie close together, which keeps a tile's edges short.
+    # Anchors of one label and orthant lie close together, which keeps a tree's edges short.
     alike = ["label", F.transform("vector", lambda x: x >= 0), "vec_id"]
     anchors = number_rows(rows.where("is_anchor").join(listed, "vec_id"), alike, "place")
     grid = {
@@ -156,22 +164,24 @@ def _positives_in_tile(anchors: pa.Table, candidates: pa.Table, count: int) -> I
 def _negatives_in_tile(
     anchors: pa.Table, candidates: pa.Table, count: int, low: Fraction, high: Fraction
 ) -> Iterator[tuple]:
+    anchors, ids = anchors.sort_by("place"), candidates["vec_id"].to_numpy()
     (own_vectors, vectors), (own_labels, labels) = _as_arrays(anchors, candidates)
-    ids, tree = candidates["vec_id"].to_numpy(), AnchorTree(own_vectors)
-    windows = [
-        [_Window(tuple(pair.values()), low, high, count) for pair in pairs]
-        for pairs in anchors["positives"].to_pylist()
-    ]
-    for start in range(0, len(ids), _WALK_CANDIDATES):
-        part = slice(start, start + _WALK_CANDIDATES)
-        wanted = [[(window.lowest, window.highest) for window in own] for own in windows]
-        for anchor, rescored, scores in tree.search(vectors[part], wanted):
-            differs = labels[part][rescored] != own_labels[anchor]
-            offered = scores[differs], ids[part][rescored[differs]]
-            for window in windows[anchor]:
-                window.offer(*offered)
-    for own in windows:
-        yield from ((*w.pair, *negative) for w in own for negative in zip(w.ids, w.scores))
+    for first in range(0, len(anchors), _TREE_ANCHORS):
+        tree = AnchorTree(own_vectors[first : first + _TREE_ANCHORS])
+        windows = [
+            [_Window(tuple(pair.values()), low, high, count) for pair in pairs]
+            for pairs in anchors["positives"].slice(first, _TREE_ANCHORS).to_pylist()
+        ]
+        for start in range(0, len(ids), _WALK_CANDIDATES):
+            part = slice(start, start + _WALK_CANDIDATES)
+            wanted = [[(window.lowest, window.highest) for window in own] for own in windows]
+            for anchor, rescored, scores in tree.search(vectors[part], wanted):
+                differs = labels[part][rescored] != own_labels[first + anchor]
+                offered = scores[differs], ids[part][rescored[differs]]
+                for window in windows[anchor]:
+                    window.offer(*offered)
+        for own in windows:
+            yield from ((*w.pair, *negative) for w in own for negative in zip(w.ids, w.scores))
 
 
 class AnchorTree:

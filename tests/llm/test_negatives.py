@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.llm import negatives
 from kerbside.llm.negatives import AnchorTree, mine_hard_negatives
 from tests.llm.support import plan_of, table, with_clashes
 from tests.support import rows_of
@@ -49,6 +50,20 @@ def test_tiles_give_the_triples_of_all_pairs(spark, size, tile):
     assert "Cartesian" not in plan_of(triples) and "NestedLoop" not in plan_of(triples)
 
 
+def test_long_vectors_shrink_the_tiles_and_a_tile_may_have_several_trees(spark, monkeypatch):
+    random, as_arrays = Random(5), negatives._as_arrays
+    rows = [(n, [random.gauss(0, 1) for _ in range(40)], random.choice("abc")) for n in range(150)]
+
+    def bounded(anchors, candidates):
+        assert len(anchors) <= 20 or "place" not in anchors.column_names
+        return as_arrays(anchors, candidates)
+
+    for name, value in {"TILE_COMPONENTS": 800, "_TREE_ANCHORS": 7, "_as_arrays": bounded}.items():
+        monkeypatch.setattr(negatives, name, value)
+
+    assert rows_of(mined(spark, rows, 3)) == all_pairs(rows, 3) != []
+
+
 def test_windows_that_narrow_between_walks_keep_the_smallest_ids_among_ties(spark):
     random, cores = Random(4), spark.sparkContext.defaultParallelism
     rows = [
