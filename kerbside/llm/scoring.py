@@ -3,7 +3,8 @@
 The corpus is read once. That pass packs the texts into blocks of bounded size and counts each
 block's events, such as a byte in its context. The counts are added up by their owners, which work
 out the probability of every distinct event once and tell the blocks that have it. So a model is a
-table that grows with the corpus, and is never collected or broadcast.
+table that grows with the corpus, and is never collected or broadcast. Its counts can be stored,
+added to those of other corpora, and used to score texts that come later.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -42,7 +43,10 @@ _PACKED = pa.schema(
 
 
 class Model(Protocol):
-    """A model whose score of a text follows from one value for each of the text's events."""
+    """A model whose score of a text follows from one value for each of the text's events.
+
+    Its ``repr`` names it in stored counts, and so has to show every setting that its events follow.
+    """
 
     columns: str
 
@@ -72,6 +76,9 @@ class WordCounts:
     def __init__(self):
         self._tokens = self._distinct = 0
 
+    def __repr__(self) -> str:
+        return "WordCounts()"
+
     def events(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each word, and 0 for the end of each text."""
         words = Words(texts)
@@ -100,37 +107,62 @@ class WordCounts:
         return [sizes, known, np.full(len(sizes), self._tokens), np.add.reduceat(logs, starts)]
 
 
+def count_events(
+    documents: DataFrame,
+    models: Sequence[Model] = (ContextTree(),),
+    block_bytes: int = BLOCK_BYTES,
+    fan_in: int = FAN_IN,
+) -> DataFrame:
+    """All that ``models`` learn from the texts, as a table to store and pass on as ``learnt``.
+
+    A row has the name of a ``model`` and some of its events and counts, packed. The union of such
+    tables stands for all their texts. Only ``text`` is read, with the rules of ``score_texts``.
+    """
+    unnamed = documents.select(F.lit(None).alias("doc_id"), "text")
+    packed = _in_blocks(unnamed, True, models, block_bytes, fan_in)
+    blocks = packed.where("model = 0").count()
+
+    def totals(number: int, model: Model) -> DataFrame:
+        summed = Relay(_counts(packed, number), blocks, model.route, fan_in).totals
+        return summed.select(F.lit(repr(model)).alias("model"), "keys", "values")
+
+    return reduce(DataFrame.union, map(totals, count(), models))
+
+
 def score_texts(
     documents: DataFrame,
     learn_from: Column | bool = True,
     models: Sequence[Model] = (ContextTree(),),
     block_bytes: int = BLOCK_BYTES,
     fan_in: int = FAN_IN,
+    learnt: DataFrame | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``held_out`` and the columns of all ``models``.
 
-    The models learn from the rows for which ``learn_from`` is true, and the others are held out. To
-    score one corpus by another, pass their union. Texts are read whole, with A-Z in lower case.
+    The models learn from the rows for which ``learn_from`` is true, and the others are held out.
+    They start from what is ``learnt`` already, a result of ``count_events`` for the same models, so
+    one corpus can score others without being read again. Texts are read whole, with A-Z lowered.
 
     A null text counts as empty, and an empty one still has its end to be scored. Ids may be null.
     Repeated rows are learnt from as often as they occur, and get a row and the same score each.
     Other columns are ignored, and an empty table gives no rows.
     """
-    if block_bytes < 1 or fan_in < 2:
-        raise ValueError("block_bytes must be positive, and fan_in at least 2")
-    rows = documents.select(
-        F.col("doc_id").cast("long"),
-        (~F.coalesce(F.lit(learn_from), F.lit(False))).alias("held_out"),
-        plain_text().alias("text"),
-    )
-    pack = partial(_pack, models=models, block_bytes=block_bytes)
-    packed = staged(rows.mapInArrow(pack, from_arrow_schema(_PACKED)))
+    stored = {} if learnt is None else dict(learnt.groupBy("model").count().collect())
+    if stored and (missing := set(map(repr, models)) - stored.keys()):
+        raise ValueError(f"the learnt counts are for {sorted(stored)}, not {sorted(missing)}")
+    packed = _in_blocks(documents, learn_from, models, block_bytes, fan_in)
     blocks = packed.where("model = 0").count()
 
     def answers(number: int, model: Model) -> DataFrame:
-        counts = packed.where(F.col("model") == number).select("block", "keys", "values")
-        relay = Relay(counts, blocks, model.route, fan_in)
-        return relay.answers(model.fit(relay.totals)).withColumn("model", F.lit(number))
+        counts = _counts(packed, number)
+        if stored:
+            # Stored counts take part as blocks without texts, under numbers that no other has.
+            block = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("keys"), 1))
+            own = learnt.where(F.col("model") == repr(model))
+            counts = counts.union(own.select(block, "keys", "values"))
+        relay = Relay(counts, blocks + stored.get(repr(model), 0), model.route, fan_in)
+        told = relay.answers(model.fit(relay.totals)).where("sender >= 0")
+        return told.withColumn("model", F.lit(number))
 
     told = reduce(DataFrame.union, map(answers, count(), models)).groupBy("sender")
     fields = ", ".join(["doc_id long, held_out boolean", *(model.columns for model in models)])
@@ -141,6 +173,28 @@ def score_texts(
     )
 
 
+def _in_blocks(
+    documents: DataFrame,
+    learn_from: Column | bool,
+    models: Sequence[Model],
+    block_bytes: int,
+    fan_in: int,
+) -> DataFrame:
+    if block_bytes < 1 or fan_in < 2:
+        raise ValueError("block_bytes must be positive, and fan_in at least 2")
+    rows = documents.select(
+        F.col("doc_id").cast("long"),
+        (~F.coalesce(F.lit(learn_from), F.lit(False))).alias("held_out"),
+        plain_text().alias("text"),
+    )
+    pack = partial(_pack, models=models, block_bytes=block_bytes)
+    return staged(rows.mapInArrow(pack, from_arrow_schema(_PACKED)))
+
+
+def _counts(packed: DataFrame, model_number: int) -> DataFrame:
+    return packed.where(F.col("model") == model_number).select("block", "keys", "values")
+
+
 def _pack(
     batches: Iterable[pa.RecordBatch], models: Sequence[Model], block_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.context_tree import ContextTree
 from kerbside.llm.queries import text_likelihoods
-from kerbside.llm.scoring import WordCounts, score_texts
+from kerbside.llm.scoring import WordCounts, count_events, score_texts
 from tests.llm.support import plan_of, prose, table, with_clashes, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -98,6 +98,25 @@ def test_blocks_and_relays_do_not_change_a_score(spark, setting):
     assert_same_rows(rows_of(relayed), whole)
 
 
+def test_stored_counts_add_up_to_the_model_of_all_their_texts(spark, tmp_path):
+    random, models = Random(4), [WordCounts(), ContextTree()]
+    early, later, fresh = (
+        [(n, prose(random, 30, language)) for n in range(first, first + 9)] + [(first + 9, None)]
+        for first, language in ((0, "north"), (10, "south"), (20, "north"))
+    )
+    for part in (early, early, later):
+        count_events(table(spark, part), models).write.parquet(str(tmp_path), mode="append")
+    learnt, learn_from = spark.read.parquet(str(tmp_path)), F.col("doc_id") < 22
+
+    scored = score_texts(table(spark, fresh), learn_from, models, learnt=learnt)
+
+    at_once = score_texts(table(spark, early * 2 + later + fresh), learn_from, models)
+    assert_same_rows(rows_of(scored), rows_of(at_once.where("doc_id >= 20")))
+    assert count_events(table(spark, [])).isEmpty()
+    with pytest.raises(ValueError, match="depth=3"):
+        score_texts(table(spark, fresh), models=[ContextTree(depth=3)], learnt=learnt)
+
+
 def test_texts_of_the_learnt_language_take_fewer_bits_and_probabilities_stay_below_one(spark):
     random = Random(2)
     training = [prose(random, 200) for _ in range(30)]
