@@ -1,12 +1,13 @@
 """Passing each live GPS fix on once, while remembering only about an hour of them."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.clock import wall_time
 from kerbside.operators.feed_health import FIX_VALUES, usable_transmissions
 from kerbside.schemas import RECORD_KEY
 from kerbside.scratch import cached
@@ -34,34 +35,37 @@ def stream_gps_dedup(
 ) -> StreamingQuery:
     """Sort the usable transmissions into three tables under ``output_path``.
 
-    ``late`` gets those that landed over ``max_delay`` after their GPS time. Of the others,
-    ``fixes`` gets the first to land of each plate and GPS time. ``counts`` has the number of all
-    transmissions per capture and operator, so that ``transmission_outcomes`` can account for each.
+    ``late`` gets those that landed over ``max_delay`` after their GPS time, with the ``reason``
+    ``delayed``. Of the others, ``fixes`` gets the first to land of each plate and GPS time.
+    ``counts`` has the number of all transmissions per capture and operator, so that
+    ``transmission_outcomes`` can account for each.
 
     A fix is forgotten once any further copy would be late. That goes by the times of landing, so a
-    unit whose clock runs ahead harms no other. Captures must be read in that order, give or take
-    ``disorder``; in one that is further behind, fixes too old to be remembered count as duplicates.
+    unit whose clock runs ahead harms no other. Captures should be read in that order, give or take
+    ``disorder``. One that is further behind may bring fixes of a time that is forgotten. Those go
+    to ``late`` as ``overtaken``, so nothing is dropped unless a copy of it was passed on.
     """
     spark = captures.sparkSession
     require_slowest_watermark(spark)
-    is_late = F.col("gps_ts") + max_delay < F.col("landed_ts")
+    is_delayed = F.col("gps_ts") + max_delay < F.col("landed_ts")
     sent = usable_transmissions(captures, "landed_ts").select(*_FIX)
-    passed = _first_copies(sent.where(~is_late), captures, max_delay, disorder)
-    whole = F.struct(*_FIX)
-    stream = sent.select(*_SENDER, "landed_ts", F.when(is_late, whole).alias("late")).unionByName(
-        passed.select(whole.alias("fixes")), allowMissingColumns=True
-    )
-
-    def parts(batch: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
-        counts = batch.where(F.isnull("fixes")).groupBy(*_SENDER, "landed_ts").count()
-        return {"counts": (counts.withColumnRenamed("count", "transmissions"), _SENDER)} | {
-            name: (batch.where(F.isnotnull(name)).select(f"{name}.*"), _TRANSMISSION)
-            for name in ("fixes", "late")
+    checked = _checked_fixes(sent.where(~is_delayed), captures, max_delay, disorder)
+    stream = sent.select(F.struct(*_FIX).alias("sent")).unionByName(checked, True)
+
+    def parts(batch: DataFrame, oldest: datetime) -> dict[str, tuple[DataFrame, list[str]]]:
+        arrived = batch.where(F.isnotnull("sent")).select("sent.*")
+        counts = arrived.groupBy(*_SENDER, "landed_ts").agg(F.count("*").alias("transmissions"))
+        reason = F.when(is_delayed, "delayed")
+        reason = reason.when(F.col("gps_ts") < wall_time(oldest), "overtaken")
+        return {
+            "counts": (counts, _SENDER),
+            "fixes": (batch.where(F.isnotnull("passed")).select("passed.*"), _TRANSMISSION),
+            "late": (arrived.withColumn("reason", reason).dropna(subset="reason"), _TRANSMISSION),
         }
 
     tables = {
         name: Table(spark, f"{output_path}/{name}", rows.schema, "landed_ts")
-        for name, (rows, _) in parts(stream).items()
+        for name, (rows, _) in parts(stream, datetime.max).items()
     }
 
     def append(name: str, rows: DataFrame, key: list[str]) -> None:
@@ -70,7 +74,9 @@ def stream_gps_dedup(
 
     def write(changes: DataFrame) -> None:
         with cached(changes) as batch:
-            steps = (partial(append, name, *own) for name, own in parts(batch).items())
+            # The watermark cuts by time, so it has withheld all before the oldest fix it let by.
+            oldest = batch.agg(F.min("checked_ts")).first()[0] or datetime.max
+            steps = (partial(append, name, *own) for name, own in parts(batch, oldest).items())
             side_by_side(spark, *steps)
 
     return start(stream, write, checkpoint, every, "update")
@@ -96,10 +102,10 @@ def transmission_outcomes(spark: SparkSession, output_path: str) -> DataFrame:
     )
 
 
-def _first_copies(
+def _checked_fixes(
     live: DataFrame, captures: DataFrame, max_delay: timedelta, disorder: timedelta
 ) -> DataFrame:
-    """The first copy of each fix, in the batch that brings it.
+    """The ``checked_ts`` of each fix that a batch looks up, and its ``passed`` copy if it is new.
 
     A fix's event time is when it expires. The times of landing take part as rows without a fix,
     because Spark follows the lower of the two watermarks and so evicts no fix before that.
@@ -114,6 +120,9 @@ def _first_copies(
         .unionByName(clock, allowMissingColumns=True)
         .groupBy("plate", "gps_ts", EVENT_TIME)
         .agg(F.min(first).alias("first"))
-        .where(first["batch_ts"] == F.current_timestamp())
         .select("plate", "gps_ts", "first.*")
+        .select(
+            F.col("gps_ts").alias("checked_ts"),
+            F.when(F.col("batch_ts") == F.current_timestamp(), F.struct(*_FIX)).alias("passed"),
+        )
     )

@@ -112,6 +112,30 @@ def test_each_fix_passes_once_all_are_accounted_for_and_the_state_stays_flat(spa
     assert max(states) <= 16 < len(seen) / 3
 
 
+def test_fixes_of_an_overtaken_capture_are_set_aside_and_not_taken_for_copies(spark, live):
+    def landed(capture_id, minute, *fixes):
+        records = [record(gps=at(fix)) for fix in fixes]
+        return capture(capture_id, records) | {"landed_ts": at(minute)}
+
+    stream = live(stream_gps_dedup, schemas.CAPTURES)
+    stream.deliver([landed(1, 0, 0), landed(5, 200, 150, 200)])
+    stream.deliver([landed(2, 10, 0, 5, -90)])
+    stream.deliver([landed(3, 160, 139, 140, 150, 155)])
+
+    assert stream.rows("gps_ts", table="fixes") == [(at(n),) for n in (0, 140, 150, 155, 200)]
+    assert stream.rows("gps_ts", "reason", table="late") == [
+        (at(-90), "delayed"),
+        *((at(n), "overtaken") for n in (0, 5, 139)),
+    ]
+    outcomes = transmission_outcomes(spark, stream.output)
+    assert rows_of(outcomes, "capture_id", "passed", "duplicates", "late") == [
+        (1, 1, 0, 0),
+        (2, 0, 0, 3),
+        (3, 2, 1, 1),
+        (5, 2, 0, 0),
+    ]
+
+
 def silences_of(rows) -> list[tuple]:
     tracks = defaultdict(dict)
     for row in sorted(rows, key=lambda row: (row["capture_id"], row["record_pos"])):
