@@ -7,28 +7,35 @@ from pyspark.sql.types import StructType
 from kerbside.sources.segments import segment_folder
 from kerbside.sources.table import Table
 
+# After so many appends the counts are merged, and those of the segments that have gone dropped.
+MAX_APPENDS = 30
+
 
 class OperatorCounts:
     """Row counts per segment and operator, in a table at ``path``.
 
-    A segment never changes, so it is counted once, and its counts go when it does.
+    A segment never changes, so it is counted once and its counts are appended.
     """
 
     def __init__(self, store: Table, path: str):
         self._store = store
         schema = StructType.fromDDL("segment string, operator_id long, count long")
         self._counts = Table(store.spark, path, schema)
+        known = self._counts.read().select("segment").distinct()
+        self._counted = {segment for [segment] in known.collect()}
 
     def current(self) -> DataFrame:
         """The ``count`` of rows of each ``operator_id`` in the store as it stands."""
-        counts = self._counts.read()
-        counted = {segment for [segment] in counts.select("segment").distinct().collect()}
-        gone = counted - {segment.folder for segment in self._store.segments}
-        new = [segment for segment in self._store.segments if segment.folder not in counted]
-        if new:
+        segments = self._store.segments
+        if new := [segment for segment in segments if segment.folder not in self._counted]:
             files = self._store.read(new).groupBy("_metadata.file_path", "operator_id").count()
-            segment = segment_folder("file_path", new)
-            counts = counts.union(files.groupBy(segment, "operator_id").sum("count"))
-        if new or gone:
-            self._counts.replace(counts.where(~F.col("segment").isin(gone)))
-        return self._counts.read().groupBy("operator_id").agg(F.sum("count").alias("count"))
+            by_segment = files.groupBy(segment_folder("file_path", new), "operator_id")
+            self._counts.append(by_segment.sum("count").toDF(*self._counts.schema.names))
+        present = {segment.folder for segment in segments}
+        self._counted |= present
+        is_current = ~F.col("segment").isin(self._counted - present)
+        if len(self._counts.segments) > MAX_APPENDS:
+            self._counts.replace(self._counts.read().where(is_current))
+            self._counted = present
+        counts = self._counts.read().where(is_current)
+        return counts.groupBy("operator_id").agg(F.sum("count").alias("count"))
