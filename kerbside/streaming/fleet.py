@@ -100,9 +100,16 @@ def stream_stall_alerts(
     before, after = MAX_GAP, LONG_STANDSTILL + MAX_GAP
     bus_hour = ["plate", "hour"]
 
-    def hours(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        numbers = F.sequence(step_number(first, HOUR), step_number(last, HOUR))
-        return rows.select("plate", F.explode(numbers).alias("hour")).distinct()
+    def hours(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(step_number(first, HOUR), step_number(last, HOUR)))
+
+    def needed_hours(arrived: DataFrame) -> Lookup:
+        """The hours in which a start may be ``affected``, and those that it takes to judge them."""
+        starts = arrived.select("plate", hours(time - after, time + before).alias("start"))
+        begin = step_start(F.col("start"), HOUR)
+        around = hours(begin - before, begin + (HOUR - INSTANT + after))
+        needed = starts.distinct().withColumn("hour", around).groupBy(*bus_hour)
+        return Lookup(needed.agg(F.expr("bool_or(hour = start) AS affected")), bus_hour)
 
     def among(chosen: Lookup, rows: DataFrame, moment: str, how: str) -> DataFrame:
         hourly = rows.withColumn("hour", step_number(F.col(moment), HOUR))
@@ -113,14 +120,16 @@ def stream_stall_alerts(
         if not (spans := [segment.span.widened(before + after + HOUR) for segment in arrived]):
             make_readable(alerts)
             return
-        starts = hours(log.read(arrived), time - after, time + before)
-        begin = step_start(F.col("hour"), HOUR)
-        needed = Lookup(hours(starts, begin - before, begin + (HOUR - INSTANT + after)), bus_hour)
-        affected = Lookup(starts, bus_hour)
+        needed = needed_hours(log.read(arrived))
+
+        def unaffected(rows: DataFrame) -> DataFrame:
+            marked = among(needed, rows, "start_ts", "left")
+            return marked.where("affected IS NOT TRUE").drop("affected")
+
         nearby = log.read(log.overlapping(spans)).where(within(spans, "snapshot_ts"))
         found = stall_alerts(among(needed, nearby, "snapshot_ts", "semi"))
-        fresh = among(affected, found, "start_ts", "semi")
-        revise(alerts, spans, lambda rows: among(affected, rows, "start_ts", "anti"), fresh)
+        fresh = among(needed, found, "start_ts", "inner").where("affected").drop("affected")
+        revise(alerts, spans, unaffected, fresh)
         consolidate(log)
 
     return start(stream, write, checkpoint, every)
