@@ -9,6 +9,7 @@ from kerbside.functions.clock import HOUR, whole_seconds_between
 from kerbside.functions.geo import grid_cell, has_valid_coordinates
 from kerbside.operators.graphs import shortest_paths, with_component
 from kerbside.operators.page_rank import page_rank
+from kerbside.operators.patches import ROW, with_patch
 from kerbside.operators.positions import is_moving
 from kerbside.operators.sequences import MAX_GAP, with_next
 from kerbside.operators.skew import Lookup, with_group_totals
@@ -23,9 +24,6 @@ FLOW_CELLS_PER_DEGREE = 100
 # The side of a map tile, in flow cells: room for a whole city.
 _TILE_CELLS = 300
 
-# A cell's node is cell_y * _ROW + cell_x: one number that sorts by cell_y, then cell_x.
-_ROW = 2**32
-
 
 def parking_areas(positions: DataFrame, min_buses: int = 3) -> DataFrame:
     """Depots and terminals: patches of touching cells, each with ``min_buses`` standing still.
@@ -44,13 +42,8 @@ def parking_areas(positions: DataFrame, min_buses: int = 3) -> DataFrame:
         .where(F.col("buses") >= min_buses)
         .select("node")
     )
-    # Half of the eight neighbours suffice, since the other half find this cell in turn.
-    ahead = F.array(*(F.col("node") + step for step in (1, _ROW - 1, _ROW, _ROW + 1)))
-    touching = dense.select(F.col("node").alias("source"), F.explode(ahead).alias("target")).join(
-        dense.toDF("target"), "target"
-    )
     return (
-        Lookup(with_component(dense, touching), ["node"])
+        Lookup(with_patch(dense), ["node"])
         .join(stays)
         .groupBy("component")
         .agg(
@@ -165,9 +158,9 @@ def _cell_tracks(positions: DataFrame, *columns: str) -> DataFrame:
 
 def _cell_node(cells_per_degree: int) -> Column:
     cell = grid_cell(cells_per_degree)
-    return cell["cell_y"] * _ROW + cell["cell_x"]
+    return cell["cell_y"] * ROW + cell["cell_x"]
 
 
 def _cell_of(node: Column) -> list[Column]:
-    cell_y = F.shiftright(node + _ROW // 2, 32)
-    return [cell_y.cast("int").alias("cell_y"), (node - cell_y * _ROW).cast("int").alias("cell_x")]
+    cell_y = F.shiftright(node + ROW // 2, 32)
+    return [cell_y.cast("int").alias("cell_y"), (node - cell_y * ROW).cast("int").alias("cell_x")]

@@ -1,7 +1,7 @@
 """The graph algorithms against brute force on one machine."""
 
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import graphs, page_rank
 from kerbside.operators.network import parking_areas
+from kerbside.operators.patches import ROW, with_patch
 from kerbside.queries import network, network_sql
 from tests import awkward
 from tests.support import database, position, positions, rows_of
@@ -53,6 +54,26 @@ def test_an_area_follows_corners_across_the_equator(spark):
     assert rows_of(areas) == [(-20, 20, 41, 3, 1), (22, -22, 1, 3, 1)]
 
 
+@pytest.mark.parametrize("tile_bits", [2, 10])
+def test_patches_equal_a_flood_fill_wherever_the_tiles_cut_them(spark, tile_bits):
+    cells = set(Random(tile_bits).sample(list(product(range(-20, 20), repeat=2)), 620))
+    nodes = spark.createDataFrame([(y * ROW + x,) for y, x in cells], "node long")
+    expected = []
+    while cells:
+        patch = [cells.pop()]
+        for y, x in patch:
+            touching = cells & set(product(range(y - 1, y + 2), range(x - 1, x + 2)))
+            cells -= touching
+            patch += touching
+        expected.append(sorted(y * ROW + x for y, x in patch))
+
+    found = defaultdict(list)
+    for node, component in rows_of(with_patch(nodes, tile_bits)):
+        found[component].append(node)
+
+    assert sorted(found.values()) == sorted(expected)
+
+
 def test_shortest_paths_take_any_number_of_hops(spark):
     random = Random(1)
     edges = [(node, node + 1, random.choice([0, 1])) for node in range(18)]
