@@ -32,6 +32,9 @@ from kerbside.scratch import staged
 # A block is held compressed and opened a slice at a time. Larger ones repeat fewer events.
 BLOCK_BYTES = 32 << 20
 
+# Slices share most of their events, so their counts are merged whenever so many have piled up.
+_UNMERGED_SLICES = 4
+
 # What a row takes up in a block besides its text.
 _ROW_BYTES = 64
 
@@ -201,15 +204,18 @@ def _pack(
     """Cut a partition into blocks as it streams by, so that no key or text can swell one."""
     parts = text_slices(batches)
     for block in count(TaskContext.get().partitionId() << 32):
-        counted, size = [], 0
+        counted, size = [[] for _ in models], 0
         while size < block_bytes and (part := next(parts, None)) is not None:
             part = part.set_column(2, "text", pc.ascii_lower(part["text"]))
-            counted.append([_count(part, model) for model in models])
+            for model, own in zip(models, counted):
+                own.append(_count(part, model))
+                if len(own) > _UNMERGED_SLICES:
+                    own[:] = [Entries.sum_of(own)]
             size += part["text"].nbytes + _ROW_BYTES * len(part)
             yield pa.RecordBatch.from_pylist([{"block": block, "texts": _zipped(part)}], _PACKED)
-        if not counted:
+        if not size:
             return
-        for number, own in enumerate(zip(*counted)):
+        for number, own in enumerate(counted):
             row = {"block": block, "model": number} | Entries.sum_of(own).packed()
             yield pa.RecordBatch.from_pylist([row], _PACKED)
 
