@@ -1,7 +1,15 @@
-"""The follow-up on alerts, worked out by hand. All buses are made up."""
+"""The follow-up on alerts, mostly worked out by hand for made-up buses."""
 
-from kerbside.operators.incidents import silence_causes, stall_outcomes
-from tests.support import at, position, positions, rows_of
+from kerbside.operators.incidents import silence_causes, silences, stall_outcomes
+from kerbside.queries.streams_sql import STREAM_SILENCE_ALERTS
+from kerbside.sources.dataset import load
+from tests.support import assert_same_rows, at, database, position, positions, rows_of
+
+
+def test_stored_positions_give_the_alerts_of_the_stream(spark, samples):
+    data_dir = str(samples / "sf0.001")
+    found = silences(load(spark, data_dir, "stored_positions")).drop("end_ts")
+    assert_same_rows(rows_of(found), database(data_dir).execute(STREAM_SILENCE_ALERTS).fetchall())
 
 
 def test_missed_polls_excuse_a_silence_only_as_far_as_they_go(spark):
