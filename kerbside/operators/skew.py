@@ -103,11 +103,11 @@ class Lookup:
         self._table = checkpointed(table)
         self._key = list(key)
         size = F.count("*") if entries is None else F.sum(entries)
-        self._is_small = (self._table.agg(size).first()[0] or 0) <= MAX_BROADCAST_ROWS
+        self.is_small = (self._table.agg(size).first()[0] or 0) <= MAX_BROADCAST_ROWS
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined with the table as ``inner``, ``left``, ``semi`` or ``anti``."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self._table), self._key, how)
         return join_around_hot_keys(rows, self._table, self._key, how)
 

@@ -1,12 +1,13 @@
 """Streams over positions and metrics: live tables and alerts."""
 
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.clock import HOUR, INSTANT, step_number, step_start
+from kerbside.functions.clock import HOUR, step_number
 from kerbside.operators.activity import count_windows, each_window, merge_masks, window_masks
 from kerbside.operators.keyed import append_rows, highest_per_key
 from kerbside.operators.naming import label_operators
@@ -98,38 +99,52 @@ def stream_stall_alerts(
     log = Table(spark, f"{checkpoint}/positions", stream.schema, "snapshot_ts")
     alerts = Table(spark, alerts_path, stall_alerts(log.read([])).schema, "start_ts")
     before, after = MAX_GAP, LONG_STANDSTILL + MAX_GAP
-    bus_hour = ["plate", "hour"]
-
-    def hours(first: Column, last: Column) -> Column:
-        return F.explode(F.sequence(step_number(first, HOUR), step_number(last, HOUR)))
-
-    def needed_hours(arrived: DataFrame) -> Lookup:
-        """The hours in which a start may be ``affected``, and those that it takes to judge them."""
-        starts = arrived.select("plate", hours(time - after, time + before).alias("start"))
-        begin = step_start(F.col("start"), HOUR)
-        around = hours(begin - before, begin + (HOUR - INSTANT + after))
-        needed = starts.distinct().withColumn("hour", around).groupBy(*bus_hour)
-        return Lookup(needed.agg(F.expr("bool_or(hour = start) AS affected")), bus_hour)
-
-    def among(chosen: Lookup, rows: DataFrame, moment: str, how: str) -> DataFrame:
-        hourly = rows.withColumn("hour", step_number(F.col(moment), HOUR))
-        return chosen.join(hourly, how).drop("hour")
+    bus_block = ["plate", "block"]
+
+    def hour_masks(arrived: DataFrame) -> Lookup:
+        """The hours in which a start may be ``affected``, and those ``needed`` to judge them."""
+        first, last, hour = F.col("first"), F.col("last"), F.col("hour")
+        around = F.sequence(first - ceil(before / HOUR), last + ceil(after / HOUR))
+        affected = F.when(hour.between(first, last), _bit_of(hour)).otherwise(0)
+        masks = (
+            arrived.withColumn("first", step_number(time - after, HOUR))
+            .withColumn("last", step_number(time + before, HOUR))
+            .withColumn("hour", F.explode(around))
+            .groupBy("plate", _block_of(hour).alias("block"))
+            .agg(F.bit_or(_bit_of(hour)).alias("needed"), F.bit_or(affected).alias("affected"))
+        )
+        return Lookup(masks, bus_block)
+
+    def among(masks: Lookup, rows: DataFrame, moment: str, chosen: Column) -> DataFrame:
+        hour = step_number(F.col(moment), HOUR)
+        marked = masks.join(rows.withColumn("block", _block_of(hour)), "left")
+        return marked.where(chosen.bitwiseAND(_bit_of(hour)) != 0).select(*rows.columns)
 
     def write(batch: DataFrame) -> None:
         arrived = log.append(highest_per_key(batch, ["plate", "snapshot_ts"], by=RECORD_KEY))
         if not (spans := [segment.span.widened(before + after + HOUR) for segment in arrived]):
             make_readable(alerts)
             return
-        needed = needed_hours(log.read(arrived))
+        masks = hour_masks(log.read(arrived))
 
         def unaffected(rows: DataFrame) -> DataFrame:
-            marked = among(needed, rows, "start_ts", "left")
-            return marked.where("affected IS NOT TRUE").drop("affected")
+            return among(masks, rows, "start_ts", F.bitwise_not(F.zeroifnull("affected")))
 
         nearby = log.read(log.overlapping(spans)).where(within(spans, "snapshot_ts"))
-        found = stall_alerts(among(needed, nearby, "snapshot_ts", "semi"))
-        fresh = among(needed, found, "start_ts", "inner").where("affected").drop("affected")
-        revise(alerts, spans, unaffected, fresh)
+        # Rows that are not needed do no harm, so they are left out only if that takes no shuffle.
+        if masks.is_small:
+            nearby = among(masks, nearby, "snapshot_ts", F.col("needed"))
+        with staging(stall_alerts(nearby)) as found:
+            revise(alerts, spans, unaffected, among(masks, found, "start_ts", F.col("affected")))
         consolidate(log)
 
     return start(stream, write, checkpoint, every)
+
+
+def _block_of(hour: Column) -> Column:
+    """Which mask of 64 hours has a bit for ``hour``."""
+    return F.shiftright(hour, 6)
+
+
+def _bit_of(hour: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hour.bitwiseAND(63).cast("int"))

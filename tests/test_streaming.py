@@ -3,11 +3,13 @@
 import json
 from datetime import timedelta
 from itertools import count
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside import schemas
+from kerbside.operators import skew
 from kerbside.plans.capture import run_capture
 from kerbside.plans.home import Home
 from kerbside.plans.maintenance import import_history, import_positions
@@ -166,6 +168,31 @@ def test_late_rows_move_and_withdraw_alerts(stream):
     assert rows_of(alerts, *shown) == [("B", at(-30), NOON), ("C", NOON, at(40))]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 20])
+def test_stalls_are_found_without_shuffling_the_log_for_a_join(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    random, states = Random(5), ["moving", "at_stop", "stopped", "stopped", "stopped"]
+    rows = [position(at(10 * n), bus, random.choice(states)) for n in range(500) for bus in "AB"]
+    rows += [position(at(10 * n), "A", random.choice(states)) for n in range(0, 500, 23)]
+    for number, batch in enumerate((rows[:1000:3] + rows[1:1000:3], rows[2:1000:3], rows[1000:])):
+        write_parquet(tmp_path / "in" / f"{number}.parquet", batch, schemas.POSITIONS)
+    stall_alerts, plans = fleet.stall_alerts, []
+    expected = rows_of(stall_alerts(frame(spark, rows, schemas.POSITIONS)))
+
+    def spy(nearby):
+        plans.append(nearby._jdf.queryExecution().executedPlan().toString())
+        return stall_alerts(nearby)
+
+    monkeypatch.setattr(fleet, "stall_alerts", spy)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    source = replay(spark, tmp_path / "in", schemas.POSITIONS)
+    fleet.stream_stall_alerts(source, tmp_path / "out", tmp_path / "checkpoint").awaitTermination()
+
+    assert expected and rows_of(Table(spark, tmp_path / "out").read()) == expected
+    assert len(plans) > 3 and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
 def test_an_older_row_never_replaces_a_vehicles_current_one(stream):
     rows = stream(fleet.stream_vehicle_state, schemas.POSITIONS)
     rows.deliver(position(NOON, "A", "stopped", lat=None), position(NOON, "B"))
