@@ -38,6 +38,15 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which thus reach no job running beside it."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if name in settings or spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one's jobs use the cores that another leaves idle.
 

@@ -9,9 +9,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.files import Location, OwnFolder
+from kerbside.session import session_with
 from kerbside.sources.segments import segment_folder
 from kerbside.sources.table import Segment, Table
 
+# A partitioned write sorts all of a task's rows, unless it may keep a file open per partition.
+# A task then reads at most eight files, each of one segment, and passes their rows straight on.
+_UNSORTED_WRITE = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "4m",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
 
 class PlainCopy(NamedTuple):
     """Where the rows are, and how many were copied there, as counted from the store's files."""
@@ -89,11 +98,15 @@ def _key_of(file: str) -> str:
 def _export_by_segment(
     store: Table, new: dict[str, Segment], columns: Sequence[str], draft: OwnFolder, to: Location
 ) -> None:
-    """Write each segment's rows to files whose names begin with its key, all in one job."""
-    segments = list(new.values())
-    own_key = F.md5(segment_folder("_metadata.file_path", segments)).alias("key")
-    rows = store.read(segments).select(*columns, own_key)
-    rows.write.partitionBy("key").parquet(f"{draft}/parts")
+    """Write each segment's rows to files whose names begin with its key, all in one write."""
+    segments, session = list(new.values()), session_with(store.spark, _UNSORTED_WRITE)
+    stored = Table(session, store.path, store.schema).read(segments)
+    rows = stored.select(*columns, "_metadata.file_path")
+    # Working out a key is costly, so it is done once per file instead of once per row.
+    own_key = F.md5(segment_folder("file_path", segments))
+    keys = rows.select("file_path").distinct().withColumn("key", own_key)
+    keyed = rows.join(F.broadcast(keys), "file_path").select(*columns, "key")
+    keyed.write.partitionBy("key").parquet(f"{draft}/parts")
     for key in new:
         for file in (draft / f"parts/key={key}").names("*.parquet"):
             draft.hand_over(f"parts/key={key}/{file}", to / f"{key}-{file}")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.clock import wall_time
 from kerbside.scratch import scratch_folder
+from kerbside.session import session_with
 from kerbside.sources.feed import watcher
 
 REPLAY_BATCHES = 3
@@ -79,7 +80,7 @@ class OrderedReplay:
         self._folder = scratch_folder(rows.sparkSession, "landing")
         size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         state = _STATE_ON_HEAP if size <= _SMALL_TABLE_BYTES else {}
-        self._session = _session_with(rows.sparkSession, _THROWAWAY_CHECKPOINT | state)
+        self._session = session_with(rows.sparkSession, _THROWAWAY_CHECKPOINT | state)
         self.stream = watcher(self._session).schema(rows.schema).parquet(self._folder)
         shares = [(part + 1) / batches for part in range(batches)]
         cuts, self.newest = rows.agg(F.percentile_approx(time, shares), F.max(time)).first()
@@ -93,11 +94,3 @@ class OrderedReplay:
             is_last = part == self._batches - 1
             self._session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", is_last)
             yield is_last
-
-
-def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    session = spark.newSession()
-    for name, value in (spark.conf.getAll | settings).items():
-        if name in settings or spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
