@@ -89,7 +89,8 @@ def explode_records(captures: DataFrame, *columns: str) -> DataFrame:
     cores = captures.sparkSession.sparkContext.defaultParallelism
     part = F.floor(F.col("record_pos") / _RECORDS_PER_SLICE)
     records = ordinary.union(outsized.repartition(cores, "capture_id", part))
-    return records.withColumn("fields", F.split("record", ";"))
+    # A plain projection would sink below the union, which copies every field of every record.
+    return records.select("*", evaluate_once(fields=F.split("record", ";")))
 
 
 def extract_speeds(records: DataFrame) -> DataFrame:

@@ -22,9 +22,15 @@ def append_rows(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return existing.unionByName(incoming)
 
 
-def upsert(existing: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``incoming``, plus the existing rows whose key it lacks."""
-    return append_rows(without_keys_of(existing, incoming, key), incoming)
+def upsert(
+    existing: DataFrame, incoming: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
+) -> DataFrame:
+    """``incoming``, plus the existing rows whose key it lacks.
+
+    If it is known which incoming rows are ``replacing`` one, only those are joined.
+    """
+    rivals = incoming if replacing is None else replacing
+    return append_rows(without_keys_of(existing, rivals, key), incoming)
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

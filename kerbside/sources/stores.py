@@ -13,6 +13,7 @@ from kerbside.functions.clock import wall_time
 from kerbside.operators.activity import RETENTION_HOURS
 from kerbside.operators.keyed import append_rows, upsert
 from kerbside.operators.metrics import keep_last_metrics
+from kerbside.operators.skew import MAX_BROADCAST_ROWS
 from kerbside.scratch import cached
 from kerbside.sources.periods import Span, by_period, time_spans, within
 from kerbside.sources.segments import segment_folder
@@ -171,19 +172,27 @@ def _merge(metrics: DataFrame, history: Table, replaces: Column) -> Changes:
             added = sum(segment.rows for segment in history.append(by_period(incoming)))
             return Changes(added, 0, added)
         stored = history.read(reached).where(within(spans, "snapshot_ts"))
-        winners = _beside_stored(incoming, stored).where(F.isnull("stored") | replaces)
-        outcomes = (
-            winners.groupBy(segment_folder("stored.file_path", reached).alias("folder"))
-            .agg(F.count_if(F.isnull("stored")), F.count_if("differs"))
-            .collect()
-        )
-        if not outcomes:
-            return Changes()
-        folders, added, changed = zip(*outcomes)
-        outdated = [segment for segment in reached if segment.folder in folders]
-        rows = upsert(history.read(outdated), winners.select(*incoming.columns), schemas.METRIC_KEY)
-        written = history.rewrite(outdated, by_period(rows))
-        return Changes(sum(added), sum(changed), sum(segment.rows for segment in written))
+        chosen = _beside_stored(incoming, stored).where(F.isnull("stored") | replaces)
+        folder = segment_folder("stored.file_path", reached).alias("folder")
+        with cached(chosen.select(*incoming.columns, "differs", folder)) as winners:
+            return _write_winners(winners, history)
+
+
+def _write_winners(winners: DataFrame, history: Table) -> Changes:
+    """Write rows that replace one in the segment ``folder``, or are new if that is null."""
+    outcomes = winners.groupBy("folder").agg(F.count("*"), F.count_if("differs")).collect()
+    if not outcomes:
+        return Changes()
+    replaced = {folder: count for folder, count, _ in outcomes}
+    added, changed = replaced.pop(None, 0), sum(differing for *_, differing in outcomes)
+    outdated = [segment for segment in history.segments if segment.folder in replaced]
+    replacing = winners.where(F.isnotnull("folder"))
+    if sum(replaced.values()) <= MAX_BROADCAST_ROWS:
+        replacing = F.broadcast(replacing)
+    incoming = winners.drop("differs", "folder")
+    rows = upsert(history.read(outdated), incoming, schemas.METRIC_KEY, replacing)
+    written = history.rewrite(outdated, by_period(rows))
+    return Changes(added, changed, sum(segment.rows for segment in written))
 
 
 def _beside_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What repeated runs write, counted from the files on disk, and what a plain reader then sees."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from kerbside.plans.home import Home
 from kerbside.queries.stores import POLL_CUTS, incremental_history_runs
 from kerbside.queries.stores_sql import history_after
 from kerbside.sources.plain import superseded_folders
-from kerbside.sources.stores import history_store, scan_metrics, write_metrics
+from kerbside.sources.stores import history_store, scan_metrics, upsert_metrics, write_metrics
 from tests import awkward
 from tests.support import NOON, at, database, frame, in_order, metric, poll, rows_of, write_parquet
 
@@ -70,6 +71,24 @@ def test_a_recapture_rewrites_only_the_segments_that_it_changes(spark, tmp_path)
     assert rows_of(store.read(), "capture_id") == [(1,), (9,), (9,)] and rows_on_disk(tmp_path) == 5
 
 
+def test_a_correction_does_not_shuffle_its_segment_for_a_join(spark, history, monkeypatch, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store, joins = history_store(spark, history), []
+    rewrite = store.rewrite
+
+    def spy(outdated, rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        joins.extend(re.findall(r"(\w+Join) .*LeftAnti", plan))
+        return rewrite(outdated, rows)
+
+    monkeypatch.setattr(store, "rewrite", spy)
+    rows = [metric(at(days=-1), operator, 7, 1, capture_id=1) for operator in (3, 99)]
+
+    assert upsert_metrics(frame(spark, rows, schemas.STORED_METRICS), store) == (1, 1, 21)
+    assert rows_of(store.read().groupBy("total_buses").count()) == [(5, 39), (7, 2)]
+    assert joins == ["BroadcastHashJoin"]
+
+
 def test_a_run_writes_what_changed_and_a_plain_reader_sees_the_whole_history(spark, history):
     same_again, corrected = POLLS[0] | {"capture_id": 8}, poll(9, at(20), {"speeds": [0]})
     feeds = POLLS[:1], POLLS, POLLS, [*POLLS, same_again], [*POLLS, corrected], [corrected]

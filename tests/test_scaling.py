@@ -208,6 +208,14 @@ def test_decoding_parses_each_value_once_and_shuffles_only_counts(spark, samples
     assert plan.count("Exchange ") == 1
 
 
+def test_records_are_split_in_the_step_that_parses_them(spark, tmp_path):
+    path = write_parquet(tmp_path / "feed.parquet", [capture(1, [record()])], schemas.CAPTURES)
+    decoded = decode.decode_positions(spark.read.parquet(path))
+    above, below = decoded._jdf.queryExecution().executedPlan().toString().split("Union")
+    assert above.count("split(") == 1 and "split(" not in below
+    assert rows_of(decoded, "plate", "speed_now") == [("BUS1", 30.0)]
+
+
 @pytest.mark.parametrize(
     "query", ["gps_jumps", "stopped_spells", "vehicle_assignments", "vehicle_daily_distance"]
 )
