@@ -8,6 +8,7 @@ then ordered again by where they fall on that line.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from kerbside.functions.geo import CELL, earth_centred, grid_cell, has_valid_coo
 from kerbside.functions.parsing import strip_space
 from kerbside.operators.positions import TOP_SPEED_KMH, is_in_service
 from kerbside.operators.sequences import MAX_GAP, with_next, with_start
+from kerbside.operators.shares import in_shares
 from kerbside.operators.skew import Lookup, with_group_totals
 from kerbside.operators.tracks import ROUTE, tracks
 from kerbside.scratch import staged
@@ -122,9 +124,11 @@ def service_headways(positions: DataFrame) -> DataFrame:
     total, squares = F.sum(headway), F.sum(headway**2)
     spread = F.try_divide(headways * squares, total**2) - 1
     seen = F.col("seen")
-    passings = _passings(positions).groupBy(*checkpoint, start).count()
+    passed = staged(_passings(positions).select(*checkpoint, start))
+    row_count = passed.count()
+    passings = in_shares(passed, passed.columns, row_count).groupBy(*checkpoint, start).count()
     return (
-        _with_gaps(passings, checkpoint)
+        _with_gaps(in_shares(passings, checkpoint, row_count), checkpoint)
         .groupBy(*checkpoint, F.hour(start).alias("hour_of_day"))
         .agg(
             F.sum("count").alias("passings"),
@@ -178,7 +182,8 @@ def _passings(positions: DataFrame) -> DataFrame:
     placed = Lookup(mileage, ["reporter", "service_id", "direction", *CELL]).join(
         reported.withColumnRenamed("operator_id", "reporter")
     )
-    return _crossings(_runs(placed.select("plate", *ROUTE, time, "parts")))
+    by_bus = in_shares(placed.select("plate", *ROUTE, time, "parts"), ["plate"], fixes.count())
+    return _crossings(_runs(by_bus))
 
 
 def _runs(placed: DataFrame) -> DataFrame:
@@ -247,8 +252,9 @@ def _trip_fixes(positions: DataFrame) -> DataFrame:
     # On average a trip starts half a poll before its first fix and ends as long after its last.
     poll = CADENCE.total_seconds()
     coded = positions.withColumn("service_id", _code(F.col("service_id")))
+    usable = coded.where(has_valid_coordinates() & is_in_service())
     return (
-        tracks(coded.where(has_valid_coordinates() & is_in_service()), *ROUTE, "lat", "lon")
+        tracks(usable, *ROUTE, "lat", "lon", row_count=positions.count())
         .withColumns(earth_centred())
         .withColumn("before", F.lag(F.struct(time, *ROUTE, *_AXES)).over(in_order))
         .transform(with_start, goes_on, time, in_order, "trip")
@@ -294,9 +300,12 @@ def _fit(cells: DataFrame) -> DataFrame:
     means = [F.sum(at * fixes) / F.sum(fixes) for at in _point()]
     trip = F.percentile(F.rint(F.col("duration") / FIRST_STRETCH.total_seconds()), 0.5, fixes)
     stretches = F.greatest(trip, F.lit(MIN_STRETCHES)).alias("stretches")
-    vertices = staged(_vertices(with_group_totals(cells, ROUTE, stretches), medians))
+    by_route = partial(in_shares, key=ROUTE, row_count=cells.count())
+    vertices = staged(_vertices(by_route(with_group_totals(cells, ROUTE, stretches)), medians))
     for stretch_km in STRETCH_KM:
-        finer = staged(_vertices(_project(cells, vertices, stretch_km), means))
+        # Staged, so that no task holds the sorts of the projection and of the fit at once.
+        near = staged(_project(cells, vertices, stretch_km))
+        finer = staged(_vertices(by_route(near), means))
         # A route whose finer fit collapses keeps the line that it had.
         vertices = finer.union(vertices.join(finer, ROUTE, "anti"))
     return vertices

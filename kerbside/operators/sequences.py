@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.barrier import evaluate_once
 from kerbside.operators.keyed import highest_per_key
+from kerbside.operators.shares import in_shares
 from kerbside.operators.skew import hot_key_filter
 
 # Rows further apart than this are not one stretch of observation: several polls are missing.
@@ -22,12 +23,15 @@ MAX_GAP = timedelta(minutes=30)
 Measures = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
 
 
-def as_series(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def as_series(
+    rows: DataFrame, key: Sequence[str], by: Sequence[str] = (), row_count: int = 0
+) -> DataFrame:
     """One row per key and ``snapshot_ts``, the highest in ``by``, partitioned by key and sorted.
 
     One shuffle thus serves both for choosing the rows and for all the windows and aggregations per
     key that follow. A key that floods the table, such as a factory-default plate on many buses, is
     first reduced to one row per poll by an aggregation that is spread over all tasks.
+    An upper estimate of the ``row_count`` limits each task's share; see ``in_shares``.
     """
     time = F.col("snapshot_ts")
     if (is_hot := hot_key_filter(rows, key)) is not None:
@@ -35,7 +39,8 @@ def as_series(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> Da
         rows = rows.where(~is_hot).unionByName(reduced)
     in_order = Window.partitionBy(*key).orderBy(time, *by)
     return (
-        rows.withColumn("superseded", F.lead(time).over(in_order).eqNullSafe(time))
+        in_shares(rows, key, row_count)
+        .withColumn("superseded", F.lead(time).over(in_order).eqNullSafe(time))
         .where("NOT superseded")
         .drop("superseded")
     )

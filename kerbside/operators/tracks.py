@@ -25,11 +25,11 @@ LONG_STANDSTILL = timedelta(minutes=30)
 ROUTE = ["operator_id", "service_id", "direction"]
 
 
-def tracks(positions: DataFrame, *columns: str) -> DataFrame:
+def tracks(positions: DataFrame, *columns: str, row_count: int = 0) -> DataFrame:
     """``columns`` for every named bus and snapshot, from the record that arrived last."""
     named = positions.where(F.col("plate") != "")
     rows = named.select("plate", "snapshot_ts", *RECORD_KEY, *columns)
-    return as_series(rows, ["plate"], by=RECORD_KEY).drop(*RECORD_KEY)
+    return as_series(rows, ["plate"], by=RECORD_KEY, row_count=row_count).drop(*RECORD_KEY)
 
 
 def legs(positions: DataFrame, *columns: str, within: timedelta | None = None) -> DataFrame:

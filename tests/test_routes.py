@@ -6,10 +6,11 @@ from random import Random
 import numpy as np
 import pytest
 
+from kerbside.operators import routes, shares
 from kerbside.operators.routes import route_shapes, service_headways
 from kerbside.operators.tracks import ROUTE
 from kerbside.sources.dataset import load
-from tests.support import at, position, positions, rows_of
+from tests.support import assert_same_rows, at, position, positions, rows_of
 
 KM_PER_DEGREE = 111.195
 RADIUS_KM = 3
@@ -173,3 +174,34 @@ def test_every_gap_between_two_passings_is_accounted_for(headways):
         for rows in grouped(hours, "checkpoint").values():
             assert sum(row.passings - row.headways - row.night_breaks for row in rows) == 1
         assert max(row.coverage for row in hours) == 1
+
+
+def test_many_fixes_are_shared_among_more_tasks(spark, network, headways, monkeypatch):
+    share = network.count() // (2 * spark.sparkContext.defaultParallelism)
+    staged, rows_per_task = routes.staged, []
+    # The last digit of a cell's mean follows the order of summation, and can move it to another
+    # stretch. Both results therefore start from the same cells.
+    cells = routes._route_cells(staged(routes._trip_fixes(network)))
+    monkeypatch.setattr(routes, "_route_cells", lambda _: cells)
+
+    def spy(rows):
+        saved = staged(rows)
+        if {"snapshot_ts", "passed_ts"} & set(saved.columns):
+            rows_per_task.append(saved.count() / len(saved.inputFiles()))
+        return saved
+
+    with_gaps, gap_tasks = routes._with_gaps, []
+
+    def count_tasks(passings, checkpoint):
+        gap_tasks.append(passings.rdd.getNumPartitions())
+        return with_gaps(passings, checkpoint)
+
+    monkeypatch.setattr(routes, "_with_gaps", count_tasks)
+    monkeypatch.setattr(routes, "staged", spy)
+    monkeypatch.setattr(shares, "TASK_ROWS", share)
+    result = service_headways(network)
+
+    usual = [row for line in headways.values() for row in line]
+    assert_same_rows(rows_of(result), [tuple(row) for row in usual])
+    assert len(rows_per_task) == 2 and max(rows_per_task) < 2 * share
+    assert min(gap_tasks) >= sum(row.passings for row in usual) / share
