@@ -5,9 +5,13 @@ indicator is scaled by the log-count ratio of the two classes, a hinge-loss mode
 coordinate descent (Hsieh et al., 2008), and Platt's method turns its margins into probabilities.
 """
 
+import ctypes
 import logging
+import platform
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 from math import inf, tanh
 
 import numpy as np
@@ -83,21 +87,36 @@ def train_quality_model(
     label = F.col("label").cast("int")
     examples = labelled.where(label.isin(0, 1)).select(plain_text().alias("text"), label)
     with staging(examples) as examples:
-        counts = _class_counts(examples)
-        features, labels = _sample(examples, max_examples, max_bytes)
+        model = _train(_class_counts(examples), *_sample(examples, max_examples, max_bytes), cost)
+    _release_freed_memory()
+    return model
+
+
+def _release_freed_memory() -> None:
+    """Hand back to the system what glibc would keep for reuse through all the jobs that follow."""
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def _train(
+    counts: np.ndarray, features: Sequence[np.ndarray], labels: np.ndarray, cost: float
+) -> QualityModel:
+    """The calibrated model for the ``counts`` of all examples and a sample of them."""
     if len(set(labels)) < 2:
         return QualityModel(np.zeros(FEATURES, np.float32), inf if labels.all() else -inf)
 
-    model, slope, intercept = _fit(counts, features, labels, cost), 0.0, 0.0
+    slope, intercept = 0.0, 0.0
     if np.bincount(labels).min() >= _CALIBRATION_FOLDS:
         slope, intercept = _calibrate(_held_out_margins(counts, features, labels, cost), labels)
+    model = _fit(counts, features, labels, cost)
     if slope <= 0:
         log.warning("the labelled texts do not suffice to calibrate the quality scores")
         margins = np.array([model.margin(own) for own in features])
         bad, good = (margins[labels == label].mean() for label in (0, 1))
         slope = 4 / (good - bad) if good > bad else 1.0
         intercept = -slope * (good + bad) / 2
-    return QualityModel((slope * model.weights).astype(np.float32), slope * model.bias + intercept)
+    model.weights *= slope
+    return QualityModel(model.weights.astype(np.float32), slope * model.bias + intercept)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
@@ -168,26 +187,53 @@ def dual_coordinate_descent(
 
 def _indicators(features: np.ndarray) -> np.ndarray:
     """The value of each feature, such that a text's words and its shapes each have unit length."""
+    return np.repeat(*_indicator_runs(features))
+
+
+def _indicator_runs(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value that a text's words have and the one that its shapes have, and how many have it."""
     words = int(np.searchsorted(features, WORD_FEATURES))
     sizes = np.array([words, len(features) - words])
-    return np.repeat(np.maximum(sizes, 1) ** -0.5, sizes)
+    return np.maximum(sizes, 1) ** -0.5, sizes
+
+
+class _Examples(Sequence):
+    """Each text's features and their values, its indicators scaled by ``ratios``.
+
+    The values are worked out at every visit, since they take twice the room of the sample itself.
+    """
+
+    def __init__(self, features: Sequence[np.ndarray], ratios: np.ndarray):
+        self._features, self._ratios = features, ratios
+        self._values, self._sizes = np.zeros((len(self), 2)), np.zeros((len(self), 2), int)
+        for n, own in enumerate(features):
+            self._values[n], self._sizes[n] = _indicator_runs(own)
+
+    def __len__(self) -> int:
+        return len(self._features)
+
+    def __getitem__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        own = self._features[n].astype(np.intp)
+        return own, self._ratios[own] * self._values[n].repeat(self._sizes[n])
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:
     """How much likelier each feature is in good texts, from its ``counts`` in bad and good ones."""
     # Smoothing in proportion to the classes' sizes gives a feature that neither has the ratio 0.
-    sizes = counts.sum(axis=1, keepdims=True) + 1
-    bad, good = counts / sizes + 1 / sizes.min()
-    return np.log(good / bad)
+    sizes = counts.sum(axis=1, dtype=float) + 1
+    bad, good = (own / size + 1 / sizes.min() for own, size in zip(counts, sizes))
+    good /= bad
+    return np.log(good, out=good)
 
 
 def _fit(
     counts: np.ndarray, features: Sequence[np.ndarray], labels: np.ndarray, cost: float
 ) -> QualityModel:
     ratios = log_count_ratios(counts)
-    examples = [(own, ratios[own] * _indicators(own)) for own in features]
+    examples = _Examples(features, ratios)
     weights, bias = dual_coordinate_descent(examples, 2 * labels - 1, FEATURES, cost)
-    return QualityModel(weights * ratios, bias)
+    weights *= ratios
+    return QualityModel(weights, bias)
 
 
 def _held_out_margins(
@@ -198,14 +244,27 @@ def _held_out_margins(
     margins = np.zeros(len(labels))
     for fold in range(_CALIBRATION_FOLDS):
         held, used = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
-        unaware = counts.copy()
-        for n in held:
-            unaware[labels[n], features[n]] -= 1
-        partial = _fit(unaware, [features[n] for n in used], labels[used], cost)
+        with _left_out(counts, [features[n] for n in held], labels[held]):
+            partial = _fit(counts, [features[n] for n in used], labels[used], cost)
         margins[held] = [partial.margin(features[n]) for n in held]
+        del partial
     return margins
 
 
+@contextmanager
+def _left_out(
+    counts: np.ndarray, features: Sequence[np.ndarray], labels: np.ndarray
+) -> Iterator[None]:
+    """Take these texts out of ``counts`` for the length of a block, which spares a copy."""
+    for own, label in zip(features, labels):
+        counts[label, own] -= 1
+    try:
+        yield
+    finally:
+        for own, label in zip(features, labels):
+            counts[label, own] += 1
+
+
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and intercept from margins to log-odds, by Newton's method (Platt, 1999)."""
     good, bad = labels.sum(), (1 - labels).sum()
@@ -236,8 +295,10 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
         .toArrow()
     )
-    counts = np.zeros((2, FEATURES))
-    counts[:, totals["feature"].to_numpy()] = totals["bad"].to_numpy(), totals["good"].to_numpy()
+    most = max(pc.max(totals[name]).as_py() or 0 for name in ("bad", "good"))
+    counts = np.zeros((2, FEATURES), np.min_scalar_type(most))
+    for batch in totals.to_batches():
+        counts[:, batch["feature"].to_numpy()] = batch["bad"].to_numpy(), batch["good"].to_numpy()
     return counts
 
 
@@ -256,6 +317,11 @@ def _sample(
         annotate(chosen, lambda texts: zip(feature_sets(texts)), "features array<int>")
         .drop("text")
         .toArrow()
-        .sort_by("draw")
     )
-    return [own.values.to_numpy() for own in sample["features"]], sample["label"].to_numpy()
+    # Sorting the table would copy it twice over, so only views of its rows are put in order.
+    features = []
+    for lists in sample["features"].chunks:
+        values = lists.values.to_numpy()
+        features += [values[start:end] for start, end in pairwise(lists.offsets.to_pylist())]
+    order = np.argsort(sample["draw"].to_numpy(), kind="stable")
+    return [features[n] for n in order], sample["label"].to_numpy()[order]

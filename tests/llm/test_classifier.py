@@ -1,5 +1,6 @@
 """The solver against the optimum, and the classifier on made-up junk and held-out documents."""
 
+import tracemalloc
 from itertools import product
 from math import log
 from random import Random
@@ -155,3 +156,39 @@ def test_a_score_right_on_the_threshold_is_good(spark):
     undecided = QualityModel(np.zeros(classifier.FEATURES, np.float32), 0.0)
     scored = score_quality(table(spark, [(1, "any")]), undecided, threshold=0.5)
     assert rows_of(scored, "score", "predicted") == [(0.5, 1)]
+
+
+def test_training_holds_the_sample_once_and_only_a_few_dense_vectors(spark):
+    random = Random(5)
+    rows = [(prose(random, 1500, ("south", "north")[n % 2]), n % 2) for n in range(1000)]
+    labelled = table(spark, rows, LABELLED)
+    sample = sum(own.nbytes for own in classifier._sample(labelled, len(rows), 1 << 30)[0])
+    vector = 8 * classifier.FEATURES
+
+    tracemalloc.start()
+    try:
+        train_quality_model(labelled)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert sample < peak < sample + 3 * vector
+
+
+def test_the_fit_equals_one_on_values_worked_out_beforehand(spark):
+    labelled = table(spark, [*examples(6, 40), ("", 1)], LABELLED)
+    counts = classifier._class_counts(labelled)
+    features, labels = classifier._sample(labelled, 100, 1 << 20)
+    ratios = classifier.log_count_ratios(counts.astype(float))
+    listed = [(own, ratios[own] * classifier._indicators(own)) for own in features]
+    weights, bias = dual_coordinate_descent(listed, 2 * labels - 1, classifier.FEATURES, 1.0)
+
+    model = classifier._fit(counts, features, labels, 1.0)
+
+    assert np.array_equal(model.weights, weights * ratios) and model.bias == bias
+
+
+@pytest.mark.parametrize("copies", [255, 256, 65_536])
+def test_every_copy_in_a_large_group_is_counted(spark, copies):
+    labelled = table(spark, [("word", 0), *[("word", 1)] * copies], LABELLED)
+    assert classifier._class_counts(labelled).max(axis=1).tolist() == [1, copies]
