@@ -1,6 +1,7 @@
 """The two stores: a rolling week of positions, and the metrics history that is kept for good."""
 
 from collections import Counter
+from collections.abc import Sequence
 from datetime import datetime, time
 from typing import NamedTuple
 
@@ -74,19 +75,24 @@ def write_positions(positions: DataFrame, store: Table, hours: float = RETENTION
     return store.row_count
 
 
-def append_unseen(rows: DataFrame, table: Table, key: list[str]) -> None:
+def append_unseen(
+    rows: DataFrame, table: Table, key: list[str], id_range: Sequence[int | None] = ()
+) -> None:
     """Append the rows whose ``key``, which includes ``capture_id``, the table does not hold."""
-    if (new := unseen(rows, table, key)) is not None:
-        table.append(new)
+    if (new := unseen(rows, table, key, id_range)) is not None:
+        table.append(new, from_footers=True)
 
 
-def unseen(rows: DataFrame, table: Table, key: list[str]) -> DataFrame | None:
+def unseen(
+    rows: DataFrame, table: Table, key: list[str], id_range: Sequence[int | None] = ()
+) -> DataFrame | None:
     """The rows whose ``key`` the table does not hold, or ``None`` if no row has a ``capture_id``.
 
     Ids grow with arrival, so a new capture is above all segments and none is opened. Only a run
-    that repeats or interleaves captures needs a join.
+    that repeats or interleaves captures needs a join. A caller that knows the lowest and highest id
+    of ``rows`` spares a pass over them by giving that ``id_range``.
     """
-    lowest, highest = rows.agg(F.min("capture_id"), F.max("capture_id")).first()
+    lowest, highest = id_range or rows.agg(F.min("capture_id"), F.max("capture_id")).first()
     if lowest is None:
         return None
     reached = [s for s in table.segments if s.last_capture is None or s.last_capture >= lowest]

@@ -15,11 +15,21 @@ from datetime import datetime, timedelta
 from time import monotonic
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    AtomicType,
+    LongType,
+    NullType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from kerbside.files import Location, OwnFolder
+from kerbside.functions.clock import INSTANT, UNIX_EPOCH
+from kerbside.session import session_with
 from kerbside.sources.periods import Span, period_of, span_columns
 
 # How long a writer leaves its own superseded files in place for queries that still read them.
@@ -28,6 +38,12 @@ READER_GRACE = timedelta(hours=1)
 # Every so many manifests, a pointer to the newest is renewed, so that opening lists none of them.
 _POINTER_INTERVAL = 16
 
+# With these, Spark takes counts and ranges from the footers of Parquet files and reads no row.
+_FROM_FOOTERS = {
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.sources.useV1SourceList": "",
+}
+
 
 class Segment(NamedTuple):
     """The rows of one write that fall in one day or hour, or all of them without a time column.
@@ -112,21 +128,32 @@ class Table:
         if adopted := self._measure(files, "_metadata.file_path", file_address("file_path")):
             self._commit(self.segments + adopted)
 
-    def append(self, rows: DataFrame, hourly_until: datetime | None = None) -> list[Segment]:
-        """Add ``rows``, and return their segments."""
-        return self.rewrite([], rows, hourly_until)
+    def append(
+        self, rows: DataFrame, hourly_until: datetime | None = None, from_footers: bool = False
+    ) -> list[Segment]:
+        """Add ``rows``, and return their segments. See ``rewrite`` for ``from_footers``."""
+        return self.rewrite([], rows, hourly_until, from_footers)
 
     def replace(self, rows: DataFrame, hourly_until: datetime | None = None) -> list[Segment]:
         """Make ``rows`` the whole content, and return their segments."""
         return self.rewrite(self.segments, rows, hourly_until)
 
     def rewrite(
-        self, old: Iterable[Segment], rows: DataFrame | None, hourly_until: datetime | None = None
+        self,
+        old: Iterable[Segment],
+        rows: DataFrame | None,
+        hourly_until: datetime | None = None,
+        from_footers: bool = False,
     ) -> list[Segment]:
-        """Swap ``old`` segments for ``rows``, which may derive from them. Returns the new ones."""
+        """Swap ``old`` segments for ``rows``, which may derive from them. Returns the new ones.
+
+        ``from_footers`` measures the new files without reading their rows back. It suits rows whose
+        ``capture_id`` is filled, or is ``lit(None)``. Other nulls can leave a footer without a
+        range, and the rows are then read after all.
+        """
         gone = set(old)
         self._manifests.make_folder()
-        written = [] if rows is None else self._write(rows, hourly_until)
+        written = [] if rows is None else self._write(rows, hourly_until, from_footers)
         self._commit([segment for segment in self.segments if segment not in gone] + written)
         return written
 
@@ -150,8 +177,11 @@ class Table:
             unused += [period for period in periods if period not in used]
         return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
 
-    def _write(self, rows: DataFrame, hourly_until: datetime | None) -> list[Segment]:
+    def _write(
+        self, rows: DataFrame, hourly_until: datetime | None, from_footers: bool
+    ) -> list[Segment]:
         self.schema = self.schema or rows.schema
+        blank = [field.name for field in rows.schema if field.dataType == NullType()]
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         write = OwnFolder(self.spark, f"{self.path}/data", "write")
         if self.time_column is None:
@@ -161,20 +191,46 @@ class Table:
         else:
             rows = rows.withColumn("period", period_of(self.time_column, hourly_until))
             rows.write.partitionBy("period").parquet(str(write))
-            files = self.spark.read.schema(rows.schema).parquet(str(write))
             folder = F.concat(F.lit(f"{write.name}/period="), "period")
-            written = self._measure(files, "period", folder)
+            written = None
+            if from_footers:
+                written = self._measure_footers(write, rows.schema, blank, folder)
+            if written is None:
+                files = self.spark.read.schema(rows.schema).parquet(str(write))
+                written = self._measure(files, "period", folder)
         self._own |= {segment.folder: (write, monotonic()) for segment in written}
         return written
 
     def _measure(self, files: DataFrame, key: str, folder: Column) -> list[Segment]:
-        last_capture = F.max("capture_id" if "capture_id" in files.columns else F.lit(None))
+        last_capture = F.max("capture_id") if "capture_id" in files.columns else F.lit(None)
         found = files.groupBy(key).agg(F.count("*"), *span_columns(self.time_column), last_capture)
         return sorted(
             Segment(name, rows, Span(first, last), capture)
             for name, _, rows, first, last, capture in found.select(folder, "*").collect()
         )
 
+    def _measure_footers(
+        self, write: Location, schema: StructType, blank: list[str], folder: Column
+    ) -> list[Segment] | None:
+        """``_measure`` from the statistics in the footers, or ``None`` if they do not suffice."""
+        types = {field.name: field.dataType for field in schema}
+        # Spark finds a column's statistics by its place in the file, which nested columns shift.
+        is_flat = all(isinstance(kind, AtomicType) for kind in types.values())
+        if not is_flat or types[self.time_column] != TimestampNTZType():
+            return None
+        # It looks up the range of numbers but not of times, so these are taken as microseconds.
+        types[self.time_column] = LongType()
+        stored = StructType([StructField(*column) for column in types.items()])
+        files = session_with(self.spark, _FROM_FOOTERS).read.schema(stored).parquet(str(write))
+        try:
+            found = self._measure(files.drop(*blank), "period", folder)
+        except Py4JJavaError:
+            return None
+        return [
+            segment._replace(span=Span(*(UNIX_EPOCH + time * INSTANT for time in segment.span)))
+            for segment in found
+        ]
+
     def _manifest(self, version: int) -> Location:
         return self._manifests / f"{version:010d}.json"
 

@@ -1,9 +1,10 @@
 """Passing each live GPS fix on once, while remembering only about an hour of them."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,7 +50,10 @@ def stream_gps_dedup(
     require_slowest_watermark(spark)
     is_delayed = F.col("gps_ts") + max_delay < F.col("landed_ts")
     sent = usable_transmissions(captures, "landed_ts").select(*_FIX)
-    checked = _checked_fixes(sent.where(~is_delayed), captures, max_delay, disorder)
+    # From a bare comparison Spark would infer a null check on this branch's scans alone, and the
+    # two branches could no longer share one scan and shuffle of the outsized captures.
+    live = sent.where(F.coalesce(~is_delayed, F.lit(False)))
+    checked = _checked_fixes(live, captures, max_delay, disorder)
     stream = sent.select(F.struct(*_FIX).alias("sent")).unionByName(checked, True)
 
     def parts(batch: DataFrame, oldest: datetime) -> dict[str, tuple[DataFrame, list[str]]]:
@@ -68,15 +72,17 @@ def stream_gps_dedup(
         for name, (rows, _) in parts(stream, datetime.max).items()
     }
 
-    def append(name: str, rows: DataFrame, key: list[str]) -> None:
-        append_unseen(rows, tables[name], key)
+    def append(name: str, rows: DataFrame, key: list[str], id_range: Sequence[int | None]) -> None:
+        append_unseen(rows, tables[name], key, id_range)
         make_readable(tables[name])
 
     def write(changes: DataFrame) -> None:
         with cached(changes) as batch:
-            # The watermark cuts by time, so it has withheld all before the oldest fix it let by.
-            oldest = batch.agg(F.min("checked_ts")).first()[0] or datetime.max
-            steps = (partial(append, name, *own) for name, own in parts(batch, oldest).items())
+            oldest, id_ranges = _overview(batch, is_delayed)
+            steps = (
+                partial(append, name, rows, key, id_ranges.get(name, ()))
+                for name, (rows, key) in parts(batch, oldest).items()
+            )
             side_by_side(spark, *steps)
 
     return start(stream, write, checkpoint, every, "update")
@@ -102,6 +108,29 @@ def transmission_outcomes(spark: SparkSession, output_path: str) -> DataFrame:
     )
 
 
+def _overview(batch: DataFrame, is_delayed: Column) -> tuple[datetime, dict[str, list[int | None]]]:
+    """In one pass: the oldest fix that a batch looked up, and each table's range of capture ids.
+
+    The watermark cuts by time, so it has withheld all before the oldest fix it let by. If it has
+    withheld any, the range of ``late`` is left out, since this pass cannot yet tell which.
+    """
+    ids = {
+        "counts": F.col("capture_id"),
+        "fixes": F.col("passed.capture_id"),
+        "late": F.when(is_delayed, F.col("capture_id")),
+    }
+    found = batch.select("sent.*", "passed", "checked_ts").agg(
+        F.min("checked_ts"),
+        F.min(F.when(~is_delayed, F.col("gps_ts"))),
+        *(F.array(F.min(own), F.max(own)) for own in ids.values()),
+    )
+    oldest_checked, oldest_live, *ranges = found.first()
+    oldest, id_ranges = oldest_checked or datetime.max, dict(zip(ids, ranges))
+    if oldest_live and oldest_live < oldest:
+        del id_ranges["late"]
+    return oldest, id_ranges
+
+
 def _checked_fixes(
     live: DataFrame, captures: DataFrame, max_delay: timedelta, disorder: timedelta
 ) -> DataFrame:

@@ -32,6 +32,20 @@ def samples() -> Path:
     return Path(folder)
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every query whose rows are fetched in the course of a test."""
+    frame, plans = type(spark.range(0)), []
+    collect = frame.collect
+
+    def record_and_collect(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", record_and_collect)
+    return plans
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for the length of a test."""

@@ -136,6 +136,43 @@ def test_fixes_of_an_overtaken_capture_are_set_aside_and_not_taken_for_copies(sp
     ]
 
 
+def dedup_once(spark, folder, captures):
+    write_parquet(folder / "landing" / "captures.parquet", captures, schemas.CAPTURES)
+    landed = spark.readStream.schema(schemas.CAPTURES).parquet(str(folder / "landing"))
+    query = stream_gps_dedup(landed, folder / "out", folder / "checkpoint")
+    query.awaitTermination()
+    return query
+
+
+def test_a_batch_of_fixes_is_surveyed_once_and_not_read_back(
+    spark, tmp_path, setting, collected_plans
+):
+    setting("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+
+    query = dedup_once(spark, tmp_path, [capture(1, [record(), record(), record(gps=at(-61))])])
+
+    of_footers = [plan for plan in collected_plans if "BatchScan parquet" in plan]
+    assert len(of_footers) == 3 and all("Project [period" in plan for plan in of_footers)
+    assert len(collected_plans) == len(of_footers) + 1
+    assert "ReusedExchange" in query._jsq.explainInternal(False)
+    outcomes = transmission_outcomes(spark, tmp_path / "out")
+    assert rows_of(outcomes) == [(1, 2, 3, 1, 1, 1, at(-1))]
+
+
+def test_repeated_empty_and_unnumbered_captures_are_accounted_for(spark, tmp_path):
+    twice = capture(1, [record(), None, "", record(plate="")])
+    next_day = [record(plate="BUS2", operator="3", gps=at(days=1))]
+    unnumbered = capture(None, next_day) | {"landed_ts": at(days=1)}
+
+    dedup_once(spark, tmp_path, [twice, twice, capture(2, []), capture(3, None), unnumbered])
+
+    assert rows_of(transmission_outcomes(spark, tmp_path / "out")) == [
+        (None, 3, 1, 1, 0, 0, at(days=1)),
+        (1, 2, 2, 1, 1, 0, at(-1)),
+    ]
+    assert Table(spark, tmp_path / "out" / "late").unused_folders() == []
+
+
 def silences_of(rows) -> list[tuple]:
     tracks = defaultdict(dict)
     for row in sorted(rows, key=lambda row: (row["capture_id"], row["record_pos"])):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.operators.responses import classify_responses
@@ -300,6 +301,37 @@ def test_legacy_files_import_unchanged(spark, home, tmp_path, unit):
     assert rows_of(history.drop("capture_id")) == [tuple(row.values()) for row in counts]
 
 
+@pytest.mark.parametrize("ids", [[], [3, 3, 1, 2], [3, None, None, 2], [None] * 4])
+def test_footers_give_the_same_segments_as_the_rows(spark, tmp_path, collected_plans, ids):
+    times = [NOON, at(microseconds=1), at(days=1), at(days=-200_000)]
+    rows = [position(time, capture_id=number) for time, number in zip(times, ids)]
+
+    def segments(from_footers):
+        store = stores.position_store(spark, tmp_path / str(from_footers))
+        store.append(positions(spark, rows), from_footers=from_footers)
+        assert store.row_count == len(rows)
+        return [(segment.folder.partition("/")[2], *segment[1:]) for segment in store.segments]
+
+    assert segments(from_footers=False) == segments(from_footers=True)
+    assert ("BatchScan parquet" in collected_plans[-1]) == (None not in ids)
+
+
+def test_footers_suffice_for_rows_declared_to_have_no_capture(spark, home, collected_plans):
+    rows = frame(spark, [metric(NOON, 2, 4, 1), metric(at(10), 2, 4, 1)], schemas.METRICS)
+    history = stores.history_store(spark, home.history)
+    (segment,) = history.append(rows.withColumn("capture_id", F.lit(None)), from_footers=True)
+    assert segment[1:] == (2, (NOON, at(10)), None)
+    assert ["Project [period" in plan for plan in collected_plans] == [True]
+
+
+def test_a_nested_column_does_not_confuse_the_measuring_of_a_write(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [((7, 8), 1, NOON)], "pair struct<a: long, b: long>, capture_id long, time timestamp_ntz"
+    )
+    (segment,) = Table(spark, tmp_path / "t", time_column="time").append(rows, from_footers=True)
+    assert segment[1:] == (1, (NOON, NOON), 1)
+
+
 def test_a_finished_day_is_merged_into_one_segment(spark, home, monkeypatch):
     monkeypatch.setattr(stores, "MAX_SEGMENTS_PER_DAY", 1)
     history = stores.history_store(spark, home.history)
