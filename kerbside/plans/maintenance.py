@@ -28,7 +28,7 @@ def import_positions(positions: DataFrame, positions_path: str) -> Table:
     """Copy ``positions`` into a store, but for records that it holds already. Nothing expires."""
     store = position_store(positions.sparkSession, positions_path)
     if (new := unseen(positions, store, schemas.RECORD_KEY)) is not None:
-        store.append(by_period(new, EVERY_HOUR), EVERY_HOUR)
+        store.append(by_period(new, EVERY_HOUR), EVERY_HOUR, from_footers=True)
     return store
 
 
@@ -36,7 +36,7 @@ def import_history(metrics: DataFrame, history_path: str) -> Table:
     """Copy ``metrics`` into a history, but for keys that it has. Any capture may replace them."""
     history = history_store(metrics.sparkSession, history_path)
     new = without_keys_of(metrics, history.read(), schemas.METRIC_KEY)
-    history.append(by_period(new.withColumn("capture_id", F.lit(None))))
+    history.append(by_period(new.withColumn("capture_id", F.lit(None))), from_footers=True)
     return history
 
 

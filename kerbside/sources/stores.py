@@ -90,8 +90,10 @@ def unseen(
 
     Ids grow with arrival, so a new capture is above all segments and none is opened. Only a run
     that repeats or interleaves captures needs a join. A caller that knows the lowest and highest id
-    of ``rows`` spares a pass over them by giving that ``id_range``.
+    of ``rows`` spares a pass over them by giving that ``id_range``. An empty table needs no range.
     """
+    if not (table.segments or id_range):
+        return None if rows.where(F.isnotnull("capture_id")).isEmpty() else rows
     lowest, highest = id_range or rows.agg(F.min("capture_id"), F.max("capture_id")).first()
     if lowest is None:
         return None

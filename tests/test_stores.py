@@ -301,6 +301,31 @@ def test_legacy_files_import_unchanged(spark, home, tmp_path, unit):
     assert rows_of(history.drop("capture_id")) == [tuple(row.values()) for row in counts]
 
 
+def test_a_first_import_aggregates_nothing_but_footers(spark, home, collected_plans):
+    points = positions(spark, [position(NOON), position(at(10)), position(at(60), capture_id=4)])
+    counts = frame(spark, [metric(NOON, 2, 16, 1), metric(at(10), 2, 16, 1)], schemas.METRICS)
+
+    store = maintenance.import_positions(points, home.positions)
+    history = maintenance.import_history(counts, home.history)
+
+    assert ["Project [period" in plan for plan in collected_plans] == [True, True]
+    assert [segment[1:] for segment in store.segments] == [
+        (2, (NOON, at(10)), 1),
+        (1, (at(60), at(60)), 4),
+    ]
+    assert [segment[1:] for segment in history.segments] == [(2, (NOON, at(10)), None)]
+
+
+@pytest.mark.parametrize("ids, stored", [([], 0), ([None], 0), ([None, 1], 2), ([1, 1], 2)])
+def test_a_first_import_keeps_all_rows_unless_none_has_a_capture(spark, home, ids, stored):
+    rows = [position(plate=None, capture_id=number, record_pos=0) for number in ids]
+
+    store = maintenance.import_positions(positions(spark, rows), home.positions)
+
+    assert store.row_count == store.read().count() == stored
+    assert Path(home.positions).exists() == bool(stored)
+
+
 @pytest.mark.parametrize("ids", [[], [3, 3, 1, 2], [3, None, None, 2], [None] * 4])
 def test_footers_give_the_same_segments_as_the_rows(spark, tmp_path, collected_plans, ids):
     times = [NOON, at(microseconds=1), at(days=1), at(days=-200_000)]
