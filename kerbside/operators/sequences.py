Count the buses of service_trips before its trips are shuffled

Symptom: service_trips shuffled 147 MB for 59 MB of positions.
Evidence: After the 108 MB that bring each bus's rows together, the trips were expanded into two grouping sets and shuffled three more times (39 MB), once only to count the distinct plates.
Fix: Each bus is marked at its first trip of a group while its trips are still in one task, so one histogram carries durations and buses. To make room for that sort, runs without measures are read off the sorted rows instead of two hash aggregations. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 412 s, shuffle 1.23 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 738 -> 638 MB; at 6 GB of input CPU 1673 -> 1301 s, shuffle 7.48 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 551 -> 335 s, shuffle 1.44 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 906 -> 503 MB.

@@ -109,13 +109,15 @@ def collapse_runs(
     measures: Measures | None = None,
 ) -> DataFrame:
     """One row per run, with its ``start_ts``, ``end_ts``, ``snapshots`` and ``measures``."""
+    if not measures:
+        return _run_bounds(rows, key, same, max_gap)
     return (
         with_run_start(rows, key, same, max_gap)
         .groupBy(*key, *same, "start_ts")
         .agg(
             F.max("snapshot_ts").alias("end_ts"),
             F.count("*").alias("snapshots"),
-            *(combine(value).alias(name) for name, (combine, value) in (measures or {}).items()),
+            *(combine(value).alias(name) for name, (combine, value) in measures.items()),
         )
     )
 
@@ -155,6 +157,31 @@ def with_start(
     return marked.withColumn(name, F.max(name).over(so_far))
 
 
+def _run_bounds(
+    rows: DataFrame, key: Sequence[str], same: Sequence[str], max_gap: timedelta | None
+) -> DataFrame:
+    """``collapse_runs`` without measures, which needs no aggregation to hold all runs in memory.
+
+    A run ends just before the first row of the next one, or else with its series.
+    """
+    time, rows_left = F.col("snapshot_ts"), F.col("rows_left")
+    in_order = Window.partitionBy(*key).orderBy(time)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = rows.withColumns(
+        {
+            "rows_left": F.count("*").over(whole) - F.row_number().over(in_order) + 1,
+            "previous_ts": F.lag(time).over(in_order),
+            "final_ts": F.max(time).over(whole),
+        }
+    )
+    firsts = with_run_start(placed, key, same, max_gap).where(F.col("start_ts").eqNullSafe(time))
+    rows_after = F.lead(rows_left, default=0).over(in_order)
+    end = F.when(rows_after > 0, F.lead("previous_ts").over(in_order)).otherwise(F.col("final_ts"))
+    return firsts.select(
+        *key, *same, "start_ts", end.alias("end_ts"), (rows_left - rows_after).alias("snapshots")
+    )
+
+
 def _follows(
     time: Column, before: Column, same: Sequence[str], gap: timedelta | None, in_order: WindowSpec
 ) -> Column:

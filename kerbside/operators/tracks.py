@@ -122,15 +122,12 @@ def service_trips(positions: DataFrame) -> DataFrame:
             "minutes": minutes_between(F.col("start_ts"), F.col("end_ts")),
         }
     )
-    # One pass gives the histogram of durations and, under a null duration, the number of buses.
+    # A bus's trips are still in one task. Counting it at its first of a group shuffles no plates.
+    of_bus = Window.partitionBy("plate", *group).orderBy("start_ts")
     histogram = (
-        timed.groupingSets([[*group, "minutes"], [*group, "plate"]], *group, "minutes", "plate")
-        .count()
+        timed.withColumn("is_first", F.row_number().over(of_bus) == 1)
         .groupBy(*group, "minutes")
-        .agg(
-            F.sum(F.when(F.isnotnull("minutes"), F.col("count"))).alias("count"),
-            F.count("plate").alias("vehicles"),
-        )
+        .agg(F.count("*").alias("count"), F.count_if("is_first").alias("vehicles"))
     )
     return (
         with_median(histogram, group, F.col("minutes"), "median_min")

@@ -1,5 +1,6 @@
 """The paths that only large or skewed inputs take, and the shape of the plans."""
 
+from datetime import timedelta
 from random import Random
 from statistics import median
 from types import SimpleNamespace
@@ -8,13 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import schemas, scratch
-from kerbside.operators import decode, proximity, ranking, skew, tracks
+from kerbside.operators import decode, proximity, ranking, sequences, skew, tracks
 from kerbside.operators import positions as stored
 from kerbside.queries import dashboard, feed, network, vehicles
 from kerbside.sources.dataset import load
 from kerbside.streaming.sinks import start
 from tests import awkward
-from tests.support import NOON, capture, frame, position, positions, record, rows_of, write_parquet
+from tests.support import (
+    NOON,
+    at,
+    capture,
+    frame,
+    position,
+    positions,
+    record,
+    rows_of,
+    write_parquet,
+)
 
 
 def final_plan(result) -> str:
@@ -168,6 +179,47 @@ def test_tracks_are_the_same_when_plates_count_as_hot(odd_positions, monkeypatch
     assert rows_of(reduced_first) == usual
 
 
+def test_trips_are_summed_up_without_shuffling_plates_again(odd_positions):
+    plan = final_plan(tracks.service_trips(odd_positions))
+    shuffles = [line for line in plan.splitlines() if "Exchange " in line]
+    assert ["plate" in shuffle for shuffle in shuffles] == [False, False, True]
+    assert "HashAggregate(keys=[plate" not in plan and "Broadcast" not in plan
+
+
+def test_trips_count_each_bus_once_among_repeated_and_null_rows(spark):
+    def trip(plate, *minutes, **values):
+        return [position(at(minute), plate, **values) for minute in minutes]
+
+    rows = trip("A", 0, 10) + trip("A", 20, 30, direction="R") + trip("A", 40, 50, 60)
+    rows += 2 * trip("B", 0, 10) + trip("B", 20, service_id=None) + trip("B", 30, 40, 55)
+    rows += trip("C", 0, 10, operator_id=None) + trip("D", 0, 10, direction=None)
+    rows += trip(None, 0, 10) + trip("", 0, 10) + trip("E", 0) + [position(None, "A")]
+
+    assert rows_of(tracks.service_trips(positions(spark, rows))) == [
+        (None, "101", "I", NOON.date(), 1, 1, 10.0),
+        (2, "101", "I", NOON.date(), 4, 2, 15.0),
+        (2, "101", "R", NOON.date(), 1, 1, 10.0),
+    ]
+    assert rows_of(tracks.service_trips(positions(spark, []))) == []
+
+
+@pytest.mark.parametrize("max_gap", [None, timedelta(minutes=20)])
+def test_runs_are_the_same_with_and_without_measures(spark, max_gap):
+    random, times = Random(5), [None, *map(at, range(0, 200, 10))]
+    series = [
+        (key, time, random.choice(["a", "a", "a", "b", None]))
+        for key in [None, *range(60)]
+        for time in random.sample(times, random.choice([1, 2, 12, len(times)]))
+    ]
+    rows = spark.createDataFrame(series, "key int, snapshot_ts timestamp_ntz, kind string")
+
+    plain = sequences.collapse_runs(rows, ["key"], ["kind"], max_gap)
+    measured = sequences.collapse_runs(rows, ["key"], ["kind"], max_gap, {"n": (F.sum, F.lit(1))})
+
+    assert plain.dtypes == measured.drop("n").dtypes
+    assert rows_of(plain) == rows_of(measured.drop("n"))
+
+
 @pytest.mark.parametrize("limit", [0, stored.MAX_BROADCAST_CAPTURES])
 def test_copies_go_with_and_without_the_broadcast(odd_positions, monkeypatch, setting, limit):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
